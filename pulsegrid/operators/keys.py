@@ -1,0 +1,23 @@
+"""Joins on keys in which nulls match each other, as null times and dates do in this library."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join with null-safe equality. The left side's keys remain."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys`` in all its columns."""
+    return join_on(rows, keys, keys.columns, "left_semi")
+
+
+def not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `among` leaves out."""
+    return join_on(rows, keys, keys.columns, "left_anti")
