@@ -3,8 +3,6 @@
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.numeric import as_flag
-
 
 def so_far(order: WindowSpec) -> WindowSpec:
     """The frame of all rows up to and including the current one."""
@@ -35,11 +33,6 @@ def next_present(name: str, order: WindowSpec) -> Column:
     return F.expr(f"lead(`{name}`) IGNORE NULLS").over(order)
 
 
-def rolling_majority(flag: Column, order: WindowSpec, half_width: int, share: float) -> Column:
-    """Whether the flag holds in at least ``share`` of a centred frame, which shrinks at edges."""
-    return F.avg(as_flag(flag)).over(order.rowsBetween(-half_width, half_width)) >= share
-
-
 def starts_run(name: str, order: WindowSpec) -> Column:
     """Whether the named column, which is never null, differs from the row before."""
     return ~F.col(name).eqNullSafe(F.lag(name).over(order))

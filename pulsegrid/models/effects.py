@@ -63,7 +63,7 @@ def _centred_sums(rows: DataFrame, value: Column) -> list[np.ndarray]:
 
 
 def _date_matrix(rows: DataFrame, days: np.ndarray) -> np.ndarray:
-    """The sum of all participants' centring matrices, accumulated in each task and then by Spark."""
+    """The sum of all participants' centring matrices, added up in each task and then by Spark."""
     size = len(days)
 
     def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -149,7 +149,8 @@ def _weighted_moments(
         .dropna(subset=["mean_x", "mean_y"])
     )
     steps = 1 << 52
-    uniform = (F.pmod(F.xxhash64(PARTICIPANT, "imputation", F.lit(seed)), F.lit(steps)) + 0.5) / steps
+    step = F.pmod(F.xxhash64(PARTICIPANT, "imputation", F.lit(seed)), F.lit(steps))
+    uniform = (step + 0.5) / steps
     weight, x, y = F.col("weight"), F.col("mean_x"), F.col("mean_y")
 
     def average(value: Column) -> Column:

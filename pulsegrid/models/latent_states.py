@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.numeric import as_flag
 from pulsegrid.functions.time import minute_start
-from pulsegrid.operators.minutes import GridRule, minute_signals
-from pulsegrid.schema import NIGHT_KEY, PARTICIPANT
+from pulsegrid.operators.minutes import GridRule, pack_nights
+from pulsegrid.schema import PARTICIPANT
 from pulsegrid.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -139,31 +138,39 @@ def _normalised(weights: np.ndarray) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    """A bounded number of sequences at a time, with their symbols as a padded matrix."""
+    """A bounded number of nights at a time, with their minutes' symbols as a padded matrix."""
+    per_pulse_level = np.prod(_LEVELS[1:])
     for batch in batches:
         for start in range(0, len(batch), _DATES_PER_CHUNK):
             chunk = batch[start : start + _DATES_PER_CHUNK]
-            symbols = np.full((chunk["symbols"].map(len).max(), len(chunk)), -1)
-            for place, sequence in enumerate(chunk["symbols"]):
-                symbols[: len(sequence), place] = sequence
+            symbols = np.full((chunk["pulse"].str.len().max(), len(chunk)), -1)
+            for column, night in zip(symbols.T, chunk.itertuples()):
+                pulse = np.frombuffer(night.pulse.encode(), np.uint8) == ord("1")
+                levels = np.full(len(pulse), per_pulse_level - 1)
+                levels[night.places] = night.levels
+                column[: len(pulse)] = pulse * per_pulse_level + levels
             yield chunk, symbols
 
 
 def symbol_sequences(minutes: DataFrame) -> DataFrame:
-    """A minute table as one row per monitoring date: its ``first_minute`` and its ``symbols``."""
+    """A minute table as nights, with ``pulse`` flags and the observed minutes' other ``levels``."""
     usual = minutes.groupBy(PARTICIPANT).agg(F.avg("hr").alias("usual_hr"))
-    centred = minutes.join(usual, PARTICIPANT).withColumn("hr", F.col("hr") - F.col("usual_hr"))
-    any_pulse = GridRule(_PULSE_REACH_MINUTES, wear_share=1 / (2 * _PULSE_REACH_MINUTES + 1))
-    channels = (as_flag(F.col("wear")), F.col("zc"), F.col("hr"), F.col("steps"))
-    symbol = F.lit(0)
-    for value, edges, levels in zip(channels, _EDGES.values(), _LEVELS):
+    channels = {
+        "movement": F.col("zc"),
+        "heart_rate": F.col("hr") - F.col("usual_hr"),
+        "walking": F.col("steps"),
+    }
+    levels = F.lit(0)
+    for name, value in channels.items():
+        edges = _EDGES[name]
         level = sum((value > edge).cast("int") for edge in edges)
-        symbol = symbol * levels + F.coalesce(level, F.lit(levels - 1))
-    in_order = F.sort_array(F.collect_list(F.struct("minute", symbol.alias("symbol"))))["symbol"]
-    sequences = (
-        minute_signals(centred, any_pulse)
-        .groupBy(*NIGHT_KEY)
-        .agg(F.min("minute").alias("first_minute"), in_order.alias("symbols"))
+        levels = levels * (len(edges) + 2) + F.coalesce(level, F.lit(len(edges) + 1))
+    graded = minutes.join(materialize(usual, "usual-hr"), PARTICIPANT, "left").select(
+        PARTICIPANT, "minute", "wear_raw", levels.alias("levels")
+    )
+    any_pulse = GridRule(_PULSE_REACH_MINUTES, wear_share=1 / (2 * _PULSE_REACH_MINUTES + 1))
+    sequences = pack_nights(graded, any_pulse).select(
+        PARTICIPANT, "first_minute", F.col("wear").alias("pulse"), "places", "observed.levels"
     )
     return materialize(sequences, "sequences")
 
@@ -191,7 +198,7 @@ def _expect(sequences: DataFrame, model: StateModel) -> np.ndarray:
             counts = model.expected_counts(symbols)
             yield pd.DataFrame({"place": np.arange(len(counts)), "expected": counts})
 
-    counts = sequences.select("symbols").mapInPandas(count, "place long, expected double")
+    counts = sequences.mapInPandas(count, "place long, expected double")
     totals = counts.groupBy("place").agg(F.sum("expected")).collect()
     return np.array([total for _, total in sorted(totals)])
 
@@ -203,7 +210,7 @@ def decode_states(sequences: DataFrame, model: StateModel) -> DataFrame:
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk, symbols in _chunks(batches):
             states = model.smooth(symbols)[0].clip(max=1)
-            lengths = list(enumerate(chunk["symbols"].map(len)))
+            lengths = list(enumerate(chunk["pulse"].str.len()))
             yield chunk[[PARTICIPANT, "first_minute"]].assign(
                 **{
                     name: [states[:length, place, state] for place, length in lengths]

@@ -9,13 +9,14 @@ from pulsegrid.functions.frames import earlier, latest_present
 from pulsegrid.functions.numeric import as_flag, sum_or_zero
 from pulsegrid.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, start_of, wall_clock_ms
 from pulsegrid.models.crossfit import classification_quality, cross_fit
-from pulsegrid.operators.clean import drop_missing, filter_plausible, stack, timed
+from pulsegrid.operators.clean import drop_missing, filter_plausible, timed
 from pulsegrid.operators.cohort import wear_calendar
+from pulsegrid.operators.combine import stack
 from pulsegrid.operators.diary import diary_labels
 from pulsegrid.operators.reports import is_valid_day
-from pulsegrid.operators.sleep import SLEEP, worn_states
+from pulsegrid.operators.sleep import SLEEP, minute_states, worn_nights
 from pulsegrid.schema import DAY_KEY, NIGHT_KEY, PARTICIPANT, TIME, WEAR_PERCENT
-from pulsegrid.sensors import SENSORS, Sensor, Sensors
+from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.session import materialize
 
 
@@ -39,7 +40,7 @@ def learn_sleep_from_diary(minutes: DataFrame, diary: DataFrame, widen: int = 24
     near, wide = night.rangeBetween(-5, 5), night.rangeBetween(-20, 20)
     wall_ms = wall_clock_ms(F.col("minute") * MINUTE_MS, latest_present("zone", night))
     context = (
-        drop_missing(worn_states(minutes).where("wear"), "zc")
+        drop_missing(minute_states(worn_nights(minutes), observed_only=True).where("wear"), "zc")
         .withColumns({"movement": _log_count("zc"), "walking": _log_count("steps")})
         .withColumns(
             {
@@ -85,20 +86,16 @@ def learn_stress_from_heart(observations: DataFrame, sensors: Sensors = SENSORS)
 
     Heart rate is also measured against the participant's own usual level.
     """
-
-    def value_of(sensor: Sensor) -> Column:
-        return F.when(sensor.recorded(), F.col(sensor.measure))
-
     heart, stress, steps = sensors.heart_rate, sensors.stress, sensors.steps
     hours = (
         filter_plausible(timed(observations), heart, stress, steps)
         .groupBy(PARTICIPANT, start_of(TIME, HOUR_MS).alias("hour_start"))
         .agg(
-            F.avg(value_of(heart)).alias("hr_mean"),
-            F.min(value_of(heart)).alias("hr_min"),
-            F.stddev_pop(value_of(heart)).alias("hr_sd"),
-            F.avg(value_of(stress)).alias("stress_mean"),
-            _log_count(sum_or_zero(value_of(steps))).alias("walking"),
+            F.avg(heart.value()).alias("hr_mean"),
+            F.min(heart.value()).alias("hr_min"),
+            F.stddev_pop(heart.value()).alias("hr_sd"),
+            F.avg(stress.value()).alias("stress_mean"),
+            _log_count(sum_or_zero(steps.value())).alias("walking"),
         )
     )
     hours = materialize(drop_missing(hours, "hr_mean"), "hours")

@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.frames import latest_present, next_present, previous_present
 from pulsegrid.functions.time import DAY_MINUTES, DAY_MS, MINUTE_MS, date_of, date_of_day, start_of
-from pulsegrid.operators.clean import Clock, add_analysis_date, filter_plausible, recorded_by, timed
+from pulsegrid.operators.clean import (
+    Clock,
+    add_analysis_date,
+    add_utc_date,
+    filter_plausible,
+    recorded_by,
+    timed,
+)
+from pulsegrid.operators.dedupe import day_series
 from pulsegrid.operators.sequences import into_blocks
-from pulsegrid.schema import DAY_KEY, PARTICIPANT, TIME, WEAR_MINUTES, WEAR_PERCENT
+from pulsegrid.schema import DAY_KEY, DETAILED_TABLES, PARTICIPANT, TIME, WEAR_MINUTES, WEAR_PERCENT
 from pulsegrid.sensors import BEATS, SENSORS, Sensor, Sensors
 
 WEAR_CAP_MINUTES = 5
 LARGE_DIFF_MS = 50
 
-WEAR_COLUMNS = (WEAR_MINUTES, WEAR_PERCENT)
-HRV_COLUMNS = (
-    "n_bbi",
-    "n_bbi_diff",
-    "hrv_sdrr_24hr",
-    "hrv_rmssd_24hr",
-    "hrv_rr50_24hr",
-    "hrv_prr50_24hr",
-)
+HRV_COLUMNS = DETAILED_TABLES["daily_hrv"]
 
 
 def wear_credit(gap_ms: Column, cap_minutes: float = WEAR_CAP_MINUTES) -> Column:
@@ -92,7 +92,7 @@ def _sum_wear(beats: DataFrame, utc_date: str, cap_minutes: float, *others: Colu
     Beats are sorted one UTC day at a time. The gap after a day's last row is closed afterwards,
     from the first time of the days that follow.
     """
-    next_ms = F.lead(TIME).over(Window.partitionBy(PARTICIPANT, utc_date).orderBy(TIME))
+    next_ms = F.lead(TIME).over(day_series(utc_date))
     worn_at = F.when(F.col("worn"), F.col(TIME))
     parts = (
         beats.withColumn("next_ms", next_ms)
@@ -119,8 +119,7 @@ def _wear_columns() -> list[Column]:
 
 
 def _add_daily_diff(beats: DataFrame) -> DataFrame:
-    day = Window.partitionBy(*DAY_KEY).orderBy(TIME)
-    return beats.withColumn("diff", successive_diff(F.col("bbi"), day))
+    return beats.withColumn("diff", successive_diff(F.col("bbi"), day_series("date")))
 
 
 def daily_hrv(
@@ -159,15 +158,18 @@ def hrv_five_minute(
     max_pause_ms: int = 2000,
 ) -> DataFrame:
     """Short-term variability in fixed windows with two beats or more, never across a pause."""
-    window = Window.partitionBy(PARTICIPANT, "window_start").orderBy(TIME)
-    unbroken = F.col(TIME) - F.lag(TIME).over(window) <= max_pause_ms
+    if DAY_MINUTES % window_minutes:
+        raise ValueError("Windows must divide the day evenly")
+    width_ms, order = window_minutes * MINUTE_MS, day_series()
+    since_previous = F.col(TIME) - F.lag(TIME).over(order)
+    unbroken = since_previous <= F.least(F.pmod(TIME, F.lit(width_ms)), F.lit(max_pause_ms))
     return (
-        filter_plausible(timed(observations), sensor)
-        .withColumn("window_start", start_of(TIME, window_minutes * MINUTE_MS))
-        .withColumn("diff", F.when(unbroken, F.col("bbi") - F.lag("bbi").over(window)))
-        .groupBy(PARTICIPANT, "window_start")
+        add_utc_date(filter_plausible(timed(observations), sensor))
+        .withColumn("diff", F.when(unbroken, F.col("bbi") - F.lag("bbi").over(order)))
+        .groupBy("date_utc", PARTICIPANT, start_of(TIME, width_ms).alias("window_start"))
         .agg(*variability())
         .where(F.col("n_bbi") >= 2)
+        .drop("date_utc")
     )
 
 

@@ -6,7 +6,7 @@ from itertools import chain, count
 from operator import or_
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.numeric import finite, parse_decimal
@@ -20,16 +20,8 @@ from pulsegrid.functions.time import (
     wall_clock,
     wall_clock_ms,
 )
-from pulsegrid.schema import (
-    DATA_TYPE,
-    LOAD_ORDER,
-    LOCAL_COLUMNS,
-    MEASURES,
-    OPTIONAL_MEASURES,
-    READING_KEY,
-    SERIES_KEY,
-    TIME,
-)
+from pulsegrid.operators.dedupe import first_copies_by_day
+from pulsegrid.schema import DATA_TYPE, LOCAL_COLUMNS, MEASURES, OPTIONAL_MEASURES, TIME
 from pulsegrid.sensors import Sensor
 
 Clock = Literal["utc", "local"]
@@ -42,11 +34,6 @@ def is_local(clock: Clock) -> bool:
     return clock == "local"
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the tables, with columns matched by name and null where a table lacks one."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
 def legal_names(names: Sequence[str], reserved: Iterable[str] = ()) -> list[str]:
     """Identifiers for the names, distinct from each other and from ``reserved`` in any case.
 
@@ -99,42 +86,20 @@ def coerce_readings(readings: DataFrame) -> DataFrame:
     return coerce_numeric(coerce_time(readings), [*MEASURES, *optional])
 
 
-def first_copies(
-    readings: DataFrame, order: Sequence[str] = LOAD_ORDER, within: Sequence[str] = ()
-) -> DataFrame:
-    """The first whole row per participant, data type and time, even if later copies differ.
-
-    Null times are equal. Columns in ``within`` extend the key.
-
-    Spark applies the rank limit in each task before the shuffle, so a reading with any number of
-    copies sends one row per task. The time leads the key because it settles nearly every
-    comparison of the sort.
-    """
-    copies = Window.partitionBy(TIME, *SERIES_KEY, *within).orderBy(*order)
-    ranked = readings.withColumn("_copy", F.row_number().over(copies))
-    return ranked.where(F.col("_copy") == 1).drop("_copy")
-
-
-def count_copies(readings: DataFrame) -> DataFrame:
-    """The `first_copies`, each with the ``n_copies`` that it stands for, in a single pass."""
-    others = [readings[name] for name in readings.columns if name not in READING_KEY]
-    first = F.min_by(F.struct(*others), F.struct(*LOAD_ORDER))
-    return (
-        readings.groupBy(TIME, *SERIES_KEY)
-        .agg(first.alias("first"), F.count("*").alias("n_copies"))
-        .select(*READING_KEY, "first.*", "n_copies")
-    )
-
-
 def dedupe_observations(readings: DataFrame) -> DataFrame:
     """The observations among the readings: first copies, with measures finite or null."""
-    return first_copies(coerce_readings(readings))
+    return first_copies_by_day(coerce_readings(readings))
+
+
+def add_utc_date(table: DataFrame) -> DataFrame:
+    """Add ``date_utc`` unless it is present. Grouping by that very column spares a shuffle."""
+    return table if "date_utc" in table.columns else table.withColumn("date_utc", date_of(TIME))
 
 
 def add_utc_time(table: DataFrame) -> DataFrame:
     """Add ``ts_utc``, ``date_utc`` and ``hour_utc``."""
-    return table.withColumns(
-        {"ts_utc": F.timestamp_millis(TIME), "date_utc": date_of(TIME), "hour_utc": hour_of(TIME)}
+    return add_utc_date(table).withColumns(
+        {"ts_utc": F.timestamp_millis(TIME), "hour_utc": hour_of(TIME)}
     )
 
 
@@ -185,7 +150,9 @@ def add_analysis_date(observations: DataFrame, clock: Clock = "utc") -> DataFram
         return add_local_time(observations).withColumns(
             {"date": F.col("date_local"), "hour": F.col("hour_local")}
         )
-    return observations.withColumns({"date": date_of(TIME), "hour": hour_of(TIME)})
+    return add_utc_date(observations).withColumns(
+        {"date": F.col("date_utc"), "hour": hour_of(TIME)}
+    )
 
 
 def drop_missing(table: DataFrame, column: str) -> DataFrame:

@@ -1,11 +1,17 @@
-"""Joins on keys in which nulls match each other, as null times and dates do in this library."""
+"""Stacking tables by column name, and joining them on keys in which nulls match each other."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, with columns matched by name and null where a table lacks one."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join with null-safe equality. The left side's keys remain."""
     renamed = {key: f"_right_{key}" for key in keys}

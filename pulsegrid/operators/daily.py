@@ -6,25 +6,21 @@ one row per participant with a null date.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 from pulsegrid.errors import UnusableInputError
 from pulsegrid.functions.numeric import as_flag, sum_or_zero
 from pulsegrid.functions.time import HOUR_MS, start_of
 from pulsegrid.operators.beats import daily_adherence, daily_beats, daily_hrv
-from pulsegrid.operators.clean import (
-    Clock,
-    add_analysis_date,
-    drop_missing,
-    filter_plausible,
-    is_local,
-    recorded_by,
-    stack,
-)
-from pulsegrid.schema import DAY_KEY, PARTICIPANT, TIME
+from pulsegrid.operators.clean import Clock, add_analysis_date, is_local, recorded_by
+from pulsegrid.operators.combine import stack
+from pulsegrid.schema import DAY_KEY, DETAILED_TABLES, PARTICIPANT, TIME
 from pulsegrid.sensors import ENHANCED_BEATS, HEART_RATE, SENSORS, STEPS, STRESS, Sensor, Sensors
 
 ACTIVE_HOUR_STEPS = 100
@@ -33,8 +29,24 @@ ACTIVE_HOUR_STEPS = 100
 STRESS_BANDS = {"rest": (1, 25), "low": (26, 50), "medium": (51, 75), "high": (76, 100)}
 
 
-def _by_day(observations: DataFrame, clock: Clock) -> GroupedData:
-    return add_analysis_date(observations, clock).groupBy(*DAY_KEY)
+@dataclass(frozen=True)
+class _Summary:
+    """Aggregates of one sensor's rows that pass over all other rows, and the rows that count."""
+
+    sensor: Sensor
+    counted: Column
+    aggregates: dict[str, Column]
+
+
+def _summarise(observations: DataFrame, clock: Clock, *summaries: _Summary) -> DataFrame:
+    """Any number of summaries in one aggregation. Each is null on days without its rows."""
+    rows = recorded_by(observations, *(summary.sensor for summary in summaries))
+    rows = rows.where(reduce(or_, (summary.counted for summary in summaries)))
+    columns = []
+    for summary in summaries:
+        has_rows = F.bool_or(summary.counted)
+        columns += [F.when(has_rows, of).alias(name) for name, of in summary.aggregates.items()]
+    return add_analysis_date(rows, clock).groupBy(*DAY_KEY).agg(*columns)
 
 
 def combine_daily(tables: Sequence[DataFrame]) -> DataFrame:
@@ -51,101 +63,132 @@ def combine_daily(tables: Sequence[DataFrame]) -> DataFrame:
     return stack(tables).groupBy(*DAY_KEY).agg(*map(F.max, features)).toDF(*DAY_KEY, *features)
 
 
+def _recorded_steps(sensor: Sensor) -> _Summary:
+    own = sensor.recorded()
+    aggregates = {
+        "steps_sum_24hr": sum_or_zero(sensor.value()),
+        "steps_max_total_24hr": F.max(F.when(own, F.col("total_steps"))),
+        "n_rows_step": F.count_if(own),
+    }
+    return _Summary(sensor, own, aggregates)
+
+
+def _recorded_heart_rates(sensor: Sensor) -> _Summary:
+    rate = sensor.value()
+    aggregates = {
+        "hr_mean_24hr": F.avg(rate),
+        "hr_min_24hr": F.min(rate),
+        "hr_max_24hr": F.max(rate),
+        "n_rows_hr": F.count(rate),
+    }
+    return _Summary(sensor, rate.isNotNull(), aggregates)
+
+
+def _recorded_stress(sensor: Sensor) -> _Summary:
+    level = sensor.value()
+    aggregates = {
+        "stress_mean_24hr": F.avg(level),
+        "stress_max_24hr": F.max(level),
+        "n_rows_stress": F.count(level),
+    }
+    return _Summary(sensor, level.isNotNull(), aggregates)
+
+
+def _recorded_beats(sensor: Sensor) -> _Summary:
+    own, interval = sensor.recorded(), sensor.value()
+    aggregates = {
+        "n_rows_bbi": F.count_if(own),
+        "n_nonmissing_bbi": F.count(interval),
+        "mean_bbi_24hr": F.avg(interval),
+        "sd_bbi_24hr": F.stddev(interval),
+    }
+    return _Summary(sensor, own, aggregates)
+
+
+def stress_bands(level: Column) -> dict[str, Column]:
+    """For each stress band, a 0/1 flag that says whether the level lies in it; null without one."""
+    return {band: level.between(*limits).cast("int") for band, limits in STRESS_BANDS.items()}
+
+
+def _valid_stress(sensor: Sensor) -> _Summary:
+    level = sensor.value()
+    aggregates = {
+        "n_stress": F.count(level),
+        "stress_mean_24hr": F.avg(level),
+        "stress_min_24hr": F.min(level),
+        "stress_max_24hr": F.max(level),
+        "stress_sd_24hr": F.stddev(level),
+        **{f"stress_{band}_24hr": F.avg(flag) * 100 for band, flag in stress_bands(level).items()},
+    }
+    return _Summary(sensor, sensor.recorded() & sensor.plausible(), aggregates)
+
+
+def _plausible_heart_rates(sensor: Sensor) -> _Summary:
+    rate = sensor.value()
+    aggregates = {
+        "n_hr": F.count(rate),
+        "hr_mean_24hr": F.avg(rate),
+        "hr_min_24hr": F.min(rate),
+        "hr_max_24hr": F.max(rate),
+        "hr_sd_24hr": F.stddev(rate),
+    }
+    return _Summary(sensor, sensor.recorded() & sensor.plausible(), aggregates)
+
+
 def daily_steps_simple(
     observations: DataFrame, clock: Clock = "utc", sensor: Sensor = STEPS
 ) -> DataFrame:
     """The sum of step increments and the highest value of the running counter."""
-    return _by_day(recorded_by(observations, sensor), clock).agg(
-        sum_or_zero("steps").alias("steps_sum_24hr"),
-        F.max("total_steps").alias("steps_max_total_24hr"),
-        F.count("*").alias("n_rows_step"),
-    )
+    return _summarise(observations, clock, _recorded_steps(sensor))
 
 
 def daily_hr_simple(
     observations: DataFrame, clock: Clock = "utc", sensor: Sensor = HEART_RATE
 ) -> DataFrame:
     """Statistics of all heart rates that are present, plausible or not."""
-    return _by_day(drop_missing(recorded_by(observations, sensor), sensor.measure), clock).agg(
-        F.avg(sensor.measure).alias("hr_mean_24hr"),
-        F.min(sensor.measure).alias("hr_min_24hr"),
-        F.max(sensor.measure).alias("hr_max_24hr"),
-        F.count("*").alias("n_rows_hr"),
-    )
+    return _summarise(observations, clock, _recorded_heart_rates(sensor))
 
 
 def daily_stress_simple(
     observations: DataFrame, clock: Clock = "utc", sensor: Sensor = STRESS
 ) -> DataFrame:
     """Statistics of all stress levels that are present, including the status codes -1 and -2."""
-    return _by_day(drop_missing(recorded_by(observations, sensor), sensor.measure), clock).agg(
-        F.avg(sensor.measure).alias("stress_mean_24hr"),
-        F.max(sensor.measure).alias("stress_max_24hr"),
-        F.count("*").alias("n_rows_stress"),
-    )
+    return _summarise(observations, clock, _recorded_stress(sensor))
 
 
 def daily_bbi_check(
     observations: DataFrame, clock: Clock = "utc", sensor: Sensor = ENHANCED_BEATS
 ) -> DataFrame:
     """How many enhanced beats arrived, with their unfiltered mean and deviation."""
-    return _by_day(recorded_by(observations, sensor), clock).agg(
-        F.count("*").alias("n_rows_bbi"),
-        F.count(sensor.measure).alias("n_nonmissing_bbi"),
-        F.avg(sensor.measure).alias("mean_bbi_24hr"),
-        F.stddev(sensor.measure).alias("sd_bbi_24hr"),
-    )
+    return _summarise(observations, clock, _recorded_beats(sensor))
 
 
 def daily_simple(
     observations: DataFrame, clock: Clock = "utc", sensors: Sensors = SENSORS
 ) -> DataFrame:
     """The four simple summaries in one table."""
-    return combine_daily(
-        [
-            daily_steps_simple(observations, clock, sensors.steps),
-            daily_hr_simple(observations, clock, sensors.heart_rate),
-            daily_stress_simple(observations, clock, sensors.stress),
-            daily_bbi_check(observations, clock, sensors.enhanced_beats),
-        ]
+    return _summarise(
+        observations,
+        clock,
+        _recorded_steps(sensors.steps),
+        _recorded_heart_rates(sensors.heart_rate),
+        _recorded_stress(sensors.stress),
+        _recorded_beats(sensors.enhanced_beats),
     )
 
 
-def stress_bands(level: Column) -> dict[str, Column]:
-    """For each stress band, a 0/1 flag that says whether the level lies in it."""
-    return {band: as_flag(level.between(*limits)) for band, limits in STRESS_BANDS.items()}
-
-
 def daily_stress(
     observations: DataFrame, clock: Clock = "utc", sensor: Sensor = STRESS
 ) -> DataFrame:
     """Statistics of valid stress levels, and the percentage of samples (not time) in each band."""
-    level = F.col(sensor.measure)
-    return _by_day(filter_plausible(observations, sensor), clock).agg(
-        F.count("*").alias("n_stress"),
-        F.avg(level).alias("stress_mean_24hr"),
-        F.min(level).alias("stress_min_24hr"),
-        F.max(level).alias("stress_max_24hr"),
-        F.stddev(level).alias("stress_sd_24hr"),
-        *(
-            (F.avg(flag) * 100).alias(f"stress_{band}_24hr")
-            for band, flag in stress_bands(level).items()
-        ),
-    )
+    return _summarise(observations, clock, _valid_stress(sensor))
 
 
 def daily_hr(
     observations: DataFrame, clock: Clock = "utc", sensor: Sensor = HEART_RATE
 ) -> DataFrame:
     """Statistics of plausible heart rates, each reading weighing the same."""
-    rate = F.col(sensor.measure)
-    return _by_day(filter_plausible(observations, sensor), clock).agg(
-        F.count("*").alias("n_hr"),
-        F.avg(rate).alias("hr_mean_24hr"),
-        F.min(rate).alias("hr_min_24hr"),
-        F.max(rate).alias("hr_max_24hr"),
-        F.stddev(rate).alias("hr_sd_24hr"),
-    )
+    return _summarise(observations, clock, _plausible_heart_rates(sensor))
 
 
 def _step_hours(observations: DataFrame, clock: Clock, sensor: Sensor, active: float) -> DataFrame:
@@ -208,11 +251,11 @@ def daily_features(
         ]
     else:
         beats = [daily_beats(observations, sensors.beats)]
-    return combine_daily(
-        [
-            *beats,
-            daily_stress(observations, clock, sensors.stress),
-            daily_steps(observations, clock, sensors.steps),
-            daily_hr(observations, clock, sensors.heart_rate),
-        ]
+    levels = _summarise(
+        observations,
+        clock,
+        _valid_stress(sensors.stress),
+        _plausible_heart_rates(sensors.heart_rate),
     )
+    combined = combine_daily([*beats, levels, daily_steps(observations, clock, sensors.steps)])
+    return combined.select(*DAY_KEY, *chain(*DETAILED_TABLES.values()))

@@ -51,18 +51,18 @@ def _by_night(entries: DataFrame, minutes: DataFrame, grid: GridRule, widen: int
 
 
 def diary_agreement(
-    diary: DataFrame, minutes: DataFrame, scored: DataFrame, grid: GridRule = GRID_RULE
+    diary: DataFrame, minutes: DataFrame, nights: DataFrame, grid: GridRule = GRID_RULE
 ) -> DataFrame:
     """For each usable entry, its minutes by scored state and the share of worn ones asleep.
 
-    ``scored`` is the minute table ``minutes``, scored on the full grid. Repeated and overlapping
+    ``nights`` are all scored nights of the minute table ``minutes``. Repeated and overlapping
     entries each count on their own.
     """
     entries = usable_entries(diary)
     overlap = F.least("end", "asleep_until") - F.greatest("start", "asleep_from")
     counts = (
         _by_night(entries, minutes, grid, widen=0)
-        .join(night_periods(scored), list(NIGHT_KEY))
+        .join(night_periods(nights), list(NIGHT_KEY))
         .where(overlap > 0)
         .groupBy(*_INTERVAL)
         .agg(*minutes_by_state(overlap))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.numeric import count_distinct_with_null
 from pulsegrid.functions.time import HOUR_MS
-from pulsegrid.operators.clean import first_copies, timed
-from pulsegrid.operators.keys import among, join_on
+from pulsegrid.operators.clean import timed
+from pulsegrid.operators.combine import among, join_on
+from pulsegrid.operators.dedupe import first_copies
 from pulsegrid.operators.ordering import add_rank, exact_quantiles
 from pulsegrid.operators.quality import repeated_keys
 from pulsegrid.schema import LOAD_ORDER, MEASURES, PARTICIPANT, READING_KEY, SERIES_KEY, TIME

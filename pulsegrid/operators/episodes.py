@@ -6,24 +6,24 @@ An episode can last any number of days. All are found one day at a time and join
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.frames import latest_present, next_present
+from pulsegrid.functions.frames import (
+    latest_present,
+    next_present,
+    previous_present,
+    running_count,
+    starts_run,
+)
 from pulsegrid.functions.numeric import as_flag
 from pulsegrid.functions.time import DAY_MINUTES, DAY_MS, MINUTE_MS, bucket
 from pulsegrid.operators.clean import (
+    add_utc_date,
     add_valid_zone,
     drop_missing,
     filter_plausible,
     recorded_by,
     timed,
 )
-from pulsegrid.operators.sequences import (
-    bridge_gaps,
-    continue_runs,
-    into_blocks,
-    merge_spans,
-    merge_spans_by_day,
-    run_ids,
-)
+from pulsegrid.operators.sequences import into_blocks, merge_spans, merge_spans_by_day, runs_before
 from pulsegrid.schema import PARTICIPANT, TIME
 from pulsegrid.sensors import BEATS, SENSORS, Sensor, Sensors
 from pulsegrid.session import materialize
@@ -40,16 +40,18 @@ def activity_bouts(
     """
     minute = F.col("minute")
     order = Window.partitionBy(PARTICIPANT, "block").orderBy(minute)
+    pause = next_present("active_at", order) - previous_present("active_at", order) - 1
+    active = F.col("steps") >= min_steps
     walking = (
         into_blocks(minutes, minute, DAY_MINUTES, margin=max_pause)
-        .withColumn("active", F.col("steps") >= min_steps)
-        .transform(bridge_gaps, "active", order, minute, max_pause, "walking")
+        .withColumn("active_at", F.when(active, minute))
+        .withColumn("walking", active | (pause <= max_pause))
         .where(F.col("walking") & ~F.col("in_margin"))
         .select(
             PARTICIPANT,
             (minute * MINUTE_MS).alias("start_ms"),
             ((minute + 1) * MINUTE_MS).alias("end_ms"),
-            as_flag(F.col("active")).alias("active_minutes"),
+            as_flag(active).alias("active_minutes"),
             "steps",
             "hr",
             as_flag(F.col("hr").isNotNull()).alias("n_hr"),
@@ -84,8 +86,8 @@ def stress_episodes(
     rows = filter_plausible(timed(observations), stress, heart).select(
         PARTICIPANT,
         TIME,
-        F.when(stress.recorded(), F.col(stress.measure)).alias("level"),
-        F.when(heart.recorded(), F.col(heart.measure)).alias("rate"),
+        stress.value().alias("level"),
+        heart.value().alias("rate"),
     )
     order = Window.partitionBy(PARTICIPANT, "block").orderBy(TIME, F.asc_nulls_last("level"))
     level, before, after = F.col("level"), F.col("before"), F.col("after")
@@ -159,23 +161,26 @@ def timezone_stays(observations: DataFrame) -> DataFrame:
 
     Where sensors disagree at one instant, the least name counts.
     """
-    zone = "timezone_used"
-    points = (
-        drop_missing(add_valid_zone(timed(observations)), "valid_zone")
-        .withColumn("day", bucket(TIME, DAY_MS))
-        .repartition(PARTICIPANT, "day")
-        .groupBy(PARTICIPANT, "day", TIME)
-        .agg(F.min("valid_zone").alias(zone))
-    )
+    zone, day = "timezone_used", ["date_utc", PARTICIPANT]
+    order = Window.partitionBy(*day).orderBy(TIME)
     daily_stays = materialize(
-        run_ids(points, zone, Window.partitionBy(PARTICIPANT, "day").orderBy(TIME), "run")
-        .groupBy(PARTICIPANT, "day", "run", zone)
+        drop_missing(add_valid_zone(add_utc_date(timed(observations))), "valid_zone")
+        .groupBy(*day, TIME)
+        .agg(F.min("valid_zone").alias(zone))
+        .withColumn("moved", starts_run(zone, order))
+        .withColumn("run", running_count(F.col("moved"), order))
+        .groupBy(*day, "run", zone)
         .agg(F.min(TIME).alias("first_ms"), F.max(TIME).alias("last_ms"), F.count("*").alias("n")),
         "daily-stays",
     )
+    outlines = daily_stays.groupBy(*day).agg(
+        F.min_by(zone, "run").alias("opens"),
+        F.max_by(zone, "run").alias("closes"),
+        F.max("run").alias("n_runs"),
+    )
     return (
-        continue_runs(daily_stays, PARTICIPANT, "day", "run", zone, "stay_id")
-        .groupBy(PARTICIPANT, "stay_id", zone)
+        daily_stays.join(runs_before(outlines, PARTICIPANT, "date_utc"), day)
+        .groupBy(PARTICIPANT, (F.col("runs_before") + F.col("run")).alias("stay_id"), zone)
         .agg(
             F.timestamp_millis(F.min("first_ms")).alias("first_ts"),
             F.timestamp_millis(F.max("last_ms")).alias("last_ts"),

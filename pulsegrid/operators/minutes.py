@@ -2,14 +2,20 @@
 
 ``minute`` counts UTC minutes from 1970. It is the key and the order of every row, so clock changes
 never merge or repeat minutes; the wall clock only decides which night a minute belongs to.
+
+The grid is worked on as *nights*: one row per participant and monitoring date, which bounds the
+size of a row and spreads a long record over the cluster. A night holds its observed minutes as the
+array ``observed``, their ``places`` among all its minutes, and ``wear`` as a string of flags. Empty
+minutes exist only once a night is unpacked, so they are not shuffled.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.frames import rolling_majority
+from pulsegrid.functions.flags import flags_at, is_set, rolling_majority
 from pulsegrid.functions.time import (
     DAY_MINUTES,
     MINUTE_MS,
@@ -20,8 +26,9 @@ from pulsegrid.functions.time import (
     minute_start,
     wall_clock_ms,
 )
-from pulsegrid.operators.clean import Clock, add_valid_zone, is_local, stack, timed
-from pulsegrid.operators.sequences import fill_forward, fill_positions, into_blocks
+from pulsegrid.operators.clean import Clock, add_utc_date, add_valid_zone, is_local, timed
+from pulsegrid.operators.combine import stack
+from pulsegrid.operators.sequences import fill_forward, into_blocks
 from pulsegrid.schema import NIGHT_KEY, PARTICIPANT, TIME
 from pulsegrid.session import materialize, shuffle_partitions
 
@@ -74,19 +81,20 @@ def observed_minutes(observations: DataFrame, *others: Column, clock: Clock = "u
     rate and ``steps`` the sum, each null without values. Other aggregates are added as given. On
     the local clock, ``zone`` is the latest valid zone of the minute.
     """
-    rows = timed(observations)
+    rows = add_utc_date(timed(observations))
     if is_local(clock):
         rows = add_valid_zone(rows)
         latest = F.when(F.col("valid_zone").isNotNull(), F.struct(-F.col(TIME), "valid_zone"))
         others = (*others, F.min(latest)["valid_zone"].alias("zone"))
     pulse = F.col("beats_per_minute") > PULSE_FLOOR
-    return rows.groupBy(PARTICIPANT, bucket(TIME, MINUTE_MS).alias("minute")).agg(
+    minutes = rows.groupBy("date_utc", PARTICIPANT, bucket(TIME, MINUTE_MS).alias("minute")).agg(
         (F.count_if((F.col("bbi") > 0) | pulse) > 0).alias("wear_raw"),
         F.avg("zero_crossing_count").alias("zc"),
         F.avg(F.when(pulse, F.col("beats_per_minute"))).alias("hr"),
         F.sum("steps").alias("steps"),
         *others,
     )
+    return minutes.drop("date_utc")
 
 
 def minute_table(observations: DataFrame, *others: Column, clock: Clock = "utc") -> DataFrame:
@@ -94,75 +102,128 @@ def minute_table(observations: DataFrame, *others: Column, clock: Clock = "utc")
     return materialize(observed_minutes(observations, *others, clock=clock), "minutes")
 
 
-def minute_grid(minutes: DataFrame, rule: GridRule, skip_empty_nights: bool) -> DataFrame:
-    """Every minute from each participant's first to their last, by UTC ``monitoring_date``.
+def pack_nights(
+    minutes: DataFrame, rule: GridRule = GRID_RULE, skip_empty: bool = False
+) -> DataFrame:
+    """A `minute_table` as UTC nights, from each participant's first minute to their last.
 
-    Each date also gets the margin that smoothing wear needs. Only observed minutes and two
-    fence posts per date are shuffled; the task that receives them fills in the rest.
+    Nights far from any reading are wholly non-wear. Summaries of worn time can skip them, so that
+    one stray timestamp years away costs nothing.
     """
-    blocks = into_blocks(
-        minutes, F.col("minute") + rule.evening_minutes, DAY_MINUTES, rule.wear_half_width
+    minute, reach = F.col("minute"), rule.wear_half_width
+    values = minutes.drop(PARTICIPANT, "minute").columns
+    observed = F.struct(minute, *values, rule.in_night(minute * MINUTE_MS).alias("in_night"))
+    content = into_blocks(minutes, minute + rule.evening_minutes, DAY_MINUTES, reach).select(
+        PARTICIPANT,
+        date_of_day(F.col("block")).alias("monitoring_date"),
+        F.when(~F.col("in_margin"), observed).alias("observed"),
+        F.when(F.col("wear_raw"), minute).alias("pulse"),
     )
-    fenced = (
-        stack([blocks, _fence_posts(blocks, rule, skip_empty_nights)])
-        .withColumn("monitoring_date", date_of_day(F.col("block")))
-        .drop("block", "in_margin")
+    nights = (
+        stack([content, _record_nights(minutes, rule, skip_empty)])
         .repartition(shuffle_partitions(minutes.sparkSession), *NIGHT_KEY)
+        .groupBy(*NIGHT_KEY)
     )
-    return (
-        fill_positions(fenced, NIGHT_KEY, "minute")
-        .where(F.col("is_post").isNull())
-        .drop("is_post")
-        .fillna({"wear_raw": False})
+    start = rule.first_minute(F.unix_date("monitoring_date"))
+    nights = nights.agg(
+        F.sort_array(F.collect_list("observed")).alias("observed"),
+        F.sort_array(F.collect_list("pulse")).alias("pulses"),
+        F.greatest(F.max("record_first"), start).alias("first_minute"),
+        F.least(F.max("record_last"), start + (DAY_MINUTES - 1)).alias("last_minute"),
+        F.greatest(F.max("record_first"), start - reach).alias("seen_from"),
+        F.least(F.max("record_last"), start + (DAY_MINUTES - 1 + reach)).alias("seen_to"),
     )
+    return _smooth_wear(nights, rule)
 
 
-def _fence_posts(blocks: DataFrame, rule: GridRule, skip_empty_nights: bool) -> DataFrame:
-    """For each block, the minutes just before and just after its stretch of the grid."""
-    occupied = F.collect_set("block")
-    spanned = F.sequence(F.min("block"), F.max("block"))
-    records = blocks.groupBy(PARTICIPANT).agg(
-        F.min("minute").alias("first"),
-        F.max("minute").alias("last"),
-        (occupied if skip_empty_nights else spanned).alias("blocks"),
-    )
-    start = rule.first_minute(F.col("block"))
-    before = F.greatest("first", start - rule.wear_half_width) - 1
-    after = F.least(F.col("last") + 1, start + DAY_MINUTES + rule.wear_half_width)
-    return records.withColumn("block", F.explode("blocks")).select(
-        PARTICIPANT,
-        "block",
-        F.explode(F.array(before, after)).alias("minute"),
-        F.lit(True).alias("is_post"),
+def _record_nights(minutes: DataFrame, rule: GridRule, skip_empty: bool) -> DataFrame:
+    """The monitoring dates of each record, with that record's first and last minute."""
+    date = rule.monitoring_date(F.col("minute") * MINUTE_MS)
+    dates = F.collect_set(date) if skip_empty else F.sequence(F.min(date), F.max(date))
+    records = minutes.groupBy(PARTICIPANT).agg(
+        F.min("minute").alias("record_first"),
+        F.max("minute").alias("record_last"),
+        dates.alias("monitoring_date"),
     )
+    return records.withColumn("monitoring_date", F.explode("monitoring_date"))
+
 
+def _smooth_wear(nights: DataFrame, rule: GridRule) -> DataFrame:
+    """Smooth the pulses seen in and around each night, and cut the result to the night itself."""
+    first, seen_from = F.col("first_minute"), F.col("seen_from")
+    smoothed = rolling_majority(F.col("pulses"), rule.wear_half_width, rule.wear_share)
+    wear = F.substr(smoothed, first - seen_from + 1, F.col("last_minute") - first + 1)
+    places = F.transform("observed.minute", lambda minute: (minute - first).cast("int"))
+    flagged = nights.withColumn("pulses", flags_at(F.col("pulses"), seen_from, F.col("seen_to")))
+    return flagged.select(*NIGHT_KEY, first, "observed", places.alias("places"), wear.alias("wear"))
 
-def minute_signals(
-    minutes: DataFrame,
-    rule: GridRule = GRID_RULE,
-    clock: Clock = "utc",
-    skip_empty_nights: bool = False,
+
+def unpack_nights(
+    nights: DataFrame,
+    flags: Sequence[str] = ("wear",),
+    numbers: Mapping[str, Column] | None = None,
+    observed_only: bool = False,
 ) -> DataFrame:
-    """A `minute_table` on the full grid, with smoothed ``wear`` and the night window.
+    """One row per minute of the nights, or per observed minute, with its signals and flags.
 
-    Dates far from any reading are wholly non-wear. Summaries of worn time can have them skipped,
-    so that one stray timestamp years away costs nothing. That applies to the UTC clock only. On
-    the local clock each minute follows the participant's latest valid zone.
+    ``numbers`` gives further columns as arrays with an entry for each minute. Other columns of a
+    night are repeated for its minutes.
     """
-    local = is_local(clock)
-    night = Window.partitionBy(*NIGHT_KEY).orderBy("minute")
-    wear = rolling_majority(F.col("wear_raw"), night, rule.wear_half_width, rule.wear_share)
-    clock_ms = F.col("minute") * MINUTE_MS
-    signals = (
-        minute_grid(minutes, rule, skip_empty_nights and not local)
-        .withColumn("wear", wear)
-        .where(F.col("monitoring_date") == rule.monitoring_date(clock_ms))
-    )
-    if local:
-        clock_ms = wall_clock_ms(clock_ms, F.col("zone"))
-        signals = fill_forward(signals, *NIGHT_KEY, "minute", "zone").withColumn(
-            "monitoring_date", rule.monitoring_date(clock_ms)
+    numbers = numbers or {}
+    place, places = F.col("place"), F.col("places")
+    packed = nights.withColumns({**numbers, **{name: F.col(name).cast("binary") for name in flags}})
+    if observed_only:
+        rows = packed.select("*", F.posexplode(places).alias("slot", "place"))
+    else:
+
+        def slots_up_to(own: Column, slot: Column) -> Column:
+            n_empty = own - F.coalesce(F.get(places, slot - 1) + 1, F.lit(0))
+            return F.concat(F.array_repeat(F.lit(-1), n_empty), F.array(slot))
+
+        rows = (
+            packed.withColumn("slots", F.flatten(F.transform(places, slots_up_to)))
+            .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("wear") - 1)))
+            .withColumn("slot", F.get("slots", place))
+        )
+    own = F.get("observed", "slot")
+    minute = F.coalesce(own["minute"], F.col("first_minute") + place)
+    return rows.withColumns(
+        {
+            **{name: own[name] for name in nights.schema["observed"].dataType.elementType.names},
+            **{name: is_set(F.col(name), place) for name in flags},
+            **{name: F.get(name, place).cast("long") for name in numbers},
+            "minute": minute,
+            "minute_ts": minute_start(minute),
+            "wear_raw": F.coalesce(own["wear_raw"], F.lit(False)),
+        }
+    ).drop("first_minute", "observed", "places", "place", "slots", "slot")
+
+
+def minute_signals(minutes: DataFrame, rule: GridRule = GRID_RULE) -> DataFrame:
+    """A `minute_table` on the full grid, with smoothed ``wear`` and the UTC night window."""
+    signals = unpack_nights(pack_nights(minutes, rule))
+    return signals.withColumn("in_night", rule.in_night(F.col("minute") * MINUTE_MS))
+
+
+def pack_local_nights(minutes: DataFrame, rule: GridRule = GRID_RULE) -> DataFrame:
+    """A `minute_table` of the local clock as nights that follow the participant's wall clock.
+
+    Each minute takes the latest valid zone. Travel can leave a local date and return to it, so such
+    a night lists all its minutes as observed, and they count as adjacent.
+    """
+    signals = fill_forward(minute_signals(minutes, rule), *NIGHT_KEY, "minute", "zone")
+    wall_ms = F.col("wall_ms")
+    values = minutes.drop(PARTICIPANT, "minute", "zone").columns
+    minute = F.struct("minute", *values, "wear", rule.in_night(wall_ms).alias("in_night"))
+    worn = F.col("observed.wear").cast("array<int>").cast("array<string>")
+    return (
+        signals.withColumn("wall_ms", wall_clock_ms(F.col("minute") * MINUTE_MS, F.col("zone")))
+        .groupBy(PARTICIPANT, rule.monitoring_date(wall_ms).alias("monitoring_date"))
+        .agg(
+            F.min("minute").alias("first_minute"),
+            F.sort_array(F.collect_list(minute)).alias("observed"),
+        )
+        .withColumns(
+            {"places": F.sequence(F.lit(0), F.size("observed") - 1), "wear": F.array_join(worn, "")}
         )
-    return signals.withColumns(
-        {"minute_ts": minute_start(F.col("minute")), "in_night": rule.in_night(clock_ms)}
     )

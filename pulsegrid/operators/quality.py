@@ -16,6 +16,7 @@ from pulsegrid.operators.clean import (
     recorded_by,
     timed,
 )
+from pulsegrid.operators.dedupe import day_series, is_first_of_its_time
 from pulsegrid.operators.reports import VALID_DAY_PERCENT
 from pulsegrid.schema import DAY_KEY, PARTICIPANT, SERIES_KEY, TIME, WEAR_MINUTES
 from pulsegrid.sensors import SENSORS, STEPS, Sensor, Sensors
@@ -89,9 +90,8 @@ def qc_coverage(clean: DataFrame) -> DataFrame:
 
     Null counts as a day and a time of its own. ``n_dup_ts`` is 0 unless repeats slipped through.
     """
-    same_time = Window.partitionBy(TIME, *SERIES_KEY).orderBy(TIME)
     days = (
-        clean.withColumn("is_new_time", F.row_number().over(same_time) == 1)
+        clean.withColumn("is_new_time", is_first_of_its_time(day_series()))
         .groupBy(*SERIES_KEY, "date_utc", "date_local")
         .agg(
             F.count("*").alias("n_rows"),
@@ -114,7 +114,7 @@ def qc_coverage(clean: DataFrame) -> DataFrame:
 def plausibility_audit(observations: DataFrame, sensors: Sensors = SENSORS) -> DataFrame:
     """How many observations each sensor's limits keep, and why they remove the others."""
     limited = (sensors.beats, sensors.heart_rate, sensors.stress)
-    value = F.coalesce(*(F.when(each.recorded(), F.col(each.measure)) for each in limited))
+    value = F.coalesce(*(each.value() for each in limited))
     low = F.coalesce(*(F.when(each.recorded(), each.low) for each in limited))
     high = F.coalesce(*(F.when(each.recorded(), each.high) for each in limited))
     return (

@@ -1,19 +1,21 @@
 """The tables behind the loading report and the daily-summaries report."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from pulsegrid.functions.numeric import count_distinct_with_null, percent, sum_or_zero
-from pulsegrid.operators.clean import drop_missing, stack
+from pulsegrid.operators.clean import drop_missing
+from pulsegrid.operators.combine import stack
 from pulsegrid.operators.ordering import exact_quantiles, rank_by_count
-from pulsegrid.schema import DATA_TYPE, PARTICIPANT, WEAR_PERCENT
+from pulsegrid.schema import DATA_TYPE, DETAILED_TABLES, PARTICIPANT, WEAR_PERCENT
 
 VALID_DAY_PERCENT = 70
 DAILY_BINS = 40
 PARTICIPANT_BINS = 30
+_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # The simple daily variables that the report describes, and the names of their medians.
 REPORTED = {
@@ -23,20 +25,20 @@ REPORTED = {
     "n_nonmissing_bbi": "median_bbi_rows",
 }
 
-_PROFILE = "struct<name:string,n_present:long,n_missing:long,min:double,mean:double,max:double>"
-
 
 def is_valid_day(min_percent: float = VALID_DAY_PERCENT) -> Column:
     """Whether the watch was worn long enough for the day's features to count; never null."""
     return F.coalesce(F.col(WEAR_PERCENT) >= min_percent, F.lit(False))
 
 
-def melt(table: DataFrame, keys: Sequence[str], columns: Iterable[str], name: str) -> DataFrame:
+def _by_name(columns: Sequence[str]) -> Column:
+    names = F.lit(list(columns)).cast("array<string>")
+    return F.map_from_arrays(names, F.array(*columns).cast("array<double>"))
+
+
+def melt(table: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """One row per row and column, with the column's ``name`` and its ``value`` as a double."""
-    columns = list(columns)
-    names = F.array(*map(F.lit, columns)).cast("array<string>")
-    values = F.array(*columns).cast("array<double>")
-    return table.select(*keys, F.explode(F.map_from_arrays(names, values)).alias(name, "value"))
+    return table.select(*keys, F.explode(_by_name(columns)).alias(name, "value"))
 
 
 def load_overview(counts: DataFrame, n_columns: int) -> DataFrame:
@@ -112,46 +114,52 @@ def participant_medians(simple: DataFrame) -> DataFrame:
     )
 
 
-def _profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Counts, range and mean of each column, with a row for it even if the table is empty."""
-    profiles = [
-        F.struct(
-            F.lit(name),
-            F.count(name),
-            F.count("*") - F.count(name),
-            F.min(name),
-            F.avg(name),
-            F.max(name),
-        ).cast(_PROFILE)
-        for name in columns
-    ]
-    gathered = F.array(*profiles).cast(f"array<{_PROFILE}>")
-    return table.agg(gathered.alias("profiles")).select(F.inline("profiles"))
+def _for_every(names: Sequence[str], statistics: DataFrame) -> DataFrame:
+    """Statistics keyed by their first column, with a row of nulls for each name that they lack."""
+    key = statistics.columns[0]
+    everything = statistics.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))))
+    return everything.toDF(key).join(statistics, key, "left")
 
 
 def missingness(simple: DataFrame) -> DataFrame:
     """How often each reported variable is null among the days of the simple daily table."""
-    present, missing = F.col("n_present"), F.col("n_missing")
-    return _profile(simple, _reported(simple)).select(
-        F.col("name").alias("variable"),
+    names = _reported(simple)
+    counts = simple.agg(*map(F.count, ["*", *names])).toDF("n_days", *names)
+    present = F.col("value").cast("long")
+    return melt(counts, ["n_days"], names, "variable").select(
+        "variable",
         present.alias("n_nonmissing"),
-        missing,
-        percent(missing, present + missing).alias("pct_missing"),
+        (F.col("n_days") - present).alias("n_missing"),
+        percent(F.col("n_days") - present, F.col("n_days")).alias("pct_missing"),
     )
 
 
-def describe_features(tables: Sequence[DataFrame]) -> DataFrame:
-    """Counts, range, mean and exact quartiles of every numeric column, each in its own table."""
-    numeric = [
-        [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-        for table in tables
+def describe_features(
+    daily: DataFrame, tables: Mapping[str, Sequence[str]] = DETAILED_TABLES
+) -> DataFrame:
+    """Counts, range, mean and exact quartiles of every feature of a combined daily table.
+
+    Each is described within its own table, so a day that only other tables have is not missing.
+    """
+    own_features = [
+        F.when(F.coalesce(*columns).isNotNull(), F.map_entries(_by_name(columns)))
+        for columns in tables.values()
     ]
-    profiles = stack(map(_profile, tables, numeric))
-    values = stack(melt(table, [], names, "name") for table, names in zip(tables, numeric))
-    quartiles = exact_quantiles(values, ["name"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    return profiles.join(quartiles, "name", "left").select(
-        F.col("name").alias("feature"),
-        *("n_present", "n_missing", "min", "q1", "median", "mean", "q3", "max"),
+    entries = F.flatten(F.array_compact(F.array(*own_features)))
+    values = daily.select(F.inline(entries).alias("feature", "value"))
+    profiles = values.groupBy("feature").agg(
+        F.count("value").alias("n_present"),
+        (F.count("*") - F.count("value")).alias("n_missing"),
+        F.min("value").alias("min"),
+        F.avg("value").alias("mean"),
+        F.max("value").alias("max"),
+    )
+    quartiles = exact_quantiles(values, ["feature"], "value", _QUARTILES)
+    return (
+        _for_every(list(chain(*tables.values())), profiles)
+        .join(quartiles, "feature", "left")
+        .fillna(0, ["n_present", "n_missing"])
+        .select("feature", "n_present", "n_missing", "min", "q1", "median", "mean", "q3", "max")
     )
 
 

@@ -25,9 +25,7 @@ _BLOCK_HOURS = 28 * 24
 def diurnal_profile(observations: DataFrame, sensors: Sensors = SENSORS) -> DataFrame:
     """The cohort's heart rate and stress at each local hour, every participant weighing alike."""
     is_rate = sensors.heart_rate.recorded()
-    value = F.when(is_rate, F.col(sensors.heart_rate.measure)).otherwise(
-        F.col(sensors.stress.measure)
-    )
+    value = F.coalesce(sensors.heart_rate.value(), sensors.stress.value())
     key = ["measure", "hour_local"]
     personal = materialize(
         add_local_time(filter_plausible(timed(observations), sensors.heart_rate, sensors.stress))

@@ -8,18 +8,10 @@ second pass over one or two rows per block.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.frames import (
-    earlier,
-    latest_present,
-    next_present,
-    previous_present,
-    running_count,
-    so_far,
-    starts_run,
-)
+from pulsegrid.functions.frames import earlier, latest_present, previous_present, so_far
 from pulsegrid.functions.numeric import as_flag
 from pulsegrid.functions.time import DAY_MS, bucket
 
@@ -54,61 +46,18 @@ def fill_positions(rows: DataFrame, partition: Sequence[str], position: str) ->
     )
 
 
-def bridge_gaps(
-    rows: DataFrame, flag: str, order: WindowSpec, position: Column, max_gap: int, into: str
-) -> DataFrame:
-    """Add ``into``: the flag, also set in gaps of up to ``max_gap`` positions between flags."""
-    gap = next_present("_flagged_at", order) - previous_present("_flagged_at", order) - 1
-    return (
-        rows.withColumn("_flagged_at", F.when(F.col(flag), position))
-        .withColumn(into, F.col(flag) | F.coalesce(gap <= max_gap, F.lit(False)))
-        .drop("_flagged_at")
-    )
-
-
-def run_ids(rows: DataFrame, value: str, order: WindowSpec, into: str) -> DataFrame:
-    """Add ``into``, which starts at 1 in each partition and rises whenever the value changes."""
-    return (
-        rows.withColumn("_starts", starts_run(value, order))
-        .withColumn(into, running_count(F.col("_starts"), order))
-        .drop("_starts")
-    )
-
+def runs_before(blocks: DataFrame, series: str, block: str) -> DataFrame:
+    """What to add to a block's own run numbers, as ``runs_before``, to number a whole series.
 
-def measure_runs(
-    rows: DataFrame, value: str, order: WindowSpec, position: Column, ids: str, lengths: str
-) -> DataFrame:
-    """Add the `run_ids` as ``ids``, and as ``lengths`` the number of positions each run covers."""
-    ends = ~F.col(value).eqNullSafe(F.lead(value).over(order))
-    first = latest_present(F.when(F.col("_starts"), position), order)
-    last = F.coalesce("_ends_at", next_present("_ends_at", order))
-    return (
-        rows.withColumns({"_starts": starts_run(value, order), "_ends_at": F.when(ends, position)})
-        .withColumns({ids: running_count(F.col("_starts"), order), lengths: last - first + 1})
-        .drop("_starts", "_ends_at")
-    )
-
-
-def continue_runs(
-    rows: DataFrame, series: str, block: str, run: str, value: str, into: str
-) -> DataFrame:
-    """Add ``into``, which numbers runs of equal value through a whole series.
-
-    ``run`` numbers them within each block, as `run_ids` does. A block's first run continues the
-    last run of the block before if their values are equal. The rows are read twice.
+    Each block has its ``n_runs`` of equal value, and the values that it ``opens`` and ``closes``
+    with. Its first run continues the last one of the block before if their values are equal.
     """
-    blocks = rows.groupBy(series, block).agg(
-        F.min_by(value, run).alias("opens"),
-        F.max_by(value, run).alias("closes"),
-        F.max(run).alias("n_runs"),
-    )
     order = Window.partitionBy(series).orderBy(block)
     continues = as_flag(F.col("opens") == F.lag("closes").over(order))
-    offsets = blocks.withColumn("n_new", F.col("n_runs") - continues).select(
-        series, block, (F.sum("n_new").over(so_far(order)) - F.col("n_runs")).alias("_offset")
+    earlier_runs = F.sum("n_new").over(so_far(order)) - F.col("n_runs")
+    return blocks.withColumn("n_new", F.col("n_runs") - continues).select(
+        series, block, earlier_runs.alias("runs_before")
     )
-    numbered = rows.join(offsets, [series, block], "left")
-    return numbered.withColumn(into, F.col(run) + F.col("_offset")).drop("_offset")
 
 
 def fill_forward(rows: DataFrame, series: str, block: str, position: str, value: str) -> DataFrame:

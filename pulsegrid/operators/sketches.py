@@ -27,7 +27,7 @@ def approx_reading_quantiles(
     There are rows for each participant and, with a null ``participant_id``, for the cohort.
     """
     limited = (sensors.beats, sensors.heart_rate, sensors.stress)
-    value = F.coalesce(*(F.when(each.recorded(), F.col(each.measure)) for each in limited))
+    value = F.coalesce(*(each.value() for each in limited))
     values = drop_missing(recorded_by(observations, *limited).withColumn("value", value), "value")
     estimates = F.percentile_approx("value", [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")

@@ -1,22 +1,32 @@
 """Sleep, wake and non-wear: scoring minutes by fixed rules, and summarising their periods."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.frames import rolling_majority
+from pulsegrid.functions.flags import (
+    bridge_gaps,
+    flags_at,
+    keep_long_runs,
+    rolling_majority,
+    run_ids,
+    run_lengths,
+    runs,
+)
 from pulsegrid.functions.numeric import sum_or_zero
 from pulsegrid.functions.time import MINUTE_MS, minute_start, start_of
-from pulsegrid.operators.clean import Clock
-from pulsegrid.operators.minutes import GRID_RULE, GridRule, minute_signals
+from pulsegrid.operators.minutes import GRID_RULE, GridRule, pack_nights, unpack_nights
 from pulsegrid.operators.moments import moments, pool_moments
-from pulsegrid.operators.sequences import bridge_gaps, continue_runs, measure_runs, run_ids
+from pulsegrid.operators.sequences import runs_before
 from pulsegrid.schema import NIGHT_KEY, PARTICIPANT, TIME
+from pulsegrid.session import materialize
 
 SLEEP, WAKE, NONWEAR = STATES = ("sleep", "wake", "nonwear")
 
+# The steps from wear to sleep, each a string of flags in a scored night.
+FLAGS = ("wear", "sleep_raw", "sleep_smooth", "sleep_bridge", "sleep")
+
 LABELS = (
     "monitoring_date",
     "wear_raw",
@@ -42,64 +52,85 @@ class SleepRule:
     max_gap: int = 10
     min_run: int | Column = 20
 
-    def candidate(self) -> Column:
-        """Whether a minute is worn, at night, still, and without a raised heart rate."""
-        still = F.col("zc").isNotNull() & (F.col("zc") <= self.max_zc)
-        calm = F.col("hr").isNull() | (F.col("hr") <= self.max_hr)
-        return F.col("wear") & F.col("in_night") & still & calm
+    def is_restful(self, minute: Column) -> Column:
+        """Whether an observed minute is at night, still, and without a raised heart rate."""
+        calm = minute["hr"].isNull() | (minute["hr"] <= self.max_hr)
+        return minute["in_night"] & (minute["zc"] <= self.max_zc) & calm
 
 
 SLEEP_RULE = SleepRule()
 
 
-def score_sleep(
-    signals: DataFrame, rule: SleepRule = SLEEP_RULE, within: Sequence[str] = NIGHT_KEY
-) -> DataFrame:
-    """Add each minute's ``state``, and the steps that lead to it, one monitoring date at a time.
+def score_nights(nights: DataFrame, rule: SleepRule = SLEEP_RULE) -> DataFrame:
+    """Add the `FLAGS` to each night, and ``states``: the first letter of each minute's state.
 
-    Candidates (``sleep_raw``) are smoothed by majority (``sleep_smooth``), short interruptions are
-    bridged (``sleep_bridge``), and runs that are long enough are ``sleep``. Non-wear overrides it.
-    All steps share one sort.
+    Worn, restful minutes (``sleep_raw``) are smoothed by majority (``sleep_smooth``), short
+    interruptions are bridged (``sleep_bridge``), and runs that are long enough are ``sleep``.
+    Non-wear overrides it.
     """
-    night = Window.partitionBy(*within).orderBy("minute")
-    smooth = rolling_majority(F.col("sleep_raw"), night, rule.smooth_half_width, rule.smooth_share)
-    position = F.col("position")
+
+    def candidate(minute: Column, place: Column) -> Column:
+        worn = F.substring("wear", place + 1, 1) == "1"
+        return F.when(F.coalesce(rule.is_restful(minute), F.lit(False)) & worn, place)
+
+    def letter(worn: Column, asleep: Column) -> Column:
+        return F.left(assign_state(worn == "1", asleep == "1"), F.lit(1))
+
+    letters = F.array_join(F.zip_with(F.split("wear", ""), F.split("sleep", ""), letter), "")
+    smooth = rolling_majority(F.col("sleep_raw"), rule.smooth_half_width, rule.smooth_share)
+    sleepless = F.translate("wear", "01", NONWEAR[0] + WAKE[0])
     return (
-        signals.withColumn("sleep_raw", rule.candidate())
-        .withColumns({"sleep_smooth": smooth, "position": F.row_number().over(night).cast("long")})
-        .transform(bridge_gaps, "sleep_smooth", night, position, rule.max_gap, "sleep_bridge")
-        .transform(measure_runs, "sleep_bridge", night, position, "sleep_run", "length")
-        .withColumn("sleep_run_length", F.when(F.col("sleep_bridge"), F.col("length")).otherwise(0))
-        .withColumn("sleep", F.col("sleep_bridge") & (F.col("length") >= rule.min_run))
-        .withColumn(
-            "state", F.when(~F.col("wear"), NONWEAR).when(F.col("sleep"), SLEEP).otherwise(WAKE)
-        )
-        .drop("position", "length")
+        nights.withColumn("sleep_raw", F.array_compact(F.zip_with("observed", "places", candidate)))
+        .withColumn("sleep_raw", flags_at(F.col("sleep_raw"), F.lit(0), F.length("wear") - 1))
+        .withColumn("sleep_smooth", smooth)
+        .withColumn("sleep_bridge", bridge_gaps("sleep_smooth", rule.max_gap))
+        .withColumn("sleep", keep_long_runs("sleep_bridge", rule.min_run))
+        .withColumn("states", F.when(F.col("sleep").contains("1"), letters).otherwise(sleepless))
     )
 
 
-def worn_states(
-    minutes: DataFrame,
-    rule: SleepRule = SLEEP_RULE,
-    grid: GridRule = GRID_RULE,
-    clock: Clock = "utc",
-) -> DataFrame:
-    """Score a minute table on the dates that have readings, which hold all sleep and wake."""
-    return score_sleep(minute_signals(minutes, grid, clock, skip_empty_nights=True), rule)
+def assign_state(wear: Column, sleep: Column) -> Column:
+    """A minute's state: non-wear before sleep, and sleep before wake."""
+    return F.when(~wear, NONWEAR).when(sleep, SLEEP).otherwise(WAKE)
 
 
-def add_night_period(scored: DataFrame) -> DataFrame:
-    """Add ``night_period``, which numbers the runs of one state within a monitoring date."""
-    night = Window.partitionBy(*NIGHT_KEY).orderBy("minute")
-    return run_ids(scored, "state", night, "night_period")
+def worn_nights(
+    minutes: DataFrame, rule: SleepRule = SLEEP_RULE, grid: GridRule = GRID_RULE
+) -> DataFrame:
+    """The scored nights of a minute table that have readings, which hold all sleep and wake."""
+    return score_nights(pack_nights(minutes, grid, skip_empty=True), rule)
 
 
-def minute_states(
+def numbered_nights(
     minutes: DataFrame, rule: SleepRule = SLEEP_RULE, grid: GridRule = GRID_RULE
 ) -> DataFrame:
-    """Score a minute table on the full grid, and number each participant's periods from 1."""
-    nights = add_night_period(score_sleep(minute_signals(minutes, grid), rule))
-    return continue_runs(nights, *NIGHT_KEY, "night_period", "state", "period_id")
+    """All scored nights of a minute table, with what it takes to number periods across them."""
+    nights = materialize(score_nights(pack_nights(minutes, grid), rule), "nights")
+    outlines = nights.select(
+        *NIGHT_KEY,
+        F.substring("states", 1, 1).alias("opens"),
+        F.substring("states", -1, 1).alias("closes"),
+        F.size(runs("states")).alias("n_runs"),
+    )
+    return nights.join(runs_before(outlines, *NIGHT_KEY), list(NIGHT_KEY), "left")
+
+
+def minute_states(nights: DataFrame, observed_only: bool = False) -> DataFrame:
+    """The minutes of scored nights, each with its signals, flags, sleep run and ``state``.
+
+    Those of `numbered_nights` also get a ``period_id``, which starts at 1 for each participant and
+    rises whenever the state changes.
+    """
+    numbers = {
+        "sleep_run": run_ids("sleep_bridge"),
+        "sleep_run_length": run_lengths("sleep_bridge"),
+    }
+    derived = {"state": assign_state(F.col("wear"), F.col("sleep"))}
+    if "runs_before" in nights.columns:
+        numbers["period_id"] = run_ids("states")
+        derived["period_id"] = F.col("runs_before") + F.col("period_id")
+    minutes = unpack_nights(nights, FLAGS, numbers, observed_only)
+    return minutes.withColumns(derived).drop("states", "runs_before", "in_night")
 
 
 def sleep_wake_only(table: DataFrame) -> DataFrame:
@@ -130,10 +161,11 @@ def period_summary(states: DataFrame) -> DataFrame:
     )
 
 
-def daily_state_summary(scored: DataFrame) -> DataFrame:
-    """Sleep and wake time per participant and monitoring date, each minute weighing the same."""
+def daily_state_summary(nights: DataFrame) -> DataFrame:
+    """Sleep and wake time of each scored night, every minute weighing the same."""
+    minutes = unpack_nights(nights, ["wear", "sleep"])
     return (
-        sleep_wake_only(scored)
+        sleep_wake_only(minutes.withColumn("state", assign_state(F.col("wear"), F.col("sleep"))))
         .groupBy(*NIGHT_KEY, "state")
         .agg(F.count("*").alias("total_minutes"), *_minute_statistics())
     )

@@ -1,29 +1,23 @@
 """Storing the daily tables, one per summary, and combining them."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import beats, daily
-from pulsegrid.operators.clean import Clock, drop_missing, is_local, stack
+from pulsegrid.operators.clean import Clock, dedupe_observations
+from pulsegrid.operators.combine import stack
 from pulsegrid.operators.ordering import sort_by_key
-from pulsegrid.operators.quality import repeated_keys
-from pulsegrid.schema import DAY_KEY
-from pulsegrid.sensors import SENSORS, Sensor, Sensors
+from pulsegrid.operators.quality import repeated_keys, require_sensor
+from pulsegrid.schema import DAY_KEY, DETAILED_TABLES, SIMPLE_TABLES
+from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.session import concurrently, materialize
 from pulsegrid.sources.tables import has_table, read_table, write_table, write_tables
 
-# Each table's operator, and the member of `Sensors` that it summarises.
-SIMPLE_TABLES = {
-    "daily_steps_simple": (daily.daily_steps_simple, "steps"),
-    "daily_hr_simple": (daily.daily_hr_simple, "heart_rate"),
-    "daily_stress_simple": (daily.daily_stress_simple, "stress"),
-    "daily_bbi_check": (daily.daily_bbi_check, "enhanced_beats"),
-}
-DETAILED_TABLES = {
+# Each detailed table's operator, and the member of `Sensors` that it summarises.
+DETAILED_OPERATORS = {
     "daily_adherence": (beats.daily_adherence, "beats"),
     "daily_hrv": (beats.daily_hrv, "beats"),
     "daily_stress": (daily.daily_stress, "stress"),
@@ -32,54 +26,43 @@ DETAILED_TABLES = {
 }
 
 
-@dataclass(frozen=True)
-class DailyTables:
-    """Writes daily tables into a folder, replacing earlier ones.
+def write_daily_table(
+    readings: DataFrame, folder: str, name: str, clock: Clock = "utc", sensors: Sensors = SENSORS
+) -> DataFrame:
+    """Store one detailed table of stacked readings, and return it. Fails without its sensor."""
+    summarise, role = DETAILED_OPERATORS[name]
+    sensor = getattr(sensors, role)
+    observations = dedupe_observations(require_sensor(readings, sensor))
+    return write_table(summarise(observations, clock, sensor), folder, name)
 
-    ``observations_of`` gives a sensor's observations. It decides whether an absent sensor is an
-    error; if it returns no rows instead, that sensor's table is stored empty.
-    """
 
-    spark: SparkSession
-    folder: str
-    observations_of: Callable[[Sensor], DataFrame]
-    clock: Clock = "utc"
-    sensors: Sensors = SENSORS
-
-    def write(self, name: str) -> DataFrame:
-        """Store one of the `SIMPLE_TABLES` or `DETAILED_TABLES`, and return it."""
-        summarise, role = (SIMPLE_TABLES | DETAILED_TABLES)[name]
-        sensor = getattr(self.sensors, role)
-        table = summarise(self.observations_of(sensor), self.clock, sensor)
-        return write_table(table, self.folder, name)
-
-    def write_simple(self) -> DataFrame:
-        """Store the four simple tables and their join, ``daily_all_simple``; return the join."""
-        tables = concurrently(self.spark, *(partial(self.write, name) for name in SIMPLE_TABLES))
-        combined = sort_by_key(daily.combine_daily(tables), DAY_KEY)
-        return write_table(combined, self.folder, "daily_all_simple")
-
-    def write_detailed(self) -> list[DataFrame]:
-        """Store the five detailed tables, and return them."""
-        jobs = {name: partial(self.write, name) for name in DETAILED_TABLES}
-        if is_local(self.clock):
-            return concurrently(self.spark, *jobs.values())
-        del jobs["daily_adherence"], jobs["daily_hrv"]
-        from_beats, *others = concurrently(self.spark, self._write_beat_tables, *jobs.values())
-        return [*from_beats, *others]
-
-    def write_all(self) -> DataFrame:
-        """Store the detailed tables and `combine_stored`; return ``daily_all``."""
-        self.write_detailed()
-        return combine_stored(self.spark, self.folder)
-
-    def _write_beat_tables(self) -> list[DataFrame]:
-        """Beats are most of the data, so on the UTC clock their two tables come from one pass."""
-        sensor = self.sensors.beats
-        both = materialize(beats.daily_beats(self.observations_of(sensor), sensor), "daily-beats")
-        wear = both.drop(*beats.HRV_COLUMNS)
-        hrv = drop_missing(both.drop(*beats.WEAR_COLUMNS), "n_bbi")
-        return list(write_tables({"daily_adherence": wear, "daily_hrv": hrv}, self.folder).values())
+def split_daily(combined: DataFrame, tables: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+    """The tables that make up a combined one, each with its own days and columns."""
+    return {
+        name: combined.select(*DAY_KEY, *columns).dropna("all", subset=columns)
+        for name, columns in tables.items()
+    }
+
+
+def write_simple_tables(
+    observations: DataFrame, folder: str, clock: Clock = "utc", sensors: Sensors = SENSORS
+) -> DataFrame:
+    """Store the four simple tables and their join, ``daily_all_simple``, and return the join.
+
+    All come from one pass. The table of an absent sensor is stored empty.
+    """
+    combined = materialize(daily.daily_simple(observations, clock, sensors), "simple")
+    tables = split_daily(combined, SIMPLE_TABLES)
+    tables["daily_all_simple"] = sort_by_key(combined, DAY_KEY)
+    return write_tables(tables, folder)["daily_all_simple"]
+
+
+def write_detailed_tables(
+    observations: DataFrame, folder: str, clock: Clock = "utc", sensors: Sensors = SENSORS
+) -> None:
+    """Store the five detailed tables, reading each sensor once; empty for an absent sensor."""
+    combined = materialize(daily.daily_features(observations, clock, sensors), "detailed")
+    write_tables(split_daily(combined, DETAILED_TABLES), folder)
 
 
 def combine_stored(spark: SparkSession, folder: str) -> DataFrame:

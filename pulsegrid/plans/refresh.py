@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.frames import next_present, previous_present
 from pulsegrid.functions.time import MINUTE_MS, date_of
-from pulsegrid.operators.clean import coerce_readings, drop_missing, first_copies, stack, timed
+from pulsegrid.operators.clean import coerce_readings, drop_missing, timed
+from pulsegrid.operators.combine import among, join_on, not_among, stack
+from pulsegrid.operators.dedupe import first_copies, split_crowded
 from pulsegrid.operators.downloads import merge_outcomes
-from pulsegrid.operators.keys import among, join_on, not_among
 from pulsegrid.operators.minutes import GRID_RULE, minute_table
-from pulsegrid.operators.sleep import daily_state_summary, minute_states, period_summary, worn_states
+from pulsegrid.operators.sleep import (
+    daily_state_summary,
+    minute_states,
+    numbered_nights,
+    period_summary,
+    worn_nights,
+)
 from pulsegrid.schema import (
     DATA_TYPE,
     DAY_KEY,
@@ -67,7 +74,9 @@ def merge_download(observations: Store, download: DataFrame) -> None:
     """
     readings = coerce_readings(download)
     weeks = observations.partitions_of(readings) if observations.exists() else None
-    observations.upsert(first_copies(readings), prefer=LOAD_ORDER, partitions=weeks)
+    ordinary, crowded = split_crowded(readings)
+    arrivals = ordinary if crowded is None else ordinary.unionByName(first_copies(crowded))
+    observations.upsert(arrivals, prefer=LOAD_ORDER, partitions=weeks)
 
 
 def merge_with_outcomes(observations: Store, download: DataFrame) -> DataFrame:
@@ -137,7 +146,7 @@ def refresh_periods(periods: Store, observations: Store, download: DataFrame) ->
     """
 
     def score(rows: DataFrame) -> DataFrame:
-        return period_summary(minute_states(minute_table(rows)))
+        return period_summary(minute_states(numbered_nights(minute_table(rows))))
 
     if not periods.exists():
         periods.rewrite(score(observations.read()))
@@ -154,7 +163,7 @@ def refresh_nights(nights: Store, ends: Store, observations: Store, download: Da
     """
 
     def score(rows: DataFrame) -> DataFrame:
-        return daily_state_summary(worn_states(minute_table(rows)))
+        return daily_state_summary(worn_nights(minute_table(rows)))
 
     if not ends.exists():
         nights.rewrite(score(observations.read()))

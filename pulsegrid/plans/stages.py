@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.errors import UnusableInputError
-from pulsegrid.operators.clean import clean_observations, stack
+from pulsegrid.operators.clean import clean_observations
+from pulsegrid.operators.combine import stack
 from pulsegrid.operators.daily import combine_daily, daily_simple
 from pulsegrid.operators.quality import require_usable
-from pulsegrid.plans.daily import DETAILED_TABLES
-from pulsegrid.plans.load import cluster_by_day
+from pulsegrid.plans.daily import DETAILED_OPERATORS
 from pulsegrid.schema import PARTICIPANT
 from pulsegrid.sources.storage import Journal, Location
 from pulsegrid.sources.tables import read_table, write_table
@@ -33,10 +33,10 @@ def daily_stages(readings: DataFrame) -> list[Stage]:
     """The stages from stacked readings to ``daily_all``."""
     clean = "clean_observations"
     return [
-        Stage(clean, lambda: cluster_by_day(clean_observations(require_usable(readings)))),
+        Stage(clean, lambda: clean_observations(require_usable(readings))),
         Stage("daily_all_simple", daily_simple, [clean]),
-        *(Stage(name, summarise, [clean]) for name, (summarise, _) in DETAILED_TABLES.items()),
-        Stage("daily_all", lambda *tables: combine_daily(tables), list(DETAILED_TABLES)),
+        *(Stage(name, summarise, [clean]) for name, (summarise, _) in DETAILED_OPERATORS.items()),
+        Stage("daily_all", lambda *tables: combine_daily(tables), list(DETAILED_OPERATORS)),
     ]
 
 

@@ -3,36 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators import beats, daily
-from pulsegrid.operators.clean import dedupe_observations
-from pulsegrid.operators.quality import require_sensor
-from pulsegrid.plans.daily import DailyTables
+from pulsegrid.plans.daily import (
+    combine_stored,
+    write_daily_table,
+    write_detailed_tables,
+    write_simple_tables,
+)
 from pulsegrid.queries.inputs import observations_in, output_folder
-from pulsegrid.sensors import Sensor
 from pulsegrid.sources.tables import read_table
 
 
-def _tables(spark: SparkSession, data_dir: str, out: str | None) -> DailyTables:
-    observations = observations_in(spark, data_dir)
-    return DailyTables(spark, output_folder(spark, out), lambda _: observations)
-
-
 def _write_required(spark: SparkSession, data_dir: str, out: str | None, name: str) -> DataFrame:
     readings = read_table(spark, data_dir, "readings")
-
-    def observations_of(sensor: Sensor) -> DataFrame:
-        return dedupe_observations(require_sensor(readings, sensor))
-
-    return DailyTables(spark, output_folder(spark, out), observations_of).write(name)
+    return write_daily_table(readings, output_folder(spark, out), name)
 
 
 def daily_all_simple(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The unfiltered daily summaries of steps, heart rate, stress and enhanced beats, joined."""
-    return _tables(spark, data_dir, out).write_simple()
+    return write_simple_tables(observations_in(spark, data_dir), output_folder(spark, out))
 
 
 def daily_all(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The study's main table: wear time, variability, stress, steps and heart rate per UTC day."""
-    return _tables(spark, data_dir, out).write_all()
+    folder = output_folder(spark, out)
+    write_detailed_tables(observations_in(spark, data_dir), folder)
+    return combine_stored(spark, folder)
 
 
 def daily_all_local(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import beats, downloads, linking, quality, sketches
-from pulsegrid.operators.clean import clean_observations, first_copies, stack
+from pulsegrid.operators.clean import clean_observations
+from pulsegrid.operators.combine import stack
+from pulsegrid.operators.dedupe import first_copies_by_day
 from pulsegrid.operators.minutes import minute_signals, minute_table
 from pulsegrid.queries.inputs import observations_in, output_folder, readings_in
 from pulsegrid.schema import READING_KEY
@@ -82,7 +84,7 @@ def wear_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_renamed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The participant folders that are one person, renamed between overlapping downloads."""
     readings = readings_in(spark, data_dir)
-    return linking.link_renamed_folders(first_copies(readings), readings)
+    return linking.link_renamed_folders(first_copies_by_day(readings), readings)
 
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

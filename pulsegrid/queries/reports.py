@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators import reports
 from pulsegrid.operators.beats import daily_adherence
-from pulsegrid.operators.clean import stack
-from pulsegrid.operators.daily import daily_simple
-from pulsegrid.plans.daily import DailyTables
+from pulsegrid.operators.combine import stack
+from pulsegrid.operators.daily import daily_features, daily_simple
 from pulsegrid.plans.reports import write_daily_report, write_load_report
 from pulsegrid.queries.inputs import observations_in, output_folder
-from pulsegrid.session import scratch_folder
+from pulsegrid.session import materialize, scratch_folder
 from pulsegrid.sources.tables import read_table, write_tables
 
 
@@ -72,6 +71,5 @@ def participant_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every detailed daily feature."""
-    observations = observations_in(spark, data_dir)
-    tables = DailyTables(spark, scratch_folder(spark, "daily"), lambda _: observations)
-    return reports.describe_features(tables.write_detailed())
+    daily = materialize(daily_features(observations_in(spark, data_dir)), "daily")
+    return reports.describe_features(daily)

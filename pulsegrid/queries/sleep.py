@@ -9,6 +9,10 @@ from pulsegrid.schema import MEASURES, PARTICIPANT, READING_KEY
 from pulsegrid.sources.tables import read_table
 
 
+def _states_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sleep.minute_states(sleep.numbered_nights(minutes_in(spark, data_dir)))
+
+
 def minute_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wear, movement, heart rate, steps and the night window on a gap-free minute grid."""
     columns = ["wear_raw", "wear", "zc", "hr", "steps", "monitoring_date", "in_night"]
@@ -19,27 +23,28 @@ def minute_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute labelled sleep, wake or non-wear, with its period's number."""
     steps = ["wear", "sleep_raw", "sleep_smooth", "sleep_bridge", "sleep_run", "sleep_run_length"]
-    return sleep.minute_states(minutes_in(spark, data_dir)).select(
+    return _states_in(spark, data_dir).select(
         PARTICIPANT, "minute_ts", "monitoring_date", *steps, "sleep", "state", "period_id"
     )
 
 
 def period_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each unbroken period of one state. The sleep and wake periods are also stored alone."""
-    states = sleep.minute_states(minutes_in(spark, data_dir))
+    states = _states_in(spark, data_dir)
     return write_periods(states, output_folder(spark, out))["period_summary"]
 
 
 def sleep_wake_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of sleep and of wake, under the numbers they have among all periods."""
-    states = sleep.minute_states(minutes_in(spark, data_dir))
+    states = _states_in(spark, data_dir)
     return sleep.period_summary(sleep.sleep_wake_only(states))
 
 
 def label_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with the labels of its minute."""
     observations = observations_in(spark, data_dir)
-    states = sleep.minute_states(minutes.minute_table(observations))
+    nights = sleep.numbered_nights(minutes.minute_table(observations))
+    states = sleep.minute_states(nights, observed_only=True)
     labelled = sleep.label_observations(observations, states)
     return labelled.select(*READING_KEY, *MEASURES, "minute_ts", *sleep.LABELS)
 
@@ -47,45 +52,46 @@ def label_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_summary_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the raw readings within each sleep or wake period."""
     table = minutes.minute_table(observations_in(spark, data_dir), sleep.reading_statistics())
-    return sleep.period_summary_long(sleep.minute_states(table))
+    states = sleep.minute_states(sleep.numbered_nights(table), observed_only=True)
+    return sleep.period_summary_long(states)
 
 
 def daily_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sleep and wake time per monitoring date, from 20:00 to 20:00 UTC."""
-    return sleep.daily_state_summary(sleep.worn_states(minutes_in(spark, data_dir)))
+    return sleep.daily_state_summary(sleep.worn_nights(minutes_in(spark, data_dir)))
 
 
 def daily_state_summary_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sleep and wake time with the night on each participant's wall clock."""
     table = minutes.minute_table(observations_in(spark, data_dir), clock="local")
-    return sleep.daily_state_summary(sleep.worn_states(table, clock="local"))
+    return sleep.daily_state_summary(sleep.score_nights(minutes.pack_local_nights(table)))
 
 
 def nightly_sleep_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sleep onset, final waking, time asleep, interruptions and efficiency of each night."""
-    return sleep_metrics.nightly_sleep_metrics(sleep.worn_states(minutes_in(spark, data_dir)))
+    return sleep_metrics.nightly_sleep_metrics(sleep.worn_nights(minutes_in(spark, data_dir)))
 
 
 def sleep_hrv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart-rate variability asleep and awake on each monitoring date."""
     observations = observations_in(spark, data_dir)
-    scored = sleep.worn_states(minutes.minute_table(observations))
-    return sleep_metrics.sleep_hrv(observations, scored)
+    nights = sleep.worn_nights(minutes.minute_table(observations))
+    return sleep_metrics.sleep_hrv(observations, nights)
 
 
 def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each participant's sleep and wake repeat from one day to the next."""
-    return sleep_metrics.sleep_regularity(sleep.worn_states(minutes_in(spark, data_dir)))
+    return sleep_metrics.sleep_regularity(sleep.worn_nights(minutes_in(spark, data_dir)))
 
 
 def sleep_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How scored sleep responds to the movement, heart-rate and minimum-run thresholds."""
-    signals = minutes.minute_signals(minutes_in(spark, data_dir), skip_empty_nights=True)
-    return sleep_metrics.sleep_threshold_sweep(signals)
+    nights = minutes.pack_nights(minutes_in(spark, data_dir), skip_empty=True)
+    return sleep_metrics.sleep_threshold_sweep(nights)
 
 
 def diary_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based scoring checked against the nights that participants reported."""
     table = minutes_in(spark, data_dir)
-    scored = sleep.score_sleep(minutes.minute_signals(table))
-    return diary.diary_agreement(read_table(spark, data_dir, "sleep_diary"), table, scored)
+    nights = sleep.score_nights(minutes.pack_nights(table))
+    return diary.diary_agreement(read_table(spark, data_dir, "sleep_diary"), table, nights)

@@ -49,5 +49,47 @@ DERIVED_COLUMNS = (*UTC_COLUMNS, *LOCAL_COLUMNS, "n_copies", "slug", "valid_zone
 WEAR_MINUTES = "adherence_weartime_24hr"
 WEAR_PERCENT = "adherence_weartimepc_24hr"
 
+# The columns of each daily table after its key, in the order in which the tables are combined.
+SIMPLE_TABLES = {
+    "daily_steps_simple": ("steps_sum_24hr", "steps_max_total_24hr", "n_rows_step"),
+    "daily_hr_simple": ("hr_mean_24hr", "hr_min_24hr", "hr_max_24hr", "n_rows_hr"),
+    "daily_stress_simple": ("stress_mean_24hr", "stress_max_24hr", "n_rows_stress"),
+    "daily_bbi_check": ("n_rows_bbi", "n_nonmissing_bbi", "mean_bbi_24hr", "sd_bbi_24hr"),
+}
+DETAILED_TABLES = {
+    "daily_adherence": (WEAR_MINUTES, WEAR_PERCENT),
+    "daily_hrv": (
+        "n_bbi",
+        "n_bbi_diff",
+        "hrv_sdrr_24hr",
+        "hrv_rmssd_24hr",
+        "hrv_rr50_24hr",
+        "hrv_prr50_24hr",
+    ),
+    "daily_stress": (
+        "n_stress",
+        "stress_mean_24hr",
+        "stress_min_24hr",
+        "stress_max_24hr",
+        "stress_sd_24hr",
+        "stress_rest_24hr",
+        "stress_low_24hr",
+        "stress_medium_24hr",
+        "stress_high_24hr",
+    ),
+    "daily_steps": (
+        "steps_totalsteps_24hr",
+        "steps_sumsteps_24hr",
+        "n_rows_steps",
+        "steps_minhourlysteps_24hr",
+        "steps_maxhourlysteps_24hr",
+        "steps_meanhourlysteps_24hr",
+        "steps_sdhourlysteps_24hr",
+        "steps_pcstepsover100_24hr",
+        "n_hours_with_data",
+    ),
+    "daily_hr": ("n_hr", "hr_mean_24hr", "hr_min_24hr", "hr_max_24hr", "hr_sd_24hr"),
+}
+
 # The daily features that the cohort analyses look at unless told otherwise.
 MAIN_FEATURES = ("hr_mean_24hr", "hrv_rmssd_24hr", "steps_sumsteps_24hr", "stress_mean_24hr")

@@ -24,6 +24,10 @@ class Sensor:
         """Whether the row comes from this sensor."""
         return F.col(DATA_TYPE) == self.data_type
 
+    def value(self) -> Column:
+        """The row's measure if it comes from this sensor, else null."""
+        return F.when(self.recorded(), F.col(self.measure))
+
     def plausible(self) -> Column:
         """Whether the row's measure lies within the limits; null if it is missing."""
         return F.col(self.measure).between(self.low, self.high)

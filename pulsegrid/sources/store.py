@@ -15,8 +15,7 @@ from pyspark.sql.types import StructType
 
 from pulsegrid.errors import UnusableInputError
 from pulsegrid.functions.time import bucket
-from pulsegrid.operators.clean import stack
-from pulsegrid.operators.keys import not_among
+from pulsegrid.operators.combine import not_among, stack
 from pulsegrid.sources.storage import Journal, Location
 
 # Weeks ten years apart share a partition, which bounds their number whatever clocks report.
@@ -95,11 +94,11 @@ class Store:
         prefer: Sequence[str] = (),
         partitions: Collection[int] | None = None,
     ) -> None:
-        """Add rows with distinct keys, and any columns they bring.
+        """Add rows, and any columns they bring.
 
-        A new row displaces the stored row of its key. With ``prefer``, it does so only if it sorts
-        strictly earlier by those columns. Pass ``partitions`` if they are known more cheaply than
-        by computing the rows.
+        A new row displaces the stored row of its key. With ``prefer``, keys may repeat, and the row
+        that sorts first by those columns wins; on a tie the stored one stays. Pass ``partitions``
+        if they are known more cheaply than by computing the rows.
         """
         candidates = [rows.withColumn("_is_new", F.lit(True))]
         if self.exists():
@@ -130,7 +129,9 @@ class Store:
 
     def _latest(self) -> tuple[int, dict[str, Any]]:
         version = self._journal.last_number()
-        return version, self._journal.read(version) if version else {"folders": {}, "batch_id": None}
+        if not version:
+            return 0, {"folders": {}, "batch_id": None}
+        return version, self._journal.read(version)
 
     def _parts_in(self, folder: str) -> list[str]:
         names = (name.partition("=") for name in (self._data / folder).names())

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.time import date_of
-from pulsegrid.operators.clean import coerce_readings, stack
+from pulsegrid.operators.clean import coerce_readings
+from pulsegrid.operators.combine import stack
 from pulsegrid.operators.episodes import condense_wear_spans, wear_sessions, wear_spans
 from pulsegrid.operators.intake import hourly_intake, last_deliveries, silent_sensors
 from pulsegrid.schema import DATA_TYPE, PARTICIPANT, READING_KEY, SERIES_KEY

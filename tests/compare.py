@@ -27,7 +27,7 @@ def as_frame(result: DataFrame | pa.Table) -> pd.DataFrame:
     """A result in a fixed row order, with timestamps as UTC without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
         for field in table.schema
     ]
     sortable = [field for field in fields if not pa.types.is_nested(field.type)]
