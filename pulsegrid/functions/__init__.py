@@ -1 +1,6 @@
-"""Column expressions for numbers, text, time and ordered frames."""
+"""Column expressions for numbers, text, time, flags and ordered frames.
+
+An argument of type ``str`` is a SQL expression, most often just a column name. Every ``Column``
+operation is a round trip to the JVM, so the expressions that most jobs share are each handed over
+as one piece of SQL. That keeps planning short, which matters most in every batch of a stream.
+"""

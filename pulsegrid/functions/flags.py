@@ -5,75 +5,70 @@ functions on that value, and cost a fraction of a chain of windows over 1440 row
 from 0. Arguments are used more than once, so pass columns rather than expensive expressions.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.sql import literal
 
-def flags_at(positions: Column, first: Column, last: Column) -> Column:
-    """The flags from position ``first`` to ``last``, set at the given ascending positions."""
-
-    def up_to(position: Column, index: Column) -> Column:
-        after_previous = F.coalesce(F.get(positions, index - 1) + 1, first)
-        return F.concat(F.repeat(F.lit("0"), (position - after_previous).cast("int")), F.lit("1"))
 
-    flags = F.array_join(F.transform(positions, up_to), "")
-    return F.rpad(flags, (last - first + 1).cast("int"), "0")
+def flags_at(positions: str, first: str, last: str) -> Column:
+    """The flags from position ``first`` to ``last``, set at the given ascending positions."""
+    n_clear = f"position - coalesce(get({positions}, i - 1) + 1, {first})"
+    stretches = f"transform({positions}, (position, i) -> repeat('0', int({n_clear})) || '1')"
+    return F.expr(f"rpad(array_join({stretches}, ''), int(({last}) - ({first}) + 1), '0')")
 
 
-def is_set(flags: Column, place: Column) -> Column:
+def is_set(flags: str, place: str) -> Column:
     """The flag at a place. The flags must be cast to binary, where a lookup takes no scan."""
-    return F.substring(flags, place + 1, 1) == F.lit(b"1")
+    return F.expr(f"substr({flags}, {place} + 1, 1) = binary('1')")
 
 
-def rolling_majority(flags: Column, half_width: int, share: float) -> Column:
+def rolling_majority(flags: str, half_width: int, share: float) -> Column:
     """Set where at least ``share`` of a centred frame is set. The frame shrinks at the ends."""
-    width, beyond = 2 * half_width + 1, F.lit(" " * half_width)
-    frames = F.regexp_extract_all(F.concat(beyond, flags, beyond), F.lit(f"(?=(.{{{width}}}))."))
+    if not 0 < share <= 1:
+        raise ValueError(f"A share must be above 0 and at most 1, not {share}")
+    width = 2 * half_width + 1
+    padded = f"space({half_width}) || {flags} || space({half_width})"
+    frames = f"regexp_extract_all({padded}, '(?=(.{{{width}}})).')"
+    share_set = f"({width} - octet_length(replace(frame, '1'))) / octet_length(trim(frame))"
+    votes = f"transform({frames}, frame -> if({share_set} >= {literal(share)}, '1', '0'))"
+    return F.expr(f"if({flags} RLIKE '01|10', array_join({votes}, ''), {flags})")
 
-    def vote(frame: Column) -> Column:
-        n_set = width - F.octet_length(F.replace(frame, F.lit("1")))
-        return F.when(n_set / F.octet_length(F.trim(frame)) >= share, "1").otherwise("0")
 
-    smoothed = F.array_join(F.transform(frames, vote), "")
-    return F.when(flags.rlike("01|10") | F.lit(share <= 0), smoothed).otherwise(flags)
+def _runs(letters: str) -> str:
+    return rf"regexp_extract_all({letters}, r'(.)\1*+', 0)"
 
 
-def runs(letters: Column | str) -> Column:
+def runs(letters: str) -> Column:
     """The maximal runs of one character, in order."""
-    return F.regexp_extract_all(letters, F.lit(r"(.)\1*+"), 0)
+    return F.expr(_runs(letters))
 
 
-def bridge_gaps(flags: Column | str, max_gap: int) -> Column:
+def bridge_gaps(flags: str, max_gap: int) -> Column:
     """Also set gaps of up to ``max_gap`` that have a set flag on both sides."""
     if max_gap < 1:
-        return F.concat(flags)
+        return F.expr(flags)
     # A zero is filled if it opens such a gap, or directly follows one that was just filled.
-    return F.regexp_replace(flags, rf"(?:(?<=1)(?=0{{1,{max_gap}}}1)|\G(?!\A))0", "1")
+    in_gap = rf"(?:(?<=1)(?=0{{1,{max_gap}}}1)|\G(?!\A))0"
+    return F.expr(f"regexp_replace({flags}, r'{in_gap}', '1')")
 
 
-def keep_long_runs(flags: Column | str, min_length: Column | int) -> Column:
+def keep_long_runs(flags: str, min_length: str | int) -> Column:
     """Clear the runs that are shorter than ``min_length``."""
-
-    def kept(run: Column) -> Column:
-        return F.when(F.length(run) >= min_length, run).otherwise(F.translate(run, "1", "0"))
-
-    return F.array_join(F.transform(runs(flags), kept), "")
+    kept = f"if(length(run) >= {min_length}, run, repeat('0', length(run)))"
+    return F.expr(f"array_join(transform({_runs(flags)}, run -> {kept}), '')")
 
 
-def per_place(letters: Column | str, value: Callable[[Column, Column], Column]) -> Column:
-    """An array that holds, for each place, ``value(run, index of the run)`` of its run."""
-    return F.flatten(
-        F.transform(runs(letters), lambda run, i: F.array_repeat(value(run, i), F.length(run)))
-    )
+def _per_place(letters: str, of_run: str) -> Column:
+    repeated = f"array_repeat({of_run}, length(run))"
+    return F.expr(f"flatten(transform({_runs(letters)}, (run, i) -> {repeated}))")
 
 
-def run_ids(letters: Column | str) -> Column:
-    """For each place, the number of its run, from 1."""
-    return per_place(letters, lambda _, index: index + 1)
+def run_ids(letters: str) -> Column:
+    """An array with the number of each place's run, from 1."""
+    return _per_place(letters, "i + 1")
 
 
-def run_lengths(flags: Column | str) -> Column:
-    """For each place, the length of its run if that is set, else 0."""
-    return per_place(flags, lambda run, _: F.when(run.startswith("1"), F.length(run)).otherwise(0))
+def run_lengths(flags: str) -> Column:
+    """An array with the length of each place's run if that is set, else 0."""
+    return _per_place(flags, "if(startswith(run, '1'), length(run), 0)")

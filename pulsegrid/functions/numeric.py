@@ -1,22 +1,20 @@
 """Expressions for numbers in which missing, unreadable and non-finite values are all null."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign and exponent. A bare cast would also take "1d" or "0x1p3".
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
 
-def finite(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+def finite(value: str) -> Column:
+    """The value as a double, or null if it is NaN or infinite. Spark orders NaN above infinity."""
+    return F.expr(f"if(abs(double({value})) < double('inf'), double({value}), NULL)")
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: str) -> Column:
     """The finite number that the text spells, or null."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    return finite(f"if({text} RLIKE r'{_DECIMAL}', try_cast({text} AS double), NULL)")
 
 
 def as_flag(condition: Column) -> Column:
@@ -24,16 +22,16 @@ def as_flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def percent(part: Column, whole: Column) -> Column:
+def percent(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``; null if that is 0."""
-    return F.try_divide(part * 100.0, whole)
+    return F.expr(f"try_divide(100 * double({part}), {whole})")
 
 
 def sum_or_zero(value: Column | str) -> Column:
-    """Aggregate: the sum, which is 0 rather than null without values."""
+    """Aggregate: the sum of a column, which is 0 rather than null without values."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def count_distinct_with_null(name: str) -> Column:
+def count_distinct_with_null(value: str) -> Column:
     """Aggregate: the number of distinct values, where null is a value of its own."""
-    return F.count_distinct(name) + as_flag(F.count(name) < F.count("*"))
+    return F.expr(f"count(DISTINCT {value}) + int(count({value}) < count(*))")

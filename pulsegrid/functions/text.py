@@ -6,53 +6,51 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.sql import literal
+
 # The characters with the Unicode White_Space property; the last of them is U+3000.
 _WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
     char for char in map(chr, range(0x3001)) if unicodedata.category(char).startswith("Z")
 )
-_PADDING = " \t"
+_PADDING = literal(" \t")
 LINE_END = r"\r\n|\r|\n"
 # A field and its closing comma. A pair of quotes protects commas; a lone quote protects nothing.
 _FIELD = r'((?:[^,"]++|"[^"]*+"|")*+),'
 _NOT_IN_SLUG = "[^A-Za-z0-9]+"
 
 
-def strip(text: Column) -> Column:
+def strip(text: str) -> Column:
     """The text without surrounding white space of any kind."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+    return F.btrim(F.expr(text), F.lit(_WHITE_SPACE))
 
 
-def has_content(line: Column) -> Column:
+def has_content(line: str) -> Column:
     """Whether a line holds more than spaces and tabs."""
-    return _unpad(line) != ""
+    return F.expr(f"btrim({line}, {_PADDING}) <> ''")
 
 
-def split_lines(text: Column | str, limit: int = -1) -> Column:
+def split_lines(text: str, limit: int = -1) -> Column:
     """The lines of a text, ended by LF, CRLF or CR. With a limit, the last holds the rest."""
-    return F.split(text, LINE_END, limit)
+    return F.expr(f"split({text}, r'{LINE_END}', {limit})")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """The comma-separated fields of a line, unquoted and trimmed, however many there are."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(
-        line.contains('"'), F.transform(quoted, lambda field: _unquote(_unpad(field)))
-    ).otherwise(F.transform(F.split(line, ","), _unpad))
-
-
-def _unpad(text: Column) -> Column:
-    return F.btrim(text, F.lit(_PADDING))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    unescaped = _unpad(F.replace(inner, F.lit('""'), F.lit('"')))
-    return F.when(field.like('"%"'), unescaped).otherwise(field)
-
-
-def slug(name: Column | str) -> Column:
+    field = f"btrim(raw, {_PADDING})"
+    unquoted = f"""btrim(replace(substr({field}, 2, length({field}) - 2), '""', '"'), {_PADDING})"""
+    return F.expr(f"""
+        CASE WHEN contains({line}, '"')
+            THEN transform(
+                regexp_extract_all({line} || ',', r'{_FIELD}'),
+                raw -> if({field} LIKE '"%"', {unquoted}, {field})
+            )
+            ELSE transform(split({line}, ','), raw -> {field})
+        END""")
+
+
+def slug(name: str) -> Column:
     """A name in which each run of anything but ASCII letters and digits is one underscore."""
-    return F.regexp_replace(name, _NOT_IN_SLUG, "_")
+    return F.expr(f"regexp_replace({name}, '{_NOT_IN_SLUG}', '_')")
 
 
 def slug_of(name: str) -> str:

@@ -6,6 +6,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.sql import literal
+
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
@@ -18,40 +20,40 @@ _LATEST_MS = 253_402_300_799_999
 UTC_FALLBACK = "UTC_fallback"
 
 
-def bucket(value: Column | str, width: int) -> Column:
+def bucket(value: str, width: int) -> Column:
     """The number of whole steps of ``width`` from zero to the value, rounded down."""
-    return F.floor((F.col(value) if isinstance(value, str) else value) / width)
+    return F.expr(f"floor(({value}) / {width})")
 
 
-def epoch_ms(number: Column) -> Column:
+def epoch_ms(number: str) -> Column:
     """A number cut to whole milliseconds; null outside the years 1 to 9999."""
-    whole = number.try_cast("long")
-    return F.when(whole.between(_EARLIEST_MS, _LATEST_MS), whole)
+    whole = f"try_cast({number} AS bigint)"
+    return F.expr(f"if({whole} >= {_EARLIEST_MS} AND {whole} <= {_LATEST_MS}, {whole}, NULL)")
 
 
-def date_of_day(day: Column) -> Column:
+def date_of_day(day: str) -> Column:
     """The date of a day counted from 1970."""
-    return F.date_from_unix_date(day.cast("int"))
+    return F.expr(f"date_from_unix_date(int({day}))")
 
 
-def date_of(ms: Column | str) -> Column:
+def date_of(ms: str) -> Column:
     """The calendar date of a time."""
-    return date_of_day(bucket(ms, DAY_MS))
+    return date_of_day(f"floor(({ms}) / {DAY_MS})")
 
 
-def hour_of(ms: Column | str) -> Column:
+def hour_of(ms: str) -> Column:
     """The hour of day of a time, from 0 to 23."""
-    return F.pmod(bucket(ms, HOUR_MS), F.lit(24)).cast("int")
+    return F.expr(f"int(pmod({ms}, {DAY_MS}) DIV {HOUR_MS})")
 
 
-def start_of(ms: Column | str, width_ms: int) -> Column:
+def start_of(ms: str, width_ms: int) -> Column:
     """The timestamp at which the time's window of ``width_ms`` begins."""
-    return F.timestamp_millis(bucket(ms, width_ms) * width_ms)
+    return F.expr(f"timestamp_millis(floor(({ms}) / {width_ms}) * {width_ms})")
 
 
-def minute_start(minute: Column) -> Column:
+def minute_start(minute: str) -> Column:
     """The timestamp at which a minute counted from 1970 begins."""
-    return F.timestamp_millis(minute * MINUTE_MS)
+    return F.expr(f"timestamp_millis(({minute}) * {MINUTE_MS})")
 
 
 def monday_of(date: Column) -> Column:
@@ -65,26 +67,25 @@ def iana_zones() -> tuple[str, ...]:
     return tuple(sorted(zoneinfo.available_timezones() - {"Factory", "localtime"}))
 
 
-def is_iana_zone(name: str) -> Column:
-    """Whether the named column holds exactly an IANA zone name; never null.
+def iana_zone(name: str) -> Column:
+    """The name if it is exactly that of an IANA zone, else null.
 
-    Spark itself would also accept offsets and abbreviations, and fail on unknown names. The list
-    goes to the JVM as one expression rather than as six hundred literals.
+    Spark itself would also accept offsets and abbreviations, and fail on unknown names.
     """
-    zones = ", ".join(f"'{zone}'" for zone in iana_zones())
-    return F.expr(f"coalesce(`{name}` IN ({zones}), false)")
+    return F.expr(f"if({name} IN ({', '.join(map(literal, iana_zones()))}), {name}, NULL)")
 
 
-def wall_clock_ms(ms: Column, zone: Column) -> Column:
+def wall_clock_ms(ms: str, zone: str) -> Column:
     """The time shifted so that its UTC date and hour are those on the wall in an IANA zone.
 
     A null zone means UTC.
     """
     # Java has dropped the name ROC, which IANA keeps as a link.
-    java_zone = F.when(zone == "ROC", "Asia/Taipei").otherwise(zone)
-    return F.coalesce(F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), java_zone)), ms)
+    java_zone = f"if({zone} = 'ROC', 'Asia/Taipei', {zone})"
+    shifted = f"unix_millis(from_utc_timestamp(timestamp_millis({ms}), {java_zone}))"
+    return F.expr(f"coalesce({shifted}, {ms})")
 
 
-def wall_clock(ms: Column) -> Column:
+def wall_clock(ms: str) -> Column:
     """The timestamp without time zone that a result of `wall_clock_ms` stands for."""
-    return F.timestamp_add("MILLISECOND", ms, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.expr(f"timestampadd(MILLISECOND, {ms}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")

@@ -73,7 +73,7 @@ class StateModel:
 
         Gives each minute's state probabilities, the expected transitions and the log-likelihood.
         """
-        likelihood = self._likelihoods()[symbols]
+        likelihood = self.likelihoods()[symbols]
         forward, scale = np.empty_like(likelihood), np.empty((*symbols.shape, 1))
         predicted = self.initial
         for minute, seen in enumerate(likelihood):
@@ -103,7 +103,7 @@ class StateModel:
         ]
         return np.concatenate([log_likelihood, states[0].sum(axis=0), moves, *emitted], axis=None)
 
-    def _likelihoods(self) -> np.ndarray:
+    def likelihoods(self) -> np.ndarray:
         """Each symbol's likelihood in each state, with a last row of ones for the padding."""
         table = np.ones((len(LATENT_STATES), 1))
         for emission in self.emissions:
@@ -228,7 +228,7 @@ def decode_states(sequences: DataFrame, model: StateModel) -> DataFrame:
     return (
         sequences.mapInPandas(decode, f"{PARTICIPANT} string, first_minute long, {schema}")
         .select(PARTICIPANT, "first_minute", F.posexplode(F.arrays_zip(*probabilities)))
-        .select(PARTICIPANT, minute_start(F.col("first_minute") + F.col("pos")), "col.*")
+        .select(PARTICIPANT, minute_start("first_minute + pos"), "col.*")
         .toDF(PARTICIPANT, "minute_ts", *probabilities)
         .withColumn("latent_state", likeliest["state"])
     )

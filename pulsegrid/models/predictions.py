@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.frames import earlier, latest_present
 from pulsegrid.functions.numeric import as_flag, sum_or_zero
-from pulsegrid.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, start_of, wall_clock_ms
+from pulsegrid.functions.time import DAY_MS, HOUR_MS, start_of, wall_clock_ms
 from pulsegrid.models.crossfit import classification_quality, cross_fit
 from pulsegrid.operators.clean import drop_missing, filter_plausible, timed
 from pulsegrid.operators.cohort import wear_calendar
 from pulsegrid.operators.combine import stack
 from pulsegrid.operators.diary import diary_labels
+from pulsegrid.operators.minutes import MINUTE_START_MS
 from pulsegrid.operators.reports import is_valid_day
 from pulsegrid.operators.sleep import SLEEP, minute_states, worn_nights
 from pulsegrid.schema import DAY_KEY, NIGHT_KEY, PARTICIPANT, TIME, WEAR_PERCENT
@@ -38,7 +39,7 @@ def learn_sleep_from_diary(minutes: DataFrame, diary: DataFrame, widen: int = 24
     """
     night = Window.partitionBy(*NIGHT_KEY).orderBy("minute")
     near, wide = night.rangeBetween(-5, 5), night.rangeBetween(-20, 20)
-    wall_ms = wall_clock_ms(F.col("minute") * MINUTE_MS, latest_present("zone", night))
+    wall_ms = wall_clock_ms(MINUTE_START_MS, "zone")
     context = (
         drop_missing(minute_states(worn_nights(minutes), observed_only=True).where("wear"), "zc")
         .withColumns({"movement": _log_count("zc"), "walking": _log_count("steps")})
@@ -48,9 +49,10 @@ def learn_sleep_from_diary(minutes: DataFrame, diary: DataFrame, widen: int = 24
                 "movement_wide": F.avg("movement").over(wide),
                 "walking_wide": F.avg("walking").over(wide),
                 "hr_wide": F.avg("hr").over(wide),
-                "day_angle": F.pmod(wall_ms, F.lit(DAY_MS)) * (math.tau / DAY_MS),
+                "zone": latest_present("zone", night),
             }
         )
+        .withColumn("day_angle", F.pmod(wall_ms, F.lit(DAY_MS)) * (math.tau / DAY_MS))
     )
     usual = minutes.groupBy(PARTICIPANT).agg(F.avg("hr").alias("usual_hr"))
     derived = {

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.frames import latest_present, next_present, previous_present
-from pulsegrid.functions.time import DAY_MINUTES, DAY_MS, MINUTE_MS, date_of, date_of_day, start_of
+from pulsegrid.functions.sql import derive, literal, named
+from pulsegrid.functions.time import DAY_MINUTES, DAY_MS, MINUTE_MS, date_of_day, start_of
 from pulsegrid.operators.clean import (
     Clock,
     add_analysis_date,
@@ -15,56 +16,46 @@ from pulsegrid.operators.clean import (
 )
 from pulsegrid.operators.dedupe import day_series
 from pulsegrid.operators.sequences import into_blocks
-from pulsegrid.schema import DAY_KEY, DETAILED_TABLES, PARTICIPANT, TIME, WEAR_MINUTES, WEAR_PERCENT
+from pulsegrid.schema import DAY_KEY, PARTICIPANT, TIME, WEAR_MINUTES, WEAR_PERCENT
 from pulsegrid.sensors import BEATS, SENSORS, Sensor, Sensors
 
 WEAR_CAP_MINUTES = 5
 LARGE_DIFF_MS = 50
 
-HRV_COLUMNS = DETAILED_TABLES["daily_hrv"]
 
-
-def wear_credit(gap_ms: Column, cap_minutes: float = WEAR_CAP_MINUTES) -> Column:
+def wear_credit(gap_ms: str, cap_minutes: float = WEAR_CAP_MINUTES) -> Column:
     """The milliseconds of wear that the gap after a beat earns: capped, and 0 if it is unknown."""
-    capped = F.least(gap_ms, F.lit(round(cap_minutes * MINUTE_MS)))
-    return F.when(gap_ms >= 0, capped).otherwise(0)
+    return F.expr(f"if({gap_ms} >= 0, least({gap_ms}, {round(cap_minutes * MINUTE_MS)}), 0)")
 
 
-def wear_percent(minutes: Column) -> Column:
+def wear_percent(minutes: str) -> Column:
     """Minutes of wear as a percentage of 24 hours, at most 100."""
-    return F.when(minutes > DAY_MINUTES, 100.0).otherwise(minutes / DAY_MINUTES * 100)
+    return F.expr(f"if({minutes} > {DAY_MINUTES}, 100, ({minutes}) / {DAY_MINUTES} * 100)")
 
 
-def successive_diff(value: Column, order: WindowSpec) -> Column:
-    """The value minus the nearest earlier one that is present."""
-    return value - previous_present(value, order)
+def successive_diff(name: str, order: WindowSpec) -> Column:
+    """The named column's value minus the nearest earlier one that is present."""
+    return F.col(name) - previous_present(name, order)
 
 
 def variability(large_diff_ms: float = LARGE_DIFF_MS) -> list[Column]:
     """Aggregates of ``bbi`` and its successive differences ``diff`` over a stretch of beats."""
-    n_bbi, n_diff, sdrr, rmssd, _, prr50 = _hrv_statistics(large_diff_ms)
-    return [
-        n_bbi.alias("n_bbi"),
-        F.avg("bbi").alias("bbi_mean"),
-        sdrr.alias("sdrr"),
-        n_diff.alias("n_diff"),
-        rmssd.alias("rmssd"),
-        prr50.alias("prr50"),
-    ]
-
-
-def _hrv_statistics(large_diff_ms: float) -> list[Column]:
-    """The aggregates behind `HRV_COLUMNS`, in that order."""
-    diff = F.col("diff")
-    n_large = F.count_if(F.abs(diff) > large_diff_ms)
-    return [
-        F.count("bbi"),
-        F.count(diff),
-        F.stddev("bbi"),
-        F.sqrt(F.avg(diff * diff)),
-        n_large,
-        F.try_divide(n_large, F.count(diff)),
-    ]
+    n_bbi, n_diff, sdrr, rmssd, _, prr50 = _hrv_statistics(large_diff_ms).values()
+    return named(
+        n_bbi=n_bbi, bbi_mean="avg(bbi)", sdrr=sdrr, n_diff=n_diff, rmssd=rmssd, prr50=prr50
+    )
+
+
+def _hrv_statistics(large_diff_ms: float) -> dict[str, str]:
+    n_large = f"count_if(abs(diff) > {literal(large_diff_ms)})"
+    return {
+        "n_bbi": "count(bbi)",
+        "n_bbi_diff": "count(diff)",
+        "hrv_sdrr_24hr": "stddev(bbi)",
+        "hrv_rmssd_24hr": "sqrt(avg(diff * diff))",
+        "hrv_rr50_24hr": n_large,
+        "hrv_prr50_24hr": f"try_divide({n_large}, count(diff))",
+    }
 
 
 def daily_adherence(
@@ -78,12 +69,9 @@ def daily_adherence(
     A row with an interval, plausible or not, earns the capped gap to the participant's next row.
     The gap counts wholly for the day in which it starts.
     """
-    beats = add_analysis_date(recorded_by(observations, sensor), clock).withColumns(
-        {"worn": F.col("bbi").isNotNull(), "date_utc": date_of(TIME)}
-    )
-    parts = _sum_wear(beats, "date_utc", cap_minutes)
-    days = parts.groupBy(*DAY_KEY).agg(F.sum("wear_ms").alias("wear_ms"))
-    return days.select(*DAY_KEY, *_wear_columns())
+    beats = add_analysis_date(add_utc_date(recorded_by(observations, sensor)), clock)
+    parts = _sum_wear(derive(beats, worn="bbi IS NOT NULL"), "date_utc", cap_minutes)
+    return _add_wear(parts.groupBy(*DAY_KEY).agg(*named(wear_ms="sum(wear_ms)")))
 
 
 def _sum_wear(beats: DataFrame, utc_date: str, cap_minutes: float, *others: Column) -> DataFrame:
@@ -92,15 +80,13 @@ def _sum_wear(beats: DataFrame, utc_date: str, cap_minutes: float, *others: Colu
     Beats are sorted one UTC day at a time. The gap after a day's last row is closed afterwards,
     from the first time of the days that follow.
     """
-    next_ms = F.lead(TIME).over(day_series(utc_date))
-    worn_at = F.when(F.col("worn"), F.col(TIME))
+    worn_at = f"if(worn, {TIME}, NULL)"
     parts = (
-        beats.withColumn("next_ms", next_ms)
+        beats.withColumn("next_ms", F.lead(TIME).over(day_series(utc_date)))
         .groupBy(*dict.fromkeys([*DAY_KEY, utc_date]))
         .agg(
-            F.min(TIME).alias("first_ms"),
-            F.max(F.when(F.col("next_ms").isNull(), worn_at)).alias("open_ms"),
-            F.sum(wear_credit(F.col("next_ms") - worn_at, cap_minutes)).alias("wear_ms"),
+            *named(first_ms=f"min({TIME})", open_ms=f"max(if(next_ms IS NULL, {worn_at}, NULL))"),
+            F.sum(wear_credit(f"next_ms - {worn_at}", cap_minutes)).alias("wear_ms"),
             *others,
         )
     )
@@ -109,17 +95,22 @@ def _sum_wear(beats: DataFrame, utc_date: str, cap_minutes: float, *others: Colu
         .orderBy(F.unix_date(utc_date).desc())
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    last_gap = F.min("first_ms").over(later_days) - F.col("open_ms")
-    return parts.withColumn("wear_ms", F.col("wear_ms") + wear_credit(last_gap, cap_minutes))
+    return (
+        parts.withColumn("next_ms", F.min("first_ms").over(later_days))
+        .withColumn("wear_ms", F.col("wear_ms") + wear_credit("next_ms - open_ms", cap_minutes))
+        .drop("first_ms", "open_ms", "next_ms")
+    )
 
 
-def _wear_columns() -> list[Column]:
-    minutes = F.col("wear_ms") / MINUTE_MS
-    return [minutes.alias(WEAR_MINUTES), wear_percent(minutes).alias(WEAR_PERCENT)]
+def _add_wear(days: DataFrame) -> DataFrame:
+    """Put wear minutes and percentage, right after the key, in place of ``wear_ms``."""
+    minutes = f"wear_ms / {MINUTE_MS}"
+    wear = [F.expr(minutes).alias(WEAR_MINUTES), wear_percent(minutes).alias(WEAR_PERCENT)]
+    return days.select(*DAY_KEY, *wear, *days.drop(*DAY_KEY, "wear_ms").columns)
 
 
 def _add_daily_diff(beats: DataFrame) -> DataFrame:
-    return beats.withColumn("diff", successive_diff(F.col("bbi"), day_series("date")))
+    return beats.withColumn("diff", successive_diff("bbi", day_series("date")))
 
 
 def daily_hrv(
@@ -134,21 +125,19 @@ def daily_hrv(
     avoids that. ``hrv_prr50_24hr`` is a fraction, not a percentage.
     """
     beats = _add_daily_diff(add_analysis_date(filter_plausible(observations, sensor), clock))
-    return beats.groupBy(*DAY_KEY).agg(*_hrv_statistics(large_diff_ms)).toDF(*DAY_KEY, *HRV_COLUMNS)
+    return beats.groupBy(*DAY_KEY).agg(*named(**_hrv_statistics(large_diff_ms)))
 
 
 def daily_beats(observations: DataFrame, sensor: Sensor = BEATS) -> DataFrame:
     """`daily_adherence` and `daily_hrv` by UTC day, side by side, from one sort of the beats."""
     beats = add_analysis_date(recorded_by(observations, sensor)).withColumns(
-        {"worn": F.col("bbi").isNotNull(), "bbi": F.when(sensor.plausible(), F.col("bbi"))}
+        {"worn": F.isnotnull("bbi"), "bbi": F.when(sensor.plausible(), F.col("bbi"))}
     )
-    has_beats = F.count("bbi") > 0
-    hrv = [
-        F.when(has_beats, statistic).alias(name)
-        for name, statistic in zip(HRV_COLUMNS, _hrv_statistics(LARGE_DIFF_MS))
-    ]
-    days = _sum_wear(_add_daily_diff(beats), "date", WEAR_CAP_MINUTES, *hrv)
-    return days.select(*DAY_KEY, *_wear_columns(), *HRV_COLUMNS)
+    hrv = {
+        name: f"if(count(bbi) > 0, {statistic}, NULL)"
+        for name, statistic in _hrv_statistics(LARGE_DIFF_MS).items()
+    }
+    return _add_wear(_sum_wear(_add_daily_diff(beats), "date", WEAR_CAP_MINUTES, *named(**hrv)))
 
 
 def hrv_five_minute(
@@ -192,14 +181,14 @@ def bbi_source_agreement(
         until <= tolerance_ms, F.col("after.bbi")
     )
     return (
-        into_blocks(beats, F.col(TIME), DAY_MS, tolerance_ms)
+        into_blocks(beats, TIME, DAY_MS, tolerance_ms)
         .withColumn("plain", F.when(F.col("is_plain"), F.struct(TIME, "bbi")))
         .withColumns(
             {"before": latest_present("plain", order), "after": next_present("plain", order)}
         )
         .where(~F.col("is_plain") & ~F.col("in_margin"))
         .withColumn("diff", F.col("bbi") - match)
-        .groupBy(PARTICIPANT, date_of_day(F.col("block")).alias("date"))
+        .groupBy(PARTICIPANT, date_of_day("block").alias("date"))
         .agg(
             F.count("*").alias("n_enhanced"),
             F.count("diff").alias("n_matched"),

@@ -6,17 +6,18 @@ from itertools import chain, count
 from operator import or_
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.numeric import finite, parse_decimal
+from pulsegrid.functions.sql import derive, literal
 from pulsegrid.functions.text import strip
 from pulsegrid.functions.time import (
     UTC_FALLBACK,
     date_of,
     epoch_ms,
     hour_of,
-    is_iana_zone,
+    iana_zone,
     wall_clock,
     wall_clock_ms,
 )
@@ -62,22 +63,19 @@ def normalize_column_names(table: DataFrame) -> DataFrame:
 def coerce_numeric(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Make the columns finite doubles. Unreadable values and absent columns become null."""
     types = dict(table.dtypes)
-    numbers = {}
-    for name in columns:
-        if name not in types:
-            numbers[name] = F.lit(None).cast("double")
-        elif types[name] == "string":
-            numbers[name] = parse_decimal(strip(table[name]))
-        else:
-            numbers[name] = finite(table[name].cast("double"))
-    return table.withColumns(numbers)
+
+    def number(name: str) -> Column:
+        convert = parse_decimal if types.get(name) == "string" else finite
+        return convert(f"`{name}`" if name in types else "NULL")
+
+    return table.withColumns({name: number(name) for name in columns})
 
 
 def coerce_time(readings: DataFrame) -> DataFrame:
     """Make the time whole epoch milliseconds, or null if it is no time in the years 1 to 9999."""
-    is_text = dict(readings.dtypes)[TIME] == "string"
-    number = parse_decimal(strip(F.col(TIME))) if is_text else F.col(TIME)
-    return readings.withColumn(TIME, epoch_ms(number))
+    if dict(readings.dtypes)[TIME] == "string":
+        readings = coerce_numeric(readings, [TIME])
+    return readings.withColumn(TIME, epoch_ms(TIME))
 
 
 def coerce_readings(readings: DataFrame) -> DataFrame:
@@ -105,14 +103,13 @@ def add_utc_time(table: DataFrame) -> DataFrame:
 
 def clean_timezone(table: DataFrame) -> DataFrame:
     """Trim ``timezone``. It becomes null if it is empty, or if there is no such column."""
-    zone = F.col("timezone") if "timezone" in table.columns else F.lit(None)
-    return table.withColumn("timezone", F.nullif(strip(zone.cast("string")), F.lit("")))
+    zone = "timezone" if "timezone" in table.columns else "NULL"
+    return table.withColumn("timezone", F.nullif(strip(f"string({zone})"), F.lit("")))
 
 
 def add_valid_zone(table: DataFrame) -> DataFrame:
     """Trim ``timezone``, and add ``valid_zone``: the same name if IANA knows it, else null."""
-    valid = F.when(is_iana_zone("timezone"), F.col("timezone"))
-    return clean_timezone(table).withColumn("valid_zone", valid)
+    return clean_timezone(table).withColumn("valid_zone", iana_zone("timezone"))
 
 
 def add_local_time(table: DataFrame) -> DataFrame:
@@ -125,10 +122,10 @@ def add_local_time(table: DataFrame) -> DataFrame:
         return table
     return (
         add_valid_zone(table)
-        .withColumn("_wall_ms", wall_clock_ms(F.col(TIME), F.col("valid_zone")))
+        .withColumn("_wall_ms", wall_clock_ms(TIME, "valid_zone"))
         .withColumns(
             {
-                "ts_local": wall_clock(F.col("_wall_ms")),
+                "ts_local": wall_clock("_wall_ms"),
                 "date_local": date_of("_wall_ms"),
                 "hour_local": hour_of("_wall_ms"),
                 "timezone_used": F.coalesce("valid_zone", F.lit(UTC_FALLBACK)),
@@ -147,9 +144,7 @@ def clean_observations(readings: DataFrame) -> DataFrame:
 def add_analysis_date(observations: DataFrame, clock: Clock = "utc") -> DataFrame:
     """Add the ``date`` and ``hour`` under which daily summaries count each row."""
     if is_local(clock):
-        return add_local_time(observations).withColumns(
-            {"date": F.col("date_local"), "hour": F.col("hour_local")}
-        )
+        return derive(add_local_time(observations), date="date_local", hour="hour_local")
     return add_utc_date(observations).withColumns(
         {"date": F.col("date_utc"), "hour": hour_of(TIME)}
     )
@@ -157,7 +152,7 @@ def add_analysis_date(observations: DataFrame, clock: Clock = "utc") -> DataFram
 
 def drop_missing(table: DataFrame, column: str) -> DataFrame:
     """The rows in which the column is not null."""
-    return table.where(F.col(column).isNotNull())
+    return table.where(F.isnotnull(column))
 
 
 def timed(table: DataFrame) -> DataFrame:
@@ -166,8 +161,9 @@ def timed(table: DataFrame) -> DataFrame:
 
 
 def recorded_by(table: DataFrame, *sensors: Sensor) -> DataFrame:
-    """The rows of these sensors. The filter passes through `first_copies` to the scan."""
-    return table.where(F.col(DATA_TYPE).isin([sensor.data_type for sensor in sensors]))
+    """The rows of these sensors. The filter passes through the removal of repeats to the scan."""
+    data_types = ", ".join(literal(sensor.data_type) for sensor in sensors)
+    return table.where(f"{DATA_TYPE} IN ({data_types})")
 
 
 def filter_plausible(observations: DataFrame, *sensors: Sensor) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.frames import running_count, so_far
-from pulsegrid.functions.numeric import percent
+from pulsegrid.functions.sql import named
 from pulsegrid.functions.time import bucket, date_of_day
 from pulsegrid.operators.clean import drop_missing
 from pulsegrid.operators.reports import VALID_DAY_PERCENT, is_valid_day, melt
@@ -27,7 +27,7 @@ def study_calendar(daily: DataFrame) -> DataFrame:
     first_day = F.first("day").over(so_far(Window.partitionBy(PARTICIPANT).orderBy("day")))
     return (
         fill_positions(days, [PARTICIPANT], "day")
-        .withColumns({"date": date_of_day(F.col("day")), "study_day": F.col("day") - first_day})
+        .withColumns({"date": date_of_day("day"), "study_day": F.col("day") - first_day})
         .drop("day")
     )
 
@@ -67,12 +67,11 @@ def adherence_by_study_week(
     adherence: DataFrame, min_percent: float = VALID_DAY_PERCENT
 ) -> DataFrame:
     """Wear time and retention by the week since each participant's first day."""
-    study_day = F.col("study_day")
     weeks = (
         wear_calendar(adherence)
-        .groupBy((bucket(study_day, 7) + 1).cast("int").alias("study_week"))
+        .groupBy(*named(study_week="int(study_day DIV 7) + 1"))
         .agg(
-            F.count_if(study_day == bucket(study_day, 7) * 7).alias("n_participants"),
+            F.count_if(F.col("study_day") == bucket("study_day", 7) * 7).alias("n_participants"),
             F.count("*").alias("n_days"),
             F.count_if(is_valid_day(min_percent)).alias("n_valid_days"),
             F.avg(WEAR_PERCENT).alias("mean_wear_pct"),
@@ -82,7 +81,7 @@ def adherence_by_study_week(
     return weeks.select(
         "study_week",
         "n_participants",
-        percent(F.col("n_participants"), enrolled).alias("retention_pct"),
+        (F.col("n_participants") * 100 / enrolled).alias("retention_pct"),
         "n_days",
         "n_valid_days",
         "mean_wear_pct",

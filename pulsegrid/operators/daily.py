@@ -15,12 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.errors import UnusableInputError
-from pulsegrid.functions.numeric import as_flag, sum_or_zero
+from pulsegrid.functions.sql import derive, literal, named
 from pulsegrid.functions.time import HOUR_MS, start_of
 from pulsegrid.operators.beats import daily_adherence, daily_beats, daily_hrv
-from pulsegrid.operators.clean import Clock, add_analysis_date, is_local, recorded_by
+from pulsegrid.operators.clean import (
+    Clock,
+    add_analysis_date,
+    add_local_time,
+    is_local,
+    recorded_by,
+)
 from pulsegrid.operators.combine import stack
-from pulsegrid.schema import DAY_KEY, DETAILED_TABLES, PARTICIPANT, TIME
+from pulsegrid.schema import DATA_TYPE, DAY_KEY, DETAILED_TABLES, PARTICIPANT, TIME
 from pulsegrid.sensors import ENHANCED_BEATS, HEART_RATE, SENSORS, STEPS, STRESS, Sensor, Sensors
 
 ACTIVE_HOUR_STEPS = 100
@@ -31,22 +37,30 @@ STRESS_BANDS = {"rest": (1, 25), "low": (26, 50), "medium": (51, 75), "high": (7
 
 @dataclass(frozen=True)
 class _Summary:
-    """Aggregates of one sensor's rows that pass over all other rows, and the rows that count."""
+    """Daily aggregates of those rows of a sensor that meet the condition ``counted``."""
 
     sensor: Sensor
     counted: Column
-    aggregates: dict[str, Column]
+    aggregates: dict[str, str]
 
 
 def _summarise(observations: DataFrame, clock: Clock, *summaries: _Summary) -> DataFrame:
-    """Any number of summaries in one aggregation. Each is null on days without its rows."""
-    rows = recorded_by(observations, *(summary.sensor for summary in summaries))
-    rows = rows.where(reduce(or_, (summary.counted for summary in summaries)))
-    columns = []
-    for summary in summaries:
-        has_rows = F.bool_or(summary.counted)
-        columns += [F.when(has_rows, of).alias(name) for name, of in summary.aggregates.items()]
-    return add_analysis_date(rows, clock).groupBy(*DAY_KEY).agg(*columns)
+    """Summaries of different sensors in one pass. Each is null on days without its rows."""
+    rows = recorded_by(observations, *(summary.sensor for summary in summaries)).where(
+        reduce(or_, (summary.sensor.recorded() & summary.counted for summary in summaries))
+    )
+    aggregates = {
+        name: f"if({DATA_TYPE} = {literal(summary.sensor.data_type)}, {aggregate}, NULL)"
+        for summary in summaries
+        for name, aggregate in summary.aggregates.items()
+    }
+    days = add_analysis_date(rows, clock).groupBy(*DAY_KEY, DATA_TYPE).agg(*named(**aggregates))
+    return _one_row_per_day(days.drop(DATA_TYPE))
+
+
+def _one_row_per_day(rows: DataFrame) -> DataFrame:
+    values = {name: f"max(`{name}`)" for name in rows.columns if name not in DAY_KEY}
+    return rows.groupBy(*DAY_KEY).agg(*named(**values))
 
 
 def combine_daily(tables: Sequence[DataFrame]) -> DataFrame:
@@ -60,79 +74,68 @@ def combine_daily(tables: Sequence[DataFrame]) -> DataFrame:
     features = [name for table in tables for name in table.columns if name not in DAY_KEY]
     if len(set(features)) < len(features):
         raise ValueError("Daily tables must not share a column other than their key")
-    return stack(tables).groupBy(*DAY_KEY).agg(*map(F.max, features)).toDF(*DAY_KEY, *features)
+    return _one_row_per_day(stack(tables))
 
 
 def _recorded_steps(sensor: Sensor) -> _Summary:
-    own = sensor.recorded()
     aggregates = {
-        "steps_sum_24hr": sum_or_zero(sensor.value()),
-        "steps_max_total_24hr": F.max(F.when(own, F.col("total_steps"))),
-        "n_rows_step": F.count_if(own),
+        "steps_sum_24hr": "coalesce(sum(steps), 0)",
+        "steps_max_total_24hr": "max(total_steps)",
+        "n_rows_step": "count(*)",
     }
-    return _Summary(sensor, own, aggregates)
+    return _Summary(sensor, F.lit(True), aggregates)
 
 
 def _recorded_heart_rates(sensor: Sensor) -> _Summary:
-    rate = sensor.value()
     aggregates = {
-        "hr_mean_24hr": F.avg(rate),
-        "hr_min_24hr": F.min(rate),
-        "hr_max_24hr": F.max(rate),
-        "n_rows_hr": F.count(rate),
+        "hr_mean_24hr": "avg(beats_per_minute)",
+        "hr_min_24hr": "min(beats_per_minute)",
+        "hr_max_24hr": "max(beats_per_minute)",
+        "n_rows_hr": "count(*)",
     }
-    return _Summary(sensor, rate.isNotNull(), aggregates)
+    return _Summary(sensor, F.isnotnull(sensor.measure), aggregates)
 
 
 def _recorded_stress(sensor: Sensor) -> _Summary:
-    level = sensor.value()
     aggregates = {
-        "stress_mean_24hr": F.avg(level),
-        "stress_max_24hr": F.max(level),
-        "n_rows_stress": F.count(level),
+        "stress_mean_24hr": "avg(stress_level)",
+        "stress_max_24hr": "max(stress_level)",
+        "n_rows_stress": "count(*)",
     }
-    return _Summary(sensor, level.isNotNull(), aggregates)
+    return _Summary(sensor, F.isnotnull(sensor.measure), aggregates)
 
 
 def _recorded_beats(sensor: Sensor) -> _Summary:
-    own, interval = sensor.recorded(), sensor.value()
     aggregates = {
-        "n_rows_bbi": F.count_if(own),
-        "n_nonmissing_bbi": F.count(interval),
-        "mean_bbi_24hr": F.avg(interval),
-        "sd_bbi_24hr": F.stddev(interval),
+        "n_rows_bbi": "count(*)",
+        "n_nonmissing_bbi": "count(bbi)",
+        "mean_bbi_24hr": "avg(bbi)",
+        "sd_bbi_24hr": "stddev(bbi)",
     }
-    return _Summary(sensor, own, aggregates)
-
-
-def stress_bands(level: Column) -> dict[str, Column]:
-    """For each stress band, a 0/1 flag that says whether the level lies in it; null without one."""
-    return {band: level.between(*limits).cast("int") for band, limits in STRESS_BANDS.items()}
+    return _Summary(sensor, F.lit(True), aggregates)
 
 
 def _valid_stress(sensor: Sensor) -> _Summary:
-    level = sensor.value()
     aggregates = {
-        "n_stress": F.count(level),
-        "stress_mean_24hr": F.avg(level),
-        "stress_min_24hr": F.min(level),
-        "stress_max_24hr": F.max(level),
-        "stress_sd_24hr": F.stddev(level),
-        **{f"stress_{band}_24hr": F.avg(flag) * 100 for band, flag in stress_bands(level).items()},
+        "n_stress": "count(*)",
+        "stress_mean_24hr": "avg(stress_level)",
+        "stress_min_24hr": "min(stress_level)",
+        "stress_max_24hr": "max(stress_level)",
+        "stress_sd_24hr": "stddev(stress_level)",
+        **{f"stress_{band}_24hr": f"avg(stress_{band}_flag) * 100" for band in STRESS_BANDS},
     }
-    return _Summary(sensor, sensor.recorded() & sensor.plausible(), aggregates)
+    return _Summary(sensor, sensor.plausible(), aggregates)
 
 
 def _plausible_heart_rates(sensor: Sensor) -> _Summary:
-    rate = sensor.value()
     aggregates = {
-        "n_hr": F.count(rate),
-        "hr_mean_24hr": F.avg(rate),
-        "hr_min_24hr": F.min(rate),
-        "hr_max_24hr": F.max(rate),
-        "hr_sd_24hr": F.stddev(rate),
+        "n_hr": "count(*)",
+        "hr_mean_24hr": "avg(beats_per_minute)",
+        "hr_min_24hr": "min(beats_per_minute)",
+        "hr_max_24hr": "max(beats_per_minute)",
+        "hr_sd_24hr": "stddev(beats_per_minute)",
     }
-    return _Summary(sensor, sensor.recorded() & sensor.plausible(), aggregates)
+    return _Summary(sensor, sensor.plausible(), aggregates)
 
 
 def daily_steps_simple(
@@ -177,11 +180,20 @@ def daily_simple(
     )
 
 
+def stress_bands(observations: DataFrame) -> DataFrame:
+    """Add ``stress_<band>_flag`` for each band: 1 if the level lies in it, null without a level."""
+    flags = {
+        f"stress_{band}_flag": f"int(stress_level BETWEEN {low} AND {high})"
+        for band, (low, high) in STRESS_BANDS.items()
+    }
+    return derive(observations, **flags)
+
+
 def daily_stress(
     observations: DataFrame, clock: Clock = "utc", sensor: Sensor = STRESS
 ) -> DataFrame:
     """Statistics of valid stress levels, and the percentage of samples (not time) in each band."""
-    return _summarise(observations, clock, _valid_stress(sensor))
+    return _summarise(stress_bands(observations), clock, _valid_stress(sensor))
 
 
 def daily_hr(
@@ -192,17 +204,16 @@ def daily_hr(
 
 
 def _step_hours(observations: DataFrame, clock: Clock, sensor: Sensor, active: float) -> DataFrame:
-    return (
-        add_analysis_date(recorded_by(observations, sensor), clock)
-        .groupBy(*DAY_KEY, "hour")
-        .agg(
-            sum_or_zero("steps").alias("hourly_steps"),
-            F.max("total_steps").alias("counter"),
-            F.count("*").alias("n_rows"),
-            F.min(TIME).alias("first_ms"),
-        )
-        .withColumn("over_100_flag", as_flag(F.col("hourly_steps") > active))
+    steps = "coalesce(sum(steps), 0)"
+    totals = named(
+        hourly_steps=steps,
+        over_100_flag=f"int({steps} > {literal(active)})",
+        counter="max(total_steps)",
+        n_rows="count(*)",
+        first_ms=f"min({TIME})",
     )
+    rows = add_analysis_date(recorded_by(observations, sensor), clock)
+    return rows.groupBy(*DAY_KEY, "hour").agg(*totals)
 
 
 def hourly_steps(
@@ -225,19 +236,18 @@ def daily_steps(
     active_above: float = ACTIVE_HOUR_STEPS,
 ) -> DataFrame:
     """Daily step totals, and statistics of the hourly counts over the day's observed hours."""
-    hours = _step_hours(observations, clock, sensor, active_above)
-    steps = F.col("hourly_steps")
-    return hours.groupBy(*DAY_KEY).agg(
-        F.max("counter").alias("steps_totalsteps_24hr"),
-        F.sum(steps).alias("steps_sumsteps_24hr"),
-        F.sum("n_rows").alias("n_rows_steps"),
-        F.min(steps).alias("steps_minhourlysteps_24hr"),
-        F.max(steps).alias("steps_maxhourlysteps_24hr"),
-        F.avg(steps).alias("steps_meanhourlysteps_24hr"),
-        F.stddev(steps).alias("steps_sdhourlysteps_24hr"),
-        (F.avg("over_100_flag") * 100).alias("steps_pcstepsover100_24hr"),
-        F.count("*").alias("n_hours_with_data"),
+    statistics = named(
+        steps_totalsteps_24hr="max(counter)",
+        steps_sumsteps_24hr="sum(hourly_steps)",
+        n_rows_steps="sum(n_rows)",
+        steps_minhourlysteps_24hr="min(hourly_steps)",
+        steps_maxhourlysteps_24hr="max(hourly_steps)",
+        steps_meanhourlysteps_24hr="avg(hourly_steps)",
+        steps_sdhourlysteps_24hr="stddev(hourly_steps)",
+        steps_pcstepsover100_24hr="avg(over_100_flag) * 100",
+        n_hours_with_data="count(*)",
     )
+    return _step_hours(observations, clock, sensor, active_above).groupBy(*DAY_KEY).agg(*statistics)
 
 
 def daily_features(
@@ -245,6 +255,7 @@ def daily_features(
 ) -> DataFrame:
     """The study's main table: wear time, variability, stress, steps and heart rate per day."""
     if is_local(clock):
+        observations = add_local_time(observations)
         beats = [
             daily_adherence(observations, clock, sensors.beats),
             daily_hrv(observations, clock, sensors.beats),
@@ -252,10 +263,10 @@ def daily_features(
     else:
         beats = [daily_beats(observations, sensors.beats)]
     levels = _summarise(
-        observations,
+        stress_bands(observations),
         clock,
         _valid_stress(sensors.stress),
         _plausible_heart_rates(sensors.heart_rate),
     )
     combined = combine_daily([*beats, levels, daily_steps(observations, clock, sensors.steps)])
-    return combined.select(*DAY_KEY, *chain(*DETAILED_TABLES.values()))
+    return combined.selectExpr(*DAY_KEY, *chain(*DETAILED_TABLES.values()))

@@ -48,7 +48,7 @@ def day_series(date: str = "date_utc") -> WindowSpec:
 def is_first_of_its_time(order: WindowSpec) -> Column:
     """Whether no earlier row of the window has the same time."""
     never_a_time = -(1 << 62)
-    return ~F.lag(TIME, 1, never_a_time).over(order).eqNullSafe(F.col(TIME))
+    return ~F.equal_null(F.lag(TIME, 1, never_a_time).over(order), TIME)
 
 
 def split_crowded(readings: DataFrame) -> tuple[DataFrame, DataFrame | None]:

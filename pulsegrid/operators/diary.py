@@ -38,14 +38,14 @@ def _by_night(entries: DataFrame, minutes: DataFrame, grid: GridRule, widen: int
     records = minutes.groupBy(PARTICIPANT).agg(
         F.min("minute").alias("record_from"), F.max("minute").alias("record_to")
     )
-    first = F.greatest(F.col("asleep_from") - widen, "record_from")
-    last = F.least(F.col("asleep_until") + (widen - 1), "record_to")
-    dates = F.sequence(*(grid.monitoring_date(minute * MINUTE_MS) for minute in (first, last)))
+    first = f"greatest(asleep_from - {widen}, record_from)"
+    last = f"least(asleep_until + {widen} - 1, record_to)"
+    dates = F.sequence(*(grid.monitoring_date(f"{end} * {MINUTE_MS}") for end in (first, last)))
     return (
         entries.select(*_INTERVAL)
         .distinct()
         .join(records, PARTICIPANT)
-        .where(first <= last)
+        .where(f"{first} <= {last}")
         .select(*_INTERVAL, F.explode(dates).alias("monitoring_date"))
     )
 
@@ -87,7 +87,7 @@ def diary_labels(
     diary: DataFrame, minutes: DataFrame, widen: int, grid: GridRule = GRID_RULE
 ) -> DataFrame:
     """``diary_asleep`` for each participant and minute within ``widen`` minutes of an entry."""
-    night_start = grid.first_minute(F.unix_date("monitoring_date"))
+    night_start = grid.first_minute("monitoring_date")
     first = F.greatest(F.col("asleep_from") - widen, night_start)
     last = F.least(F.col("asleep_until") + widen, night_start + DAY_MINUTES) - 1
     asleep = F.col("minute").between(F.col("asleep_from"), F.col("asleep_until") - 1)

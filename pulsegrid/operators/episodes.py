@@ -43,7 +43,7 @@ def activity_bouts(
     pause = next_present("active_at", order) - previous_present("active_at", order) - 1
     active = F.col("steps") >= min_steps
     walking = (
-        into_blocks(minutes, minute, DAY_MINUTES, margin=max_pause)
+        into_blocks(minutes, "minute", DAY_MINUTES, margin=max_pause)
         .withColumn("active_at", F.when(active, minute))
         .withColumn("walking", active | (pause <= max_pause))
         .where(F.col("walking") & ~F.col("in_margin"))
@@ -62,7 +62,7 @@ def activity_bouts(
         PARTICIPANT,
         F.timestamp_millis("start_ms").alias("bout_start"),
         F.timestamp_millis("end_ms").alias("bout_end"),
-        bucket(F.col("end_ms") - F.col("start_ms"), MINUTE_MS).alias("duration_min"),
+        bucket("end_ms - start_ms", MINUTE_MS).alias("duration_min"),
         "active_minutes",
         F.col("steps").alias("steps_sum"),
         F.try_divide("hr", "n_hr").alias("hr_mean"),
@@ -94,7 +94,7 @@ def stress_episodes(
     goes_on = (after["level"] >= min_level) & (after[TIME] - before[TIME] <= max_gap_ms)
     inside = (before["level"] >= min_level) & (goes_on | (F.col(TIME) == before[TIME]))
     links = (
-        into_blocks(rows, F.col(TIME), DAY_MS, margin=max_gap_ms)
+        into_blocks(rows, TIME, DAY_MS, margin=max_gap_ms)
         .withColumn("sample", F.when(level.isNotNull(), F.struct(TIME, level)))
         .withColumns(
             {"before": latest_present("sample", order), "after": next_present("sample", order)}

@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.flags import flags_at, is_set, rolling_majority
+from pulsegrid.functions.sql import derive, named
 from pulsegrid.functions.time import (
     DAY_MINUTES,
+    DAY_MS,
+    HOUR_MS,
     MINUTE_MS,
     bucket,
     date_of,
     date_of_day,
-    hour_of,
     minute_start,
     wall_clock_ms,
 )
@@ -35,6 +37,8 @@ from pulsegrid.session import materialize, shuffle_partitions
 # A heart rate up to this is no sign of a wrist, and is left out of a minute's mean.
 PULSE_FLOOR = 30
 
+MINUTE_START_MS = f"minute * {MINUTE_MS}"
+
 
 @dataclass(frozen=True)
 class GridRule:
@@ -58,17 +62,19 @@ class GridRule:
         """The minutes from the start of a monitoring date to midnight."""
         return (24 - self.night_start_hour) * 60
 
-    def first_minute(self, day: Column) -> Column:
-        """The minute with which the monitoring date of a day, counted from 1970, begins."""
-        return day.cast("long") * DAY_MINUTES - self.evening_minutes
+    def first_minute(self, monitoring_date: str) -> Column:
+        """The minute with which a monitoring date begins."""
+        return F.expr(f"unix_date({monitoring_date}) * {DAY_MINUTES}L - {self.evening_minutes}")
 
-    def monitoring_date(self, clock_ms: Column) -> Column:
+    def monitoring_date(self, clock_ms: str) -> Column:
         """The monitoring date of a clock time."""
-        return date_of(clock_ms + self.evening_minutes * MINUTE_MS)
+        return date_of(f"{clock_ms} + {self.evening_minutes * MINUTE_MS}")
 
-    def in_night(self, clock_ms: Column) -> Column:
+    def in_night(self, clock_ms: str) -> Column:
         """Whether a clock time lies in the hours in which sleep is scored."""
-        return ~hour_of(clock_ms).between(self.night_end_hour, self.night_start_hour - 1)
+        since_start = f"pmod({clock_ms} + {self.evening_minutes * MINUTE_MS}, {DAY_MS})"
+        length_ms = self.evening_minutes * MINUTE_MS + self.night_end_hour * HOUR_MS
+        return F.expr(f"{since_start} < {length_ms}")
 
 
 GRID_RULE = GridRule()
@@ -81,19 +87,18 @@ def observed_minutes(observations: DataFrame, *others: Column, clock: Clock = "u
     rate and ``steps`` the sum, each null without values. Other aggregates are added as given. On
     the local clock, ``zone`` is the latest valid zone of the minute.
     """
-    rows = add_utc_date(timed(observations))
+    rows = add_utc_date(timed(observations)).withColumn("minute", bucket(TIME, MINUTE_MS))
+    pulse = f"beats_per_minute > {PULSE_FLOOR}"
+    signals = {
+        "wear_raw": f"count_if(bbi > 0 OR {pulse}) > 0",
+        "zc": "avg(zero_crossing_count)",
+        "hr": f"avg(if({pulse}, beats_per_minute, NULL))",
+        "steps": "sum(steps)",
+    }
     if is_local(clock):
         rows = add_valid_zone(rows)
-        latest = F.when(F.col("valid_zone").isNotNull(), F.struct(-F.col(TIME), "valid_zone"))
-        others = (*others, F.min(latest)["valid_zone"].alias("zone"))
-    pulse = F.col("beats_per_minute") > PULSE_FLOOR
-    minutes = rows.groupBy("date_utc", PARTICIPANT, bucket(TIME, MINUTE_MS).alias("minute")).agg(
-        (F.count_if((F.col("bbi") > 0) | pulse) > 0).alias("wear_raw"),
-        F.avg("zero_crossing_count").alias("zc"),
-        F.avg(F.when(pulse, F.col("beats_per_minute"))).alias("hr"),
-        F.sum("steps").alias("steps"),
-        *others,
-    )
+        signals["zone"] = f"min_by(valid_zone, nvl2(valid_zone, (-{TIME}, valid_zone), NULL))"
+    minutes = rows.groupBy("minute", PARTICIPANT, "date_utc").agg(*named(**signals), *others)
     return minutes.drop("date_utc")
 
 
@@ -110,52 +115,58 @@ def pack_nights(
     Nights far from any reading are wholly non-wear. Summaries of worn time can skip them, so that
     one stray timestamp years away costs nothing.
     """
-    minute, reach = F.col("minute"), rule.wear_half_width
-    values = minutes.drop(PARTICIPANT, "minute").columns
-    observed = F.struct(minute, *values, rule.in_night(minute * MINUTE_MS).alias("in_night"))
-    content = into_blocks(minutes, minute + rule.evening_minutes, DAY_MINUTES, reach).select(
-        PARTICIPANT,
-        date_of_day(F.col("block")).alias("monitoring_date"),
-        F.when(~F.col("in_margin"), observed).alias("observed"),
-        F.when(F.col("wear_raw"), minute).alias("pulse"),
+    values = ", ".join(minutes.drop(PARTICIPANT, "minute").columns)
+    content = (
+        into_blocks(minutes, f"minute + {rule.evening_minutes}", DAY_MINUTES, rule.wear_half_width)
+        .withColumns(
+            {"monitoring_date": date_of_day("block"), "in_night": rule.in_night(MINUTE_START_MS)}
+        )
+        .selectExpr(
+            *NIGHT_KEY,
+            f"if(in_margin, NULL, struct(minute, {values}, in_night)) AS observed",
+            "if(wear_raw, minute, NULL) AS pulse",
+        )
     )
     nights = (
         stack([content, _record_nights(minutes, rule, skip_empty)])
         .repartition(shuffle_partitions(minutes.sparkSession), *NIGHT_KEY)
         .groupBy(*NIGHT_KEY)
+        .agg(
+            *named(
+                observed="sort_array(collect_list(observed))",
+                pulses="sort_array(collect_list(pulse))",
+                first_minute="max(greatest(record_first, night_first))",
+                last_minute="max(least(record_last, night_last))",
+                seen_from=f"max(greatest(record_first, night_first - {rule.wear_half_width}))",
+                seen_to=f"max(least(record_last, night_last + {rule.wear_half_width}))",
+            )
+        )
     )
-    start = rule.first_minute(F.unix_date("monitoring_date"))
-    nights = nights.agg(
-        F.sort_array(F.collect_list("observed")).alias("observed"),
-        F.sort_array(F.collect_list("pulse")).alias("pulses"),
-        F.greatest(F.max("record_first"), start).alias("first_minute"),
-        F.least(F.max("record_last"), start + (DAY_MINUTES - 1)).alias("last_minute"),
-        F.greatest(F.max("record_first"), start - reach).alias("seen_from"),
-        F.least(F.max("record_last"), start + (DAY_MINUTES - 1 + reach)).alias("seen_to"),
+    # Wear is smoothed over the pulses seen in and around a night, and then cut to the night.
+    return (
+        nights.withColumn("pulses", flags_at("pulses", "seen_from", "seen_to"))
+        .withColumn("wear", rolling_majority("pulses", rule.wear_half_width, rule.wear_share))
+        .selectExpr(
+            *NIGHT_KEY,
+            "first_minute",
+            "observed",
+            "transform(observed.minute, minute -> int(minute - first_minute)) AS places",
+            "substr(wear, first_minute - seen_from + 1, last_minute - first_minute + 1) AS wear",
+        )
     )
-    return _smooth_wear(nights, rule)
 
 
 def _record_nights(minutes: DataFrame, rule: GridRule, skip_empty: bool) -> DataFrame:
-    """The monitoring dates of each record, with that record's first and last minute."""
-    date = rule.monitoring_date(F.col("minute") * MINUTE_MS)
-    dates = F.collect_set(date) if skip_empty else F.sequence(F.min(date), F.max(date))
-    records = minutes.groupBy(PARTICIPANT).agg(
-        F.min("minute").alias("record_first"),
-        F.max("minute").alias("record_last"),
-        dates.alias("monitoring_date"),
+    """The monitoring dates of each record, with the first and last minute of both."""
+    dates = "collect_set(date)" if skip_empty else "sequence(min(date), max(date))"
+    return (
+        minutes.withColumn("date", rule.monitoring_date(MINUTE_START_MS))
+        .groupBy(PARTICIPANT)
+        .agg(*named(record_first="min(minute)", record_last="max(minute)", monitoring_date=dates))
+        .withColumn("monitoring_date", F.explode("monitoring_date"))
+        .withColumn("night_first", rule.first_minute("monitoring_date"))
+        .transform(derive, night_last=f"night_first + {DAY_MINUTES - 1}")
     )
-    return records.withColumn("monitoring_date", F.explode("monitoring_date"))
-
-
-def _smooth_wear(nights: DataFrame, rule: GridRule) -> DataFrame:
-    """Smooth the pulses seen in and around each night, and cut the result to the night itself."""
-    first, seen_from = F.col("first_minute"), F.col("seen_from")
-    smoothed = rolling_majority(F.col("pulses"), rule.wear_half_width, rule.wear_share)
-    wear = F.substr(smoothed, first - seen_from + 1, F.col("last_minute") - first + 1)
-    places = F.transform("observed.minute", lambda minute: (minute - first).cast("int"))
-    flagged = nights.withColumn("pulses", flags_at(F.col("pulses"), seen_from, F.col("seen_to")))
-    return flagged.select(*NIGHT_KEY, first, "observed", places.alias("places"), wear.alias("wear"))
 
 
 def unpack_nights(
@@ -170,31 +181,28 @@ def unpack_nights(
     night are repeated for its minutes.
     """
     numbers = numbers or {}
-    place, places = F.col("place"), F.col("places")
-    packed = nights.withColumns({**numbers, **{name: F.col(name).cast("binary") for name in flags}})
+    packed = nights.withColumns({**numbers, **{name: F.expr(f"binary({name})") for name in flags}})
     if observed_only:
-        rows = packed.select("*", F.posexplode(places).alias("slot", "place"))
+        rows = packed.selectExpr("*", "posexplode(places) AS (slot, place)")
     else:
-
-        def slots_up_to(own: Column, slot: Column) -> Column:
-            n_empty = own - F.coalesce(F.get(places, slot - 1) + 1, F.lit(0))
-            return F.concat(F.array_repeat(F.lit(-1), n_empty), F.array(slot))
-
+        # For each place, the index of its minute in ``observed``, or -1.
+        n_empty = "place - coalesce(get(places, slot - 1) + 1, 0)"
+        slots = f"transform(places, (place, slot) -> array_repeat(-1, {n_empty}) || array(slot))"
         rows = (
-            packed.withColumn("slots", F.flatten(F.transform(places, slots_up_to)))
-            .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("wear") - 1)))
-            .withColumn("slot", F.get("slots", place))
+            packed.selectExpr("*", f"flatten({slots}) AS slots")
+            .selectExpr("*", "explode(sequence(0, length(wear) - 1)) AS place")
+            .selectExpr("*", "get(slots, place) AS slot")
         )
-    own = F.get("observed", "slot")
-    minute = F.coalesce(own["minute"], F.col("first_minute") + place)
+    signals = nights.schema["observed"].dataType.elementType.names
+    minute = "coalesce(get(observed, slot).minute, first_minute + place)"
     return rows.withColumns(
         {
-            **{name: own[name] for name in nights.schema["observed"].dataType.elementType.names},
-            **{name: is_set(F.col(name), place) for name in flags},
-            **{name: F.get(name, place).cast("long") for name in numbers},
-            "minute": minute,
+            **{name: F.expr(f"get(observed, slot).{name}") for name in signals},
+            **{name: is_set(name, "place") for name in flags},
+            **{name: F.expr(f"bigint({name}[place])") for name in numbers},
+            "minute": F.expr(minute),
             "minute_ts": minute_start(minute),
-            "wear_raw": F.coalesce(own["wear_raw"], F.lit(False)),
+            "wear_raw": F.expr("get(observed, slot).wear_raw IS TRUE"),
         }
     ).drop("first_minute", "observed", "places", "place", "slots", "slot")
 
@@ -202,7 +210,7 @@ def unpack_nights(
 def minute_signals(minutes: DataFrame, rule: GridRule = GRID_RULE) -> DataFrame:
     """A `minute_table` on the full grid, with smoothed ``wear`` and the UTC night window."""
     signals = unpack_nights(pack_nights(minutes, rule))
-    return signals.withColumn("in_night", rule.in_night(F.col("minute") * MINUTE_MS))
+    return signals.withColumn("in_night", rule.in_night(MINUTE_START_MS))
 
 
 def pack_local_nights(minutes: DataFrame, rule: GridRule = GRID_RULE) -> DataFrame:
@@ -212,18 +220,18 @@ def pack_local_nights(minutes: DataFrame, rule: GridRule = GRID_RULE) -> DataFra
     a night lists all its minutes as observed, and they count as adjacent.
     """
     signals = fill_forward(minute_signals(minutes, rule), *NIGHT_KEY, "minute", "zone")
-    wall_ms = F.col("wall_ms")
-    values = minutes.drop(PARTICIPANT, "minute", "zone").columns
-    minute = F.struct("minute", *values, "wear", rule.in_night(wall_ms).alias("in_night"))
-    worn = F.col("observed.wear").cast("array<int>").cast("array<string>")
+    values = ", ".join(minutes.drop(PARTICIPANT, "minute", "zone").columns)
+    observed = f"sort_array(collect_list(struct(minute, {values}, wear, in_night)))"
     return (
-        signals.withColumn("wall_ms", wall_clock_ms(F.col("minute") * MINUTE_MS, F.col("zone")))
-        .groupBy(PARTICIPANT, rule.monitoring_date(wall_ms).alias("monitoring_date"))
-        .agg(
-            F.min("minute").alias("first_minute"),
-            F.sort_array(F.collect_list(minute)).alias("observed"),
-        )
+        signals.withColumn("wall", wall_clock_ms(MINUTE_START_MS, "zone"))
         .withColumns(
-            {"places": F.sequence(F.lit(0), F.size("observed") - 1), "wear": F.array_join(worn, "")}
+            {"monitoring_date": rule.monitoring_date("wall"), "in_night": rule.in_night("wall")}
+        )
+        .groupBy(*NIGHT_KEY)
+        .agg(*named(first_minute="min(minute)", observed=observed))
+        .transform(
+            derive,
+            places="sequence(0, size(observed) - 1)",
+            wear="array_join(transform(observed.wear, worn -> if(worn, '1', '0')), '')",
         )
     )

@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.sql import derive, named
 
-def moments(value: Column | str) -> Column:
+
+def moments(value: str) -> Column:
     """Aggregate: the count, sum and summed squared deviation of the values."""
-    return F.struct(
-        F.count(value).alias("n"),
-        F.sum(value).alias("total"),
-        (F.var_pop(value) * F.count(value)).alias("squares"),
-    )
+    squares = f"var_pop({value}) * count({value})"
+    return F.expr(f"struct(count({value}) AS n, sum({value}) AS total, {squares} AS squares)")
 
 
 def pool_moments(
@@ -22,15 +21,12 @@ def pool_moments(
 
     Deviations are taken from the group's mean, which avoids the cancellation in sums of squares.
     """
-    group = Window.partitionBy(*keys)
-    centres, statistics = {}, []
+    group = f"(PARTITION BY {', '.join(keys)})"
+    centres, statistics = {}, {}
     for name in names:
-        part, centre = F.col(f"{name}_moments"), F.col(f"{name}_centre")
-        n, total = part["n"], part["total"]
-        centres[f"{name}_centre"] = F.try_divide(F.sum(total).over(group), F.sum(n).over(group))
-        squares = F.sum(part["squares"] + n * F.pow(F.try_divide(total, n) - centre, 2))
-        statistics += [
-            F.max(centre).alias(f"{name}_mean"),
-            F.when(F.sum(n) > 1, F.sqrt(squares / (F.sum(n) - 1))).alias(f"{name}_sd"),
-        ]
-    return parts.withColumns(centres).groupBy(*keys).agg(*others, *statistics)
+        n, total, centre = f"{name}_moments.n", f"{name}_moments.total", f"{name}_centre"
+        centres[centre] = f"try_divide(sum({total}) OVER {group}, sum({n}) OVER {group})"
+        squares = f"sum({name}_moments.squares + {n} * pow(try_divide({total}, {n}) - {centre}, 2))"
+        statistics[f"{name}_mean"] = f"max({centre})"
+        statistics[f"{name}_sd"] = f"if(sum({n}) > 1, sqrt({squares} / (sum({n}) - 1)), NULL)"
+    return derive(parts, **centres).groupBy(*keys).agg(*others, *named(**statistics))

@@ -17,6 +17,7 @@ from pulsegrid.operators.clean import (
     timed,
 )
 from pulsegrid.operators.dedupe import day_series, is_first_of_its_time
+from pulsegrid.operators.minutes import MINUTE_START_MS
 from pulsegrid.operators.reports import VALID_DAY_PERCENT
 from pulsegrid.schema import DAY_KEY, PARTICIPANT, SERIES_KEY, TIME, WEAR_MINUTES
 from pulsegrid.sensors import SENSORS, STEPS, Sensor, Sensors
@@ -127,7 +128,7 @@ def plausibility_audit(observations: DataFrame, sensors: Sensors = SENSORS) -> D
             F.count_if(value > high).alias("n_above"),
             F.count_if(value.between(low, high)).alias("n_kept"),
         )
-        .withColumn("pct_kept", percent(F.col("n_kept"), F.col("n_rows")))
+        .withColumn("pct_kept", percent("n_kept", "n_rows"))
     )
 
 
@@ -210,7 +211,7 @@ def wear_agreement(
     )
     beat_wear = adherence.select(*DAY_KEY, F.col(WEAR_MINUTES).alias("beat_wear_min"))
     return (
-        signals.groupBy(PARTICIPANT, date_of(F.col("minute") * MINUTE_MS).alias("date"))
+        signals.groupBy(PARTICIPANT, date_of(MINUTE_START_MS).alias("date"))
         .agg(F.count("*").alias("grid_minutes"), F.count_if("wear").alias("minute_wear_min"))
         .join(beat_wear, list(DAY_KEY), "left")
         .fillna({"beat_wear_min": 0.0})

@@ -130,7 +130,7 @@ def missingness(simple: DataFrame) -> DataFrame:
         "variable",
         present.alias("n_nonmissing"),
         (F.col("n_days") - present).alias("n_missing"),
-        percent(F.col("n_days") - present, F.col("n_days")).alias("pct_missing"),
+        percent("n_days - value", "n_days").alias("pct_missing"),
     )
 
 

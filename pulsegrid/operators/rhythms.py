@@ -54,14 +54,14 @@ def rest_activity_rhythm(hourly: DataFrame) -> DataFrame:
     """
     hours = drop_missing(hourly, "hour_start").select(
         PARTICIPANT,
-        bucket(F.unix_millis("hour_start"), HOUR_MS).alias("hour"),
+        bucket("unix_millis(hour_start)", HOUR_MS).alias("hour"),
         F.col("hourly_steps").alias("steps"),
     )
     hour, steps = F.col("hour"), F.col("steps")
     order = Window.partitionBy(PARTICIPANT, "block").orderBy(hour)
     change = F.when(hour - F.lag(hour).over(order) == 1, steps - F.lag(steps).over(order))
     profile = (
-        into_blocks(hours, hour, _BLOCK_HOURS, margin=1)
+        into_blocks(hours, "hour", _BLOCK_HOURS, margin=1)
         .withColumn("change", change)
         .where(~F.col("in_margin"))
         .groupBy(PARTICIPANT, F.pmod(hour, F.lit(24)).alias("hour_of_day"))
@@ -122,13 +122,12 @@ def heart_rate_cosinor(
     covariances determines it. Participants seen in fewer than ``min_hours`` hours of the day are
     left out.
     """
-    wall_ms = F.col("wall_ms")
-    angle = F.pmod(wall_ms, F.lit(DAY_MS)) * (math.tau / DAY_MS)
-    hours_seen = F.bit_count(F.bit_or(F.pow(2, hour_of(wall_ms)).cast("int")))
+    angle = F.pmod("wall_ms", F.lit(DAY_MS)) * (math.tau / DAY_MS)
+    hours_seen = F.bit_count(F.bit_or(F.pow(2, hour_of("wall_ms")).cast("int")))
     rate = F.col(sensor.measure)
     sums = (
         add_valid_zone(filter_plausible(timed(observations), sensor))
-        .withColumn("wall_ms", wall_clock_ms(F.col(TIME), F.col("valid_zone")))
+        .withColumn("wall_ms", wall_clock_ms(TIME, "valid_zone"))
         .withColumns({"c": F.cos(angle), "s": F.sin(angle)})
         .groupBy(PARTICIPANT)
     )

@@ -16,12 +16,12 @@ from pulsegrid.functions.numeric import as_flag
 from pulsegrid.functions.time import DAY_MS, bucket
 
 
-def into_blocks(rows: DataFrame, position: Column, width: int, margin: int) -> DataFrame:
+def into_blocks(rows: DataFrame, position: str, width: int, margin: int) -> DataFrame:
     """Add the ``block`` of each row, and copy rows within ``margin`` of a boundary across it.
 
     ``in_margin`` marks the copies. They give windows their context and are dropped afterwards.
     """
-    reached = F.sequence(bucket(position - margin, width), bucket(position + margin, width))
+    reached = F.sequence(*(bucket(f"{position} {side} {margin}", width) for side in "-+"))
     return rows.withColumn("block", F.explode(reached)).withColumn(
         "in_margin", F.col("block") != bucket(position, width)
     )

@@ -15,6 +15,7 @@ from pulsegrid.functions.flags import (
     runs,
 )
 from pulsegrid.functions.numeric import sum_or_zero
+from pulsegrid.functions.sql import derive, named
 from pulsegrid.functions.time import MINUTE_MS, minute_start, start_of
 from pulsegrid.operators.minutes import GRID_RULE, GridRule, pack_nights, unpack_nights
 from pulsegrid.operators.moments import moments, pool_moments
@@ -43,19 +44,17 @@ LABELS = (
 
 @dataclass(frozen=True)
 class SleepRule:
-    """The thresholds of sleep scoring, in the order in which they apply. Lengths are minutes."""
+    """The thresholds of sleep scoring, in the order in which they apply. Lengths are minutes.
 
-    max_zc: float | Column = 50
-    max_hr: float | Column = 70
+    Where text is allowed, it names a column that gives each night a threshold of its own.
+    """
+
+    max_zc: float | str = 50
+    max_hr: float | str = 70
     smooth_half_width: int = 2
     smooth_share: float = 0.6
     max_gap: int = 10
-    min_run: int | Column = 20
-
-    def is_restful(self, minute: Column) -> Column:
-        """Whether an observed minute is at night, still, and without a raised heart rate."""
-        calm = minute["hr"].isNull() | (minute["hr"] <= self.max_hr)
-        return minute["in_night"] & (minute["zc"] <= self.max_zc) & calm
+    min_run: int | str = 20
 
 
 SLEEP_RULE = SleepRule()
@@ -68,30 +67,30 @@ def score_nights(nights: DataFrame, rule: SleepRule = SLEEP_RULE) -> DataFrame:
     interruptions are bridged (``sleep_bridge``), and runs that are long enough are ``sleep``.
     Non-wear overrides it.
     """
-
-    def candidate(minute: Column, place: Column) -> Column:
-        worn = F.substring("wear", place + 1, 1) == "1"
-        return F.when(F.coalesce(rule.is_restful(minute), F.lit(False)) & worn, place)
-
-    def letter(worn: Column, asleep: Column) -> Column:
-        return F.left(assign_state(worn == "1", asleep == "1"), F.lit(1))
-
-    letters = F.array_join(F.zip_with(F.split("wear", ""), F.split("sleep", ""), letter), "")
-    smooth = rolling_majority(F.col("sleep_raw"), rule.smooth_half_width, rule.smooth_share)
-    sleepless = F.translate("wear", "01", NONWEAR[0] + WAKE[0])
+    candidates = f"""
+        array_compact(zip_with(observed, places, (minute, place) -> CASE
+            WHEN (minute.in_night AND minute.zc <= {rule.max_zc}) IS TRUE
+                AND (minute.hr <= {rule.max_hr}) IS NOT FALSE
+                AND substr(wear, place + 1, 1) = '1'
+            THEN place
+        END))"""
+    sleepless = f"translate(wear, '01', '{NONWEAR[0]}{WAKE[0]}')"
+    letter = f"if(letter = '{WAKE[0]}' AND asleep = '1', '{SLEEP[0]}', letter)"
+    letters = f"zip_with(split({sleepless}, ''), split(sleep, ''), (letter, asleep) -> {letter})"
+    smooth = rolling_majority("sleep_raw", rule.smooth_half_width, rule.smooth_share)
     return (
-        nights.withColumn("sleep_raw", F.array_compact(F.zip_with("observed", "places", candidate)))
-        .withColumn("sleep_raw", flags_at(F.col("sleep_raw"), F.lit(0), F.length("wear") - 1))
+        derive(nights, sleep_raw=candidates)
+        .withColumn("sleep_raw", flags_at("sleep_raw", "0", "length(wear) - 1"))
         .withColumn("sleep_smooth", smooth)
         .withColumn("sleep_bridge", bridge_gaps("sleep_smooth", rule.max_gap))
         .withColumn("sleep", keep_long_runs("sleep_bridge", rule.min_run))
-        .withColumn("states", F.when(F.col("sleep").contains("1"), letters).otherwise(sleepless))
+        .transform(derive, states=f"if(sleep LIKE '%1%', array_join({letters}, ''), {sleepless})")
     )
 
 
-def assign_state(wear: Column, sleep: Column) -> Column:
-    """A minute's state: non-wear before sleep, and sleep before wake."""
-    return F.when(~wear, NONWEAR).when(sleep, SLEEP).otherwise(WAKE)
+def assign_state(minutes: DataFrame) -> DataFrame:
+    """Add each minute's ``state``: non-wear before sleep, and sleep before wake."""
+    return derive(minutes, state=f"if(wear, if(sleep, '{SLEEP}', '{WAKE}'), '{NONWEAR}')")
 
 
 def worn_nights(
@@ -106,12 +105,8 @@ def numbered_nights(
 ) -> DataFrame:
     """All scored nights of a minute table, with what it takes to number periods across them."""
     nights = materialize(score_nights(pack_nights(minutes, grid), rule), "nights")
-    outlines = nights.select(
-        *NIGHT_KEY,
-        F.substring("states", 1, 1).alias("opens"),
-        F.substring("states", -1, 1).alias("closes"),
-        F.size(runs("states")).alias("n_runs"),
-    )
+    ends = named(opens="left(states, 1)", closes="right(states, 1)")
+    outlines = nights.select(*NIGHT_KEY, *ends, F.size(runs("states")).alias("n_runs"))
     return nights.join(runs_before(outlines, *NIGHT_KEY), list(NIGHT_KEY), "left")
 
 
@@ -124,13 +119,12 @@ def minute_states(nights: DataFrame, observed_only: bool = False) -> DataFrame:
     numbers = {
         "sleep_run": run_ids("sleep_bridge"),
         "sleep_run_length": run_lengths("sleep_bridge"),
+        "period": run_ids("states"),
     }
-    derived = {"state": assign_state(F.col("wear"), F.col("sleep"))}
+    minutes = assign_state(unpack_nights(nights, FLAGS, numbers, observed_only))
     if "runs_before" in nights.columns:
-        numbers["period_id"] = run_ids("states")
-        derived["period_id"] = F.col("runs_before") + F.col("period_id")
-    minutes = unpack_nights(nights, FLAGS, numbers, observed_only)
-    return minutes.withColumns(derived).drop("states", "runs_before", "in_night")
+        minutes = derive(minutes, period_id="runs_before + period")
+    return minutes.drop("states", "runs_before", "period", "in_night")
 
 
 def sleep_wake_only(table: DataFrame) -> DataFrame:
@@ -139,35 +133,37 @@ def sleep_wake_only(table: DataFrame) -> DataFrame:
 
 
 def _minute_statistics() -> list[Column]:
-    return [
-        F.count_if("wear").alias("wear_minutes"),
-        F.avg("hr").alias("hr_mean"),
-        F.stddev("hr").alias("hr_sd"),
-        F.avg("zc").alias("zc_mean"),
-        F.stddev("zc").alias("zc_sd"),
-        sum_or_zero("steps").alias("steps_sum"),
-    ]
+    return named(
+        wear_minutes="count_if(wear)",
+        hr_mean="avg(hr)",
+        hr_sd="stddev(hr)",
+        zc_mean="avg(zc)",
+        zc_sd="stddev(zc)",
+        steps_sum="coalesce(sum(steps), 0)",
+    )
 
 
 def period_summary(states: DataFrame) -> DataFrame:
     """One row per period of `minute_states`, non-wear included. Its end is exclusive."""
+    extent = named(
+        duration_min="double(count(*))",
+        monitoring_date="min(monitoring_date)",
+        n_minutes="count(*)",
+    )
     return states.groupBy(PARTICIPANT, "period_id", "state").agg(
-        minute_start(F.min("minute")).alias("period_start"),
-        minute_start(F.max("minute") + 1).alias("period_end"),
-        F.count("*").cast("double").alias("duration_min"),
-        F.min("monitoring_date").alias("monitoring_date"),
-        F.count("*").alias("n_minutes"),
+        minute_start("min(minute)").alias("period_start"),
+        minute_start("max(minute) + 1").alias("period_end"),
+        *extent,
         *_minute_statistics(),
     )
 
 
 def daily_state_summary(nights: DataFrame) -> DataFrame:
     """Sleep and wake time of each scored night, every minute weighing the same."""
-    minutes = unpack_nights(nights, ["wear", "sleep"])
     return (
-        sleep_wake_only(minutes.withColumn("state", assign_state(F.col("wear"), F.col("sleep"))))
+        sleep_wake_only(assign_state(unpack_nights(nights, ["wear", "sleep"])))
         .groupBy(*NIGHT_KEY, "state")
-        .agg(F.count("*").alias("total_minutes"), *_minute_statistics())
+        .agg(*named(total_minutes="count(*)"), *_minute_statistics())
     )
 
 

@@ -6,6 +6,7 @@ running the same steps again gives the same tables.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pulsegrid.functions.frames import next_present, previous_present
 from pulsegrid.functions.time import MINUTE_MS, date_of
 from pulsegrid.operators.clean import coerce_readings, drop_missing, timed
 from pulsegrid.operators.combine import among, join_on, not_among, stack
+from pulsegrid.operators.daily import daily_features
 from pulsegrid.operators.dedupe import first_copies, split_crowded
 from pulsegrid.operators.downloads import merge_outcomes
 from pulsegrid.operators.minutes import GRID_RULE, minute_table
@@ -34,8 +36,8 @@ from pulsegrid.schema import (
     TIME,
     WEAR_MINUTES,
 )
-from pulsegrid.sensors import BEATS, Sensor
-from pulsegrid.session import materialize
+from pulsegrid.sensors import BEATS, SENSORS, Sensor, Sensors
+from pulsegrid.session import concurrently, materialize
 from pulsegrid.sources.store import Store, by_hash, by_week
 
 
@@ -67,6 +69,20 @@ def record_end_store(spark: SparkSession, folder: str) -> Store:
     return Store(spark, f"{folder}/record_ends", (PARTICIPANT, TIME), F.lit(0))
 
 
+def apply_download(download: DataFrame, folder: str, sensors: Sensors = SENSORS) -> None:
+    """The weekly job: update the observations, main daily table and periods stored in a folder."""
+    spark = download.sparkSession
+    observations = observation_store(spark, folder)
+    days, periods = daily_store(spark, folder), period_store(spark, folder)
+    summarise = partial(daily_features, sensors=sensors)
+    merge_download(observations, download)
+    concurrently(
+        spark,
+        lambda: refresh_days(days, observations, download, summarise, sensors.beats),
+        lambda: refresh_periods(periods, observations, download),
+    )
+
+
 def merge_download(observations: Store, download: DataFrame) -> None:
     """Upsert a download's readings, rewriting only the weeks that they fall in.
 
@@ -174,8 +190,8 @@ def refresh_nights(nights: Store, ends: Store, observations: Store, download: Da
     new_ends = _record_ends(stack([old_ends, arrived]))
     reach_ms = GRID_RULE.wear_half_width * MINUTE_MS
     reached = F.array(
-        GRID_RULE.monitoring_date(F.col(TIME) - reach_ms),
-        GRID_RULE.monitoring_date(F.col(TIME) + reach_ms),
+        GRID_RULE.monitoring_date(f"{TIME} - {reach_ms}"),
+        GRID_RULE.monitoring_date(f"{TIME} + {reach_ms}"),
     )
     affected = materialize(
         stack([arrived, not_among(old_ends, new_ends)])

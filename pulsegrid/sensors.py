@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.sql import literal
 from pulsegrid.schema import DATA_TYPE
 
 DEFAULT_PREFIX = "wearable-"
@@ -22,15 +23,15 @@ class Sensor:
 
     def recorded(self) -> Column:
         """Whether the row comes from this sensor."""
-        return F.col(DATA_TYPE) == self.data_type
+        return F.expr(f"{DATA_TYPE} = {literal(self.data_type)}")
 
     def value(self) -> Column:
         """The row's measure if it comes from this sensor, else null."""
-        return F.when(self.recorded(), F.col(self.measure))
+        return F.expr(f"if({DATA_TYPE} = {literal(self.data_type)}, {self.measure}, NULL)")
 
     def plausible(self) -> Column:
         """Whether the row's measure lies within the limits; null if it is missing."""
-        return F.col(self.measure).between(self.low, self.high)
+        return F.expr(f"{self.measure} BETWEEN {literal(self.low)} AND {literal(self.high)}")
 
 
 STEPS = Sensor("wearable-device-step", "steps")

@@ -19,6 +19,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job generates more classes than the default cache holds; a stream would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column takes longer than planning a short job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

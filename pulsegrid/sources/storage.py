@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,7 +19,7 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.uri}/{name}")
 
-    @property
+    @cached_property
     def uri(self) -> str:
         """The absolute path with its scheme, not percent-encoded."""
         return self._files.makeQualified(self._path).toString()

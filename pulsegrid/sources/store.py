@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsegrid.errors import UnusableInputError
-from pulsegrid.functions.time import bucket
 from pulsegrid.operators.combine import not_among, stack
 from pulsegrid.sources.storage import Journal, Location
 
@@ -26,7 +25,7 @@ _PART = "store_part"
 
 def by_week(date: Column) -> Column:
     """A partitioning by week, with a partition of its own for null dates."""
-    week = F.pmod(bucket(F.unix_date(date), 7), F.lit(_WEEK_PARTITIONS))
+    week = F.pmod(F.floor(F.unix_date(date) / 7), F.lit(_WEEK_PARTITIONS))
     return F.coalesce(week, F.lit(_UNDATED))
 
 

@@ -1,11 +1,14 @@
 """Comparing Spark results with DuckDB results, or with each other, in any row order."""
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -50,3 +53,15 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         pd.testing.assert_series_equal(
             actual[name], expected[name], check_exact=not closeness, obj=name, **closeness
         )
+
+
+def run_ahead(request: pytest.FixtureRequest, run: Callable[..., object]) -> Iterator[dict]:
+    """For a fixture: call ``run`` with the parameters of each selected test that uses it.
+
+    Small jobs leave most cores idle, so several run at once. Yields their futures by parameters.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = dict.fromkeys(tuple(item.callspec.params.values()) for item in users)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
