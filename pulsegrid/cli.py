@@ -14,13 +14,13 @@ from pulsegrid.sensors import DEFAULT_PREFIX, Sensors
 from pulsegrid.session import build_session, materialize
 from pulsegrid.sources.export_tree import ExportTree
 from pulsegrid.sources.exports import read_exports
-from pulsegrid.sources.tables import read_table, write_table
+from pulsegrid.sources.tables import CLEAN_TABLE, read_table, write_table
 from pulsegrid.streaming.exports import LiveExports
 
 _FOLDERS = {
     "raw": "root of the export tree, with one folder per download",
-    "processed": "folder of the stacked and clean tables",
-    "per-sensor": "folder of the per-sensor datasets",
+    "processed": "folder of the stacked table and its quality tables",
+    "per-sensor": "folder of the clean table, with one dataset per sensor",
     "daily": "folder of the daily tables",
     "store": "folder of the updatable tables",
     "data": "folder of the study's Parquet tables",
@@ -36,7 +36,7 @@ def _prepare(options: argparse.Namespace) -> None:
 
 def _sleep(options: argparse.Namespace) -> None:
     """Score sleep, wake and non-wear in the prepared observations."""
-    observations = read_table(build_session(), options.processed, "clean_observations")
+    observations = read_table(build_session(), options.per_sensor, CLEAN_TABLE)
     write_sleep_tables(observations, options.out)
 
 
@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
 
     prepare = command("prepare", _prepare, "raw", "processed", "per-sensor", "daily")
     prepare.add_argument("--clock", choices=["utc", "local"], default="utc", help="of the days")
-    command("sleep", _sleep, "processed", "out")
+    command("sleep", _sleep, "per-sensor", "out")
     command("update", _update, "raw", "store")
     command("resume", _resume, "data", "out")
     watch = command("watch", _watch, "raw", "out")

@@ -14,7 +14,8 @@ def finite(value: str) -> Column:
 
 def parse_decimal(text: str) -> Column:
     """The finite number that the text spells, or null."""
-    return finite(f"if({text} RLIKE r'{_DECIMAL}', try_cast({text} AS double), NULL)")
+    number = f"if({text} RLIKE r'{_DECIMAL}', try_cast({text} AS double), NULL)"
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
 def as_flag(condition: Column) -> Column:

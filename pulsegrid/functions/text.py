@@ -26,7 +26,7 @@ def strip(text: str) -> Column:
 
 def has_content(line: str) -> Column:
     """Whether a line holds more than spaces and tabs."""
-    return F.expr(f"btrim({line}, {_PADDING}) <> ''")
+    return F.expr(f"trim(LEADING {_PADDING} FROM {line}) <> ''")
 
 
 def split_lines(text: str, limit: int = -1) -> Column:
@@ -36,15 +36,17 @@ def split_lines(text: str, limit: int = -1) -> Column:
 
 def split_fields(line: str) -> Column:
     """The comma-separated fields of a line, unquoted and trimmed, however many there are."""
-    field = f"btrim(raw, {_PADDING})"
-    unquoted = f"""btrim(replace(substr({field}, 2, length({field}) - 2), '""', '"'), {_PADDING})"""
+    unpad = f"field -> btrim(field, {_PADDING})"
+    inner = f"""btrim(replace(substr(field, 2, length(field) - 2), '""', '"'), {_PADDING})"""
     return F.expr(f"""
-        CASE WHEN contains({line}, '"')
-            THEN transform(
-                regexp_extract_all({line} || ',', r'{_FIELD}'),
-                raw -> if({field} LIKE '"%"', {unquoted}, {field})
+        CASE
+            WHEN contains({line}, '"') THEN transform(
+                transform(regexp_extract_all({line} || ',', r'{_FIELD}'), {unpad}),
+                field -> if(field LIKE '"%"', {inner}, field)
             )
-            ELSE transform(split({line}, ','), raw -> {field})
+            WHEN contains({line}, ' ') OR contains({line}, '\\t')
+                THEN transform(split({line}, ','), {unpad})
+            ELSE split({line}, ',')
         END""")
 
 

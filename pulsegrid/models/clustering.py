@@ -1,5 +1,6 @@
 """Typical days: participant-days grouped by when in the day their steps were taken."""
 
+import json
 import math
 from functools import partial
 
@@ -45,10 +46,8 @@ def cluster_day_profiles(
 ) -> DataFrame:
     """Add each day's k-means ``cluster``, and its ``distance`` from that cluster's mean profile."""
     days = materialize(profiles, "profiles")
-    distances = F.transform(
-        F.lit(_centres(days, clusters, restarts, seed)).cast("array<array<double>>"),
-        lambda centre: _distance(centre),
-    )
+    centres = json.dumps(_centres(days, clusters, restarts, seed))
+    distances = F.transform(F.from_json(F.lit(centres), "array<array<double>>"), _distance)
     nearest = F.array_position("distances", F.array_min("distances")) - 1
     assigned = days.withColumn("distances", distances).withColumn("cluster", nearest.cast("int"))
     means = assigned.groupBy("cluster").agg(

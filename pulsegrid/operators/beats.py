@@ -16,7 +16,7 @@ from pulsegrid.operators.clean import (
 )
 from pulsegrid.operators.dedupe import day_series
 from pulsegrid.operators.sequences import into_blocks
-from pulsegrid.schema import DAY_KEY, PARTICIPANT, TIME, WEAR_MINUTES, WEAR_PERCENT
+from pulsegrid.schema import DAY_KEY, PARTICIPANT, SERIES_KEY, TIME, WEAR_MINUTES, WEAR_PERCENT
 from pulsegrid.sensors import BEATS, SENSORS, Sensor, Sensors
 
 WEAR_CAP_MINUTES = 5
@@ -58,6 +58,33 @@ def _hrv_statistics(large_diff_ms: float) -> dict[str, str]:
     }
 
 
+def gap_to_next(observations: DataFrame) -> DataFrame:
+    """Add ``gap_ms``: the time to the participant's next row of that data type, across days."""
+    rows = add_utc_date(observations)
+    day = ["date_utc", *SERIES_KEY]
+    following = F.lead(F.min(TIME)).over(Window.partitionBy(*SERIES_KEY).orderBy("date_utc"))
+    next_days = rows.groupBy(*day).agg(following.alias("_next_day_ms"))
+    within_days = rows.withColumn("_next_ms", F.lead(TIME).over(day_series()))
+    return (
+        within_days.join(next_days, day, "left")
+        .transform(derive, gap_ms=f"coalesce(_next_ms, _next_day_ms) - {TIME}")
+        .select(*observations.columns, "gap_ms")
+    )
+
+
+def beat_wear_credits(
+    observations: DataFrame, sensor: Sensor = BEATS, cap_minutes: float = WEAR_CAP_MINUTES
+) -> DataFrame:
+    """Each beat row with the gap that follows it and the wear it earns in `daily_adherence`."""
+    earned = wear_credit("nvl2(bbi, gap_ms, NULL)", cap_minutes)
+    return gap_to_next(recorded_by(observations, sensor)).select(
+        PARTICIPANT,
+        TIME,
+        *named(worn="bbi IS NOT NULL", gap_min=f"gap_ms / {MINUTE_MS}"),
+        (earned / MINUTE_MS).alias("wear_min"),
+    )
+
+
 def daily_adherence(
     observations: DataFrame,
     clock: Clock = "utc",

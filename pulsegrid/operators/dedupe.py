@@ -15,6 +15,8 @@ from pulsegrid.session import materialize, shuffle_partitions
 
 # Days of up to this many rows are never worth treating apart.
 _ALWAYS_ORDINARY_ROWS = 20_000
+# Stands beyond the ends of a window, where null would pass for an unreadable time.
+_NEVER_A_TIME = -(1 << 62)
 
 
 def first_copies(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -47,8 +49,7 @@ def day_series(date: str = "date_utc") -> WindowSpec:
 
 def is_first_of_its_time(order: WindowSpec) -> Column:
     """Whether no earlier row of the window has the same time."""
-    never_a_time = -(1 << 62)
-    return ~F.equal_null(F.lag(TIME, 1, never_a_time).over(order), TIME)
+    return ~F.equal_null(F.lag(TIME, 1, _NEVER_A_TIME).over(order), TIME)
 
 
 def split_crowded(readings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -77,10 +78,21 @@ def first_copies_by_day(readings: DataFrame) -> DataFrame:
     Crowded days take the way of `first_copies` instead.
     """
     ordinary, crowded = split_crowded(readings.withColumn("date_utc", date_of(TIME)))
-    kept = (
-        ordinary.repartition("date_utc", PARTICIPANT)
-        .withColumn("_is_first", is_first_of_its_time(day_series().orderBy(TIME, *LOAD_ORDER)))
-        .where("_is_first")
-        .drop("_is_first")
-    )
+    kept = _keep_by_day(ordinary, is_first_of_its_time(day_series().orderBy(TIME, *LOAD_ORDER)))
     return kept if crowded is None else kept.unionByName(first_copies(crowded))
+
+
+def without_singles(readings: DataFrame) -> DataFrame:
+    """All copies of every repeated reading, with ``date_utc``, and partitioned by participant-day.
+
+    Most readings occur once and are dropped. Those of crowded days are passed on unexamined.
+    """
+    ordinary, crowded = split_crowded(readings.withColumn("date_utc", date_of(TIME)))
+    has_next = F.equal_null(F.lead(TIME, 1, _NEVER_A_TIME).over(day_series()), TIME)
+    repeated = _keep_by_day(ordinary, has_next | ~is_first_of_its_time(day_series()))
+    return repeated if crowded is None else repeated.unionByName(crowded)
+
+
+def _keep_by_day(readings: DataFrame, condition: Column) -> DataFrame:
+    by_day = readings.repartition("date_utc", PARTICIPANT)
+    return by_day.withColumn("_keep", condition).where("_keep").drop("_keep")

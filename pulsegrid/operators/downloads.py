@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.numeric import count_distinct_with_null
-from pulsegrid.functions.time import HOUR_MS
+from pulsegrid.functions.sql import named
+from pulsegrid.functions.time import HOUR_MS, bucket
 from pulsegrid.operators.clean import timed
-from pulsegrid.operators.combine import among, join_on
-from pulsegrid.operators.dedupe import first_copies
+from pulsegrid.operators.dedupe import first_copies, without_singles
 from pulsegrid.operators.ordering import add_rank, exact_quantiles
-from pulsegrid.operators.quality import repeated_keys
-from pulsegrid.schema import LOAD_ORDER, MEASURES, PARTICIPANT, READING_KEY, SERIES_KEY, TIME
+from pulsegrid.schema import MEASURES, PARTICIPANT, READING_KEY, SERIES_KEY, TIME
 from pulsegrid.session import materialize
 
+_HOUR_MICROS = HOUR_MS * 1000
+
 
 def dedupe_audit(readings: DataFrame) -> DataFrame:
     """Rows before and after removing repeats, per participant and data type."""
@@ -31,16 +32,21 @@ def dedupe_audit(readings: DataFrame) -> DataFrame:
 
 def duplicate_keys(readings: DataFrame) -> DataFrame:
     """The readings that occur more than once. Above one version, the choice of copy matters."""
-    repeated = repeated_keys(readings, READING_KEY).select(*READING_KEY)
+    reading = [TIME, *SERIES_KEY, "date_utc"]
+    summary = named(
+        n_rows="sum(n_rows)",
+        n_downloads="bigint(size(array_distinct(flatten(collect_set(batches)))))",
+        n_versions="count(*)",
+        kept_batch="min(array_min(batches))",
+    )
     return (
-        among(readings, repeated)
-        .groupBy(*READING_KEY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("batch_folder").alias("n_downloads"),
-            F.count_distinct(F.struct(*MEASURES)).alias("n_versions"),
-            F.min("batch_folder").alias("kept_batch"),
-        )
+        without_singles(readings)
+        .groupBy(*reading, *MEASURES)
+        .agg(*named(n_rows="count(*)", batches="collect_set(batch_folder)"))
+        .groupBy(*reading)
+        .agg(*summary)
+        .where("n_rows > 1")
+        .select(*READING_KEY, "n_rows", "n_downloads", "n_versions", "kept_batch")
     )
 
 
@@ -50,11 +56,11 @@ def download_overlap(readings: DataFrame) -> DataFrame:
     A reading is reduced to its pattern: the downloads that hold it, and which of them agree. Whole
     files share a pattern, so pairs are formed from counted patterns and never from readings.
     """
-    versions = first_copies(timed(readings), within=["batch_folder"])
+    versions = first_copies(without_singles(timed(readings)), within=["date_utc", "batch_folder"])
     version = F.struct("batch_folder", F.struct(*MEASURES).alias("measures"))
     measures = F.col("versions.measures")
     patterns = (
-        versions.groupBy(TIME, *SERIES_KEY)
+        versions.groupBy(TIME, *SERIES_KEY, "date_utc")
         .agg(F.sort_array(F.collect_list(version)).alias("versions"))
         .where(F.size("versions") > 1)
         .groupBy(
@@ -102,13 +108,15 @@ def download_lateness(readings: DataFrame, downloads: DataFrame) -> DataFrame:
             F.min("micros").alias("oldest"),
         )
     )
+    hour = bucket("micros", _HOUR_MICROS)
+    medians = exact_quantiles(arrivals, ["turn"], "micros", {"median": 0.5}, ranges=hour)
 
     def hours_since(micros: str) -> Column:
-        return (due - F.col(micros)) / (HOUR_MS * 1000)
+        return (due - F.col(micros)) / _HOUR_MICROS
 
     return (
         turns.join(totals, "turn", "left")
-        .join(exact_quantiles(arrivals, ["turn"], "micros", {"median": 0.5}), "turn", "left")
+        .join(medians, "turn", "left")
         .fillna(0, ["n_arrived", "n_late"])
         .select(
             "batch_folder",
@@ -119,20 +127,3 @@ def download_lateness(readings: DataFrame, downloads: DataFrame) -> DataFrame:
             hours_since("oldest").alias("max_lag_hours"),
         )
     )
-
-
-def merge_outcomes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """What merging does with the key of each arriving observation.
-
-    The ``outcome`` is 'inserted' for a new key, 'replaced' if the arrival comes earlier in load
-    order than the stored row, and 'kept' if the stored row stays.
-    """
-    place = F.struct(*LOAD_ORDER)
-    known = stored.select(*READING_KEY, place.alias("stored_place"))
-    outcome = (
-        F.when(F.col("stored_place").isNull(), "inserted")
-        .when(place < F.col("stored_place"), "replaced")
-        .otherwise("kept")
-    )
-    compared = join_on(arrivals, known, READING_KEY, "left")
-    return compared.select(*READING_KEY, outcome.alias("outcome"))

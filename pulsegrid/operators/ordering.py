@@ -44,19 +44,25 @@ def rank_by_count(table: DataFrame, count: str, key: str) -> DataFrame:
 
 
 def exact_quantiles(
-    table: DataFrame, keys: Sequence[str], value: str, probabilities: Mapping[str, float]
+    table: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probabilities: Mapping[str, float],
+    ranges: Column | None = None,
 ) -> DataFrame:
     """One row per group with values, and one linearly interpolated quantile per named probability.
 
     Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here they are
-    counted and spread over ranges; the ranges' sizes show which of them hold a wanted rank, and
-    only those are sorted. Keys must not be null.
+    cut into ranges; the ranges' sizes show which of them hold a wanted rank, and only those are
+    sorted. If the values have natural ``ranges``, such as the hours of times, pass their ascending
+    number: the table is then read twice but not shuffled. Keys must not be null.
     """
-    counts = table.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    ranges = materialize(
-        counts.repartitionByRange(*keys, value).withColumn("range", F.spark_partition_id()),
-        "quantiles",
-    )
+    present = table.where(F.isnotnull(value))
+    if ranges is None:
+        spread = present.groupBy(*keys, value).count().repartitionByRange(*keys, value)
+        counts = materialize(spread.withColumn("range", F.spark_partition_id()), "quantiles")
+    else:
+        counts = present.withColumns({"range": ranges, "count": F.lit(1)})
     positions = {name: (F.col("n_values") - 1) * p for name, p in probabilities.items()}
     ranks = [side(position) for position in positions.values() for side in (F.floor, F.ceil)]
 
@@ -73,7 +79,7 @@ def exact_quantiles(
         return lower + (upper - lower) * F.max(position - F.floor(position))
 
     wanted = (
-        ranges.groupBy(*keys, "range")
+        counts.groupBy(*keys, "range")
         .agg(F.sum("count").alias("count"))
         .withColumns(
             {
@@ -85,7 +91,9 @@ def exact_quantiles(
         .drop("count")
     )
     return (
-        ranges.join(wanted, [*keys, "range"])
+        counts.join(materialize(wanted, "wanted-ranges"), [*keys, "range"])
+        .groupBy(*wanted.columns, value)
+        .agg(F.sum("count").alias("count"))
         .withColumn("n_below", F.col("n_below") + counted_before([*keys, "range"], value))
         .groupBy(*keys)
         .agg(*(quantile(position).alias(name) for name, position in positions.items()))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.numeric import count_distinct_with_null, percent, sum_or_zero
+from pulsegrid.functions.sql import named
 from pulsegrid.operators.clean import drop_missing
 from pulsegrid.operators.combine import stack
 from pulsegrid.operators.ordering import exact_quantiles, rank_by_count
@@ -167,17 +168,17 @@ def histogram(values: DataFrame, bins: int) -> DataFrame:
     """Count each ``variable``'s ``value`` in equal bins, empty ones included.
 
     The first bin is centred on the minimum and the last on the maximum; bins are closed on the
-    right. A constant variable has one bin. The values are read twice.
+    right. A constant variable has one bin. The values are read more than once.
     """
-    if bins < 2:
-        raise ValueError("A histogram needs at least two bins")
     present = drop_missing(values, "value")
-    # One row per variable, and variables are column names: this table does not grow with the data.
-    scales = present.groupBy("variable").agg(
-        F.min("value").alias("low"), ((F.max("value") - F.min("value")) / (bins - 1)).alias("width")
+    scale = named(
+        low="min(value)" if bins > 1 else "(min(value) + max(value)) / 2",
+        width=f"(max(value) - min(value)) / {max(bins - 1, 1)}",
     )
+    # One row per variable, and variables are column names: this table does not grow with the data.
+    scales = present.groupBy("variable").agg(*scale)
     low, width, index = F.col("low"), F.col("width"), F.col("bin")
-    own_bin = F.when(width > 0, F.ceil((F.col("value") - low) / width - 0.5)).otherwise(0)
+    own_bin = F.greatest(F.ceil(F.try_divide(F.col("value") - low, width) - 0.5), F.lit(0))
     counts = (
         present.join(F.broadcast(scales), "variable")
         .groupBy("variable", own_bin.cast("int").alias("bin"))

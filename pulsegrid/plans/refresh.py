@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.frames import next_present, previous_present
 from pulsegrid.functions.time import MINUTE_MS, date_of
 from pulsegrid.operators.clean import coerce_readings, drop_missing, timed
-from pulsegrid.operators.combine import among, join_on, not_among, stack
+from pulsegrid.operators.combine import among, not_among, stack
 from pulsegrid.operators.daily import daily_features
 from pulsegrid.operators.dedupe import first_copies, split_crowded
-from pulsegrid.operators.downloads import merge_outcomes
 from pulsegrid.operators.minutes import GRID_RULE, minute_table
 from pulsegrid.operators.sleep import (
     daily_state_summary,
@@ -32,7 +31,6 @@ from pulsegrid.schema import (
     LOAD_ORDER,
     NIGHT_KEY,
     PARTICIPANT,
-    READING_KEY,
     TIME,
     WEAR_MINUTES,
 )
@@ -95,16 +93,6 @@ def merge_download(observations: Store, download: DataFrame) -> None:
     observations.upsert(arrivals, prefer=LOAD_ORDER, partitions=weeks)
 
 
-def merge_with_outcomes(observations: Store, download: DataFrame) -> DataFrame:
-    """`merge_download` into an existing store, and return it with each row's ``outcome``."""
-    readings = coerce_readings(download)
-    before = observations.read(observations.partitions_of(readings))
-    merge_download(observations, download)
-    outcomes = merge_outcomes(before, first_copies(readings))
-    merged = join_on(observations.read(), outcomes, READING_KEY, "left")
-    return merged.fillna({"outcome": "untouched"})
-
-
 def refresh_days(
     daily: Store,
     observations: Store,

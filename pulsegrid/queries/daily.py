@@ -1,4 +1,4 @@
-"""Queries for the daily tables, and for the hourly and five-minute tables beneath them."""
+"""Queries for the daily tables, and for the finer tables beneath them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +80,11 @@ def daily_bbi_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_bbi_check(observations_in(spark, data_dir))
 
 
+def beat_wear_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wear that each beat row earns, for tracing a surprising daily wear time."""
+    return beats.beat_wear_credits(observations_in(spark, data_dir))
+
+
 def hourly_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps per observed hour, with the active hours flagged."""
     return daily.hourly_steps(observations_in(spark, data_dir))

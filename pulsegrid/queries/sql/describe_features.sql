@@ -4,7 +4,8 @@ described AS (
     SELECT feature, count(value) AS n_present, min(value) AS min, quantile_cont(value, 0.25) AS q1,
         median(value) AS median, avg(value) AS mean, quantile_cont(value, 0.75) AS q3,
         max(value) AS max
-    FROM features
+    FROM (SELECT column_name AS feature FROM (DESCRIBE days))
+    LEFT JOIN features USING (feature)
     GROUP BY ALL
 )
 SELECT feature, n_present,

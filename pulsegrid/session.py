@@ -2,9 +2,10 @@
 
 import sys
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -14,6 +15,8 @@ from pulsegrid.sources.storage import Location
 
 T = TypeVar("T")
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,10 +41,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """Make a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = Location(spark, _checkpoint_root(spark)) / f"{name}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.uri
+    """Make a new folder below ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
+    folder, remove = Location(spark, _checkpoint_root(spark)).make_temporary_folder(name)
+    if (scope := _scratch_scope.get()) is not None:
+        scope.callback(remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders made within the block. Its results must be stored by then."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -70,7 +85,9 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in running]
 
 

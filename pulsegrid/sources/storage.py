@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 from typing import Any
 
@@ -34,12 +35,20 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, for the lifetime of the application."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+    def make_temporary_folder(self, name: str) -> tuple[str, Callable[[], None]]:
+        """Create a new folder in this one, which is removed when the application ends.
+
+        Returns its path, and a function that removes it sooner.
+        """
+        made = self / f"{name}-{uuid.uuid4().hex}"
+        self._files.mkdirs(made._path)
+        self._files.deleteOnExit(made._path)
+
+        def remove() -> None:
+            self._files.cancelDeleteOnExit(made._path)
+            self._files.delete(made._path, True)
+
+        return made.uri, remove
 
     def read_json(self) -> Any:
         """The content of a small JSON file."""
@@ -66,11 +75,16 @@ class Journal:
 
     def __init__(self, folder: Location):
         self._folder = folder
+        records = [name for name in folder.names() if name.endswith(".json")]
+        self._last_seen = int(records[-1].removesuffix(".json")) if records else 0
 
     def last_number(self) -> int:
         """The number of the last record; 0 if there is none."""
-        records = [name for name in self._folder.names() if name.endswith(".json")]
-        return int(records[-1].removesuffix(".json")) if records else 0
+        number = self._last_seen
+        while self._record(number + 1).exists():
+            number += 1
+        self._last_seen = number
+        return number
 
     def read(self, number: int) -> Any:
         """The record with this number."""

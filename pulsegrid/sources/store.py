@@ -6,7 +6,8 @@ Nothing is deleted or overwritten. A store has one writer at a time.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsegrid.errors import UnusableInputError
+from pulsegrid.functions.sql import derive
 from pulsegrid.operators.combine import not_among, stack
 from pulsegrid.sources.storage import Journal, Location
 
@@ -21,6 +23,23 @@ from pulsegrid.sources.storage import Journal, Location
 _WEEK_PARTITIONS = 522
 _UNDATED = -1
 _PART = "store_part"
+_OUTCOME = """
+    CASE WHEN _contested THEN if(_is_new, 'replaced', 'kept')
+        ELSE if(_is_new, 'inserted', 'untouched')
+    END"""
+
+
+@dataclass
+class _Record:
+    """One version of a store: where each partition lies, and which ones that version wrote."""
+
+    schema: dict[str, Any] | None = None
+    folders: dict[int, str] = field(default_factory=dict)
+    written: Sequence[int] = ()
+    batch_id: int | None = None
+
+    def __post_init__(self) -> None:
+        self.folders = {int(part): folder for part, folder in self.folders.items()}
 
 
 def by_week(date: Column) -> Column:
@@ -53,7 +72,7 @@ class Store:
 
     def last_batch(self) -> int | None:
         """The ``batch_id`` that was given with the latest update."""
-        return self._latest()[1]["batch_id"]
+        return self._record(self._journal.last_number()).batch_id
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions in which these rows, or keys, belong."""
@@ -61,19 +80,21 @@ class Store:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table or some of its partitions, as of now. Later updates do not show in it."""
-        version, record = self._latest()
-        data = self._data.uri
-        if not version:
-            raise UnusableInputError(f"Nothing has been stored in {data} yet")
-        paths = [
-            f"{data}/{folder}/{_PART}={part}"
-            for part, folder in record["folders"].items()
-            if partitions is None or int(part) in partitions
-        ]
-        schema = StructType.fromJson(record["schema"])
-        if paths:
-            return self._spark.read.schema(schema).parquet(*paths)
-        return self._spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        record = self._existing()
+        wanted = [part for part in record.folders if partitions is None or part in partitions]
+        return self._scan(record, wanted, StructType.fromJson(record.schema))
+
+    def read_with_outcomes(self) -> DataFrame:
+        """The table after an `upsert`, with the ``outcome`` that it had for each key.
+
+        That is 'inserted' for a new key, 'replaced' if a new row displaced the stored one, 'kept'
+        if new rows lost to it, and 'untouched' if there were none.
+        """
+        record = self._existing()
+        schema = StructType.fromJson(record.schema)
+        others = self._scan(record, record.folders.keys() - record.written, schema)
+        written = self._scan(record, record.written, schema.add("outcome", "string"))
+        return written.unionByName(others.withColumn("outcome", F.lit("untouched")))
 
     def rewrite(
         self, rows: DataFrame, partitions: Collection[int] = (), batch_id: int | None = None
@@ -105,20 +126,23 @@ class Store:
             candidates.insert(0, stored.withColumn("_is_new", F.lit(False)))
         precedence = [*prefer, F.asc("_is_new")] if prefer else [F.desc("_is_new")]
         rivals = Window.partitionBy(_PART, *self._key).orderBy(*precedence)
+        everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        contested = F.min("_is_new").over(everyone) < F.max("_is_new").over(everyone)
         # One shuffle by key range both brings rivals together and lays out the files.
         winners = (
             stack(candidates)
             .withColumn(_PART, self._partition)
             .repartitionByRange(_PART, *self._key)
-            .withColumn("_rank", F.row_number().over(rivals))
-            .where(F.col("_rank") == 1)
-            .drop("_rank", "_is_new")
+            .withColumns({"_rank": F.row_number().over(rivals), "_contested": contested})
+            .where("_rank = 1")
+            .transform(derive, outcome=_OUTCOME)
+            .drop("_rank", "_is_new", "_contested")
         )
         self._commit(winners, (), None)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses, for clearing out while no job is running."""
-        current = self._latest()[1]["folders"]
+        current = self._existing().folders
         return [
             f"{self._data.uri}/{folder}/{_PART}={part}"
             for folder in self._data.names()
@@ -126,26 +150,34 @@ class Store:
             if current.get(part) != folder
         ]
 
-    def _latest(self) -> tuple[int, dict[str, Any]]:
+    def _record(self, version: int) -> _Record:
+        return _Record(**self._journal.read(version)) if version else _Record()
+
+    def _existing(self) -> _Record:
         version = self._journal.last_number()
         if not version:
-            return 0, {"folders": {}, "batch_id": None}
-        return version, self._journal.read(version)
+            raise UnusableInputError(f"Nothing has been stored in {self._data.uri} yet")
+        return self._record(version)
 
-    def _parts_in(self, folder: str) -> list[str]:
+    def _scan(self, record: _Record, partitions: Iterable[int], schema: StructType) -> DataFrame:
+        paths = [f"{self._data.uri}/{record.folders[part]}/{_PART}={part}" for part in partitions]
+        if paths:
+            return self._spark.read.schema(schema).parquet(*paths)
+        return self._spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+    def _parts_in(self, folder: str) -> list[int]:
         names = (name.partition("=") for name in (self._data / folder).names())
-        return [value for column, _, value in names if column == _PART]
+        return [int(value) for column, _, value in names if column == _PART]
 
     def _commit(self, placed: DataFrame, emptied: Collection[int], batch_id: int | None) -> None:
-        version, record = self._latest()
+        version = self._journal.last_number()
         folder = f"{version + 1}-{uuid.uuid4().hex}"
         placed.sortWithinPartitions(_PART, *self._key).write.parquet(
             f"{self._data.uri}/{folder}", partitionBy=_PART
         )
-        kept = {part: old for part, old in record["folders"].items() if int(part) not in emptied}
-        update = {
-            "schema": placed.drop(_PART).schema.jsonValue(),
-            "folders": kept | dict.fromkeys(self._parts_in(folder), folder),
-            "batch_id": batch_id,
-        }
-        self._journal.write(version + 1, update)
+        written = self._parts_in(folder)
+        before = self._record(version).folders
+        kept = {part: before[part] for part in before if part not in emptied}
+        schema = placed.drop(_PART, "outcome").schema.jsonValue()
+        record = _Record(schema, kept | dict.fromkeys(written, folder), written, batch_id)
+        self._journal.write(version + 1, asdict(record))

@@ -12,7 +12,7 @@ from pulsegrid.schema import DATA_TYPE
 from pulsegrid.session import concurrently
 from pulsegrid.sources.storage import Location
 
-_BY_SENSOR = "by_sensor"
+CLEAN_TABLE = "clean_observations"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -48,20 +48,21 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def write_by_sensor(observations: DataFrame, folder: str) -> DataFrame:
-    """Store one dataset per ``slug`` of the data type, and return all of them as stored.
+    """Store ``clean_observations`` with one dataset per ``slug`` of the data type; return it.
 
+    The datasets are the table's partitions, so a single copy can be read whole or by sensor.
     Data types that differ only in punctuation share a dataset.
     """
-    return write_table(observations.withColumn("slug", slug(DATA_TYPE)), folder, _BY_SENSOR, "slug")
+    return write_table(observations.withColumn("slug", slug(DATA_TYPE)), folder, CLEAN_TABLE, "slug")
 
 
 def read_sensor(
     spark: SparkSession, folder: str, data_type: str, required: bool = True
 ) -> DataFrame:
     """The dataset that holds a data type. An absent one is an error if required, else empty."""
-    dataset = Location(spark, table_path(folder, _BY_SENSOR)) / f"slug={slug_of(data_type)}"
+    dataset = Location(spark, table_path(folder, CLEAN_TABLE)) / f"slug={slug_of(data_type)}"
     if dataset.exists():
         return spark.read.parquet(dataset.uri)
     if required:
         raise UnusableInputError(f"There is no dataset for {data_type} in {folder}")
-    return read_table(spark, folder, _BY_SENSOR).drop("slug").where(F.lit(False))
+    return read_table(spark, folder, CLEAN_TABLE).drop("slug").where(F.lit(False))

@@ -43,7 +43,7 @@ def test_prepare_takes_a_tree_to_the_daily_table_and_replaces_earlier_output(spa
 
     assert stored(processed, "load_totals") == [{"rows_before": 10, "rows_after": 8}]
     assert len(stored(processed, "skipped_files")) == 3
-    assert len(stored(processed, "clean_observations")) == len(stored(sensors, "by_sensor")) == 8
+    assert len(stored(sensors, "clean_observations")) == 8
     assert [row["n_rows"] for row in stored(processed, "qc_coverage")] == [5, 1, 2]
     assert len(tables_in(processed / "report")) == 3
     assert len(tables_in(daily / "report")) == 6
