@@ -15,7 +15,9 @@ from pulsegrid.session import build_session, materialize
 from pulsegrid.sources.export_tree import ExportTree
 from pulsegrid.sources.exports import read_exports
 from pulsegrid.sources.tables import CLEAN_TABLE, read_table, write_table
+from pulsegrid.streaming import monitors, observations
 from pulsegrid.streaming.exports import LiveExports
+from pulsegrid.streaming.live_table import stream_readings
 
 _FOLDERS = {
     "raw": "root of the export tree, with one folder per download",
@@ -24,9 +26,20 @@ _FOLDERS = {
     "daily": "folder of the daily tables",
     "store": "folder of the updatable tables",
     "data": "folder of the study's Parquet tables",
+    "inbox": "folder in which Parquet files of readings arrive",
     "out": "folder for the results",
 }
 
+_LIVE_TABLES = {
+    "observations": observations.LiveObservations,
+    "daily-simple": observations.LiveDailySimple,
+    "daily-beats": observations.LiveDailyBeats,
+    "sleep-summary": observations.LiveSleepSummary,
+    "wear-sessions": monitors.LiveWearSessions,
+    "hourly-intake": monitors.LiveHourlyIntake,
+    "silent-sensors": monitors.LiveSilentSensors,
+}
+
 
 def _prepare(options: argparse.Namespace) -> None:
     """Load, clean and summarise all exports, and write the reports."""
@@ -36,8 +49,7 @@ def _prepare(options: argparse.Namespace) -> None:
 
 def _sleep(options: argparse.Namespace) -> None:
     """Score sleep, wake and non-wear in the prepared observations."""
-    observations = read_table(build_session(), options.per_sensor, CLEAN_TABLE)
-    write_sleep_tables(observations, options.out)
+    write_sleep_tables(read_table(build_session(), options.per_sensor, CLEAN_TABLE), options.out)
 
 
 def _update(options: argparse.Namespace) -> None:
@@ -59,6 +71,13 @@ def _watch(options: argparse.Namespace) -> None:
     LiveExports(tree, options.out).watch(options.every).awaitTermination()
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Keep a table current as readings arrive."""
+    spark = build_session()
+    table = _LIVE_TABLES[options.table](spark, options.out)
+    table.start(stream_readings(spark, options.inbox), options.every).awaitTermination()
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and store its rows as <name>_result."""
     query = QUERIES[options.name]
@@ -92,7 +111,10 @@ def _parser() -> argparse.ArgumentParser:
     command("update", _update, "raw", "store")
     command("resume", _resume, "data", "out")
     watch = command("watch", _watch, "raw", "out")
-    watch.add_argument("--every", help="such as '10 minutes'; without it, stop when caught up")
+    stream = command("stream", _stream, "inbox", "out")
+    stream.add_argument("table", choices=_LIVE_TABLES)
+    for running in (watch, stream):
+        running.add_argument("--every", help="such as '1 hour'; without it, stop when caught up")
     command("query", _query, "data", "out").add_argument("name", choices=QUERIES, metavar="name")
     command("list", _list)
     return parser

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.operators.clean import drop_missing
@@ -24,36 +24,56 @@ def bootstrap_cohort_means(
 ) -> DataFrame:
     """Each feature's mean over all dated values, with its standard error and 95% interval.
 
-    A participant's days are alike, so a resample draws participants with all their days.
+    A participant's days are alike, so a resample draws participants with all their days. All sums
+    are taken in a fixed order, so a rerun gives the same digits however the input is laid out.
     """
     values = melt(drop_missing(daily, "date"), [PARTICIPANT], features, "feature")
     participants = materialize(
         drop_missing(values, "value")
         .groupBy("feature", PARTICIPANT)
-        .agg(F.sum("value").alias("total"), F.count("*").alias("n_days")),
+        .agg(_sum_of(_sorted("value")).alias("total"), F.count("*").alias("n_days")),
         "participants",
     )
-    mean = F.sum("total") / F.sum("n_days")
-    estimates = participants.groupBy("feature").agg(
-        F.sum("n_days").alias("n_days"), F.count("*").alias("n_participants"), mean.alias("mean")
-    )
-    varies = F.min("mean") < F.max("mean")
-    errors = (
+    means = (
         _resample(participants, resamples, seed, bucket_size)
         .groupBy("feature", "resample")
-        .agg(mean.alias("mean"))
-        .groupBy("feature")
         .agg(
-            F.when(varies, F.stddev("mean")).otherwise(0.0).alias("std_error"),
-            F.percentile("mean", 0.025).alias("ci_low"),
-            F.percentile("mean", 0.975).alias("ci_high"),
+            F.sum("n_days").alias("n_days"),
+            F.sum("n_participants").alias("n_participants"),
+            (_sum_of(_sorted("total")) / F.sum("n_days")).alias("mean"),
+        )
+    )
+    is_cohort, drawn = F.col("resample") == 0, F.col("drawn")
+    resampled = F.when(~is_cohort, F.col("mean"))
+    # Deviations are first taken from the cohort's mean, so that equal means give exactly 0.
+    deviations = F.transform(drawn, lambda mean: mean - F.col("mean"))
+    squares = _sum_of(F.transform(deviations, lambda deviation: deviation * deviation))
+    variance = (squares - F.pow(_sum_of(deviations), 2) / resamples) / (resamples - 1)
+    exact = ["n_days", "n_participants", "mean"]
+    return (
+        means.groupBy("feature")
+        .agg(
+            *(F.max(F.when(is_cohort, F.col(name))).alias(name) for name in exact),
+            _sorted(resampled).alias("drawn"),
+            F.percentile(resampled, 0.025).alias("ci_low"),
+            F.percentile(resampled, 0.975).alias("ci_high"),
         )
+        .withColumn("std_error", F.sqrt(F.greatest(variance, F.lit(0.0))))
+        .select("feature", *exact, "std_error", "ci_low", "ci_high")
     )
-    return estimates.join(errors, "feature")
+
+
+def _sorted(value: Column | str) -> Column:
+    """Aggregate: the values in order. Groups here are calendar dates, buckets or resamples."""
+    return F.sort_array(F.collect_list(value))
+
+
+def _sum_of(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def _resample(participants: DataFrame, resamples: int, seed: int, bucket_size: int) -> DataFrame:
-    """What each bucket of participants adds to each resample's ``total`` and ``n_days``.
+    """What each bucket of participants adds to each resample. Resample 0 is the cohort itself.
 
     Drawing with replacement factors exactly into how many draws fall to each bucket, and which of
     its members they pick. Every task derives the first from the same seed and the bucket sizes,
@@ -75,10 +95,12 @@ def _resample(participants: DataFrame, resamples: int, seed: int, bucket_size: i
         picks = np.random.default_rng([*entropy, bucket + 1]).multinomial(
             shares[:, list(sizes[feature]).index(bucket)], np.full(len(members), 1 / len(members))
         )
-        sums = picks @ members.sort_values(PARTICIPANT)[["total", "n_days"]].to_numpy()
-        return pd.DataFrame(sums, columns=["total", "n_days"]).assign(
-            feature=feature, resample=np.arange(resamples)
+        picks = np.vstack([np.ones_like(picks[0]), picks])
+        own = members.sort_values(PARTICIPANT)[["total", "n_days"]]
+        sums = {name: (picks * column.to_numpy()).sum(axis=1) for name, column in own.items()}
+        return pd.DataFrame(sums).assign(
+            n_participants=picks.sum(axis=1), feature=feature, resample=np.arange(len(picks))
         )
 
-    schema = "feature string, resample long, total double, n_days double"
+    schema = "feature string, resample long, total double, n_days long, n_participants long"
     return bucketed.groupBy("feature", "bucket").applyInPandas(draw, schema)

@@ -17,7 +17,7 @@ from pulsegrid.session import concurrently, materialize
 
 _DAY = (PARTICIPANT, "date_local")
 _HOURS = 24
-_PROFILES_PER_TASK = 100_000
+_PROFILES_PER_TASK = 25_000
 
 
 def day_profiles(observations: DataFrame, sensor: Sensor = STEPS, min_hours: int = 12) -> DataFrame:
@@ -53,6 +53,7 @@ def cluster_day_profiles(
     means = assigned.groupBy("cluster").agg(
         F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS))).alias("centre")
     )
+    # One row per cluster.
     return assigned.join(F.broadcast(means), "cluster").select(
         *_DAY, "profile", "cluster", _distance(F.col("centre")).alias("distance")
     )

@@ -116,19 +116,17 @@ def pack_nights(
     one stray timestamp years away costs nothing.
     """
     values = ", ".join(minutes.drop(PARTICIPANT, "minute").columns)
-    content = (
-        into_blocks(minutes, f"minute + {rule.evening_minutes}", DAY_MINUTES, rule.wear_half_width)
-        .withColumns(
-            {"monitoring_date": date_of_day("block"), "in_night": rule.in_night(MINUTE_START_MS)}
-        )
-        .selectExpr(
-            *NIGHT_KEY,
-            f"if(in_margin, NULL, struct(minute, {values}, in_night)) AS observed",
-            "if(wear_raw, minute, NULL) AS pulse",
-        )
+    position = f"minute + {rule.evening_minutes}"
+    blocks = into_blocks(minutes, position, DAY_MINUTES, rule.wear_half_width).withColumns(
+        {"monitoring_date": date_of_day("block"), "in_night": rule.in_night(MINUTE_START_MS)}
+    )
+    content = blocks.selectExpr(
+        *NIGHT_KEY,
+        f"if(in_margin, NULL, struct(minute, {values}, in_night)) AS observed",
+        "if(wear_raw, minute, NULL) AS pulse",
     )
     nights = (
-        stack([content, _record_nights(minutes, rule, skip_empty)])
+        stack([content, _record_nights(blocks, rule, skip_empty)])
         .repartition(shuffle_partitions(minutes.sparkSession), *NIGHT_KEY)
         .groupBy(*NIGHT_KEY)
         .agg(
@@ -141,6 +139,7 @@ def pack_nights(
                 seen_to=f"max(least(record_last, night_last + {rule.wear_half_width}))",
             )
         )
+        .where("first_minute <= last_minute")
     )
     # Wear is smoothed over the pulses seen in and around a night, and then cut to the night.
     return (
@@ -156,12 +155,12 @@ def pack_nights(
     )
 
 
-def _record_nights(minutes: DataFrame, rule: GridRule, skip_empty: bool) -> DataFrame:
+def _record_nights(blocks: DataFrame, rule: GridRule, skip_empty: bool) -> DataFrame:
     """The monitoring dates of each record, with the first and last minute of both."""
-    dates = "collect_set(date)" if skip_empty else "sequence(min(date), max(date))"
+    all_dates = "sequence(min(monitoring_date), max(monitoring_date))"
+    dates = "collect_set(monitoring_date)" if skip_empty else all_dates
     return (
-        minutes.withColumn("date", rule.monitoring_date(MINUTE_START_MS))
-        .groupBy(PARTICIPANT)
+        blocks.groupBy(PARTICIPANT)
         .agg(*named(record_first="min(minute)", record_last="max(minute)", monitoring_date=dates))
         .withColumn("monitoring_date", F.explode("monitoring_date"))
         .withColumn("night_first", rule.first_minute("monitoring_date"))

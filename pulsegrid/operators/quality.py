@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulsegrid.errors import UnusableInputError
 from pulsegrid.functions.frames import previous_present
 from pulsegrid.functions.numeric import count_distinct_with_null, percent, sum_or_zero
+from pulsegrid.functions.sql import named
 from pulsegrid.functions.time import DAY_MINUTES, DAY_MS, MINUTE_MS, bucket, date_of
 from pulsegrid.operators.clean import (
     add_local_time,
@@ -19,7 +20,7 @@ from pulsegrid.operators.clean import (
 from pulsegrid.operators.dedupe import day_series, is_first_of_its_time
 from pulsegrid.operators.minutes import MINUTE_START_MS
 from pulsegrid.operators.reports import VALID_DAY_PERCENT
-from pulsegrid.schema import DAY_KEY, PARTICIPANT, SERIES_KEY, TIME, WEAR_MINUTES
+from pulsegrid.schema import DATA_TYPE, DAY_KEY, PARTICIPANT, SERIES_KEY, TIME, WEAR_MINUTES
 from pulsegrid.sensors import SENSORS, STEPS, Sensor, Sensors
 
 
@@ -112,6 +113,19 @@ def qc_coverage(clean: DataFrame) -> DataFrame:
     )
 
 
+def sensor_inventory(by_sensor: DataFrame) -> DataFrame:
+    """What each stored sensor dataset holds, by its ``slug``."""
+    extent = named(n_rows="count(*)", first_ts="min(ts_utc)", last_ts="max(ts_utc)")
+    totals = named(
+        n_rows="sum(n_rows)",
+        n_data_types=f"count(DISTINCT {DATA_TYPE})",
+        n_participants=f"count(DISTINCT {PARTICIPANT})",
+        first_ts="min(first_ts)",
+        last_ts="max(last_ts)",
+    )
+    return by_sensor.groupBy("slug", *SERIES_KEY).agg(*extent).groupBy("slug").agg(*totals)
+
+
 def plausibility_audit(observations: DataFrame, sensors: Sensors = SENSORS) -> DataFrame:
     """How many observations each sensor's limits keep, and why they remove the others."""
     limited = (sensors.beats, sensors.heart_rate, sensors.stress)

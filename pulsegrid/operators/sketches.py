@@ -10,7 +10,7 @@ from pulsegrid.operators.clean import drop_missing, recorded_by, timed
 from pulsegrid.schema import DATA_TYPE, PARTICIPANT, TIME
 from pulsegrid.sensors import SENSORS, Sensors
 
-REVIEW_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
+PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 # Quantiles are off by at most 1/500 in rank.
 _QUANTILE_ACCURACY = 500
@@ -20,7 +20,7 @@ _COUNTED = ("participants", "minutes", "readings")
 
 
 def approx_reading_quantiles(
-    observations: DataFrame, sensors: Sensors = SENSORS, percents: Sequence[int] = REVIEW_PERCENTS
+    observations: DataFrame, sensors: Sensors = SENSORS, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Quantiles of the unfiltered values of each sensor with plausibility limits.
 

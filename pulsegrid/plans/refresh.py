@@ -17,7 +17,7 @@ from pulsegrid.operators.clean import coerce_readings, drop_missing, timed
 from pulsegrid.operators.combine import among, not_among, stack
 from pulsegrid.operators.daily import daily_features
 from pulsegrid.operators.dedupe import first_copies, split_crowded
-from pulsegrid.operators.minutes import GRID_RULE, minute_table
+from pulsegrid.operators.minutes import GRID_RULE, MINUTE_START_MS, minute_table, observed_minutes
 from pulsegrid.operators.sleep import (
     daily_state_summary,
     minute_states,
@@ -50,6 +50,11 @@ def daily_store(spark: SparkSession, folder: str, name: str = "daily_all") -> St
     return Store(spark, f"{folder}/{name}", DAY_KEY, by_week(F.col("date")))
 
 
+def minute_store(spark: SparkSession, folder: str) -> Store:
+    """The store of observed minutes, which `refresh_periods` keeps."""
+    return Store(spark, f"{folder}/minutes", (*DAY_KEY, "minute"), by_week(F.col("date")))
+
+
 def period_store(spark: SparkSession, folder: str) -> Store:
     """The store of sleep, wake and non-wear periods, by participant."""
     key = (PARTICIPANT, "period_id")
@@ -77,7 +82,7 @@ def apply_download(download: DataFrame, folder: str, sensors: Sensors = SENSORS)
     concurrently(
         spark,
         lambda: refresh_days(days, observations, download, summarise, sensors.beats),
-        lambda: refresh_periods(periods, observations, download),
+        lambda: refresh_periods(periods, minute_store(spark, folder), observations, download),
     )
 
 
@@ -102,7 +107,8 @@ def refresh_days(
 ) -> None:
     """Recompute the UTC participant-days that a merged download can affect.
 
-    ``summarise`` makes the daily table from observations. Days that it no longer yields disappear.
+    ``summarise`` makes the table, which has a ``date``, from observations. Days that it no longer
+    yields disappear.
     """
     if not daily.exists():
         daily.rewrite(summarise(observations.read()))
@@ -143,20 +149,27 @@ def _days_to_revisit(stored: DataFrame, download: DataFrame, beats: Sensor) -> D
     )
 
 
-def refresh_periods(periods: Store, observations: Store, download: DataFrame) -> None:
+def refresh_periods(
+    periods: Store, minutes: Store, observations: Store, download: DataFrame
+) -> None:
     """Rescore the participants with rows in a merged download, and replace all their periods.
 
-    A late row can split or join periods, which renumbers every later one.
+    A late row can split or join periods, which renumbers every later one. Their whole records are
+    therefore rescored, but from the stored ``minutes``: only new days go back to the readings.
     """
 
+    def resample(rows: DataFrame) -> DataFrame:
+        return observed_minutes(rows).withColumn("date", date_of(MINUTE_START_MS))
+
     def score(rows: DataFrame) -> DataFrame:
-        return period_summary(minute_states(numbered_nights(minute_table(rows))))
+        return period_summary(minute_states(numbered_nights(rows.drop("date"))))
 
+    refresh_days(minutes, observations, download, resample)
     if not periods.exists():
-        periods.rewrite(score(observations.read()))
+        periods.rewrite(score(minutes.read()))
         return
     participants = materialize(download.select(PARTICIPANT).distinct(), "participants")
-    periods.replace(participants, score(among(observations.read(), participants)))
+    periods.replace(participants, score(among(minutes.read(), participants)))
 
 
 def refresh_nights(nights: Store, ends: Store, observations: Store, download: DataFrame) -> None:

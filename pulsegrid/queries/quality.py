@@ -88,7 +88,7 @@ def link_renamed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the raw values, for reviewing the plausibility limits."""
+    """Estimated quantiles of the raw values, to check the plausibility limits against."""
     return sketches.approx_reading_quantiles(observations_in(spark, data_dir))
 
 

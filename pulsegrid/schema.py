@@ -40,6 +40,15 @@ READING_COLUMNS = (
     "source_line",
 )
 
+_NUMERIC_TYPES = {
+    **dict.fromkeys((TIME, "source_line"), "long"),
+    **dict.fromkeys((*MEASURES, *OPTIONAL_MEASURES), "double"),
+}
+READING_SCHEMA = ", ".join(
+    f"{name} {_NUMERIC_TYPES.get(name, 'string')}"
+    for name in (*READING_COLUMNS, *OPTIONAL_MEASURES)
+)
+
 UTC_COLUMNS = ("ts_utc", "date_utc", "hour_utc")
 LOCAL_COLUMNS = ("ts_local", "date_local", "hour_local", "timezone_used")
 

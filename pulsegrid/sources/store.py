@@ -6,7 +6,7 @@ Nothing is deleted or overwritten. A store has one writer at a time.
 """
 
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -70,10 +70,6 @@ class Store:
         """Whether a first update has been completed."""
         return self._journal.last_number() > 0
 
-    def last_batch(self) -> int | None:
-        """The ``batch_id`` that was given with the latest update."""
-        return self._record(self._journal.last_number()).batch_id
-
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions in which these rows, or keys, belong."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
@@ -108,6 +104,19 @@ class Store:
         partitions = self.partitions_of(scope)
         self.rewrite(stack([not_among(self.read(partitions), scope), rows]), partitions)
 
+    def accumulate(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
+    ) -> None:
+        """Store what ``combine`` makes of a batch's rows together with those stored near them.
+
+        Counts would grow if a batch came again, so a repeat of the last ``batch_id`` is ignored.
+        """
+        if self.exists():
+            if self._existing().batch_id == batch_id:
+                return
+            rows = stack([self.read(self.partitions_of(rows)), rows])
+        self.rewrite(combine(rows), batch_id=batch_id)
+
     def upsert(
         self,
         rows: DataFrame,

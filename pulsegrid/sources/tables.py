@@ -53,7 +53,8 @@ def write_by_sensor(observations: DataFrame, folder: str) -> DataFrame:
     The datasets are the table's partitions, so a single copy can be read whole or by sensor.
     Data types that differ only in punctuation share a dataset.
     """
-    return write_table(observations.withColumn("slug", slug(DATA_TYPE)), folder, CLEAN_TABLE, "slug")
+    by_sensor = observations.withColumn("slug", slug(DATA_TYPE))
+    return write_table(by_sensor, folder, CLEAN_TABLE, "slug")
 
 
 def read_sensor(

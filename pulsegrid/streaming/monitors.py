@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.time import date_of
 from pulsegrid.operators.clean import coerce_readings
-from pulsegrid.operators.combine import stack
 from pulsegrid.operators.episodes import condense_wear_spans, wear_sessions, wear_spans
 from pulsegrid.operators.intake import hourly_intake, last_deliveries, silent_sensors
-from pulsegrid.schema import DATA_TYPE, PARTICIPANT, READING_KEY, SERIES_KEY
+from pulsegrid.schema import (
+    DATA_TYPE,
+    MEASURES,
+    OPTIONAL_MEASURES,
+    PARTICIPANT,
+    READING_KEY,
+    SERIES_KEY,
+    TIME,
+)
 from pulsegrid.sensors import BEATS, Sensor
+from pulsegrid.session import materialize
 from pulsegrid.sources.store import Store, by_week
 from pulsegrid.streaming.live_table import LiveTable
 
@@ -32,32 +40,32 @@ class LiveWearSessions(LiveTable):
         return beats.select(*READING_KEY, self._sensor.measure)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Row counts add up, so a batch that is delivered again must be recognised.
-        if self._spans.last_batch() == batch_id:
-            return
-        spans = wear_spans(batch, self._sensor)
-        if self._spans.exists():
-            spans = stack([self._spans.read(self._spans.partitions_of(spans)), spans])
-        self._spans.rewrite(condense_wear_spans(spans), batch_id=batch_id)
+        self._spans.accumulate(wear_spans(batch, self._sensor), condense_wear_spans, batch_id)
 
     def read(self) -> DataFrame:
         return wear_sessions(self._spans.read())
 
 
 class LiveHourlyIntake(LiveTable):
-    """Volume and faults per data type and hour, with one row of streaming state for each."""
+    """Volume and faults per data type and hour of measurement."""
 
-    output_mode = "update"
+    _KEY = (DATA_TYPE, "hour_start")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._hours = Store(spark, f"{folder}/hourly_intake", (DATA_TYPE, "hour_start"), F.lit(0))
+        weeks = by_week(date_of("unix_millis(hour_start)"))
+        self._hours = Store(spark, f"{folder}/hourly_intake", self._KEY, weeks)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return hourly_intake(stream)
+        used = (DATA_TYPE, TIME, "timezone", *MEASURES, *OPTIONAL_MEASURES)
+        return stream.select([name for name in used if name in stream.columns])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(batch, partitions=[0])
+        self._hours.accumulate(materialize(hourly_intake(batch), "hours"), self._add_up, batch_id)
+
+    def _add_up(self, hours: DataFrame) -> DataFrame:
+        counts = hours.drop(*self._KEY).columns
+        return hours.groupBy(*self._KEY).agg(*(F.sum(name).alias(name) for name in counts))
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -76,7 +84,7 @@ class LiveSilentSensors(LiveTable):
         return last_deliveries(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._deliveries.upsert(batch, partitions=[0])
+        self._deliveries.upsert(materialize(batch, "deliveries"), partitions=[0])
 
     def read(self) -> DataFrame:
         return silent_sensors(self._deliveries.read())

@@ -72,7 +72,8 @@ def test_bootstrap_in_buckets_equals_plain_resampling(spark):
     days.loc[days[PARTICIPANT] != "3", "stress_mean_24hr"] = None
     found = bootstrap.bootstrap_cohort_means(frame(spark, days), bucket_size=8).toArrow()
     shuffled = frame(spark, days[::-1]).repartition(5)
-    assert_same(bootstrap.bootstrap_cohort_means(shuffled, bucket_size=8), found)
+    again = bootstrap.bootstrap_cohort_means(shuffled, bucket_size=8)
+    assert as_frame(again).equals(as_frame(found))
 
     rows = found.to_pandas().set_index("feature")
     own = days.groupby(PARTICIPANT)["hr_mean_24hr"].agg(["sum", "count"]).to_numpy()

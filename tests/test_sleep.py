@@ -3,9 +3,9 @@
 import pytest
 
 from pulsegrid.operators import sleep
-from pulsegrid.operators.minutes import GridRule, minute_table
+from pulsegrid.operators.minutes import GridRule, minute_table, pack_nights
 from pulsegrid.plans.sleep import write_sleep_tables
-from tests.builders import HEART, MOVEMENT, at, reading, readings_frame, values_of
+from tests.builders import HEART, MOVEMENT, at, reading, readings_frame, series, values_of
 
 START = "2024-01-01 22:00"
 
@@ -77,6 +77,12 @@ def test_a_stray_timestamp_adds_one_night_to_summaries_of_worn_time(spark):
     assert sleep.worn_nights(minute_table(readings_frame(spark, rows))).count() == 2
 
 
+@pytest.mark.parametrize("skip_empty", [False, True])
+def test_smoothing_adds_no_night_beyond_a_record(spark, skip_empty):
+    minutes = minute_table(readings_frame(spark, series(HEART, "2024-01-01 19:57", [60] * 3)))
+    assert values_of(pack_nights(minutes, skip_empty=skip_empty), "wear") == [("111",)]
+
+
 def test_a_night_window_must_leave_some_day():
     with pytest.raises(ValueError, match="night"):
         GridRule(night_start_hour=12, night_end_hour=12)

@@ -18,6 +18,7 @@ from pulsegrid.sources.export_tree import ExportTree
 from pulsegrid.sources.exports import headerless_files, parse_exports
 from pulsegrid.streaming import monitors, observations
 from pulsegrid.streaming.exports import LiveExports
+from pulsegrid.streaming.live_table import stream_readings
 from tests.awkward_study import AWKWARD_FILES
 from tests.builders import (
     BEAT,
@@ -83,12 +84,11 @@ def dying_after_each_batch(table):
 @pytest.fixture(scope="module")
 def streamed(request, spark, tmp_path_factory):
     base = tmp_path_factory.mktemp("streams")
-    schema = readings_frame(spark, []).schema
 
     def run(kind):
         inbox, folder = base / kind.__name__ / "inbox", str(base / kind.__name__ / "live")
         inbox.mkdir(parents=True)
-        stream = spark.readStream.schema(schema).parquet(str(inbox))
+        stream = stream_readings(spark, str(inbox))
         pq.write_table(readings_table(DELIVERIES[0]), inbox / "first.parquet")
         kind(spark, folder).start(stream).awaitTermination()
         pq.write_table(readings_table(DELIVERIES[1]), inbox / "second.parquet")
