@@ -88,8 +88,7 @@ def _query(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:27}{query.__doc__}")
+    print("\n".join(f"{name:27}{query.__doc__}" for name, query in QUERIES.items()))
 
 
 def _parser() -> argparse.ArgumentParser:

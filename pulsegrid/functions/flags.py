@@ -60,7 +60,7 @@ def keep_long_runs(flags: str, min_length: str | int) -> Column:
 
 
 def _per_place(letters: str, of_run: str) -> Column:
-    repeated = f"array_repeat({of_run}, length(run))"
+    repeated = f"array_repeat(bigint({of_run}), length(run))"
     return F.expr(f"flatten(transform({_runs(letters)}, (run, i) -> {repeated}))")
 
 

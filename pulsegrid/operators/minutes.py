@@ -12,10 +12,11 @@ minutes exist only once a night is unpacked, so they are not shuffled.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.flags import flags_at, is_set, rolling_majority
+from pulsegrid.functions.frames import previous_present
 from pulsegrid.functions.sql import derive, named
 from pulsegrid.functions.time import (
     DAY_MINUTES,
@@ -30,7 +31,7 @@ from pulsegrid.functions.time import (
 )
 from pulsegrid.operators.clean import Clock, add_utc_date, add_valid_zone, is_local, timed
 from pulsegrid.operators.combine import stack
-from pulsegrid.operators.sequences import fill_forward, into_blocks
+from pulsegrid.operators.sequences import into_blocks
 from pulsegrid.schema import NIGHT_KEY, PARTICIPANT, TIME
 from pulsegrid.session import materialize, shuffle_partitions
 
@@ -171,16 +172,16 @@ def _record_nights(blocks: DataFrame, rule: GridRule, skip_empty: bool) -> DataF
 def unpack_nights(
     nights: DataFrame,
     flags: Sequence[str] = ("wear",),
-    numbers: Mapping[str, Column] | None = None,
+    arrays: Mapping[str, Column] | None = None,
     observed_only: bool = False,
 ) -> DataFrame:
     """One row per minute of the nights, or per observed minute, with its signals and flags.
 
-    ``numbers`` gives further columns as arrays with an entry for each minute. Other columns of a
-    night are repeated for its minutes.
+    ``arrays`` gives further columns, with an entry for each minute. Other columns of a night are
+    repeated for its minutes.
     """
-    numbers = numbers or {}
-    packed = nights.withColumns({**numbers, **{name: F.expr(f"binary({name})") for name in flags}})
+    arrays = arrays or {}
+    packed = nights.withColumns({**arrays, **{name: F.expr(f"binary({name})") for name in flags}})
     if observed_only:
         rows = packed.selectExpr("*", "posexplode(places) AS (slot, place)")
     else:
@@ -198,7 +199,7 @@ def unpack_nights(
         {
             **{name: F.expr(f"get(observed, slot).{name}") for name in signals},
             **{name: is_set(name, "place") for name in flags},
-            **{name: F.expr(f"bigint({name}[place])") for name in numbers},
+            **{name: F.expr(f"{name}[place]") for name in arrays},
             "minute": F.expr(minute),
             "minute_ts": minute_start(minute),
             "wear_raw": F.expr("get(observed, slot).wear_raw IS TRUE"),
@@ -218,11 +219,12 @@ def pack_local_nights(minutes: DataFrame, rule: GridRule = GRID_RULE) -> DataFra
     Each minute takes the latest valid zone. Travel can leave a local date and return to it, so such
     a night lists all its minutes as observed, and they count as adjacent.
     """
-    signals = fill_forward(minute_signals(minutes, rule), *NIGHT_KEY, "minute", "zone")
+    nights = _add_zones(materialize(pack_nights(minutes, rule), "nights"))
+    signals = unpack_nights(nights, arrays={"zone_in_force": F.col("zone_in_force")})
     values = ", ".join(minutes.drop(PARTICIPANT, "minute", "zone").columns)
     observed = f"sort_array(collect_list(struct(minute, {values}, wear, in_night)))"
     return (
-        signals.withColumn("wall", wall_clock_ms(MINUTE_START_MS, "zone"))
+        signals.withColumn("wall", wall_clock_ms(MINUTE_START_MS, "zone_in_force"))
         .withColumns(
             {"monitoring_date": rule.monitoring_date("wall"), "in_night": rule.in_night("wall")}
         )
@@ -234,3 +236,18 @@ def pack_local_nights(minutes: DataFrame, rule: GridRule = GRID_RULE) -> DataFra
             wear="array_join(transform(observed.wear, worn -> if(worn, '1', '0')), '')",
         )
     )
+
+
+def _add_zones(nights: DataFrame) -> DataFrame:
+    """Add ``zone_in_force``: for each minute of a night, the latest zone seen until then."""
+    closing = F.expr("try_element_at(array_compact(observed.zone), -1)")
+    order = Window.partitionBy(PARTICIPANT).orderBy("monitoring_date")
+    inherited = nights.select(*NIGHT_KEY, closing.alias("zone")).select(
+        *NIGHT_KEY, previous_present("zone", order).alias("inherited")
+    )
+    seen = "zip_with(places, observed.zone, (p, z) -> nvl2(z, (p AS place, z AS zone), NULL))"
+    marks = f"array((0 AS place, inherited AS zone)) || array_compact({seen})"
+    holds_for = "coalesce(get(marks, i + 1).place, octet_length(wear)) - mark.place"
+    zones = f"flatten(transform(marks, (mark, i) -> array_repeat(mark.zone, {holds_for})))"
+    marked = derive(nights.join(inherited, list(NIGHT_KEY)), marks=marks)
+    return derive(marked, zone_in_force=zones).drop("marks", "inherited")

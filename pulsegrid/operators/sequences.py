@@ -11,10 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.frames import earlier, latest_present, previous_present, so_far
+from pulsegrid.functions.frames import earlier, so_far
 from pulsegrid.functions.numeric import as_flag
 from pulsegrid.functions.time import DAY_MS, bucket
 
+Totals = Mapping[str, Callable[[str], Column]]
+
 
 def into_blocks(rows: DataFrame, position: str, width: int, margin: int) -> DataFrame:
     """Add the ``block`` of each row, and copy rows within ``margin`` of a boundary across it.
@@ -60,25 +62,6 @@ def runs_before(blocks: DataFrame, series: str, block: str) -> DataFrame:
     )
 
 
-def fill_forward(rows: DataFrame, series: str, block: str, position: str, value: str) -> DataFrame:
-    """Replace each null in ``value`` with the latest earlier value of the whole series."""
-    closing = rows.groupBy(series, block).agg(
-        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(position))).alias("closes")
-    )
-    across = Window.partitionBy(series).orderBy(block)
-    inherited = closing.select(series, block, previous_present("closes", across).alias("_before"))
-    within = Window.partitionBy(series, block).orderBy(position)
-    return (
-        rows.withColumn(value, latest_present(value, within))
-        .join(inherited, [series, block], "left")
-        .withColumn(value, F.coalesce(value, "_before"))
-        .drop("_before")
-    )
-
-
-Totals = Mapping[str, Callable[[str], Column]]
-
-
 def merge_spans_by_day(spans: DataFrame, series: str, max_gap_ms: int, totals: Totals) -> DataFrame:
     """Merge spans, ``start_ms`` to ``end_ms``, that begin on one UTC ``day`` and lie close.
 

@@ -17,6 +17,7 @@ from pulsegrid.functions.flags import (
 from pulsegrid.functions.numeric import sum_or_zero
 from pulsegrid.functions.sql import derive, named
 from pulsegrid.functions.time import MINUTE_MS, minute_start, start_of
+from pulsegrid.operators.clean import add_utc_date
 from pulsegrid.operators.minutes import GRID_RULE, GridRule, pack_nights, unpack_nights
 from pulsegrid.operators.moments import moments, pool_moments
 from pulsegrid.operators.sequences import runs_before
@@ -27,6 +28,7 @@ SLEEP, WAKE, NONWEAR = STATES = ("sleep", "wake", "nonwear")
 
 # The steps from wear to sleep, each a string of flags in a scored night.
 FLAGS = ("wear", "sleep_raw", "sleep_smooth", "sleep_bridge", "sleep")
+_LABEL_FLAGS = ("wear_raw", *FLAGS)
 
 LABELS = (
     "monitoring_date",
@@ -90,7 +92,8 @@ def score_nights(nights: DataFrame, rule: SleepRule = SLEEP_RULE) -> DataFrame:
 
 def assign_state(minutes: DataFrame) -> DataFrame:
     """Add each minute's ``state``: non-wear before sleep, and sleep before wake."""
-    return derive(minutes, state=f"if(wear, if(sleep, '{SLEEP}', '{WAKE}'), '{NONWEAR}')")
+    worn = f"if(sleep, '{SLEEP}', '{WAKE}')"
+    return derive(minutes, state=f"CASE wear WHEN true THEN {worn} WHEN false THEN '{NONWEAR}' END")
 
 
 def worn_nights(
@@ -167,12 +170,40 @@ def daily_state_summary(nights: DataFrame) -> DataFrame:
     )
 
 
-def label_observations(observations: DataFrame, states: DataFrame) -> DataFrame:
-    """Give every observation the `LABELS` of its minute; they are null if it has no time."""
-    key = [PARTICIPANT, "minute_ts"]
-    return observations.withColumn("minute_ts", start_of(TIME, MINUTE_MS)).join(
-        states.select(*key, *LABELS), key, "left"
+def label_observations(observations: DataFrame, nights: DataFrame) -> DataFrame:
+    """Add ``minute_ts`` and the `LABELS` of that minute; they are null for a row without a time.
+
+    Each of the `numbered_nights` goes to the two UTC dates that it touches. Observations that are
+    partitioned by day thus stay where they are, and look their minute up in the night.
+    """
+    pulses = "array_compact(zip_with(observed.wear_raw, places, (seen, at) -> if(seen, at, NULL)))"
+    per_minute = {
+        **{name: F.expr(f"cast(split({name}, '') AS array<boolean>)") for name in _LABEL_FLAGS},
+        "sleep_run_length": run_lengths("sleep_bridge"),
+        "period": run_ids("states"),
+    }
+    by_date = (
+        derive(nights, pulses=pulses)
+        .withColumn("wear_raw", flags_at("pulses", "0", "length(wear) - 1"))
+        .withColumns(per_minute)
+        .select(
+            F.col(PARTICIPANT).alias("_participant"),
+            F.expr("explode(array(monitoring_date - 1, monitoring_date)) AS _date"),
+            F.struct("monitoring_date", "first_minute", "runs_before", *per_minute).alias("_night"),
+        )
+    )
+    place = f"int(floor({TIME} / {MINUTE_MS}) - _night.first_minute)"
+    same_day = f"{PARTICIPANT} = _participant AND date_utc = _date"
+    within = f"{place} >= 0 AND {place} < size(_night.wear)"
+    labelled = derive(
+        add_utc_date(observations).join(by_date, F.expr(f"{same_day} AND {within}"), "left"),
+        monitoring_date="_night.monitoring_date",
+        **{name: f"_night.{name}[{place}]" for name in _LABEL_FLAGS},
+        sleep_run_length=f"_night.sleep_run_length[{place}]",
+        period_id=f"_night.runs_before + _night.period[{place}]",
     )
+    minute_ts = start_of(TIME, MINUTE_MS).alias("minute_ts")
+    return assign_state(labelled).select(*observations.columns, minute_ts, *LABELS)
 
 
 def reading_statistics() -> Column:

@@ -44,8 +44,7 @@ def label_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with the labels of its minute."""
     observations = observations_in(spark, data_dir)
     nights = sleep.numbered_nights(minutes.minute_table(observations))
-    states = sleep.minute_states(nights, observed_only=True)
-    labelled = sleep.label_observations(observations, states)
+    labelled = sleep.label_observations(observations, nights)
     return labelled.select(*READING_KEY, *MEASURES, "minute_ts", *sleep.LABELS)
 
 

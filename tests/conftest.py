@@ -13,6 +13,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "2",
             "spark.sql.session.timeZone": "America/Denver",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",

@@ -40,6 +40,13 @@ def test_one_shuffle_and_one_sort_remove_repeats_and_summarise(observations, pla
     assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("FileScan")) == (1, 1, 1)
 
 
+def test_labelling_moves_no_observation_again(observations, plan_of):
+    nights = sleep.numbered_nights(minutes.minute_table(observations)).hint("merge")
+    plan = plan_of(sleep.label_observations(observations, nights))
+    own_side = plan[plan.index("SortMergeJoin") : plan.index("FileScan")]
+    assert own_side.count("Exchange") == 1
+
+
 def test_a_summary_reads_only_its_sensor_and_columns(observations, plan_of):
     plan = plan_of(daily.daily_hr(observations), "formatted")
     assert f"EqualTo(data_type,{HEART})" in plan
