@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,9 +51,14 @@ def split_fields(line: str) -> Column:
         END""")
 
 
-def slug(name: str) -> Column:
-    """A name in which each run of anything but ASCII letters and digits is one underscore."""
-    return F.expr(f"regexp_replace({name}, '{_NOT_IN_SLUG}', '_')")
+def slug(name: str, common: Sequence[str] = ()) -> Column:
+    """A name in which each run of anything but ASCII letters and digits is one underscore.
+
+    Names listed as ``common`` are looked up, which is much cheaper than the regular expression.
+    """
+    replaced = f"regexp_replace({name}, '{_NOT_IN_SLUG}', '_')"
+    known = " ".join(f"WHEN {literal(each)} THEN '{slug_of(each)}'" for each in common)
+    return F.expr(f"CASE {name} {known} ELSE {replaced} END" if common else replaced)
 
 
 def slug_of(name: str) -> str:

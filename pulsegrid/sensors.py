@@ -1,6 +1,7 @@
 """The sensors that summaries draw on, with the limits within which a value is plausible."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -51,6 +52,9 @@ class Sensors:
     beats: Sensor = BEATS
     enhanced_beats: Sensor = ENHANCED_BEATS
 
+    def __iter__(self) -> Iterator[Sensor]:
+        return iter(vars(self).values())
+
     @classmethod
     def with_prefix(cls, prefix: str) -> "Sensors":
         """The default sensors of a study whose sensor folders start with another prefix."""

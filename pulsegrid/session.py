@@ -21,6 +21,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sensor rows compress so well that a megabyte of shuffle can be seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job generates more classes than the default cache holds; a stream would recompile them all.
     "spark.sql.codegen.cache.maxEntries": "2000",

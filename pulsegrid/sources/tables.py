@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulsegrid.errors import UnusableInputError
 from pulsegrid.functions.text import slug, slug_of
 from pulsegrid.schema import DATA_TYPE
+from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.session import concurrently
 from pulsegrid.sources.storage import Location
 
@@ -47,13 +48,14 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, concurrently(spark, *jobs)))
 
 
-def write_by_sensor(observations: DataFrame, folder: str) -> DataFrame:
+def write_by_sensor(observations: DataFrame, folder: str, sensors: Sensors = SENSORS) -> DataFrame:
     """Store ``clean_observations`` with one dataset per ``slug`` of the data type; return it.
 
     The datasets are the table's partitions, so a single copy can be read whole or by sensor.
     Data types that differ only in punctuation share a dataset.
     """
-    by_sensor = observations.withColumn("slug", slug(DATA_TYPE))
+    common = [sensor.data_type for sensor in sensors]
+    by_sensor = observations.withColumn("slug", slug(DATA_TYPE, common))
     return write_table(by_sensor, folder, CLEAN_TABLE, "slug")
 
 

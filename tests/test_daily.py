@@ -77,8 +77,9 @@ def test_a_study_can_have_its_own_sensor_names(spark):
 
 def test_histogram_bins_are_closed_on_the_right(spark):
     samples = [*(("x", value) for value in (0.0, 2.5, 3.0, 10.0)), ("same", 4.0), ("none", None)]
-    bins = reports.histogram(spark.createDataFrame(samples, "variable string, value double"), 3)
-    assert values_of(bins, "*") == [
+    values = spark.createDataFrame(samples, "variable string, value double")
+    assert values_of(reports.histogram(values, 1), "*")[1] == ("x", 0, 0, 10, 4)
+    assert values_of(reports.histogram(values, 3), "*") == [
         ("same", 0, 4, 4, 1),
         ("x", 0, -2.5, 2.5, 2),
         ("x", 1, 2.5, 7.5, 1),

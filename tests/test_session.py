@@ -1,6 +1,9 @@
 """Scratch space."""
 
 from pathlib import Path
+from unittest.mock import Mock
+
+import pytest
 
 from pulsegrid.session import concurrently, scratch_folder, scratch_scope
 
@@ -15,3 +18,12 @@ def test_a_scope_releases_the_folders_made_within_it_and_no_others(spark):
         assert all(folder.is_dir() for folder in within)
     assert before.is_dir() and make().is_dir()
     assert not any(folder.exists() for folder in within)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "test")
