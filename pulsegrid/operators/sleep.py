@@ -21,7 +21,7 @@ from pulsegrid.operators.clean import add_utc_date
 from pulsegrid.operators.minutes import GRID_RULE, GridRule, pack_nights, unpack_nights
 from pulsegrid.operators.moments import moments, pool_moments
 from pulsegrid.operators.sequences import runs_before
-from pulsegrid.schema import NIGHT_KEY, PARTICIPANT, TIME
+from pulsegrid.schema import LABELS, NIGHT_KEY, PARTICIPANT, TIME
 from pulsegrid.session import materialize
 
 SLEEP, WAKE, NONWEAR = STATES = ("sleep", "wake", "nonwear")
@@ -30,19 +30,6 @@ SLEEP, WAKE, NONWEAR = STATES = ("sleep", "wake", "nonwear")
 FLAGS = ("wear", "sleep_raw", "sleep_smooth", "sleep_bridge", "sleep")
 _LABEL_FLAGS = ("wear_raw", *FLAGS)
 
-LABELS = (
-    "monitoring_date",
-    "wear_raw",
-    "wear",
-    "sleep_raw",
-    "sleep_smooth",
-    "sleep_bridge",
-    "sleep_run_length",
-    "sleep",
-    "state",
-    "period_id",
-)
-
 
 @dataclass(frozen=True)
 class SleepRule:

@@ -1,5 +1,7 @@
 """Storing the tables of the loading report and of the daily-summaries report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators import reports
@@ -18,10 +20,11 @@ def write_load_report(stacked: DataFrame, folder: str) -> dict[str, DataFrame]:
         "rows_per_participant": lambda: reports.rows_per_participant(counts),
         "participants_per_type": lambda: reports.participants_per_type(counts),
     }
-    jobs = (
-        lambda name=name: write_table(sections[name](), folder, f"load_{name}") for name in sections
-    )
-    return dict(zip(sections, concurrently(stacked.sparkSession, *jobs)))
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, write_table(sections[name](), folder, f"load_{name}")
+
+    return dict(concurrently(stacked.sparkSession, *(partial(write, name) for name in sections)))
 
 
 def write_daily_report(spark: SparkSession, daily_folder: str, folder: str) -> dict[str, DataFrame]:

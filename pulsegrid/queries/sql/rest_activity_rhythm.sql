@@ -15,7 +15,7 @@ WITH hours AS (
     GROUP BY participant_id
 ), profiles AS (
     SELECT participant_id, list(level ORDER BY hour) AS levels
-    FROM (SELECT participant_id, hour(hour_start) AS hour, max(level) AS level FROM hours GROUP BY ALL)
+    FROM (SELECT DISTINCT participant_id, hour(hour_start) AS hour, level FROM hours)
     GROUP BY ALL
     HAVING count(*) = 24
 )

@@ -7,7 +7,8 @@ WITH totals AS (
     GROUP BY ALL
 ), checks AS (
     SELECT table_name,
-        unnest(['has_rows', 'has_time_column', 'has_readable_time', 'has_valid_zone']) AS check_name,
+        unnest(['has_rows', 'has_time_column', 'has_readable_time', 'has_valid_zone'])
+            AS check_name,
         unnest([n_rows, 1, n_timed, n_zoned]) AS n_found, n_rows
     FROM totals
 )

@@ -52,8 +52,32 @@ READING_SCHEMA = ", ".join(
 UTC_COLUMNS = ("ts_utc", "date_utc", "hour_utc")
 LOCAL_COLUMNS = ("ts_local", "date_local", "hour_local", "timezone_used")
 
+# What an observation learns from the scoring of its minute.
+LABELS = (
+    "monitoring_date",
+    "wear_raw",
+    "wear",
+    "sleep_raw",
+    "sleep_smooth",
+    "sleep_bridge",
+    "sleep_run_length",
+    "sleep",
+    "state",
+    "period_id",
+)
+
 # Names that jobs add to readings later on, and that no column of an export may take.
-DERIVED_COLUMNS = (*UTC_COLUMNS, *LOCAL_COLUMNS, "n_copies", "slug", "valid_zone")
+DERIVED_COLUMNS = (
+    *UTC_COLUMNS,
+    *LOCAL_COLUMNS,
+    *LABELS,
+    "minute_ts",
+    "n_copies",
+    "outcome",
+    "slug",
+    "store_part",
+    "valid_zone",
+)
 
 WEAR_MINUTES = "adherence_weartime_24hr"
 WEAR_PERCENT = "adherence_weartimepc_24hr"
