@@ -1,5 +1,9 @@
-"""Errors that jobs raise about their input."""
+"""Errors and warnings that jobs raise about their input and their fits."""
 
 
 class UnusableInputError(ValueError):
     """A table is empty, or lacks a column or sensor that a job cannot do without."""
+
+
+class NotConvergedWarning(RuntimeWarning):
+    """An iterative fit reached its limit of steps before it had settled."""
