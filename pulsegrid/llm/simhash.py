@@ -77,11 +77,12 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, tile_size: int) -> D
     fields = _field_widths(fingerprints.count(), tile_size)
     base = max(fields) + radius + 1
     placed = fingerprints.select("fingerprint", _cell(fields, base).alias("cell"))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    n_tiles = F.ceil(F.approx_count_distinct("fingerprint", 0.1) / tile_size)
+    sizes = placed.groupBy("cell").agg(n_tiles.alias("n_tiles"))
     tiles = stored(
         placed.join(sizes, "cell")
         .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), F.col("n_tiles")).alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("members")),
+        .agg(F.collect_set("fingerprint").alias("members")),
         "tiles",
     )
     step = F.explode(F.lit(_cell_steps(len(fields), base, radius))).alias("step")
@@ -99,18 +100,20 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -
     fingerprint = each_row(partial(_fingerprint, shingle_words=shingle_words), "long")
     rows = working_rows(docs).select(*KEY, "doc_id", fingerprint(text_bytes()).alias("fingerprint"))
     rows = stored(rows, "fingerprints")
-    distinct = rows.groupBy("fingerprint").agg(
-        F.min(F.struct(*KEY, "doc_id")).alias("earliest"), F.count("*").alias("n_rows")
-    )
-    distinct = stored(distinct, "distinct-fingerprints")
-    roots = connected_components(link_fingerprints(distinct, radius, tile_size))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
+    roots = _roots(link_fingerprints(rows, radius, tile_size)).toDF("fingerprint", "root")
+    rooted = rows.join(roots, "fingerprint", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(
-        F.min("earliest").alias("earliest"), F.sum("n_rows").alias("group_size")
+        F.min(F.struct(*KEY, "doc_id")).alias("earliest"), F.count("*").alias("group_size")
     )
-    return rows.join(rooted.select("fingerprint", "root").join(groups, "root"), "fingerprint")
+    return rooted.join(groups, "root")
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """Connected components. Shortening the chains in blocks of links first saves iterations."""
+    links = stored(links, "close-fingerprints")
+    blocks = links.coalesce(max(math.ceil(links.count() / _LINKS_AT_ONCE), 1))
+    return connected_components(blocks.mapInArrow(_shorten_chains, links.schema))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -152,17 +155,16 @@ def _cell_steps(n_fields: int, base: int, radius: int) -> list[int]:
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found, n_found = [], 0
-        for left, right in zip(*batch.columns):
-            for links in _close_pairs(left.values.to_numpy(), right.values.to_numpy(), radius):
-                found.append(links)
-                n_found += links.shape[1]
-                if n_found >= _LINKS_AT_ONCE:
-                    yield _forest(np.hstack(found))
-                    found, n_found = [], 0
-        if found:
-            yield _forest(np.hstack(found))
+    return _forests(
+        links
+        for batch in batches
+        for left, right in zip(*batch.columns)
+        for links in _close_pairs(left.values.to_numpy(), right.values.to_numpy(), radius)
+    )
+
+
+def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _forests(np.stack([ends.to_numpy() for ends in batch.columns]) for batch in batches)
 
 
 def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[np.ndarray]:
@@ -175,6 +177,19 @@ def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[n
             yield np.stack([strip[rows], right[columns]])
 
 
+def _forests(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One `_forest` for each block of links, of a size that a task can hold."""
+    block, n_links = [], 0
+    for links in found:
+        block.append(links)
+        n_links += links.shape[1]
+        if n_links >= _LINKS_AT_ONCE:
+            yield _forest(np.hstack(block))
+            block, n_links = [], 0
+    if block:
+        yield _forest(np.hstack(block))
+
+
 def _forest(links: np.ndarray) -> pa.RecordBatch:
     """One link from each node to the least node that these links connect it with."""
     nodes, ends = np.unique(links, return_inverse=True)
