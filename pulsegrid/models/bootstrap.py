@@ -1,6 +1,5 @@
 """Confidence intervals for cohort means, by resampling whole participants."""
 
-import math
 import zlib
 from collections.abc import Sequence
 
@@ -10,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.operators.clean import drop_missing
+from pulsegrid.operators.ordering import add_rank
 from pulsegrid.operators.reports import melt
 from pulsegrid.schema import MAIN_FEATURES, PARTICIPANT
-from pulsegrid.session import materialize
+from pulsegrid.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def bootstrap_cohort_means(
@@ -76,24 +78,20 @@ def _resample(participants: DataFrame, resamples: int, seed: int, bucket_size: i
     """What each bucket of participants adds to each resample. Resample 0 is the cohort itself.
 
     Drawing with replacement factors exactly into how many draws fall to each bucket, and which of
-    its members they pick. Every task derives the first from the same seed and the bucket sizes,
-    so buckets are resampled independently, and a retried task draws the same again.
+    its members they pick. Buckets are ranges of ranks, so each derives the first from the seed and
+    the cohort's size alone. They are resampled independently, and a retried task draws the same.
     """
-    n_buckets = max(math.ceil(participants.count() / bucket_size), 1)
-    bucketed = participants.withColumn("bucket", F.pmod(F.xxhash64(PARTICIPANT), F.lit(n_buckets)))
-    sizes: dict[str, dict[int, int]] = {}
-    for feature, bucket, size in sorted(bucketed.groupBy("feature", "bucket").count().collect()):
-        sizes.setdefault(feature, {})[bucket] = size
+    ranked = add_rank(participants, ["feature", PARTICIPANT], "rank")
+    extents = ranked.groupBy("feature").agg(F.min("rank"), F.max("rank")).collect()
+    ranks = {feature: range(first, last + 1) for feature, first, last in extents}
+    bucketed = ranked.withColumn("bucket", F.expr(f"rank DIV {bucket_size}"))
 
     def draw(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         feature, bucket = key
         entropy = [seed, zlib.crc32(feature.encode())]
-        counts = np.array(list(sizes[feature].values()))
-        shares = np.random.default_rng(entropy).multinomial(
-            counts.sum(), counts / counts.sum(), size=resamples
-        )
-        picks = np.random.default_rng([*entropy, bucket + 1]).multinomial(
-            shares[:, list(sizes[feature]).index(bucket)], np.full(len(members), 1 / len(members))
+        draws = bucket_draws(ranks[feature], int(bucket), bucket_size, resamples, entropy)
+        picks = np.random.default_rng([*entropy, 0, bucket]).multinomial(
+            draws, np.full(len(members), 1 / len(members))
         )
         picks = np.vstack([np.ones_like(picks[0]), picks])
         own = members.sort_values(PARTICIPANT)[["total", "n_days"]]
@@ -104,3 +102,24 @@ def _resample(participants: DataFrame, resamples: int, seed: int, bucket_size: i
 
     schema = "feature string, resample long, total double, n_days long, n_participants long"
     return bucketed.groupBy("feature", "bucket").applyInPandas(draw, schema)
+
+
+def bucket_draws(
+    ranks: range, bucket: int, bucket_size: int, resamples: int, entropy: list[int]
+) -> np.ndarray:
+    """How many of each resample's draws from these ranks fall to one bucket.
+
+    The draws are split between halves of the buckets again and again. Buckets that share a split
+    seed it alike, so their counts add up, while each follows only its own path down.
+    """
+    draws = np.full(resamples, len(ranks))
+    while (first := ranks[0] // bucket_size) < (last := ranks[-1] // bucket_size):
+        middle = (first + last + 1) // 2
+        lower = range(ranks.start, middle * bucket_size)
+        split = np.random.default_rng([*entropy, 1, middle])
+        to_lower = split.binomial(draws, len(lower) / len(ranks))
+        if bucket < middle:
+            ranks, draws = lower, to_lower
+        else:
+            ranks, draws = range(lower.stop, ranks.stop), draws - to_lower
+    return draws

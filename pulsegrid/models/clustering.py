@@ -2,6 +2,7 @@
 
 import json
 import math
+import warnings
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -9,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.errors import NotConvergedWarning
 from pulsegrid.functions.numeric import sum_or_zero
 from pulsegrid.operators.clean import add_local_time, recorded_by, timed
 from pulsegrid.schema import PARTICIPANT
@@ -17,6 +19,7 @@ from pulsegrid.session import concurrently, materialize
 
 _DAY = (PARTICIPANT, "date_local")
 _HOURS = 24
+_MAX_STEPS = 200
 _PROFILES_PER_TASK = 25_000
 
 
@@ -79,9 +82,8 @@ def _centres(days: DataFrame, clusters: int, restarts: int, seed: int) -> list[l
     )
 
     def run(restart: int) -> tuple[tuple[int, float], KMeansModel]:
-        model = KMeans(
-            k=clusters, weightCol="count", seed=seed + restart, initSteps=4, maxIter=200, tol=1e-6
-        ).fit(points)
+        settings = {"initSteps": 4, "maxIter": _MAX_STEPS, "tol": 1e-6}
+        model = KMeans(k=clusters, weightCol="count", seed=seed + restart, **settings).fit(points)
         n_used = sum(size > 0 for size in model.summary.clusterSizes)
         return (-n_used, round(model.summary.trainingCost, 9)), model
 
@@ -90,4 +92,6 @@ def _centres(days: DataFrame, clusters: int, restarts: int, seed: int) -> list[l
     finally:
         points.unpersist()
     _, best = min(runs, key=lambda result: result[0])
+    if best.summary.numIter >= _MAX_STEPS:
+        warnings.warn(f"The centres still move after {_MAX_STEPS} steps", NotConvergedWarning, 3)
     return sorted(centre.tolist() for centre in best.clusterCenters())

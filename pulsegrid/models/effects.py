@@ -1,9 +1,8 @@
 """Two-way fixed effects: what the participant and the calendar date explain of a daily value."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,37 +12,43 @@ from pulsegrid.session import materialize
 
 
 def participant_date_effects(
-    daily: DataFrame,
-    value: str = "hr_mean_24hr",
-    tolerance: float = 1e-4,
-    max_dense_dates: int = 2000,
+    daily: DataFrame, value: str = "hr_mean_24hr", tolerance: float = 1e-4
 ) -> DataFrame:
     """Each dated value's least-squares ``fitted`` value and ``residual``.
 
     Centring within participants removes their effects, and leaves one linear equation per calendar
-    date, however large the cohort. Conjugate gradients solve them. The matrix is built in one pass
-    for studies of up to ``max_dense_dates``; beyond that, each product with it is a Spark job.
+    date, however large the cohort. Conjugate gradients solve them without ever forming the matrix:
+    each product with it is one pass over the participants' lists of dates.
     """
-    rows = materialize(daily.select(*DAY_KEY, value).dropna(), "days").withColumn(
-        "day", F.unix_date("date")
+    rows = materialize(daily.select(*DAY_KEY, value).dropna(), "days")
+    sums = (
+        rows.withColumn("centred", _centred(F.col(value)))
+        .groupBy("date")
+        .agg(F.count("*"), F.sum("centred"))
     )
-    days, counts, targets = _centred_sums(rows, F.col(value))
-
-    def with_effects(effects: np.ndarray) -> DataFrame:
-        table = rows.sparkSession.createDataFrame(pa.table({"day": days, "effect": effects}))
-        return rows.join(table, "day")
-
-    def multiply_on_cluster(effects: np.ndarray) -> np.ndarray:
-        return _centred_sums(with_effects(effects), F.col("effect"))[2]
+    dates, counts, targets = sums.toArrow().sort_by("date").columns
+    places = pa.table({"date": dates, "place": np.arange(len(dates), dtype=np.int32)})
+    rows = rows.join(rows.sparkSession.createDataFrame(places), "date")
+    calendars = rows.groupBy(PARTICIPANT).agg(F.collect_list("place").alias("places"))
+    calendars = materialize(calendars, "calendars")
+
+    def multiply(effects: np.ndarray) -> np.ndarray:
+        effect_at = F.lit(effects)
+        total = F.aggregate("places", F.lit(0.0), lambda so_far, place: so_far + effect_at[place])
+        means = (
+            calendars.withColumn("mean", total / F.size("places"))
+            .select(F.explode("places").alias("place"), "mean")
+            .groupBy("place")
+            .sum("mean")
+        )
+        return counts.to_numpy() * effects - [summed for _, summed in sorted(means.collect())]
 
-    dense = len(days) <= max_dense_dates
-    multiply = _date_matrix(rows, days).dot if dense else multiply_on_cluster
     # Dates chained by single participants are the worst case: errors grow with the chain's length.
-    effects = _conjugate_gradients(multiply, targets, counts, tolerance / max(len(days), 1))
-    return (
-        with_effects(effects)
-        .withColumn("residual", _centred(F.col(value) - F.col("effect")))
-        .select(*DAY_KEY, value, (F.col(value) - F.col("residual")).alias("fitted"), "residual")
+    tolerance /= max(len(dates), 1)
+    effects = _conjugate_gradients(multiply, targets.to_numpy(), counts.to_numpy(), tolerance)
+    residual = _centred(F.col(value) - F.lit(effects)[F.col("place")])
+    return rows.withColumn("residual", residual).select(
+        *DAY_KEY, value, (F.col(value) - F.col("residual")).alias("fitted"), "residual"
     )
 
 
@@ -51,44 +56,6 @@ def _centred(value: Column) -> Column:
     return value - F.avg(value).over(Window.partitionBy(PARTICIPANT))
 
 
-def _centred_sums(rows: DataFrame, value: Column) -> list[np.ndarray]:
-    """The days in order, their row counts, and their sums of the centred value."""
-    sums = (
-        rows.withColumn("centred", _centred(value))
-        .groupBy("day")
-        .agg(F.count("*"), F.sum("centred"))
-        .toArrow()
-    )
-    return [column.to_numpy() for column in sums.sort_by("day").columns]
-
-
-def _date_matrix(rows: DataFrame, days: np.ndarray) -> np.ndarray:
-    """The sum of all participants' centring matrices, added up in each task and then by Spark."""
-    size = len(days)
-
-    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            seen = np.zeros((len(batch), size))
-            for row, own_days in zip(seen, batch["days"]):
-                row[np.searchsorted(days, own_days)] = 1
-            total += np.diag(seen.sum(axis=0)) - seen.T @ (seen / seen.sum(axis=1, keepdims=True))
-        cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "entry": total.flat[cells]})
-
-    entries = (
-        rows.groupBy(PARTICIPANT)
-        .agg(F.collect_list("day").alias("days"))
-        .mapInPandas(accumulate, "cell long, entry double")
-        .groupBy("cell")
-        .agg(F.sum("entry").alias("entry"))
-        .toArrow()
-    )
-    matrix = np.zeros((size, size))
-    matrix.flat[entries["cell"].to_numpy()] = entries["entry"].to_numpy()
-    return matrix
-
-
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray],
     targets: np.ndarray,

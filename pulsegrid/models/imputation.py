@@ -14,10 +14,10 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.operators.cohort import study_calendar
+from pulsegrid.operators.clean import drop_missing
 from pulsegrid.schema import DAY_KEY, MAIN_FEATURES, PARTICIPANT
 from pulsegrid.session import materialize, ship_with_tasks
 
@@ -72,15 +72,45 @@ def _positive_definite(covariance: np.ndarray, least_variance: np.ndarray | floa
     return (vectors * np.maximum(values, _MIN_EIGENVALUE)) @ vectors.T * np.outer(scale, scale)
 
 
+def recorded_spells(daily: DataFrame, max_gap_days: int = 28) -> DataFrame:
+    """Enrolment as far as the records show it: spans from ``first_date`` to ``last_date``.
+
+    A longer gap than ``max_gap_days`` is taken for time out of the study, or for a stray clock.
+    """
+    following = F.lead("date").over(Window.partitionBy(PARTICIPANT).orderBy("date"))
+    return (
+        drop_missing(daily, "date")
+        .select(PARTICIPANT, F.col("date").alias("first_date"), following.alias("last_date"))
+        .where(F.date_diff("last_date", "first_date") <= max_gap_days + 1)
+    )
+
+
+def imputed_shares(imputed: DataFrame) -> DataFrame:
+    """Per participant, the ``n_days`` completed and the ``imputed_share`` of their values."""
+    return imputed.groupBy(PARTICIPANT).agg(
+        F.count_distinct("date").alias("n_days"),
+        F.avg(F.col("imputed").cast("int")).alias("imputed_share"),
+    )
+
+
 def impute_daily_features(
-    daily: DataFrame, features: Sequence[str] = MAIN_FEATURES, imputations: int = 5, seed: int = 0
+    daily: DataFrame,
+    features: Sequence[str] = MAIN_FEATURES,
+    imputations: int = 5,
+    seed: int = 0,
+    enrolment: DataFrame | None = None,
 ) -> DataFrame:
     """One row per participant, date, imputation and feature, with a ``value`` that is never null.
 
-    Dates run without gaps through each participant's record. Observed values are repeated as they
-    are, and draws stay within the cohort's observed range. A feature that nobody has is left out.
+    Every dated row stays. Missing dates are added only within ``enrolment``, which has the columns
+    of `recorded_spells` and defaults to them. Observed values are repeated as they are, and draws
+    stay within the cohort's observed range. A feature that nobody has is left out.
     """
-    calendar = materialize(study_calendar(daily.select(*DAY_KEY, *features)), "calendar")
+    days = materialize(drop_missing(daily, "date").select(*DAY_KEY, *features), "days")
+    spells = recorded_spells(days) if enrolment is None else enrolment
+    dates = F.explode(F.sequence("first_date", "last_date")).alias("date")
+    enrolled = spells.select(PARTICIPANT, dates).distinct()
+    calendar = materialize(days.join(enrolled, list(DAY_KEY), "full"), "calendar")
     ranges = calendar.agg(*(F.array(F.min(name), F.max(name)) for name in features)).first()
     limits = {name: bounds for name, bounds in zip(features, ranges) if bounds[0] is not None}
     if not limits:

@@ -6,6 +6,7 @@ Every monitoring date is a sequence of its own: Baum-Welch runs over the dates i
 the expected counts, a few dozen numbers, are gathered in each iteration.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.errors import NotConvergedWarning
 from pulsegrid.functions.time import minute_start
 from pulsegrid.operators.minutes import GridRule, pack_nights
 from pulsegrid.schema import PARTICIPANT
@@ -178,17 +180,22 @@ def symbol_sequences(minutes: DataFrame) -> DataFrame:
 def fit_state_model(
     sequences: DataFrame, max_iterations: int = 30, tolerance: float = 1e-3
 ) -> StateModel:
-    """Run Baum-Welch until the log-likelihood improves by less than ``tolerance`` of itself."""
+    """Run Baum-Welch until the log-likelihood improves by less than ``tolerance`` of itself.
+
+    Nights without any reading say nothing about the states, and are left out. A fit that has not
+    settled after ``max_iterations`` is returned with a warning.
+    """
     prior = model = StateModel.starting_point()
     previous = -np.inf
     for _ in range(max_iterations):
-        totals = _expect(sequences, model)
+        totals = _expect(sequences.where(F.size("places") > 0), model)
         if not len(totals):
-            break
+            return model
         model = prior.refitted(totals[1:])
         if totals[0] - previous <= tolerance * abs(totals[0]):
-            break
+            return model
         previous = totals[0]
+    warnings.warn(f"The fit still improves after {max_iterations} steps", NotConvergedWarning, 2)
     return model
 
 

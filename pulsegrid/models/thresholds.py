@@ -2,12 +2,11 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pulsegrid.operators.clean import drop_missing
 from pulsegrid.schema import PARTICIPANT
-from pulsegrid.session import materialize, ship_with_tasks
+from pulsegrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -17,27 +16,18 @@ _SCHEMA = (
 )
 
 
-def personal_hr_threshold(minutes: DataFrame, max_levels_in_task: int = 100_000) -> DataFrame:
+def personal_hr_threshold(minutes: DataFrame) -> DataFrame:
     """Split each participant's minute heart rates in two by the isodata method.
 
     The threshold starts at the mean, and moves to the midpoint of the two groups' means until the
-    split stays the same. Only the counts of distinct rates matter. Those are usually few enough to
-    iterate within a task; for any participant with more, each round is a Spark aggregation.
+    split stays the same. Only the counts of distinct rates matter. A record has at most one rate
+    per minute of the calendar, and mostly far fewer, so one task can iterate over them.
     """
-    levels = materialize(drop_missing(minutes, "hr").groupBy(PARTICIPANT, "hr").count(), "levels")
-    wide = (
-        levels.groupBy(PARTICIPANT)
-        .agg(F.count("*").alias("n_levels"), _mean(F.lit(True)).alias("threshold"))
-        .where(F.col("n_levels") > max_levels_in_task)
-    )
-    if wide.isEmpty():
-        return levels.groupBy(PARTICIPANT).applyInPandas(_settle_in_task, _SCHEMA)
-    narrow = levels.join(wide, PARTICIPANT, "left_anti")
-    settled = narrow.groupBy(PARTICIPANT).applyInPandas(_settle_in_task, _SCHEMA)
-    return settled.unionByName(_settle_by_aggregation(levels, wide))
+    levels = drop_missing(minutes, "hr").groupBy(PARTICIPANT, "hr").count()
+    return levels.groupBy(PARTICIPANT).applyInPandas(_settle, _SCHEMA)
 
 
-def _settle_in_task(key: tuple, levels: pd.DataFrame) -> pd.DataFrame:
+def _settle(key: tuple, levels: pd.DataFrame) -> pd.DataFrame:
     levels = levels.sort_values("hr")
     rates, counts = levels["hr"].to_numpy(), levels["count"].to_numpy()
     n_minutes = counts.sum()
@@ -53,30 +43,3 @@ def _settle_in_task(key: tuple, levels: pd.DataFrame) -> pd.DataFrame:
         if split in tried:
             return pd.DataFrame([(*key, n_minutes, threshold, low, high, counts[:split].sum())])
         tried.add(split)
-
-
-def _mean(among: Column) -> Column:
-    weight = F.when(among, F.col("count"))
-    return F.sum(weight * F.col("hr")) / F.sum(weight)
-
-
-def _settle_by_aggregation(levels: DataFrame, start: DataFrame) -> DataFrame:
-    is_low = F.col("hr") <= F.col("threshold")
-    n_low = F.sum(F.when(is_low, F.col("count")))
-    splits = start.withColumn("n_low", F.lit(0))
-    while True:
-        splits = materialize(
-            levels.join(splits.select(PARTICIPANT, "threshold", "n_low"), PARTICIPANT)
-            .groupBy(PARTICIPANT)
-            .agg(
-                (n_low != F.max("n_low")).alias("moved"),
-                F.sum("count").alias("n_minutes"),
-                ((_mean(is_low) + _mean(~is_low)) / 2).alias("threshold"),
-                _mean(is_low).alias("low_mean"),
-                _mean(~is_low).alias("high_mean"),
-                n_low.alias("n_low"),
-            ),
-            "splits",
-        )
-        if splits.where("moved").isEmpty():
-            return splits.drop("moved")

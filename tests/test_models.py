@@ -8,14 +8,15 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from pulsegrid.errors import NotConvergedWarning
 from pulsegrid.models import bootstrap, clustering, crossfit, effects, imputation, thresholds
-from pulsegrid.models.latent_states import StateModel
+from pulsegrid.models.latent_states import StateModel, fit_state_model, symbol_sequences
 from pulsegrid.queries import models
 from pulsegrid.queries.definitions import definition
-from pulsegrid.queries.inputs import observations_in
+from pulsegrid.queries.inputs import minutes_in, observations_in
 from pulsegrid.schema import DAY_KEY, MAIN_FEATURES, PARTICIPANT
 from tests.builders import values_of
-from tests.compare import as_frame, assert_same, data_folder, run_sql
+from tests.compare import as_frame, data_folder, run_sql
 
 
 def frame(spark, table: pd.DataFrame):
@@ -42,29 +43,33 @@ def assert_folds_follow_ids(scored):
     assert [list(own) for own in folds] == [[rank % 3] for rank in range(len(folds))]
 
 
-@pytest.mark.parametrize(("size", "max_dense_dates"), [((30, 6, 3), 2000), ((3, 3, 1), 0)])
-def test_fixed_effects_equal_least_squares(spark, size, max_dense_dates):
+@pytest.mark.parametrize("size", [(30, 6, 3), (3, 3, 1)])
+def test_fixed_effects_equal_least_squares(spark, size):
     days = simulated_days(*size).sample(frac=0.9, random_state=1)
     days.iloc[0, :2] = ["alone", date(2030, 1, 1)]
-    fit = effects.participant_date_effects(frame(spark, days), max_dense_dates=max_dense_dates)
-    result = as_frame(fit)
+    result = as_frame(effects.participant_date_effects(frame(spark, days)))
     design = pd.get_dummies(result[list(DAY_KEY)]).to_numpy(float)
     exact = design @ np.linalg.lstsq(design, result["hr_mean_24hr"])[0]
     assert len(result) == len(days)
     assert result["fitted"].to_numpy() == pytest.approx(exact, abs=1e-3)
 
 
-def test_thresholds_are_the_same_in_a_task_and_by_aggregation(spark):
+def test_thresholds_settle_between_the_two_groups(spark):
     rates = {"wide": [50, 52, 55, 55, 60, 64, 66, 70, 120], "narrow": [60, 80], "flat": [70.1] * 3}
     rows = [(who, float(rate)) for who, values in rates.items() for rate in values]
     minutes = spark.createDataFrame(rows, "participant_id string, hr double")
-    in_task = thresholds.personal_hr_threshold(minutes)
-    assert values_of(in_task, PARTICIPANT, "threshold", "high_mean", "n_low") == [
+    settled = thresholds.personal_hr_threshold(minutes)
+    assert values_of(settled, PARTICIPANT, "threshold", "high_mean", "n_low") == [
         ("flat", 70.1, None, 3),
         ("narrow", 70, 80, 1),
         ("wide", 89.5, 120, 8),
     ]
-    assert_same(thresholds.personal_hr_threshold(minutes, max_levels_in_task=2), in_task)
+
+
+def test_the_draws_of_all_buckets_add_up_to_the_cohort():
+    draws = np.array([bootstrap.bucket_draws(range(13, 61), n, 10, 4000, [0]) for n in range(1, 7)])
+    assert set(draws.sum(axis=0)) == {48}
+    assert draws.mean(axis=1) == pytest.approx([7, 10, 10, 10, 10, 1], abs=0.15)
 
 
 def test_bootstrap_in_buckets_equals_plain_resampling(spark):
@@ -204,3 +209,23 @@ def test_imputations_recover_hidden_values_with_honest_spread(spark):
     own_means = truth.groupby(PARTICIPANT)[features].mean()
     assert list(pooled["mean"]) == pytest.approx(list(own_means.mean()), abs=0.3)
     assert list(pooled["std_error"]) == pytest.approx(list(own_means.sem()), rel=0.1)
+
+
+def test_imputation_adds_days_only_within_enrolment_and_keeps_stray_ones(spark):
+    days = simulated_days(8, 5)
+    days.loc[0, "date"] = date(1970, 1, 1)
+    daily, stray = frame(spark, days), f"{PARTICIPANT} = '{days.loc[0, PARTICIPANT]}'"
+    shares = imputation.imputed_shares(imputation.impute_daily_features(daily))
+    assert values_of(shares.where(stray), "n_days", "imputed_share") == [(5, 0)]
+
+    enrolment = daily.selectExpr(
+        PARTICIPANT, "DATE '2024-01-01' AS first_date", "DATE '2024-01-09' AS last_date"
+    )
+    shares = imputation.imputed_shares(imputation.impute_daily_features(daily, enrolment=enrolment))
+    assert values_of(shares.where(stray), "n_days", "imputed_share") == [(10, 0.5)]
+
+
+def test_a_fit_that_has_not_converged_says_so(spark):
+    sequences = symbol_sequences(minutes_in(spark, data_folder("sf0.001")))
+    with pytest.warns(NotConvergedWarning):
+        fit_state_model(sequences, max_iterations=1)
