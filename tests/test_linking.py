@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 
 from pulsegrid.operators.graph import connected_components
+from pulsegrid.operators.linking import candidate_pairs
 from pulsegrid.queries.definitions import definition
 from pulsegrid.queries.quality import link_renamed_folders
 from tests.builders import BEAT, at, reading, readings_table
@@ -32,3 +33,14 @@ def test_links_that_depend_on_beats_which_everybody_has(spark, tmp_path):
     expected = run_sql(definition("link_renamed_folders"), str(tmp_path))
     assert {0, 1, 2} <= set(expected["n_links"].to_pylist())
     assert_same(link_renamed_folders(spark, str(tmp_path)), expected)
+
+
+def test_folders_with_clock_aligned_beats_are_rarely_candidates(spark):
+    chance, n_folders = random.Random(7), 1500
+    rows = [(n, 10 * ms + chance.randrange(10), 1) for n in range(n_folders) for ms in range(14)]
+    rows += [(n_folders, item, 1) for _, item, _ in rows[:10]]
+    holdings = spark.createDataFrame(rows, "leader int, item int, weight long")
+    owners = holdings.groupBy("item").count().withColumnRenamed("count", "n_owners")
+    candidates = candidate_pairs(holdings.join(owners, "item"), min_shared=10)
+    assert candidates.where(f"a = 0 AND b = {n_folders}").count() == 1
+    assert candidates.count() < 0.1 * n_folders**2 / 2
