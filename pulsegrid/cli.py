@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pulsegrid.plans.prepare import exports_to_daily
+from pulsegrid.plans.prepare import exports_to_daily, exports_to_sleep
 from pulsegrid.plans.refresh import apply_download
 from pulsegrid.plans.sleep import write_sleep_tables
 from pulsegrid.plans.stages import StagedRun, daily_stages
@@ -14,9 +14,10 @@ from pulsegrid.sensors import DEFAULT_PREFIX, Sensors
 from pulsegrid.session import build_session, materialize
 from pulsegrid.sources.export_tree import ExportTree
 from pulsegrid.sources.exports import read_exports
+from pulsegrid.sources.store import DEFAULT_BUCKETS
 from pulsegrid.sources.tables import CLEAN_TABLE, read_table, write_table
 from pulsegrid.streaming import monitors, observations
-from pulsegrid.streaming.exports import LiveExports
+from pulsegrid.streaming.exports import LiveDailyFeatures, LiveExports
 from pulsegrid.streaming.live_table import stream_readings
 
 _FOLDERS = {
@@ -39,6 +40,11 @@ _LIVE_TABLES = {
     "hourly-intake": monitors.LiveHourlyIntake,
     "silent-sensors": monitors.LiveSilentSensors,
 }
+_WATCHED_TABLES = {"readings": LiveExports, "daily": LiveDailyFeatures}
+
+
+def _sensors(options: argparse.Namespace) -> Sensors:
+    return Sensors.with_prefix(options.prefix)
 
 
 def _prepare(options: argparse.Namespace) -> None:
@@ -49,40 +55,49 @@ def _prepare(options: argparse.Namespace) -> None:
 
 def _sleep(options: argparse.Namespace) -> None:
     """Score sleep, wake and non-wear in the prepared observations."""
-    write_sleep_tables(read_table(build_session(), options.per_sensor, CLEAN_TABLE), options.out)
+    clean = read_table(build_session(), options.per_sensor, CLEAN_TABLE)
+    write_sleep_tables(clean, options.out, clock=options.clock)
+
+
+def _prepare_sleep(options: argparse.Namespace) -> None:
+    """Load all exports, and score sleep, wake and non-wear on the participants' wall clocks."""
+    exports_to_sleep(build_session(), options.raw, options.out, options.prefix)
 
 
 def _update(options: argparse.Namespace) -> None:
     """Merge a tree of new downloads into the store, and refresh what they affect."""
     exports = ExportTree(build_session(), options.raw, options.prefix).open()
     download = materialize(read_exports(exports), "download")
-    apply_download(download, options.store, Sensors.with_prefix(options.prefix))
+    apply_download(download, options.store, _sensors(options), options.buckets)
 
 
 def _resume(options: argparse.Namespace) -> None:
     """Run the stages from readings to the daily tables, skipping those already finished."""
     spark = build_session()
-    StagedRun(spark, options.out).attempt(daily_stages(read_table(spark, options.data, "readings")))
+    readings, sensors = read_table(spark, options.data, "readings"), _sensors(options)
+    StagedRun(spark, options.out).attempt(daily_stages(readings, sensors))
 
 
 def _watch(options: argparse.Namespace) -> None:
     """Load each export file once, as it appears."""
     tree = ExportTree(build_session(), options.raw, options.prefix)
-    LiveExports(tree, options.out).watch(options.every).awaitTermination()
+    table = _WATCHED_TABLES[options.table](tree, options.out, options.buckets)
+    table.watch(options.every).awaitTermination()
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a table current as readings arrive."""
     spark = build_session()
-    table = _LIVE_TABLES[options.table](spark, options.out)
+    table = _LIVE_TABLES[options.table](spark, options.out, _sensors(options), options.buckets)
     table.start(stream_readings(spark, options.inbox), options.every).awaitTermination()
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and store its rows as <name>_result."""
     query = QUERIES[options.name]
-    stores_tables = "out" in inspect.signature(query).parameters
-    result = query(build_session(), options.data, *([options.out] if stores_tables else []))
+    settings = {"out": options.out, "sensors": _sensors(options)}
+    taken = settings.keys() & inspect.signature(query).parameters
+    result = query(build_session(), options.data, **{name: settings[name] for name in taken})
     write_table(result, options.out, f"{options.name}_result")
 
 
@@ -100,20 +115,27 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
-        if "raw" in folders:
+        if {"raw", "data", "inbox"}.intersection(folders):
             options.add_argument("--prefix", default=DEFAULT_PREFIX, help="of the sensor folders")
         return options
 
     prepare = command("prepare", _prepare, "raw", "processed", "per-sensor", "daily")
-    prepare.add_argument("--clock", choices=["utc", "local"], default="utc", help="of the days")
-    command("sleep", _sleep, "per-sensor", "out")
-    command("update", _update, "raw", "store")
+    sleep = command("sleep", _sleep, "per-sensor", "out")
+    for timed in (prepare, sleep):
+        timed.add_argument("--clock", choices=["utc", "local"], default="utc", help="of the days")
+    command("prepare-sleep", _prepare_sleep, "raw", "out")
+    update = command("update", _update, "raw", "store")
     command("resume", _resume, "data", "out")
     watch = command("watch", _watch, "raw", "out")
+    watch.add_argument("table", choices=_WATCHED_TABLES, nargs="?", default="readings")
     stream = command("stream", _stream, "inbox", "out")
     stream.add_argument("table", choices=_LIVE_TABLES)
     for running in (watch, stream):
         running.add_argument("--every", help="such as '1 hour'; without it, stop when caught up")
+    for storing in (update, watch, stream):
+        storing.add_argument(
+            "--buckets", type=int, default=DEFAULT_BUCKETS, help="of participants, in a new store"
+        )
     command("query", _query, "data", "out").add_argument("name", choices=QUERIES, metavar="name")
     command("list", _list)
     return parser

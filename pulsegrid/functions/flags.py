@@ -59,16 +59,29 @@ def keep_long_runs(flags: str, min_length: str | int) -> Column:
     return F.expr(f"array_join(transform({_runs(flags)}, run -> {kept}), '')")
 
 
-def _per_place(letters: str, of_run: str) -> Column:
+def _per_place(letters: str, of_run: str) -> str:
     repeated = f"array_repeat(bigint({of_run}), length(run))"
-    return F.expr(f"flatten(transform({_runs(letters)}, (run, i) -> {repeated}))")
+    return f"flatten(transform({_runs(letters)}, (run, i) -> {repeated}))"
 
 
 def run_ids(letters: str) -> Column:
     """An array with the number of each place's run, from 1."""
-    return _per_place(letters, "i + 1")
+    return F.expr(_per_place(letters, "i + 1"))
+
+
+def continued_run_ids(pieces: str) -> Column:
+    """`run_ids` for an array of pieces, each with its ``letters`` and the ``runs_before`` it."""
+    numbers = _per_place("piece.letters", "piece.runs_before + i + 1")
+    return F.expr(f"flatten(transform({pieces}, piece -> {numbers}))")
+
+
+def run_starts(pieces: str) -> Column:
+    """Whether a run starts at each place of such pieces, unless the piece ``continues`` it."""
+    marks = "array(i > 0 OR NOT piece.continues) || array_repeat(false, length(run) - 1)"
+    of_piece = f"flatten(transform({_runs('piece.letters')}, (run, i) -> {marks}))"
+    return F.expr(f"flatten(transform({pieces}, piece -> {of_piece}))")
 
 
 def run_lengths(flags: str) -> Column:
     """An array with the length of each place's run if that is set, else 0."""
-    return _per_place(flags, "if(startswith(run, '1'), length(run), 0)")
+    return F.expr(_per_place(flags, "if(startswith(run, '1'), length(run), 0)"))

@@ -40,8 +40,10 @@ def learn_sleep_from_diary(minutes: DataFrame, diary: DataFrame, widen: int = 24
     night = Window.partitionBy(*NIGHT_KEY).orderBy("minute")
     near, wide = night.rangeBetween(-5, 5), night.rangeBetween(-20, 20)
     wall_ms = wall_clock_ms(MINUTE_START_MS, "zone")
+    # The rule to compare with scores UTC nights; the zone serves only as a feature.
+    nights = worn_nights(minutes.withColumnRenamed("zone", "seen_zone"))
     context = (
-        drop_missing(minute_states(worn_nights(minutes), observed_only=True).where("wear"), "zc")
+        drop_missing(minute_states(nights, observed_only=True).where("wear"), "zc")
         .withColumns({"movement": _log_count("zc"), "walking": _log_count("steps")})
         .withColumns(
             {
@@ -49,7 +51,7 @@ def learn_sleep_from_diary(minutes: DataFrame, diary: DataFrame, widen: int = 24
                 "movement_wide": F.avg("movement").over(wide),
                 "walking_wide": F.avg("walking").over(wide),
                 "hr_wide": F.avg("hr").over(wide),
-                "zone": latest_present("zone", night),
+                "zone": latest_present("seen_zone", night),
             }
         )
         .withColumn("day_angle", F.pmod(wall_ms, F.lit(DAY_MS)) * (math.tau / DAY_MS))

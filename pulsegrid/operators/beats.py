@@ -11,10 +11,12 @@ from pulsegrid.operators.clean import (
     add_analysis_date,
     add_utc_date,
     filter_plausible,
+    is_local,
     recorded_by,
     timed,
 )
 from pulsegrid.operators.dedupe import day_series
+from pulsegrid.operators.moments import moments, pool_moments
 from pulsegrid.operators.sequences import into_blocks
 from pulsegrid.schema import DAY_KEY, PARTICIPANT, SERIES_KEY, TIME, WEAR_MINUTES, WEAR_PERCENT
 from pulsegrid.sensors import BEATS, SENSORS, Sensor, Sensors
@@ -155,16 +157,31 @@ def daily_hrv(
     return beats.groupBy(*DAY_KEY).agg(*named(**_hrv_statistics(large_diff_ms)))
 
 
-def daily_beats(observations: DataFrame, sensor: Sensor = BEATS) -> DataFrame:
-    """`daily_adherence` and `daily_hrv` by UTC day, side by side, from one sort of the beats."""
-    beats = add_analysis_date(recorded_by(observations, sensor)).withColumns(
-        {"worn": F.isnotnull("bbi"), "bbi": F.when(sensor.plausible(), F.col("bbi"))}
+def daily_beats(observations: DataFrame, sensor: Sensor = BEATS, clock: Clock = "utc") -> DataFrame:
+    """`daily_adherence` and `daily_hrv` side by side, from one pass over the beats."""
+    rows = add_analysis_date(add_utc_date(recorded_by(observations, sensor)), clock)
+    plausible = F.when(sensor.plausible(), F.col("bbi"))
+    beats = _add_daily_diff(rows.withColumns({"worn": F.isnotnull("bbi"), "bbi": plausible}))
+    hrv = _hrv_statistics(LARGE_DIFF_MS)
+    if is_local(clock):
+        totals = [*named(**hrv), moments("bbi").alias("bbi_moments")]
+        days = _pool_beat_days(_sum_wear(beats, "date_utc", WEAR_CAP_MINUTES, *totals))
+    else:
+        days = _sum_wear(beats, "date", WEAR_CAP_MINUTES, *named(**hrv))
+    with_beats = named(**{name: f"if(n_bbi > 0, {name}, NULL)" for name in hrv})
+    return _add_wear(days.select(*DAY_KEY, "wear_ms", *with_beats))
+
+
+def _pool_beat_days(parts: DataFrame) -> DataFrame:
+    """The wear and variability of local days, from those of their parts on each UTC date."""
+    squares = "sum(n_bbi_diff * pow(hrv_rmssd_24hr, 2))"
+    totals = named(
+        **{name: f"sum({name})" for name in ("wear_ms", "n_bbi", "n_bbi_diff", "hrv_rr50_24hr")},
+        hrv_rmssd_24hr=f"sqrt(try_divide({squares}, sum(n_bbi_diff)))",
+        hrv_prr50_24hr="try_divide(sum(hrv_rr50_24hr), sum(n_bbi_diff))",
     )
-    hrv = {
-        name: f"if(count(bbi) > 0, {statistic}, NULL)"
-        for name, statistic in _hrv_statistics(LARGE_DIFF_MS).items()
-    }
-    return _add_wear(_sum_wear(_add_daily_diff(beats), "date", WEAR_CAP_MINUTES, *named(**hrv)))
+    days = pool_moments(parts, DAY_KEY, ["bbi"], *totals)
+    return days.withColumnRenamed("bbi_sd", "hrv_sdrr_24hr")
 
 
 def hrv_five_minute(

@@ -21,7 +21,7 @@ from pulsegrid.functions.time import (
     wall_clock,
     wall_clock_ms,
 )
-from pulsegrid.operators.dedupe import first_copies_by_day
+from pulsegrid.operators.dedupe import first_copies
 from pulsegrid.schema import DATA_TYPE, LOCAL_COLUMNS, MEASURES, OPTIONAL_MEASURES, TIME
 from pulsegrid.sensors import Sensor
 
@@ -85,8 +85,8 @@ def coerce_readings(readings: DataFrame) -> DataFrame:
 
 
 def dedupe_observations(readings: DataFrame) -> DataFrame:
-    """The observations among the readings: first copies, with measures finite or null."""
-    return first_copies_by_day(coerce_readings(readings))
+    """The first copies among the readings, with measures finite or null, and their ``date_utc``."""
+    return add_utc_date(first_copies(coerce_readings(readings)).drop("date_utc"))
 
 
 def add_utc_date(table: DataFrame) -> DataFrame:
@@ -137,7 +137,11 @@ def add_local_time(table: DataFrame) -> DataFrame:
 
 def clean_observations(readings: DataFrame) -> DataFrame:
     """Observations with legal column names, a trimmed zone, and UTC and local time."""
-    observations = dedupe_observations(normalize_column_names(readings))
+    return add_times(dedupe_observations(normalize_column_names(readings)))
+
+
+def add_times(observations: DataFrame) -> DataFrame:
+    """Trim the zone, and derive UTC and local time afresh."""
     return add_local_time(add_utc_time(observations.drop(*LOCAL_COLUMNS)))
 
 

@@ -16,17 +16,11 @@ from pyspark.sql import functions as F
 
 from pulsegrid.errors import UnusableInputError
 from pulsegrid.functions.sql import derive, literal, named
-from pulsegrid.functions.time import HOUR_MS, start_of
-from pulsegrid.operators.beats import daily_adherence, daily_beats, daily_hrv
-from pulsegrid.operators.clean import (
-    Clock,
-    add_analysis_date,
-    add_local_time,
-    is_local,
-    recorded_by,
-)
+from pulsegrid.functions.time import DAY_MS, HOUR_MS, wall_clock
+from pulsegrid.operators.beats import daily_beats
+from pulsegrid.operators.clean import Clock, add_analysis_date, is_local, recorded_by
 from pulsegrid.operators.combine import stack
-from pulsegrid.schema import DATA_TYPE, DAY_KEY, DETAILED_TABLES, PARTICIPANT, TIME
+from pulsegrid.schema import DATA_TYPE, DAY_KEY, DETAILED_TABLES, PARTICIPANT
 from pulsegrid.sensors import ENHANCED_BEATS, HEART_RATE, SENSORS, STEPS, STRESS, Sensor, Sensors
 
 ACTIVE_HOUR_STEPS = 100
@@ -210,19 +204,26 @@ def _step_hours(observations: DataFrame, clock: Clock, sensor: Sensor, active: f
         over_100_flag=f"int({steps} > {literal(active)})",
         counter="max(total_steps)",
         n_rows="count(*)",
-        first_ms=f"min({TIME})",
     )
     rows = add_analysis_date(recorded_by(observations, sensor), clock)
     return rows.groupBy(*DAY_KEY, "hour").agg(*totals)
 
 
 def hourly_steps(
-    observations: DataFrame, sensor: Sensor = STEPS, active_above: float = ACTIVE_HOUR_STEPS
+    observations: DataFrame,
+    clock: Clock = "utc",
+    sensor: Sensor = STEPS,
+    active_above: float = ACTIVE_HOUR_STEPS,
 ) -> DataFrame:
-    """Steps per observed UTC hour. An hour with rows but no values has 0; others are absent."""
-    return _step_hours(observations, "utc", sensor, active_above).select(
+    """Steps per observed hour. An hour with rows but no values has 0; others are absent.
+
+    On the local clock ``hour_start`` has no time zone, and an hour that repeats counts as one.
+    """
+    start_ms = f"unix_date(date) * {DAY_MS}L + hour * {HOUR_MS}"
+    hour_start = wall_clock(start_ms) if is_local(clock) else F.timestamp_millis(F.expr(start_ms))
+    return _step_hours(observations, clock, sensor, active_above).select(
         PARTICIPANT,
-        start_of("first_ms", HOUR_MS).alias("hour_start"),
+        hour_start.alias("hour_start"),
         "date",
         "hourly_steps",
         "over_100_flag",
@@ -254,19 +255,12 @@ def daily_features(
     observations: DataFrame, clock: Clock = "utc", sensors: Sensors = SENSORS
 ) -> DataFrame:
     """The study's main table: wear time, variability, stress, steps and heart rate per day."""
-    if is_local(clock):
-        observations = add_local_time(observations)
-        beats = [
-            daily_adherence(observations, clock, sensors.beats),
-            daily_hrv(observations, clock, sensors.beats),
-        ]
-    else:
-        beats = [daily_beats(observations, sensors.beats)]
+    beats = daily_beats(observations, sensors.beats, clock)
     levels = _summarise(
         stress_bands(observations),
         clock,
         _valid_stress(sensors.stress),
         _plausible_heart_rates(sensors.heart_rate),
     )
-    combined = combine_daily([*beats, levels, daily_steps(observations, clock, sensors.steps)])
+    combined = combine_daily([beats, levels, daily_steps(observations, clock, sensors.steps)])
     return combined.selectExpr(*DAY_KEY, *chain(*DETAILED_TABLES.values()))

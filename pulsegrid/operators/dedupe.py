@@ -8,25 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.time import date_of
-from pulsegrid.operators.combine import among, not_among
-from pulsegrid.schema import LOAD_ORDER, PARTICIPANT, READING_KEY, SERIES_KEY, TIME
-from pulsegrid.session import materialize, shuffle_partitions
+from pulsegrid.schema import LOAD_ORDER, READING_KEY, SERIES_KEY, TIME
 
-# Days of up to this many rows are never worth treating apart.
-_ALWAYS_ORDINARY_ROWS = 20_000
 # Stands beyond the ends of a window, where null would pass for an unreadable time.
 _NEVER_A_TIME = -(1 << 62)
 
 
-def first_copies(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def first_copies(
+    readings: DataFrame, within: Sequence[str] = (), order: Sequence[str] = LOAD_ORDER
+) -> DataFrame:
     """The first copies, however the readings are skewed. Columns in ``within`` extend the key.
 
     Spark applies the rank limit in each task before the shuffle, so a reading with any number of
     copies sends one row per task. The time leads the key because it settles nearly every
     comparison of the sort.
     """
-    copies = Window.partitionBy(TIME, *SERIES_KEY, *within).orderBy(*LOAD_ORDER)
+    copies = Window.partitionBy(TIME, *SERIES_KEY, *within).orderBy(*order)
     ranked = readings.withColumn("_copy", F.row_number().over(copies))
     return ranked.where("_copy = 1").drop("_copy")
 
@@ -43,56 +40,10 @@ def count_copies(readings: DataFrame) -> DataFrame:
 
 
 def day_series(date: str = "date_utc") -> WindowSpec:
-    """One sensor's participant-day in time order, which is how `first_copies_by_day` sorts."""
+    """One sensor's participant-day in time order."""
     return Window.partitionBy(date, *SERIES_KEY).orderBy(TIME)
 
 
 def is_first_of_its_time(order: WindowSpec) -> Column:
     """Whether no earlier row of the window has the same time."""
     return ~F.equal_null(F.lag(TIME, 1, _NEVER_A_TIME).over(order), TIME)
-
-
-def split_crowded(readings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The readings of ordinary participant-days, and those of crowded ones if there are any.
-
-    A day is crowded if it would fill half a shuffle partition alone, as when a clock is stuck or
-    times are unreadable. Finding out scans two columns and shuffles one count per day.
-    """
-    days = readings.groupBy(PARTICIPANT, date_of(TIME).alias("_day")).count()
-    largest, total = days.selectExpr("max(count)", "sum(count)").collect()[0]
-    half_partition = (total or 0) / (2 * shuffle_partitions(readings.sparkSession))
-    limit = max(half_partition, _ALWAYS_ORDINARY_ROWS)
-    if (largest or 0) <= limit:
-        return readings, None
-    # At most twice as many days as there are partitions can be this large.
-    crowded = F.broadcast(materialize(days.where(F.col("count") > limit).drop("count"), "crowded"))
-    dated = readings.withColumn("_day", date_of(TIME))
-    return not_among(dated, crowded).drop("_day"), among(dated, crowded).drop("_day")
-
-
-def first_copies_by_day(readings: DataFrame) -> DataFrame:
-    """The first copies with their ``date_utc``, partitioned and sorted by participant-day.
-
-    All copies of a reading share their day. Shuffling by day therefore removes them, and also
-    serves every summary of days, hours or minutes that follows: the readings move only once.
-    Crowded days take the way of `first_copies` instead.
-    """
-    ordinary, crowded = split_crowded(readings.withColumn("date_utc", date_of(TIME)))
-    kept = _keep_by_day(ordinary, is_first_of_its_time(day_series().orderBy(TIME, *LOAD_ORDER)))
-    return kept if crowded is None else kept.unionByName(first_copies(crowded))
-
-
-def without_singles(readings: DataFrame) -> DataFrame:
-    """All copies of every repeated reading, with ``date_utc``, and partitioned by participant-day.
-
-    Most readings occur once and are dropped. Those of crowded days are passed on unexamined.
-    """
-    ordinary, crowded = split_crowded(readings.withColumn("date_utc", date_of(TIME)))
-    has_next = F.equal_null(F.lead(TIME, 1, _NEVER_A_TIME).over(day_series()), TIME)
-    repeated = _keep_by_day(ordinary, has_next | ~is_first_of_its_time(day_series()))
-    return repeated if crowded is None else repeated.unionByName(crowded)
-
-
-def _keep_by_day(readings: DataFrame, condition: Column) -> DataFrame:
-    by_day = readings.repartition("date_utc", PARTICIPANT)
-    return by_day.withColumn("_keep", condition).where("_keep").drop("_keep")

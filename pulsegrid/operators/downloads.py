@@ -7,7 +7,8 @@ from pulsegrid.functions.numeric import count_distinct_with_null
 from pulsegrid.functions.sql import named
 from pulsegrid.functions.time import HOUR_MS, bucket
 from pulsegrid.operators.clean import timed
-from pulsegrid.operators.dedupe import first_copies, without_singles
+from pulsegrid.operators.combine import among
+from pulsegrid.operators.dedupe import first_copies
 from pulsegrid.operators.ordering import add_rank, exact_quantiles
 from pulsegrid.schema import MEASURES, PARTICIPANT, READING_KEY, SERIES_KEY, TIME
 from pulsegrid.session import materialize
@@ -32,7 +33,7 @@ def dedupe_audit(readings: DataFrame) -> DataFrame:
 
 def duplicate_keys(readings: DataFrame) -> DataFrame:
     """The readings that occur more than once. Above one version, the choice of copy matters."""
-    reading = [TIME, *SERIES_KEY, "date_utc"]
+    reading = [TIME, *SERIES_KEY]
     summary = named(
         n_rows="sum(n_rows)",
         n_downloads="bigint(size(array_distinct(flatten(collect_set(batches)))))",
@@ -40,27 +41,31 @@ def duplicate_keys(readings: DataFrame) -> DataFrame:
         kept_batch="min(array_min(batches))",
     )
     return (
-        without_singles(readings)
+        among(readings, _repeated(readings))
         .groupBy(*reading, *MEASURES)
         .agg(*named(n_rows="count(*)", batches="collect_set(batch_folder)"))
         .groupBy(*reading)
         .agg(*summary)
-        .where("n_rows > 1")
         .select(*READING_KEY, "n_rows", "n_downloads", "n_versions", "kept_batch")
     )
 
 
+def _repeated(readings: DataFrame) -> DataFrame:
+    """The keys of the readings that occur more than once, which most do not."""
+    return readings.groupBy(*READING_KEY).count().where("count > 1").drop("count")
+
+
 def download_overlap(readings: DataFrame) -> DataFrame:
     """For each pair of downloads with readings in common: how many, whose, and how many differ.
 
     A reading is reduced to its pattern: the downloads that hold it, and which of them agree. Whole
     files share a pattern, so pairs are formed from counted patterns and never from readings.
     """
-    versions = first_copies(without_singles(timed(readings)), within=["date_utc", "batch_folder"])
+    versions = first_copies(among(timed(readings), _repeated(readings)), within=["batch_folder"])
     version = F.struct("batch_folder", F.struct(*MEASURES).alias("measures"))
     measures = F.col("versions.measures")
     patterns = (
-        versions.groupBy(TIME, *SERIES_KEY, "date_utc")
+        versions.groupBy(TIME, *SERIES_KEY)
         .agg(F.sort_array(F.collect_list(version)).alias("versions"))
         .where(F.size("versions") > 1)
         .groupBy(

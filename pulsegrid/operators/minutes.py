@@ -23,10 +23,13 @@ from pulsegrid.functions.time import (
     DAY_MS,
     HOUR_MS,
     MINUTE_MS,
+    UTC_FALLBACK,
     bucket,
     date_of,
     date_of_day,
+    hour_of,
     minute_start,
+    wall_clock,
     wall_clock_ms,
 )
 from pulsegrid.operators.clean import Clock, add_utc_date, add_valid_zone, is_local, timed
@@ -111,11 +114,19 @@ def minute_table(observations: DataFrame, *others: Column, clock: Clock = "utc")
 def pack_nights(
     minutes: DataFrame, rule: GridRule = GRID_RULE, skip_empty: bool = False
 ) -> DataFrame:
-    """A `minute_table` as UTC nights, from each participant's first minute to their last.
+    """A `minute_table` as nights on its own clock, through each participant's whole record.
 
     Nights far from any reading are wholly non-wear. Summaries of worn time can skip them, so that
     one stray timestamp years away costs nothing.
     """
+    if "zone" not in minutes.columns:
+        return _pack_utc_nights(minutes, rule, 0 if skip_empty else None)
+    # A local night reaches into the UTC nights on either side.
+    return _repack_by_wall_clock(_pack_utc_nights(minutes, rule, 1 if skip_empty else None), rule)
+
+
+def _pack_utc_nights(minutes: DataFrame, rule: GridRule, reach: int | None) -> DataFrame:
+    """The UTC nights within ``reach`` nights of a reading, or all if that is None."""
     values = ", ".join(minutes.drop(PARTICIPANT, "minute").columns)
     position = f"minute + {rule.evening_minutes}"
     blocks = into_blocks(minutes, position, DAY_MINUTES, rule.wear_half_width).withColumns(
@@ -127,7 +138,7 @@ def pack_nights(
         "if(wear_raw, minute, NULL) AS pulse",
     )
     nights = (
-        stack([content, _record_nights(blocks, rule, skip_empty)])
+        stack([content, _record_nights(blocks, rule, reach)])
         .repartition(shuffle_partitions(minutes.sparkSession), *NIGHT_KEY)
         .groupBy(*NIGHT_KEY)
         .agg(
@@ -156,10 +167,13 @@ def pack_nights(
     )
 
 
-def _record_nights(blocks: DataFrame, rule: GridRule, skip_empty: bool) -> DataFrame:
+def _record_nights(blocks: DataFrame, rule: GridRule, reach: int | None) -> DataFrame:
     """The monitoring dates of each record, with the first and last minute of both."""
-    all_dates = "sequence(min(monitoring_date), max(monitoring_date))"
-    dates = "collect_set(monitoring_date)" if skip_empty else all_dates
+    if reach is None:
+        dates = "sequence(min(monitoring_date), max(monitoring_date))"
+    else:
+        around = f"day -> sequence(day - {reach}, day + {reach})"
+        dates = f"array_distinct(flatten(transform(collect_set(monitoring_date), {around})))"
     return (
         blocks.groupBy(PARTICIPANT)
         .agg(*named(record_first="min(minute)", record_last="max(minute)", monitoring_date=dates))
@@ -169,6 +183,28 @@ def _record_nights(blocks: DataFrame, rule: GridRule, skip_empty: bool) -> DataF
     )
 
 
+def night_stretches(nights: DataFrame, letters: str) -> DataFrame:
+    """The unbroken stretches of time in each night. Only travel makes more than one.
+
+    Each has its first ``minute``, that minute's ``place`` in the night, and its part of the named
+    string as ``letters``.
+    """
+    lag = "get(observed, {0}).minute - get(places, {0})".format
+    jumped = f"{lag('slot')} != coalesce({lag('slot - 1')}, first_minute)"
+    start = "(place AS place, observed[slot].minute AS minute)"
+    jumps = f"array_compact(transform(places, (place, slot) -> if({jumped}, {start}, NULL)))"
+    end = f"coalesce(get(starts, number + 1).place, length({letters}))"
+    return (
+        derive(nights, starts=f"array((0 AS place, first_minute AS minute)) || {jumps}")
+        .selectExpr("*", "posexplode(starts) AS (number, start)")
+        .selectExpr(
+            *NIGHT_KEY,
+            "start.*",
+            f"substr({letters}, start.place + 1, {end} - start.place) AS letters",
+        )
+    )
+
+
 def unpack_nights(
     nights: DataFrame,
     flags: Sequence[str] = ("wear",),
@@ -208,28 +244,43 @@ def unpack_nights(
 
 
 def minute_signals(minutes: DataFrame, rule: GridRule = GRID_RULE) -> DataFrame:
-    """A `minute_table` on the full grid, with smoothed ``wear`` and the UTC night window."""
-    signals = unpack_nights(pack_nights(minutes, rule))
-    return signals.withColumn("in_night", rule.in_night(MINUTE_START_MS))
+    """A `minute_table` on the full grid, with smoothed ``wear`` and `add_wall_clock`'s columns."""
+    return add_wall_clock(unpack_nights(pack_nights(minutes, rule)), rule)
+
+
+def add_wall_clock(minutes: DataFrame, rule: GridRule = GRID_RULE) -> DataFrame:
+    """Give unpacked minutes their clock's ``timezone_used``, time, date, hour and ``in_night``."""
+    zone = "zone" if "zone" in minutes.columns else "string(NULL)"
+    clock = {
+        "timezone_used": F.coalesce(F.expr(zone), F.lit(UTC_FALLBACK)),
+        "minute_local": wall_clock("wall"),
+        "date_local": date_of("wall"),
+        "hour_local": hour_of("wall"),
+        "in_night": rule.in_night("wall"),
+    }
+    walled = minutes.withColumn("wall", wall_clock_ms(MINUTE_START_MS, zone))
+    return walled.withColumns(clock).drop("wall", "zone")
 
 
-def pack_local_nights(minutes: DataFrame, rule: GridRule = GRID_RULE) -> DataFrame:
-    """A `minute_table` of the local clock as nights that follow the participant's wall clock.
+def _repack_by_wall_clock(nights: DataFrame, rule: GridRule) -> DataFrame:
+    """UTC nights with zones, as nights that follow the participant's wall clock.
 
     Each minute takes the latest valid zone. Travel can leave a local date and return to it, so such
     a night lists all its minutes as observed, and they count as adjacent.
     """
-    nights = _add_zones(materialize(pack_nights(minutes, rule), "nights"))
-    signals = unpack_nights(nights, arrays={"zone_in_force": F.col("zone_in_force")})
-    values = ", ".join(minutes.drop(PARTICIPANT, "minute", "zone").columns)
-    observed = f"sort_array(collect_list(struct(minute, {values}, wear, in_night)))"
+    zoned = _add_zones(materialize(nights, "nights"))
+    signals = unpack_nights(zoned, arrays={"zone": F.col("zone_in_force")})
+    values = ", ".join(nights.schema["observed"].dataType.elementType.names)
+    observed = "sort_array(collect_list(observed))"
     return (
-        signals.withColumn("wall", wall_clock_ms(MINUTE_START_MS, "zone_in_force"))
+        signals.withColumn("wall", wall_clock_ms(MINUTE_START_MS, "zone"))
         .withColumns(
             {"monitoring_date": rule.monitoring_date("wall"), "in_night": rule.in_night("wall")}
         )
+        .selectExpr(*NIGHT_KEY, f"struct({values}, wear) AS observed")
+        .repartition(shuffle_partitions(nights.sparkSession), *NIGHT_KEY)
         .groupBy(*NIGHT_KEY)
-        .agg(*named(first_minute="min(minute)", observed=observed))
+        .agg(*named(first_minute="min(observed.minute)", observed=observed))
         .transform(
             derive,
             places="sequence(0, size(observed) - 1)",

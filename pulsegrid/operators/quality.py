@@ -87,13 +87,15 @@ def qc_counts(observations: DataFrame) -> DataFrame:
     return observations.groupBy(*SERIES_KEY).agg(F.count("*").alias("n_rows"))
 
 
-def qc_coverage(clean: DataFrame) -> DataFrame:
+def qc_coverage(clean: DataFrame, look_for_repeats: bool = True) -> DataFrame:
     """The time span and the days covered per participant and data type.
 
     Null counts as a day and a time of its own. ``n_dup_ts`` is 0 unless repeats slipped through.
+    Looking for them sorts every row, which a job that has just removed them can spare itself.
     """
+    is_new_time = is_first_of_its_time(day_series()) if look_for_repeats else F.lit(True)
     days = (
-        clean.withColumn("is_new_time", is_first_of_its_time(day_series()))
+        clean.withColumn("is_new_time", is_new_time)
         .groupBy(*SERIES_KEY, "date_utc", "date_local")
         .agg(
             F.count("*").alias("n_rows"),

@@ -52,14 +52,13 @@ def runs_before(blocks: DataFrame, series: str, block: str) -> DataFrame:
     """What to add to a block's own run numbers, as ``runs_before``, to number a whole series.
 
     Each block has its ``n_runs`` of equal value, and the values that it ``opens`` and ``closes``
-    with. Its first run continues the last one of the block before if their values are equal.
+    with. Its first run ``continues`` the last one of the block before if their values are equal.
     """
     order = Window.partitionBy(series).orderBy(block)
-    continues = as_flag(F.col("opens") == F.lag("closes").over(order))
-    earlier_runs = F.sum("n_new").over(so_far(order)) - F.col("n_runs")
-    return blocks.withColumn("n_new", F.col("n_runs") - continues).select(
-        series, block, earlier_runs.alias("runs_before")
-    )
+    continues = F.col("opens").eqNullSafe(F.lag("closes").over(order))
+    n_new = F.col("n_runs") - as_flag(F.col("continues"))
+    earlier_runs = F.sum(n_new).over(so_far(order)) - F.col("n_runs")
+    return blocks.withColumn("continues", continues).withColumn("runs_before", earlier_runs)
 
 
 def merge_spans_by_day(spans: DataFrame, series: str, max_gap_ms: int, totals: Totals) -> DataFrame:

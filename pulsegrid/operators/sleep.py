@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.flags import (
     bridge_gaps,
+    continued_run_ids,
     flags_at,
     keep_long_runs,
     rolling_majority,
     run_ids,
     run_lengths,
+    run_starts,
     runs,
 )
 from pulsegrid.functions.numeric import sum_or_zero
 from pulsegrid.functions.sql import derive, named
-from pulsegrid.functions.time import MINUTE_MS, minute_start, start_of
+from pulsegrid.functions.time import MINUTE_MS, date_of, minute_start, start_of
 from pulsegrid.operators.clean import add_utc_date
-from pulsegrid.operators.minutes import GRID_RULE, GridRule, pack_nights, unpack_nights
+from pulsegrid.operators.minutes import (
+    GRID_RULE,
+    GridRule,
+    night_stretches,
+    pack_nights,
+    unpack_nights,
+)
 from pulsegrid.operators.moments import moments, pool_moments
 from pulsegrid.operators.sequences import runs_before
 from pulsegrid.schema import LABELS, NIGHT_KEY, PARTICIPANT, TIME
@@ -95,26 +103,33 @@ def numbered_nights(
 ) -> DataFrame:
     """All scored nights of a minute table, with what it takes to number periods across them."""
     nights = materialize(score_nights(pack_nights(minutes, grid), rule), "nights")
-    ends = named(opens="left(states, 1)", closes="right(states, 1)")
-    outlines = nights.select(*NIGHT_KEY, *ends, F.size(runs("states")).alias("n_runs"))
-    return nights.join(runs_before(outlines, *NIGHT_KEY), list(NIGHT_KEY), "left")
+    ends = named(opens="left(letters, 1)", closes="right(letters, 1)")
+    n_runs = F.size(runs("letters")).alias("n_runs")
+    outlines = night_stretches(nights, "states").select("*", *ends, n_runs)
+    stretch = F.struct("minute", "place", "letters", "runs_before", "continues")
+    stretches = (
+        runs_before(outlines, PARTICIPANT, "minute")
+        .groupBy(*NIGHT_KEY)
+        .agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+    )
+    return nights.join(stretches, list(NIGHT_KEY), "left")
 
 
 def minute_states(nights: DataFrame, observed_only: bool = False) -> DataFrame:
     """The minutes of scored nights, each with its signals, flags, sleep run and ``state``.
 
     Those of `numbered_nights` also get a ``period_id``, which starts at 1 for each participant and
-    rises whenever the state changes.
+    rises in true time with every ``state_change``.
     """
     numbers = {
         "sleep_run": run_ids("sleep_bridge"),
         "sleep_run_length": run_lengths("sleep_bridge"),
-        "period": run_ids("states"),
     }
+    if "stretches" in nights.columns:
+        numbers["state_change"] = run_starts("stretches")
+        numbers["period_id"] = continued_run_ids("stretches")
     minutes = assign_state(unpack_nights(nights, FLAGS, numbers, observed_only))
-    if "runs_before" in nights.columns:
-        minutes = derive(minutes, period_id="runs_before + period")
-    return minutes.drop("states", "runs_before", "period", "in_night")
+    return minutes.drop("states", "stretches", "in_night")
 
 
 def sleep_wake_only(table: DataFrame) -> DataFrame:
@@ -137,7 +152,7 @@ def period_summary(states: DataFrame) -> DataFrame:
     """One row per period of `minute_states`, non-wear included. Its end is exclusive."""
     extent = named(
         duration_min="double(count(*))",
-        monitoring_date="min(monitoring_date)",
+        monitoring_date="min_by(monitoring_date, minute)",
         n_minutes="count(*)",
     )
     return states.groupBy(PARTICIPANT, "period_id", "state").agg(
@@ -160,34 +175,37 @@ def daily_state_summary(nights: DataFrame) -> DataFrame:
 def label_observations(observations: DataFrame, nights: DataFrame) -> DataFrame:
     """Add ``minute_ts`` and the `LABELS` of that minute; they are null for a row without a time.
 
-    Each of the `numbered_nights` goes to the two UTC dates that it touches. Observations that are
-    partitioned by day thus stay where they are, and look their minute up in the night.
+    Each of the `numbered_nights`, on either clock, goes to the UTC dates that it touches. The
+    observations of that day look their minute up in it, so no table of all minutes is joined.
     """
     pulses = "array_compact(zip_with(observed.wear_raw, places, (seen, at) -> if(seen, at, NULL)))"
     per_minute = {
         **{name: F.expr(f"cast(split({name}, '') AS array<boolean>)") for name in _LABEL_FLAGS},
         "sleep_run_length": run_lengths("sleep_bridge"),
-        "period": run_ids("states"),
+        "period_id": continued_run_ids("stretches"),
     }
+    first, last = "stretch.minute", "(stretch.minute + length(stretch.letters) - 1)"
+    dates = F.sequence(*(date_of(f"{minute} * {MINUTE_MS}") for minute in (first, last)))
+    extent = named(first=first, last=last, place="stretch.place")
     by_date = (
         derive(nights, pulses=pulses)
         .withColumn("wear_raw", flags_at("pulses", "0", "length(wear) - 1"))
         .withColumns(per_minute)
+        .withColumn("stretch", F.explode("stretches"))
         .select(
             F.col(PARTICIPANT).alias("_participant"),
-            F.expr("explode(array(monitoring_date - 1, monitoring_date)) AS _date"),
-            F.struct("monitoring_date", "first_minute", "runs_before", *per_minute).alias("_night"),
+            F.explode(dates).alias("_date"),
+            F.struct("monitoring_date", *extent, *per_minute).alias("_night"),
         )
     )
-    place = f"int(floor({TIME} / {MINUTE_MS}) - _night.first_minute)"
+    minute = f"floor({TIME} / {MINUTE_MS})"
     same_day = f"{PARTICIPANT} = _participant AND date_utc = _date"
-    within = f"{place} >= 0 AND {place} < size(_night.wear)"
+    within = f"{minute} >= _night.first AND {minute} <= _night.last"
+    place = f"int({minute} - _night.first) + _night.place"
     labelled = derive(
         add_utc_date(observations).join(by_date, F.expr(f"{same_day} AND {within}"), "left"),
         monitoring_date="_night.monitoring_date",
-        **{name: f"_night.{name}[{place}]" for name in _LABEL_FLAGS},
-        sleep_run_length=f"_night.sleep_run_length[{place}]",
-        period_id=f"_night.runs_before + _night.period[{place}]",
+        **{name: f"_night.{name}[{place}]" for name in per_minute},
     )
     minute_ts = start_of(TIME, MINUTE_MS).alias("minute_ts")
     return assign_state(labelled).select(*observations.columns, minute_ts, *LABELS)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.frames import next_present, previous_present
-from pulsegrid.functions.time import MINUTE_MS, date_of
-from pulsegrid.operators.clean import coerce_readings, drop_missing, timed
-from pulsegrid.operators.combine import among, not_among, stack
+from pulsegrid.functions.time import DAY_MS, MINUTE_MS, date_of
+from pulsegrid.operators.clean import clean_observations, coerce_readings, drop_missing, timed
+from pulsegrid.operators.combine import among, join_on, not_among, stack
 from pulsegrid.operators.daily import daily_features
-from pulsegrid.operators.dedupe import first_copies, split_crowded
+from pulsegrid.operators.dedupe import first_copies
 from pulsegrid.operators.minutes import GRID_RULE, MINUTE_START_MS, minute_table, observed_minutes
 from pulsegrid.operators.sleep import (
     daily_state_summary,
@@ -31,71 +31,101 @@ from pulsegrid.schema import (
     LOAD_ORDER,
     NIGHT_KEY,
     PARTICIPANT,
+    READING_KEY,
     TIME,
     WEAR_MINUTES,
 )
 from pulsegrid.sensors import BEATS, SENSORS, Sensor, Sensors
 from pulsegrid.session import concurrently, materialize
-from pulsegrid.sources.store import Store, by_hash, by_week
+from pulsegrid.sources.store import DEFAULT_BUCKETS, Store, by_week
 
 
-def observation_store(spark: SparkSession, folder: str) -> Store:
-    """The store of first copies, by week."""
-    key = (DATA_TYPE, PARTICIPANT, TIME)
-    return Store(spark, f"{folder}/observations", key, by_week(date_of(TIME)))
+def observation_store(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> Store:
+    """The store of first copies, by week and participant bucket."""
+    key, weeks = (DATA_TYPE, PARTICIPANT, TIME), by_week(date_of(TIME))
+    return Store(spark, f"{folder}/observations", key, PARTICIPANT, weeks, buckets)
 
 
-def daily_store(spark: SparkSession, folder: str, name: str = "daily_all") -> Store:
-    """The store of a daily table, by the same weeks as the observations."""
-    return Store(spark, f"{folder}/{name}", DAY_KEY, by_week(F.col("date")))
+def daily_store(
+    spark: SparkSession, folder: str, name: str = "daily_all", buckets: int = DEFAULT_BUCKETS
+) -> Store:
+    """The store of a daily table."""
+    return Store(spark, f"{folder}/{name}", DAY_KEY, PARTICIPANT, by_week(F.col("date")), buckets)
 
 
-def minute_store(spark: SparkSession, folder: str) -> Store:
+def minute_store(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> Store:
     """The store of observed minutes, which `refresh_periods` keeps."""
-    return Store(spark, f"{folder}/minutes", (*DAY_KEY, "minute"), by_week(F.col("date")))
+    key = (*DAY_KEY, "minute")
+    return Store(spark, f"{folder}/minutes", key, PARTICIPANT, by_week(F.col("date")), buckets)
 
 
-def period_store(spark: SparkSession, folder: str) -> Store:
-    """The store of sleep, wake and non-wear periods, by participant."""
+def period_store(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> Store:
+    """The store of sleep, wake and non-wear periods, by participant bucket alone."""
     key = (PARTICIPANT, "period_id")
-    return Store(spark, f"{folder}/period_summary", key, by_hash(PARTICIPANT))
+    return Store(spark, f"{folder}/period_summary", key, PARTICIPANT, buckets=buckets)
 
 
-def night_store(spark: SparkSession, folder: str) -> Store:
-    """The store of nightly sleep and wake summaries, by the same weeks as the observations."""
-    key = (*NIGHT_KEY, "state")
-    return Store(spark, f"{folder}/daily_state_summary", key, by_week(F.col("monitoring_date")))
+def night_store(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> Store:
+    """The store of nightly sleep and wake summaries."""
+    key, weeks = (*NIGHT_KEY, "state"), by_week(F.col("monitoring_date"))
+    return Store(spark, f"{folder}/daily_state_summary", key, PARTICIPANT, weeks, buckets)
 
 
-def record_end_store(spark: SparkSession, folder: str) -> Store:
+def record_end_store(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> Store:
     """The store of each participant's first and last time, which `refresh_nights` keeps."""
-    return Store(spark, f"{folder}/record_ends", (PARTICIPANT, TIME), F.lit(0))
+    return Store(spark, f"{folder}/record_ends", (PARTICIPANT, TIME), PARTICIPANT, buckets=buckets)
 
 
-def apply_download(download: DataFrame, folder: str, sensors: Sensors = SENSORS) -> None:
+def apply_download(
+    download: DataFrame, folder: str, sensors: Sensors = SENSORS, buckets: int = DEFAULT_BUCKETS
+) -> None:
     """The weekly job: update the observations, main daily table and periods stored in a folder."""
     spark = download.sparkSession
-    observations = observation_store(spark, folder)
-    days, periods = daily_store(spark, folder), period_store(spark, folder)
+    observations, days, minutes, periods = (
+        open_store(spark, folder, buckets=buckets)
+        for open_store in (observation_store, daily_store, minute_store, period_store)
+    )
     summarise = partial(daily_features, sensors=sensors)
     merge_download(observations, download)
     concurrently(
         spark,
         lambda: refresh_days(days, observations, download, summarise, sensors.beats),
-        lambda: refresh_periods(periods, minute_store(spark, folder), observations, download),
+        lambda: refresh_periods(periods, minutes, observations, download),
     )
 
 
-def merge_download(observations: Store, download: DataFrame) -> None:
-    """Upsert a download's readings, rewriting only the weeks that they fall in.
+def merge_download(observations: Store, download: DataFrame) -> DataFrame:
+    """Upsert a download's readings with all their columns, and return each key's ``outcome``.
 
     A stored row gives way to a copy that comes earlier in load order, never just to a newer one.
+    Only the weeks and participant buckets that gain a row are rewritten.
+    """
+    return observations.upsert(first_copies(coerce_readings(download)), prefer=LOAD_ORDER)
+
+
+def retract_download(
+    observations: Store,
+    daily: Store,
+    readings: DataFrame,
+    batch_folder: str,
+    sensors: Sensors = SENSORS,
+) -> DataFrame:
+    """Take a faulty download out of the stored clean observations and the main daily table.
+
+    ``readings`` are the rows of all downloads, from which displaced copies come back. Returned are
+    the keys that the download still held, with the ``outcome`` 'restored' or 'deleted'.
     """
-    readings = coerce_readings(download)
-    weeks = observations.partitions_of(readings) if observations.exists() else None
-    ordinary, crowded = split_crowded(readings)
-    arrivals = ordinary if crowded is None else ordinary.unionByName(first_copies(crowded))
-    observations.upsert(arrivals, prefer=LOAD_ORDER, partitions=weeks)
+    is_faulty = F.col("batch_folder") == batch_folder
+    readings = coerce_readings(readings)
+    faulty = readings.where(is_faulty)
+    held = observations.read(observations.partitions_of(faulty)).where(is_faulty)
+    held = materialize(held.select(*READING_KEY), "retracted")
+    restored = materialize(clean_observations(among(readings.where(~is_faulty), held)), "restored")
+    observations.replace(held, restored)
+    summarise = partial(daily_features, sensors=sensors)
+    refresh_days(daily, observations, faulty, summarise, sensors.beats)
+    outcomes = restored.select(*READING_KEY, F.lit("restored").alias("outcome"))
+    return join_on(held, outcomes, READING_KEY, "left").fillna({"outcome": "deleted"})
 
 
 def refresh_days(
@@ -105,7 +135,7 @@ def refresh_days(
     summarise: Callable[[DataFrame], DataFrame],
     beats: Sensor = BEATS,
 ) -> None:
-    """Recompute the UTC participant-days that a merged download can affect.
+    """Recompute the UTC participant-days that a merged or retracted download can affect.
 
     ``summarise`` makes the table, which has a ``date``, from observations. Days that it no longer
     yields disappear.
@@ -115,8 +145,14 @@ def refresh_days(
         return
     days = materialize(_days_to_revisit(daily.read(), download, beats), "days")
     affected = days.where("affected").select(*DAY_KEY)
-    nearby = observations.read(daily.partitions_of(days)).withColumn("date", date_of(TIME))
-    daily.replace(affected, among(summarise(among(nearby, days.select(*DAY_KEY))), affected))
+    daily.replace(affected, among(summarise(_observed_on(observations, days)), affected))
+
+
+def _observed_on(observations: Store, days: DataFrame) -> DataFrame:
+    """The stored observations of these participant-days, read from their partitions alone."""
+    midnights = days.withColumn(TIME, F.unix_date("date").cast("long") * DAY_MS)
+    nearby = observations.read(observations.partitions_of(midnights))
+    return among(nearby.withColumn("date", date_of(TIME)), days.select(*DAY_KEY))
 
 
 def _days_to_revisit(stored: DataFrame, download: DataFrame, beats: Sensor) -> DataFrame:
@@ -187,7 +223,8 @@ def refresh_nights(nights: Store, ends: Store, observations: Store, download: Da
         ends.rewrite(_record_ends(observations.read()))
         return
     arrived = timed(coerce_readings(download)).select(PARTICIPANT, TIME)
-    old_ends = ends.read()
+    participants = materialize(arrived.select(PARTICIPANT).distinct(), "participants")
+    old_ends = among(ends.read(), participants)
     new_ends = _record_ends(stack([old_ends, arrived]))
     reach_ms = GRID_RULE.wear_half_width * MINUTE_MS
     reached = F.array(
@@ -201,12 +238,11 @@ def refresh_nights(nights: Store, ends: Store, observations: Store, download: Da
         "nights",
     )
     both_dates = F.array(F.date_sub("monitoring_date", 1), "monitoring_date")
-    days = affected.select(PARTICIPANT, F.explode(both_dates).alias("monitoring_date"))
-    nearby = observations.read(nights.partitions_of(days)).withColumn("date", date_of(TIME))
+    days = affected.select(PARTICIPANT, F.explode(both_dates).alias("date"))
     # The ends, as rows without measures, give the partial grid its true extent.
-    rows = stack([among(nearby, days.toDF(*DAY_KEY)), new_ends])
+    rows = stack([_observed_on(observations, days), new_ends])
     nights.replace(affected, among(score(rows), affected))
-    ends.rewrite(new_ends)
+    ends.replace(participants, new_ends)
 
 
 def _record_ends(rows: DataFrame) -> DataFrame:

@@ -11,10 +11,16 @@ from pulsegrid.session import concurrently, materialize
 from pulsegrid.sources.tables import has_table, read_table, write_table, write_tables
 
 
-def write_load_report(stacked: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Store the loading report's three tables, and return them by name. Repeats count once."""
+def write_load_report(
+    stacked: DataFrame, folder: str, counts: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Store the loading report's three tables, and return them by name. Repeats count once.
+
+    Pass the table's ``qc_counts`` as ``counts`` if they are stored already.
+    """
     require_rows(stacked, "the stacked table", READING_KEY)
-    counts = materialize(qc_counts(stacked.select(*READING_KEY).distinct()), "counts")
+    if counts is None:
+        counts = materialize(qc_counts(stacked.select(*READING_KEY).distinct()), "counts")
     sections = {
         "overview": lambda: reports.load_overview(counts, len(stacked.columns)),
         "rows_per_participant": lambda: reports.rows_per_participant(counts),

@@ -11,9 +11,10 @@ from pulsegrid.errors import UnusableInputError
 from pulsegrid.operators.clean import clean_observations
 from pulsegrid.operators.combine import stack
 from pulsegrid.operators.daily import combine_daily, daily_simple
-from pulsegrid.operators.quality import require_usable
+from pulsegrid.operators.quality import require_sensor, require_usable
 from pulsegrid.plans.daily import DETAILED_OPERATORS
 from pulsegrid.schema import PARTICIPANT
+from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.sources.storage import Journal, Location
 from pulsegrid.sources.tables import read_table, write_table
 
@@ -29,13 +30,21 @@ class Stage:
     inputs: Sequence[str] = ()
 
 
-def daily_stages(readings: DataFrame) -> list[Stage]:
-    """The stages from stacked readings to ``daily_all``."""
+def daily_stages(readings: DataFrame, sensors: Sensors = SENSORS) -> list[Stage]:
+    """The stages from stacked readings to ``daily_all``. Detailed ones need their sensor."""
     clean = "clean_observations"
+
+    def detailed(name: str) -> Stage:
+        summarise, role = DETAILED_OPERATORS[name]
+        sensor = getattr(sensors, role)
+        return Stage(
+            name, lambda rows: summarise(require_sensor(rows, sensor), sensor=sensor), [clean]
+        )
+
     return [
         Stage(clean, lambda: clean_observations(require_usable(readings))),
-        Stage("daily_all_simple", daily_simple, [clean]),
-        *(Stage(name, summarise, [clean]) for name, (summarise, _) in DETAILED_OPERATORS.items()),
+        Stage("daily_all_simple", lambda rows: daily_simple(rows, sensors=sensors), [clean]),
+        *map(detailed, DETAILED_OPERATORS),
         Stage("daily_all", lambda *tables: combine_daily(tables), list(DETAILED_OPERATORS)),
     ]
 

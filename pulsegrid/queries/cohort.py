@@ -7,43 +7,55 @@ from pulsegrid.operators.beats import daily_adherence
 from pulsegrid.operators.daily import daily_features, hourly_steps
 from pulsegrid.operators.minutes import observed_minutes
 from pulsegrid.queries.inputs import observations_in
+from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.session import materialize
 
 
-def valid_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_day_features(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """The participant-level analysis table: daily features averaged over valid wear days."""
-    return cohort.valid_day_features(daily_features(observations_in(spark, data_dir)))
+    observations = observations_in(spark, data_dir)
+    return cohort.valid_day_features(daily_features(observations, sensors=sensors))
 
 
-def adherence_by_study_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def adherence_by_study_week(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Wear time and retention over the weeks since each participant started."""
-    adherence = materialize(daily_adherence(observations_in(spark, data_dir)), "adherence")
+    observations = observations_in(spark, data_dir)
+    adherence = materialize(daily_adherence(observations, sensor=sensors.beats), "adherence")
     return cohort.adherence_by_study_week(adherence)
 
 
-def rolling_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_baselines(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """Each day's features against the participant's own previous two weeks."""
-    return cohort.rolling_baselines(daily_features(observations_in(spark, data_dir)))
+    observations = observations_in(spark, data_dir)
+    return cohort.rolling_baselines(daily_features(observations, sensors=sensors))
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Correlations of the main daily features, across the cohort and within participants."""
-    return cohort.feature_correlations(daily_features(observations_in(spark, data_dir)))
+    observations = observations_in(spark, data_dir)
+    return cohort.feature_correlations(daily_features(observations, sensors=sensors))
 
 
-def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def diurnal_profile(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """The cohort's typical heart rate and stress at each local hour."""
-    return rhythms.diurnal_profile(observations_in(spark, data_dir))
+    return rhythms.diurnal_profile(observations_in(spark, data_dir), sensors=sensors)
 
 
-def rest_activity_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+def rest_activity_rhythm(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """The stability, fragmentation and amplitude of each participant's daily activity."""
-    return rhythms.rest_activity_rhythm(hourly_steps(observations_in(spark, data_dir)))
+    observations = observations_in(spark, data_dir)
+    return rhythms.rest_activity_rhythm(hourly_steps(observations, sensor=sensors.steps))
 
 
-def heart_rate_cosinor(spark: SparkSession, data_dir: str) -> DataFrame:
+def heart_rate_cosinor(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """The level, swing and peak time of each participant's 24-hour heart-rate rhythm."""
-    return rhythms.heart_rate_cosinor(observations_in(spark, data_dir))
+    return rhythms.heart_rate_cosinor(observations_in(spark, data_dir), sensor=sensors.heart_rate)
 
 
 def activity_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +63,9 @@ def activity_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.activity_bouts(observed_minutes(observations_in(spark, data_dir)))
 
 
-def stress_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stress_episodes(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """Episodes of high stress, with the heart rate during each."""
-    return episodes.stress_episodes(observations_in(spark, data_dir))
+    return episodes.stress_episodes(observations_in(spark, data_dir), sensors=sensors)
 
 
 def timezone_stays(spark: SparkSession, data_dir: str) -> DataFrame:

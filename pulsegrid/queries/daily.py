@@ -10,86 +10,106 @@ from pulsegrid.plans.daily import (
     write_simple_tables,
 )
 from pulsegrid.queries.inputs import observations_in, output_folder
+from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.sources.tables import read_table
 
 
-def _write_required(spark: SparkSession, data_dir: str, out: str | None, name: str) -> DataFrame:
+def _write_required(
+    spark: SparkSession, data_dir: str, out: str | None, name: str, sensors: Sensors
+) -> DataFrame:
     readings = read_table(spark, data_dir, "readings")
-    return write_daily_table(readings, output_folder(spark, out), name)
+    return write_daily_table(readings, output_folder(spark, out), name, sensors=sensors)
 
 
-def daily_all_simple(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def daily_all_simple(
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+) -> DataFrame:
     """The unfiltered daily summaries of steps, heart rate, stress and enhanced beats, joined."""
-    return write_simple_tables(observations_in(spark, data_dir), output_folder(spark, out))
+    observations = observations_in(spark, data_dir)
+    return write_simple_tables(observations, output_folder(spark, out), sensors=sensors)
 
 
-def daily_all(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def daily_all(
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+) -> DataFrame:
     """The study's main table: wear time, variability, stress, steps and heart rate per UTC day."""
     folder = output_folder(spark, out)
-    write_detailed_tables(observations_in(spark, data_dir), folder)
+    write_detailed_tables(observations_in(spark, data_dir), folder, sensors=sensors)
     return combine_stored(spark, folder)
 
 
-def daily_all_local(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_all_local(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """The main table on each participant's wall-clock days."""
-    return daily.daily_features(observations_in(spark, data_dir), "local")
+    return daily.daily_features(observations_in(spark, data_dir), "local", sensors)
 
 
-def daily_adherence(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def daily_adherence(
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+) -> DataFrame:
     """How long the watch was worn each day. Fails without the beat sensor."""
-    return _write_required(spark, data_dir, out, "daily_adherence")
+    return _write_required(spark, data_dir, out, "daily_adherence", sensors)
 
 
-def daily_hrv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def daily_hrv(
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Daily heart-rate variability. Fails without the beat sensor."""
-    return _write_required(spark, data_dir, out, "daily_hrv")
+    return _write_required(spark, data_dir, out, "daily_hrv", sensors)
 
 
-def daily_stress(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def daily_stress(
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Daily stress statistics and bands. Fails without the stress sensor."""
-    return _write_required(spark, data_dir, out, "daily_stress")
+    return _write_required(spark, data_dir, out, "daily_stress", sensors)
 
 
-def daily_steps(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def daily_steps(
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Daily step totals and statistics of the hourly counts. Fails without the step sensor."""
-    return _write_required(spark, data_dir, out, "daily_steps")
+    return _write_required(spark, data_dir, out, "daily_steps", sensors)
 
 
-def daily_hr(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def daily_hr(
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Daily statistics of plausible heart rates. Fails without the heart-rate sensor."""
-    return _write_required(spark, data_dir, out, "daily_hr")
+    return _write_required(spark, data_dir, out, "daily_hr", sensors)
 
 
-def daily_steps_simple(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_steps_simple(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """Each day's summed steps and highest counter value, as recorded."""
-    return daily.daily_steps_simple(observations_in(spark, data_dir))
+    return daily.daily_steps_simple(observations_in(spark, data_dir), sensor=sensors.steps)
 
 
-def daily_hr_simple(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_hr_simple(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """Daily heart-rate statistics without plausibility limits."""
-    return daily.daily_hr_simple(observations_in(spark, data_dir))
+    return daily.daily_hr_simple(observations_in(spark, data_dir), sensor=sensors.heart_rate)
 
 
-def daily_stress_simple(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_stress_simple(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Daily stress statistics without plausibility limits."""
-    return daily.daily_stress_simple(observations_in(spark, data_dir))
+    return daily.daily_stress_simple(observations_in(spark, data_dir), sensor=sensors.stress)
 
 
-def daily_bbi_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_bbi_check(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """The count, mean and deviation of each day's enhanced beats, as recorded."""
-    return daily.daily_bbi_check(observations_in(spark, data_dir))
+    return daily.daily_bbi_check(observations_in(spark, data_dir), sensor=sensors.enhanced_beats)
 
 
-def beat_wear_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def beat_wear_credits(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """The wear that each beat row earns, for tracing a surprising daily wear time."""
-    return beats.beat_wear_credits(observations_in(spark, data_dir))
+    return beats.beat_wear_credits(observations_in(spark, data_dir), sensor=sensors.beats)
 
 
-def hourly_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_steps(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """Steps per observed hour, with the active hours flagged."""
-    return daily.hourly_steps(observations_in(spark, data_dir))
+    return daily.hourly_steps(observations_in(spark, data_dir), sensor=sensors.steps)
 
 
-def hrv_five_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def hrv_five_minute(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """Short-term heart-rate variability in five-minute windows."""
-    return beats.hrv_five_minute(observations_in(spark, data_dir))
+    return beats.hrv_five_minute(observations_in(spark, data_dir), sensor=sensors.beats)

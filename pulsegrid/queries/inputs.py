@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsegrid.operators.clean import coerce_readings
-from pulsegrid.operators.dedupe import first_copies_by_day
+from pulsegrid.operators.clean import coerce_readings, dedupe_observations
 from pulsegrid.operators.minutes import minute_table
 from pulsegrid.session import scratch_folder
 from pulsegrid.sources.tables import read_table
@@ -16,7 +15,7 @@ def readings_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observations_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copies of the stacked readings."""
-    return first_copies_by_day(readings_in(spark, data_dir))
+    return dedupe_observations(read_table(spark, data_dir, "readings"))
 
 
 def minutes_in(spark: SparkSession, data_dir: str) -> DataFrame:

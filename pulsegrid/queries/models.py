@@ -18,12 +18,15 @@ from pulsegrid.operators.beats import daily_adherence
 from pulsegrid.operators.daily import daily_features, daily_hr
 from pulsegrid.operators.minutes import minute_table, observed_minutes
 from pulsegrid.queries.inputs import minutes_in, observations_in, output_folder
+from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.sources.tables import read_table, write_table, write_tables
 
 
-def clip_beat_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def clip_beat_artifacts(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Daily variability after removing outlying beats until none is left."""
-    return artifacts.clip_beat_artifacts(observations_in(spark, data_dir))
+    return artifacts.clip_beat_artifacts(observations_in(spark, data_dir), sensor=sensors.beats)
 
 
 def personal_hr_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,19 +34,27 @@ def personal_hr_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.personal_hr_threshold(observed_minutes(observations_in(spark, data_dir)))
 
 
-def participant_date_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def participant_date_effects(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Daily heart rate split into what participant and date explain, and what remains."""
-    return effects.participant_date_effects(daily_hr(observations_in(spark, data_dir)))
+    observations = observations_in(spark, data_dir)
+    return effects.participant_date_effects(daily_hr(observations, sensor=sensors.heart_rate))
 
 
-def bootstrap_cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_cohort_means(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Cohort means of the main daily features, with intervals that respect repeated days."""
-    return bootstrap.bootstrap_cohort_means(daily_features(observations_in(spark, data_dir)))
+    observations = observations_in(spark, data_dir)
+    return bootstrap.bootstrap_cohort_means(daily_features(observations, sensors=sensors))
 
 
-def cluster_day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_day_profiles(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Participant-days in four typical patterns, by when the steps were taken."""
-    profiles = clustering.day_profiles(observations_in(spark, data_dir))
+    profiles = clustering.day_profiles(observations_in(spark, data_dir), sensor=sensors.steps)
     return clustering.cluster_day_profiles(profiles)
 
 
@@ -57,18 +68,21 @@ def learn_sleep_from_diary(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def learn_stress_from_heart(
-    spark: SparkSession, data_dir: str, out: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
 ) -> DataFrame:
     """Hourly stress estimated from heart rate and steps. The held-out error is stored."""
-    scored = predictions.learn_stress_from_heart(observations_in(spark, data_dir))
+    scored = predictions.learn_stress_from_heart(observations_in(spark, data_dir), sensors=sensors)
     quality = crossfit.regression_quality(scored, "stress_mean", "stress_estimate")
     write_table(quality, output_folder(spark, out), "stress_model_quality")
     return scored
 
 
-def forecast_valid_day(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def forecast_valid_day(
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+) -> DataFrame:
     """The chance of enough wear on each next day. The held-out quality is stored."""
-    scored = predictions.forecast_valid_day(daily_adherence(observations_in(spark, data_dir)))
+    observations = observations_in(spark, data_dir)
+    scored = predictions.forecast_valid_day(daily_adherence(observations, sensor=sensors.beats))
     quality = crossfit.classification_quality(scored, "valid_day", F.col("p_valid"))
     write_table(quality, output_folder(spark, out), "forecast_quality")
     return scored
@@ -82,11 +96,19 @@ def latent_sleep_states(spark: SparkSession, data_dir: str, out: str | None = No
     return latent_states.decode_states(sequences, model)
 
 
-def impute_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five completed versions of the main daily features, with missing days and sensors filled."""
-    return imputation.impute_daily_features(daily_features(observations_in(spark, data_dir)))
+def impute_daily_features(
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+) -> DataFrame:
+    """Five completed versions of the main daily features. The imputed shares are stored."""
+    daily = daily_features(observations_in(spark, data_dir), sensors=sensors)
+    folder = output_folder(spark, out)
+    imputed = write_table(imputation.impute_daily_features(daily), folder, "imputed_features")
+    write_table(imputation.imputed_shares(imputed), folder, "imputed_shares")
+    return imputed
 
 
-def pooled_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_feature_means(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Cohort means over the imputed features, with errors that include the imputation's."""
-    return imputation.pooled_feature_means(impute_daily_features(spark, data_dir))
+    return imputation.pooled_feature_means(impute_daily_features(spark, data_dir, sensors=sensors))

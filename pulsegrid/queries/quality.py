@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from pulsegrid.operators import beats, downloads, linking, quality, sketches
 from pulsegrid.operators.clean import clean_observations
 from pulsegrid.operators.combine import stack
-from pulsegrid.operators.dedupe import first_copies_by_day
 from pulsegrid.operators.minutes import minute_signals, minute_table
 from pulsegrid.queries.inputs import observations_in, output_folder, readings_in
 from pulsegrid.schema import READING_KEY
+from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.sources.tables import read_table, write_table
 
 
@@ -54,9 +54,9 @@ def download_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.download_lateness(readings_in(spark, data_dir), fetched)
 
 
-def plausibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def plausibility_audit(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """How many readings the plausibility limits remove."""
-    return quality.plausibility_audit(observations_in(spark, data_dir))
+    return quality.plausibility_audit(observations_in(spark, data_dir), sensors=sensors)
 
 
 def recording_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,32 +64,38 @@ def recording_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.recording_gaps(readings_in(spark, data_dir))
 
 
-def step_counter_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def step_counter_check(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """Why summed steps and the watch's running counter give different daily totals."""
-    return quality.step_counter_check(observations_in(spark, data_dir))
+    return quality.step_counter_check(observations_in(spark, data_dir), sensor=sensors.steps)
 
 
-def bbi_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def bbi_source_agreement(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """How well the plain and the enhanced beat sensor agree."""
-    return beats.bbi_source_agreement(observations_in(spark, data_dir))
+    return beats.bbi_source_agreement(observations_in(spark, data_dir), sensors=sensors)
 
 
-def wear_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def wear_agreement(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """The two definitions of wear time compared day by day."""
     observations = observations_in(spark, data_dir)
     signals = minute_signals(minute_table(observations))
-    return quality.wear_agreement(signals, beats.daily_beats(observations))
+    return quality.wear_agreement(signals, beats.daily_beats(observations, sensors.beats))
 
 
-def link_renamed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_renamed_folders(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """The participant folders that are one person, renamed between overlapping downloads."""
-    readings = readings_in(spark, data_dir)
-    return linking.link_renamed_folders(first_copies_by_day(readings), readings)
+    observations, readings = observations_in(spark, data_dir), readings_in(spark, data_dir)
+    return linking.link_renamed_folders(observations, readings, sensors.beats)
 
 
-def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reading_quantiles(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Estimated quantiles of the raw values, to check the plausibility limits against."""
-    return sketches.approx_reading_quantiles(observations_in(spark, data_dir))
+    return sketches.approx_reading_quantiles(observations_in(spark, data_dir), sensors=sensors)
 
 
 def approx_coverage(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

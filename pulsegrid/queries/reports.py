@@ -9,16 +9,19 @@ from pulsegrid.operators.combine import stack
 from pulsegrid.operators.daily import daily_features, daily_simple
 from pulsegrid.plans.reports import write_daily_report, write_load_report
 from pulsegrid.queries.inputs import observations_in, output_folder
+from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.session import materialize, scratch_folder
 from pulsegrid.sources.tables import read_table, write_tables
 
 
-def _store_report_input(spark: SparkSession, data_dir: str, folder: str) -> list[DataFrame]:
+def _store_report_input(
+    spark: SparkSession, data_dir: str, folder: str, sensors: Sensors
+) -> list[DataFrame]:
     """The simple daily table and wear time, stored because report tables read them repeatedly."""
     observations = observations_in(spark, data_dir)
     tables = {
-        "daily_all_simple": daily_simple(observations),
-        "daily_adherence": daily_adherence(observations),
+        "daily_all_simple": daily_simple(observations, sensors=sensors),
+        "daily_adherence": daily_adherence(observations, sensor=sensors.beats),
     }
     return list(write_tables(tables, folder).values())
 
@@ -32,44 +35,54 @@ def load_report(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     )
 
 
-def daily_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def daily_report(
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Store all tables of the daily-summaries report, and return its overview."""
     folder = output_folder(spark, out)
-    _store_report_input(spark, data_dir, folder)
+    _store_report_input(spark, data_dir, folder, sensors)
     return write_daily_report(spark, folder, f"{folder}/report")["daily_overview"]
 
 
-def participant_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def participant_days(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """Each participant's observed days and valid wear days."""
     observations = observations_in(spark, data_dir)
-    return reports.participant_days(daily_simple(observations), daily_adherence(observations))
+    adherence = daily_adherence(observations, sensor=sensors.beats)
+    return reports.participant_days(daily_simple(observations, sensors=sensors), adherence)
 
 
-def participant_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def participant_medians(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Each participant's median daily steps, heart rate, stress and beat count."""
-    return reports.participant_medians(daily_simple(observations_in(spark, data_dir)))
+    observations = observations_in(spark, data_dir)
+    return reports.participant_medians(daily_simple(observations, sensors=sensors))
 
 
-def missingness(spark: SparkSession, data_dir: str) -> DataFrame:
+def missingness(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """How often the main daily variables are missing."""
-    return reports.missingness(daily_simple(observations_in(spark, data_dir)))
+    return reports.missingness(daily_simple(observations_in(spark, data_dir), sensors=sensors))
 
 
-def daily_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_histograms(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """Participant-days binned by steps, heart rate, stress, beat count and wear percentage."""
-    simple, adherence = _store_report_input(spark, data_dir, scratch_folder(spark, "daily"))
+    folder = scratch_folder(spark, "daily")
+    simple, adherence = _store_report_input(spark, data_dir, folder, sensors)
     return reports.daily_histograms(simple, adherence)
 
 
-def participant_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def participant_histograms(
+    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+) -> DataFrame:
     """Participants binned by observed days, valid days and their four daily medians."""
-    simple, adherence = _store_report_input(spark, data_dir, scratch_folder(spark, "daily"))
+    folder = scratch_folder(spark, "daily")
+    simple, adherence = _store_report_input(spark, data_dir, folder, sensors)
     return reports.participant_histograms(
         reports.participant_days(simple, adherence), reports.participant_medians(simple)
     )
 
 
-def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_features(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """The distribution of every detailed daily feature."""
-    daily = materialize(daily_features(observations_in(spark, data_dir)), "daily")
+    daily = materialize(daily_features(observations_in(spark, data_dir), sensors=sensors), "daily")
     return reports.describe_features(daily)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators import diary, minutes, sleep, sleep_metrics
-from pulsegrid.plans.sleep import write_periods
+from pulsegrid.operators.daily import hourly_steps
+from pulsegrid.plans.sleep import write_periods, write_sleep_tables
 from pulsegrid.queries.inputs import minutes_in, observations_in, output_folder
 from pulsegrid.schema import MEASURES, PARTICIPANT, READING_KEY
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sensors import SENSORS, Sensors
+from pulsegrid.sources.tables import read_table, write_table
 
 
 def _states_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +30,19 @@ def minute_states(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minute_states_local(
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+) -> DataFrame:
+    """Minute states on the wall clock; periods, labels and hourly steps on it are stored too."""
+    observations, folder = observations_in(spark, data_dir), output_folder(spark, out)
+    write_table(hourly_steps(observations, "local", sensors.steps), folder, "hourly_steps")
+    clock = ["timezone_used", "minute_local", "date_local", "hour_local", "monitoring_date"]
+    steps = ["wear", "sleep_raw", "sleep_smooth", "sleep_bridge", "sleep_run", "sleep_run_length"]
+    verdict = ["sleep", "state", "state_change", "period_id"]
+    states = write_sleep_tables(observations, folder, clock="local")["minute_states"]
+    return states.select(PARTICIPANT, "minute_ts", *clock, "in_night", *steps, *verdict)
+
+
 def period_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each unbroken period of one state. The sleep and wake periods are also stored alone."""
     states = _states_in(spark, data_dir)
@@ -63,7 +78,7 @@ def daily_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_state_summary_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sleep and wake time with the night on each participant's wall clock."""
     table = minutes.minute_table(observations_in(spark, data_dir), clock="local")
-    return sleep.daily_state_summary(sleep.score_nights(minutes.pack_local_nights(table)))
+    return sleep.daily_state_summary(sleep.worn_nights(table))
 
 
 def nightly_sleep_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +86,11 @@ def nightly_sleep_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return sleep_metrics.nightly_sleep_metrics(sleep.worn_nights(minutes_in(spark, data_dir)))
 
 
-def sleep_hrv(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_hrv(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """Heart-rate variability asleep and awake on each monitoring date."""
     observations = observations_in(spark, data_dir)
     nights = sleep.worn_nights(minutes.minute_table(observations))
-    return sleep_metrics.sleep_hrv(observations, nights)
+    return sleep_metrics.sleep_hrv(observations, nights, sensors.beats)
 
 
 def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,2 @@
-WITH zones AS (
-    SELECT participant_id, ts_utc, min(timezone_used) AS zone
-    FROM {clean_observations}
-    WHERE timezone_used <> 'UTC_fallback' AND ts_utc IS NOT NULL
-    GROUP BY ALL
-), clocks AS (
-    SELECT m.*, timezone(coalesce(zone, 'UTC'), timezone('UTC', minute_ts)) AS wall
-    FROM {minute_signals} m
-    ASOF LEFT JOIN zones z
-        ON m.participant_id = z.participant_id AND minute_ts + INTERVAL 1 MINUTE > ts_utc
-), signals AS (
-    SELECT * REPLACE (
-        (wall + INTERVAL 4 HOUR)::DATE AS monitoring_date,
-        hour(wall) >= 20 OR hour(wall) < 12 AS in_night
-    ), 50 AS max_zc, 70 AS max_hr, 20 AS min_run
-    FROM clocks
-), scored AS {sleep_scoring}
+WITH scored AS {scored_local_minutes}
 SELECT * FROM {state_totals}

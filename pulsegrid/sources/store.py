@@ -10,32 +10,31 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsegrid.errors import UnusableInputError
-from pulsegrid.functions.sql import derive
-from pulsegrid.operators.combine import not_among, stack
+from pulsegrid.operators.combine import among, join_on, not_among, stack
+from pulsegrid.session import materialize
 from pulsegrid.sources.storage import Journal, Location
 
+# Enough for a few thousand participants. A bucket's week should fill a file or so.
+DEFAULT_BUCKETS = 4
+
 # Weeks ten years apart share a partition, which bounds their number whatever clocks report.
 _WEEK_PARTITIONS = 522
 _UNDATED = -1
 _PART = "store_part"
-_OUTCOME = """
-    CASE WHEN _contested THEN if(_is_new, 'replaced', 'kept')
-        ELSE if(_is_new, 'inserted', 'untouched')
-    END"""
 
 
 @dataclass
 class _Record:
-    """One version of a store: where each partition lies, and which ones that version wrote."""
+    """One version of a store: its schema, and where each partition lies."""
 
     schema: dict[str, Any] | None = None
     folders: dict[int, str] = field(default_factory=dict)
-    written: Sequence[int] = ()
+    buckets: int | None = None
     batch_id: int | None = None
 
     def __post_init__(self) -> None:
@@ -48,23 +47,30 @@ def by_week(date: Column) -> Column:
     return F.coalesce(week, F.lit(_UNDATED))
 
 
-def by_hash(name: str, partitions: int = 16) -> Column:
-    """A partitioning into a fixed number of buckets of the named column."""
-    return F.pmod(F.xxhash64(name), F.lit(partitions))
-
-
 class Store:
     """A table with one row per ``key``.
 
-    ``partition`` is an expression of key columns with a bounded number of integer values.
+    It is partitioned by ``period``, an expression of key columns with a bounded number of integer
+    values, and within each period by a hash of the column ``bucket_by``. The number of ``buckets``
+    is fixed by the first update; opening an existing store finds it out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        bucket_by: str,
+        period: Column | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self._spark = spark
         self._key = key
-        self._partition = partition
         self._data = Location(spark, path) / "data"
         self._journal = Journal(Location(spark, path) / "journal")
+        self._buckets = self._record(self._journal.last_number()).buckets or buckets
+        bucket = F.pmod(F.xxhash64(bucket_by), F.lit(self._buckets))
+        self._partition = bucket if period is None else period * self._buckets + bucket
 
     def exists(self) -> bool:
         """Whether a first update has been completed."""
@@ -80,18 +86,6 @@ class Store:
         wanted = [part for part in record.folders if partitions is None or part in partitions]
         return self._scan(record, wanted, StructType.fromJson(record.schema))
 
-    def read_with_outcomes(self) -> DataFrame:
-        """The table after an `upsert`, with the ``outcome`` that it had for each key.
-
-        That is 'inserted' for a new key, 'replaced' if a new row displaced the stored one, 'kept'
-        if new rows lost to it, and 'untouched' if there were none.
-        """
-        record = self._existing()
-        schema = StructType.fromJson(record.schema)
-        others = self._scan(record, record.folders.keys() - record.written, schema)
-        written = self._scan(record, record.written, schema.add("outcome", "string"))
-        return written.unionByName(others.withColumn("outcome", F.lit("untouched")))
-
     def rewrite(
         self, rows: DataFrame, partitions: Collection[int] = (), batch_id: int | None = None
     ) -> None:
@@ -101,6 +95,9 @@ class Store:
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match a row of ``scope``, and put ``rows`` in their place."""
+        if not self.exists():
+            self.rewrite(rows)
+            return
         partitions = self.partitions_of(scope)
         self.rewrite(stack([not_among(self.read(partitions), scope), rows]), partitions)
 
@@ -117,37 +114,26 @@ class Store:
             rows = stack([self.read(self.partitions_of(rows)), rows])
         self.rewrite(combine(rows), batch_id=batch_id)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        prefer: Sequence[str] = (),
-        partitions: Collection[int] | None = None,
-    ) -> None:
-        """Add rows, and any columns they bring.
+    def upsert(self, rows: DataFrame, prefer: Sequence[str]) -> DataFrame:
+        """Add rows of distinct keys, and any columns they bring; return each key's ``outcome``.
 
-        A new row displaces the stored row of its key. With ``prefer``, keys may repeat, and the row
-        that sorts first by those columns wins; on a tie the stored one stays. Pass ``partitions``
-        if they are known more cheaply than by computing the rows.
+        A row is 'inserted' if its key is new. It has 'replaced' the stored row if it sorts before
+        it by the columns ``prefer``; otherwise the stored row is 'kept'. That is decided from those
+        columns alone, and only partitions that gain a row are then read whole and rewritten.
         """
-        candidates = [rows.withColumn("_is_new", F.lit(True))]
-        if self.exists():
-            stored = self.read(self.partitions_of(rows) if partitions is None else partitions)
-            candidates.insert(0, stored.withColumn("_is_new", F.lit(False)))
-        precedence = [*prefer, F.asc("_is_new")] if prefer else [F.desc("_is_new")]
-        rivals = Window.partitionBy(_PART, *self._key).orderBy(*precedence)
-        everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        contested = F.min("_is_new").over(everyone) < F.max("_is_new").over(everyone)
-        # One shuffle by key range both brings rivals together and lays out the files.
-        winners = (
-            stack(candidates)
-            .withColumn(_PART, self._partition)
-            .repartitionByRange(_PART, *self._key)
-            .withColumns({"_rank": F.row_number().over(rivals), "_contested": contested})
-            .where("_rank = 1")
-            .transform(derive, outcome=_OUTCOME)
-            .drop("_rank", "_is_new", "_contested")
-        )
-        self._commit(winners, (), None)
+        if not self.exists():
+            self.rewrite(rows)
+            return self.read().select(*self._key, F.lit("inserted").alias("outcome"))
+        rows = materialize(rows, "arrivals")
+        offered = rows.select(*self._key, F.struct(*prefer).alias("offered"))
+        stored = among(self.read(self.partitions_of(rows)), rows.select(*self._key))
+        rivals = stored.select(*self._key, F.struct(*prefer).alias("rival"))
+        outcome = "if(rival IS NULL, 'inserted', if(offered < rival, 'replaced', 'kept'))"
+        judged = join_on(offered, rivals, self._key, "left")
+        outcomes = materialize(judged.selectExpr(*self._key, f"{outcome} AS outcome"), "outcomes")
+        winners = outcomes.where("outcome != 'kept'").drop("outcome")
+        self.replace(winners, among(rows, winners))
+        return outcomes
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses, for clearing out while no job is running."""
@@ -188,5 +174,5 @@ class Store:
         before = self._record(version).folders
         kept = {part: before[part] for part in before if part not in emptied}
         schema = placed.drop(_PART, "outcome").schema.jsonValue()
-        record = _Record(schema, kept | dict.fromkeys(written, folder), written, batch_id)
+        record = _Record(schema, kept | dict.fromkeys(written, folder), self._buckets, batch_id)
         self._journal.write(version + 1, asdict(record))

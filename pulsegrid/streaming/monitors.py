@@ -1,6 +1,8 @@
 """Wear sessions, intake and silent sensors over a stream of readings. Repeats are not removed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.time import date_of
@@ -16,7 +18,6 @@ from pulsegrid.schema import (
     SERIES_KEY,
     TIME,
 )
-from pulsegrid.sensors import BEATS, Sensor
 from pulsegrid.session import materialize
 from pulsegrid.sources.store import Store, by_week
 from pulsegrid.streaming.live_table import LiveTable
@@ -29,18 +30,18 @@ class LiveWearSessions(LiveTable):
     the stored spans end at midnight, so a batch only touches its own weeks; reading joins them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sensor: Sensor = BEATS):
-        super().__init__(spark, folder)
-        self._sensor = sensor
-        key = (PARTICIPANT, "start_ms")
-        self._spans = Store(spark, f"{folder}/wear_spans", key, by_week(date_of("start_ms")))
+    @cached_property
+    def _spans(self) -> Store:
+        key, weeks = (PARTICIPANT, "start_ms"), by_week(date_of("start_ms"))
+        return Store(self.spark, f"{self.folder}/wear_spans", key, PARTICIPANT, weeks, self.buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        beats = coerce_readings(stream).where(self._sensor.recorded())
-        return beats.select(*READING_KEY, self._sensor.measure)
+        beats = coerce_readings(stream).where(self.sensors.beats.recorded())
+        return beats.select(*READING_KEY, self.sensors.beats.measure)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._spans.accumulate(wear_spans(batch, self._sensor), condense_wear_spans, batch_id)
+        spans = wear_spans(batch, self.sensors.beats)
+        self._spans.accumulate(spans, condense_wear_spans, batch_id)
 
     def read(self) -> DataFrame:
         return wear_sessions(self._spans.read())
@@ -51,10 +52,10 @@ class LiveHourlyIntake(LiveTable):
 
     _KEY = (DATA_TYPE, "hour_start")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    @cached_property
+    def _hours(self) -> Store:
         weeks = by_week(date_of("unix_millis(hour_start)"))
-        self._hours = Store(spark, f"{folder}/hourly_intake", self._KEY, weeks)
+        return Store(self.spark, f"{self.folder}/hourly_intake", self._KEY, DATA_TYPE, weeks, 1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         used = (DATA_TYPE, TIME, "timezone", *MEASURES, *OPTIONAL_MEASURES)
@@ -76,15 +77,17 @@ class LiveSilentSensors(LiveTable):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._deliveries = Store(spark, f"{folder}/last_deliveries", SERIES_KEY, F.lit(0))
+    @cached_property
+    def _deliveries(self) -> Store:
+        path = f"{self.folder}/last_deliveries"
+        return Store(self.spark, path, SERIES_KEY, PARTICIPANT, buckets=self.buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return last_deliveries(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._deliveries.upsert(materialize(batch, "deliveries"), partitions=[0])
+        updated = materialize(batch, "deliveries")
+        self._deliveries.replace(updated.select(*SERIES_KEY), updated)
 
     def read(self) -> DataFrame:
         return silent_sensors(self._deliveries.read())

@@ -48,6 +48,12 @@ def series(data_type: str, start: str, values: Sequence, who: str = "p", **other
     ]
 
 
+def resting(start: str, movement: Sequence[float], who: str = "p", **others) -> list[dict]:
+    """A resting pulse in every minute, with this much movement."""
+    pulse = series(HEART, start, [60] * len(movement), who, **others)
+    return pulse + series(MOVEMENT, start, movement, who, **others)
+
+
 def readings_table(rows: Sequence[dict], extra_measure: str = "spo2") -> pa.Table:
     """Stacked readings. Unless a row says otherwise, they are the lines of one file."""
     types = dict.fromkeys([*MEASURES, extra_measure], pa.float64())

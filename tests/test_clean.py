@@ -10,7 +10,7 @@ from pulsegrid.errors import UnusableInputError
 from pulsegrid.functions.time import iana_zones
 from pulsegrid.operators import clean, dedupe, quality
 from pulsegrid.schema import DATA_TYPE, LOAD_ORDER, READING_KEY, TIME
-from tests.builders import HEART, STEP, STRESS, at, reading, readings_frame, series, values_of
+from tests.builders import HEART, STEP, STRESS, at, reading, readings_frame, values_of
 
 
 def test_only_exact_iana_names_give_local_time(spark):
@@ -64,7 +64,7 @@ def test_a_stray_column_does_not_take_a_known_name():
 
 
 @pytest.mark.parametrize(
-    "keep_first", [dedupe.first_copies, dedupe.first_copies_by_day, dedupe.count_copies]
+    "keep_first", [dedupe.first_copies, clean.dedupe_observations, dedupe.count_copies]
 )
 def test_the_first_copy_in_load_order_wins_even_without_a_value(spark, keep_first):
     rows = [
@@ -85,14 +85,6 @@ def test_the_first_copy_in_load_order_wins_even_without_a_value(spark, keep_firs
     ]
 
 
-def test_only_crowded_days_are_set_apart(spark):
-    calm = series(HEART, "2024-01-01 10:00", [60] * 5)
-    assert dedupe.split_crowded(readings_frame(spark, calm))[1] is None
-    untimed = [reading(HEART, None, 60)] * 21_000
-    ordinary, crowded = dedupe.split_crowded(readings_frame(spark, calm + untimed))
-    assert (ordinary.count(), crowded.count()) == (5, 21_000)
-
-
 def test_the_gate_and_the_verdicts_agree_on_unusable_readings(spark):
     untimed = readings_frame(spark, [reading(HEART, None, 60)])
     cases = [

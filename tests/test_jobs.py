@@ -11,14 +11,33 @@ from pulsegrid.cli import main
 from pulsegrid.errors import UnusableInputError
 from pulsegrid.operators.daily import daily_hr, daily_hr_simple
 from pulsegrid.plans.daily import combine_stored, write_daily_table
+from pulsegrid.plans.load import load_exports
 from pulsegrid.plans.prepare import exports_to_daily
 from pulsegrid.plans.reports import write_daily_report, write_load_report
 from pulsegrid.plans.stages import Stage, StagedRun
 from pulsegrid.queries.definitions import definition
-from pulsegrid.schema import DETAILED_TABLES, PARTICIPANT, SIMPLE_TABLES
-from pulsegrid.sources.tables import read_sensor, read_table, write_by_sensor, write_table
+from pulsegrid.schema import DATA_TYPE, DETAILED_TABLES, PARTICIPANT, SIMPLE_TABLES
+from pulsegrid.sources.export_tree import ExportTree
+from pulsegrid.sources.tables import (
+    CLEAN_TABLE,
+    read_sensor,
+    read_table,
+    write_by_sensor,
+    write_table,
+)
+from pulsegrid.streaming.observations import LiveDailySimple
 from tests.awkward_study import AWKWARD_FILES
-from tests.builders import BEAT, HEART, reading, readings_frame, values_of, write_tree
+from tests.builders import (
+    BEAT,
+    HEART,
+    STEP,
+    STRESS,
+    reading,
+    readings_frame,
+    readings_table,
+    values_of,
+    write_tree,
+)
 from tests.compare import assert_same, data_folder, run_sql
 
 
@@ -43,6 +62,7 @@ def test_prepare_takes_a_tree_to_the_daily_table_and_replaces_earlier_output(spa
 
     assert stored(processed, "load_totals") == [{"rows_before": 10, "rows_after": 8}]
     assert len(stored(processed, "skipped_files")) == 3
+    assert "n_copies" not in stored(processed, "stacked")[0] | stored(sensors, CLEAN_TABLE)[0]
     assert len(stored(sensors, "clean_observations")) == 8
     assert [row["n_rows"] for row in stored(processed, "qc_coverage")] == [5, 1, 2]
     assert len(tables_in(processed / "report")) == 3
@@ -68,6 +88,28 @@ def test_a_query_from_the_command_line_stores_what_its_definition_gives(spark, t
     assert_same(result, run_sql(definition("daily_all"), data))
 
 
+def test_every_command_takes_another_vendors_prefix(spark, tmp_path):
+    rows = [reading(sensor, 0, 80) for sensor in (BEAT, HEART, STEP, STRESS)]
+    renamed = [{**row, DATA_TYPE: row[DATA_TYPE].replace("wearable-", "acme-")} for row in rows]
+    data, out = tmp_path / "data", tmp_path / "out"
+    data.mkdir()
+    pq.write_table(readings_table(renamed), data / "readings.parquet")
+    with pytest.raises(UnusableInputError, match=BEAT):
+        main(["resume", f"--data={data}", f"--out={tmp_path / 'wrong'}"])
+
+    main(["resume", f"--data={data}", f"--out={out}", "--prefix=acme-"])
+    main(["query", "daily_hr", f"--data={data}", f"--out={out}", "--prefix=acme-"])
+    main(["stream", "daily-simple", f"--inbox={data}", f"--out={out}", "--prefix=acme-"])
+    assert stored(out, "daily_all")[0]["n_hr"] == stored(out, "daily_hr_result")[0]["n_hr"] == 1
+    assert values_of(LiveDailySimple(spark, str(out)).read(), "hr_mean_24hr") == [(80,)]
+
+
+def test_loading_an_empty_tree_stores_empty_tables(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    assert load_exports(ExportTree(spark, str(tmp_path / "raw")).open(), str(tmp_path)).isEmpty()
+    assert stored(tmp_path, "load_totals") == [{"rows_before": 0, "rows_after": 0}]
+
+
 def test_jobs_refuse_missing_input(spark, tmp_path):
     folder = str(tmp_path)
     readings = readings_frame(spark, [reading(HEART, 0, 60)])

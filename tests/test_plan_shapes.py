@@ -5,8 +5,10 @@ import re
 import pytest
 
 from pulsegrid.operators import beats, daily, episodes, minutes, quality, sleep
+from pulsegrid.operators.clean import add_times, dedupe_observations
 from pulsegrid.queries.inputs import observations_in
 from pulsegrid.schema import LOAD_ORDER, READING_KEY
+from pulsegrid.sources.tables import read_table
 from tests.builders import HEART
 from tests.compare import data_folder
 
@@ -35,16 +37,39 @@ def plan_of(capsys):
         minutes.observed_minutes,
     ],
 )
-def test_one_shuffle_and_one_sort_remove_repeats_and_summarise(observations, plan_of, summarise):
+def test_rows_are_shuffled_again_only_for_their_order(observations, plan_of, summarise):
     plan = plan_of(summarise(observations))
-    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("FileScan")) == (1, 1, 1)
+    n_of_totals = len(re.findall(r"Exchange.*\n.*partial_", plan))
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange") - n_of_totals == (2 if "hrv" in summarise.__name__ else 1)
 
 
-def test_labelling_moves_no_observation_again(observations, plan_of):
-    nights = sleep.numbered_nights(minutes.minute_table(observations)).hint("merge")
-    plan = plan_of(sleep.label_observations(observations, nights))
-    own_side = plan[plan.index("SortMergeJoin") : plan.index("FileScan")]
-    assert own_side.count("Exchange") == 1
+def test_a_crowded_day_changes_no_plan(spark, observations, awkward_study, plan_of):
+    crowded = observations_in(spark, awkward_study)
+    calm_steps, crowded_steps = (
+        re.findall("FileScan|Exchange|Union", plan_of(daily.daily_features(rows)))
+        for rows in (observations, crowded)
+    )
+    assert calm_steps == crowded_steps
+
+
+def test_removing_repeats_starts_no_job(spark, awkward_study):
+    readings, context = read_table(spark, awkward_study, "readings"), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "planning")
+    dedupe_observations(readings)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("planning") == []
+
+
+@pytest.mark.parametrize("clock", ["utc", "local"])
+def test_the_beats_are_read_once_on_either_clock(observations, plan_of, clock):
+    assert plan_of(beats.daily_beats(observations, clock=clock)).count("FileScan") == 1
+
+
+def test_coverage_of_fresh_observations_shuffles_only_totals(spark, plan_of):
+    clean = add_times(read_table(spark, data_folder("sf0.001"), "readings"))
+    plan = plan_of(quality.qc_coverage(clean, look_for_repeats=False))
+    assert plan.count("Exchange") == len(re.findall(r"Exchange.*\n.*partial_", plan))
 
 
 def test_a_summary_reads_only_its_sensor_and_columns(observations, plan_of):
@@ -54,7 +79,7 @@ def test_a_summary_reads_only_its_sensor_and_columns(observations, plan_of):
     assert set(read) == {*READING_KEY, *LOAD_ORDER, "beats_per_minute"}
 
 
-def test_copies_on_crowded_days_are_thinned_before_the_shuffle(spark, awkward_study, plan_of):
+def test_copies_are_thinned_before_the_shuffle(spark, awkward_study, plan_of):
     plan = plan_of(observations_in(spark, awkward_study))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 

@@ -1,10 +1,15 @@
 """Updating stored tables: all or nothing, no more than needed, and safe to repeat."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulsegrid.operators.beats import daily_beats
+from pulsegrid.operators.clean import clean_observations
+from pulsegrid.operators.daily import daily_features
+from pulsegrid.operators.history import daily_as_of, daily_history
 from pulsegrid.plans import refresh
 from pulsegrid.schema import TIME, WEAR_MINUTES
+from pulsegrid.session import materialize
 from pulsegrid.sources.storage import Journal, Location
 from tests.builders import BEAT, HEART, at, reading, readings_frame, series, values_of
 from tests.compare import assert_same
@@ -35,8 +40,9 @@ def observations(spark, tmp_path):
     return store
 
 
-def test_a_merge_is_atomic_repeatable_and_rewrites_only_its_weeks(spark, observations, monkeypatch):
+def test_a_merge_is_atomic_repeatable_and_keeps_all_columns(spark, observations, monkeypatch):
     download = readings_frame(spark, LATE).withColumnRenamed("spo2", "breaths_per_minute")
+    download = download.withColumn("skin_temperature", F.lit("33.1"))
     before = observations.read()
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Journal, "write", stop)
@@ -46,12 +52,64 @@ def test_a_merge_is_atomic_repeatable_and_rewrites_only_its_weeks(spark, observa
     refresh.merge_download(observations, download)
     after = observations.read()
     assert [bbi for _, bbi in values_of(after, TIME, "bbi")] == [700, 800, 810, None]
-    assert {"spo2", "breaths_per_minute"} <= set(after.columns)
+    assert set(after.columns) == {*before.columns, *download.columns}
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
 
-    refresh.merge_download(observations, download)
-    assert_same(observations.read(), after)
-    assert len(observations.superseded_folders()) == 6
+    superseded = observations.superseded_folders()
+    assert values_of(refresh.merge_download(observations, download), "outcome") == [("kept",)] * 2
+    assert set(observations.read().inputFiles()) == set(after.inputFiles())
+    assert observations.superseded_folders() == superseded
+
+
+def test_one_late_row_rewrites_one_participant_bucket_of_one_week(spark, tmp_path):
+    cohort = [
+        reading(HEART, at(day), 60, f"p{number}")
+        for number in range(40)
+        for day in ("2024-01-01", "2024-02-01")
+    ]
+    first = refresh.observation_store(spark, str(tmp_path), buckets=8)
+    refresh.merge_download(first, readings_frame(spark, cohort))
+    before = set(first.read().inputFiles())
+
+    reopened = refresh.observation_store(spark, str(tmp_path))
+    late = reading(HEART, at("2024-01-01", 1), 61, "p7")
+    refresh.merge_download(reopened, readings_frame(spark, [*cohort, late]))
+    (written,) = set(reopened.read().inputFiles()) - before
+    assert reopened.read().count() == 81
+    assert spark.read.parquet(written).count() < 12
+
+
+def test_a_retraction_restores_displaced_copies_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    faulty = [{**row, "batch_folder": "b1"} for row in LATE]
+    readings, others = readings_frame(spark, EARLIER + faulty), readings_frame(spark, EARLIER)
+    stored = refresh.observation_store(spark, str(tmp_path))
+    days = refresh.daily_store(spark, str(tmp_path))
+    stored.rewrite(clean_observations(readings))
+    days.rewrite(daily_features(stored.read()))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(refresh, "refresh_days", stop)
+        refresh.retract_download(stored, days, readings, "b1")
+
+    refresh.retract_download(stored, days, readings, "b1")
+    assert_same(stored.read(), clean_observations(others))
+    assert_same(days.read(), daily_features(others))
+
+
+def test_history_follows_a_late_beat_into_the_day_before(spark):
+    fetched = spark.createDataFrame([("b5", 1), ("b9", 2), ("b1", 3)], "batch_folder string, n int")
+    fetched = fetched.withColumn("downloaded_at", F.timestamp_seconds("n"))
+    readings = readings_frame(spark, EARLIER + LATE)
+    history = materialize(daily_history([readings], fetched), "history")
+    columns = "string(date)", "version", "batch_folder", "unix_seconds(valid_to)", WEAR_MINUTES
+    assert values_of(history, *columns) == [
+        ("2024-01-01", 1, "b5", None, 5),
+        ("2024-02-01", 1, "b5", 2, 5),
+        ("2024-02-01", 2, "b9", None, 3),
+        ("2024-02-02", 1, "b9", None, 5),
+        ("2024-04-01", 1, "b5", None, 0),
+    ]
+    then = daily_as_of(history, F.timestamp_seconds(F.lit(1)))
+    assert_same(then, daily_features(readings_frame(spark, EARLIER)).select(then.columns))
 
 
 def test_a_second_writer_cannot_take_the_same_journal_record(spark, tmp_path):

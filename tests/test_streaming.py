@@ -1,6 +1,7 @@
 """Streams end where a batch over all rows does, through restarts and batches delivered twice."""
 
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,15 +14,16 @@ from pulsegrid.operators.daily import daily_simple
 from pulsegrid.operators.episodes import wear_sessions, wear_spans
 from pulsegrid.operators.minutes import minute_table
 from pulsegrid.operators.sleep import daily_state_summary, worn_nights
-from pulsegrid.schema import LOAD_ORDER, MEASURES, READING_KEY
+from pulsegrid.schema import READING_SCHEMA
 from pulsegrid.sources.export_tree import ExportTree
 from pulsegrid.sources.exports import headerless_files, parse_exports
 from pulsegrid.streaming import monitors, observations
-from pulsegrid.streaming.exports import LiveExports
+from pulsegrid.streaming.exports import LiveDailyFeatures, LiveExports
 from pulsegrid.streaming.live_table import stream_readings
 from tests.awkward_study import AWKWARD_FILES
 from tests.builders import (
     BEAT,
+    HEADER,
     HEART,
     MOVEMENT,
     STRESS,
@@ -55,9 +57,7 @@ DELIVERIES = [
 ]
 
 IN_BATCH = {
-    observations.LiveObservations: lambda rows: dedupe_observations(rows).select(
-        *READING_KEY, *MEASURES, *LOAD_ORDER
-    ),
+    observations.LiveObservations: lambda rows: dedupe_observations(rows).drop("date_utc"),
     observations.LiveDailySimple: lambda rows: daily_simple(dedupe_observations(rows)),
     observations.LiveDailyBeats: lambda rows: daily_beats(dedupe_observations(rows)),
     observations.LiveSleepSummary: lambda rows: daily_state_summary(
@@ -95,7 +95,7 @@ def streamed(request, spark, tmp_path_factory):
         with pytest.raises(StreamingQueryException, match="planned stop"):
             dying_after_each_batch(kind(spark, folder)).start(stream).awaitTermination()
         kind(spark, folder).start(stream).awaitTermination()
-        expected = IN_BATCH[kind](spark.read.parquet(str(inbox)))
+        expected = IN_BATCH[kind](spark.read.schema(READING_SCHEMA).parquet(str(inbox)))
         return kind(spark, folder).read().toArrow(), expected.toArrow()
 
     yield from run_ahead(request, run)
@@ -123,11 +123,45 @@ def test_each_export_file_is_loaded_once_however_old(spark, tmp_path):
     for path in late:
         os.utime(root / path, (1, 1))
     with pytest.raises(StreamingQueryException, match="planned stop"):
-        dying = dying_after_each_batch(LiveExports(tree, folder))
-        dying.start(dying.new_files()).awaitTermination()
+        dying_after_each_batch(LiveExports(tree, folder)).watch().awaitTermination()
     live = LiveExports(tree, folder)
     live.watch().awaitTermination()
 
     exports = tree.open()
     assert_same(live.read().drop("other_fields"), parse_exports(exports).drop("other_fields"))
     assert_same(live.skipped_files(), headerless_files(exports))
+
+
+def wait_for_a_whole_batch(query):
+    """Return once a batch has both begun and ended."""
+    wanted, deadline = len(query.recentProgress) + 2, time.monotonic() + 120
+    while len(query.recentProgress) < wanted:
+        assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+
+
+def test_a_running_stream_finds_odd_files_and_a_restart_reads_none_again(spark, tmp_path):
+    root, folder = tmp_path / "raw[1]", str(tmp_path / "live")
+    root.mkdir()
+    live = LiveExports(ExportTree(spark, str(root)), folder)
+    query = live.watch(every="1 second")
+    hidden, empty = f"_p/{HEART}/a.csv", f"q/{HEART}/empty.csv"
+    write_tree(tmp_path / "b1", {hidden: f"{HEADER},beatsPerMinute\nUTC,1,,watch,61\n", empty: ""})
+    (tmp_path / "b1").rename(root / "b1")
+    wait_for_a_whole_batch(query)
+    query.stop()
+
+    write_tree(root / "b1", dict.fromkeys([hidden, empty], f"{HEADER}\nUTC,2,,read again\n"))
+    LiveExports(ExportTree(spark, str(root)), folder).watch().awaitTermination()
+    assert values_of(live.read(), "source_path", "beats_per_minute") == [(f"b1/{hidden}", 61)]
+    assert values_of(live.skipped_files(), "source_path") == [(f"b1/{empty}",)]
+
+
+def test_the_daily_table_follows_another_vendors_tree_and_names_silent_sensors(spark, tmp_path):
+    root, folder = tmp_path / "raw", str(tmp_path / "live")
+    for batch, rate in (("b2", 60), ("b1", 70)):
+        text = f"{HEADER},beatsPerMinute\nUTC,1,,watch,{rate}\n"
+        write_tree(root, {f"{batch}/p/acme-device-heart-rate/a.csv": text})
+        live = LiveDailyFeatures(ExportTree(spark, str(root), "acme-"), folder)
+        live.watch().awaitTermination()
+    assert values_of(live.read(), "n_hr", "hr_mean_24hr") == [(1, 70)]
+    assert live.missing_sensors() == [f"acme-device-{name}" for name in ("bbi", "stress", "step")]
