@@ -9,7 +9,7 @@ are reduced to the earliest, and a line is expanded only if another one shares a
 as any line within the bound must.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import partial
 from itertools import combinations
 from os.path import commonprefix
@@ -52,7 +52,8 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 20)
     rows = working_rows(docs)
     firsts = stored(_first_copies(rows, max_edits, min_fuzzy_chars), "first-lines")
     suspects = stored(_lines_that_share_a_segment(rows, firsts), "suspect-lines")
-    near_copies = stored(_near_copies(suspects, max_edits), "near-lines")
+    candidates = stored(_candidates(suspects, max_edits), "candidate-lines")
+    near_copies = stored(_verified(candidates, suspects, max_edits), "near-lines")
     staying = (
         firsts.join(near_copies, _PLACE, "left_anti")
         .groupBy(*KEY)
@@ -109,7 +110,7 @@ def _segments(line: Column, length: Column, max_edits: int) -> Column:
 
 
 def _lines_that_share_a_segment(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Their place and text, with a ``line_id`` that rises from earlier to later lines."""
+    """The ``place`` and text of the distinct lines that may have a neighbour."""
     segments = firsts.select(*_PLACE, F.explode("segments").alias("segment"))
     shared = segments.groupBy("segment").count().where("count > 1")
     wanted = segments.join(shared, "segment", "left_semi")
@@ -122,64 +123,63 @@ def _lines_that_share_a_segment(rows: DataFrame, firsts: DataFrame) -> DataFrame
         rows.join(wanted, KEY)
         .select(*KEY, F.inline(bind(_lines(), wanted_lines)))
         .distinct()
-        .orderBy(*_PLACE)
-        .withColumn("line_id", F.monotonically_increasing_id())
+        .select(F.struct(*_PLACE).alias("place"), "line")
     )
 
 
-def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of those distinct lines that have an earlier one within ``max_edits`` edits."""
-    earlier = lines.select(F.col("line_id").alias("earlier_id"), F.col("line").alias("earlier"))
-    pairs = _candidates(lines, max_edits).join(lines, "line_id").join(earlier, "earlier_id")
-    is_near = each_row(partial(_within, edits=max_edits), "boolean")
-    return pairs.where(is_near("line", "earlier")).select(*_PLACE)
-
-
 def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs of ``line_id`` and ``earlier_id`` that share a variant.
+    """The ``place`` of a line together with that of an ``earlier`` one that shares a variant.
 
     Two deletions at the same gap of a variant make one substitution; any other is an edit of its
-    own. Lines that agree in the variant, the substituted gaps and their number of deletions are
-    thus equally good partners, and only the earliest of them is joined.
+    own. Of the lines that agree in the variant and the substituted gaps, and have few enough other
+    deletions, a line is joined only with the earliest. So no group yields all its pairs.
     """
     gaps = [f"gap_{number}" for number in range(max_edits)]
-    variants = lines.select("line_id", "line").mapInArrow(
-        partial(_emit_variants, gap_names=gaps),
-        ", ".join(f"{name} long" for name in ("line_id", "variant", *gaps)),
+    names = [*_PLACE, "variant", *gaps]
+    variants = lines.mapInArrow(
+        partial(_emit_variants, names=names, max_edits=max_edits),
+        ", ".join(f"{name} long" for name in names),
     )
+
+    def used(some_gaps: tuple[str, ...]) -> Column:
+        return F.array_remove(F.array(*some_gaps).cast("array<long>"), -1)
+
     # The lines are distinct, so length and alphabet bound how many can share a variant.
-    alike = Window.partitionBy("variant")
-    is_shared = F.min("line_id").over(alike) < F.max("line_id").over(alike)
-    shared = stored(variants.withColumn("shared", is_shared).where("shared"), "shared-variants")
-
-    def used(names: tuple[str, ...]) -> Column:
-        return F.array_remove(F.array(*names).cast("array<long>"), -1)
-
-    choices = [used(names) for size in range(max_edits + 1) for names in combinations(gaps, size)]
-    offers = shared.select(
-        "line_id",
-        "variant",
-        F.size(choices[-1]).alias("n_deleted"),
-        F.explode(F.array_distinct(F.array(*choices))).alias("substituted"),
-    )
-    earliest = offers.groupBy("variant", "substituted", F.col("n_deleted").alias("n_other")).agg(
-        F.min("line_id").alias("earlier_id")
-    )
-    n_edits = F.col("n_deleted") + F.col("n_other") - F.size("substituted")
-    return (
-        offers.join(earliest, ["variant", "substituted"])
-        .where((F.col("earlier_id") < F.col("line_id")) & (n_edits <= max_edits))
-        .select("line_id", "earlier_id")
-        .distinct()
+    alike, line = Window.partitionBy("variant"), F.xxhash64(*_PLACE)
+    choices = [used(some) for size in range(max_edits + 1) for some in combinations(gaps, size)]
+    offers = (
+        variants.withColumn("is_shared", F.min(line).over(alike) < F.max(line).over(alike))
+        .where("is_shared")
+        .select(
+            F.struct(*KEY, F.col("line_no").cast("int").alias("line_no")).alias("place"),
+            "variant",
+            F.size(choices[-1]).alias("n_deleted"),
+            F.explode(F.array_distinct(F.array(*choices))).alias("substituted"),
+        )
     )
+    partners = Window.partitionBy("variant", "substituted")
+    earliest = [
+        F.min(F.when(F.col("n_deleted") <= most, F.col("place"))).over(partners)
+        for most in range(max_edits + 1)
+    ]
+    affordable = max_edits - F.col("n_deleted") + F.size("substituted")
+    pairs = offers.select("place", F.array(*earliest)[affordable].alias("earlier"))
+    return pairs.where("earlier < place")
+
+
+def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the candidates whose two lines really are within ``max_edits`` edits."""
+    earlier_lines = lines.toDF("earlier", "earlier_line")
+    pairs = candidates.distinct().join(lines, "place").join(earlier_lines, "earlier")
+    is_near = each_row(partial(_within, edits=max_edits), "boolean")
+    return pairs.where(is_near("line", "earlier_line")).select("place.*")
 
 
-def _emit_variants(batches: Iterator[pa.RecordBatch], gap_names: list[str]) -> Iterator:
-    names = ["line_id", "variant", *gap_names]
+def _emit_variants(batches: Iterator[pa.RecordBatch], names: list[str], max_edits: int) -> Iterator:
     pending, n_pending = [], 0
     for batch in batches:
-        for line_id, line in zip(*batch.columns):
-            for variants in _variants(line_id.as_py(), line.as_py(), len(gap_names)):
+        for place, line in zip(*batch.columns):
+            for variants in _variants(place.as_py().values(), line.as_py(), max_edits):
                 pending.append(variants)
                 n_pending += variants.shape[1]
                 if n_pending >= _VARIANTS_AT_ONCE:
@@ -189,14 +189,14 @@ def _emit_variants(batches: Iterator[pa.RecordBatch], gap_names: list[str]) -> I
         yield pa.record_batch(list(np.hstack(pending)), names)
 
 
-def _variants(line_id: int, line: str, max_edits: int) -> Iterator[np.ndarray]:
-    """Columns of line id, polynomial hash and the gaps left by the deletions, padded with -1."""
+def _variants(place: Collection[int], line: str, max_edits: int) -> Iterator[np.ndarray]:
+    """Columns of the place, a polynomial hash and the gaps left by deletions, padded with -1."""
     characters = code_points(line).astype(np.uint64) + 1
     powers = np.full(len(line), _HASH_BASE, np.uint64).cumprod()
 
     def columns(hashes: np.ndarray, *gaps: int | np.ndarray) -> np.ndarray:
-        table = np.full((2 + max_edits, len(hashes)), -1)
-        for row, values in zip(table, (line_id, hashes.view(np.int64), *gaps)):
+        table = np.full((len(place) + 1 + max_edits, len(hashes)), -1)
+        for row, values in zip(table, (*place, hashes.view(np.int64), *gaps)):
             row[:] = values
         return table
 
