@@ -12,7 +12,7 @@ start afresh for each text, so a score depends on no other row and on no partiti
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 # The lengths of the contexts, in digits.
 ORDERS = (1, 3, 4, 5)
@@ -22,15 +22,18 @@ STEP_DIGITS = 128
 GATE_THRESHOLDS = np.array([0, 1e-6, 3], np.float32)
 FIRST_WEIGHTS = np.array([[0.1, 0.3, 0.5, 0], [-0.1, -0.15, -0.25, 0.65], [0, 0, 0, 0]], np.float32)
 
-_LANES = 64
+_LANES = 128
 _DIGITS_AT_ONCE = 1 << 22
 _GRAMS_AT_ONCE = 1 << 15
 _PRIOR_COUNT = 0.4
 _MAX_LOGIT = 12
 _LEVELS = 2 * _MAX_LOGIT + 1
-_HASH_MULTIPLIER = 0x9E3779B97F4A7C15
-_HISTORY = 8
+_HASH_MULTIPLIER = 0x9E3779B1
+_HISTORY = max(ORDERS)
+# A gram packs a digit and its history into 32 bits. Each takes five, to leave room for padding.
+_WIDTH = 5
 _NO_DIGIT = 16
+_MARKS = (1 << _WIDTH * np.array(ORDERS, np.uint32))[:, None]
 
 # By [bit, digit]: the bit's value, the same as a sign, and a number for the bits before it.
 _BITS = np.arange(_NO_DIGIT + 1) >> np.arange(3, -1, -1)[:, None] & 1
@@ -61,19 +64,15 @@ def n_counters(table_bits: int) -> int:
 
 def count_bits(texts: Sequence[bytes], counters: np.ndarray) -> None:
     """Count every bit of these spelled texts in the slots of all of its contexts."""
-    digits, histories, _ = _joined(texts)
-    unused = 8 * (_HISTORY - max(ORDERS))
-    for start in range(0, len(digits), _DIGITS_AT_ONCE):
-        part = slice(start, start + _DIGITS_AT_ONCE)
-        grams = histories[part] & (2**64 - 2**unused)
-        grams |= digits[part]
-        distinct, counts = map(np.asarray, pa.array(grams).value_counts().flatten())
+    digits = _joined(texts, gap=_HISTORY)
+    for start in range(0, len(digits) - _HISTORY, _DIGITS_AT_ONCE):
+        grams = _grams(digits[start : start + _DIGITS_AT_ONCE + _HISTORY])
+        distinct, counts = np.unique(grams, return_counts=True)
         for first in range(0, len(distinct), _GRAMS_AT_ONCE):
             some = slice(first, first + _GRAMS_AT_ONCE)
-            following = distinct[some].astype(np.uint8)
+            (following,), slots = _slots(distinct[None, some], len(counters) // 2)
             times = counts[some] * (following != _NO_DIGIT)
-            slots = _slots(distinct[None, some], following[None], len(counters) // 2)
-            for row in (2 * slots + _BITS[:, following]).reshape(-1, len(following)):
+            for row in (2 * slots + _BITS.take(following, axis=1)).reshape(-1, len(following)):
                 np.add.at(counters, row, times)
 
 
@@ -89,14 +88,14 @@ def code_lengths(texts: Sequence[bytes], table: np.ndarray) -> np.ndarray:
     longest_first, bits = np.argsort(-lengths), np.zeros(len(texts))
     for first in range(0, len(texts), _LANES):
         lanes = longest_first[first : first + _LANES]
-        digits, histories, ends = _joined([texts[lane] for lane in lanes])
-        starts, mixer = ends - lengths[lanes], _Mixer(len(lanes))
-        for offset in range(0, lengths[lanes[0]], STEP_DIGITS):
-            n_active = np.count_nonzero(starts + offset < ends)
-            places = starts[:n_active, None] + np.arange(offset, offset + STEP_DIGITS)
-            places = np.minimum(places, ends[:n_active, None])
-            following = digits[places]
-            inputs = table.take(_slots(histories[places], following, len(table)))
+        gap = _HISTORY + STEP_DIGITS
+        windows = sliding_window_view(_joined([texts[lane] for lane in lanes], gap), gap)
+        own_lengths, mixer = lengths[lanes], _Mixer(len(lanes))
+        starts = (own_lengths + gap).cumsum() - own_lengths - _HISTORY
+        for offset in range(0, own_lengths[0], STEP_DIGITS):
+            n_active = np.count_nonzero(own_lengths > offset)
+            following, slots = _slots(_grams(windows[starts[:n_active] + offset]), len(table))
+            inputs = table.take(slots, mode="wrap")
             signs = _SIGNS.take(following, axis=1).swapaxes(0, 1)
             bits[lanes[:n_active]] += mixer.code(
                 inputs.reshape(n_active, len(ORDERS), -1), signs.reshape(n_active, -1)
@@ -104,21 +103,26 @@ def code_lengths(texts: Sequence[bytes], table: np.ndarray) -> np.ndarray:
     return bits
 
 
-def _joined(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts with padding around each, the digits before each place, and the texts' ends."""
-    gap = bytes([_NO_DIGIT] * _HISTORY)
-    buffer = gap.join([gap, *texts, b""])
-    digits = np.frombuffer(buffer, np.uint8)[_HISTORY:]
-    histories = np.ndarray(len(digits), "<u8", buffer, strides=(1,))
-    return digits, histories, np.cumsum([len(text) + _HISTORY for text in texts])
+def _joined(texts: Sequence[bytes], gap: int) -> np.ndarray:
+    """The digits of the texts, with padding before, between and after them."""
+    return np.frombuffer(bytes([_NO_DIGIT] * gap).join([b"", *texts, b""]), np.uint8)
 
 
-def _slots(histories: np.ndarray, following: np.ndarray, n_slots: int) -> np.ndarray:
-    """From arrays of [lane, place] to the slots of [lane, order, bit, place]."""
-    widths = 8 * np.array(ORDERS, np.uint64)[:, None]
-    contexts = (histories[:, None] >> (64 - widths)) | (1 << widths)
-    hashes = (contexts * _HASH_MULTIPLIER >> (65 - n_slots.bit_length())).view(np.int64)
-    return hashes[:, :, None] + _NODES.take(following, axis=1).swapaxes(0, 1)[:, None]
+def _grams(digits: np.ndarray) -> np.ndarray:
+    """The gram of each digit along the last axis that has a full history."""
+    grams = digits[..., :-_HISTORY].astype(np.uint32)
+    for shift in range(1, _HISTORY + 1):
+        grams <<= _WIDTH
+        grams |= digits[..., shift : shift + grams.shape[-1]]
+    return grams
+
+
+def _slots(grams: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """From grams by [lane, place] to their last digits, and slots by [lane, order, bit, place]."""
+    following = grams & (2**_WIDTH - 1)
+    contexts = (grams >> _WIDTH)[:, None] & (_MARKS - 1) | _MARKS
+    hashes = (contexts * _HASH_MULTIPLIER >> (33 - n_slots.bit_length())).astype(np.int64)
+    return following, hashes[:, :, None] + _NODES.take(following, axis=1).swapaxes(0, 1)[:, None]
 
 
 class _Learner:

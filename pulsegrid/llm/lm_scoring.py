@@ -1,32 +1,30 @@
 """Scoring documents by a context-mixing language model, with a unigram model as a baseline."""
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm import context_mixing
 from pulsegrid.llm.counters import sum_counters
-from pulsegrid.llm.documents import stored, text_bytes
+from pulsegrid.llm.documents import stored, text_or_empty
 
-# The token that ends each text. It is white space, so no word equals it.
-END = b"\n"
-
-_TOKENS_HELD = 500_000
+_BYTES_AT_ONCE = 8 << 20
 _SCORED = (
-    "doc_id long, held_out boolean, n_bytes long, bits double, n_tokens long, common_sum double,"
-    " rare array<binary>"
+    "n_bytes long, n_tokens long, common_sum double, rare array<string>, bits double, doc_id long,"
+    " held_out boolean"
 )
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, table_bits: int = 22, common_tokens: int = 1_000_000
+    docs: DataFrame, held_out: Column, table_bits: int = 22, common_tokens: int = 500_000
 ) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and score every row.
 
@@ -47,24 +45,25 @@ def score_documents(
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        text_bytes().alias("text"),
+        text_or_empty().alias("text"),
     )
     training = rows.where(~F.col("held_out")).select("text")
 
-    counted = training.mapInArrow(_count_tokens, "token binary, n long")
+    counted = training.mapInArrow(_count_tokens, "token string, n long")
     vocabulary = stored(counted.groupBy("token").agg(F.sum("n").alias("n")), "vocabulary")
-    n_training, n_distinct = vocabulary.agg(F.expr("coalesce(sum(n), 0)"), F.count("*")).first()
-    # Fewer than ``common_tokens`` tokens can each make up more than one part in that many.
-    frequent = vocabulary.where(F.col("n") > n_training / common_tokens)
-    common = {bytes(token): n for token, n in frequent.collect()}
-    log_counts = share({token: math.log10(n + 1) for token, n in common.items()})
+    level = F.floor(F.log2("n"))
+    levels = sorted(vocabulary.groupBy(level).agg(F.count("*"), F.sum("n")).collect())
+    n_distinct, n_training = (sum(row[column] for row in levels) for column in (1, 2))
+    while sum(n_tokens for _, n_tokens, _ in levels) > common_tokens:
+        levels.pop(0)
+    common = vocabulary.where(level.isin([row[0] for row in levels])).toArrow()
 
     code = context_mixing.prefix_code(_byte_counts(common))
     count = partial(_count_bits, code=code)
     counters = sum_counters(training, count, context_mixing.n_counters(table_bits))
     table = share(context_mixing.predictor_table(counters))
 
-    score = partial(_score, log_counts=log_counts, code=code, table=table)
+    score = partial(_score, common=share(common), code=code, table=table)
     scored = rows.mapInArrow(score, _SCORED).withColumn("row", F.monotonically_increasing_id())
     scored = stored(scored, "scored")
     rare = (
@@ -91,58 +90,63 @@ def score_documents(
     )
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def drained() -> pa.RecordBatch:
-        columns = [pa.array(list(counts), pa.binary()), pa.array(counts.values(), pa.int64())]
-        counts.clear()
-        return pa.record_batch(columns, ["token", "n"])
+def _tokenised(texts: pa.Array) -> Iterator[pa.ListArray]:
+    """The tokens of the texts, a few megabytes at a time. The end is the empty token."""
+    blocks = pc.binary_length(texts).to_numpy().cumsum() // _BYTES_AT_ONCE
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(blocks)) + 1, len(texts)]):
+        spaced = pc.binary_join_element_wise(pc.ascii_lower(texts[start:end]), "", " ")
+        yield pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
+
+
+def _spelled(tokens: pa.ListArray, code: np.ndarray) -> list[bytes]:
+    """What the model reads of each text: every word with a space, and a line break for the end."""
+    texts = pc.binary_join(tokens, " ").cast(pa.binary()).to_pylist()
+    return [context_mixing.spell(text + b"\n", code) for text in texts]
 
-    counts: Counter[bytes] = Counter()
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text in batch["text"]:
-            counts.update(text.as_py().lower().split())
-            counts[END] += 1
-            if len(counts) >= _TOKENS_HELD:
-                yield drained()
-    yield drained()
+        for tokens in _tokenised(batch["text"]):
+            yield pa.record_batch(tokens.flatten().value_counts().flatten(), ["token", "n"])
 
 
-def _byte_counts(token_counts: dict[bytes, int]) -> np.ndarray:
+def _byte_counts(token_counts: pa.Table) -> np.ndarray:
     """How often each byte occurs in these tokens and the spaces after them."""
-    joined = np.frombuffer(b"".join(token + b" " for token in token_counts), np.uint8)
-    lengths = np.array([len(token) + 1 for token in token_counts], np.int64)
-    return np.bincount(joined, np.repeat(list(token_counts.values()), lengths), 256)
+    tokens = token_counts["token"].cast(pa.binary())
+    joined = np.frombuffer(b" ".join([*tokens.to_pylist(), b""]), np.uint8)
+    weights = np.repeat(token_counts["n"].to_numpy(), pc.binary_length(tokens).to_numpy() + 1)
+    return np.bincount(joined, weights, 256)
 
 
 def _count_bits(batch: pa.RecordBatch, counters: np.ndarray, code: np.ndarray) -> None:
-    normalised = (b" ".join(text.as_py().lower().split()) + END for text in batch["text"])
-    context_mixing.count_bits([context_mixing.spell(text, code) for text in normalised], counters)
+    for tokens in _tokenised(batch["text"]):
+        context_mixing.count_bits(_spelled(tokens, code), counters)
 
 
 def _score(
-    batches: Iterator[pa.RecordBatch], log_counts: Broadcast, code: np.ndarray, table: Broadcast
+    batches: Iterator[pa.RecordBatch], common: Broadcast, code: np.ndarray, table: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    common = log_counts.value
     for batch in batches:
-        texts, n_bytes, n_tokens, common_sums, rare = [], [], [], [], []
-        for text in batch["text"]:
-            tokens = text.as_py().lower().split()
-            normalised = b" ".join(tokens) + END
-            texts.append(context_mixing.spell(normalised, code))
-            n_bytes.append(len(normalised))
-            tokens.append(END)
-            found = list(map(common.get, tokens))
-            n_tokens.append(len(tokens))
-            common_sums.append(sum(filter(None, found), 0.0))
-            rare.append([token for token, value in zip(tokens, found) if value is None])
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "held_out": batch["held_out"],
-                "n_bytes": pa.array(n_bytes, pa.int64()),
-                "bits": context_mixing.code_lengths(texts, table.value),
-                "n_tokens": pa.array(n_tokens, pa.int64()),
-                "common_sum": pa.array(common_sums, pa.float64()),
-                "rare": pa.array(rare, pa.list_(pa.binary())),
-            }
-        )
+        spelled, baselines = [], []
+        for tokens in _tokenised(batch["text"]):
+            spelled += _spelled(tokens, code)
+            baselines.append(_baseline(tokens, common.value))
+        bits = pa.array(context_mixing.code_lengths(spelled, table.value))
+        scored = pa.concat_batches(baselines).append_column("bits", bits)
+        yield scored.append_column("doc_id", batch[0]).append_column("held_out", batch[1])
+
+
+def _baseline(tokens: pa.ListArray, common: pa.Table) -> pa.RecordBatch:
+    """Each text's size, the summed log counts of its common tokens, and its other tokens."""
+    flat, starts = tokens.flatten(), tokens.offsets.to_numpy()[:-1]
+    places = pc.index_in(flat, common["token"]).fill_null(-1).to_numpy()
+    log_counts = np.append(np.log10(common["n"].to_numpy() + 1), 0)
+    rare_ends = np.add.reduceat(places < 0, starts).cumsum()
+    return pa.record_batch(
+        {
+            "n_bytes": np.add.reduceat(pc.binary_length(flat).to_numpy() + 1, starts),
+            "n_tokens": tokens.value_lengths().cast(pa.int64()),
+            "common_sum": np.add.reduceat(log_counts[places], starts),
+            "rare": pa.ListArray.from_arrays(np.append(0, rare_ends), flat.filter(places < 0)),
+        }
+    )
