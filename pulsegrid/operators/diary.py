@@ -34,6 +34,7 @@ def _by_night(entries: DataFrame, minutes: DataFrame, grid: GridRule, widen: int
     """Each distinct interval once per monitoring date that it reaches when widened.
 
     Dates outside the participant's record are left out, so a mistyped year costs nothing.
+    ``n_recorded`` counts the interval's minutes within the record.
     """
     records = minutes.groupBy(PARTICIPANT).agg(
         F.min("minute").alias("record_from"), F.max("minute").alias("record_to")
@@ -46,7 +47,8 @@ def _by_night(entries: DataFrame, minutes: DataFrame, grid: GridRule, widen: int
         .distinct()
         .join(records, PARTICIPANT)
         .where(f"{first} <= {last}")
-        .select(*_INTERVAL, F.explode(dates).alias("monitoring_date"))
+        .withColumn("n_recorded", F.expr(f"{last} - {first} + 1"))
+        .select(*_INTERVAL, "n_recorded", F.explode(dates).alias("monitoring_date"))
     )
 
 
@@ -55,17 +57,18 @@ def diary_agreement(
 ) -> DataFrame:
     """For each usable entry, its minutes by scored state and the share of worn ones asleep.
 
-    ``nights`` are all scored nights of the minute table ``minutes``. Repeated and overlapping
+    ``nights`` are the scored nights of the minute table ``minutes``. Repeated and overlapping
     entries each count on their own.
     """
     entries = usable_entries(diary)
     overlap = F.least("end", "asleep_until") - F.greatest("start", "asleep_from")
     counts = (
         _by_night(entries, minutes, grid, widen=0)
-        .join(night_periods(nights), list(NIGHT_KEY))
-        .where(overlap > 0)
-        .groupBy(*_INTERVAL)
-        .agg(*minutes_by_state(overlap))
+        .join(night_periods(nights), list(NIGHT_KEY), "left")
+        .groupBy(*_INTERVAL, "n_recorded")
+        .agg(*minutes_by_state(F.greatest(overlap, F.lit(0))))
+        # All other minutes are non-wear, so nights without readings need no scoring.
+        .withColumn("nonwear_minutes", F.expr("n_recorded - sleep_minutes - wake_minutes"))
     )
     count_columns = [f"{state}_minutes" for state in STATES]
     length = (_micros("woke_at") - _micros("fell_asleep_at")) / _MINUTE_MICROS

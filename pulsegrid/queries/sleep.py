@@ -107,5 +107,5 @@ def sleep_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def diary_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based scoring checked against the nights that participants reported."""
     table = minutes_in(spark, data_dir)
-    nights = sleep.score_nights(minutes.pack_nights(table))
+    nights = sleep.worn_nights(table)
     return diary.diary_agreement(read_table(spark, data_dir, "sleep_diary"), table, nights)
