@@ -12,6 +12,7 @@ from pulsegrid.models import (
     imputation,
     latent_states,
     predictions,
+    spectrum,
     thresholds,
 )
 from pulsegrid.operators.beats import daily_adherence
@@ -29,6 +30,11 @@ def clip_beat_artifacts(
     return artifacts.clip_beat_artifacts(observations_in(spark, data_dir), sensor=sensors.beats)
 
 
+def hrv_spectrum(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
+    """Low- and high-frequency power of the beats in five-minute windows."""
+    return spectrum.hrv_spectrum(observations_in(spark, data_dir), sensors.beats)
+
+
 def personal_hr_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each participant's own boundary between resting and active heart rate."""
     return thresholds.personal_hr_threshold(observed_minutes(observations_in(spark, data_dir)))

@@ -119,6 +119,7 @@ def _readings(chance: random.Random) -> list[dict]:
         *_shared_beats(["chain b", "chain c", "twin of c"], "2024-09-02 10:00", 12),
         *_shared_beats(["chain c", "twin of c", "chain a"], "2024-09-03 10:00", 10),
         *_shared_beats(["chain a", "stranger"], "2024-09-04 10:00", 9),
+        *(reading(BEAT, at("2024-10-26 09:00") + 900 * i, 880 + i % 7, "burst") for i in range(60)),
     ]
     for row in chance.sample(rows[:50_000], 1500):
         changed = {name: None for name in MEASURES if chance.random() < 0.3}
