@@ -117,6 +117,15 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
             settings.set(_RELEASE_SHUFFLES, before)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by a key that may be hot.
+
+    Spark splits a skewed partition of a join only if both sides come straight from a shuffle, which
+    an aggregate does not. Stored, it does; or it is found to be small, and is broadcast.
+    """
+    return rows.join(stored(totals, f"by-{key}"), key, how)
+
+
 def label_sample(labels: DataFrame, max_labels: int) -> DataFrame:
     """At most ``max_labels`` rows of a table keyed by ``doc_id``, marked for broadcasting."""
     known = labels.where(F.col("doc_id").isNotNull())

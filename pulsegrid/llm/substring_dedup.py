@@ -19,6 +19,7 @@ from pulsegrid.llm.documents import (
     code_points,
     cut_spans,
     each_row,
+    join_totals,
     merge_spans,
     spread,
     stored,
@@ -113,12 +114,12 @@ def _repeats_by_document(chunked: DataFrame, min_chars: int) -> DataFrame:
         "digest", *KEY, "edges[number] AS start", "edges[number + 1] AS end"
     )
     frequent = chunks.groupBy("digest").count().where("count > 1")
-    repeated = stored(chunks.join(frequent, "digest", "left_semi"), "repeated-chunks")
+    repeated = stored(join_totals(chunks, frequent, "digest", "left_semi"), "repeated-chunks")
     place = F.struct(*KEY, "start")
     earliest = repeated.groupBy("digest").agg(F.min(place).alias("earliest"))
     chunk = F.struct("start", "end", (place != F.col("earliest")).alias("is_copy"))
     return (
-        repeated.join(earliest, "digest")
+        join_totals(repeated, earliest, "digest")
         .groupBy(*KEY)
         .agg(F.collect_set(chunk).alias("chunks"), F.expr("sum(end - start)").alias("n_chars"))
         .where(F.col("n_chars") >= min_chars)
