@@ -7,6 +7,7 @@ further away, and copies of a passage fall into the same chunks wherever they st
 
 import re
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import xxhash
@@ -43,8 +44,8 @@ def dedupe_substrings(docs: DataFrame, min_chars: int = 140, max_chunk: int = 64
 
     Earlier means in an earlier document or further up. Chunks have about half of ``max_chunk``
     characters. Up to one chunk and the hash window at either end of a passage can differ between
-    its copies and stay; with the defaults, passages from 284 characters on are certain to be found,
-    unless they only repeat a short pattern. Runs are trimmed to whole words.
+    its copies and stay; with the defaults, that leaves a run in any passage of 284 characters.
+    Runs are trimmed to whole words.
 
     Returned are the remaining ``text`` and its ``n_chars``, the removed ``spans`` in code points of
     the original, ``n_removed_chars``, and ``n_repeated_chars``, which also counts the earliest copy
@@ -93,10 +94,11 @@ def chunk_edges(text: str, max_chunk: int) -> np.ndarray:
     while covered < max_chunk:
         step = min(covered, max_chunk - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    # A short pattern that repeats has the same least hash throughout; it stays in one chunk.
-    is_new = np.ones(len(least), bool)
-    is_new[1:] = (least[1:] ^ least[:-1]) >> 32 != 0
-    cuts = (least[is_new] & 0xFFFFFFFF).astype(np.int32) + 1
+    # A short pattern that repeats has the same least hash throughout, and is cut once per stretch.
+    changes = (np.flatnonzero(np.diff(least >> 32)) + 1).tolist()
+    runs = pairwise([0, *changes, len(least)])
+    chosen = [stretch for first, end in runs for stretch in range(first, end, max_chunk)]
+    cuts = (least[chosen] & 0xFFFFFFFF).astype(np.int32) + 1
     return np.concatenate([[0], cuts[cuts < len(text)], [len(text)]], dtype=np.int32)
 
 

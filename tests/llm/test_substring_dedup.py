@@ -52,5 +52,6 @@ def test_later_copies_of_a_passage_go_and_nothing_else(spark):
 def test_a_whole_copy_is_emptied_and_a_repeat_within_a_text_is_cut(spark):
     texts = [prose(0), prose(0), f"{prose(1)} {prose(1)}", "a" * 100_000]
     rows = sorted(substring_dedup.dedupe_substrings(documents(spark, texts)).collect())
-    assert [row.text for row in (rows[0], rows[1], rows[3])] == [texts[0], "", texts[3]]
+    assert [row.text for row in rows[:2]] == [texts[0], ""]
+    assert 0 < rows[3].n_chars < 300
     assert rows[2].text.startswith(prose(1)) and rows[2].n_chars < len(prose(1)) + 100
