@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 
 import xxhash
 
@@ -154,10 +155,11 @@ class Page:
     def _settle_roles(self) -> None:
         """Hand furniture and slots down the tree. What wraps the page's story is no furniture."""
         headline = next((e for e in reversed(self.elements) if e.tag == "h1"), None)
+        chars = [0, *accumulate(len(block.text) - block.link_chars for block in self.blocks)]
         wrapper, holds_story = headline, False
         while wrapper:
-            n_blocks = wrapper.end_block - wrapper.first_block
-            holds_story |= wrapper is headline.article or 2 * n_blocks > len(self.blocks)
+            own_chars = chars[wrapper.end_block] - chars[wrapper.first_block]
+            holds_story |= wrapper is headline.article or 2 * own_chars > chars[-1]
             if holds_story and wrapper.tag in ("article", "div", "form", "main", "section"):
                 wrapper.furniture = False
             wrapper = wrapper.parent
