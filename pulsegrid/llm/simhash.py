@@ -22,6 +22,7 @@ from pulsegrid.llm.documents import (
     KEY,
     each_row,
     input_names,
+    join_totals,
     stored,
     text_bytes,
     with_results,
@@ -78,9 +79,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, tile_size: int) -> D
     base = max(fields) + radius + 1
     placed = fingerprints.select("fingerprint", _cell(fields, base).alias("cell"))
     n_tiles = F.ceil(F.approx_count_distinct("fingerprint", 0.1) / tile_size)
-    sizes = placed.groupBy("cell").agg(n_tiles.alias("n_tiles"))
     tiles = stored(
-        placed.join(sizes, "cell")
+        join_totals(placed, placed.groupBy("cell").agg(n_tiles.alias("n_tiles")), "cell")
         .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), F.col("n_tiles")).alias("tile"))
         .agg(F.collect_set("fingerprint").alias("members")),
         "tiles",
@@ -103,10 +103,11 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -
     roots = _roots(link_fingerprints(rows, radius, tile_size)).toDF("fingerprint", "root")
     rooted = rows.join(roots, "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(
-        F.min(F.struct(*KEY, "doc_id")).alias("earliest"), F.count("*").alias("group_size")
+    own = F.struct(*KEY, "doc_id")
+    groups = rooted.groupBy("root").agg(F.min(own).alias("earliest"), F.count("*").alias("size"))
+    return join_totals(rooted, groups.where("size > 1"), "root", "left").withColumns(
+        {"earliest": F.coalesce("earliest", own), "group_size": F.coalesce("size", F.lit(1))}
     )
-    return rooted.join(groups, "root")
 
 
 def _roots(links: DataFrame) -> DataFrame:
