@@ -25,6 +25,7 @@ from pulsegrid.llm.documents import (
     bind,
     code_points,
     each_row,
+    join_totals,
     spread,
     stored,
     with_results,
@@ -113,7 +114,7 @@ def _lines_that_share_a_segment(rows: DataFrame, firsts: DataFrame) -> DataFrame
     """The ``place`` and text of the distinct lines that may have a neighbour."""
     segments = firsts.select(*_PLACE, F.explode("segments").alias("segment"))
     shared = segments.groupBy("segment").count().where("count > 1")
-    wanted = segments.join(shared, "segment", "left_semi")
+    wanted = join_totals(segments, shared, "segment", "left_semi")
     wanted = wanted.groupBy(*KEY).agg(F.collect_set("line_no").alias("wanted"))
 
     def wanted_lines(lines: Column) -> Column:
