@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.documents import each_row, spread, stored
+from pulsegrid.llm.documents import each_row, join_totals, spread, stored
 from pulsegrid.llm.html_pages import Block, Element, Page
 
 _TOKENS = "array<struct<token: long, n: int, position: int, is_markup: boolean, slot_chars: long>>"
@@ -57,12 +57,9 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         F.count("*").alias("support"),
         F.avg("slot_chars").alias("mean_chars"),
     )
-    frequent = stored(
-        vectors.where(F.col("support") >= min_pages)
-        .join(tokenised.groupBy("host").count(), "host")
-        .where(F.col("support") >= min_share * F.col("count")),
-        "frequent-tokens",
-    )
+    recurring = vectors.where(F.col("support") >= min_pages)
+    recurring = join_totals(recurring, tokenised.groupBy("host").count(), "host")
+    frequent = stored(recurring.where(F.col("support") >= min_share * F.col("count")), "frequent")
 
     order = F.xxhash64(F.sort_array(F.collect_list(F.struct("position", "token")))["token"])
     valid = (
