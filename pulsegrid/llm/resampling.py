@@ -30,11 +30,14 @@ from pulsegrid.operators.ordering import add_rank
 PASSAGE_NGRAMS = 512
 # In choosing the sample size, losing a target counts as much as keeping this many other documents.
 LOST_TARGET_COST = 5
+# The lengths of the openings of a word that count as n-grams too, in bytes. Eight is the most.
+OPENING_BYTES = (4, 5, 6, 7)
 
 _PRIOR_COUNT = 0.5
 _MIN_DEVIATIONS = 2.5
 _MIN_RATIO = 3.0
 _HASH_MULTIPLIER = 0x9E3779B97F4A7C15
+_OPENING_MASKS = np.array([[256**length - 1] for length in OPENING_BYTES], np.uint64)
 
 _IN_WORDS = [byte >= 0x80 or chr(byte).isalnum() for byte in range(256)]
 _WORDS_ONLY = bytes(byte if in_word else ord(" ") for byte, in_word in enumerate(_IN_WORDS))
@@ -82,11 +85,15 @@ def importance_resample(
 
 
 def ngram_buckets(text: bytes, bucket_bits: int) -> np.ndarray:
-    """The buckets of a text's words, runs of punctuation and pairs of words. Case matters."""
+    """The buckets of a text's words, runs of punctuation, pairs of words and openings of words.
+
+    Through its openings, a word that is too rare to be judged shares the evidence of the other
+    words with its stem. Case matters.
+    """
     words, marks = text.translate(_WORDS_ONLY).split(), text.translate(_MARKS_ONLY).split()
     singles = np.fromiter(map(zlib.crc32, words + marks), np.uint64, len(words) + len(marks))
     of_words = singles[: len(words)]
-    ngrams = np.concatenate([singles, of_words[:-1] << 32 | of_words[1:]])
+    ngrams = np.concatenate([singles, of_words[:-1] << 32 | of_words[1:], _openings(words)])
     return (ngrams * _HASH_MULTIPLIER >> (64 - bucket_bits)).view(np.int64)
 
 
@@ -107,6 +114,12 @@ def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
     return change - np.log(raw_model @ np.exp(change))
 
 
+def _openings(words: list[bytes]) -> np.ndarray:
+    """Each of the `OPENING_BYTES` that a word is long enough for, with its bytes as one number."""
+    openings = np.array(words, "S8").view("<u8") & _OPENING_MASKS
+    return openings[openings > _OPENING_MASKS >> 8]
+
+
 def _count_ngrams(batch: pa.RecordBatch, counters: np.ndarray, bucket_bits: int) -> None:
     raw, target = counters.reshape(2, -1)
     for text, is_target in zip(*batch.columns):

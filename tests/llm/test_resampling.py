@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from pulsegrid.llm.queries import target_labels
-from pulsegrid.llm.resampling import importance_resample, log_ratios
+from pulsegrid.llm.resampling import importance_resample, log_ratios, ngram_buckets
 from pulsegrid.sources.tables import read_table
 from tests.compare import data_folder
 from tests.llm.corpus import by_id, documents, prose
@@ -22,7 +22,27 @@ def test_held_out_clean_documents_stay_and_junk_and_toxic_ones_go(spark):
         "avg(if(toxic = 1, int(kept), NULL))",
     )
     clean, junk, toxic = unseen.first()
-    assert clean > 0.98 and junk < 0.05 and toxic < 0.2
+    assert clean > 0.99 and junk < 0.05 and toxic < 0.05
+
+
+@pytest.mark.parametrize(
+    ("one", "other", "n_shared"),
+    [("wal", "walk", 0), ("walks", "walked", 1), ("wanderer", "wandering", 3), ("", "walk", 0)],
+)
+def test_two_words_share_a_bucket_for_each_common_opening(one, other, n_shared):
+    buckets = (set(ngram_buckets(word.encode(), 30)) for word in (one, other))
+    assert len(set.intersection(*buckets)) == n_shared
+
+
+def test_unseen_forms_of_an_unwanted_stem_are_rejected(spark):
+    def spoiled(seed):
+        # A made-up insult, in forms that each occur once.
+        return " ".join([prose(seed), *(f"grumbol{seed}x{form}" for form in range(3))])
+
+    docs = documents(spark, [prose(seed) if seed % 5 else spoiled(seed) for seed in range(300)])
+    labels = spark.createDataFrame([(seed, seed % 5 != 0) for seed in range(150)], LABELS)
+    kept = by_id(importance_resample(docs, labels, k=240), "kept")
+    assert kept == [seed % 5 != 0 for seed in range(300)]
 
 
 def test_the_ratio_turns_the_raw_model_into_a_distribution_like_the_target():
