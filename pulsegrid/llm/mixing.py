@@ -3,6 +3,8 @@
 A document belongs wholly to its source, but to each domain only with a posterior probability, so
 rates cannot be set group by group. They are fitted instead: projected gradient descent finds
 nonnegative document rates whose expected token totals match all targets in the least-squares sense.
+
+There may be as many sources as documents, so their totals stay in a table throughout.
 """
 
 import warnings
@@ -10,7 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.errors import NotConvergedWarning
@@ -23,7 +25,8 @@ Weights = Mapping[str | None, float] | float
 # Sources and domains each give the scaled problem a curvature of at most 1.
 _STEP_SIZE = 2 / 3
 _STEPS_PER_TABLE = 10
-_MEMBER = [*KEY, "source_number"]
+_MEMBER = [*KEY, "source_key"]
+_SOURCE = ["source_key", "name", "available", "target", "previous"]
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,6 @@ def mix_to_targets(
     source_weights: Weights = 0.5,
     total_tokens: float | None = None,
     max_labels: int = 20_000,
-    max_sources: int = 1000,
     tolerance: float = 1e-4,
     max_steps: int = 200,
     seed: int = 1,
@@ -56,10 +58,10 @@ def mix_to_targets(
 
     The classifier learns from at most ``max_labels`` rows of ``labels`` (``doc_id``, ``domain``).
     Weights are scaled to ``total_tokens``, by default the words of the corpus. Names without tokens
-    are ignored, and groups without a weight get none. Null sources, and all beyond the
-    ``max_sources`` with most rows, form one source named None. Targets that contradict each other
-    are met as nearly as they can be. The fit ends when no total moves by more than ``tolerance`` of
-    all tokens, or with a warning after ``max_steps``.
+    are ignored, and groups without a weight get none. Null sources form one source named None.
+    Targets that contradict each other are met as nearly as they can be. The fit ends when a step
+    moves at most ``tolerance`` of all tokens between domains or between sources, or with a warning
+    after ``max_steps``.
 
     Each row gets ``n_tokens``, its ``posteriors``, its likeliest ``domain``, its ``rate``, and
     ``n_copies``, which is the rate rounded at random. Null and wordless texts have the priors as
@@ -67,79 +69,110 @@ def mix_to_targets(
     other columns and empty tables.
     """
     source = F.col("source").cast("string")
-    largest = docs.groupBy(source.alias("name")).count().dropna().orderBy(F.desc("count"), "name")
-    sources = [name for name, _ in largest.take(max_sources)]
-    number = F.array_position(F.lit(sources).cast("array<string>"), source)
-    rows = working_rows(docs, source_number=F.coalesce(number, F.lit(0)).cast("int"))
-
+    rows = working_rows(docs, source_key=F.xxhash64(source), name=source)
     classifier = fit_domain_classifier(docs, labels, max_labels)
     domains = list(classifier.log_priors)
     members = classifier.memberships(rows, _MEMBER).withColumn("rate", F.lit(1.0))
-    members = stored(members, "memberships")
-
-    available = expected = _expected_tokens(members, len(domains), len(sources))
-    of_domains, of_sources = np.split(available, [len(domains)])
-    budget = of_domains.sum() if total_tokens is None else total_tokens
-    targets = budget * np.concatenate(
-        [
-            _shares(domain_weights, domains, of_domains),
-            _shares(source_weights, [None, *sources], of_sources),
-        ]
-    )
-
-    converged = False
+    members = fitted = stored(members, "memberships")
+
+    names = rows.select("source_key", "name").distinct()
+    sources = _expected_tokens(members, ["source_key"], len(domains)).join(names, "source_key")
+    sources = stored(sources.withColumn("available", F.col("expected")), "sources")
+    weight = _source_weight(source_weights)
+    available, summed_weight = _sum_over_sources(sources, len(domains), weight)
+    budget = float(available.sum() if total_tokens is None else total_tokens)
+    of_domains = _domain_weights(domain_weights, domains, available)
+    _check_weights(domain_weights, of_domains.sum(), available.sum(), "domain")
+    _check_weights(source_weights, summed_weight, available.sum(), "source")
+    targets = budget * of_domains / (of_domains.sum() or 1)
+    sources = sources.withColumn("target", budget * weight / (summed_weight or 1))
+
+    expected, converged, moves = available, False, {}
+    source_move = _STEP_SIZE * F.expr("(expected - target) / greatest(available, 1)")
+    source_change = F.expr("abs(expected - previous)")
     for step in range(1, max_steps + 1):
-        gradient = (expected - targets) / np.maximum(available, 1)
-        members = _descend(members, *np.split(_STEP_SIZE * gradient, [len(domains)]))
-        if step % _STEPS_PER_TABLE == 0:
-            members = stored(members, "rates")
-        previous, expected = expected, _expected_tokens(members, len(domains), len(sources))
-        if converged := bool(abs(expected - previous).max() <= tolerance * budget):
+        moves[f"move_{step}"] = _STEP_SIZE * (expected - targets) / np.maximum(available, 1)
+        sources = sources.withColumns({f"move_{step}": source_move, "previous": F.col("expected")})
+        sources = sources.select(*_SOURCE, *moves)
+        fitted = _descend(members.join(sources, "source_key"), moves)
+        sources = stored(_expected_tokens(fitted, sources.columns, len(domains)), "sources")
+        previous = expected
+        expected, of_sources = _sum_over_sources(sources, len(domains), source_change)
+        # A token that moves changes two totals.
+        moved = max(abs(expected - previous).sum(), of_sources) / 2
+        if converged := bool(moved <= tolerance * budget):
             break
+        if len(moves) == _STEPS_PER_TABLE:
+            members, moves = stored(fitted.select(members.columns), "rates"), {}
     else:
         warnings.warn(f"The rates still move after {max_steps} steps", NotConvergedWarning, 2)
 
     posteriors, rate = F.col("posteriors"), F.col("rate")
     likeliest = F.array_position(posteriors, F.array_max(posteriors)).cast("int")
-    rated = rows.join(members, _MEMBER).withColumns(
+    rated = rows.join(fitted.select(members.columns), _MEMBER).withColumns(
         {
             "domain": F.element_at(F.lit(domains), likeliest),
             "posteriors": F.map_from_arrays(F.lit(domains), posteriors),
             "n_copies": F.floor(rate + uniform_draw(seed)),
         }
     )
-    groups = [("domain", name) for name in domains] + [("source", s) for s in (None, *sources)]
     figures = np.stack([available, targets, expected], axis=1).tolist()
     totals = docs.sparkSession.createDataFrame(
-        [(*group, *numbers) for group, numbers in zip(groups, figures)],
+        [("domain", name, *numbers) for name, numbers in zip(domains, figures)],
         "kind string, name string, available double, target double, expected double",
     )
+    totals = totals.union(sources.withColumn("kind", F.lit("source")).select(totals.columns))
     results = ("n_tokens", "posteriors", "domain", "rate", "n_copies")
     return Mixture(with_results(docs, rated, *results), totals, converged)
 
 
-def _shares(weights: Weights, names: list[str | None], tokens: np.ndarray) -> np.ndarray:
+def _domain_weights(weights: Weights, names: list[str], tokens: np.ndarray) -> np.ndarray:
+    if isinstance(weights, Mapping):
+        return np.array([weights.get(name, 0.0) for name in names]) * (tokens > 0)
+    return tokens**weights * (tokens > 0)
+
+
+def _source_weight(weights: Weights) -> Column:
+    name, tokens = F.col("name"), F.col("available")
     if isinstance(weights, Mapping):
-        shares = np.array([weights.get(name, 0.0) for name in names]) * (tokens > 0)
+        named = {key: float(value) for key, value in weights.items() if key is not None}
+        keys, values = F.lit(list(named)), F.lit(list(named.values()))
+        lookup = F.map_from_arrays(keys.cast("array<string>"), values.cast("array<double>"))
+        weight = F.nvl2(name, F.try_element_at(lookup, name), F.lit(weights.get(None, 0.0)))
     else:
-        shares = tokens**weights * (tokens > 0)
-    if shares.min() < 0 or (tokens.any() and not shares.any()):
-        raise ValueError(f"Weights must not be negative, and one of {names} needs some")
-    return shares / (shares.sum() or 1)
+        weight = tokens**weights
+    return F.coalesce(F.when(tokens > 0, weight), F.lit(0.0))
 
 
-def _expected_tokens(members: DataFrame, n_domains: int, n_sources: int) -> np.ndarray:
-    """The tokens that the current rates give each domain, and then each source."""
+def _check_weights(weights: Weights, summed: float, n_tokens: float, kind: str) -> None:
+    is_negative = isinstance(weights, Mapping) and min(weights.values(), default=0) < 0
+    if is_negative or (n_tokens and not summed):
+        raise ValueError(f"Weights must not be negative, and a {kind} with tokens needs some")
+
+
+def _expected_tokens(members: DataFrame, source_columns: list[str], n_domains: int) -> DataFrame:
+    """The tokens that the current rates give each source: ``by_domain``, and all ``expected``."""
     tokens = F.expr("rate * n_rows * n_tokens")
     by_domain = (F.sum(tokens * F.col("posteriors")[number]) for number in range(n_domains))
-    table = np.zeros((n_sources + 1, n_domains))
-    for source, *totals in members.groupBy("source_number").agg(*by_domain).collect():
-        table[source] = totals
-    return np.concatenate([table.sum(axis=0), table.sum(axis=1)])
+    return members.groupBy(*source_columns).agg(
+        F.array(*by_domain).alias("by_domain"), F.sum(tokens).alias("expected")
+    )
+
 
+def _sum_over_sources(sources: DataFrame, n_domains: int, also: Column) -> tuple[np.ndarray, float]:
+    """The expected tokens of each domain, and the sum of one more value."""
+    values = [*(F.col("by_domain")[number] for number in range(n_domains)), also]
+    *by_domain, summed = sources.agg(*(F.zeroifnull(F.sum(value)) for value in values)).first()
+    return np.array(by_domain), summed
 
-def _descend(members: DataFrame, domain_moves: np.ndarray, source_moves: np.ndarray) -> DataFrame:
-    """One gradient step for every document, projected back onto the nonnegative rates."""
-    moves = (F.col("posteriors")[n] * move for n, move in enumerate(domain_moves.tolist()))
-    move = sum(moves, F.lit(source_moves)[F.col("source_number")])
-    return members.withColumn("rate", F.greatest(F.col("rate") - move, F.lit(0.0)))
+
+def _descend(members: DataFrame, moves: Mapping[str, np.ndarray]) -> DataFrame:
+    """Gradient steps for every document, each projected back onto the nonnegative rates.
+
+    A step is given by the column with the move of the document's source, and the domains' moves.
+    """
+    for source_move, domain_moves in moves.items():
+        shares = (F.col("posteriors")[n] * move for n, move in enumerate(domain_moves.tolist()))
+        move = sum(shares, F.col(source_move))
+        members = members.withColumn("rate", F.greatest(F.col("rate") - move, F.lit(0.0)))
+    return members

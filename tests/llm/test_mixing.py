@@ -54,3 +54,16 @@ def test_a_fit_that_is_cut_short_or_has_no_target_says_so(docs, labels):
         assert not mix_to_targets(docs, labels, max_steps=1).converged
     with pytest.raises(ValueError, match="needs some"):
         mix_to_targets(docs, labels, {"absent": 1})
+
+
+def test_each_of_thousands_of_sources_gets_its_own_weight(spark):
+    names = [*(f"site {number}" for number in range(2500)), *["hot"] * 1500, None, ""]
+    rows = [(number, prose(number, 4), name) for number, name in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    no_labels = spark.createDataFrame([], "doc_id long, domain string")
+    weights = {"hot": 4, "site 999": 3, None: 2, "": 1}
+    mixture = mix_to_targets(docs, no_labels, source_weights=weights, total_tokens=1000)
+    drawn = mixture.rates.selectExpr("source", "rate * n_tokens AS tokens").groupBy("source").sum()
+    expected = {name: 100 * weights.get(name, 0) for name in names}
+    assert mixture.converged and dict(drawn.collect()) == pytest.approx(expected, abs=0.5)
+    assert mixture.totals.where("kind = 'source'").count() == len(expected)
