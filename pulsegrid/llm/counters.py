@@ -1,5 +1,6 @@
 """Adding up a fixed-size table of counters over a whole corpus."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -10,18 +11,19 @@ from pyspark.sql import DataFrame
 Count = Callable[[pa.RecordBatch, np.ndarray], None]
 
 _STRIPES = 2048
-_STRIPE_SCHEMA = "stripe long, slots array<int>, counts array<long>"
+_STRIPE_SCHEMA = "start long, end long, width long, packed binary"
+_CODEC = "zstd"
 
 
 def sum_counters(rows: DataFrame, count: Count, size: int) -> np.ndarray:
     """The ``size`` counters after ``count(batch, counters)`` has added every batch of the rows.
 
     Each task counts on its own, and the tables are merged in stripes by other tasks, so that no
-    process ever holds more than one table.
+    process ever holds more than one table. Counts must not be negative.
     """
     partial_sums = rows.mapInArrow(partial(_as_stripes, count=count, size=size), _STRIPE_SCHEMA)
     merge = partial(_as_stripes, count=_add_stripes, size=size)
-    sums = partial_sums.repartition("stripe").mapInArrow(merge, _STRIPE_SCHEMA)
+    sums = partial_sums.repartition("start").mapInArrow(merge, _STRIPE_SCHEMA)
     return _total(sums.toArrow().to_batches(), _add_stripes, size)
 
 
@@ -33,14 +35,20 @@ def _total(batches: Iterable[pa.RecordBatch], count: Count, size: int) -> np.nda
 
 
 def _as_stripes(batches: Iterator[pa.RecordBatch], count: Count, size: int) -> Iterator:
-    counters = _total(batches, count, size)
-    slots = np.flatnonzero(counters).astype(np.int32)
-    offsets = np.searchsorted(slots, np.arange(_STRIPES + 1) * size // _STRIPES).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(offsets, values) for values in (slots, counters[slots])]
-    stripes = pa.record_batch([np.arange(_STRIPES), *lists], ["stripe", "slots", "counts"])
-    yield stripes.filter(np.diff(offsets) > 0)
+    """Most counts are tiny, so a stripe is compressed in the narrowest type that holds it."""
+    counters, length = _total(batches, count, size), math.ceil(size / _STRIPES)
+    stripes = []
+    for start in range(0, size, length):
+        end = min(start + length, size)
+        if largest := counters[start:end].max():
+            narrow = counters[start:end].astype(np.min_scalar_type(largest))
+            packed = pa.compress(narrow.tobytes(), _CODEC, asbytes=True)
+            stripes.append({"start": start, "end": end, "width": narrow.itemsize, "packed": packed})
+    if stripes:
+        yield pa.RecordBatch.from_pylist(stripes)
 
 
 def _add_stripes(stripes: pa.RecordBatch, counters: np.ndarray) -> None:
-    slots, counts = (stripes[name].flatten().to_numpy() for name in ("slots", "counts"))
-    np.add.at(counters, slots, counts)
+    for start, end, width, packed in zip(*(column.to_pylist() for column in stripes.columns)):
+        narrow = pa.decompress(packed, (end - start) * width, _CODEC, asbytes=True)
+        counters[start:end] += np.frombuffer(narrow, f"u{width}").astype(np.int64)
