@@ -3,11 +3,15 @@
 A text is cut wherever the rolling hash is the least of some stretch of positions (as in winnowing,
 Schleimer et al., 2003). A cut depends only on the text around it, so an insertion moves no cut
 further away, and copies of a passage fall into the same chunks wherever they stand.
+
+Shared chunks are only seeds, since the chunks at the ends of a passage differ between its copies.
+The exact edges come from windows, the shortest stretches that are long enough to be removed. Every
+window that the seeds do not rule out is compared by its digest, and a passage is their union.
 """
 
 import re
 from functools import partial
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
@@ -35,32 +39,46 @@ GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)],
 
 _CHUNKS = "digests array<long>, edges array<int>"
 _REMOVAL = "remaining string, spans array<struct<start: int, end: int>>, n_repeated_chars long"
+_WORD = re.compile(r"\S+")
 _WORD_START = re.compile(r"(?<!\S)")
 _LONGEST_WORD = 24
 
 
-def dedupe_substrings(docs: DataFrame, min_chars: int = 140, max_chunk: int = 64) -> DataFrame:
-    """Remove each run of ``min_chars`` or more characters whose chunks all occur earlier.
+class _Limits(NamedTuple):
+    min_words: int
+    min_chars: int
+    max_chunk: int
+
 
-    Earlier means in an earlier document or further up. Chunks have about half of ``max_chunk``
-    characters. Up to one chunk and the hash window at either end of a passage can differ between
-    its copies and stay; with the defaults, that leaves a run in any passage of 284 characters.
-    Runs are trimmed to whole words.
+def dedupe_substrings(
+    docs: DataFrame, min_chars: int = 284, max_chunk: int = 64, min_words: int = 51
+) -> DataFrame:
+    """Remove each passage of ``min_words`` words or ``min_chars`` characters that occurs earlier.
+
+    Earlier means in an earlier document or beginning further up. A passage goes from its first word
+    to its last; in scripts without spaces it can begin and end at any character. The white space
+    after a word counts as one space. Chunks have about half of ``max_chunk`` characters, which
+    bears on the cost and not on the result.
 
     Returned are the remaining ``text`` and its ``n_chars``, the removed ``spans`` in code points of
     the original, ``n_removed_chars``, and ``n_repeated_chars``, which also counts the earliest copy
     of a passage. Null texts stay null. See `pulsegrid.llm.documents` for ids, ties, repeated rows,
     other columns and empty tables.
     """
-    rows = working_rows(docs)
+    rows, limits = working_rows(docs), _Limits(min_words, min_chars, max_chunk)
     chunk = each_row(partial(_chunk, max_chunk=max_chunk), _CHUNKS)
     chunked = stored(rows.select(*KEY, spread(chunk(text_or_empty()))), "chunks")
-    repeats = _repeats_by_document(chunked, min_chars)
+    rows = rows.join(stored(_seeds_by_document(chunked), "seeds"), KEY, "left")
+
+    digest = each_row(partial(_window_digests, limits=limits), "digests array<long>")
+    windows = rows.select(*KEY, spread(digest(text_or_empty(), "starts", "ends")))
+    windows = stored(windows.where("size(digests) > 0").dropDuplicates(KEY), "windows")
+    firsts = stored(_first_windows_by_document(windows), "first-windows")
 
-    remove = each_row(partial(_remove_runs, min_chars=min_chars), _REMOVAL)
-    affected_text = F.when(F.col("starts").isNotNull(), F.col("text"))
-    rows = rows.join(repeats, KEY, "left")
-    rows = rows.select("*", spread(remove(affected_text, "starts", "ends", "are_copies")))
+    remove = each_row(partial(_remove_copies, limits=limits), _REMOVAL)
+    affected_text = F.when(F.col("firsts").isNotNull(), F.col("text"))
+    rows = rows.join(firsts, KEY, "left")
+    rows = rows.select("*", spread(remove(affected_text, "starts", "ends", "firsts", "singles")))
     text = F.coalesce("remaining", "text")
     n_removed = F.coalesce(F.length("text") - F.length("remaining"), F.lit(0))
     rows = rows.withColumns(
@@ -94,59 +112,151 @@ def chunk_edges(text: str, max_chunk: int) -> np.ndarray:
     while covered < max_chunk:
         step = min(covered, max_chunk - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    # A short pattern that repeats has the same least hash throughout, and is cut once per stretch.
-    changes = (np.flatnonzero(np.diff(least >> 32)) + 1).tolist()
-    runs = pairwise([0, *changes, len(least)])
-    chosen = [stretch for first, end in runs for stretch in range(first, end, max_chunk)]
-    cuts = (least[chosen] & 0xFFFFFFFF).astype(np.int32) + 1
+    chosen = np.append(least[:1], least[1:][least[1:] != least[:-1]])
+    cuts = (chosen & 0xFFFFFFFF).astype(np.int32) + 1
     return np.concatenate([[0], cuts[cuts < len(text)], [len(text)]], dtype=np.int32)
 
 
-def _chunk(text: str, max_chunk: int) -> tuple[np.ndarray, np.ndarray]:
-    """A digest includes the window that made the cut, or tiny chunks would match by chance."""
-    edges = chunk_edges(text, max_chunk) if text else np.zeros(1, np.int32)
-    spans = zip(np.maximum(edges - GEAR_CHARS, 0).tolist(), edges[1:].tolist())
+def _spaced(text: str) -> str:
+    """The words, each with one space after it. Chunks and windows are places in this form."""
+    return " ".join([*text.split(), ""])
+
+
+def _digests(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    spans = zip(starts.tolist(), ends.tolist())
     digests = b"".join([xxhash.xxh3_64_digest(text[start:end].encode()) for start, end in spans])
-    return np.frombuffer(digests, np.int64), edges
+    return np.frombuffer(digests, np.int64)
+
+
+def _chunk(text: str, max_chunk: int) -> tuple[np.ndarray, np.ndarray]:
+    """A digest includes the characters that made the cut, or tiny chunks would match by chance."""
+    spaced = _spaced(text)
+    edges = chunk_edges(spaced, max_chunk) if spaced else np.zeros(1, np.int32)
+    digests = _digests(spaced, np.maximum(edges[:-1] - GEAR_CHARS, 0), edges[1:])
+    # A short pattern that repeats gives a row of equal chunks. The second stands for the rest.
+    same = digests[1:] == digests[:-1]
+    needed = np.ones(len(edges), bool)
+    needed[2:-1] = ~(same[1:] & same[:-1])
+    return digests[needed[:-1]], edges[needed]
 
 
-def _repeats_by_document(chunked: DataFrame, min_chars: int) -> DataFrame:
-    """Per document, the chunks that also occur elsewhere, and whether they occur earlier."""
+def _seeds_by_document(chunked: DataFrame) -> DataFrame:
+    """Per document, the ``starts`` and ``ends`` of the chunks that also occur elsewhere."""
     chunks = chunked.select("*", F.posexplode("digests").alias("number", "digest")).selectExpr(
         "digest", *KEY, "edges[number] AS start", "edges[number + 1] AS end"
     )
     frequent = chunks.groupBy("digest").count().where("count > 1")
-    repeated = stored(join_totals(chunks, frequent, "digest", "left_semi"), "repeated-chunks")
-    place = F.struct(*KEY, "start")
-    earliest = repeated.groupBy("digest").agg(F.min(place).alias("earliest"))
-    chunk = F.struct("start", "end", (place != F.col("earliest")).alias("is_copy"))
     return (
-        join_totals(repeated, earliest, "digest")
+        stored(join_totals(chunks, frequent, "digest", "left_semi").drop("digest"), "shared-chunks")
         .groupBy(*KEY)
-        .agg(F.collect_set(chunk).alias("chunks"), F.expr("sum(end - start)").alias("n_chars"))
-        .where(F.col("n_chars") >= min_chars)
-        .select(*KEY, "chunks.start", "chunks.end", "chunks.is_copy")
-        .toDF(*KEY, "starts", "ends", "are_copies")
+        .agg(F.collect_list(F.struct("start", "end")).alias("chunks"))
+        .select(*KEY, "chunks.start", "chunks.end")
+        .toDF(*KEY, "starts", "ends")
+    )
+
+
+def _windows(spaced: str, limits: _Limits) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the shortest passages that begin or end at each word."""
+    is_space = code_points(spaced) == ord(" ")
+    words = np.append(0, np.flatnonzero(is_space) + 1)
+    lengths = np.diff(words)
+    is_edge = np.append(np.repeat(lengths > _LONGEST_WORD + 1, lengths) & ~is_space, True)
+    is_edge[words] = True
+    edges = np.flatnonzero(is_edge)
+    n_words = words.searchsorted(edges, "right")
+
+    lasts = np.minimum(
+        n_words.searchsorted(n_words + limits.min_words),
+        edges.searchsorted(edges + limits.min_chars),
     )
+    lasts = lasts[lasts < len(edges)]
+    skipped = np.flatnonzero(np.bincount(lasts, minlength=len(edges)) == 0)
+    n_before = np.maximum(
+        n_words.searchsorted(n_words[skipped] - limits.min_words, "right"),
+        edges.searchsorted(edges[skipped] - limits.min_chars, "right"),
+    )
+    firsts = np.append(np.arange(len(lasts)), n_before[n_before > 0] - 1)
+    return edges[firsts], edges[np.append(lasts, skipped[n_before > 0])]
+
 
+def _seeded_windows(
+    spaced: str, seed_starts: list[int] | None, seed_ends: list[int] | None, limits: _Limits
+) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that can have a copy: those whose core lies in a run of seeds.
 
-def _remove_runs(
-    text: str | None, starts: list[int], ends: list[int], are_copies: list[bool], min_chars: int
+    The core is what no text around the window can cut differently. A window too short to have one
+    cannot be ruled out.
+    """
+    starts, ends = _windows(spaced, limits)
+    runs = np.array([(0, 0), *merge_spans(zip(seed_starts or (), seed_ends or ()))])
+    core_starts, core_ends = starts + GEAR_CHARS + limits.max_chunk, ends - limits.max_chunk
+    run_ends = runs[runs[:, 0].searchsorted(core_starts, "right") - 1, 1]
+    possible = core_ends <= np.maximum(run_ends, core_starts)
+    return starts[possible], ends[possible]
+
+
+def _window_digests(
+    text: str, seed_starts: list[int] | None, seed_ends: list[int] | None, limits: _Limits
+) -> tuple[np.ndarray]:
+    spaced = _spaced(text)
+    return (_digests(spaced, *_seeded_windows(spaced, seed_starts, seed_ends, limits)),)
+
+
+def _first_windows_by_document(windows: DataFrame) -> DataFrame:
+    """Per document, the numbers of the windows without an earlier copy, and without any copy.
+
+    All its other windows are copies, so a common passage needs no join with its occurrences.
+    """
+    firsts = (
+        windows.select(*KEY, F.posexplode("digests").alias("number", "digest"))
+        .groupBy("digest")
+        .agg(F.min(F.struct(*KEY, "number")).alias("place"), (F.count("*") == 1).alias("single"))
+        .select("place.*", "single")
+    )
+    return (
+        stored(firsts, "by-window")
+        .unionByName(windows.select(*KEY), allowMissingColumns=True)
+        .repartition(*KEY)
+        .groupBy(*KEY)
+        .agg(
+            F.collect_list("number").alias("firsts"),
+            F.collect_list(F.when(F.col("single"), F.col("number"))).alias("singles"),
+        )
+    )
+
+
+def _remove_copies(
+    text: str | None,
+    seed_starts: list[int] | None,
+    seed_ends: list[int] | None,
+    firsts: list[int],
+    singles: list[int],
+    limits: _Limits,
 ) -> tuple:
     if text is None:
         return None, [], 0
+    spaced = _spaced(text)
+    windows = np.column_stack(_seeded_windows(spaced, seed_starts, seed_ends, limits))
+    windows = _in_original(text, spaced, windows)
 
-    def long_runs(chunks: list[Span]) -> list[Span]:
-        return [(start, end) for start, end in merge_spans(chunks) if end - start >= min_chars]
+    def passages(without: list[int]) -> list[Span]:
+        merged = merge_spans(np.delete(windows, without, axis=0).tolist())
+        trimmed = (_whole_words(text, start, end) for start, end in merged)
+        return [(start, end) for start, end in trimmed if start < end]
 
-    repeated = list(zip(starts, ends))
-    copied = long_runs([chunk for chunk, is_copy in zip(repeated, are_copies) if is_copy])
-    trimmed = (_whole_words(text, start, end) for start, end in copied)
-    spans = [(start, end) for start, end in trimmed if start < end]
-    n_repeated = sum(end - start for start, end in long_runs(repeated))
+    spans = passages(without=firsts)
+    n_repeated = sum(end - start for start, end in passages(without=singles))
     return cut_spans(text, spans) if spans else None, spans, n_repeated
 
 
+def _in_original(text: str, spaced: str, places: np.ndarray) -> np.ndarray:
+    """Where these places of the `_spaced` form are in the text itself."""
+    originals = np.array([*(word.start() for word in _WORD.finditer(text)), len(text)])
+    words = np.append(0, np.flatnonzero(code_points(spaced) == ord(" ")) + 1)
+    shifts = (originals - words)[words.searchsorted(places, "right") - 1]
+    return np.where(places > 0, places + shifts, 0)
+
+
 def _whole_words(text: str, start: int, end: int) -> Span:
     """Move both ends inwards to the start of a word, if the script has one nearby."""
     opening = _WORD_START.search(text, start, start + _LONGEST_WORD)

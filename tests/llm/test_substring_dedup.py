@@ -1,12 +1,16 @@
 """Content-defined chunks and the removal of repeated passages."""
 
+import random
+from os.path import commonprefix
+from string import ascii_lowercase
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pulsegrid.llm import substring_dedup
 from pulsegrid.llm.substring_dedup import GEAR, GEAR_CHARS, GEAR_SHIFT, chunk_edges
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import by_id, documents, prose
 
 
 @settings(deadline=None)
@@ -28,6 +32,10 @@ def test_an_insertion_moves_only_nearby_cuts(at, inserted):
     assert 24 < np.diff(before).mean() < 40
 
 
+def shared_opening(text, other):
+    return sum(len(word) + 1 for word in commonprefix([text.split(), other.split()]))
+
+
 def test_later_copies_of_a_passage_go_and_nothing_else(spark):
     passages = [prose(1000 + number, 70, "de")[:284] for number in range(40)]
     notice = "All rights reserved by the made-up authors of this corpus."
@@ -44,7 +52,11 @@ def test_later_copies_of_a_passage_go_and_nothing_else(spark):
             assert (row.text, row.spans) == (original, [])
             continue
         ((start, end),) = row.spans
-        assert len(before) <= start < start + 110 < end <= len(before + passage) + 1
+        # A neighbouring word that an earlier copy shares by chance is part of the repeat.
+        earlier = parts[row.doc_id % 40 : row.doc_id : 40]
+        lead = max(shared_opening(before[::-1], other[::-1]) for other, _, _ in earlier)
+        tail = max(shared_opening(after, other) for _, _, other in earlier)
+        assert (start, end) == (len(before) - lead, len(before + passage) + 1 + tail)
         assert row.text == original[:start] + original[end:]
         assert original[start - 1] == original[end - 1] == " "
 
@@ -55,3 +67,50 @@ def test_a_whole_copy_is_emptied_and_a_repeat_within_a_text_is_cut(spark):
     assert [row.text for row in rows[:2]] == [texts[0], ""]
     assert 0 < rows[3].n_chars < 300
     assert rows[2].text.startswith(prose(1)) and rows[2].n_chars < len(prose(1)) + 100
+
+
+def short_words(seed, n_words, length):
+    chance = random.Random(seed)
+    return ["".join(chance.choices(ascii_lowercase, k=length)) for _ in range(n_words)]
+
+
+def test_51_short_words_go_to_their_exact_edges_and_50_stay(spark):
+    texts, expected = [], []
+    for seed in range(40):
+        words = short_words(seed, 50 + seed % 2, 1 + seed // 10)
+        first, later = f"A1 {' '.join(words)} A2", "B1 " + " \n".join(words) + " B2"
+        # The earliest copy of each chunk is in a fragment that is too short to count.
+        fragments = [" ".join(words[:45]), " ".join(words[-45:])]
+        texts += [*fragments, first, later]
+        expected += [*fragments, first, "B1 B2" if len(words) == 51 else later]
+    assert by_id(substring_dedup.dedupe_substrings(documents(spark, texts)), "text") == expected
+
+
+def test_a_passage_without_spaces_goes_to_its_exact_edges(spark):
+    # Random characters, made up for the test.
+    passage = "".join(map(chr, random.Random(0).choices(range(0x4E00, 0x9000), k=284)))
+    texts = [f"あ{passage}い", f"う{passage}え", f"お{passage[1:]}か"]
+    found = by_id(substring_dedup.dedupe_substrings(documents(spark, texts)), "text")
+    assert found == [texts[0], "うえ", texts[2]]
+
+
+def test_the_remaining_words_are_those_of_a_plain_search(spark):
+    chance = random.Random(0)
+    sources = [prose(seed, 150, "de").split() for seed in range(8)]
+    sources += [short_words(length, 150, length) for length in range(1, 6)]
+    sources += [short_words(period, period, 4) * (150 // period) for period in (1, 2, 3, 7, 11)]
+    texts, expected, seen = [], [], set()
+    for _ in range(100):
+        pieces = (source[chance.randrange(90) :] for source in chance.choices(sources, k=3))
+        words = [word for piece in pieces for word in piece[: chance.randrange(20, 80)]]
+        copied = set()
+        for start in range(len(words)):
+            for end in range(start + 1, min(start + 51, len(words)) + 1):
+                passage = " ".join(words[start:end]) + " "
+                if end - start == 51 or len(passage) >= 284:
+                    copied.update(range(start, end) if passage in seen else ())
+                    seen.add(passage)
+        texts.append(" ".join(words))
+        expected.append([word for number, word in enumerate(words) if number not in copied])
+    found = by_id(substring_dedup.dedupe_substrings(documents(spark, texts)), "text")
+    assert [text.split() for text in found] == expected
