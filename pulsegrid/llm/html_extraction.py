@@ -5,11 +5,15 @@ each page of the host, and tokens with the same vector form an equivalence class
 frequent, hold markup and keep their order come from the template; nested along the page's tree,
 they leave slots that the pages fill with their own text. The article is the slot that is usually
 fullest, less the template's fixed text and whatever the markup declares to be furniture.
+
+A host can have any number of layouts. Pages with the same skeleton of containers share one, and a
+class need only be frequent among them.
 """
 
 from collections import Counter
 from itertools import accumulate
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,32 +29,38 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
     """For each row of ``pages`` (``page_id``, ``url``, ``html``): its ``text`` and ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line breaks. See `deduce_templates` for the parameters. A page whose host has no
+    joined by line breaks. See `deduce_templates` for the parameters. A page whose layout has no
     template, or whose address is null, is judged by its own slots. Null or empty markup gives an
     empty text. Each row is extracted whole, whatever its id, and repeated rows all stay; of equally
     full slots the first wins. Other columns are ignored; no rows give no rows.
     """
     templates = stored(deduce_templates(pages, min_pages, min_share), "templates")
+    layout = each_row(lambda markup: (_layout(Page(markup)),), "layout long")
     extract = each_row(_main_text, "text string")
     return (
         pages.select("page_id", "url", _host(), _markup())
-        .join(templates, "host", "left")
+        .select("*", spread(layout("markup")))
+        .join(templates, ["host", "layout"], "left")
         .select("page_id", "url", spread(extract("markup", "tokens", "slot_chars")))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.3) -> DataFrame:
-    """Per ``host``, the ``tokens`` of its valid classes, and the mean ``slot_chars`` of each.
-
-    A class must occur in ``min_pages`` pages and in ``min_share`` of the host's, which also bounds
-    a template by the size of an average page. Vectors are compared by a hash that can be added up
-    in any order, so no task ever needs all pages of a host.
+    """Per ``host`` and ``layout``, the ``tokens`` of its valid classes and their ``slot_chars``.
+
+    A class must occur in ``min_pages`` pages of the host, and in ``min_share`` of the layout's or
+    of the host's, which also bounds a template by the size of an average page. Classes are formed
+    over the whole host, so a page that an optional part sets apart keeps its template. Slot sizes
+    are the layout's means, or the host's where the layout has under ``min_pages`` pages to go by.
+    Vectors are compared by a hash that can be added up in any order, so no task ever needs all
+    pages of a host.
     """
-    tokenised = pages.select(_host(), each_row(_tokens, _TOKENS)(_markup()).alias("tokens"))
+    tokenise = each_row(_tokens, f"layout long, tokens {_TOKENS}")
+    tokenised = pages.select(_host(), spread(tokenise(_markup())))
     tokenised = tokenised.where("host != ''").withColumn("page", F.monotonically_increasing_id())
     tokenised = stored(tokenised, "page-tokens")
-    occurrences = tokenised.select("host", "page", F.inline("tokens"))
+    occurrences = tokenised.select("host", "layout", "page", F.inline("tokens"))
 
     vectors = occurrences.groupBy("host", "token").agg(
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
@@ -59,12 +69,23 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     )
     recurring = vectors.where(F.col("support") >= min_pages)
     recurring = join_totals(recurring, tokenised.groupBy("host").count(), "host")
-    frequent = stored(recurring.where(F.col("support") >= min_share * F.col("count")), "frequent")
+    recurring = recurring.withColumn("host_wide", F.col("support") >= min_share * F.col("count"))
+    occurrences = occurrences.join(stored(recurring.drop("count"), "recurring"), ["host", "token"])
+
+    own_mean = F.when(F.count("*") >= min_pages, F.avg("slot_chars"))
+    in_layouts = occurrences.groupBy("host", "layout", "token", "vector", "host_wide").agg(
+        F.count("*").alias("support"), F.coalesce(own_mean, F.max("mean_chars")).alias("mean_chars")
+    )
+    layouts = stored(tokenised.groupBy("host", "layout").count(), "layouts")
+    frequent = (
+        stored(in_layouts, "layout-tokens")
+        .join(layouts, ["host", "layout"])
+        .where(F.col("host_wide") | (F.col("support") >= min_share * F.col("count")))
+    )
 
     order = F.xxhash64(F.sort_array(F.collect_list(F.struct("position", "token")))["token"])
     valid = (
-        occurrences.join(frequent, ["host", "token"])
-        .groupBy("host", "vector", "page")
+        occurrences.groupBy("host", "vector", "page")
         .agg(order.alias("order"), F.bool_or("is_markup").alias("has_markup"))
         .where("has_markup")
         .groupBy("host", "vector", "order")
@@ -75,10 +96,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     )
     return (
         frequent.join(valid, ["host", "vector"], "left_semi")
-        .groupBy("host")
+        .groupBy("host", "layout")
         .agg(F.sort_array(F.collect_list(F.struct("token", "mean_chars"))).alias("template"))
-        .select("host", "template.token", "template.mean_chars")
-        .toDF("host", "tokens", "slot_chars")
+        .select("host", "layout", "template.token", "template.mean_chars")
+        .toDF("host", "layout", "tokens", "slot_chars")
     )
 
 
@@ -91,8 +112,23 @@ def _markup() -> Column:
     return F.coalesce(F.col("html").cast("string"), F.lit("")).alias("markup")
 
 
-def _tokens(markup: str) -> list[tuple]:
-    """Each distinct token's count and first position, and the text of its fullest slot."""
+def _layout(page: Page) -> int:
+    """A hash of the roles of the page's containers, but for those set into a longer text."""
+    own_chars = _slot_chars(page.blocks)
+    chars = [0, *accumulate(len(block.text) for block in page.blocks)]
+    root, *elements = page.elements
+    outer = {root}
+    for element in elements:
+        size = chars[element.end_block] - chars[element.first_block]
+        is_inset = element.parent is not root and size < own_chars[element.parent.slot]
+        if element.parent in outer and not is_inset:
+            outer.add(element)
+    skeleton = sorted({element.token for element in outer if element.slot is element})
+    return xxhash.xxh3_64_intdigest(repr(skeleton).encode()) >> 1
+
+
+def _tokens(markup: str) -> tuple[int, list[tuple]]:
+    """The layout, and each distinct token's count, first position and fullest slot's text."""
     page = Page(markup)
     content = [block for block in page.blocks if not block.element.furniture]
     fullest: Counter[int] = Counter()
@@ -106,7 +142,8 @@ def _tokens(markup: str) -> list[tuple]:
     ]
     counts = Counter(token for _, token, _ in placed)
     firsts = {token: (position, is_markup) for position, token, is_markup in reversed(placed)}
-    return [(token, counts[token], *first, fullest[token]) for token, first in firsts.items()]
+    tokens = [(token, counts[token], *first, fullest[token]) for token, first in firsts.items()]
+    return _layout(page), tokens
 
 
 def _slot_chars(blocks: list[Block]) -> Counter[Element]:
@@ -150,7 +187,7 @@ def _nested(page: Page, classes: dict[int, float]) -> dict[int, float]:
 
 
 def _main_slot(content: list[Block], template: dict[int, float]) -> Element:
-    """The slot with the most text of its own, in this page and on the host's average page.
+    """The slot with the most text of its own, in this page and on the layout's average page.
 
     If the markup names articles, it is in one of those, and rather in one that has a headline.
     """

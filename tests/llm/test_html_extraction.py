@@ -43,6 +43,25 @@ def test_the_template_tells_articles_from_boilerplate_even_when_they_are_short(s
     assert not set(texts_of(pages_of(spark, markups))) & set(expected)
 
 
+def test_every_layout_of_a_large_host_has_its_template(spark):
+    layouts = "a" * 60 + "b" * 10 + "c" * 10 + "d" * 10 + "e" * 4
+    articles = [[prose(n, 5), prose(n + 1000, 60), prose(n + 2000, 70)] for n in range(94)]
+    markups = [
+        f"<div id=app><div class=page><div class={layout}>{anonymous_page(n, articles[n])}"
+        for n, layout in enumerate(layouts)
+    ]
+    expected = ["\n".join(blocks) for blocks in articles]
+    assert texts_of(pages_of(spark, markups, "news.example.com")) == expected
+
+
+def test_copies_of_an_article_with_a_table_are_no_layout(spark):
+    articles = [[prose(n, 5), prose(n + 1000, 130)] for n in range(20)]
+    articles += [["Results", f"{prose(3000, 130)}<table><tr><td>One to nil</table>"]] * 4
+    markups = [anonymous_page(number, blocks) for number, blocks in enumerate(articles)]
+    found = texts_of(pages_of(spark, markups, "news.example.com"))
+    assert found[20:] == [f"Results\n{prose(3000, 130)}\nOne to nil"] * 4
+
+
 def test_copies_of_one_article_are_no_template(spark):
     markups = [f"<nav>Menu</nav><div><p>{prose(0)}<p>Version {n // 3}</div>" for n in range(6)]
     found = texts_of(pages_of(spark, markups, "mirror.example.com"))
