@@ -3,7 +3,7 @@
 Bytes are first spelled in a prefix code of four-bit digits, in which frequent bytes take one digit.
 That is lossless, and nearly halves the bits to predict.
 
-Every bit is predicted once per context order, from hashed counts of what followed that context in
+Every bit is predicted once per context order, from counts of what followed that context in
 the training texts. A gated mixer combines the predictions, and a table indexed by its output
 refines them. Mixer and table learn online while a text is read, always after predicting. They
 start afresh for each text, so a score depends on no other row and on no partitioning.
@@ -34,12 +34,19 @@ _HISTORY = max(ORDERS)
 _WIDTH = 5
 _NO_DIGIT = 16
 _MARKS = (1 << _WIDTH * np.array(ORDERS, np.uint32))[:, None]
+# A history is a number in this base, which leaves room for padding.
+_BASE = _NO_DIGIT + 1
+# One counter for each digit after each possible history, so no two contexts ever share one.
+N_EXACT_COUNTERS = _BASE**_HISTORY * _NO_DIGIT
 
 # By [bit, digit]: the bit's value, the same as a sign, and a number for the bits before it.
 _BITS = np.arange(_NO_DIGIT + 1) >> np.arange(3, -1, -1)[:, None] & 1
 _SIGNS = np.where(np.arange(_NO_DIGIT + 1) < _NO_DIGIT, 2 * _BITS - 1, 0).astype(np.float32)
 _NODES = (np.arange(_NO_DIGIT + 1) | _NO_DIGIT) >> np.arange(4, 0, -1)[:, None]
 
+# The first slot of each context by [history, order], and each slot's log odds of a one.
+ExactTable = tuple[np.ndarray, np.ndarray]
+
 
 def prefix_code(byte_counts: np.ndarray) -> np.ndarray:
     """Each byte's digits, padded: one for the 14 most frequent, two for the next 16, else three."""
@@ -82,7 +89,46 @@ def predictor_table(counters: np.ndarray) -> np.ndarray:
     return np.log(ones / zeros).clip(-_MAX_LOGIT, _MAX_LOGIT)
 
 
-def code_lengths(texts: Sequence[bytes], table: np.ndarray) -> np.ndarray:
+def count_digits(texts: Sequence[bytes], counters: np.ndarray) -> None:
+    """Count every digit of these spelled texts after its history. Bit counts are sums of these."""
+    digits = _joined(texts, gap=_HISTORY)
+    for start in range(0, len(digits) - _HISTORY, _DIGITS_AT_ONCE):
+        histories, following = _histories(digits[start : start + _DIGITS_AT_ONCE + _HISTORY])
+        grams = (histories * _NO_DIGIT + following)[following != _NO_DIGIT]
+        distinct, counts = np.unique(grams, return_counts=True)
+        counters[distinct] += counts
+
+
+def context_counts(counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers by [history, order], and a row of digit counts for each context that was seen.
+
+    Row 0 is empty, and stands for all other contexts.
+    """
+    rows = np.empty((_BASE**_HISTORY, len(ORDERS)), np.int32)
+    counts = [np.zeros((1, _NO_DIGIT), np.int64)]
+    for column, order in enumerate(ORDERS):
+        by_history = counters.reshape(-1, _BASE**order, _NO_DIGIT)
+        by_context = by_history[0] if order == _HISTORY else by_history.sum(axis=0)
+        seen = by_context.any(axis=1)
+        numbers = seen * (sum(map(len, counts)) + seen.cumsum() - 1)
+        rows[:, column] = np.tile(numbers, len(by_history))
+        counts.append(by_context[seen])
+    return rows, np.concatenate(counts, dtype=np.float32)
+
+
+def exact_table(counters: np.ndarray) -> ExactTable:
+    """Slots of its own for each context that was seen. The log odds are 0 where nothing was."""
+    rows, counts = context_counts(counters)
+    # By [value, digit, node]: whether the digit goes on from that node with that bit.
+    paths, digits = np.zeros((2, _NO_DIGIT, _NO_DIGIT), np.float32), np.arange(_NO_DIGIT)
+    paths[_BITS[:, digits], digits, _NODES[:, digits]] = 1
+    odds = counts @ paths[1] + _PRIOR_COUNT
+    odds /= counts @ paths[0] + _PRIOR_COUNT
+    log_odds = np.log(odds, out=odds).clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds)
+    return rows * _NO_DIGIT, log_odds.ravel()
+
+
+def code_lengths(texts: Sequence[bytes], table: ExactTable | np.ndarray) -> np.ndarray:
     """The bits that each spelled text costs. Texts of like length are read side by side."""
     lengths = np.array([len(text) for text in texts], np.int64)
     longest_first, bits = np.argsort(-lengths), np.zeros(len(texts))
@@ -94,8 +140,7 @@ def code_lengths(texts: Sequence[bytes], table: np.ndarray) -> np.ndarray:
         starts = (own_lengths + gap).cumsum() - own_lengths - _HISTORY
         for offset in range(0, own_lengths[0], STEP_DIGITS):
             n_active = np.count_nonzero(own_lengths > offset)
-            following, slots = _slots(_grams(windows[starts[:n_active] + offset]), len(table))
-            inputs = table.take(slots, mode="wrap")
+            following, inputs = _predictions(windows[starts[:n_active] + offset], table)
             signs = _SIGNS.take(following, axis=1).swapaxes(0, 1)
             bits[lanes[:n_active]] += mixer.code(
                 inputs.reshape(n_active, len(ORDERS), -1), signs.reshape(n_active, -1)
@@ -108,6 +153,27 @@ def _joined(texts: Sequence[bytes], gap: int) -> np.ndarray:
     return np.frombuffer(bytes([_NO_DIGIT] * gap).join([b"", *texts, b""]), np.uint8)
 
 
+def _predictions(digits: np.ndarray, table: ExactTable | np.ndarray) -> tuple[np.ndarray, ...]:
+    """The digits that have a full history, and their log odds by [lane, order, bit, place]."""
+    if isinstance(table, np.ndarray):
+        following, slots = _slots(_grams(digits), len(table))
+        return following, table.take(slots, mode="wrap")
+    first_slots, log_odds = table
+    histories, following = _histories(digits)
+    firsts = first_slots.take(histories, axis=0).swapaxes(1, 2).astype(np.int64, order="C")
+    slots = firsts[:, :, None] + _NODES.take(following, axis=1).swapaxes(0, 1)[:, None]
+    return following, log_odds.take(slots, mode="wrap")
+
+
+def _histories(digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Along the last axis, each full history and the digit that follows it."""
+    histories = digits[..., :-_HISTORY].astype(np.uint32)
+    for shift in range(1, _HISTORY):
+        histories *= _BASE
+        histories += digits[..., shift : shift + histories.shape[-1]]
+    return histories, digits[..., _HISTORY:]
+
+
 def _grams(digits: np.ndarray) -> np.ndarray:
     """The gram of each digit along the last axis that has a full history."""
     grams = digits[..., :-_HISTORY].astype(np.uint32)

@@ -1,7 +1,7 @@
 """Scoring documents by a context-mixing language model, with a unigram model as a baseline."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -24,18 +24,19 @@ _SCORED = (
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, table_bits: int = 22, common_tokens: int = 500_000
+    docs: DataFrame, held_out: Column, table_bits: int | None = None, common_tokens: int = 500_000
 ) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and score every row.
 
     A text's tokens are its words with A-Z in lower case, and one end. ``score`` is the log10
-    probability of their bytes under `pulsegrid.llm.context_mixing`, with ``2 ** table_bits``
-    hashed slots, and ``bits_per_byte`` is the same per byte. ``base_score`` is their log10
+    probability of their bytes under `pulsegrid.llm.context_mixing`, with exact counts for
+    each context, and ``bits_per_byte`` is the same per byte. ``base_score`` is their log10
     probability under a unigram model with add-one smoothing. Also returned are ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (seen in training) and ``train_tokens``.
 
     The counts of the most frequent tokens, at most ``common_tokens``, are broadcast. All others are
-    joined, so the vocabulary has no limit and no frequent word becomes a hot key.
+    joined, so the vocabulary has no limit and no frequent word becomes a hot key. To save memory,
+    ``table_bits`` hashes the contexts into ``2 ** table_bits`` slots, which they may then share.
 
     A null text is empty and has only the end. A null ``held_out`` is false. Each row is scored
     whole and on its own, whatever its id, and repeated rows all count in training. Without training
@@ -59,9 +60,7 @@ def score_documents(
     common = vocabulary.where(level.isin([row[0] for row in levels])).toArrow()
 
     code = context_mixing.prefix_code(_byte_counts(common))
-    count = partial(_count_bits, code=code)
-    counters = sum_counters(training, count, context_mixing.n_counters(table_bits))
-    table = share(context_mixing.predictor_table(counters))
+    table = share(_predictors(training, code, table_bits))
 
     score = partial(_score, common=share(common), code=code, table=table)
     scored = rows.mapInArrow(score, _SCORED).withColumn("row", F.monotonically_increasing_id())
@@ -90,6 +89,19 @@ def score_documents(
     )
 
 
+def _predictors(
+    training: DataFrame, code: np.ndarray, table_bits: int | None
+) -> context_mixing.ExactTable | np.ndarray:
+    def counted(add: Callable, size: int) -> np.ndarray:
+        return sum_counters(training, partial(_count_contexts, code=code, add=add), size)
+
+    if table_bits is None:
+        counters = counted(context_mixing.count_digits, context_mixing.N_EXACT_COUNTERS)
+        return context_mixing.exact_table(counters)
+    counters = counted(context_mixing.count_bits, context_mixing.n_counters(table_bits))
+    return context_mixing.predictor_table(counters)
+
+
 def _tokenised(texts: pa.Array) -> Iterator[pa.ListArray]:
     """The tokens of the texts, a few megabytes at a time. The end is the empty token."""
     blocks = pc.binary_length(texts).to_numpy().cumsum() // _BYTES_AT_ONCE
@@ -118,9 +130,11 @@ def _byte_counts(token_counts: pa.Table) -> np.ndarray:
     return np.bincount(joined, weights, 256)
 
 
-def _count_bits(batch: pa.RecordBatch, counters: np.ndarray, code: np.ndarray) -> None:
+def _count_contexts(
+    batch: pa.RecordBatch, counters: np.ndarray, code: np.ndarray, add: Callable
+) -> None:
     for tokens in _tokenised(batch["text"]):
-        context_mixing.count_bits(_spelled(tokens, code), counters)
+        add(_spelled(tokens, code), counters)
 
 
 def _score(

@@ -1,6 +1,7 @@
 """The context-mixing model is a proper distribution that learns, in training and online."""
 
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -68,3 +69,31 @@ def test_the_baseline_does_not_depend_on_how_many_counts_are_broadcast(spark):
         for bound in (100, 1_000_000)
     )
     assert_same(*(table.drop("score", "bits_per_byte") for table in (few, all_tokens)))
+
+
+def test_exact_predictions_are_those_of_plain_counts():
+    # Random digits, made up for the test.
+    text = bytes(random.Random(0).choices([0, 5, 14, 15], k=20_000))
+    counters = np.zeros(context_mixing.N_EXACT_COUNTERS, np.int64)
+    context_mixing.count_digits([text], counters)
+    table, digits = context_mixing.exact_table(counters), np.frombuffer(text[:40], np.uint8)
+    _, (predicted,) = context_mixing._predictions(digits[None], table)
+    for (rank, bit, place), log_odds in np.ndenumerate(predicted):
+        at = place + max(context_mixing.ORDERS)
+        context = re.escape(text[at - context_mixing.ORDERS[rank] : at])
+        followers = b"".join(re.findall(b"(?s)(?<=%b)." % context, text))
+        bits = [d >> 3 - bit & 1 for d in followers if d >> 4 - bit == text[at] >> 4 - bit]
+        odds = (bits.count(1) + 0.4) / (bits.count(0) + 0.4)
+        assert log_odds == pytest.approx(np.log(odds), abs=1e-5)
+
+
+def test_more_contexts_in_another_script_leave_a_score_unchanged(spark):
+    # Random letters, made up for the test. The two sets share no digit, and so no context.
+    chance = random.Random(0)
+    own = "".join(chance.choices("abcdef", k=100_000))
+    other = chance.choices("ghijklmn", k=200_000)
+    scores = []
+    for letters in (sorted(other), other):
+        docs = documents(spark, [own, f"ggggg{''.join(letters)}ggggg"])
+        scores.append(by_id(score_documents(docs, F.lit(False)), "score")[0])
+    assert scores[0] == scores[1]
