@@ -1,14 +1,14 @@
 """Secret scanning that links the parts of a credential: identifier, secret and endpoint.
 
 Some patterns are telling on their own. Others, such as a user name, a host or a random-looking
-string, are mostly harmless; they are reported only next to a part that completes them.
+string, are mostly harmless; they are reported only if a part of their scope completes them.
 """
 
 import re
 from bisect import bisect_right
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.documents import each_row, stored, text_or_empty
@@ -86,12 +86,12 @@ _SCOPE_END = r"\n[ \t\r]*(?=\n|\[[^\]\n]+\]|---)"
 _PARTS = "array<struct<start: int, rank: int, end: int, scope: int>>"
 
 
-def scan_secrets(docs: DataFrame, reach: int = 200, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
+def scan_secrets(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     """For each row: ``doc_id`` and its ``findings``, by start and then in the order of ``kinds``.
 
     A finding has ``kind``, ``role``, ``start`` and ``end`` in code points (end excluded), ``weak``
-    and ``linked``. A secret links with an identifier or endpoint of the same scope that is at most
-    ``reach`` characters away. Weak parts are reported only if linked.
+    and ``linked``. A secret links with an identifier or endpoint of the same scope, however far
+    apart they are. Weak parts are reported only if linked.
 
     Each row is scanned whole and on its own, so null ids and repeated rows stay as they are, and
     never complete each other. Null and empty texts have no findings. Other columns are ignored;
@@ -111,7 +111,7 @@ def scan_secrets(docs: DataFrame, reach: int = 200, kinds: tuple[Kind, ...] = KI
     finding = F.struct("start", "rank", "end", "kind", "role", "weak", "linked")
     in_order = F.sort_array(F.collect_list(finding))
     reported = (
-        _mark_linked(parts, reach)
+        _mark_linked(parts)
         .where("linked OR NOT weak")
         .groupBy("row")
         .agg(F.transform(in_order, lambda found: found.dropFields("rank")).alias("findings"))
@@ -121,21 +121,11 @@ def scan_secrets(docs: DataFrame, reach: int = 200, kinds: tuple[Kind, ...] = KI
     )
 
 
-def _mark_linked(parts: DataFrame, reach: int) -> DataFrame:
-    """An interval join over short stretches of text, so a part only ever meets its neighbours."""
-
-    def by_stretch(margin: int) -> DataFrame:
-        first = F.floor((F.col("start") - margin) / (reach + 1))
-        last = F.floor((F.col("end") + margin) / (reach + 1))
-        return parts.withColumn("stretch", F.explode(F.sequence(first, last)))
-
-    others = by_stretch(0).select(
-        "row", "scope", "stretch", F.struct("start", "end", "role").alias("other")
-    )
-    gap = F.greatest("start", "other.start") - F.least("end", "other.end")
-    completes = ((F.col("role") == SECRET) != (F.col("other.role") == SECRET)) & (gap <= reach)
-    neighbours = by_stretch(reach).join(others, ["row", "scope", "stretch"])
-    return neighbours.groupBy(*parts.columns).agg(F.bool_or(completes).alias("linked"))
+def _mark_linked(parts: DataFrame) -> DataFrame:
+    """All parts of a scope are linked if it holds a secret and a part of another role."""
+    scope, is_secret = Window.partitionBy("row", "scope"), F.col("role") == SECRET
+    linked = F.bool_or(is_secret).over(scope) & F.bool_or(~is_secret).over(scope)
+    return parts.withColumn("linked", linked)
 
 
 def _find_parts(text: str, kinds: tuple[Kind, ...]) -> list[tuple[int, int, int, int]]:

@@ -43,12 +43,12 @@ def test_telling_patterns_equal_a_plain_search(spark, tmp_path):
     assert all(any(row[f"n_{kind}"] for row in rows) for kind in PLAIN_PATTERNS)
 
 
-def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(spark):
+def test_weak_parts_need_a_complementary_part_in_their_scope(spark):
     cases = {
         RANDOM_KEY: [],
         f"{ACCESS_ID}\n{RANDOM_KEY}": ["access", "random"],
         f"{ACCESS_ID}{' ' * 200}{RANDOM_KEY}": ["access", "random"],
-        f"{RANDOM_KEY}{' ' * 201}{ACCESS_ID}": ["access"],
+        f"{RANDOM_KEY}{' ' * 201}{ACCESS_ID}": ["random", "access"],
         f"{ACCESS_ID}\n\n{RANDOM_KEY}": ["access"],
         "[a]\nuser=kim\n[b]\npwd=made-up": [],
         "user=kim host=db.example.com": [],
@@ -59,3 +59,11 @@ def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(spark):
         "10.0.0.1:5432 password=made-up": ["socket", "assign"],
     }
     assert by_id(scan_secrets(documents(spark, cases)), "findings.kind") == list(cases.values())
+
+
+def test_parts_link_across_a_long_section_but_not_beyond_it(spark):
+    # A configuration file made up for the test.
+    settings = "retries = 3\n" * 500
+    texts = [f"[a]\nuser=kim\n{settings}pwd=made-up\n[b]\npin=0000", "pwd=made-up"]
+    found = by_id(scan_secrets(documents(spark, texts)), "findings.kind")
+    assert found == [["account", "passphrase"], []]
