@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm import quality_rules
+from pulsegrid.llm.collocations import mine_collocations
 from pulsegrid.llm.credentials import scan_secrets
 from pulsegrid.llm.decontamination import decontaminate
 from pulsegrid.llm.html_extraction import extract_main_text
@@ -19,6 +20,8 @@ from pulsegrid.llm.mixing import mix_to_targets
 from pulsegrid.llm.resampling import importance_resample
 from pulsegrid.llm.simhash import near_duplicate_groups
 from pulsegrid.llm.substring_dedup import dedupe_substrings
+from pulsegrid.llm.suffix_dedup import remove_repeated_strings
+from pulsegrid.llm.target_resampling import resample_to_target
 from pulsegrid.sources.tables import read_table
 
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -141,5 +144,29 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampled.select("doc_id", "log_weight", "sample_key", "kept")
 
 
+def repeated_string_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to strings of 200 bytes that occur twice, and a digest of the rest."""
+    return remove_repeated_strings(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards the benchmark, and its rank if it is drawn."""
+    target = read_table(spark, data_dir, "benchmark")
+    drawn = resample_to_target(_documents(spark, data_dir), target)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most cohesive frequent phrases of each language."""
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
+    return mine_collocations(_documents(spark, data_dir)).withColumnsRenamed(short_names)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")

@@ -15,6 +15,8 @@ from pulsegrid.llm.queries import domain_labels, target_labels
 from pulsegrid.llm.resampling import importance_resample
 from pulsegrid.llm.simhash import near_duplicate_groups
 from pulsegrid.llm.substring_dedup import dedupe_substrings
+from pulsegrid.llm.suffix_dedup import remove_repeated_strings
+from pulsegrid.llm.target_resampling import resample_to_target
 from pulsegrid.sources.tables import read_table, write_table, write_tables
 from tests.compare import run_ahead
 from tests.llm.corpus import SCHEMA, prose
@@ -35,6 +37,7 @@ ROWS = [
 CLASHING = (
     "doc_rank text_hash input_0 input_1 row copy count fingerprint KEPT rate domain is_target line"
     " spans n_words n_lines n_tokens staying starts bucket word host tokens item_ids a.b x`y"
+    " data lone unique anchor copies start n_bytes weight score rank"
 ).split()
 
 
@@ -76,6 +79,14 @@ OPERATORS = {
         lambda docs, table: importance_resample(docs, target_labels(table("labels"))),
         {"log_weight": 0, "kept": True},
     ),
+    "strings": (
+        lambda docs, _: remove_repeated_strings(docs),
+        {"n_bytes": 0, "n_removed": 0, "spans": [], "kept_bytes": b""},
+    ),
+    "target": (
+        lambda docs, table: resample_to_target(docs, table("benchmark")),
+        {"n_features": 0, "weight": 0, "rank": None},
+    ),
 }
 STAGES = dict(corpus_pipeline.STAGES)
 
