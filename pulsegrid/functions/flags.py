@@ -44,6 +44,15 @@ def runs(letters: str) -> Column:
     return F.expr(_runs(letters))
 
 
+def placed_runs(pieces: str) -> Column:
+    """The runs of pieces whose ``letters`` begin at a ``minute``: ``letter``, ``start``, ``end``."""
+    none = "CAST(array() AS array<struct<letter: string, start: bigint, `end`: bigint>>)"
+    start = "coalesce(try_element_at(found, -1).end, piece.minute)"
+    run = f"(left(run, 1) AS letter, {start} AS start, {start} + length(run) AS `end`)"
+    of_piece = f"aggregate({_runs('piece.letters')}, {none}, (found, run) -> found || array({run}))"
+    return F.expr(f"flatten(transform({pieces}, piece -> {of_piece}))")
+
+
 def bridge_gaps(flags: str, max_gap: int) -> Column:
     """Also set gaps of up to ``max_gap`` that have a set flag on both sides."""
     if max_gap < 1:

@@ -75,15 +75,20 @@ def iana_zone(name: str) -> Column:
     return F.expr(f"if({name} IN ({', '.join(map(literal, iana_zones()))}), {name}, NULL)")
 
 
+def zone_offset_ms(ms: str, zone: str) -> str:
+    """SQL for how far the wall clock in an IANA zone is ahead of UTC at a time; 0 for a null zone."""
+    # Java has dropped the name ROC, which IANA keeps as a link.
+    java_zone = f"if({zone} = 'ROC', 'Asia/Taipei', {zone})"
+    shifted = f"unix_millis(from_utc_timestamp(timestamp_millis({ms}), {java_zone}))"
+    return f"coalesce({shifted} - ({ms}), 0)"
+
+
 def wall_clock_ms(ms: str, zone: str) -> Column:
     """The time shifted so that its UTC date and hour are those on the wall in an IANA zone.
 
     A null zone means UTC.
     """
-    # Java has dropped the name ROC, which IANA keeps as a link.
-    java_zone = f"if({zone} = 'ROC', 'Asia/Taipei', {zone})"
-    shifted = f"unix_millis(from_utc_timestamp(timestamp_millis({ms}), {java_zone}))"
-    return F.expr(f"coalesce({shifted}, {ms})")
+    return F.expr(f"{ms} + {zone_offset_ms(ms, zone)}")
 
 
 def wall_clock(ms: str) -> Column:

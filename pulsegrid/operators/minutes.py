@@ -7,6 +7,9 @@ The grid is worked on as *nights*: one row per participant and monitoring date,
 size of a row and spreads a long record over the cluster. A night holds its observed minutes as the
 array ``observed``, their ``places`` among all its minutes, and ``wear`` as a string of flags. Empty
 minutes exist only once a night is unpacked, so they are not shuffled.
+
+On the local clock, ``observed`` also lists each empty minute at which the zone or the run of true
+time may change. Every other minute follows on from the listed one before it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -31,6 +34,7 @@ from pulsegrid.functions.time import (
     minute_start,
     wall_clock,
     wall_clock_ms,
+    zone_offset_ms,
 )
 from pulsegrid.operators.clean import Clock, add_utc_date, add_valid_zone, is_local, timed
 from pulsegrid.operators.combine import stack
@@ -74,11 +78,18 @@ class GridRule:
         """The monitoring date of a clock time."""
         return date_of(f"{clock_ms} + {self.evening_minutes * MINUTE_MS}")
 
+    @property
+    def night_ms(self) -> int:
+        """How long after the start of a monitoring date sleep is scored."""
+        return self.evening_minutes * MINUTE_MS + self.night_end_hour * HOUR_MS
+
+    def elapsed_ms(self, clock_ms: str) -> Column:
+        """How far into its monitoring date a clock time is."""
+        return F.expr(f"pmod({clock_ms} + {self.evening_minutes * MINUTE_MS}, {DAY_MS})")
+
     def in_night(self, clock_ms: str) -> Column:
         """Whether a clock time lies in the hours in which sleep is scored."""
-        since_start = f"pmod({clock_ms} + {self.evening_minutes * MINUTE_MS}, {DAY_MS})"
-        length_ms = self.evening_minutes * MINUTE_MS + self.night_end_hour * HOUR_MS
-        return F.expr(f"{since_start} < {length_ms}")
+        return self.elapsed_ms(clock_ms) < self.night_ms
 
 
 GRID_RULE = GridRule()
@@ -183,8 +194,8 @@ def _record_nights(blocks: DataFrame, rule: GridRule, reach: int | None) -> Data
     )
 
 
-def night_stretches(nights: DataFrame, letters: str) -> DataFrame:
-    """The unbroken stretches of time in each night. Only travel makes more than one.
+def add_stretches(nights: DataFrame, letters: str) -> DataFrame:
+    """Add ``stretches``: the unbroken spans of time in each night. Only travel makes several.
 
     Each has its first ``minute``, that minute's ``place`` in the night, and its part of the named
     string as ``letters``.
@@ -193,16 +204,17 @@ def night_stretches(nights: DataFrame, letters: str) -> DataFrame:
     jumped = f"{lag('slot')} != coalesce({lag('slot - 1')}, first_minute)"
     start = "(place AS place, observed[slot].minute AS minute)"
     jumps = f"array_compact(transform(places, (place, slot) -> if({jumped}, {start}, NULL)))"
-    end = f"coalesce(get(starts, number + 1).place, length({letters}))"
-    return (
-        derive(nights, starts=f"array((0 AS place, first_minute AS minute)) || {jumps}")
-        .selectExpr("*", "posexplode(starts) AS (number, start)")
-        .selectExpr(
-            *NIGHT_KEY,
-            "start.*",
-            f"substr({letters}, start.place + 1, {end} - start.place) AS letters",
-        )
-    )
+    end = f"coalesce(get(stretches, number + 1).place, length({letters}))"
+    part = f"substr({letters}, start.place + 1, {end} - start.place)"
+    stretch = f"(start.place AS place, start.minute AS minute, {part} AS letters)"
+    started = derive(nights, stretches=f"array((0 AS place, first_minute AS minute)) || {jumps}")
+    return derive(started, stretches=f"transform(stretches, (start, number) -> {stretch})")
+
+
+def night_stretches(nights: DataFrame, letters: str) -> DataFrame:
+    """One row for each of the stretches of `add_stretches`."""
+    # The outer form keeps the optimizer from computing the array again in a filter on its size.
+    return add_stretches(nights, letters).select(*NIGHT_KEY, F.inline_outer("stretches"))
 
 
 def unpack_nights(
@@ -219,28 +231,33 @@ def unpack_nights(
     arrays = arrays or {}
     packed = nights.withColumns({**arrays, **{name: F.expr(f"binary({name})") for name in flags}})
     if observed_only:
-        rows = packed.selectExpr("*", "posexplode(places) AS (slot, place)")
+        rows = packed.selectExpr("*", "posexplode(places) AS (latest, place)")
     else:
-        # For each place, the index of its minute in ``observed``, or -1.
-        n_empty = "place - coalesce(get(places, slot - 1) + 1, 0)"
-        slots = f"transform(places, (place, slot) -> array_repeat(-1, {n_empty}) || array(slot))"
+        # For each place, the index of the latest minute in ``observed`` up to there, or -1.
+        before_any = "array_repeat(-1, coalesce(get(places, 0), length(wear)))"
+        n_places = "coalesce(get(places, slot + 1), length(wear)) - place"
+        slots = f"flatten(transform(places, (place, slot) -> array_repeat(slot, {n_places})))"
         rows = (
-            packed.selectExpr("*", f"flatten({slots}) AS slots")
+            packed.selectExpr("*", f"{before_any} || {slots} AS slots")
             .selectExpr("*", "explode(sequence(0, length(wear) - 1)) AS place")
-            .selectExpr("*", "get(slots, place) AS slot")
+            .selectExpr("*", "get(slots, place) AS latest")
         )
-    signals = nights.schema["observed"].dataType.elementType.names
-    minute = "coalesce(get(observed, slot).minute, first_minute + place)"
+    rows = rows.selectExpr("*", "if(get(places, latest) = place, latest, -1) AS slot")
+    signals = {
+        name: F.expr(f"get(observed, {'latest' if name == 'zone' else 'slot'}).{name}")
+        for name in nights.schema["observed"].dataType.elementType.names
+    }
+    minute = "coalesce(get(observed, latest).minute - get(places, latest), first_minute) + place"
     return rows.withColumns(
         {
-            **{name: F.expr(f"get(observed, slot).{name}") for name in signals},
+            **signals,
             **{name: is_set(name, "place") for name in flags},
             **{name: F.expr(f"{name}[place]") for name in arrays},
             "minute": F.expr(minute),
             "minute_ts": minute_start(minute),
             "wear_raw": F.expr("get(observed, slot).wear_raw IS TRUE"),
         }
-    ).drop("first_minute", "observed", "places", "place", "slots", "slot")
+    ).drop("first_minute", "observed", "places", "place", "slots", "slot", "latest")
 
 
 def minute_signals(minutes: DataFrame, rule: GridRule = GRID_RULE) -> DataFrame:
@@ -265,40 +282,88 @@ def add_wall_clock(minutes: DataFrame, rule: GridRule = GRID_RULE) -> DataFrame:
 def _repack_by_wall_clock(nights: DataFrame, rule: GridRule) -> DataFrame:
     """UTC nights with zones, as nights that follow the participant's wall clock.
 
-    Each minute takes the latest valid zone. Travel can leave a local date and return to it, so such
-    a night lists all its minutes as observed, and they count as adjacent.
+    The packed nights are cut into pieces with one zone, one offset from UTC and one local date:
+    usually two per night. Travel can leave a date and return to it; its pieces count as adjacent.
     """
-    zoned = _add_zones(materialize(nights, "nights"))
-    signals = unpack_nights(zoned, arrays={"zone": F.col("zone_in_force")})
-    values = ", ".join(nights.schema["observed"].dataType.elementType.names)
-    observed = "sort_array(collect_list(observed))"
+    offset = zone_offset_ms(f"{{0}} * {MINUTE_MS}", "zone").format
+    last = "(first_minute + length(wear) - 1)"
+    is_changed = f"{offset('minute')} != {offset('first_minute')}"
+    clock_change = f"array_min(filter(sequence(first_minute, {last}), minute -> {is_changed}))"
+    is_steady = f"{offset('first_minute')} = {offset(last)}"
+    stays = _zone_stays(materialize(nights, "nights"))
+    steady = _cut(stays, F.expr(f"if({is_steady}, {last} + 1, {clock_change})"))
+
+    wall = f"first_minute * {MINUTE_MS} + {offset('first_minute')}"
+
+    def first_minute_after(elapsed_ms: int) -> Column:
+        return F.col("first_minute") + F.ceil((elapsed_ms - rule.elapsed_ms(wall)) / MINUTE_MS)
+
+    minute = "coalesce(seen.minute, first_minute)"
+    fields = {name: f"seen.{name}" for name in nights.schema["observed"].dataType.elementType.names}
+    fields |= {"minute": minute, "zone": "zone", "in_night": f"{minute} < night_end"}
+    entry = ", ".join(f"{value} AS {name}" for name, value in fields.items())
+    listed = "if(get(observed, 0).minute <=> first_minute, observed, array(NULL) || observed)"
+    pieces = (
+        _cut(steady, first_minute_after(DAY_MS))
+        # As a generated column, the end is computed once per piece rather than once per minute.
+        .select("*", F.explode(F.array(first_minute_after(rule.night_ms))).alias("night_end"))
+        .withColumn("monitoring_date", rule.monitoring_date(wall))
+        .transform(derive, observed=f"transform({listed}, seen -> struct({entry}))")
+    )
+    shift = "piece.first_minute - length(array_join(slice(pieces.wear, 1, i), ''))"
+    places = "(piece, shift) -> transform(piece.observed.minute, minute -> int(minute - shift))"
     return (
-        signals.withColumn("wall", wall_clock_ms(MINUTE_START_MS, "zone"))
-        .withColumns(
-            {"monitoring_date": rule.monitoring_date("wall"), "in_night": rule.in_night("wall")}
-        )
-        .selectExpr(*NIGHT_KEY, f"struct({values}, wear) AS observed")
+        pieces.selectExpr(*NIGHT_KEY, "struct(first_minute, wear, observed) AS piece")
         .repartition(shuffle_partitions(nights.sparkSession), *NIGHT_KEY)
         .groupBy(*NIGHT_KEY)
-        .agg(*named(first_minute="min(observed.minute)", observed=observed))
-        .transform(
-            derive,
-            places="sequence(0, size(observed) - 1)",
-            wear="array_join(transform(observed.wear, worn -> if(worn, '1', '0')), '')",
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        .selectExpr(
+            *NIGHT_KEY,
+            "pieces[0].first_minute AS first_minute",
+            "flatten(pieces.observed) AS observed",
+            f"flatten(zip_with(pieces, transform(pieces, (piece, i) -> {shift}), {places})) places",
+            "array_join(pieces.wear, '') AS wear",
         )
     )
 
 
-def _add_zones(nights: DataFrame) -> DataFrame:
-    """Add ``zone_in_force``: for each minute of a night, the latest zone seen until then."""
+def _zone_stays(nights: DataFrame) -> DataFrame:
+    """The UTC nights in pieces with one ``zone``: for each minute, the latest seen until then."""
     closing = F.expr("try_element_at(array_compact(observed.zone), -1)")
     order = Window.partitionBy(PARTICIPANT).orderBy("monitoring_date")
     inherited = nights.select(*NIGHT_KEY, closing.alias("zone")).select(
         *NIGHT_KEY, previous_present("zone", order).alias("inherited")
     )
-    seen = "zip_with(places, observed.zone, (p, z) -> nvl2(z, (p AS place, z AS zone), NULL))"
-    marks = f"array((0 AS place, inherited AS zone)) || array_compact({seen})"
-    holds_for = "coalesce(get(marks, i + 1).place, octet_length(wear)) - mark.place"
-    zones = f"flatten(transform(marks, (mark, i) -> array_repeat(mark.zone, {holds_for})))"
-    marked = derive(nights.join(inherited, list(NIGHT_KEY)), marks=marks)
-    return derive(marked, zone_in_force=zones).drop("marks", "inherited")
+    mark = "nvl2(zone, (slot AS slot, places[slot] AS place, zone AS zone), NULL)"
+    seen = f"array_compact(transform(observed.zone, (zone, slot) -> {mark}))"
+    changes = "filter(marks, (mark, i) -> i = 0 OR NOT mark.zone <=> get(marks, i - 1).zone)"
+    n_slots = "coalesce(get(marks, i + 1).slot, size(observed)) - mark.slot"
+    n_places = "coalesce(get(marks, i + 1).place, length(wear)) - mark.place"
+    stay = f"""(
+        mark.zone AS zone,
+        first_minute + mark.place AS first_minute,
+        slice(observed, mark.slot + 1, {n_slots}) AS observed,
+        substr(wear, mark.place + 1, {n_places}) AS wear
+    )"""
+    return (
+        nights.join(inherited, list(NIGHT_KEY))
+        .transform(derive, marks=f"array((0 AS slot, 0 AS place, inherited AS zone)) || {seen}")
+        .transform(derive, marks=changes)
+        .selectExpr(PARTICIPANT, f"inline(transform(marks, (mark, i) -> {stay}))")
+    )
+
+
+def _cut(pieces: DataFrame, minute: Column) -> DataFrame:
+    """Each piece of a night as its parts before a minute and from that minute on, if not empty."""
+    before = """(
+        first_minute AS first_minute,
+        filter(observed, seen -> seen.minute < cut) AS observed,
+        left(wear, int(cut - first_minute)) AS wear
+    )"""
+    after = """(
+        cut AS first_minute,
+        filter(observed, seen -> seen.minute >= cut) AS observed,
+        substr(wear, int(cut - first_minute) + 1) AS wear
+    )"""
+    parts = f"filter(array({before}, {after}), part -> part.wear != '')"
+    return pieces.withColumn("cut", minute).selectExpr(PARTICIPANT, "zone", f"inline({parts})")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.flags import (
@@ -10,12 +10,14 @@ from pulsegrid.functions.flags import (
     continued_run_ids,
     flags_at,
     keep_long_runs,
+    placed_runs,
     rolling_majority,
     run_ids,
     run_lengths,
     run_starts,
     runs,
 )
+from pulsegrid.functions.frames import running_count, starts_run
 from pulsegrid.functions.numeric import sum_or_zero
 from pulsegrid.functions.sql import derive, named
 from pulsegrid.functions.time import MINUTE_MS, date_of, minute_start, start_of
@@ -23,6 +25,7 @@ from pulsegrid.operators.clean import add_utc_date
 from pulsegrid.operators.minutes import (
     GRID_RULE,
     GridRule,
+    add_stretches,
     night_stretches,
     pack_nights,
     unpack_nights,
@@ -37,6 +40,7 @@ SLEEP, WAKE, NONWEAR = STATES = ("sleep", "wake", "nonwear")
 # The steps from wear to sleep, each a string of flags in a scored night.
 FLAGS = ("wear", "sleep_raw", "sleep_smooth", "sleep_bridge", "sleep")
 _LABEL_FLAGS = ("wear_raw", *FLAGS)
+_RUN_STATISTICS = ("hr_moments", "zc_moments", "steps")
 
 
 @dataclass(frozen=True)
@@ -137,39 +141,81 @@ def sleep_wake_only(table: DataFrame) -> DataFrame:
     return table.where(F.col("state").isin(SLEEP, WAKE))
 
 
-def _minute_statistics() -> list[Column]:
-    return named(
-        wear_minutes="count_if(wear)",
-        hr_mean="avg(hr)",
-        hr_sd="stddev(hr)",
-        zc_mean="avg(zc)",
-        zc_sd="stddev(zc)",
-        steps_sum="coalesce(sum(steps), 0)",
+def state_runs(nights: DataFrame) -> DataFrame:
+    """The outline of scored nights: one row per run of one ``state``, from ``start`` up to ``end``.
+
+    Extents come from the night's string of states, and the moments of heart rate and movement and
+    the ``steps`` from its observed minutes, so no empty minute is unpacked.
+    """
+    numbers = "flatten(transform(runs, (run, i) -> array_repeat(i, int(run.end - run.start))))"
+    # After the observed minutes comes one slot without signals for each run.
+    number = "coalesce(get(numbers, get(places, slot)), slot - size(places))"
+    names = " ".join(f"WHEN '{state[0]}' THEN '{state}'" for state in STATES)
+    signals = (f"get(observed, slot).{name} AS {name}" for name in ("hr", "zc", "steps"))
+    return (
+        add_stretches(nights, "states")
+        .withColumn("runs", placed_runs("stretches"))
+        .transform(derive, numbers=numbers)
+        .selectExpr("*", "explode(sequence(0, size(places) + size(runs) - 1)) AS slot")
+        .selectExpr(*NIGHT_KEY, f"runs[{number}] AS run", *signals)
+        .groupBy(*NIGHT_KEY, "run.letter", "run.start", "run.end")
+        .agg(moments("hr"), moments("zc"), F.sum("steps"))
+        .toDF(*NIGHT_KEY, "state", "start", "end", *_RUN_STATISTICS)
+        .transform(derive, state=f"CASE state {names} END")
     )
 
 
-def period_summary(states: DataFrame) -> DataFrame:
-    """One row per period of `minute_states`, non-wear included. Its end is exclusive."""
-    extent = named(
-        duration_min="double(count(*))",
-        monitoring_date="min_by(monitoring_date, minute)",
-        n_minutes="count(*)",
+def period_summary(outline: DataFrame) -> DataFrame:
+    """One row per period of `state_runs`, non-wear included. Its end is exclusive.
+
+    Nights that the runs leave out are non-wear, so a pause of any length costs one row. Periods are
+    numbered by a running count over a participant's runs, of which a night has a few dozen.
+    """
+    order = Window.partitionBy(PARTICIPANT).orderBy("start")
+    pause = {
+        "monitoring_date": "monitoring_date + 1",
+        "state": f"'{NONWEAR}'",
+        "start": "end",
+        "end": "resumed",
+        **dict.fromkeys(_RUN_STATISTICS, "NULL"),
+    }
+    numbered = (
+        outline.withColumn("resumed", F.lead("start").over(order))
+        .selectExpr("*", "explode(if(resumed > end, array(false, true), array(false))) AS is_pause")
+        .transform(derive, **{name: f"if(is_pause, {pause[name]}, {name})" for name in pause})
+        .withColumn("is_change", starts_run("state", order))
+        .withColumn("period_id", running_count(F.col("is_change"), order))
     )
-    return states.groupBy(PARTICIPANT, "period_id", "state").agg(
-        minute_start("min(minute)").alias("period_start"),
-        minute_start("max(minute) + 1").alias("period_end"),
-        *extent,
-        *_minute_statistics(),
+    return _pool_runs(
+        numbered,
+        [PARTICIPANT, "period_id", "state"],
+        minute_start("min(start)").alias("period_start"),
+        minute_start("max(end)").alias("period_end"),
+        *named(
+            duration_min="double(sum(end - start))",
+            monitoring_date="min_by(monitoring_date, start)",
+            n_minutes="sum(end - start)",
+        ),
     )
 
 
+def state_totals(outline: DataFrame) -> DataFrame:
+    """Sleep and wake time in each night of `state_runs`, every minute weighing the same."""
+    totals = named(total_minutes="sum(end - start)")
+    return _pool_runs(sleep_wake_only(outline), [*NIGHT_KEY, "state"], *totals)
+
+
 def daily_state_summary(nights: DataFrame) -> DataFrame:
-    """Sleep and wake time of each scored night, every minute weighing the same."""
-    return (
-        sleep_wake_only(assign_state(unpack_nights(nights, ["wear", "sleep"])))
-        .groupBy(*NIGHT_KEY, "state")
-        .agg(*named(total_minutes="count(*)"), *_minute_statistics())
-    )
+    """The `state_totals` of scored nights."""
+    return state_totals(state_runs(nights))
+
+
+def _pool_runs(outline: DataFrame, key: list[str], *extent: Column) -> DataFrame:
+    """Per key: the given aggregates, the worn minutes, and statistics of the minutes' signals."""
+    worn = named(wear_minutes=f"sum(if(state = '{NONWEAR}', 0, end - start))")
+    steps = sum_or_zero("steps").alias("steps_sum")
+    pooled = pool_moments(outline, key, ["hr", "zc"], *extent, *worn, steps)
+    return pooled.select(*pooled.drop("steps_sum").columns, "steps_sum")
 
 
 def label_observations(observations: DataFrame, nights: DataFrame) -> DataFrame:

@@ -1,141 +1,68 @@
-"""Bringing stored tables up to date with a download, with the result of reloading all history.
+"""Bringing a study's summaries up to date with its observations, at the cost of what changed.
 
-First `merge_download`, then refresh each derived table with the same download. What is recomputed
-follows from the download alone, not from what the merge changed. So after a stop at any point,
-running the same steps again gives the same tables.
+Days are recomputed from their own observations. Sleep is rescored for the nights that a change
+reaches, and stored as the runs of each night; periods are then renumbered from those runs alone.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.frames import next_present, previous_present
 from pulsegrid.functions.time import DAY_MS, MINUTE_MS, date_of
-from pulsegrid.operators.clean import clean_observations, coerce_readings, drop_missing, timed
-from pulsegrid.operators.combine import among, join_on, not_among, stack
-from pulsegrid.operators.daily import daily_features
-from pulsegrid.operators.dedupe import first_copies
-from pulsegrid.operators.minutes import GRID_RULE, MINUTE_START_MS, minute_table, observed_minutes
-from pulsegrid.operators.sleep import (
-    daily_state_summary,
-    minute_states,
-    numbered_nights,
-    period_summary,
-    worn_nights,
-)
-from pulsegrid.schema import (
-    DATA_TYPE,
-    DAY_KEY,
-    LOAD_ORDER,
-    NIGHT_KEY,
-    PARTICIPANT,
-    READING_KEY,
-    TIME,
-    WEAR_MINUTES,
-)
-from pulsegrid.sensors import BEATS, SENSORS, Sensor, Sensors
+from pulsegrid.operators.beats import daily_beats
+from pulsegrid.operators.clean import drop_missing, timed
+from pulsegrid.operators.combine import among, not_among, stack
+from pulsegrid.operators.daily import daily_features, daily_simple
+from pulsegrid.operators.minutes import GRID_RULE, minute_table
+from pulsegrid.operators.sleep import period_summary, state_runs, state_totals, worn_nights
+from pulsegrid.plans.study import Study
+from pulsegrid.schema import DAY_KEY, PARTICIPANT, TIME, WEAR_MINUTES
+from pulsegrid.sensors import BEATS, Sensor
 from pulsegrid.session import concurrently, materialize
-from pulsegrid.sources.store import DEFAULT_BUCKETS, Store, by_week
+from pulsegrid.sources.store import Store
 
+DAILY_SUMMARIES = {
+    "daily_all": daily_features,
+    "daily_all_simple": daily_simple,
+    "daily_beats": lambda observations, sensors: daily_beats(observations, sensors.beats),
+}
+SLEEP_SUMMARIES = ("period_summary", "daily_state_summary")
+SUMMARIES = (*DAILY_SUMMARIES, *SLEEP_SUMMARIES)
+MAIN_SUMMARIES = ("daily_all", "period_summary")
 
-def observation_store(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> Store:
-    """The store of first copies, by week and participant bucket."""
-    key, weeks = (DATA_TYPE, PARTICIPANT, TIME), by_week(date_of(TIME))
-    return Store(spark, f"{folder}/observations", key, PARTICIPANT, weeks, buckets)
 
+def refresh_summaries(study: Study, outcomes: DataFrame, begin: Collection[str] = ()) -> None:
+    """Update each of the `SUMMARIES` that the study keeps, and ``begin`` others from all its rows.
 
-def daily_store(
-    spark: SparkSession, folder: str, name: str = "daily_all", buckets: int = DEFAULT_BUCKETS
-) -> Store:
-    """The store of a daily table."""
-    return Store(spark, f"{folder}/{name}", DAY_KEY, PARTICIPANT, by_week(F.col("date")), buckets)
-
-
-def minute_store(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> Store:
-    """The store of observed minutes, which `refresh_periods` keeps."""
-    key = (*DAY_KEY, "minute")
-    return Store(spark, f"{folder}/minutes", key, PARTICIPANT, by_week(F.col("date")), buckets)
-
-
-def period_store(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> Store:
-    """The store of sleep, wake and non-wear periods, by participant bucket alone."""
-    key = (PARTICIPANT, "period_id")
-    return Store(spark, f"{folder}/period_summary", key, PARTICIPANT, buckets=buckets)
-
-
-def night_store(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> Store:
-    """The store of nightly sleep and wake summaries."""
-    key, weeks = (*NIGHT_KEY, "state"), by_week(F.col("monitoring_date"))
-    return Store(spark, f"{folder}/daily_state_summary", key, PARTICIPANT, weeks, buckets)
-
-
-def record_end_store(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> Store:
-    """The store of each participant's first and last time, which `refresh_nights` keeps."""
-    return Store(spark, f"{folder}/record_ends", (PARTICIPANT, TIME), PARTICIPANT, buckets=buckets)
-
-
-def apply_download(
-    download: DataFrame, folder: str, sensors: Sensors = SENSORS, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """The weekly job: update the observations, main daily table and periods stored in a folder."""
-    spark = download.sparkSession
-    observations, days, minutes, periods = (
-        open_store(spark, folder, buckets=buckets)
-        for open_store in (observation_store, daily_store, minute_store, period_store)
-    )
-    summarise = partial(daily_features, sensors=sensors)
-    merge_download(observations, download)
-    concurrently(
-        spark,
-        lambda: refresh_days(days, observations, download, summarise, sensors.beats),
-        lambda: refresh_periods(periods, minutes, observations, download),
-    )
-
-
-def merge_download(observations: Store, download: DataFrame) -> DataFrame:
-    """Upsert a download's readings with all their columns, and return each key's ``outcome``.
-
-    A stored row gives way to a copy that comes earlier in load order, never just to a newer one.
-    Only the weeks and participant buckets that gain a row are rewritten.
+    ``outcomes`` are those of the merge or retraction that changed the observations.
     """
-    return observations.upsert(first_copies(coerce_readings(download)), prefer=LOAD_ORDER)
+    if unknown := set(begin).difference(SUMMARIES):
+        raise ValueError(f"There is no summary named {', '.join(sorted(unknown))}")
+    kept = {name for name in SUMMARIES if name in begin or study.table(name).exists()}
+    changed, sensors = outcomes.where("outcome != 'kept'"), study.sensors
 
+    def refresh_daily(name: str) -> None:
+        summarise = partial(DAILY_SUMMARIES[name], sensors=sensors)
+        refresh_days(study.table(name), study.observations, changed, summarise, sensors.beats)
 
-def retract_download(
-    observations: Store,
-    daily: Store,
-    readings: DataFrame,
-    batch_folder: str,
-    sensors: Sensors = SENSORS,
-) -> DataFrame:
-    """Take a faulty download out of the stored clean observations and the main daily table.
-
-    ``readings`` are the rows of all downloads, from which displaced copies come back. Returned are
-    the keys that the download still held, with the ``outcome`` 'restored' or 'deleted'.
-    """
-    is_faulty = F.col("batch_folder") == batch_folder
-    readings = coerce_readings(readings)
-    faulty = readings.where(is_faulty)
-    held = observations.read(observations.partitions_of(faulty)).where(is_faulty)
-    held = materialize(held.select(*READING_KEY), "retracted")
-    restored = materialize(clean_observations(among(readings.where(~is_faulty), held)), "restored")
-    observations.replace(held, restored)
-    summarise = partial(daily_features, sensors=sensors)
-    refresh_days(daily, observations, faulty, summarise, sensors.beats)
-    outcomes = restored.select(*READING_KEY, F.lit("restored").alias("outcome"))
-    return join_on(held, outcomes, READING_KEY, "left").fillna({"outcome": "deleted"})
+    jobs = [partial(refresh_daily, name) for name in kept.intersection(DAILY_SUMMARIES)]
+    if of_sleep := kept.intersection(SLEEP_SUMMARIES):
+        jobs.append(partial(_refresh_sleep, study, changed, of_sleep))
+    with study.manifest.atomic():
+        concurrently(study.spark, *jobs)
 
 
 def refresh_days(
     daily: Store,
     observations: Store,
-    download: DataFrame,
+    changed: DataFrame,
     summarise: Callable[[DataFrame], DataFrame],
     beats: Sensor = BEATS,
 ) -> None:
-    """Recompute the UTC participant-days that a merged or retracted download can affect.
+    """Recompute the UTC participant-days that the ``changed`` keys of readings can affect.
 
     ``summarise`` makes the table, which has a ``date``, from observations. Days that it no longer
     yields disappear.
@@ -143,25 +70,30 @@ def refresh_days(
     if not daily.exists():
         daily.rewrite(summarise(observations.read()))
         return
-    days = materialize(_days_to_revisit(daily.read(), download, beats), "days")
+    days = materialize(_days_to_revisit(daily.read(), changed, beats), "days")
     affected = days.where("affected").select(*DAY_KEY)
-    daily.replace(affected, among(summarise(_observed_on(observations, days)), affected))
+    needed = observed_on(observations, days.select(*DAY_KEY))
+    daily.replace(affected, among(summarise(needed), affected))
 
 
-def _observed_on(observations: Store, days: DataFrame) -> DataFrame:
-    """The stored observations of these participant-days, read from their partitions alone."""
+def observed_on(observations: Store, days: DataFrame) -> DataFrame:
+    """The observations that match a row of ``days``, read from their partitions alone.
+
+    ``days`` has the participant and the UTC ``date``, and may have the data type too.
+    """
     midnights = days.withColumn(TIME, F.unix_date("date").cast("long") * DAY_MS)
     nearby = observations.read(observations.partitions_of(midnights))
-    return among(nearby.withColumn("date", date_of(TIME)), days.select(*DAY_KEY))
+    dated = nearby.withColumn("_date", date_of(TIME))
+    return among(dated, days.withColumnRenamed("date", "_date")).drop("_date")
 
 
-def _days_to_revisit(stored: DataFrame, download: DataFrame, beats: Sensor) -> DataFrame:
+def _days_to_revisit(stored: DataFrame, changed: DataFrame, beats: Sensor) -> DataFrame:
     """The days that are ``affected``, and the days that are needed to recompute those.
 
-    Wear time ties each day with beats to the next such day, however far off. New beats therefore
+    Wear time ties each day with beats to the next such day, however far off. Changed beats thus
     affect the beat day before them, and an affected day needs the beat day after it.
     """
-    arrived = coerce_readings(download).withColumn("date", date_of(TIME))
+    arrived = changed.withColumn("date", date_of(TIME))
     if WEAR_MINUTES not in stored.columns:
         return arrived.select(*DAY_KEY, F.lit(True).alias("affected")).distinct()
     is_new, has_beats = F.col("is_new"), F.col("has_beats")
@@ -185,66 +117,78 @@ def _days_to_revisit(stored: DataFrame, download: DataFrame, beats: Sensor) -> D
     )
 
 
-def refresh_periods(
-    periods: Store, minutes: Store, observations: Store, download: DataFrame
-) -> None:
-    """Rescore the participants with rows in a merged download, and replace all their periods.
-
-    A late row can split or join periods, which renumbers every later one. Their whole records are
-    therefore rescored, but from the stored ``minutes``: only new days go back to the readings.
-    """
-
-    def resample(rows: DataFrame) -> DataFrame:
-        return observed_minutes(rows).withColumn("date", date_of(MINUTE_START_MS))
-
-    def score(rows: DataFrame) -> DataFrame:
-        return period_summary(minute_states(numbered_nights(rows.drop("date"))))
-
-    refresh_days(minutes, observations, download, resample)
-    if not periods.exists():
-        periods.rewrite(score(minutes.read()))
-        return
-    participants = materialize(download.select(PARTICIPANT).distinct(), "participants")
-    periods.replace(participants, score(among(minutes.read(), participants)))
-
-
-def refresh_nights(nights: Store, ends: Store, observations: Store, download: DataFrame) -> None:
-    """Rescore the monitoring dates that a merged download can affect.
-
-    A row reaches as far as wear is smoothed. If it lengthens a record, it also changes the
-    smoothing at the record's former end. ``ends`` is updated last, so a rerun still finds those.
+def _refresh_sleep(study: Study, changed: DataFrame, names: Collection[str]) -> None:
+    """A late row can split or join periods, which renumbers all later ones of its participant."""
+    runs = study.table("state_runs")
+    participants = materialize(timed(changed).select(PARTICIPANT).distinct(), "participants")
+    nights = _refresh_runs(study, timed(changed), participants)
+    scopes = {
+        "period_summary": (period_summary, participants, runs.buckets_of),
+        "daily_state_summary": (state_totals, nights, runs.partitions_of),
+    }
+    for name in names:
+        table, (summarise, scope, locate) = study.table(name), scopes[name]
+        if table.exists():
+            table.replace(scope, summarise(among(runs.read(locate(scope)), scope)))
+        else:
+            table.rewrite(summarise(runs.read()))
+
+
+def _refresh_runs(study: Study, changed: DataFrame, participants: DataFrame) -> DataFrame | None:
+    """Rescore the nights within reach of a change, and return them; None if all were scored.
+
+    A row reaches as far as wear is smoothed. If it moves an end of a record, it also changes how
+    far the nights at the former and the new end extend.
     """
+    runs, ends = study.table("state_runs"), study.table("record_ends")
 
     def score(rows: DataFrame) -> DataFrame:
-        return daily_state_summary(worn_nights(minute_table(rows)))
-
-    if not ends.exists():
-        nights.rewrite(score(observations.read()))
-        ends.rewrite(_record_ends(observations.read()))
-        return
-    arrived = timed(coerce_readings(download)).select(PARTICIPANT, TIME)
-    participants = materialize(arrived.select(PARTICIPANT).distinct(), "participants")
-    old_ends = among(ends.read(), participants)
-    new_ends = _record_ends(stack([old_ends, arrived]))
+        return state_runs(worn_nights(minute_table(rows)))
+
+    if not runs.exists():
+        everything = study.observations.read()
+        concurrently(
+            study.spark,
+            lambda: runs.rewrite(score(everything)),
+            lambda: ends.rewrite(_record_ends(everything)),
+        )
+        return None
+    old_ends = _end_times(among(ends.read(ends.buckets_of(participants)), participants))
+    new_ends = materialize(_moved_ends(study.observations, old_ends, changed), "record-ends")
+    moved = stack([old_ends, _end_times(new_ends)]).groupBy(PARTICIPANT, TIME).count()
     reach_ms = GRID_RULE.wear_half_width * MINUTE_MS
-    reached = F.array(
-        GRID_RULE.monitoring_date(f"{TIME} - {reach_ms}"),
-        GRID_RULE.monitoring_date(f"{TIME} + {reach_ms}"),
-    )
-    affected = materialize(
-        stack([arrived, not_among(old_ends, new_ends)])
+    reached = F.array(*(GRID_RULE.monitoring_date(f"{TIME} {side} {reach_ms}") for side in "-+"))
+    nights = materialize(
+        stack([changed, moved.where("count = 1")])
         .select(PARTICIPANT, F.explode(reached).alias("monitoring_date"))
         .distinct(),
         "nights",
     )
     both_dates = F.array(F.date_sub("monitoring_date", 1), "monitoring_date")
-    days = affected.select(PARTICIPANT, F.explode(both_dates).alias("date"))
+    days = nights.select(PARTICIPANT, F.explode(both_dates).alias("date"))
     # The ends, as rows without measures, give the partial grid its true extent.
-    rows = stack([_observed_on(observations, days), new_ends])
-    nights.replace(affected, among(score(rows), affected))
-    ends.replace(participants, new_ends)
+    rows = stack([observed_on(study.observations, days), _end_times(new_ends)])
+    concurrently(
+        study.spark,
+        lambda: runs.replace(nights, among(score(rows), nights)),
+        lambda: ends.replace(participants, new_ends),
+    )
+    return nights
+
+
+def _moved_ends(observations: Store, old_ends: DataFrame, changed: DataFrame) -> DataFrame:
+    """The ends of the changed records. Only one that has lost an end is searched for the new one."""
+    is_deleted = F.col("outcome") == "deleted"
+    lost = among(old_ends, changed.where(is_deleted).select(PARTICIPANT, TIME)).select(PARTICIPANT)
+    shortened = among(observations.read(observations.buckets_of(lost)), lost)
+    return _record_ends(stack([not_among(old_ends, lost), changed.where(~is_deleted), shortened]))
 
 
 def _record_ends(rows: DataFrame) -> DataFrame:
-    ends = timed(rows).groupBy(PARTICIPANT).agg(F.array(F.min(TIME), F.max(TIME)).alias("ends"))
-    return ends.select(PARTICIPANT, F.explode(F.array_distinct("ends")).alias(TIME))
+    ends = F.min(TIME).alias("first_ms"), F.max(TIME).alias("last_ms")
+    return timed(rows).groupBy(PARTICIPANT).agg(*ends)
+
+
+def _end_times(ends: DataFrame) -> DataFrame:
+    both = F.array_distinct(F.array("first_ms", "last_ms"))
+    return ends.select(PARTICIPANT, F.explode(both).alias(TIME))

@@ -11,10 +11,6 @@ from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.sources.tables import read_table, write_table
 
 
-def _states_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sleep.minute_states(sleep.numbered_nights(minutes_in(spark, data_dir)))
-
-
 def minute_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wear, movement, heart rate, steps and the night window on a gap-free minute grid."""
     columns = ["wear_raw", "wear", "zc", "hr", "steps", "monitoring_date", "in_night"]
@@ -25,7 +21,7 @@ def minute_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute labelled sleep, wake or non-wear, with its period's number."""
     steps = ["wear", "sleep_raw", "sleep_smooth", "sleep_bridge", "sleep_run", "sleep_run_length"]
-    return _states_in(spark, data_dir).select(
+    return sleep.minute_states(sleep.numbered_nights(minutes_in(spark, data_dir))).select(
         PARTICIPANT, "minute_ts", "monitoring_date", *steps, "sleep", "state", "period_id"
     )
 
@@ -45,14 +41,20 @@ def minute_states_local(
 
 def period_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each unbroken period of one state. The sleep and wake periods are also stored alone."""
-    states = _states_in(spark, data_dir)
-    return write_periods(states, output_folder(spark, out))["period_summary"]
+    nights = sleep.worn_nights(minutes_in(spark, data_dir))
+    return write_periods(nights, output_folder(spark, out))["period_summary"]
 
 
 def sleep_wake_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of sleep and of wake, under the numbers they have among all periods."""
-    states = _states_in(spark, data_dir)
-    return sleep.period_summary(sleep.sleep_wake_only(states))
+    nights = sleep.worn_nights(minutes_in(spark, data_dir))
+    return sleep.sleep_wake_only(sleep.period_summary(sleep.state_runs(nights)))
+
+
+def period_summary_local(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken period of one state, with the night on the participant's wall clock."""
+    table = minutes.minute_table(observations_in(spark, data_dir), clock="local")
+    return sleep.period_summary(sleep.state_runs(sleep.worn_nights(table)))
 
 
 def label_observations(spark: SparkSession, data_dir: str) -> DataFrame:

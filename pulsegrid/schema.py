@@ -73,9 +73,7 @@ DERIVED_COLUMNS = (
     *LABELS,
     "minute_ts",
     "n_copies",
-    "outcome",
     "slug",
-    "store_part",
     "valid_zone",
 )
 

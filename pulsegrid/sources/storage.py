@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -58,6 +59,15 @@ class Location:
         finally:
             stream.close()
 
+    def write_text(self, parts: Iterable[str]) -> None:
+        """Make the parts, one after the other, the content of this file."""
+        stream = self._files.create(self._path, True)
+        try:
+            for part in parts:
+                stream.write(part.encode())
+        finally:
+            stream.close()
+
     def publish_json(self, content: Any) -> None:
         """Create this file in one step, so that a reader finds all of it or nothing."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
@@ -96,3 +106,49 @@ class Journal:
 
     def _record(self, number: int) -> Location:
         return self._folder / f"{number:010d}.json"
+
+
+class Manifest:
+    """The named JSON values that describe a folder's content, kept in a `Journal` within it.
+
+    Values must not be changed in place. Of two runs that change a manifest at the same time, the
+    second to finish fails and leaves no trace in it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = Location(spark, folder)
+        self._journal = Journal(self.folder / "manifest")
+        self._number, self._values, self._is_changing = 0, {}, False
+
+    def get(self, name: str, default: Any = None) -> Any:
+        """The latest value of this name."""
+        return self._latest().get(name, default)
+
+    def put(self, name: str, value: Any) -> None:
+        """Set a value: at once, or else when the enclosing `atomic` block ends."""
+        with self.atomic():
+            self._values[name] = value
+
+    @contextmanager
+    def atomic(self) -> Iterator[None]:
+        """Record all changes within the outermost block in one step, or none if it fails.
+
+        Until then they show only through this object, which the block's threads may share.
+        """
+        if self._is_changing:
+            yield
+            return
+        before = self._latest()
+        self._values, self._is_changing = dict(before), True
+        try:
+            yield
+            if self._values != before:
+                self._journal.write(self._number + 1, self._values)
+        finally:
+            self._values, self._is_changing = before, False
+
+    def _latest(self) -> dict[str, Any]:
+        if not self._is_changing and (number := self._journal.last_number()) > self._number:
+            self._values, self._number = self._journal.read(number), number
+        return self._values

@@ -1,44 +1,47 @@
 """Parquet tables that are updated a few partitions at a time, all or nothing.
 
-An update writes its partitions into a new folder, and then adds a journal record that says where
-each partition now lies. A stop before that record leaves the old table; readers never see a mix.
-Nothing is deleted or overwritten. A store has one writer at a time.
+An update writes a new folder, and then notes in a `Manifest` which folders make up each partition.
+A stop before that leaves the old table, and readers never see a mix. Added rows become one more
+*layer* of their partitions, so they cost their own size; compaction merges the layers now and then.
+No file is ever deleted.
 """
 
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsegrid.errors import UnusableInputError
-from pulsegrid.operators.combine import among, join_on, not_among, stack
-from pulsegrid.session import materialize
-from pulsegrid.sources.storage import Journal, Location
+from pulsegrid.operators.combine import among, not_among, stack
+from pulsegrid.sources.storage import Manifest
 
 # Enough for a few thousand participants. A bucket's week should fill a file or so.
 DEFAULT_BUCKETS = 4
+# An addition that gives a partition more layers than this also compacts it.
+MAX_LAYERS = 8
 
 # Weeks ten years apart share a partition, which bounds their number whatever clocks report.
 _WEEK_PARTITIONS = 522
 _UNDATED = -1
-_PART = "store_part"
+_PART, _LAYER = "_store_part", "_store_layer"
 
 
 @dataclass
-class _Record:
-    """One version of a store: its schema, and where each partition lies."""
+class _Layout:
+    """A table's schema, and the folders that hold the ``layers`` of each partition, oldest first.
 
-    schema: dict[str, Any] | None = None
-    folders: dict[int, str] = field(default_factory=dict)
-    buckets: int | None = None
-    batch_id: int | None = None
+    In the ``overlaid`` partitions, a row hides those with its key in older layers.
+    """
 
-    def __post_init__(self) -> None:
-        self.folders = {int(part): folder for part, folder in self.folders.items()}
+    buckets: int
+    schema: dict = field(default_factory=StructType().jsonValue)
+    layers: dict[str, list[str]] = field(default_factory=dict)
+    overlaid: list[str] = field(default_factory=list)
+    n_writes: int = 0
+    batch_id: int | None = None
 
 
 def by_week(date: Column) -> Column:
@@ -48,58 +51,80 @@ def by_week(date: Column) -> Column:
 
 
 class Store:
-    """A table with one row per ``key``.
+    """The table ``name`` in a manifest's folder, with one row per ``key``.
 
     It is partitioned by ``period``, an expression of key columns with a bounded number of integer
     values, and within each period by a hash of the column ``bucket_by``. The number of ``buckets``
-    is fixed by the first update; opening an existing store finds it out.
+    is fixed by the first update. Any update may bring new columns, but a column keeps its type.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        manifest: Manifest,
+        name: str,
         key: Sequence[str],
         bucket_by: str,
         period: Column | None = None,
         buckets: int = DEFAULT_BUCKETS,
     ):
-        self._spark = spark
-        self._key = key
-        self._data = Location(spark, path) / "data"
-        self._journal = Journal(Location(spark, path) / "journal")
-        self._buckets = self._record(self._journal.last_number()).buckets or buckets
-        bucket = F.pmod(F.xxhash64(bucket_by), F.lit(self._buckets))
-        self._partition = bucket if period is None else period * self._buckets + bucket
+        self._manifest, self._entry, self._key = manifest, f"tables/{name}", key
+        self._data = manifest.folder / name
+        self.buckets = self._layout().buckets if self.exists() else buckets
+        self._bucket = F.pmod(F.xxhash64(bucket_by), F.lit(self.buckets))
+        self._partition = self._bucket if period is None else period * self.buckets + self._bucket
 
     def exists(self) -> bool:
         """Whether a first update has been completed."""
-        return self._journal.last_number() > 0
+        return self._manifest.get(self._entry) is not None
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows, or keys, belong."""
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+        return {str(row[0]) for row in rows.select(self._partition).distinct().collect()}
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def buckets_of(self, rows: DataFrame) -> set[str]:
+        """The stored partitions, of any period, that share a bucket with one of these rows."""
+        wanted = {row[0] for row in rows.select(self._bucket).distinct().collect()}
+        return {part for part in self._layout().layers if int(part) % self.buckets in wanted}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table or some of its partitions, as of now. Later updates do not show in it."""
-        record = self._existing()
-        wanted = [part for part in record.folders if partitions is None or part in partitions]
-        return self._scan(record, wanted, StructType.fromJson(record.schema))
+        layout = self._layout()
+        wanted = layout.layers.keys() if partitions is None else layout.layers.keys() & partitions
+        rows = self._scan(layout, wanted - set(layout.overlaid))
+        if overlaid := wanted & set(layout.overlaid):
+            every, newer = self._scan(layout, overlaid), self._scan(layout, overlaid, first_layer=1)
+            same_key = [every[name].eqNullSafe(newer[name]) for name in self._key]
+            hidden = [*same_key, every[_LAYER] < newer[_LAYER]]
+            rows = rows.union(every.join(newer, hidden, "left_anti"))
+        return rows.drop(_LAYER)
+
+    def append(self, rows: DataFrame, replacing_in: Collection[str] = ()) -> None:
+        """Add rows without rewriting any. Stored keys may recur only in the listed partitions."""
+        with self._manifest.atomic():
+            self._write(rows, overlaid=replacing_in)
+            self.compact(MAX_LAYERS)
+
+    def add_missing(self, rows: DataFrame) -> None:
+        """Add those of the rows whose key is not stored yet."""
+        if self.exists():
+            rows = not_among(rows, self.read(self.partitions_of(rows)).select(*self._key))
+        self.append(rows)
 
-    def rewrite(
-        self, rows: DataFrame, partitions: Collection[int] = (), batch_id: int | None = None
-    ) -> None:
-        """Make ``rows`` the whole content of the listed partitions and of those they fall in."""
-        placed = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
-        self._commit(placed, partitions, batch_id)
+    def rewrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make ``rows`` the whole content of the listed partitions, or else of the table."""
+        self._write(rows, emptied=partitions)
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match a row of ``scope``, and put ``rows`` in their place."""
         if not self.exists():
             self.rewrite(rows)
-            return
-        partitions = self.partitions_of(scope)
-        self.rewrite(stack([not_among(self.read(partitions), scope), rows]), partitions)
+        elif partitions := self.partitions_of(scope):
+            self.rewrite(stack([not_among(self.read(partitions), scope), rows]), partitions)
+
+    def delete(self, scope: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Drop the rows that match a row of ``scope``, searching all or the listed partitions."""
+        if holding := self.partitions_of(among(self.read(partitions), scope)):
+            self.rewrite(not_among(self.read(holding), scope), holding)
 
     def accumulate(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
@@ -108,71 +133,72 @@ class Store:
 
         Counts would grow if a batch came again, so a repeat of the last ``batch_id`` is ignored.
         """
-        if self.exists():
-            if self._existing().batch_id == batch_id:
-                return
-            rows = stack([self.read(self.partitions_of(rows)), rows])
-        self.rewrite(combine(rows), batch_id=batch_id)
-
-    def upsert(self, rows: DataFrame, prefer: Sequence[str]) -> DataFrame:
-        """Add rows of distinct keys, and any columns they bring; return each key's ``outcome``.
-
-        A row is 'inserted' if its key is new. It has 'replaced' the stored row if it sorts before
-        it by the columns ``prefer``; otherwise the stored row is 'kept'. That is decided from those
-        columns alone, and only partitions that gain a row are then read whole and rewritten.
-        """
         if not self.exists():
-            self.rewrite(rows)
-            return self.read().select(*self._key, F.lit("inserted").alias("outcome"))
-        rows = materialize(rows, "arrivals")
-        offered = rows.select(*self._key, F.struct(*prefer).alias("offered"))
-        stored = among(self.read(self.partitions_of(rows)), rows.select(*self._key))
-        rivals = stored.select(*self._key, F.struct(*prefer).alias("rival"))
-        outcome = "if(rival IS NULL, 'inserted', if(offered < rival, 'replaced', 'kept'))"
-        judged = join_on(offered, rivals, self._key, "left")
-        outcomes = materialize(judged.selectExpr(*self._key, f"{outcome} AS outcome"), "outcomes")
-        winners = outcomes.where("outcome != 'kept'").drop("outcome")
-        self.replace(winners, among(rows, winners))
-        return outcomes
+            self._write(combine(rows), batch_id=batch_id)
+        elif self._layout().batch_id != batch_id:
+            nearby = self.partitions_of(rows)
+            self._write(combine(stack([self.read(nearby), rows])), nearby, batch_id=batch_id)
+
+    def compact(self, max_layers: int = 1) -> None:
+        """Merge the layers of each partition that has more than ``max_layers``."""
+        layers = self._layout().layers
+        if scattered := [part for part in layers if len(layers[part]) > max_layers]:
+            self.rewrite(self.read(scattered), scattered)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses, for clearing out while no job is running."""
-        current = self._existing().folders
+        layers = self._layout().layers if self.exists() else {}
+        in_use = {f"{folder}/{_PART}={part}" for part in layers for folder in layers[part]}
         return [
-            f"{self._data.uri}/{folder}/{_PART}={part}"
+            f"{self._data.uri}/{folder}/{name}"
             for folder in self._data.names()
-            for part in self._parts_in(folder)
-            if current.get(part) != folder
+            for name in (self._data / folder).names()
+            if name != "_SUCCESS" and f"{folder}/{name}" not in in_use
         ]
 
-    def _record(self, version: int) -> _Record:
-        return _Record(**self._journal.read(version)) if version else _Record()
-
-    def _existing(self) -> _Record:
-        version = self._journal.last_number()
-        if not version:
+    def _layout(self) -> _Layout:
+        if (entry := self._manifest.get(self._entry)) is None:
             raise UnusableInputError(f"Nothing has been stored in {self._data.uri} yet")
-        return self._record(version)
+        return _Layout(**entry)
 
-    def _scan(self, record: _Record, partitions: Iterable[int], schema: StructType) -> DataFrame:
-        paths = [f"{self._data.uri}/{record.folders[part]}/{_PART}={part}" for part in partitions]
+    def _scan(self, layout: _Layout, partitions: Iterable[str], first_layer: int = 0) -> DataFrame:
+        spark, schema = self._manifest.spark, StructType.fromJson(layout.schema).add(_LAYER, "long")
+        paths = [
+            f"{self._data.uri}/{folder}/{_PART}={part}"
+            for part in partitions
+            for folder in layout.layers[part][first_layer:]
+        ]
         if paths:
-            return self._spark.read.schema(schema).parquet(*paths)
-        return self._spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+            return spark.read.schema(schema).parquet(*paths)
+        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
-    def _parts_in(self, folder: str) -> list[int]:
-        names = (name.partition("=") for name in (self._data / folder).names())
-        return [int(value) for column, _, value in names if column == _PART]
-
-    def _commit(self, placed: DataFrame, emptied: Collection[int], batch_id: int | None) -> None:
-        version = self._journal.last_number()
-        folder = f"{version + 1}-{uuid.uuid4().hex}"
-        placed.sortWithinPartitions(_PART, *self._key).write.parquet(
-            f"{self._data.uri}/{folder}", partitionBy=_PART
+    def _write(
+        self,
+        rows: DataFrame,
+        emptied: Collection[str] | None = (),
+        overlaid: Collection[str] = (),
+        batch_id: int | None = None,
+    ) -> None:
+        """Add a layer, after dropping all layers of the ``emptied`` partitions; None means all."""
+        layout = self._layout() if self.exists() else _Layout(self.buckets)
+        fields = {}
+        for column in (*StructType.fromJson(layout.schema), *rows.schema.toNullable()):
+            fields.setdefault(column.name.lower(), column)
+        schema, number = StructType(list(fields.values())), layout.n_writes + 1
+        folder = f"{number}-{uuid.uuid4().hex}"
+        (
+            rows.to(schema)
+            .withColumns({_PART: self._partition, _LAYER: F.lit(number).cast("long")})
+            .hint("rebalance", _PART)
+            .sortWithinPartitions(_PART, *self._key)
+            .write.parquet(f"{self._data.uri}/{folder}", partitionBy=_PART)
         )
-        written = self._parts_in(folder)
-        before = self._record(version).folders
-        kept = {part: before[part] for part in before if part not in emptied}
-        schema = placed.drop(_PART, "outcome").schema.jsonValue()
-        record = _Record(schema, kept | dict.fromkeys(written, folder), self._buckets, batch_id)
-        self._journal.write(version + 1, asdict(record))
+        names = (name.partition("=") for name in (self._data / folder).names())
+        written = [part for column, _, part in names if column == _PART]
+        staying = set() if emptied is None else layout.layers.keys() - emptied
+        layers = {part: layout.layers[part] for part in staying}
+        layout.layers = layers | {part: [*layers.get(part, ()), folder] for part in written}
+        layout.overlaid = sorted(staying & {*layout.overlaid, *overlaid})
+        layout.schema, layout.batch_id = schema.jsonValue(), batch_id
+        layout.n_writes += bool(written)
+        self._manifest.put(self._entry, asdict(layout))

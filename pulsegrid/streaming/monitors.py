@@ -19,6 +19,7 @@ from pulsegrid.schema import (
     TIME,
 )
 from pulsegrid.session import materialize
+from pulsegrid.sources.storage import Manifest
 from pulsegrid.sources.store import Store, by_week
 from pulsegrid.streaming.live_table import LiveTable
 
@@ -33,7 +34,8 @@ class LiveWearSessions(LiveTable):
     @cached_property
     def _spans(self) -> Store:
         key, weeks = (PARTICIPANT, "start_ms"), by_week(date_of("start_ms"))
-        return Store(self.spark, f"{self.folder}/wear_spans", key, PARTICIPANT, weeks, self.buckets)
+        manifest = Manifest(self.spark, self.folder)
+        return Store(manifest, "wear_spans", key, PARTICIPANT, weeks, self.buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         beats = coerce_readings(stream).where(self.sensors.beats.recorded())
@@ -55,7 +57,8 @@ class LiveHourlyIntake(LiveTable):
     @cached_property
     def _hours(self) -> Store:
         weeks = by_week(date_of("unix_millis(hour_start)"))
-        return Store(self.spark, f"{self.folder}/hourly_intake", self._KEY, DATA_TYPE, weeks, 1)
+        manifest = Manifest(self.spark, self.folder)
+        return Store(manifest, "hourly_intake", self._KEY, DATA_TYPE, weeks, 1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         used = (DATA_TYPE, TIME, "timezone", *MEASURES, *OPTIONAL_MEASURES)
@@ -79,8 +82,8 @@ class LiveSilentSensors(LiveTable):
 
     @cached_property
     def _deliveries(self) -> Store:
-        path = f"{self.folder}/last_deliveries"
-        return Store(self.spark, path, SERIES_KEY, PARTICIPANT, buckets=self.buckets)
+        manifest = Manifest(self.spark, self.folder)
+        return Store(manifest, "last_deliveries", SERIES_KEY, PARTICIPANT, buckets=self.buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return last_deliveries(stream)

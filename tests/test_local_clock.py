@@ -1,10 +1,14 @@
 """Tables on the wall clock, through a change of clocks and a journey, worked out by hand."""
 
+import random
+from datetime import datetime, timedelta
+from zoneinfo import ZoneInfo
+
 import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import daily, sleep
-from pulsegrid.operators.minutes import minute_table
+from pulsegrid.operators.minutes import GridRule, minute_signals, minute_table, pack_nights
 from pulsegrid.plans.sleep import write_sleep_tables
 from pulsegrid.queries.inputs import observations_in
 from tests.builders import HEART, STEP, at, reading, readings_frame, resting, values_of
@@ -64,6 +68,41 @@ def test_a_stray_time_adds_only_the_nights_around_it(spark):
     assert sleep.worn_nights(minute_table(observations, clock="local")).count() <= 6
 
 
+def test_empty_minutes_stay_packed_on_the_wall_clock(spark):
+    rows = [reading(HEART, at(f"2024-11-0{day} 12:00"), 60, timezone=NEW_YORK) for day in (1, 9)]
+    nights = pack_nights(minute_table(readings_frame(spark, rows), clock="local"))
+    ((n_minutes, n_listed),) = values_of(nights, "sum(length(wear))", "sum(size(observed))")
+    assert n_minutes == 8 * 1440 + 1 and n_listed < 25
+
+
+@pytest.mark.parametrize(
+    ("start", "zones", "night_start_hour"),
+    [
+        ("2024-03-08", [NEW_YORK, CHICAGO, "Pacific/Kiritimati", "Pacific/Pago_Pago"], 20),
+        # Here the clocks go back at midnight, or by half an hour.
+        ("2024-04-05", ["America/Santiago", "Australia/Lord_Howe"], 24),
+        # Here a whole date is skipped.
+        ("2011-12-28", ["Pacific/Apia"], 20),
+        # This zone was 44 minutes and 30 seconds behind UTC.
+        ("1972-01-05", ["Africa/Monrovia"], 23),
+    ],
+)
+def test_every_minute_gets_the_date_of_its_own_wall_clock(spark, start, zones, night_start_hour):
+    chance, rule, rows, expected = random.Random(0), GridRule(5, 0.5, night_start_hour), [], []
+    for who in "abcd":
+        seen = {minute: chance.choice([*zones, None]) for minute in chance.sample(range(7000), 6)}
+        rows += [reading(HEART, at(start, n), 60, who, timezone=seen[n]) for n in seen]
+        zone = None
+        for minute in range(min(seen), max(seen) + 1):
+            zone, ms = seen.get(minute) or zone, at(start, minute)
+            wall = datetime.fromtimestamp(ms / 1000, ZoneInfo(zone or "UTC"))
+            date = (wall + timedelta(hours=24 - night_start_hour)).date()
+            expected.append((who, ms, zone or "UTC_fallback", date, minute in seen))
+    grid = minute_signals(minute_table(readings_frame(spark, rows), clock="local"), rule)
+    columns = "unix_millis(minute_ts)", "timezone_used", "monitoring_date", "wear_raw"
+    assert values_of(grid, "participant_id", *columns) == expected
+
+
 def test_local_days_are_utc_days_where_all_zones_are_utc(spark, awkward_study):
     observations = observations_in(spark, awkward_study).withColumn("timezone", F.lit("UTC"))
     assert_same(daily.daily_features(observations, "local"), daily.daily_features(observations))

@@ -93,6 +93,9 @@ def test_copies_are_thinned_before_the_shuffle(spark, awkward_study, plan_of):
         quality.recording_gaps,
         lambda rows: episodes.activity_bouts(minutes.observed_minutes(rows)),
         lambda rows: sleep.daily_state_summary(sleep.worn_nights(minutes.observed_minutes(rows))),
+        lambda rows: sleep.period_summary(
+            sleep.state_runs(sleep.worn_nights(minutes.observed_minutes(rows)))
+        ),
     ],
 )
 def test_sequence_logic_needs_no_join_no_python_and_no_single_task(observations, plan_of, operator):

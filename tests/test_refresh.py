@@ -1,18 +1,23 @@
-"""Updating stored tables: all or nothing, no more than needed, and safe to repeat."""
+"""Updating a study: all or nothing, no more than needed, and equal to reloading all history."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
+from pulsegrid.operators import sleep
 from pulsegrid.operators.beats import daily_beats
 from pulsegrid.operators.clean import clean_observations
 from pulsegrid.operators.daily import daily_features
-from pulsegrid.operators.history import daily_as_of, daily_history
+from pulsegrid.operators.minutes import minute_table
 from pulsegrid.plans import refresh
-from pulsegrid.schema import TIME, WEAR_MINUTES
-from pulsegrid.session import materialize
-from pulsegrid.sources.storage import Journal, Location
-from tests.builders import BEAT, HEART, at, reading, readings_frame, series, values_of
+from pulsegrid.plans.downloads import apply_download, merge_download, retract_download
+from pulsegrid.plans.study import Study
+from pulsegrid.schema import PARTICIPANT, TIME, WEAR_MINUTES
+from pulsegrid.sources.store import Store
+from tests.builders import BEAT, HEART, at, reading, readings_frame, resting, series, values_of
 from tests.compare import assert_same
+from tests.stops import rows_on_disk, stopped_at
 
 EARLIER = [
     reading(BEAT, at("2024-01-01 12:00"), 700),
@@ -23,126 +28,187 @@ LATE = [
     reading(BEAT, at("2024-02-02 00:01"), 810, batch_folder="b9"),
     reading(BEAT, at("2024-04-01 12:00"), None, batch_folder="b1"),
 ]
-
-
-class Stop(Exception):
-    """Stands for the application being killed."""
-
-
-def stop(*_):
-    raise Stop
+KEPT = (*refresh.MAIN_SUMMARIES, "daily_state_summary")
 
 
 @pytest.fixture
-def observations(spark, tmp_path):
-    store = refresh.observation_store(spark, str(tmp_path))
-    refresh.merge_download(store, readings_frame(spark, EARLIER))
-    return store
-
-
-def test_a_merge_is_atomic_repeatable_and_keeps_all_columns(spark, observations, monkeypatch):
+def study(spark, tmp_path):
+    study = Study(spark, str(tmp_path))
+    merge_download(study, readings_frame(spark, EARLIER))
+    return study
+
+
+def assert_equals_a_reload(study, rows):
+    observations = clean_observations(readings_frame(study.spark, rows))
+    nights = sleep.numbered_nights(minute_table(observations))
+    expected = {
+        "observations": observations.select(study.observations.read().columns),
+        "daily_all": daily_features(observations),
+        "period_summary": sleep.period_summary(sleep.state_runs(nights)),
+        "daily_state_summary": sleep.daily_state_summary(nights),
+    }
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(assert_same, map(study.read, expected), expected.values()))
+
+
+def test_a_merge_is_atomic_repeatable_and_keeps_all_columns(spark, study):
+    observations = study.observations
     download = readings_frame(spark, LATE).withColumnRenamed("spo2", "breaths_per_minute")
-    download = download.withColumn("skin_temperature", F.lit("33.1"))
+    download = download.withColumns(dict.fromkeys(["outcome", "date"], F.lit("theirs")))
     before = observations.read()
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Journal, "write", stop)
-        refresh.merge_download(observations, download)
+    with stopped_at():
+        merge_download(study, download)
     assert_same(observations.read(), before)
 
-    refresh.merge_download(observations, download)
+    assert values_of(merge_download(study, download), "outcome") == [("inserted",), ("replaced",)]
     after = observations.read()
-    assert [bbi for _, bbi in values_of(after, TIME, "bbi")] == [700, 800, 810, None]
+    assert [row[1:] for row in values_of(after, TIME, "bbi", "outcome", "date")] == [
+        (700, None, None),
+        (800, None, None),
+        (810, "theirs", "theirs"),
+        (None, "theirs", "theirs"),
+    ]
     assert set(after.columns) == {*before.columns, *download.columns}
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+    assert set(before.inputFiles()) < set(after.inputFiles())
 
-    superseded = observations.superseded_folders()
-    assert values_of(refresh.merge_download(observations, download), "outcome") == [("kept",)] * 2
+    superseded = study.superseded_folders()
+    assert values_of(merge_download(study, download), "outcome") == [("kept",)] * 2
     assert set(observations.read().inputFiles()) == set(after.inputFiles())
-    assert observations.superseded_folders() == superseded
+    assert study.superseded_folders() == superseded
+    assert values_of(study.read("spare_copies"), "bbi") == [(900,)]
 
 
-def test_one_late_row_rewrites_one_participant_bucket_of_one_week(spark, tmp_path):
+def test_a_merge_writes_the_rows_that_it_changes_and_no_others(spark, tmp_path):
     cohort = [
         reading(HEART, at(day), 60, f"p{number}")
         for number in range(40)
         for day in ("2024-01-01", "2024-02-01")
     ]
-    first = refresh.observation_store(spark, str(tmp_path), buckets=8)
-    refresh.merge_download(first, readings_frame(spark, cohort))
-    before = set(first.read().inputFiles())
+    merge_download(Study(spark, str(tmp_path), buckets=8), readings_frame(spark, cohort))
 
-    reopened = refresh.observation_store(spark, str(tmp_path))
+    reopened = Study(spark, str(tmp_path))
     late = reading(HEART, at("2024-01-01", 1), 61, "p7")
-    refresh.merge_download(reopened, readings_frame(spark, [*cohort, late]))
-    (written,) = set(reopened.read().inputFiles()) - before
-    assert reopened.read().count() == 81
-    assert spark.read.parquet(written).count() < 12
-
-
-def test_a_retraction_restores_displaced_copies_and_survives_a_stop(spark, tmp_path, monkeypatch):
-    faulty = [{**row, "batch_folder": "b1"} for row in LATE]
-    readings, others = readings_frame(spark, EARLIER + faulty), readings_frame(spark, EARLIER)
-    stored = refresh.observation_store(spark, str(tmp_path))
-    days = refresh.daily_store(spark, str(tmp_path))
-    stored.rewrite(clean_observations(readings))
-    days.rewrite(daily_features(stored.read()))
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(refresh, "refresh_days", stop)
-        refresh.retract_download(stored, days, readings, "b1")
-
-    refresh.retract_download(stored, days, readings, "b1")
-    assert_same(stored.read(), clean_observations(others))
-    assert_same(days.read(), daily_features(others))
-
-
-def test_history_follows_a_late_beat_into_the_day_before(spark):
-    fetched = spark.createDataFrame([("b5", 1), ("b9", 2), ("b1", 3)], "batch_folder string, n int")
-    fetched = fetched.withColumn("downloaded_at", F.timestamp_seconds("n"))
-    readings = readings_frame(spark, EARLIER + LATE)
-    history = materialize(daily_history([readings], fetched), "history")
-    columns = "string(date)", "version", "batch_folder", "unix_seconds(valid_to)", WEAR_MINUTES
-    assert values_of(history, *columns) == [
-        ("2024-01-01", 1, "b5", None, 5),
-        ("2024-02-01", 1, "b5", 2, 5),
-        ("2024-02-01", 2, "b9", None, 3),
-        ("2024-02-02", 1, "b9", None, 5),
-        ("2024-04-01", 1, "b5", None, 0),
-    ]
-    then = daily_as_of(history, F.timestamp_seconds(F.lit(1)))
-    assert_same(then, daily_features(readings_frame(spark, EARLIER)).select(then.columns))
-
-
-def test_a_second_writer_cannot_take_the_same_journal_record(spark, tmp_path):
-    journal = Journal(Location(spark, str(tmp_path)))
-    journal.write(1, "first")
-    with pytest.raises(FileExistsError):
-        journal.write(1, "second")
-    assert (journal.last_number(), journal.read(1)) == (1, "first")
-
-
-def test_a_refresh_reads_only_the_days_in_reach_and_survives_a_stop(spark, observations, tmp_path):
-    days = refresh.daily_store(spark, str(tmp_path))
-    refresh.refresh_days(days, observations, readings_frame(spark, EARLIER), daily_beats)
-    download = readings_frame(spark, LATE)
-    refresh.merge_download(observations, download)
-    with pytest.raises(Stop):
-        refresh.refresh_days(days, observations, download, stop)
+    corrected = reading(HEART, at("2024-02-01"), 62, "p9", batch_folder="b1")
+    merge_download(reopened, readings_frame(spark, [*cohort, late, corrected]))
+    assert reopened.observations.buckets == 8
+    assert values_of(reopened.observations.read(), "count(*)", "max(beats_per_minute)") == [(81, 62)]
+    assert rows_on_disk(tmp_path / "observations") == len(cohort) + 2
+
+
+def test_columns_of_stacked_downloads_keep_their_names_apart(spark, study):
+    first, second = (readings_frame(spark, [row]) for row in LATE)
+    merge_download(study, first.withColumn("temp-c", F.lit(1)))
+    merge_download(study, second.withColumns({"temp_c": F.lit(2), "temp-c": F.lit(3)}))
+    stored = study.observations.read().where("temp_c IS NOT NULL")
+    assert values_of(stored, "temp_c", "temp_c_2") == [(1, None), (3, 2)]
+
+
+def test_retractions_last_and_all_tables_equal_a_reload_without_them(spark, tmp_path):
+    downloads = {
+        # Starts the record of p, spoils the middle of a night, and is all that there is of q.
+        "b1": [
+            *resting("2023-12-20 19:50", [5] * 30),
+            *resting("2024-01-01 22:30", [99] * 20),
+            *resting("2024-01-05 22:00", [5] * 30, "q"),
+            reading(BEAT, at("2024-02-02 00:01"), 810),
+            reading(HEART, None, 61),
+        ],
+        # Holds other copies of the spoilt minutes, and ends the record.
+        "b2": [
+            *resting("2024-01-01 22:35", [77] * 60),
+            *series(HEART, "2024-05-01 12:00", [60] * 9),
+            reading(HEART, None, 62),
+        ],
+        # Its last minutes are worn only as long as the record ends with them.
+        "b5": [
+            *EARLIER,
+            *resting("2024-01-01 22:00", [5] * 80),
+            *series(HEART, "2024-04-02 19:56", [60] * 4),
+        ],
+    }
+    rows = [{**row, "batch_folder": name} for name in downloads for row in downloads[name]]
+    rows = [{**row, "source_line": line} for line, row in enumerate(rows)]
+    apply_download(Study(spark, str(tmp_path), with_times=True), readings_frame(spark, rows), KEPT)
+    study = Study(spark, str(tmp_path))
+    with stopped_at(Study, "refuse_download"):
+        retract_download(study, "b5")
+    retract_download(study, "b1")
+    assert_equals_a_reload(study, [row for row in rows if row["batch_folder"] != "b1"])
+
+    study = Study(spark, str(tmp_path))
+    retract_download(study, "b2")
+    assert merge_download(study, readings_frame(spark, rows)).where("outcome != 'kept'").isEmpty()
+    assert retract_download(study, "b1").isEmpty()
+    assert study.retracted_downloads == ["b1", "b2"]
+    assert study.read("spare_copies").isEmpty()
+    assert_equals_a_reload(study, [row for row in rows if row["batch_folder"] == "b5"])
+
+
+def test_a_retracted_spare_copy_never_comes_back(spark, tmp_path):
+    study = Study(spark, str(tmp_path))
+    for number in (3, 1, 2):
+        copy = reading(HEART, 0, number, batch_folder=f"b{number}")
+        merge_download(study, readings_frame(spark, [copy]))
+    assert retract_download(study, "b2").isEmpty()
+    assert values_of(retract_download(study, "b1"), "outcome") == [("restored",)]
+    assert values_of(study.observations.read(), "beats_per_minute") == [(3,)]
+
+
+def test_a_refresh_reads_only_the_days_in_reach(spark, study):
+    refresh.refresh_summaries(study, merge_download(study, readings_frame(spark, [])), ["daily_beats"])
+    changed = merge_download(study, readings_frame(spark, LATE))
 
     def summarise(rows):
         assert values_of(rows, "min(bbi)") == [(800,)]
         return daily_beats(rows)
 
-    refresh.merge_download(observations, download)
-    refresh.refresh_days(days, observations, download, summarise)
+    days = study.table("daily_beats")
+    refresh.refresh_days(days, study.observations, changed, summarise)
     assert [wear for _, wear in values_of(days.read(), "date", WEAR_MINUTES)] == [5, 3, 5, 0]
 
 
+def test_a_late_row_rescores_one_night_and_reads_one_bucket(spark, tmp_path, monkeypatch):
+    rows = [
+        row
+        for who in "abcdefgh"
+        for month in (1, 2, 3)
+        for row in resting(f"2024-0{month}-06 22:00", [5] * 70, who)
+    ]
+    late = resting("2024-02-06 22:25", [99] * 20, "c", batch_folder="b1")
+    rows = [{**row, "source_line": line} for line, row in enumerate(late + rows)]
+    study, files = Study(spark, str(tmp_path), buckets=8, with_times=True), set()
+    apply_download(study, readings_frame(spark, rows[len(late) :]), refresh.SLEEP_SUMMARIES)
+
+    def noting_files(store, partitions=None, read=Store.read):
+        table = read(store, partitions)
+        files.update(table.inputFiles())
+        return table
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "read", noting_files)
+        apply_download(study, readings_frame(spark, rows[: len(late)]), ())
+    partitions = {path: int(path.split("=")[1].split("/")[0]) for path in files}
+    assert len({part % 8 for part in partitions.values()}) == 1
+    assert len({partitions[path] for path in files if "/observations/" in path}) == 1
+    n_periods = dict(study.read("period_summary").groupBy(PARTICIPANT).count().collect())
+    assert n_periods.pop("c") == 7 and set(n_periods.values()) == {5}
+
+    study.table("daily_all").rewrite(daily_features(study.observations.read()))
+    assert_equals_a_reload(study, rows)
+
+
 def test_the_weekly_job_removes_days_and_periods_that_no_longer_hold(spark, tmp_path):
-    folder = str(tmp_path)
+    study = Study(spark, str(tmp_path))
     worn = series(HEART, "2024-01-01 10:00", [60] * 20 + [None] * 20)
-    refresh.apply_download(readings_frame(spark, worn), folder)
-    assert refresh.period_store(spark, folder).read().count() == 2
+    apply_download(study, readings_frame(spark, worn))
+    assert study.read("period_summary").count() == 2
     blanked = series(HEART, "2024-01-01 10:00", [None] * 20, batch_folder="b1")
-    refresh.apply_download(readings_frame(spark, blanked), folder)
-    assert refresh.daily_store(spark, folder).read().count() == 0
-    assert values_of(refresh.period_store(spark, folder).read(), "state") == [("nonwear",)]
+    apply_download(study, readings_frame(spark, blanked))
+    assert study.read("daily_all").count() == 0
+    assert values_of(study.read("period_summary"), "state") == [("nonwear",)]
+
+
+def test_an_unknown_summary_is_refused_and_nothing_is_merged(spark, study):
+    with pytest.raises(ValueError, match="weekly"):
+        apply_download(study, readings_frame(spark, LATE), ["weekly"])
+    assert study.observations.read().count() == len(EARLIER)

@@ -77,6 +77,29 @@ def test_a_stray_timestamp_adds_one_night_to_summaries_of_worn_time(spark):
     assert sleep.worn_nights(minute_table(readings_frame(spark, rows))).count() == 2
 
 
+@pytest.mark.parametrize("clock", ["utc", "local"])
+def test_decades_without_readings_are_one_period_from_a_few_runs(spark, clock):
+    minutes = minute_table(readings_frame(spark, [*one_night(), reading(HEART, 0, 80)]), clock=clock)
+    outline = sleep.state_runs(sleep.worn_nights(minutes))
+    assert outline.count() < 12
+    columns = "period_id", "state", "string(monitoring_date)", "n_minutes", "hr_mean"
+    assert values_of(sleep.period_summary(outline), *columns)[:2] == [
+        (1, "nonwear", "1970-01-01", at(START) // 60_000, 80),
+        (2, "wake", "2024-01-02", 10, 60),
+    ]
+
+
+def test_a_pause_that_begins_with_a_night_is_a_period_of_its_own(spark):
+    rows = [*series(HEART, "2024-01-01 19:58", [60] * 2), reading(HEART, at("2024-01-09 20:00"), 60)]
+    nights = sleep.worn_nights(minute_table(readings_frame(spark, rows)), grid=GridRule(0))
+    periods = sleep.period_summary(sleep.state_runs(nights))
+    assert values_of(periods, "period_id", "state", "day(monitoring_date)", "n_minutes") == [
+        (1, "wake", 1, 2),
+        (2, "nonwear", 2, 8 * 1440),
+        (3, "wake", 10, 1),
+    ]
+
+
 @pytest.mark.parametrize("skip_empty", [False, True])
 def test_smoothing_adds_no_night_beyond_a_record(spark, skip_empty):
     minutes = minute_table(readings_frame(spark, series(HEART, "2024-01-01 19:57", [60] * 3)))
