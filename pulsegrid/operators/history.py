@@ -1,7 +1,8 @@
 """The main daily values as they stood after each download, so that past analyses can be repeated.
 
 Downloads are numbered by ``turn``. A day's readings are summarised only at the turns that change
-them, not once per download.
+them, and each result is kept as one row with the range of turns for which it holds. So the work
+follows the number of changes, however many downloads leave a day alone.
 """
 
 from collections.abc import Sequence
@@ -11,15 +12,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.frames import next_present, running_count, so_far
+from pulsegrid.functions.frames import earlier, running_count, so_far
 from pulsegrid.functions.sql import named
 from pulsegrid.functions.time import MINUTE_MS, date_of
 from pulsegrid.operators.beats import wear_credit
-from pulsegrid.operators.clean import coerce_readings, recorded_by
+from pulsegrid.operators.clean import coerce_readings, drop_missing, recorded_by
 from pulsegrid.operators.combine import join_on, stack
 from pulsegrid.operators.daily import combine_daily, daily_features
 from pulsegrid.operators.dedupe import first_copies
 from pulsegrid.operators.ordering import add_rank
+from pulsegrid.operators.sequences import join_ranges
 from pulsegrid.schema import (
     DAY_KEY,
     LOAD_ORDER,
@@ -56,22 +58,22 @@ def daily_history(
     fetched = downloads.select("batch_folder", "downloaded_at")
     turns = add_rank(fetched, ["downloaded_at", "batch_folder"], "turn")
     last_turn = turns.count()
-    snapshots = _snapshots(_reigns(readings, turns, last_turn), last_turn, sensors)
+    states = day_states(_reigns(readings, turns, last_turn), last_turn, sensors)
 
-    order = Window.partitionBy(*DAY_KEY).orderBy("turn")
+    order = Window.partitionBy(*DAY_KEY).orderBy("since")
 
     def has_changed(name: str) -> Column:
         value, before = F.col(name), F.lag(name).over(order)
         return F.coalesce(F.abs(value - before) > tolerance, value.isNull() != before.isNull())
 
-    has_appeared = ~F.lag("turn").over(order).eqNullSafe(F.col("turn") - 1)
+    has_appeared = ~F.lag("until").over(order).eqNullSafe(F.col("since") - 1)
     versions = (
-        snapshots.withColumn("is_new", reduce(or_, map(has_changed, TRACKED), has_appeared))
+        states.withColumn("is_new", reduce(or_, map(has_changed, TRACKED), has_appeared))
         .withColumn("version", running_count(F.col("is_new"), order))
         .groupBy(*DAY_KEY, "version")
         .agg(
-            *named(turn="min(turn)", end_turn="max(turn) + 1"),
-            *(F.min_by(name, "turn").alias(name) for name in TRACKED),
+            *named(turn="min(since)", end_turn="max(until) + 1"),
+            *(F.min_by(name, "since").alias(name) for name in TRACKED),
         )
     )
     ends = turns.selectExpr("turn AS end_turn", "downloaded_at AS valid_to")
@@ -111,8 +113,8 @@ def _reigns(readings: Sequence[DataFrame], turns: DataFrame, last_turn: int) ->
     return materialize(reigns, "reigns")
 
 
-def _snapshots(reigns: DataFrame, last_turn: int, sensors: Sensors) -> DataFrame:
-    """The `TRACKED` values of each participant-day at each ``turn`` at which it exists."""
+def day_states(reigns: DataFrame, last_turn: int, sensors: Sensors) -> DataFrame:
+    """The `TRACKED` values of each participant-day, for the turns from ``since`` to ``until``."""
     until = F.lead("since", 1, last_turn + 1).over(Window.partitionBy(*DAY_KEY).orderBy("since"))
     changes = reigns.select(*DAY_KEY, F.col("first_turn").alias("since")).distinct()
     # Each state of a day passes for a participant of its own, so the usual summaries apply to it.
@@ -124,13 +126,28 @@ def _snapshots(reigns: DataFrame, last_turn: int, sensors: Sensors) -> DataFrame
     edges = named(first_ms=f"min({TIME})", open_ms=f"max_by(nvl2(bbi, {TIME}, NULL), {TIME})")
     beat_edges = recorded_by(states, sensors.beats).groupBy(*DAY_KEY).agg(*edges)
     days = combine_daily([daily_features(states, sensors=sensors), beat_edges])
+    days = materialize(days.select(f"{PARTICIPANT}.*", *TRACKED, "first_ms", "open_ms"), "states")
 
     # The gap after a day's last beat ends on a later day, which changes at turns of its own.
-    next_ms = next_present("first_ms", Window.partitionBy(PARTICIPANT, "turn").orderBy("date"))
     wear = F.col(WEAR_MINUTES) + wear_credit("next_ms - open_ms") / MINUTE_MS
-    return (
-        days.select(f"{PARTICIPANT}.*", *TRACKED, "first_ms", "open_ms")
-        .withColumn("turn", F.explode(F.sequence("since", "until")))
-        .withColumn("next_ms", next_ms)
-        .withColumn(WEAR_MINUTES, wear)
+    return join_ranges(days, _next_beats(days), DAY_KEY).withColumn(WEAR_MINUTES, wear)
+
+
+def _next_beats(days: DataFrame) -> DataFrame:
+    """``next_ms``, a beat after each day, at every turn ``since`` which it earns other wear.
+
+    The next date's first beat can shorten the gap. Any later one fills the cap, so of those only
+    the first to arrive matters.
+    """
+    beat_days = drop_missing(days, "first_ms").select(*DAY_KEY, "since", "first_ms")
+    adjacent = beat_days.withColumn("date", F.date_sub("date", 1))
+    later_days = earlier(Window.partitionBy(PARTICIPANT).orderBy(F.desc("date")))
+    distant = (
+        beat_days.groupBy(*DAY_KEY)
+        .agg(F.min(F.struct("since", "first_ms")).alias("arrival"))
+        .select(*DAY_KEY, F.min("arrival").over(later_days).alias("arrival"))
+        .select(*DAY_KEY, "arrival.*")
     )
+    nearest = F.min("first_ms").over(Window.partitionBy(*DAY_KEY).orderBy("since"))
+    arrivals = stack([adjacent, drop_missing(distant, "since")])
+    return arrivals.select(*DAY_KEY, "since", nearest.alias("next_ms")).distinct()

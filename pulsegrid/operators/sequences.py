@@ -11,9 +11,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.frames import earlier, so_far
+from pulsegrid.functions.frames import earlier, latest_present, so_far
 from pulsegrid.functions.numeric import as_flag
 from pulsegrid.functions.time import DAY_MS, bucket
+from pulsegrid.operators.combine import stack
 
 Totals = Mapping[str, Callable[[str], Column]]
 
@@ -61,6 +62,33 @@ def runs_before(blocks: DataFrame, series: str, block: str) -> DataFrame:
     return blocks.withColumn("continues", continues).withColumn("runs_before", earlier_runs)
 
 
+def join_ranges(ranges: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the values of ``changes`` to the ``ranges``, which are cut wherever those change.
+
+    A range holds from ``since`` to ``until``, both whole numbers and included, and those of a key
+    do not overlap. A change holds from its ``since`` up to the key's next one; before the first,
+    its values are null. Null keys match. Both sides are sorted together, so no pairs are formed.
+    """
+
+    def packed(table: DataFrame, name: str) -> DataFrame:
+        values = table.drop(*key, "since").columns
+        return table.select(*key, "since", F.struct(*values).alias(name))
+
+    sides, order = ("_range", "_change"), Window.partitionBy(*key).orderBy("since")
+    return (
+        stack(map(packed, (ranges, changes), sides))
+        .repartition(*key)
+        .groupBy(*key, "since")
+        .agg(*(F.any_value(side, True).alias(side) for side in sides))
+        .withColumns({side: latest_present(side, order) for side in sides})
+        .withColumn("_cut", F.lead("since").over(order) - 1)
+        .where("since <= _range.until")
+        .select(*key, "since", "_cut", "_range.*", "_change.*")
+        .withColumn("until", F.least("until", "_cut"))
+        .drop("_cut")
+    )
+
+
 def merge_spans_by_day(spans: DataFrame, series: str, max_gap_ms: int, totals: Totals) -> DataFrame:
     """Merge spans, ``start_ms`` to ``end_ms``, that begin on one UTC ``day`` and lie close.
 
