@@ -23,6 +23,9 @@ from pulsegrid.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A longer gap in a record is taken for time out of the study, or for a stray clock.
+MAX_GAP_DAYS = 28
+
 _SCHEMA = (
     "participant_id string, date date, imputation int, feature string, "
     "value double, imputed boolean"
@@ -72,16 +75,24 @@ def _positive_definite(covariance: np.ndarray, least_variance: np.ndarray | floa
     return (vectors * np.maximum(values, _MIN_EIGENVALUE)) @ vectors.T * np.outer(scale, scale)
 
 
-def recorded_spells(daily: DataFrame, max_gap_days: int = 28) -> DataFrame:
-    """Enrolment as far as the records show it: spans from ``first_date`` to ``last_date``.
+def record_gaps(daily: DataFrame, max_gap_days: int | None = MAX_GAP_DAYS) -> DataFrame:
+    """Each run of ``n_days`` missing dates within a record, from ``first_date`` to ``last_date``.
 
-    A longer gap than ``max_gap_days`` is taken for time out of the study, or for a stray clock.
+    ``is_filled`` says whether it has at most ``max_gap_days``; None sets no limit.
     """
     following = F.lead("date").over(Window.partitionBy(PARTICIPANT).orderBy("date"))
+    n_days = F.date_diff("following", "date") - 1
     return (
         drop_missing(daily, "date")
-        .select(PARTICIPANT, F.col("date").alias("first_date"), following.alias("last_date"))
-        .where(F.date_diff("last_date", "first_date") <= max_gap_days + 1)
+        .withColumn("following", following)
+        .where(n_days > 0)
+        .select(
+            PARTICIPANT,
+            F.date_add("date", 1).alias("first_date"),
+            F.date_sub("following", 1).alias("last_date"),
+            n_days.cast("long").alias("n_days"),
+            (F.lit(True) if max_gap_days is None else n_days <= max_gap_days).alias("is_filled"),
+        )
     )
 
 
@@ -99,15 +110,18 @@ def impute_daily_features(
     imputations: int = 5,
     seed: int = 0,
     enrolment: DataFrame | None = None,
+    max_gap_days: int | None = MAX_GAP_DAYS,
 ) -> DataFrame:
     """One row per participant, date, imputation and feature, with a ``value`` that is never null.
 
-    Every dated row stays. Missing dates are added only within ``enrolment``, which has the columns
-    of `recorded_spells` and defaults to them. Observed values are repeated as they are, and draws
-    stay within the cohort's observed range. A feature that nobody has is left out.
+    Every dated row stays. Missing dates are added within the spans of ``enrolment``, each from a
+    participant's ``first_date`` to a ``last_date``. Without it, they are added in the `record_gaps`
+    of up to ``max_gap_days``; that table also shows which are left unfilled. Observed values are
+    repeated as they are, and draws stay within the cohort's observed range. A feature that nobody
+    has is left out.
     """
     days = materialize(drop_missing(daily, "date").select(*DAY_KEY, *features), "days")
-    spells = recorded_spells(days) if enrolment is None else enrolment
+    spells = record_gaps(days, max_gap_days).where("is_filled") if enrolment is None else enrolment
     dates = F.explode(F.sequence("first_date", "last_date")).alias("date")
     enrolled = spells.select(PARTICIPANT, dates).distinct()
     calendar = materialize(days.join(enrolled, list(DAY_KEY), "full"), "calendar")

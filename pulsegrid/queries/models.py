@@ -102,19 +102,42 @@ def latent_sleep_states(spark: SparkSession, data_dir: str, out: str | None = No
     return latent_states.decode_states(sequences, model)
 
 
-def impute_daily_features(
-    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+def imputation_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    sensors: Sensors = SENSORS,
+    max_gap_days: int | None = imputation.MAX_GAP_DAYS,
 ) -> DataFrame:
-    """Five completed versions of the main daily features. The imputed shares are stored."""
+    """The runs of missing dates in each record, and whether imputation fills them."""
     daily = daily_features(observations_in(spark, data_dir), sensors=sensors)
-    folder = output_folder(spark, out)
-    imputed = write_table(imputation.impute_daily_features(daily), folder, "imputed_features")
+    return imputation.record_gaps(daily, max_gap_days)
+
+
+def impute_daily_features(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    sensors: Sensors = SENSORS,
+    max_gap_days: int | None = imputation.MAX_GAP_DAYS,
+) -> DataFrame:
+    """Five completed versions of the main daily features; stores imputed shares and unfilled gaps."""
+    folder, observations = output_folder(spark, out), observations_in(spark, data_dir)
+    daily = write_table(daily_features(observations, sensors=sensors), folder, "daily_all")
+    completed = imputation.impute_daily_features(daily, max_gap_days=max_gap_days)
+    imputed = write_table(completed, folder, "imputed_features")
     write_table(imputation.imputed_shares(imputed), folder, "imputed_shares")
+    unfilled = imputation.record_gaps(daily, max_gap_days).where("NOT is_filled")
+    write_table(unfilled.drop("is_filled"), folder, "unfilled_gaps")
     return imputed
 
 
 def pooled_feature_means(
-    spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    sensors: Sensors = SENSORS,
+    max_gap_days: int | None = imputation.MAX_GAP_DAYS,
 ) -> DataFrame:
     """Cohort means over the imputed features, with errors that include the imputation's."""
-    return imputation.pooled_feature_means(impute_daily_features(spark, data_dir, sensors=sensors))
+    imputed = impute_daily_features(spark, data_dir, out, sensors, max_gap_days)
+    return imputation.pooled_feature_means(imputed)

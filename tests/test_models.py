@@ -225,6 +225,18 @@ def test_imputation_adds_days_only_within_enrolment_and_keeps_stray_ones(spark):
     assert values_of(shares.where(stray), "n_days", "imputed_share") == [(10, 0.5)]
 
 
+@pytest.mark.parametrize(("limit", "unfilled"), [(28, [29]), (27, [28, 29]), (None, [])])
+def test_imputation_reports_the_gaps_that_it_leaves_unfilled(spark, limit, unfilled):
+    days = simulated_days(8, 3)
+    own = days[PARTICIPANT] == days.loc[0, PARTICIPANT]
+    days.loc[own, "date"] = [date(2024, 1, 1), date(2024, 1, 30), date(2024, 2, 29)]
+    daily = frame(spark, days)
+    gaps = imputation.record_gaps(daily, limit).where("NOT is_filled")
+    assert [n_days for (n_days,) in values_of(gaps, "n_days")] == unfilled
+    completed = imputation.impute_daily_features(daily, max_gap_days=limit)
+    assert values_of(imputation.imputed_shares(completed), "max(n_days)") == [(60 - sum(unfilled),)]
+
+
 def test_a_fit_that_has_not_converged_says_so(spark):
     sequences = symbol_sequences(minutes_in(spark, data_folder("sf0.001")))
     with pytest.warns(NotConvergedWarning):
