@@ -5,15 +5,19 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pulsegrid.models.imputation import MAX_GAP_DAYS
+from pulsegrid.plans.export_store import maintain_export_store
+from pulsegrid.plans.pages import render_reports
 from pulsegrid.plans.prepare import exports_to_daily, exports_to_sleep
-from pulsegrid.plans.refresh import apply_download
+from pulsegrid.plans.refresh import MAIN_SUMMARIES, SUMMARIES
 from pulsegrid.plans.sleep import write_sleep_tables
 from pulsegrid.plans.stages import StagedRun, daily_stages
+from pulsegrid.plans.study import Study
+from pulsegrid.plans.withdrawal import withdraw_participant
 from pulsegrid.queries.catalog import QUERIES
 from pulsegrid.sensors import DEFAULT_PREFIX, Sensors
-from pulsegrid.session import build_session, materialize
+from pulsegrid.session import build_session
 from pulsegrid.sources.export_tree import ExportTree
-from pulsegrid.sources.exports import read_exports
 from pulsegrid.sources.store import DEFAULT_BUCKETS
 from pulsegrid.sources.tables import CLEAN_TABLE, read_table, write_table
 from pulsegrid.streaming import monitors, observations
@@ -64,11 +68,32 @@ def _prepare_sleep(options: argparse.Namespace) -> None:
     exports_to_sleep(build_session(), options.raw, options.out, options.prefix)
 
 
+def _report(options: argparse.Namespace) -> None:
+    """Write the loading report and the daily-summaries report as HTML pages."""
+    stacked = read_table(build_session(), options.processed, "stacked")
+    render_reports(stacked, options.daily, options.out)
+
+
 def _update(options: argparse.Namespace) -> None:
-    """Merge a tree of new downloads into the store, and refresh what they affect."""
-    exports = ExportTree(build_session(), options.raw, options.prefix).open()
-    download = materialize(read_exports(exports), "download")
-    apply_download(download, options.store, _sensors(options), options.buckets)
+    """Load the export files that the store has not seen, and refresh what they affect."""
+    settings = {name: getattr(options, name) for name in ("raw", "prefix", "summaries", "buckets")}
+    maintain_export_store(build_session(), options.store, "load", **settings)
+
+
+def _retract(options: argparse.Namespace) -> None:
+    """Take a faulty download out of the store for good, and restore the copies it displaced."""
+    maintain_export_store(build_session(), options.store, "retract", download=options.download)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the store's small files, and list the folders that it no longer uses."""
+    study = maintain_export_store(build_session(), options.store, "compact")
+    print("\n".join(study.superseded_folders()))
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Erase a participant and their renamed folders from the store, and keep them out."""
+    withdraw_participant(Study(build_session(), options.store), options.participant)
 
 
 def _resume(options: argparse.Namespace) -> None:
@@ -95,7 +120,7 @@ def _stream(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and store its rows as <name>_result."""
     query = QUERIES[options.name]
-    settings = {"out": options.out, "sensors": _sensors(options)}
+    settings = {"out": options.out, "sensors": _sensors(options), "max_gap_days": options.max_gap}
     taken = settings.keys() & inspect.signature(query).parameters
     result = query(build_session(), options.data, **{name: settings[name] for name in taken})
     write_table(result, options.out, f"{options.name}_result")
@@ -124,7 +149,14 @@ def _parser() -> argparse.ArgumentParser:
     for timed in (prepare, sleep):
         timed.add_argument("--clock", choices=["utc", "local"], default="utc", help="of the days")
     command("prepare-sleep", _prepare_sleep, "raw", "out")
+    command("report", _report, "processed", "daily", "out")
     update = command("update", _update, "raw", "store")
+    update.add_argument(
+        "--summaries", nargs="*", choices=SUMMARIES, default=MAIN_SUMMARIES, help="to begin keeping"
+    )
+    command("retract", _retract, "store").add_argument("download", help="the name of its folder")
+    command("compact", _compact, "store")
+    command("withdraw", _withdraw, "store").add_argument("participant", help="any of their ids")
     command("resume", _resume, "data", "out")
     watch = command("watch", _watch, "raw", "out")
     watch.add_argument("table", choices=_WATCHED_TABLES, nargs="?", default="readings")
@@ -136,7 +168,11 @@ def _parser() -> argparse.ArgumentParser:
         storing.add_argument(
             "--buckets", type=int, default=DEFAULT_BUCKETS, help="of participants, in a new store"
         )
-    command("query", _query, "data", "out").add_argument("name", choices=QUERIES, metavar="name")
+    query = command("query", _query, "data", "out")
+    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument(
+        "--max-gap", type=int, default=MAX_GAP_DAYS, help="the most days in a row to impute"
+    )
     command("list", _list)
     return parser
 

@@ -18,6 +18,13 @@ DAILY_BINS = 40
 PARTICIPANT_BINS = 30
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+OVERVIEW_METRICS = {
+    "Rows (participant-days)": "count(*)",
+    "Participants": f"count(DISTINCT {PARTICIPANT})",
+    "First date": "min(date)",
+    "Last date": "max(date)",
+}
+
 # The simple daily variables that the report describes, and the names of their medians.
 REPORTED = {
     "steps_sum_24hr": "median_steps",
@@ -68,13 +75,7 @@ def participants_per_type(counts: DataFrame) -> DataFrame:
 
 def daily_overview(daily: DataFrame) -> DataFrame:
     """The size and date range of a daily table, as text."""
-    metrics = {
-        "Rows (participant-days)": F.count("*"),
-        "Participants": F.count_distinct(PARTICIPANT),
-        "First date": F.min("date"),
-        "Last date": F.max("date"),
-    }
-    values = daily.agg(*(metric.cast("string").alias(name) for name, metric in metrics.items()))
+    values = daily.agg(*named(**{name: f"string({sql})" for name, sql in OVERVIEW_METRICS.items()}))
     return values.unpivot([], None, "metric", "value")
 
 

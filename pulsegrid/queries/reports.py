@@ -7,6 +7,7 @@ from pulsegrid.operators import reports
 from pulsegrid.operators.beats import daily_adherence
 from pulsegrid.operators.combine import stack
 from pulsegrid.operators.daily import daily_features, daily_simple
+from pulsegrid.plans import pages
 from pulsegrid.plans.reports import write_daily_report, write_load_report
 from pulsegrid.queries.inputs import observations_in, output_folder
 from pulsegrid.sensors import SENSORS, Sensors
@@ -44,6 +45,15 @@ def daily_report(
     return write_daily_report(spark, folder, f"{folder}/report")["daily_overview"]
 
 
+def render_reports(
+    spark: SparkSession, data_dir: str, out: str | None = None, sensors: Sensors = SENSORS
+) -> DataFrame:
+    """Write both reports as pages with tables and charts, and return the items that they show."""
+    folder = output_folder(spark, out)
+    _store_report_input(spark, data_dir, folder, sensors)
+    return pages.render_reports(read_table(spark, data_dir, "readings"), folder, f"{folder}/report")
+
+
 def participant_days(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """Each participant's observed days and valid wear days."""
     observations = observations_in(spark, data_dir)

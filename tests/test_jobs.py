@@ -67,6 +67,8 @@ def test_prepare_takes_a_tree_to_the_daily_table_and_replaces_earlier_output(spa
     assert [row["n_rows"] for row in stored(processed, "qc_coverage")] == [5, 1, 2]
     assert len(tables_in(processed / "report")) == 3
     assert len(tables_in(daily / "report")) == 6
+    assert "P 1+x%25" in (processed / "report" / "loading.html").read_text(encoding="utf-8")
+    assert "<svg" in (daily / "report" / "daily.html").read_text(encoding="utf-8")
     combined = {"daily_all", "daily_all_simple", "repeated_days"}
     assert tables_in(daily) == {*SIMPLE_TABLES, *DETAILED_TABLES, *combined}
     assert stored(daily, "daily_stress") == stored(daily, "repeated_days") == []
