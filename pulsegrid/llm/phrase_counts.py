@@ -8,7 +8,7 @@ partition is a phrase's count, and any partition below the least count is abando
 Three measures keep the shuffle small and even, and none of them loses an occurrence:
 
 - A suffix ends before its first rare word, which no frequent phrase can hold.
-- A task sends equal suffixes once, with a weight, and all those of a route as one *bundle*.
+- A task sends equal suffixes once, with a weight, and all those of a route as one compressed *bundle*.
 - A route that draws too many suffixes is dealt out again by one more leading word.
 """
 
@@ -29,8 +29,6 @@ from pulsegrid.llm.documents import stored, text_bytes
 from pulsegrid.llm.packed import (
     Packed,
     as_bytes,
-    binary_array,
-    by_size,
     byte_class,
     is_in,
     lower_case_words,
@@ -49,9 +47,12 @@ _ENDS_CLAUSE = byte_class(_CLAUSE_ENDS)
 _WORD_BYTES = byte_class(bytes(range(256)).translate(None, _CLAUSE_ENDS + _BLANKS))
 
 _COUNTS = "lang string, phrase binary, count long"
-_BUNDLES = "lang string, lead int, route long, n_suffixes long, suffixes binary, weights binary"
+_BUNDLES = "lang string, lead int, route long, n_suffixes long, n_bytes long, packed binary"
 _ROUTE = ["lang", "lead", "route"]
-_BYTES_AT_ONCE = 1 << 23
+# Suffixes take far more memory than their text, so less of it is routed than counted at a time.
+_BYTES_COUNTED = 1 << 22
+_BYTES_ROUTED = 1 << 21
+_CODEC = "zstd"
 _BITS_PER_WORD = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NO_WORD = -1
@@ -172,18 +173,19 @@ def frequent_prefixes(suffixes: Suffixes, min_count: int) -> Iterator[np.ndarray
             keys, weights = keys[staying], weights[staying]
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Packed]]:
+def _by_language(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[tuple[str, Packed]]:
     for batch in batches:
         languages = batch["lang"].dictionary_encode()
-        numbers = languages.indices.to_numpy()
+        numbers, lengths = languages.indices.to_numpy(), pc.binary_length(batch["data"]).to_numpy()
         groups = np.split(np.argsort(numbers, kind="stable"), np.cumsum(np.bincount(numbers)))
         for lang, members in zip(languages.dictionary.to_pylist(), groups):
-            for rows in by_size(batch.take(members), "data", _BYTES_AT_ONCE):
-                yield lang, pack(rows["data"])
+            slices = offsets_of(lengths[members])[:-1] // n_bytes
+            for some in np.split(members, np.flatnonzero(np.diff(slices)) + 1):
+                yield lang, pack(batch["data"].take(some))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, texts in _by_language(batches):
+    for lang, texts in _by_language(batches, _BYTES_COUNTED):
         words, _ = lower_case_words(texts, _WORD_BYTES)
         yield _as_counts(lang, *words.value_counts().flatten())
         yield _as_counts(lang, pa.array([b""]), [len(words)])
@@ -193,7 +195,7 @@ def _route_texts(
     batches: Iterator[pa.RecordBatch], word_filter: Broadcast, max_words: int, n_routes: int
 ) -> Iterator[pa.RecordBatch]:
     cells = word_filter.value
-    for lang, texts in _by_language(batches):
+    for lang, texts in _by_language(batches, _BYTES_ROUTED):
         spelled, places = lower_case_words(texts, _WORD_BYTES)
         vocabulary, words = _numbered(spelled)
         checksums = _checksums(lang, vocabulary)
@@ -247,14 +249,18 @@ def _bundled(
     routes = (hashes % n_routes).astype(np.int64)
     by_route = np.argsort(routes)
     routes, sizes = np.unique(routes, return_counts=True)
+    texts = as_bytes(_joined(distinct.take(by_route), sizes, b"\n"))
+    weights = np.split(weights[by_route], sizes.cumsum())
+    contents = [some.tobytes() + text for some, text in zip(weights, texts)]
+    packed = [pa.compress(content, _CODEC, asbytes=True) for content in contents]
     return pa.record_batch(
         {
             "lang": pa.repeat(lang, len(routes)),
             "lead": np.full(len(routes), lead, np.int32),
             "route": routes,
             "n_suffixes": sizes,
-            "suffixes": _joined(distinct.take(by_route), sizes, b"\n"),
-            "weights": binary_array(weights[by_route].view(np.uint8), weights.itemsize * sizes),
+            "n_bytes": pa.array(map(len, contents), pa.int64()),
+            "packed": pa.array(packed, pa.binary()),
         }
     )
 
@@ -265,11 +271,15 @@ def _each_bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int,
 
 def _unbundled(bundles: pa.RecordBatch) -> tuple[str, int, Suffixes]:
     """The language, lead and suffixes of some bundles of one route."""
-    split = pc.split_pattern(pc.split_pattern(bundles["suffixes"], b"\n").flatten(), b" ")
+    weights, texts = [], []
+    for bundle in bundles.to_pylist():
+        content = pa.decompress(bundle["packed"], bundle["n_bytes"], _CODEC, asbytes=True)
+        weights.append(np.frombuffer(content, np.uint32, bundle["n_suffixes"]).copy())
+        texts.append(content[weights[-1].nbytes :])
+    split = pc.split_pattern(pc.split_pattern(pa.array(texts), b"\n").flatten(), b" ")
     offsets = split.offsets.to_numpy().astype(np.int64)
     vocabulary, words = _numbered(split.flatten().cast(pa.binary()))
-    weights = pack(bundles["weights"]).data.view(np.uint32)
-    suffixes = Suffixes(vocabulary, words, offsets[:-1], np.diff(offsets), weights)
+    suffixes = Suffixes(vocabulary, words, offsets[:-1], np.diff(offsets), np.concatenate(weights))
     return bundles["lang"][0].as_py(), bundles["lead"][0].as_py(), suffixes
 
 
