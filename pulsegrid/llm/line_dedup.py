@@ -37,21 +37,22 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 _VARIANTS_AT_ONCE = 1 << 17
 
 
-def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 20) -> DataFrame:
+def dedupe_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """Remove each line that has an earlier line within ``max_edits`` character edits.
 
-    Earlier means in an earlier document or further up, whether or not that line stays. A line of
-    fewer than ``min_fuzzy_chars`` characters matches only its exact copies, and blank lines always
-    stay. The work per line grows with its length to the power of ``max_edits``.
+    Earlier means in an earlier document or further up, whether or not that line stays. The bound
+    holds for lines of every length, but blank lines always stay. The work per line grows with its
+    length to the power of ``max_edits``.
 
     Returned are the remaining ``text`` and its ``n_chars``, the original ``n_lines`` that are not
-    blank, and the numbers of the ``removed_lines``, from 0. Null texts have no lines and stay null.
+    blank, the numbers of the ``removed_lines``, from 0, and ``n_removed_chars``. Null texts have no
+    lines and stay null.
     See `pulsegrid.llm.documents` for ids, ties, repeated rows, other columns and empty tables.
     """
     if max_edits < 1:
         raise ValueError("max_edits must be at least 1")
     rows = working_rows(docs)
-    firsts = stored(_first_copies(rows, max_edits, min_fuzzy_chars), "first-lines")
+    firsts = stored(_first_copies(rows, max_edits), "first-lines")
     suspects = stored(_lines_that_share_a_segment(rows, firsts), "suspect-lines")
     candidates = stored(_candidates(suspects, max_edits), "candidate-lines")
     near_copies = stored(_verified(candidates, suspects, max_edits), "near-lines")
@@ -62,21 +63,20 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 20)
     )
     rebuilt = rows.join(staying, KEY, "left").select("*", spread(bind(_lines(), _rebuilt)))
     text = F.when(F.col("text").isNotNull(), F.col("remaining"))
-    rebuilt = rebuilt.withColumns({"text": text, "n_chars": F.length(text).cast("long")})
-    return with_results(docs, rebuilt, "text", "n_chars", "n_lines", "removed_lines")
+    n_removed = F.coalesce(F.length("text") - F.length(text), F.lit(0))
+    sizes = {"n_chars": F.length(text).cast("long"), "n_removed_chars": n_removed.cast("long")}
+    rebuilt = rebuilt.withColumns({"text": text, **sizes})
+    return with_results(docs, rebuilt, "text", *sizes, "n_lines", "removed_lines")
 
 
 def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
-def _first_copies(rows: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
+def _first_copies(rows: DataFrame, max_edits: int) -> DataFrame:
     """The earliest place of each distinct line, with the hashes of its ``segments``."""
     line = F.col("line")
-    segments = bind(
-        F.length(line),
-        lambda length: F.when(length >= min_fuzzy_chars, _segments(line, length, max_edits)),
-    )
+    segments = bind(F.length(line), lambda length: _segments(line, length, max_edits))
     return (
         rows.select(*KEY, F.posexplode(_lines()).alias("line_no", "line"))
         .where(line.rlike(WORD_CHARACTER))

@@ -17,9 +17,9 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def brute_force(texts, max_edits, min_fuzzy_chars):
+def brute_force(texts, max_edits):
     def are_near(a, b):
-        return edit_distance(a, b) <= (max_edits if min(len(a), len(b)) >= min_fuzzy_chars else 0)
+        return edit_distance(a, b) <= max_edits
 
     seen, remaining = [], []
     for text in texts:
@@ -32,8 +32,8 @@ def brute_force(texts, max_edits, min_fuzzy_chars):
     return remaining
 
 
-@pytest.mark.parametrize(("max_edits", "min_fuzzy_chars"), [(1, 6), (1, 1), (2, 4)])
-def test_equals_brute_force(spark, max_edits, min_fuzzy_chars):
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_equals_brute_force(spark, max_edits):
     chance, lines = random.Random(max_edits), ["", " "] * 5
     for length in [*range(1, 16)] * 2:
         line = "".join(chance.choices("aabé🙂", k=length))
@@ -44,8 +44,8 @@ def test_equals_brute_force(spark, max_edits, min_fuzzy_chars):
                 line = line[:at] + chance.choice(["", "a", "b"]) + line[at + chance.randint(0, 1) :]
     chance.shuffle(lines)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
-    deduped = dedupe_lines(documents(spark, texts).repartition(3), max_edits, min_fuzzy_chars)
-    assert by_id(deduped, "text") == brute_force(texts, max_edits, min_fuzzy_chars)
+    deduped = dedupe_lines(documents(spark, texts).repartition(3), max_edits)
+    assert by_id(deduped, "text") == brute_force(texts, max_edits)
 
 
 def test_very_long_lines_and_a_line_that_is_everywhere(spark):
