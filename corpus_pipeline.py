@@ -30,12 +30,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line, and documents that lose all of theirs.
+    """Remove lines within one edit of an earlier line, and documents that lose most of their text.
 
+    Such a document is a near copy, and its remains would look like nothing else to the next stage.
     Null and blank texts have no lines to lose, and stay. Repeated rows are treated alike.
     """
-    deduped = dedupe_lines(docs)
-    return deduped.where("n_lines = 0 OR size(removed_lines) < n_lines").select(DOCUMENT_COLUMNS)
+    has_enough_left = "size(removed_lines) < n_lines AND n_removed_chars <= n_chars"
+    return dedupe_lines(docs).where(f"n_lines = 0 OR ({has_enough_left})").select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pulsegrid.llm import queries
 from pulsegrid.llm.decontamination import decontaminate
-from pulsegrid.sources.tables import read_table, table_path
+from pulsegrid.sources.tables import read_table, table_path, write_tables
 from tests.compare import assert_same, data_folder
+from tests.llm.corpus import by_id, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +53,19 @@ def test_the_pipeline_leaves_clean_distinct_text_in_a_more_even_mix(spark, folde
 
     english = F.expr("sum(if(lang = 'en', n_chars, 0)) / sum(n_chars)")
     assert mixed.agg(english).first()[0] < original.agg(english).first()[0] - 0.1
+
+
+def test_the_pipeline_leaves_one_of_each_near_copy_and_no_fragment(spark, tmp_path):
+    originals = [[prose(10 * n + line, 60) for line in range(6)] for n in range(12)]
+    texts = ["\n".join(lines) for lines in originals]
+    for n, lines in enumerate(originals):
+        # Copies with a new word in one or two lines, and a copy whose lines break elsewhere.
+        texts.append("\n".join([*(f"{line} edited" for line in lines[: 1 + n % 2]), *lines[2:]]))
+        texts.append(" ".join(lines))
+    tables = {
+        "documents": documents(spark, texts),
+        "labels": spark.createDataFrame([], "doc_id long, quality int, toxic int"),
+        "benchmark": spark.createDataFrame([], "item_id long, text string"),
+    }
+    write_tables(tables, str(tmp_path))
+    assert by_id(corpus_pipeline.run(spark, str(tmp_path)), "text") == texts[: len(originals)]
