@@ -1,101 +1,128 @@
-"""A generalised suffix automaton over words (Blumer et al., 1985)."""
+"""A generalised suffix automaton over numbered words (Blumer et al., 1985), in flat arrays.
 
-from collections import defaultdict
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+A state stands for the runs of words that end at the same places in the items. Only the states of
+runs with up to ``window`` words are built, since a longer match holds nothing that those do not.
+"""
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from pulsegrid.llm.packed import ranges
+
+# Stands before each item or text, and for a word that no item has.
+BREAK = -1
 
 _ROOT = 0
+_LANE_WORDS = 128
 
 
 class SuffixAutomaton:
     """Recognises every run of consecutive words of some items, in space linear in their length.
 
-    An item's *windows* are its runs of ``window`` words, or all of it if it is shorter.
+    ``items`` holds their words, with a `BREAK` before each item. An item's *windows* are its runs
+    of ``window`` words, or all of it if it is shorter.
     """
 
-    def __init__(self, items: Iterable[tuple[Hashable, Sequence[bytes]]], window: int):
-        self._moves: list[dict[bytes, int]] = [{}]
-        self._link = [-1]
-        self._longest = [0]
-        items = [(item_id, words) for item_id, words in items if words]
-        for _, words in items:
-            state = _ROOT
-            for word in words:
-                state = self._extend(state, word)
-        self._shortest_window = min([window, *(len(words) for _, words in items)])
-        self._mark_windows(items, window)
-
-    def longest_matches(self, words: Iterable[bytes], at_least: int) -> Iterator[tuple]:
-        """``(end, length, state)`` wherever the longest match ending there is long enough."""
-        moves, link, longest = self._moves, self._link, self._longest
-        known = moves[_ROOT]
-        state = length = 0
-        for end, word in enumerate(words, 1):
-            if word not in known:
-                state = length = 0
-                continue
-            while word not in moves[state]:
-                state = link[state]
-                length = longest[state]
-            state = moves[state][word]
-            length += 1
-            if length >= at_least:
-                yield end, length, state
-
-    def find_windows(self, words: Iterable[bytes]) -> tuple[list[tuple[int, int]], set]:
-        """The half-open word spans of all occurring windows, and the items that have them."""
-        spans, found = [], set()
-        for end, length, state in self.longest_matches(words, self._shortest_window):
-            while state := self._nearest_window[state]:
-                if length >= self._window_length[state]:
-                    spans.append((end - self._window_length[state], end))
-                    found.add(state)
-                state = self._link[state]
-        return spans, set().union(*(self._items[state] for state in found))
-
-    def _extend(self, last: int, word: bytes) -> int:
-        if word in self._moves[last]:
-            return self._exact_successor(last, word)
-        new, state = self._add_state(self._longest[last] + 1, _ROOT, {}), last
-        while state >= 0 and word not in self._moves[state]:
-            self._moves[state][word] = new
-            state = self._link[state]
-        if state >= 0:
-            self._link[new] = self._exact_successor(state, word)
-        return new
-
-    def _exact_successor(self, state: int, word: bytes) -> int:
-        """The state whose longest run is that of ``state`` and the word, split off if need be."""
-        target, length = self._moves[state][word], self._longest[state] + 1
-        if self._longest[target] == length:
-            return target
-        clone = self._add_state(length, self._link[target], dict(self._moves[target]))
-        self._link[target] = clone
-        while state >= 0 and self._moves[state].get(word) == target:
-            self._moves[state][word] = clone
-            state = self._link[state]
-        return clone
-
-    def _add_state(self, longest: int, link: int, moves: dict[bytes, int]) -> int:
-        self._longest.append(longest)
-        self._link.append(link)
-        self._moves.append(moves)
-        return len(self._moves) - 1
-
-    def _mark_windows(self, items: list, window: int) -> None:
+    def __init__(self, items: np.ndarray, window: int):
+        self._window = window
+        self._mark_windows(items, *self._build(items))
+
+    def longest_matches(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """At each word, the length and state of the longest match that ends there, up to a window.
+
+        The words stream through in many lanes at once. Each lane starts a window early.
+        """
+        lead = self._window - 1
+        padded = np.pad(words, (lead, _LANE_WORDS), constant_values=BREAK)
+        steps = sliding_window_view(padded, lead + _LANE_WORDS)[::_LANE_WORDS].T
+        lengths, states = np.zeros((2, *steps.shape), np.int32)
+        length, state = np.zeros((2, steps.shape[1]), np.int64)
+        for step, word in enumerate(steps):
+            self._advance(length, state, word)
+            lengths[step], states[step] = length, state
+        return lengths[lead:].T.ravel()[: len(words)], states[lead:].T.ravel()[: len(words)]
+
+    def find_windows(self, words: np.ndarray) -> np.ndarray:
+        """Rows of the starts, ends and states of all windows that occur, by their ends."""
+        lengths, states = self.longest_matches(words)
+        ends, found = np.arange(1, len(words) + 1), [np.zeros((3, 0), np.int64)]
+        while len(ends):
+            states = self._nearest_window[states]
+            ends, states = ends[states != _ROOT], states[states != _ROOT]
+            sizes = self._window_words[states]
+            found.append(np.stack([ends - sizes, ends, states])[:, lengths[ends - 1] >= sizes])
+            states = self._link[states]
+        windows = np.hstack(found)
+        return windows[:, np.argsort(windows[1])]
+
+    def items_with(self, states: np.ndarray) -> np.ndarray:
+        """The numbers of the items that have the windows of these states, from 0."""
+        distinct = np.unique(states).astype(self._owned_states.dtype)
+        first, end = (self._owned_states.searchsorted(distinct, side) for side in ("left", "right"))
+        return np.unique(self._owners[ranges(first, end - first)])
+
+    def _advance(self, length: np.ndarray, state: np.ndarray, word: np.ndarray) -> None:
+        """Extend each lane's match by its word, after shortening it as far as that takes."""
+        np.minimum(length, self._window - 1, out=length)
+        outgrown = np.flatnonzero(self._shortest[state] > length)
+        state[outgrown] = self._link[state[outgrown]]
+        is_break = word == BREAK
+        state[is_break], length[is_break] = _ROOT, 0
+        lanes = np.flatnonzero(~is_break)
+        while len(lanes):
+            wanted = state[lanes] << 32 | word[lanes]
+            places = self._moves.searchsorted(wanted)
+            can_move = self._moves[places] == wanted
+            moving = lanes[can_move]
+            lanes = lanes[~can_move & (state[lanes] != _ROOT)]
+            state[moving] = self._targets[places[can_move]]
+            length[moving] += 1
+            length[lanes] = self._shortest[state[lanes]] - 1
+            state[lanes] = self._link[state[lanes]]
+
+    def _build(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lengthen all runs leftwards a word at a time; return each word's last length and state.
+
+        A run that occurs less often than its own suffix begins a state, which links to that one.
+        """
+        ends = np.arange(len(items), dtype=np.int32)
+        lengths, states = np.zeros((2, len(items)), np.int32)
+        link, shortest, counts = (np.array([first], np.int32) for first in (_ROOT, 0, len(items)))
+        moves, targets = [np.array([np.iinfo(np.int64).max])], [np.array([_ROOT], np.int32)]
+        for length in range(1, self._window + 1):
+            ends = ends[items[ends - length + 1] != BREAK]
+            runs = states[ends].astype(np.int64) << 32 | items[ends - length + 1]
+            ends = ends[np.argsort(runs)]
+            runs.sort()
+            firsts = np.flatnonzero(np.diff(runs, prepend=-1))
+            examples, n_places = ends[firsts], np.diff(firsts, append=len(ends)).astype(np.int32)
+            suffixes, sources = states[examples], states[examples - 1]
+            is_new = n_places < counts[suffixes]
+            own = np.where(is_new, len(link) - 1 + is_new.cumsum(dtype=np.int32), suffixes)
+            # The moves of a state are the same for all its runs, so its shortest one stands for it.
+            is_first = shortest[sources] == length - 1
+            moves.append(sources[is_first].astype(np.int64) << 32 | items[examples[is_first]])
+            targets.append(own[is_first])
+            link, counts = np.append(link, suffixes[is_new]), np.append(counts, n_places[is_new])
+            shortest = np.pad(shortest, (0, is_new.sum()), constant_values=length)
+            lengths[ends], states[ends] = length, np.repeat(own, n_places)
+        moves = np.concatenate(moves)
+        self._targets = np.concatenate(targets)[np.argsort(moves)]
+        moves.sort()
+        self._moves, self._link, self._shortest = moves, link, shortest
+        return lengths, states
+
+    def _mark_windows(self, items: np.ndarray, lengths: np.ndarray, states: np.ndarray) -> None:
         """Note the items of each state that holds a window, and shortcuts to those states."""
-        link, longest = self._link, self._longest
-        states = range(1, len(link))
-        holder = self._nearest({s for s in states if longest[link[s]] < window <= longest[s]})
-        self._items = defaultdict(set)
-        for item_id, words in items:
-            for _, _, state in self.longest_matches(words, min(window, len(words))):
-                self._items[holder[state] or state].add(item_id)
-        self._window_length = {state: min(window, longest[state]) for state in self._items}
-        self._nearest_window = self._nearest(set(self._items))
-
-    def _nearest(self, marked: set[int]) -> list[int]:
-        """For each state, the first marked one along its suffix links, or else the root."""
-        nearest = [_ROOT] * len(self._link)
-        for state in sorted(range(1, len(nearest)), key=self._longest.__getitem__):
-            nearest[state] = state if state in marked else nearest[self._link[state]]
-        return nearest
+        is_break = items == BREAK
+        ends = np.flatnonzero((lengths == self._window) | (~is_break & np.roll(is_break, -1)))
+        ends = ends[np.argsort(states[ends])]
+        self._owned_states, self._owners = states[ends], is_break.cumsum(dtype=np.int32)[ends] - 1
+        self._window_words = np.zeros_like(self._link)
+        self._window_words[self._owned_states] = lengths[ends]
+        # States are numbered by their shortest run, so a link always leads to an earlier block.
+        self._nearest_window = np.zeros_like(self._link)
+        blocks = self._shortest.searchsorted(np.arange(1, self._window + 2, dtype=np.int32))
+        for block in map(np.arange, blocks[:-1], blocks[1:]):
+            inherited = self._nearest_window[self._link[block]]
+            self._nearest_window[block] = np.where(self._window_words[block], block, inherited)

@@ -1,20 +1,28 @@
 """Removing benchmark passages from training documents.
 
 Documents stream through a suffix automaton of the test items, which tracks the longest match at
-each word. They are never shuffled.
+each word. The automaton is built once and broadcast, so the corpus is read once and not shuffled.
 """
 
 import math
 import re
+from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from pulsegrid.llm.automaton import SuffixAutomaton
+from pulsegrid.llm.automaton import BREAK, SuffixAutomaton
 from pulsegrid.llm.documents import (
+    KEY,
+    Span,
     cut_spans,
-    each_row,
     merge_spans,
     spread,
     stored,
@@ -22,12 +30,15 @@ from pulsegrid.llm.documents import (
     with_results,
     working_rows,
 )
+from pulsegrid.llm.packed import by_size, byte_class, lower_case_words, pack
 
 # A word consists of digits, letters and anything beyond ASCII.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-_TO_WORDS = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
+_WORD_BYTES = byte_class(bytes(byte for byte in range(256) if _WORD.match(chr(byte))))
 
+_BYTES_AT_ONCE = 1 << 22
 _SPANS = "array<struct<start: int, end: int>>"
+_FINDINGS = {"word_spans": _SPANS, "item_ids": "array<string>"}
 _MATCHES = (
     f"n_words long, n_hit long, word_spans {_SPANS}, item_ids array<string>, spans {_SPANS},"
     " cleaned string"
@@ -39,7 +50,7 @@ def decontaminate(
     benchmark: DataFrame,
     min_words: int = 10,
     max_coverage: float = 0.5,
-    shard_bytes: int = 2_000_000,
+    shard_bytes: int = 32_000_000,
 ) -> DataFrame:
     """Cut the passages of ``benchmark`` (``item_id``, ``text``) out of the documents.
 
@@ -49,26 +60,34 @@ def decontaminate(
     ``item_ids`` as sorted strings, and ``kept``, which is false if more than ``max_coverage`` of
     the words were hit.
 
-    A benchmark of more than ``shard_bytes`` is matched in several passes, so that no automaton
-    outgrows a task. Null texts have no words and stay null. An item without words matches nothing;
-    one without an id is cut out but not listed. A repeated item id is listed once. See
-    `pulsegrid.llm.documents` for ids, repeated rows, other columns and empty tables.
+    An automaton takes about eight times the size of its items in each task. So that none outgrows
+    it, each further ``shard_bytes`` of benchmark cost one more scan, which stores only its matches.
+
+    Null texts have no words and stay null. An item without words matches nothing; one without an
+    id is cut out but not listed. A repeated item id is listed once. See `pulsegrid.llm.documents`
+    for ids, repeated rows, other columns and empty tables.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     n_bytes = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     n_shards = math.ceil(n_bytes / shard_bytes)
 
-    rows = working_rows(docs)
-    carried = rows.columns
-    rows = rows.withColumns(
-        {"word_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    for shard in range(n_shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
-        shared = docs.sparkSession.sparkContext.broadcast(list(map(tuple, own.collect())))
-        match = each_row(_Matcher(shared, min_words), _MATCHES)
-        rows = stored(rows, "matches") if shard else rows
-        rows = rows.select(*carried, spread(match(text_bytes(), "word_spans", "item_ids")))
+    def broadcast_shard(number: int) -> Broadcast:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == number)
+        return docs.sparkSession.sparkContext.broadcast(_Shard(own.toArrow(), min_words))
+
+    rows, earlier = working_rows(docs), []
+    nothing = [F.lit(None).cast(kind) for kind in _FINDINGS.values()]
+    for shard in map(broadcast_shard, range(1, n_shards)):
+        hit = rows.select(*KEY, _matches(shard, *nothing)).where("n_hit > 0")
+        earlier.append(stored(hit.select(*KEY, *_FINDINGS), "matches"))
+        shard.destroy()
+    if earlier:
+        merged = (F.flatten(F.collect_set(name)).alias(name) for name in _FINDINGS)
+        found = stored(reduce(DataFrame.union, earlier).groupBy(*KEY).agg(*merged), "matches")
+        matches = _matches(broadcast_shard(0), *map(F.col, _FINDINGS))
+        rows = rows.join(found, KEY, "left").select(*rows.columns, matches)
+    else:
+        rows = rows.select("*", _matches(broadcast_shard(0), *nothing))
 
     text = F.coalesce("cleaned", "text")
     kept = F.col("n_hit") <= max_coverage * F.col("n_words")
@@ -77,29 +96,65 @@ def decontaminate(
     return with_results(docs, rows, *results)
 
 
-def _words(text: bytes) -> list[bytes]:
-    return bytes(text).translate(_TO_WORDS).split()
-
-
-class _Matcher:
-    """Adds the matches of one shard to a document's earlier ones. Each task builds it once."""
-
-    def __init__(self, items: Broadcast, min_words: int):
-        self._items, self._min_words = items, min_words
-        self._automaton: SuffixAutomaton | None = None
-
-    def __call__(self, text: bytes, earlier_spans: list[dict], earlier_items: list[str]) -> tuple:
-        if self._automaton is None:
-            items = ((item_id, _words(item)) for item_id, item in self._items.value)
-            self._automaton = SuffixAutomaton(items, self._min_words)
-        words = _words(text)
-        hits, item_ids = self._automaton.find_windows(words)
-        hits = merge_spans([*hits, *((span["start"], span["end"]) for span in earlier_spans)])
-        if not hits:
-            return len(words), 0, [], [], [], None
-        original = text.decode()
-        places = [word.span() for word in _WORD.finditer(original)]
-        spans = [(places[start][0], places[end - 1][1]) for start, end in hits]
-        n_hit = sum(end - start for start, end in hits)
-        item_ids = sorted(item_ids.union(earlier_items) - {None})
-        return len(words), n_hit, hits, item_ids, spans, cut_spans(original, spans)
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, and where those of each text begin, followed by their number."""
+    packed = pack(texts)
+    words, starts = lower_case_words(packed, _WORD_BYTES)
+    return words, starts.searchsorted(packed.offsets)
+
+
+class _Shard:
+    """Some test items: their ids, their vocabulary, and the automaton of their words."""
+
+    def __init__(self, items: pa.Table, min_words: int):
+        words, firsts = _words(items["text"].combine_chunks())
+        encoded = words.dictionary_encode()
+        self._item_ids, self._vocabulary = items["item_id"].combine_chunks(), encoded.dictionary
+        numbers = np.insert(encoded.indices.to_numpy(), firsts[:-1], BREAK)
+        self._automaton = SuffixAutomaton(numbers, min_words)
+
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, list[Span], list[str | None]]]:
+        """Per text: its number of words, the word spans of its windows, and the items with them."""
+        words, firsts = _words(texts)
+        numbers = pc.index_in(words, self._vocabulary).fill_null(BREAK).to_numpy()
+        windows = self._automaton.find_windows(np.insert(numbers, firsts[:-1], BREAK))
+        origins = firsts + np.arange(1, len(firsts) + 1)
+        bounds = windows[1].searchsorted(origins).tolist()
+        for origin, n_words, first, end in zip(origins, np.diff(firsts).tolist(), bounds, bounds[1:]):
+            if first == end:
+                yield n_words, [], []
+                continue
+            item_ids = self._item_ids.take(self._automaton.items_with(windows[2, first:end]))
+            starts, ends = (windows[:2, first:end] - origin).tolist()
+            yield n_words, list(zip(starts, ends)), item_ids.to_pylist()
+
+
+def _matches(shard: Broadcast, *findings: Column) -> Column:
+    """The columns of each text's matches in a shard, together with the findings of other shards."""
+    arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES))
+
+    def on_batch(texts: pa.Array, word_spans: pa.Array, item_ids: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"text": texts, "word_spans": word_spans, "item_ids": item_ids})
+        results = [pa.array([], arrow_type)]
+        for rows in by_size(batch, "text", _BYTES_AT_ONCE):
+            found = shard.value.search(rows["text"])
+            earlier = (rows[name].to_pylist() for name in _FINDINGS)
+            results.append(pa.array(list(map(_cut, rows["text"], found, *earlier)), arrow_type))
+        return pa.concat_arrays(results)
+
+    return spread(F.arrow_udf(on_batch, _MATCHES)(text_bytes(), *findings))
+
+
+def _cut(
+    text: pa.Scalar, found: tuple, earlier_spans: list[dict] | None, earlier_ids: list[str] | None
+) -> tuple:
+    n_words, hits, item_ids = found
+    hits = merge_spans([*hits, *((span["start"], span["end"]) for span in earlier_spans or ())])
+    if not hits:
+        return n_words, 0, [], [], [], None
+    original = text.as_py().decode()
+    places = [word.span() for word in _WORD.finditer(original)]
+    spans = [(places[start][0], places[end - 1][1]) for start, end in hits]
+    n_hit = sum(end - start for start, end in hits)
+    item_ids = sorted({*item_ids, *(earlier_ids or ())} - {None})
+    return n_words, n_hit, hits, item_ids, spans, cut_spans(original, spans)

@@ -3,18 +3,21 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pulsegrid.llm.automaton import SuffixAutomaton
+from pulsegrid.llm import decontamination
+from pulsegrid.llm.automaton import BREAK, SuffixAutomaton
 from pulsegrid.llm.decontamination import decontaminate
 from pulsegrid.llm.queries import benchmark_overlap
 from pulsegrid.sources.tables import write_tables
 from tests.llm.corpus import by_id, documents, prose
 
 ITEMS = "item_id long, text string"
-WORDS = st.lists(st.sampled_from("abc"), max_size=12)
+WORDS = st.lists(st.integers(0, 2), max_size=12)
 
 
 def brute_force(items, words, window):
@@ -30,10 +33,42 @@ def brute_force(items, words, window):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(WORDS, max_size=5), WORDS, st.integers(1, 5))
-def test_the_automaton_finds_exactly_the_occurring_windows(items, words, window):
-    spans, found = SuffixAutomaton(enumerate(items), window).find_windows(words)
-    assert (set(spans), found) == brute_force(enumerate(items), words, window)
+@given(st.lists(WORDS, max_size=5), WORDS, st.sampled_from([1, 30]), st.integers(1, 5))
+def test_the_automaton_finds_exactly_the_occurring_windows(items, words, repeats, window):
+    automaton = SuffixAutomaton(np.array([w for item in items for w in (BREAK, *item)], int), window)
+    words = words * repeats
+    starts, ends, states = automaton.find_windows(np.array(words, int))
+    found = set(zip(starts, ends)), set(automaton.items_with(states))
+    assert found == brute_force(enumerate(items), words, window)
+
+    runs = {tuple(item[at : at + n]) for item in items for at in range(12) for n in range(6)} | {()}
+    longest = [
+        max(n for n in range(min(window, end) + 1) if tuple(words[end - n : end]) in runs)
+        for end in range(1, len(words) + 1)
+    ]
+    assert automaton.longest_matches(np.array(words, int))[0].tolist() == longest
+
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan_and_stores_nothing(spark, monkeypatch):
+    numbers = np.random.default_rng(0).zipf(1.2, (30_000, 80)) % 100_000
+    items = [[f"word{number:04}" for number in item] for item in numbers.tolist()]
+    benchmark = pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))})
+    assert benchmark["text"].nbytes > 20_000_000
+    texts = [[*items[n][: n % 20], "apart", *items[-n][60:], *items[n + 1][::2]] for n in range(40)]
+    places = {}
+    for doc_id, words in enumerate(texts):
+        for at in range(len(words)):
+            places.setdefault(tuple(words[at : at + 10]), []).append((doc_id, at))
+    expected = [(set(), set()) for _ in texts]
+    for item_id, item in enumerate(items):
+        for window in places.keys() & zip(*(item[shift:] for shift in range(10))):
+            for doc_id, at in places[window]:
+                expected[doc_id][0].update(range(at, at + 10))
+                expected[doc_id][1].add(str(item_id))
+
+    monkeypatch.delattr(decontamination, "stored")
+    found = decontaminate(documents(spark, map(" ".join, texts)), spark.createDataFrame(benchmark))
+    assert by_id(found, "struct(n_hit, item_ids)") == [(len(hit), sorted(ids)) for hit, ids in expected]
 
 
 @pytest.mark.parametrize("shard_bytes", [10_000, 200])
