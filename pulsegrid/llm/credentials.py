@@ -1,7 +1,10 @@
 """Secret scanning that links the parts of a credential: identifier, secret and endpoint.
 
 Some patterns are telling on their own. Others, such as a user name, a host or a random-looking
-string, are mostly harmless; they are reported only if a part of their scope completes them.
+string, are mostly harmless; they are reported only if a complementary part completes them.
+
+Each secret has an interval, which reaches to its neighbouring secrets or to the ends of its scope.
+Identifiers and endpoints are joined into these intervals, so each meets two secrets at most.
 """
 
 import re
@@ -84,14 +87,18 @@ KINDS = (
 # A scope ends at a blank line, a section header such as [prod], or a --- separator.
 _SCOPE_END = r"\n[ \t\r]*(?=\n|\[[^\]\n]+\]|---)"
 _PARTS = "array<struct<start: int, rank: int, end: int, scope: int>>"
+# Intervals are joined on the stretches of this length that they touch, not on their whole scope.
+_STRETCH_CHARS = 512
 
 
 def scan_secrets(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     """For each row: ``doc_id`` and its ``findings``, by start and then in the order of ``kinds``.
 
     A finding has ``kind``, ``role``, ``start`` and ``end`` in code points (end excluded), ``weak``
-    and ``linked``. A secret links with an identifier or endpoint of the same scope, however far
-    apart they are. Weak parts are reported only if linked.
+    and ``linked``. A secret links with each identifier or endpoint that starts in its interval.
+    ``partner`` is the ``start``, ``end`` and ``kind`` of the nearest linked part, the earlier one
+    on a tie, and ``distance`` the characters between the two. Weak parts are reported only if
+    linked. No distance is too great for that; filter on it to be stricter.
 
     Each row is scanned whole and on its own, so null ids and repeated rows stay as they are, and
     never complete each other. Null and empty texts have no findings. Other columns are ignored;
@@ -108,10 +115,12 @@ def scan_secrets(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
             "weak": F.lit([kind.weak for kind in kinds])[rank],
         }
     )
-    finding = F.struct("start", "rank", "end", "kind", "role", "weak", "linked")
+    link = F.col("link.partner").dropFields("rank").alias("partner"), "link.distance"
+    finding = F.struct("start", "rank", "end", "kind", "role", "weak", "linked", *link)
     in_order = F.sort_array(F.collect_list(finding))
     reported = (
-        _mark_linked(parts)
+        parts.join(_nearest_links(parts), ["row", "start", "rank"], "left")
+        .withColumn("linked", F.isnotnull("link"))
         .where("linked OR NOT weak")
         .groupBy("row")
         .agg(F.transform(in_order, lambda found: found.dropFields("rank")).alias("findings"))
@@ -121,11 +130,36 @@ def scan_secrets(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     )
 
 
-def _mark_linked(parts: DataFrame) -> DataFrame:
-    """All parts of a scope are linked if it holds a secret and a part of another role."""
+def _nearest_links(parts: DataFrame) -> DataFrame:
+    """For each part that has links, the shortest as ``link``."""
     scope, is_secret = Window.partitionBy("row", "scope"), F.col("role") == SECRET
-    linked = F.bool_or(is_secret).over(scope) & F.bool_or(~is_secret).over(scope)
-    return parts.withColumn("linked", linked)
+    order, part = scope.orderBy("start", "rank"), F.struct("start", "rank", "end", "kind")
+    stretches = f"explode(sequence(low DIV {_STRETCH_CHARS}, high DIV {_STRETCH_CHARS}))"
+    intervals = (
+        parts.withColumns({"low": F.min("start").over(scope), "high": F.max("start").over(scope)})
+        .where(is_secret)
+        .select(
+            "row",
+            part.alias("secret"),
+            F.coalesce(F.lag("start").over(order), "low").alias("low"),
+            F.coalesce(F.lead("start").over(order) - 1, "high").alias("high"),
+        )
+        .withColumn("stretch", F.expr(stretches))
+    )
+    others = parts.where(~is_secret).select(
+        "row", part.alias("other"), F.expr(f"start DIV {_STRETCH_CHARS} AS stretch")
+    )
+    return (
+        intervals.join(others, ["row", "stretch"])
+        .where("other.start BETWEEN low AND high")
+        .selectExpr(
+            "row",
+            "greatest(secret.start - other.end, other.start - secret.end, 0) AS distance",
+            "stack(2, secret, other, other, secret) AS (own, partner)",
+        )
+        .groupBy("row", "own.start", "own.rank")
+        .agg(F.min(F.struct("distance", "partner")).alias("link"))
+    )
 
 
 def _find_parts(text: str, kinds: tuple[Kind, ...]) -> list[tuple[int, int, int, int]]:

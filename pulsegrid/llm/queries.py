@@ -4,6 +4,7 @@ The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and
 plain SQL can state a result or its base columns, ``sql/<query>.sql`` does, for the tests.
 """
 
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,23 +60,29 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the telling ones, and all spans."""
+    """Each document's secrets: counts and a digest of the telling ones, all spans, and links."""
     findings = F.col("findings")
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter(findings, lambda found: found["kind"] == kind)).cast("long")
 
-    def listed(some: Column) -> Column:
-        fields = ("kind", "start", "end")
-        spans = F.transform(some, lambda found: F.concat_ws(":", *(found[f] for f in fields)))
-        return F.array_join(spans, ",")
+    def span(part: Column) -> Column:
+        return F.concat_ws(":", part["kind"], part["start"], part["end"])
 
+    def link(found: Column) -> Column:
+        return F.concat_ws(">", span(found), span(found["partner"]))
+
+    def listed(some: Column, spell: Callable[[Column], Column] = span) -> Column:
+        return F.array_join(F.transform(some, spell), ",")
+
+    linked = F.filter(findings, lambda found: found["linked"])
     return scan_secrets(_documents(spark, data_dir)).select(
         "doc_id",
         *(count_of(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(listed(F.filter(findings, lambda found: ~found["weak"])), 256).alias("base_sha256"),
         listed(findings).alias("spans"),
-        F.size(F.filter(findings, lambda found: found["linked"])).cast("long").alias("n_linked"),
+        F.size(linked).cast("long").alias("n_linked"),
+        listed(linked, link).alias("links"),
     )
 
 

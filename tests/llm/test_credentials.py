@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from pulsegrid.llm.credentials import scan_secrets
+from pulsegrid.llm.credentials import SECRET, Kind, scan_secrets
 from pulsegrid.llm.queries import secret_findings
 from pulsegrid.sources.tables import write_table
 from tests.llm.corpus import by_id, documents
@@ -67,3 +67,35 @@ def test_parts_link_across_a_long_section_but_not_beyond_it(spark):
     texts = [f"[a]\nuser=kim\n{settings}pwd=made-up\n[b]\npin=0000", "pwd=made-up"]
     found = by_id(scan_secrets(documents(spark, texts)), "findings.kind")
     assert found == [["account", "passphrase"], []]
+
+
+def test_each_part_names_its_own_secret_and_no_link_passes_another_secret(spark):
+    text = "user=kim pwd=made-up-1        user=lee pwd=made-up-2 pin=0000"
+    (findings,) = by_id(scan_secrets(documents(spark, [text])), "findings")
+    assert [(text[f.start : f.end], text[slice(*f.partner[:2])], f.distance) for f in findings] == [
+        ("user=kim", "pwd=made-up-1", 1),
+        ("pwd=made-up-1", "user=kim", 1),
+        ("user=lee", "pwd=made-up-2", 1),
+        ("pwd=made-up-2", "user=lee", 1),
+    ]
+
+
+def test_links_equal_those_of_trying_every_pair(spark):
+    kinds = Kind("s", SECRET, True, "s"), Kind("i", "identifier", True, "i")
+    pieces, odds = ["s", "i", ".", "." * 300, "\n\n"], [4, 4, 4, 4, 1]
+    texts = ["".join(random.Random(seed).choices(pieces, odds, k=seed)) for seed in range(60)]
+
+    def links_in(text):
+        parts = [at for at, char in enumerate(text) if char in "si"]
+        for own in parts:
+            between = {other: text[min(own, other) + 1 : max(own, other)] for other in parts}
+            options = [
+                (len(gap), other)
+                for other, gap in between.items()
+                if text[other] != text[own] and "s" not in gap and "\n" not in gap
+            ]
+            yield from [(own, *min(options))] if options else []
+
+    found = scan_secrets(documents(spark, texts), kinds)
+    links = "transform(findings, f -> (f.start, f.distance, f.partner.start AS other))"
+    assert by_id(found, links) == [list(links_in(text)) for text in texts]
