@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from pulsegrid.session import materialize
+from pulsegrid.session import materialize, shuffle_partitions
 
 KEY = ["doc_rank", "text_hash"]
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -126,6 +126,17 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
     return rows.join(stored(totals, f"by-{key}"), key, how)
 
 
+def join_spread(rows: DataFrame, totals: DataFrame, keys: list[str], by: str) -> DataFrame:
+    """An inner join with one row of ``totals`` per key, which spreads a key's rows ``by`` a column.
+
+    Each total is copied to just those tasks that get rows of its key. The rows are read twice.
+    """
+    salt = F.pmod(F.xxhash64(by), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("salt", salt)
+    copies = stored(salted.select(*keys, "salt").distinct().join(totals, keys), "spread")
+    return salted.join(copies, [*keys, "salt"]).drop("salt")
+
+
 def label_sample(labels: DataFrame, max_labels: int) -> DataFrame:
     """At most ``max_labels`` rows of a table keyed by ``doc_id``, marked for broadcasting."""
     known = labels.where(F.col("doc_id").isNotNull())

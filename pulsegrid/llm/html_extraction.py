@@ -4,7 +4,8 @@ A token is a tag or a block of text in one role. Its occurrence vector says how
 each page of the host, and tokens with the same vector form an equivalence class. Classes that are
 frequent, hold markup and keep their order come from the template; nested along the page's tree,
 they leave slots that the pages fill with their own text. The article is the slot that is usually
-fullest, less the template's fixed text and whatever the markup declares to be furniture.
+fullest, less the template's fixed text and whatever the markup declares to be furniture. Classes
+and ids only weigh in on that choice: they never remove a wrapper of the chosen slot or inline text.
 
 A host can have any number of layouts. Pages with the same skeleton of containers share one, and a
 class need only be frequent among them.
@@ -17,70 +18,61 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.documents import each_row, join_totals, spread, stored
-from pulsegrid.llm.html_pages import Block, Element, Page
+from pulsegrid.llm.documents import each_row, join_spread, join_totals, spread, stored
+from pulsegrid.llm.html_pages import TRUST, Block, Element, Mark, Page
 
 _TOKENS = "array<struct<token: long, n: int, position: int, is_markup: boolean, slot_chars: long>>"
+_LAYOUT = ["host", "layout"]
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _MIN_ORDERED_SHARE = 0.5
+# The share of text in links from which an element is a menu, and the same if its name hints so.
 _MENU_LINK_SHARE = 0.7
+_HINTED_LINK_SHARE = 0.3
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0.3) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_share: float = 0.3) -> DataFrame:
     """For each row of ``pages`` (``page_id``, ``url``, ``html``): its ``text`` and ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line breaks. See `deduce_templates` for the parameters. A page whose layout has no
-    template, or whose address is null, is judged by its own slots. Null or empty markup gives an
-    empty text. Each row is extracted whole, whatever its id, and repeated rows all stay; of equally
-    full slots the first wins. Other columns are ignored; no rows give no rows.
+    joined by line breaks. See `deduce_templates` for ``min_share``. ``has_template`` is false for a
+    page that was judged by its own slots: the only one of its host, one without an address, or one
+    whose siblings are mere versions of it.
+
+    Null or empty markup gives an empty text. Each row is extracted whole, whatever its id, and
+    repeated rows all stay; of equally full slots the first wins. Other columns are ignored; no rows
+    give no rows.
     """
-    templates = stored(deduce_templates(pages, min_pages, min_share), "templates")
+    templates = stored(deduce_templates(pages, min_share), "templates")
     layout = each_row(lambda markup: (_layout(Page(markup)),), "layout long")
-    extract = each_row(_main_text, "text string")
+    extract = each_row(_main_text, "text string, n_chars long, has_template boolean")
     return (
         pages.select("page_id", "url", _host(), _markup())
         .select("*", spread(layout("markup")))
         .join(templates, ["host", "layout"], "left")
         .select("page_id", "url", spread(extract("markup", "tokens", "slot_chars")))
-        .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.3) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_share: float = 0.3) -> DataFrame:
     """Per ``host`` and ``layout``, the ``tokens`` of its valid classes and their ``slot_chars``.
 
-    A class must occur in ``min_pages`` pages of the host, and in ``min_share`` of the layout's or
+    A class must recur, which takes two pages, and occur in ``min_share`` of the layout's pages or
     of the host's, which also bounds a template by the size of an average page. Classes are formed
     over the whole host, so a page that an optional part sets apart keeps its template. Slot sizes
-    are the layout's means, or the host's where the layout has under ``min_pages`` pages to go by.
-    Vectors are compared by a hash that can be added up in any order, so no task ever needs all
-    pages of a host.
+    are the layout's means, or the host's where the layout has a single page to go by. Vectors are
+    compared by a hash that can be added up in any order, so no task ever needs all pages of a host.
     """
-    tokenise = each_row(_tokens, f"layout long, tokens {_TOKENS}")
+    tokenise = each_row(page_tokens, f"layout long, tokens {_TOKENS}")
     tokenised = pages.select(_host(), spread(tokenise(_markup())))
     tokenised = tokenised.where("host != ''").withColumn("page", F.monotonically_increasing_id())
     tokenised = stored(tokenised, "page-tokens")
-    occurrences = tokenised.select("host", "layout", "page", F.inline("tokens"))
-
-    vectors = occurrences.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
-        F.count("*").alias("support"),
-        F.avg("slot_chars").alias("mean_chars"),
-    )
-    recurring = vectors.where(F.col("support") >= min_pages)
-    recurring = join_totals(recurring, tokenised.groupBy("host").count(), "host")
-    recurring = recurring.withColumn("host_wide", F.col("support") >= min_share * F.col("count"))
-    occurrences = occurrences.join(stored(recurring.drop("count"), "recurring"), ["host", "token"])
-
-    own_mean = F.when(F.count("*") >= min_pages, F.avg("slot_chars"))
-    in_layouts = occurrences.groupBy("host", "layout", "token", "vector", "host_wide").agg(
-        F.count("*").alias("support"), F.coalesce(own_mean, F.max("mean_chars")).alias("mean_chars")
-    )
-    layouts = stored(tokenised.groupBy("host", "layout").count(), "layouts")
-    frequent = (
-        stored(in_layouts, "layout-tokens")
-        .join(layouts, ["host", "layout"])
-        .where(F.col("host_wide") | (F.col("support") >= min_share * F.col("count")))
+    frequent = stored(_frequent_tokens(tokenised, min_share), "frequent-tokens")
+    classes = F.map_from_entries(F.collect_list(F.struct("token", "vector"))).alias("classes")
+    occurrences = (
+        join_spread(tokenised, frequent.groupBy(*_LAYOUT).agg(classes), _LAYOUT, by="page")
+        .select("host", "page", "classes", F.inline("tokens"))
+        .withColumn("vector", F.try_element_at("classes", F.col("token")))
+        .where("vector IS NOT NULL")
     )
 
     order = F.xxhash64(F.sort_array(F.collect_list(F.struct("position", "token")))["token"])
@@ -103,6 +95,32 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     )
 
 
+def _frequent_tokens(tokenised: DataFrame, min_share: float) -> DataFrame:
+    """The tokens that are frequent in each layout, with their ``vector`` and ``mean_chars``."""
+    occurrences = tokenised.select(*_LAYOUT, "page", F.inline("tokens"))
+    in_layouts = occurrences.groupBy(*_LAYOUT, "token").agg(
+        F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
+        F.count("*").alias("support"),
+        F.sum("slot_chars").alias("chars"),
+    )
+    in_layouts = stored(in_layouts, "layout-tokens")
+    in_hosts = in_layouts.groupBy("host", "token").agg(
+        F.bit_xor("vector").alias("vector"),
+        F.sum("support").alias("host_support"),
+        F.sum("chars").alias("host_chars"),
+    )
+    in_hosts = stored(in_hosts.where("host_support > 1"), "host-tokens")
+    recurring = stored(in_layouts.drop("vector").join(in_hosts, ["host", "token"]), "recurring")
+    layouts = stored(tokenised.groupBy(*_LAYOUT).agg(F.count("*").alias("pages")), "layouts")
+    hosts = layouts.groupBy("host").agg(F.sum("pages").alias("host_pages"))
+    mean_chars = "if(support > 1, chars / support, host_chars / host_support) AS mean_chars"
+    return (
+        join_spread(recurring, join_totals(layouts, hosts, "host"), _LAYOUT, by="token")
+        .where(F.expr("greatest(support / pages, host_support / host_pages)") >= min_share)
+        .selectExpr(*_LAYOUT, "token", "vector", mean_chars)
+    )
+
+
 def _host() -> Column:
     host = F.regexp_extract(F.col("url").cast("string"), r"//(?:[^/?#@]*@)?([^/?#:]+)", 1)
     return F.lower(host).alias("host")
@@ -127,10 +145,10 @@ def _layout(page: Page) -> int:
     return xxhash.xxh3_64_intdigest(repr(skeleton).encode()) >> 1
 
 
-def _tokens(markup: str) -> tuple[int, list[tuple]]:
+def page_tokens(markup: str) -> tuple[int, list[tuple]]:
     """The layout, and each distinct token's count, first position and fullest slot's text."""
     page = Page(markup)
-    content = [block for block in page.blocks if not block.element.furniture]
+    content = [block for block in page.blocks if block.element.trust]
     fullest: Counter[int] = Counter()
     for slot, chars in _slot_chars(content).items():
         fullest[slot.token] = max(fullest[slot.token], chars)
@@ -138,7 +156,7 @@ def _tokens(markup: str) -> tuple[int, list[tuple]]:
     placed += [
         (2 * number + 1, block.token, False)
         for number, block in enumerate(page.blocks)
-        if not block.element.furniture
+        if block.element.trust
     ]
     counts = Counter(token for _, token, _ in placed)
     firsts = {token: (position, is_markup) for position, token, is_markup in reversed(placed)}
@@ -154,26 +172,40 @@ def _slot_chars(blocks: list[Block]) -> Counter[Element]:
     return chars
 
 
-def _main_text(markup: str, tokens: list[int] | None, slot_chars: list[float] | None) -> tuple[str]:
+def _main_text(markup: str, tokens: list[int] | None, slot_chars: list[float] | None) -> tuple:
     page = Page(markup)
     template = _nested(page, dict(zip(tokens or (), slot_chars or ())))
-    content = [block for block in page.blocks if not block.element.furniture]
-    if not content:
-        return ("",)
-    main = _main_slot(content, template)
+    content = [block for block in page.blocks if block.element.trust]
+    if not (main := _main_slot(content, template)):
+        return "", 0, bool(template)
     fixed = _slot_chars([block for block in content if block.token in template])
     if 2 * fixed[main] > template.get(main.token, 0):
         # Pages that share most of their main slot are versions of one article, not a template.
         template = {}
 
     inside = _article_elements(page, main)
-    content = [block for block in content if block.token not in template]
-    article = [block for block in content if block.element in inside]
+    article = _own_blocks(content, inside, template)
     if article and not any(block.element.tag == "h1" for block in article):
-        above = content[: content.index(article[0])]
-        headlines = [block for block in above if block.element.tag == "h1" and not block.link_chars]
+        headlines = [
+            block
+            for block in content[: content.index(article[0])]
+            if block.element.tag == "h1" and not block.link_chars and block.token not in template
+            if block.element.trust > main.trust * TRUST[Mark.NAMED]
+        ]
         article = headlines[-1:] + article
-    return ("\n".join(block.text for block in article),)
+    text = "\n".join(block.text for block in article)
+    return text, len(text), bool(template)
+
+
+def _own_blocks(content: list[Block], inside: set[Element], template: dict) -> list[Block]:
+    """The article's blocks but for fixed text. A fixed subheading stays with the text below it."""
+    own, next_stays = [], False
+    for block in reversed(content):
+        heads_own_text = next_stays and block.element.tag in _SUBHEADINGS
+        next_stays = block.element in inside and (heads_own_text or block.token not in template)
+        if next_stays:
+            own.append(block)
+    return own[::-1]
 
 
 def _nested(page: Page, classes: dict[int, float]) -> dict[int, float]:
@@ -186,26 +218,30 @@ def _nested(page: Page, classes: dict[int, float]) -> dict[int, float]:
     return template
 
 
-def _main_slot(content: list[Block], template: dict[int, float]) -> Element:
-    """The slot with the most text of its own, in this page and on the layout's average page.
+def _main_slot(content: list[Block], template: dict[int, float]) -> Element | None:
+    """The slot with the most trusted text of its own, in this page and on the layout's average one.
 
-    If the markup names articles, it is in one of those, and rather in one that has a headline.
+    If the markup names articles, it is in one of those, and rather in one that has a headline. A
+    slot that is itself named as furniture needs a headline with text to it.
     """
     chars = _slot_chars(content)
     fixed = _slot_chars([block for block in content if block.token in template])
-    headlined = {block.element.article for block in content if block.element.tag == "h1"}
+    headlines = [block for block in content if block.element.tag == "h1"]
+    headlined, headline_chars = {block.element.article for block in headlines}, _slot_chars(headlines)
 
     def merit(slot: Element) -> tuple:
         own_text = chars[slot] + template.get(slot.token, chars[slot]) - 2 * fixed[slot]
-        in_article = slot.article is not None
-        has_headline = in_article and slot.article.tag == "article" and slot.article in headlined
-        return has_headline, in_article, own_text, chars[slot]
+        article = slot.article
+        has_headline = article is not None and article.tag == "article" and article in headlined
+        in_article = article is not None and slot.trust > TRUST[Mark.NAMED]
+        return has_headline, in_article, slot.trust * own_text, slot.trust * chars[slot]
 
-    return max(chars, key=merit)
+    slots = (s for s in chars if s.mark < Mark.NAMED or 0 < headline_chars[s] < chars[s])
+    return max(slots, key=merit, default=None)
 
 
 def _article_elements(page: Page, main: Element) -> set[Element]:
-    """The elements within the article that holds the main slot, but for menus."""
+    """The elements within the article that holds the main slot, but for its furniture."""
     if main.article and main.article.tag == "article":
         roots = {main.article}
     elif main.tag == "section" and main.parent.parent and not main.label:
@@ -217,13 +253,20 @@ def _article_elements(page: Page, main: Element) -> set[Element]:
     chars = [0, *accumulate(len(block.text) for block in page.blocks)]
     links = [0, *accumulate(block.link_chars for block in page.blocks)]
 
-    def is_menu(element: Element) -> bool:
+    def is_furniture(element: Element) -> bool:
         first, end = element.first_block, element.end_block
-        is_links = links[end] - links[first] > _MENU_LINK_SHARE * (chars[end] - chars[first])
-        return is_links and end - first > 1
-
+        link_share = (links[end] - links[first]) / max(chars[end] - chars[first], 1)
+        if element.mark is Mark.HINTED:
+            return link_share > _HINTED_LINK_SHARE
+        return element.mark >= Mark.NAMED or (link_share > _MENU_LINK_SHARE and end - first > 1)
+
+    wrappers, wrapper = set(), main
+    while wrapper:
+        wrappers.add(wrapper)
+        wrapper = wrapper.parent
     inside = set(roots)
     for element in page.elements:
-        if element.parent in inside and element.tag != "article" and not is_menu(element):
-            inside.add(element)
+        if element.parent in inside and element.tag != "article":
+            if element in wrappers or not is_furniture(element):
+                inside.add(element)
     return inside

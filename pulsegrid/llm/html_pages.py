@@ -4,7 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import accumulate
+from enum import IntEnum
 
 import xxhash
 
@@ -21,16 +21,27 @@ PARAGRAPH_TAGS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
 )
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header iframe label menu nav noscript object"
-    " select svg template video".split()
+    "aside audio button canvas dialog footer header iframe label menu nav noscript object select svg"
+    " template video".split()
 )
-# Words in a class, id or role that mark an element as furniture rather than content.
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies disqus footer header masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies share sharing"
-    " sidebar signup social sponsor sponsored subscribe widget".split()
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
+# The words of classes and ids, by what they say about an element.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header"
+    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
+    " replies share sharing sidebar signup social sponsor subscribe widget".split()
+)
+ARTICLE_WORDS = frozenset("article articles entry post posts stories story".split())
+LAYOUT_WORDS = ARTICLE_WORDS | frozenset(
+    "area bar block body bottom box button buttons container content form icons inline inner item"
+    " left link links list main media page panel primary right secondary section site text thread"
+    " tools top wrap wrapper".split()
+)
+# A name that starts like this describes what an element has or is about, not what it is.
+MODIFIER_WORDS = frozenset("category has is no tag with without".split())
 # The open elements that a start tag ends. Any other one ends only a paragraph.
 IMPLIED_ENDS = {
     "li": {"p", "li"},
@@ -50,17 +61,36 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LETTERS = re.compile(r"[a-z]+")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+class Mark(IntEnum):
+    """How strongly an element's own tag suggests that it is furniture rather than content."""
+
+    NONE = 0
+    HINTED = 1
+    NAMED = 2
+    DECLARED = 3
+
+
+# What a mark leaves of the belief that the article lies within an element.
+TRUST = {Mark.NONE: 1, Mark.HINTED: 0.5, Mark.NAMED: 0.02, Mark.DECLARED: 0}
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element that is not inline. Its ``token`` hashes its path, and so stands for its role."""
+    """An element that is not inline. Its ``token`` hashes its path, and so stands for its role.
+
+    ``trust`` is the product of the `TRUST` of its own ``mark`` and those of its ancestors.
+    """
 
     tag: str
     label: str
     parent: "Element | None"
     token: int
-    furniture: bool
+    mark: Mark
+    trust: float
     article: "Element | None"
     first_block: int
     end_block: int = 0
@@ -85,7 +115,7 @@ class Page:
     """
 
     def __init__(self, markup: str):
-        root = Element("", "", None, 0, False, None, 0)
+        root = Element("", "", None, 0, Mark.NONE, 1, None, 0)
         self.elements, self.blocks = [root], []
         self._open, self._n_open = root, Counter()
         self._pieces, self._link_chars, self._in_link, self._muted_by = [], 0, False, None
@@ -100,11 +130,11 @@ class Page:
         self._end_block()
         while self._open:
             self._close()
-        self._settle_roles()
+        self._settle_slots()
 
     def _add_text(self, text: str) -> None:
         if not self._muted_by:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
 
     def _add_tag(self, tag: str, closes: bool, attributes: str) -> None:
@@ -115,7 +145,7 @@ class Page:
                 self._in_link = not closes and "href" in attributes.lower()
             if closes and tag == self._muted_by:
                 self._muted_by = None
-            elif not closes and not self._muted_by and _describe(tag, attributes)[1]:
+            elif not closes and not self._muted_by and _describe(tag, attributes)[1] is Mark.DECLARED:
                 self._muted_by = tag
             return
         self._end_block()
@@ -129,11 +159,9 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         parent = self._open
-        label, marks = _describe(tag, attributes)
-        # Within an article, a header holds the headline and not the site's masthead.
-        furniture = bool(marks - {"header"} if parent.article else marks)
-        token = _hash(parent.token, f"<{tag} {label}>")
-        element = Element(tag, label, parent, token, furniture, parent.article, len(self.blocks))
+        label, mark = _describe(tag, attributes, parent.article is not None)
+        token, trust = _hash(parent.token, f"<{tag} {label}>"), parent.trust * TRUST[mark]
+        element = Element(tag, label, parent, token, mark, trust, parent.article, len(self.blocks))
         if tag in ("article", "main"):
             element.article = element
         parent.has_children, self._open = True, element
@@ -152,38 +180,41 @@ class Page:
             self.blocks.append(Block(self._open, text, link_chars, _hash(self._open.token, text)))
         self._pieces, self._link_chars, self._muted_by = [], 0, None
 
-    def _settle_roles(self) -> None:
-        """Hand furniture and slots down the tree. What wraps the page's story is no furniture."""
-        headline = next((e for e in reversed(self.elements) if e.tag == "h1"), None)
-        chars = [0, *accumulate(len(block.text) - block.link_chars for block in self.blocks)]
-        wrapper, holds_story = headline, False
-        while wrapper:
-            own_chars = chars[wrapper.end_block] - chars[wrapper.first_block]
-            holds_story |= wrapper is headline.article or 2 * own_chars > chars[-1]
-            if holds_story and wrapper.tag in ("article", "div", "form", "main", "section"):
-                wrapper.furniture = False
-            wrapper = wrapper.parent
+    def _settle_slots(self) -> None:
         self.elements[0].slot = self.elements[0]
         for element in self.elements[1:]:
-            element.furniture |= element.parent.furniture
             is_bare = element.tag == "div" and not element.label and not element.has_children
             is_paragraph = is_bare or element.tag in PARAGRAPH_TAGS
             element.slot = element.parent.slot if is_paragraph else element
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, set[str]]:
-    """A tag's first class or id without digits, and whatever marks it as furniture."""
-    marks = {tag} & FURNITURE_TAGS
-    if not attributes:
-        return "", marks
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
+def _describe(tag: str, attributes: str, in_article: bool = False) -> tuple[str, Mark]:
+    """A tag's first class or id without digits, and its mark."""
+    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     # The id of a heading or paragraph is mostly an anchor made from its own words.
     naming = ("class", "role") if tag in PARAGRAPH_TAGS else ("class", "id", "role")
-    names = " ".join(values[name].strip("\"'") for name in naming if name in values).split()
-    marks |= FURNITURE_WORDS.intersection(_LETTERS.findall(" ".join(names)))
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        marks.add("hidden")
-    return "-".join(_LETTERS.findall(names[0])) if names else "", marks
+    names = [_LETTERS.findall(name) for key in naming for name in values.get(key, "").split()]
+    label = "-".join(names[0]) if names else ""
+    # Within an article, a header holds the headline and not the site's masthead.
+    is_furniture = tag in FURNITURE_TAGS and not (tag == "header" and in_article)
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    if is_furniture or is_hidden or values.get("role") in FURNITURE_ROLES:
+        return label, Mark.DECLARED
+    # Some sites wrap all of a page in one form, so that tag settles nothing.
+    if tag == "form":
+        return label, Mark.NAMED
+    return label, max((_mark_of(words, tag, in_article) for words in names), default=Mark.NONE)
+
+
+def _mark_of(words: list[str], tag: str, in_article: bool) -> Mark:
+    """A name such as related-posts is that of furniture, while related-work only hints at it."""
+    telling = FURNITURE_WORDS.intersection(words)
+    if in_article or ARTICLE_WORDS.intersection(words):
+        telling -= {"header"}
+    if not telling or words[0] in MODIFIER_WORDS:
+        return Mark.NONE
+    is_advert = tag == "div" and not ADVERT_WORDS.isdisjoint(words)
+    return Mark.NAMED if is_advert or (telling | LAYOUT_WORDS).issuperset(words) else Mark.HINTED
 
 
 def _hash(role: int, text: str) -> int:

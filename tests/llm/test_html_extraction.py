@@ -1,6 +1,11 @@
 """Main text from made-up sites, with and without markup that names its parts."""
 
-from pulsegrid.llm.html_extraction import deduce_templates, extract_main_text
+import random
+from collections import Counter, defaultdict
+
+import pytest
+
+from pulsegrid.llm.html_extraction import deduce_templates, extract_main_text, page_tokens
 from tests.llm.corpus import prose
 
 
@@ -82,6 +87,66 @@ def test_single_pages_are_read_by_their_markup(spark):
         f"<table><tr><td><a href=/>{long}</a><td>One<br>Two words<td>Ad</table>": "One\nTwo words",
         "<div>" * 5000 + "deep" + "</span></p>" * 5000: "deep",
         "<nav>only furniture": "",
+        "<div id=comments><div class=comment><p>Only a remark": "",
+        f"<p>a&#{'9' * 5000};b&#{'0' * 5000}65;&#x{'f' * 5000};": "a\ufffdbA\ufffd",
         "<p>cut off <a href='": "cut off",
     }
     assert texts_of(pages_of(spark, cases)) == list(cases.values())
+
+
+# Pages whose classes and ids mislead, and their articles. The numbered parts differ on every page.
+MISLEADING = {
+    "<div class='layout with-sidebar'><article><h2>{0}</h2><p>{1}": "{0}\n{1}",
+    "<div class=has-sidebar><article><h1>{0}</h1><p>{1}</article></div><footer><h1>{2}": "{0}\n{1}",
+    "<h1>{0}</h1><article class='post tag-social-policy'><p>{1}": "{0}\n{1}",
+    "<article><p>{1}<section id=related-work><h2>Related work</h2><p>{2}": "{1}\nRelated work\n{2}",
+    "<p>{1} closed at <span class=share-price>42 dollars</span>.": "{1} closed at 42 dollars.",
+    "<pre><code>{1} <span class=hljs-comment># {0}</span></code></pre>": "{1} # {0}",
+    "<div class='widget Blog'><div class=post-body><h3>{0}</h3><p>{1}": "{0}\n{1}",
+    "<div class=sidebar-grid><div class=story><p>{1}</div><div class=sidebar><p>{2}<p>{2}": "{1}",
+    "<div class=story><p>{1}<div class=ad-leaderboard>{0}</div><div class=related-posts>{0}</div>"
+    "</div><div id=comments><article><p>{2}<p>{2}": "{1}",
+}
+
+
+@pytest.mark.parametrize("n_pages", [1, 2, 20])
+def test_names_alone_never_remove_the_article_or_a_part_of_its_text(spark, n_pages):
+    rows, expected = [], []
+    for site, (markup, article) in enumerate(MISLEADING.items()):
+        for n in range(n_pages):
+            parts = prose(n, 5), prose(n + 100, 60), prose(n + 200, 50)
+            rows.append((len(rows), f"https://site{site}.example.com/{n}", markup.format(*parts)))
+            expected.append((article.format(*parts), n_pages > 1))
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert [(row.text, row.has_template) for row in sorted(found.collect())] == expected
+
+
+def test_two_pages_are_enough_for_a_template(spark):
+    articles = [[prose(n, 5), prose(n + 20, 60), prose(n + 40, 70)] for n in range(2)]
+    markups = [anonymous_page(number, blocks) for number, blocks in enumerate(articles)]
+    expected = ["\n".join(blocks) for blocks in articles]
+    assert texts_of(pages_of(spark, markups, "news.example.com")) == expected
+
+
+def test_the_classes_are_those_of_plain_occurrence_vectors(spark):
+    chance, markups = random.Random(0), []
+    for n in range(30):
+        # Always there; optional; in changing order; repeated; quoted by some; and rare.
+        shuffled = chance.sample(["<h3>one</h3>", "<h4>two</h4>", "<h5>three</h5>"], 3)
+        parts = [f"<h1>Site</h1><p>{prose(n, 9)}</p>", "<h2>Offer</h2>" * (n % 2)]
+        parts += [*shuffled * (n % 3 > 0), "<ul><li>Item</ul>" * (n % 4), "<p>Quote" * (n < 20)]
+        markups.append("".join([*parts, "<pre>Rare</pre>" * (n < 3)]))
+    tokenised = [{token: rest for token, *rest in page_tokens(markup)[1]} for markup in markups]
+    classes = defaultdict(set)
+    for token in set().union(*tokenised):
+        classes[tuple(page.get(token, [0])[0] for page in tokenised)].add(token)
+
+    def is_valid(tokens):
+        pages = [page for page in tokenised if tokens <= page.keys()]
+        orders = Counter(tuple(sorted(tokens, key=lambda t: (page[t][1], t))) for page in pages)
+        has_markup = any(pages[0][token][2] for token in tokens)
+        return has_markup and len(pages) >= 0.3 * 30 and 2 * max(orders.values()) > len(pages)
+
+    (template,) = deduce_templates(pages_of(spark, markups, "shop.example.com")).collect()
+    valid = list(filter(is_valid, classes.values()))
+    assert len(valid) == 4 and set(template.tokens) == set().union(*valid)
