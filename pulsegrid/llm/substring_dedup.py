@@ -4,9 +4,12 @@ A text is cut wherever the rolling hash is the least of some stretch of position
 Schleimer et al., 2003). A cut depends only on the text around it, so an insertion moves no cut
 further away, and copies of a passage fall into the same chunks wherever they stand.
 
-Shared chunks are only seeds, since the chunks at the ends of a passage differ between its copies.
-The exact edges come from windows, the shortest stretches that are long enough to be removed. Every
-window that the seeds do not rule out is compared by its digest, and a passage is their union.
+Chunks are deduplicated by digest: each is matched with its earliest copy. Neighbours whose earliest
+copies are neighbours too form a *run*, and a run that is long enough is removed.
+
+A passage begins and ends within chunks that differ between its copies, so runs are then extended to
+their exact edges. That is done with *windows*, the shortest stretches long enough to be removed.
+Only the windows around the *open* chunks, those at the ends of a run, are compared.
 """
 
 import re
@@ -15,17 +18,17 @@ from typing import NamedTuple
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.frames import running_count
 from pulsegrid.llm.documents import (
     KEY,
-    Span,
     code_points,
     cut_spans,
     each_row,
+    input_names,
     join_totals,
-    merge_spans,
     spread,
     stored,
     text_or_empty,
@@ -37,11 +40,23 @@ GEAR_CHARS = 16
 GEAR_SHIFT = 2
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 
-_CHUNKS = "digests array<long>, edges array<int>"
+# The first and last code points of scripts that are written without spaces between words.
+UNSPACED_SCRIPTS = {
+    "Thai, Lao, Tibetan and Myanmar": (0x0E00, 0x109F),
+    "Khmer": (0x1780, 0x17FF),
+    "Han and kana": (0x2E80, 0x9FFF),
+    "compatibility ideographs": (0xF900, 0xFAFF),
+    "full-width and half-width forms": (0xFF00, 0xFFEF),
+    "further ideographs": (0x20000, 0x3FFFF),
+}
+
+_SCRIPT_EDGES = np.ravel([(first, last + 1) for first, last in UNSPACED_SCRIPTS.values()])
+_CHUNKS = "digests array<long>, edges array<int>, size int, shortest_window int"
 _REMOVAL = "remaining string, spans array<struct<start: int, end: int>>, n_repeated_chars long"
 _WORD = re.compile(r"\S+")
-_WORD_START = re.compile(r"(?<!\S)")
-_LONGEST_WORD = 24
+
+# Starts and ends in turn, of spans that are in any order and may overlap.
+_Spans = list[int] | None
 
 
 class _Limits(NamedTuple):
@@ -49,47 +64,50 @@ class _Limits(NamedTuple):
     min_chars: int
     max_chunk: int
 
+    @property
+    def head(self) -> int:
+        """How far into a passage its copies can be cut differently; at its end, ``max_chunk``."""
+        return GEAR_CHARS + self.max_chunk
+
 
 def dedupe_substrings(
     docs: DataFrame, min_chars: int = 284, max_chunk: int = 64, min_words: int = 51
 ) -> DataFrame:
     """Remove each passage of ``min_words`` words or ``min_chars`` characters that occurs earlier.
 
-    Earlier means in an earlier document or beginning further up. A passage goes from its first word
-    to its last; in scripts without spaces it can begin and end at any character. The white space
-    after a word counts as one space. Chunks have about half of ``max_chunk`` characters, which
-    bears on the cost and not on the result.
+    Earlier means in an earlier document or beginning further up. A passage consists of whole words,
+    however long; only in the `UNSPACED_SCRIPTS` can it begin and end at any character. The white
+    space after a word counts as one space. Chunks have about half of ``max_chunk`` characters.
 
     Returned are the remaining ``text`` and its ``n_chars``, the removed ``spans`` in code points of
     the original, ``n_removed_chars``, and ``n_repeated_chars``, which also counts the earliest copy
     of a passage. Null texts stay null. See `pulsegrid.llm.documents` for ids, ties, repeated rows,
     other columns and empty tables.
     """
-    rows, limits = working_rows(docs), _Limits(min_words, min_chars, max_chunk)
-    chunk = each_row(partial(_chunk, max_chunk=max_chunk), _CHUNKS)
+    limits = _Limits(min_words, min_chars, max_chunk)
+    replaced = [own for name, own in zip(docs.columns, input_names(docs)) if name.lower() == "text"]
+    rows = working_rows(docs).drop(*replaced)
+    chunk = each_row(partial(_chunk, limits=limits), _CHUNKS)
     chunked = stored(rows.select(*KEY, spread(chunk(text_or_empty()))), "chunks")
-    rows = rows.join(stored(_seeds_by_document(chunked), "seeds"), KEY, "left")
+    matches = stored(_matches_by_document(chunked, limits), "matches")
+    rows = stored(rows.join(matches, KEY, "left"), "matched-texts")
 
+    is_open = F.isnotnull("open")
     digest = each_row(partial(_window_digests, limits=limits), "digests array<long>")
-    windows = rows.select(*KEY, spread(digest(text_or_empty(), "starts", "ends")))
-    windows = stored(windows.where("size(digests) > 0").dropDuplicates(KEY), "windows")
+    windows = rows.where(is_open).select(*KEY, spread(digest("text", "shared", "open")))
     firsts = stored(_first_windows_by_document(windows), "first-windows")
+    extended = rows.where(is_open).join(firsts, KEY, "left")
+    rows = rows.where(~is_open).unionByName(extended, allowMissingColumns=True)
 
     remove = each_row(partial(_remove_copies, limits=limits), _REMOVAL)
-    affected_text = F.when(F.col("firsts").isNotNull(), F.col("text"))
-    rows = rows.join(firsts, KEY, "left")
-    rows = rows.select("*", spread(remove(affected_text, "starts", "ends", "firsts", "singles")))
+    affected_text = F.when(F.isnotnull("runs"), F.col("text"))
+    findings = ("runs", "origins", "shared", "open", "firsts", "singles")
+    rows = rows.select("*", spread(remove(affected_text, *findings)))
     text = F.coalesce("remaining", "text")
     n_removed = F.coalesce(F.length("text") - F.length("remaining"), F.lit(0))
-    rows = rows.withColumns(
-        {
-            "text": text,
-            "n_chars": F.length(text).cast("long"),
-            "n_removed_chars": n_removed.cast("long"),
-        }
-    )
+    sizes = {"n_chars": F.length(text).cast("long"), "n_removed_chars": n_removed.cast("long")}
     results = ("text", "n_chars", "spans", "n_removed_chars", "n_repeated_chars")
-    return with_results(docs, rows, *results)
+    return with_results(docs, rows.withColumns({"text": text, **sizes}), *results)
 
 
 def gear_hashes(text: str) -> np.ndarray:
@@ -128,39 +146,108 @@ def _digests(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.frombuffer(digests, np.int64)
 
 
-def _chunk(text: str, max_chunk: int) -> tuple[np.ndarray, np.ndarray]:
+def _word_starts(spaced: str) -> np.ndarray:
+    return np.append(0, np.flatnonzero(code_points(spaced) == ord(" ")) + 1)
+
+
+def _chunk(text: str, limits: _Limits) -> tuple:
     """A digest includes the characters that made the cut, or tiny chunks would match by chance."""
     spaced = _spaced(text)
-    edges = chunk_edges(spaced, max_chunk) if spaced else np.zeros(1, np.int32)
+    edges = chunk_edges(spaced, limits.max_chunk) if spaced else np.zeros(1, np.int32)
     digests = _digests(spaced, np.maximum(edges[:-1] - GEAR_CHARS, 0), edges[1:])
     # A short pattern that repeats gives a row of equal chunks. The second stands for the rest.
     same = digests[1:] == digests[:-1]
     needed = np.ones(len(edges), bool)
     needed[2:-1] = ~(same[1:] & same[:-1])
-    return digests[needed[:-1]], edges[needed]
+    words = _word_starts(spaced)
+    later = words[limits.min_words - 1 :]
+    shortest = (later - words[: len(later)]).min(initial=limits.min_chars)
+    return digests[needed[:-1]], edges[needed], len(spaced), shortest
+
 
+def _matches_by_document(chunked: DataFrame, limits: _Limits) -> DataFrame:
+    """Per document: its ``runs``, and the ``origins`` that runs of any document have in it.
 
-def _seeds_by_document(chunked: DataFrame) -> DataFrame:
-    """Per document, the ``starts`` and ``ends`` of the chunks that also occur elsewhere."""
+    If it has windows to compare, it also gets its ``open`` chunks and all that are ``shared``.
+    """
     chunks = chunked.select("*", F.posexplode("digests").alias("number", "digest")).selectExpr(
         "digest", *KEY, "edges[number] AS start", "edges[number + 1] AS end"
     )
     frequent = chunks.groupBy("digest").count().where("count > 1")
+    shared = stored(join_totals(chunks, frequent, "digest", "left_semi"), "shared-chunks")
+    runs = stored(_runs_of_copies(shared, chunked.drop("digests", "edges"), limits), "runs")
+    open_digests = runs.select(F.explode("open_digests").alias("digest"), F.lit("open").alias("kind"))
+    aligned = runs.where("source IS NOT NULL")
+    origin = (*(f"source.{name}" for name in KEY), "start + source.shift", "end + source.shift")
+    # No chunk need lie within a window this short, so its document is compared in any case.
+    terse = chunked.where(F.col("shortest_window") <= limits.head + limits.max_chunk)
+    spans = (
+        join_totals(shared, open_digests.distinct(), "digest", "left")
+        .selectExpr(*KEY, "start", "end", "coalesce(kind, 'shared') AS kind")
+        .union(aligned.selectExpr(*KEY, "start", "end", "'run'"))
+        .union(aligned.selectExpr(*origin, "'origin'"))
+        .union(terse.selectExpr(*KEY, "0", "0", "'open'"))
+    )
+
+    def of_kind(*kinds: str) -> Column:
+        return F.flatten(F.collect_set(F.when(F.col("kind").isin(*kinds), F.array("start", "end"))))
+
+    has_open = F.bool_or(F.col("kind") == "open")
     return (
-        stored(join_totals(chunks, frequent, "digest", "left_semi").drop("digest"), "shared-chunks")
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("start", "end")).alias("chunks"))
-        .select(*KEY, "chunks.start", "chunks.end")
-        .toDF(*KEY, "starts", "ends")
+        spans.groupBy(*KEY)
+        .agg(
+            of_kind("run").alias("runs"),
+            of_kind("origin").alias("origins"),
+            F.when(has_open, of_kind("open")).alias("open"),
+            F.when(has_open, of_kind("open", "shared")).alias("shared"),
+        )
+        .where("size(runs) + size(origins) > 0 OR open IS NOT NULL")
+    )
+
+
+def _runs_of_copies(shared: DataFrame, sizes: DataFrame, limits: _Limits) -> DataFrame:
+    """The runs that may be part of a passage, with their ``source`` and their ``open_digests``.
+
+    A chunk that stands for a row of equal ones has no single source, and is always open.
+    """
+    place, order = F.struct(*KEY, "start", "end"), Window.partitionBy(*KEY).orderBy("start")
+    earliest = shared.groupBy("digest").agg(F.min(place).alias("origin"))
+    source = "struct(origin.doc_rank, origin.text_hash, origin.start - start AS shift)"
+    copies = (
+        join_totals(shared, earliest, "digest")
+        .where(F.col("origin") < place)
+        .withColumn("source", F.expr(f"if(origin.end - origin.start = end - start, {source}, NULL)"))
+        .drop("origin")
+        .distinct()
+    )
+    touches = F.lag("end").over(order).eqNullSafe(F.col("start"))
+    follows = (F.lag("source").over(order) == F.col("source")).eqNullSafe(True)
+    copied_chars = F.sum(F.expr("end - start")).over(Window.partitionBy(*KEY, "stretch"))
+    is_open = f"""source IS NULL
+        OR (start > 0 AND chunk.start < start + {limits.head})
+        OR (end < size AND chunk.end > end - {limits.max_chunk})"""
+    return (
+        copies.withColumns({"stretch": ~touches, "run": ~(touches & follows)})
+        .withColumns({name: running_count(F.col(name), order) for name in ("stretch", "run")})
+        .groupBy(*KEY, "stretch", "run", "source")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.collect_list(F.struct("start", "end", "digest")).alias("chunks"),
+        )
+        .withColumn("reach", copied_chars + limits.head + limits.max_chunk)
+        .join(sizes, KEY)
+        .where("reach >= shortest_window")
+        .withColumn("open_digests", F.expr(f"filter(chunks, chunk -> {is_open}).digest"))
+        .select(*KEY, "start", "end", "source", "open_digests")
     )
 
 
-def _windows(spaced: str, limits: _Limits) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the shortest passages that begin or end at each word."""
-    is_space = code_points(spaced) == ord(" ")
-    words = np.append(0, np.flatnonzero(is_space) + 1)
-    lengths = np.diff(words)
-    is_edge = np.append(np.repeat(lengths > _LONGEST_WORD + 1, lengths) & ~is_space, True)
+def _windows(spaced: str, limits: _Limits) -> np.ndarray:
+    """Rows of the starts and ends of the shortest passages that begin or end at each edge."""
+    characters, words = code_points(spaced), _word_starts(spaced)
+    is_unspaced = _SCRIPT_EDGES.searchsorted(characters, "right") % 2 == 1
+    is_edge = np.append((is_unspaced | np.roll(is_unspaced, 1)) & (characters != ord(" ")), True)
     is_edge[words] = True
     edges = np.flatnonzero(is_edge)
     n_words = words.searchsorted(edges, "right")
@@ -176,30 +263,41 @@ def _windows(spaced: str, limits: _Limits) -> tuple[np.ndarray, np.ndarray]:
         edges.searchsorted(edges[skipped] - limits.min_chars, "right"),
     )
     firsts = np.append(np.arange(len(lasts)), n_before[n_before > 0] - 1)
-    return edges[firsts], edges[np.append(lasts, skipped[n_before > 0])]
+    return edges[np.stack([firsts, np.append(lasts, skipped[n_before > 0])])]
+
+
+def _as_rows(spans: _Spans) -> np.ndarray:
+    """Rows of starts and ends, with an empty span first."""
+    return np.array([0, 0, *(spans or ())]).reshape(-1, 2).T
+
 
+def _farthest_end(spans: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each place, the greatest end of the spans that start there or earlier."""
+    starts, ends = spans[:, np.argsort(spans[0])]
+    return np.append(0, np.maximum.accumulate(ends))[starts.searchsorted(places, "right")]
 
-def _seeded_windows(
-    spaced: str, seed_starts: list[int] | None, seed_ends: list[int] | None, limits: _Limits
-) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that can have a copy: those whose core lies in a run of seeds.
 
-    The core is what no text around the window can cut differently. A window too short to have one
-    cannot be ruled out.
+def _union(spans: np.ndarray) -> np.ndarray:
+    """The spans in order, with those that touch or overlap joined."""
+    opening, closing = (np.bincount(row, minlength=spans.max(initial=0) + 1) for row in spans)
+    return np.flatnonzero(np.diff((opening - closing).cumsum() > 0, prepend=False)).reshape(-1, 2).T
+
+
+def _compared(windows: np.ndarray, shared: _Spans, opened: _Spans, limits: _Limits) -> np.ndarray:
+    """The windows at an open chunk whose core, which all copies cut alike, is shared throughout.
+
+    A window too short to have a core cannot be ruled out.
     """
-    starts, ends = _windows(spaced, limits)
-    runs = np.array([(0, 0), *merge_spans(zip(seed_starts or (), seed_ends or ()))])
-    core_starts, core_ends = starts + GEAR_CHARS + limits.max_chunk, ends - limits.max_chunk
-    run_ends = runs[runs[:, 0].searchsorted(core_starts, "right") - 1, 1]
-    possible = core_ends <= np.maximum(run_ends, core_starts)
-    return starts[possible], ends[possible]
+    starts, ends = windows
+    core_starts, core_ends = starts + limits.head, ends - limits.max_chunk
+    is_shared = core_ends <= _farthest_end(_union(_as_rows(shared)), core_starts)
+    is_open = starts < _farthest_end(_as_rows(opened), ends - 1)
+    return windows[:, (core_ends <= core_starts) | (is_shared & is_open)]
 
 
-def _window_digests(
-    text: str, seed_starts: list[int] | None, seed_ends: list[int] | None, limits: _Limits
-) -> tuple[np.ndarray]:
+def _window_digests(text: str, shared: _Spans, opened: _Spans, limits: _Limits) -> tuple:
     spaced = _spaced(text)
-    return (_digests(spaced, *_seeded_windows(spaced, seed_starts, seed_ends, limits)),)
+    return (_digests(spaced, *_compared(_windows(spaced, limits), shared, opened, limits)),)
 
 
 def _first_windows_by_document(windows: DataFrame) -> DataFrame:
@@ -207,15 +305,12 @@ def _first_windows_by_document(windows: DataFrame) -> DataFrame:
 
     All its other windows are copies, so a common passage needs no join with its occurrences.
     """
-    firsts = (
+    place = F.struct(*KEY, "number")
+    return (
         windows.select(*KEY, F.posexplode("digests").alias("number", "digest"))
         .groupBy("digest")
-        .agg(F.min(F.struct(*KEY, "number")).alias("place"), (F.count("*") == 1).alias("single"))
+        .agg(F.min(place).alias("place"), (F.min(place) == F.max(place)).alias("single"))
         .select("place.*", "single")
-    )
-    return (
-        stored(firsts, "by-window")
-        .unionByName(windows.select(*KEY), allowMissingColumns=True)
         .repartition(*KEY)
         .groupBy(*KEY)
         .agg(
@@ -227,38 +322,35 @@ def _first_windows_by_document(windows: DataFrame) -> DataFrame:
 
 def _remove_copies(
     text: str | None,
-    seed_starts: list[int] | None,
-    seed_ends: list[int] | None,
-    firsts: list[int],
-    singles: list[int],
+    runs: _Spans,
+    origins: _Spans,
+    shared: _Spans,
+    opened: _Spans,
+    firsts: list[int] | None,
+    singles: list[int] | None,
     limits: _Limits,
 ) -> tuple:
     if text is None:
         return None, [], 0
     spaced = _spaced(text)
-    windows = np.column_stack(_seeded_windows(spaced, seed_starts, seed_ends, limits))
-    windows = _in_original(text, spaced, windows)
+    windows = _windows(spaced, limits)
+    compared = _compared(windows, shared, opened, limits)
 
-    def passages(without: list[int]) -> list[Span]:
-        merged = merge_spans(np.delete(windows, without, axis=0).tolist())
-        trimmed = (_whole_words(text, start, end) for start, end in merged)
-        return [(start, end) for start, end in trimmed if start < end]
+    def passages(matched: _Spans, unmatched: list[int] | None) -> list[list[int]]:
+        within = windows[:, windows[1] <= _farthest_end(_as_rows(matched), windows[0])]
+        extended = _union(np.hstack([within, np.delete(compared, unmatched or [], axis=1)]))
+        return _in_original(text, spaced, extended).T.tolist()
 
-    spans = passages(without=firsts)
-    n_repeated = sum(end - start for start, end in passages(without=singles))
+    spans = list(map(tuple, passages(runs, firsts)))
+    n_repeated = sum(end - start for start, end in passages(runs + origins, singles))
     return cut_spans(text, spans) if spans else None, spans, n_repeated
 
 
 def _in_original(text: str, spaced: str, places: np.ndarray) -> np.ndarray:
     """Where these places of the `_spaced` form are in the text itself."""
+    if len(text.rstrip()) + 1 == len(spaced) or not places.size:
+        return np.where(places < len(spaced), places, len(text))
     originals = np.array([*(word.start() for word in _WORD.finditer(text)), len(text)])
-    words = np.append(0, np.flatnonzero(code_points(spaced) == ord(" ")) + 1)
+    words = _word_starts(spaced)
     shifts = (originals - words)[words.searchsorted(places, "right") - 1]
     return np.where(places > 0, places + shifts, 0)
-
-
-def _whole_words(text: str, start: int, end: int) -> Span:
-    """Move both ends inwards to the start of a word, if the script has one nearby."""
-    opening = _WORD_START.search(text, start, start + _LONGEST_WORD)
-    closings = [] if end == len(text) else [*_WORD_START.finditer(text, end - _LONGEST_WORD, end)]
-    return opening.start() if opening else start, closings[-1].start() if closings else end

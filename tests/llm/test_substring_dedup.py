@@ -62,13 +62,35 @@ def test_later_copies_of_a_passage_go_and_nothing_else(spark):
 
 
 def test_a_whole_copy_is_emptied_and_a_repeat_within_a_text_is_cut(spark):
-    texts = [prose(0), prose(0), f"{prose(1)} {prose(1)}", "a" * 100_000]
+    texts = [prose(0), prose(0), f"{prose(1)} {prose(1)}", "a " * 50_000]
     rows = sorted(substring_dedup.dedupe_substrings(documents(spark, texts)).collect())
     assert [row.text for row in rows[:2]] == [texts[0], ""]
     assert 0 < rows[3].n_chars < 300
     assert rows[2].text.startswith(prose(1)) and rows[2].n_chars < len(prose(1)) + 100
 
 
+def test_a_long_word_beside_a_passage_is_never_cut(spark):
+    address = "https://www.example.com/a/rather/long/path/to"
+    texts = [f"{end}/{address} {prose(0)} {address}/{end}" for end in ("first", "second")]
+    texts.append("a" * 100_000)
+    found = by_id(substring_dedup.dedupe_substrings(documents(spark, texts)), "text")
+    assert found == [texts[0], f"second/{address} {address}/second", texts[2]]
+
+
+def test_chunk_digests_remove_a_passage_and_windows_only_find_its_edges(spark, monkeypatch):
+    passage, compare, n_windows = prose(0, 5000), substring_dedup._first_windows_by_document, []
+
+    def finding_nothing(windows):
+        n_windows.append(windows.selectExpr("sum(size(digests))").first()[0])
+        distinct = "transform(digests, (digest, n) -> xxhash64(doc_rank, n)) AS digests"
+        return compare(windows.selectExpr("doc_rank", "text_hash", distinct))
+
+    monkeypatch.setattr(substring_dedup, "_first_windows_by_document", finding_nothing)
+    texts = [f"{prose(1)} {passage} {prose(2)}", f"A {passage} B", f"{prose(1)} {passage} {prose(2)}"]
+    _, partly, wholly = by_id(substring_dedup.dedupe_substrings(documents(spark, texts)), "text")
+    assert wholly == "" and len(partly) < 150 and n_windows[0] < 500
+
+
 def short_words(seed, n_words, length):
     chance = random.Random(seed)
     return ["".join(chance.choices(ascii_lowercase, k=length)) for _ in range(n_words)]
