@@ -11,6 +11,8 @@ from pulsegrid.llm.documents import label_sample, stored, text_or_empty, words_o
 UNLABELLED = "unlabelled"
 
 _PRIOR_COUNT = 0.5
+# A model of up to this many doubles is broadcast. A larger one is joined like any other table.
+MAX_BROADCAST_VALUES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -28,10 +30,11 @@ class DomainClassifier:
         square root of their number. A text without words gets the priors.
         """
         numbers = range(len(self.log_priors))
+        is_small = self.n_buckets * len(numbers) <= MAX_BROADCAST_VALUES
         sums = (
             rows.select(*keys, F.posexplode_outer(words_of(text_or_empty())).alias("at", "word"))
             .withColumn("bucket", _bucket(self.n_buckets))
-            .join(F.broadcast(self.buckets), "bucket", "left")
+            .join(F.broadcast(self.buckets) if is_small else self.buckets, "bucket", "left")
             .groupBy(*keys)
             .agg(
                 F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("n_rows"),

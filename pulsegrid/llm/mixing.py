@@ -64,9 +64,9 @@ def mix_to_targets(
     after ``max_steps``.
 
     Each row gets ``n_tokens``, its ``posteriors``, its likeliest ``domain``, its ``rate``, and
-    ``n_copies``, which is the rate rounded at random. Null and wordless texts have the priors as
-    posteriors and add to no total. Repeated rows all count. See `pulsegrid.llm.documents` for ids,
-    other columns and empty tables.
+    ``n_copies``, which is the rate rounded at random. Of equally likely domains, the first by name
+    wins. Null and wordless texts have the priors as posteriors and add to no total. Repeated rows
+    all count. See `pulsegrid.llm.documents` for ids, other columns and empty tables.
     """
     source = F.col("source").cast("string")
     rows = working_rows(docs, source_key=F.xxhash64(source), name=source)

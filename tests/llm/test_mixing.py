@@ -1,12 +1,14 @@
 """Soft-membership mixing: held-out accuracy, and totals recomputed from the returned rates."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.errors import NotConvergedWarning
+from pulsegrid.llm import domains as domain_model
 from pulsegrid.llm.mixing import mix_to_targets
 from pulsegrid.session import materialize
-from tests.llm.corpus import SCHEMA, prose
+from tests.llm.corpus import SCHEMA, by_id, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +46,29 @@ def test_expected_and_sampled_tokens_match_the_targets(docs, labels):
     assert sampled == pytest.approx({"en": 10_000, "de": 10_000}, rel=0.06)
 
 
+def test_rates_equal_those_of_dense_projected_gradient_descent(docs, labels):
+    domains, sources = {"de": 0.5, "en": 0.5}, {"web": 0.25, "books": 0.75, "spam": 0}
+    rows = mix_to_targets(docs, labels, domains, sources, total_tokens=20_000).rates.collect()
+    shares = np.array([[row.posteriors[name] for name in domains] for row in rows])
+    members = np.hstack([shares, [[row.source == name for name in sources] for row in rows]])
+    tokens = members.T * [row.n_tokens for row in rows]
+    targets, rates = 20_000 * np.array([*domains.values(), *sources.values()]), np.ones(len(rows))
+    while True:
+        before = tokens @ rates
+        rates = np.maximum(rates - 2 / 3 * members @ ((before - targets) / tokens.sum(axis=1)), 0)
+        moved = abs(tokens @ rates - before)
+        if max(moved[:2].sum(), moved[2:].sum()) / 2 <= 1e-4 * 20_000:
+            break
+    assert [row.rate for row in rows] == pytest.approx(list(rates), abs=1e-9)
+
+
+def test_equally_likely_domains_go_by_name_also_when_the_model_is_joined(spark, monkeypatch):
+    monkeypatch.setattr(domain_model, "MAX_BROADCAST_VALUES", 0)
+    labels = spark.createDataFrame([(0, "zeta"), (1, "alpha")], "doc_id long, domain string")
+    rates = mix_to_targets(documents(spark, [prose(0)] * 2), labels).rates
+    assert by_id(rates, "(domain, posteriors.zeta)") == [("alpha", 0.5)] * 2
+
+
 def test_the_natural_mix_leaves_every_document_once(docs, labels):
     rates = mix_to_targets(docs, labels, domain_weights=1, source_weights=1).rates
     assert rates.select("n_copies").distinct().collect() == [(1,)]

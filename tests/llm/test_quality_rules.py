@@ -1,5 +1,9 @@
 """The quality ledger, its policies and its ablations."""
 
+import random
+import re
+import unicodedata
+
 import pytest
 
 from pulsegrid.llm import quality_rules
@@ -61,3 +65,33 @@ def test_an_ablation_equals_applying_the_policy_without_the_rule(ledger):
 def test_an_unknown_rule_is_refused():
     with pytest.raises(ValueError, match="typo"):
         rule_mask("typo")
+
+
+def plain_verdict(text):
+    words = re.findall(r"[^ \t-\r]+", text)
+    lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
+    windows = list(zip(*(words[shift:] for shift in range(5))))
+    repeated = {at + n for at, run in enumerate(windows) if windows.count(run) > 1 for n in range(5)}
+    categories = [unicodedata.category(char) for char in text]
+    n_words, chars = len(words), sum(map(len, words))
+    symbols, copies = sum(char in "#*$%&|<>" for char in text), len(lines) - len(set(lines))
+    letters, capitals = sum(kind[0] in "LM" for kind in categories), categories.count("Lu")
+    fatal = [n_words < 10, 5 * len(repeated) > n_words, 10 * symbols > n_words]
+    minor = [not 2 * n_words <= chars <= 12 * n_words, 2 * copies > len(lines)]
+    later = [2 * letters < chars, 2 * capitals > letters]
+    bits = sum(fails << bit for bit, fails in enumerate(fatal + minor + later))
+    kept = not any(fatal + later) and not all(minor)
+    return n_words, chars, symbols, copies, len(repeated), len(lines), letters, capitals, bits, kept
+
+
+def test_random_texts_get_the_measurements_and_verdicts_of_plain_python(spark):
+    chance, texts = random.Random(0), []
+    for n in range(300):
+        pieces = [*(f"{word} " for word in prose(n, 9).split()), "a b c d e ", "ÉCLAT ", "e\u0301"]
+        pieces += ["<#", "1234", "🙂", "\N{NO-BREAK SPACE}", "\t", "\r\n", "\nok\nok\n"]
+        odds = [chance.random() ** 6 for _ in pieces]
+        texts.append("".join(chance.choices(pieces, odds, k=n // 3)))
+    verdicts = quality_rules.apply_policy(quality_rules.build_ledger(documents(spark, texts)))
+    found = by_id(verdicts, "struct(* EXCEPT (doc_id, failed_rules, policy_version))")
+    assert found == list(map(plain_verdict, texts))
+    assert all(any(row.failure_bits & rule_mask(rule) for row in found) for rule in RULES)

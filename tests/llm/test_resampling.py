@@ -1,7 +1,14 @@
 """Importance resampling: held-out accuracy, the sample's size, and its randomness."""
 
+import math
+import re
+import zlib
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
+import xxhash
 
 from pulsegrid.llm.queries import target_labels
 from pulsegrid.llm.resampling import importance_resample, log_ratios, ngram_buckets
@@ -12,6 +19,45 @@ from tests.llm.corpus import by_id, documents, prose
 LABELS = "doc_id long, is_target boolean"
 
 
+def plain_buckets(text):
+    words = re.findall(rb"[0-9A-Za-z\x80-\xff]+", text.encode())
+    marks = re.findall(rb"[^0-9A-Za-z\x80-\xff\s]+", text.encode())
+    ngrams = [zlib.crc32(token) for token in words + marks]
+    ngrams += [zlib.crc32(first) << 32 | zlib.crc32(second) for first, second in pairwise(words)]
+    ngrams += [int.from_bytes(w[:n], "little") for w in words for n in range(4, min(len(w), 7) + 1)]
+    return [ngram * 0x9E3779B97F4A7C15 % 2**64 >> 43 for ngram in ngrams]
+
+
+def plain_noise(doc_id, text):
+    state = 42
+    for part in (bytes(4), doc_id.to_bytes(8, "little"), xxhash.xxh64_digest(text.encode(), 42)[::-1]):
+        state = xxhash.xxh64_intdigest(part, state)
+    return -math.log(-math.log(((state >> 12) + 0.5) / 2**52))
+
+
+def test_weights_and_sample_equal_dictionary_counts_and_a_sort(spark):
+    # A made-up advertisement spoils every third text.
+    texts = [f"{prose(n, 40)}. {'BUY cheap pills!!! ' * (n % 3 == 0) * (n % 4)}" for n in range(200)]
+    targets = [n for n in range(100) if n % 3]
+    raw = Counter(bucket for text in texts for bucket in plain_buckets(text))
+    wanted = Counter(bucket for n in targets for bucket in plain_buckets(texts[n]))
+    scale, ratios = wanted.total() / raw.total(), {}
+    for bucket, count in raw.items():
+        seen, expected = wanted[bucket], count * scale
+        ratio = (seen + 0.5) / (expected + 0.5)
+        is_clear = abs(seen - expected) > 2.5 * math.sqrt(max(seen, expected))
+        ratios[bucket] = ratio if is_clear and not 1 / 3 <= ratio <= 3 else 1
+    norm = sum(raw[bucket] * ratio for bucket, ratio in ratios.items()) / raw.total()
+    logs = ([math.log(ratios[bucket] / norm) for bucket in plain_buckets(text)] for text in texts)
+    weights = [512 * sum(terms) / len(terms) for terms in logs]
+    best = sorted(range(200), key=lambda n: -weights[n] - plain_noise(n, texts[n]))[:120]
+
+    labels = spark.createDataFrame([(n, n in targets) for n in range(100)], LABELS)
+    found = by_id(importance_resample(documents(spark, texts), labels, k=120), "(log_weight, kept)")
+    assert [row.log_weight for row in found] == pytest.approx(weights) and min(weights) < -50
+    assert [row.kept for row in found] == [n in best for n in range(200)]
+
+
 def test_held_out_clean_documents_stay_and_junk_and_toxic_ones_go(spark):
     folder = data_folder("sf0.1")
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
