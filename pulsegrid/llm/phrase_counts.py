@@ -7,8 +7,8 @@ partition is a phrase's count, and any partition below the least count is abando
 
 Three measures keep the shuffle small and even, and none of them loses an occurrence:
 
-- A suffix ends before its first rare word, which no frequent phrase can hold.
-- A task sends equal suffixes once, with a weight, and all those of a route as one compressed *bundle*.
+- A suffix ends at its first pair of words whose hash is rare, which no frequent phrase can hold.
+- A task sends equal suffixes once, with a weight, and those of a route as one compressed *bundle*.
 - A route that draws too many suffixes is dealt out again by one more leading word.
 """
 
@@ -29,6 +29,7 @@ from pulsegrid.llm.documents import stored, text_bytes
 from pulsegrid.llm.packed import (
     Packed,
     as_bytes,
+    binary_array,
     byte_class,
     is_in,
     lower_case_words,
@@ -47,13 +48,14 @@ _ENDS_CLAUSE = byte_class(_CLAUSE_ENDS)
 _WORD_BYTES = byte_class(bytes(range(256)).translate(None, _CLAUSE_ENDS + _BLANKS))
 
 _COUNTS = "lang string, phrase binary, count long"
+_PAIRS = "lang string, route long, hashes binary, counts binary"
 _BUNDLES = "lang string, lead int, route long, n_suffixes long, n_bytes long, packed binary"
 _ROUTE = ["lang", "lead", "route"]
-# Suffixes take far more memory than their text, so less of it is routed than counted at a time.
+# Pairs and suffixes take far more memory than their text, so less of it is routed at a time.
 _BYTES_COUNTED = 1 << 22
 _BYTES_ROUTED = 1 << 21
 _CODEC = "zstd"
-_BITS_PER_WORD = 32
+_BITS_PER_PAIR = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NO_WORD = -1
 
@@ -62,7 +64,7 @@ def count_phrases(
     docs: DataFrame,
     min_count: int = 100,
     max_words: int = 5,
-    route_size: int = 1 << 20,
+    route_size: int = 1 << 19,
     max_filter_bits: int = 1 << 27,
 ) -> DataFrame:
     """Per ``lang``, each ``phrase`` of up to ``max_words`` words with a ``count`` of ``min_count``.
@@ -71,7 +73,7 @@ def count_phrases(
     Overlapping occurrences all count. The empty phrase counts all words of its language.
 
     A task sorts at most ``route_size`` suffixes at a time, and the broadcast filter of frequent
-    words has at most ``max_filter_bits``. Neither changes the result.
+    pairs has at most ``max_filter_bits``. Neither changes the result.
     """
     spark = docs.sparkSession
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
@@ -82,10 +84,10 @@ def count_phrases(
         return sums.where(F.col("count") >= min_count)
 
     words = stored(frequent(texts.mapInArrow(_count_words, _COUNTS)), "frequent-words")
-    n_frequent, largest_language = words.agg(F.count("*"), F.max("count")).first()
-    n_routes = max(shuffle_partitions(spark), math.ceil(2 * (largest_language or 0) / route_size))
-    word_filter = _word_filter(words, min(_BITS_PER_WORD * n_frequent, max_filter_bits))
-    route = partial(_route_texts, word_filter=word_filter, max_words=max_words, n_routes=n_routes)
+    largest_language = words.agg(F.max("count")).first()[0] or 0
+    n_routes = max(shuffle_partitions(spark), math.ceil(1.5 * largest_language / route_size))
+    pair_filter = _pair_filter(texts, n_routes, min_count, max_filter_bits)
+    route = partial(_route_texts, pair_filter=pair_filter, max_words=max_words, n_routes=n_routes)
 
     bundles, counts, calm = texts.mapInArrow(route, _BUNDLES), [words], []
     while True:
@@ -108,17 +110,27 @@ def count_phrases(
     return reduce(DataFrame.unionByName, counts).withColumn("phrase", F.expr("string(phrase)"))
 
 
-def _word_filter(words: DataFrame, n_bits: int) -> Broadcast:
-    """Bits that are set for all frequent words. A rare word may pass, which only costs time."""
-    cells = np.zeros(n_bits // 64 + 1, np.int64)
-    checksum = "crc32(concat(binary(lang), phrase))"
+def _pair_filter(texts: DataFrame, n_routes: int, min_count: int, max_bits: int) -> Broadcast:
+    """Bits that are set for all frequent pairs of words. A rare one may pass, which costs time."""
+
+    def frequent_hashes(route: pa.Table) -> pa.Table:
+        hashes, counts = (pack(route[name].combine_chunks()).data for name in ("hashes", "counts"))
+        distinct, numbers = np.unique(hashes.view(np.uint32), return_inverse=True)
+        is_frequent = np.bincount(numbers, counts.view(np.uint32)) >= min_count
+        return pa.table({"hash": distinct[is_frequent].astype(np.int64)})
+
+    spark = texts.sparkSession
+    pairs = texts.mapInArrow(partial(_route_pairs, n_routes=n_routes), _PAIRS)
+    routes = pairs.repartition(shuffle_partitions(spark), "lang", "route").groupBy("lang", "route")
+    frequent = stored(routes.applyInArrow(frequent_hashes, "hash long"), "frequent-pairs")
+    cells = np.zeros(min(_BITS_PER_PAIR * frequent.count(), max_bits) // 64 + 1, np.int64)
     filled = (
-        words.groupBy(F.expr(f"({checksum} DIV 64) % {len(cells)}").alias("cell"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int({checksum} % 64)))").alias("bits"))
+        frequent.groupBy(F.expr(f"(hash DIV 64) % {len(cells)}").alias("cell"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(hash % 64)))").alias("bits"))
         .toArrow()
     )
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return words.sparkSession.sparkContext.broadcast(cells)
+    return spark.sparkContext.broadcast(cells)
 
 
 class Suffixes(NamedTuple):
@@ -133,6 +145,19 @@ class Suffixes(NamedTuple):
     lengths: np.ndarray
     weights: np.ndarray
 
+    def where(self, is_wanted: np.ndarray) -> "Suffixes":
+        """Some of the suffixes."""
+        return Suffixes(self.vocabulary, self.words, *(part[is_wanted] for part in self[2:]))
+
+    def leading_hashes(self, n_words: int) -> np.ndarray:
+        """A hash of the first words of each suffix, which is the same in every task."""
+        checksums = np.fromiter(map(zlib.crc32, as_bytes(self.vocabulary)), np.uint64)
+        hashes = np.zeros(len(self.starts), np.uint64)
+        for offset in range(n_words):
+            hashes = (hashes + checksums[self.words[self.starts + offset]]) * _MIX
+            hashes ^= hashes >> 32
+        return hashes
+
     def spell(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """Runs of the words, each joined by spaces."""
         return _joined(self.vocabulary.take(self.words[ranges(starts, lengths)]), lengths, b" ")
@@ -191,29 +216,50 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _as_counts(lang, pa.array([b""]), [len(words)])
 
 
+def _word_pairs(texts: Packed) -> Suffixes:
+    """Every two neighbouring words of a clause."""
+    spelled, places = lower_case_words(texts, _WORD_BYTES)
+    opens_clause = np.zeros(len(places) + 1, bool)
+    opens_clause[places.searchsorted(np.flatnonzero(is_in(texts.data, _ENDS_CLAUSE)))] = True
+    opens_clause[places.searchsorted(texts.offsets)] = True
+    starts = np.flatnonzero(~opens_clause[1:])
+    return Suffixes(*_numbered(spelled), starts, np.full_like(starts, 2), np.ones_like(starts))
+
+
+def _route_pairs(batches: Iterator[pa.RecordBatch], n_routes: int) -> Iterator[pa.RecordBatch]:
+    for lang, texts in _by_language(batches, _BYTES_ROUTED):
+        hashes, counts = np.unique(_word_pairs(texts).leading_hashes(2), return_counts=True)
+        routes, sizes = np.unique(_route_of(hashes, n_routes), return_counts=True)
+        packed = {
+            name: binary_array(values.astype(np.uint32).view(np.uint8), 4 * sizes)
+            for name, values in (("hashes", hashes), ("counts", counts))
+        }
+        yield pa.record_batch({"lang": pa.repeat(lang, len(routes)), "route": routes, **packed})
+
+
 def _route_texts(
-    batches: Iterator[pa.RecordBatch], word_filter: Broadcast, max_words: int, n_routes: int
+    batches: Iterator[pa.RecordBatch], pair_filter: Broadcast, max_words: int, n_routes: int
 ) -> Iterator[pa.RecordBatch]:
-    cells = word_filter.value
+    cells = pair_filter.value
     for lang, texts in _by_language(batches, _BYTES_ROUTED):
-        spelled, places = lower_case_words(texts, _WORD_BYTES)
-        vocabulary, words = _numbered(spelled)
-        checksums = _checksums(lang, vocabulary)
-        is_rare = (cells[checksums // 64 % len(cells)] >> checksums % 64 & 1 == 0)[words]
-        # A stop at a word keeps every earlier suffix from reaching it.
-        is_stop = np.append(is_rare, True)
-        is_stop[np.searchsorted(places, np.flatnonzero(is_in(texts.data, _ENDS_CLAUSE)))] = True
-        is_stop[np.searchsorted(places, texts.offsets)] = True
-        starts = np.flatnonzero(~is_rare & ~is_stop[1:])
-        next_stops = np.flatnonzero(is_stop)[np.cumsum(is_stop)[starts]]
-        lengths = np.minimum(next_stops - starts, max_words)
-        suffixes = Suffixes(vocabulary, words, starts, lengths, np.ones_like(starts))
-        yield _bundled(lang, suffixes, checksums, 2, n_routes)
+        pairs = _word_pairs(texts)
+        hashes = pairs.leading_hashes(2).astype(np.uint32)
+        pairs = pairs.where(cells[hashes // 64 % len(cells)] >> hashes % 64 & 1 == 1)
+        # A suffix goes on for as long as one frequent pair follows another.
+        lasts = np.flatnonzero(np.diff(pairs.starts, append=-1) != 1)
+        n_following = np.repeat(lasts, np.diff(lasts, prepend=-1)) - np.arange(len(pairs.starts))
+        suffixes = pairs._replace(lengths=np.minimum(2 + n_following, max_words))
+        yield _bundled(lang, suffixes, 2, n_routes)
 
 
 def _route_deeper(batches: Iterator[pa.RecordBatch], n_routes: int) -> Iterator[pa.RecordBatch]:
     for lang, lead, suffixes in _each_bundle(batches):
-        yield _bundled(lang, suffixes, _checksums(lang, suffixes.vocabulary), lead + 1, n_routes)
+        yield _bundled(lang, suffixes, lead + 1, n_routes)
+
+
+def _route_of(hashes: np.ndarray, n_routes: int) -> np.ndarray:
+    """Routes go by the upper half of a hash, and rise with it."""
+    return ((hashes >> 32) * n_routes >> 32).astype(np.int64)
 
 
 def _count_leading_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,21 +278,13 @@ def _count_route(route: pa.Table, min_count: int) -> pa.Table:
     return pa.table(_as_counts(lang, suffixes.spell(starts, lengths), counts))
 
 
-def _bundled(
-    lang: str, suffixes: Suffixes, checksums: np.ndarray, lead: int, n_routes: int
-) -> pa.RecordBatch:
+def _bundled(lang: str, suffixes: Suffixes, lead: int, n_routes: int) -> pa.RecordBatch:
     """The distinct suffixes with ``lead`` words or more, as one row for each route."""
-    is_long = suffixes.lengths >= lead
-    starts = suffixes.starts[is_long]
-    distinct, numbers = _numbered(suffixes.spell(starts, suffixes.lengths[is_long]))
-    weights = np.bincount(numbers, suffixes.weights[is_long]).astype(np.uint32)
-    examples = np.empty(len(distinct), np.int64)
-    examples[numbers] = starts
-    hashes = np.zeros(len(distinct), np.uint64)
-    for offset in range(lead):
-        hashes = (hashes + checksums[suffixes.words[examples + offset]].astype(np.uint64)) * _MIX
-        hashes ^= hashes >> 32
-    routes = (hashes % n_routes).astype(np.int64)
+    suffixes = suffixes.where(suffixes.lengths >= lead)
+    distinct, numbers = _numbered(suffixes.spell(suffixes.starts, suffixes.lengths))
+    weights = np.bincount(numbers, suffixes.weights).astype(np.uint32)
+    routes = np.empty(len(distinct), np.int64)
+    routes[numbers] = _route_of(suffixes.leading_hashes(lead), n_routes)
     by_route = np.argsort(routes)
     routes, sizes = np.unique(routes, return_counts=True)
     texts = as_bytes(_joined(distinct.take(by_route), sizes, b"\n"))
@@ -288,11 +326,6 @@ def _numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
-def _checksums(lang: str, words: pa.Array) -> np.ndarray:
-    after_language = [zlib.crc32(lang.encode())] * len(words)
-    return np.fromiter(map(zlib.crc32, as_bytes(words), after_language), np.int64, len(words))
-
-
 def _joined(values: pa.Array, sizes: np.ndarray, separator: bytes) -> pa.Array:
     return pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(sizes), values), separator)
 
