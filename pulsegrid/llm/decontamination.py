@@ -119,8 +119,8 @@ class _Shard:
         numbers = pc.index_in(words, self._vocabulary).fill_null(BREAK).to_numpy()
         windows = self._automaton.find_windows(np.insert(numbers, firsts[:-1], BREAK))
         origins = firsts + np.arange(1, len(firsts) + 1)
-        bounds = windows[1].searchsorted(origins).tolist()
-        for origin, n_words, first, end in zip(origins, np.diff(firsts).tolist(), bounds, bounds[1:]):
+        sizes, bounds = np.diff(firsts).tolist(), windows[1].searchsorted(origins).tolist()
+        for origin, n_words, first, end in zip(origins, sizes, bounds, bounds[1:]):
             if first == end:
                 yield n_words, [], []
                 continue

@@ -56,7 +56,8 @@ class HeadVocabulary:
         for n_words in range(2, max_words + 1):
             before = np.roll(self._after_space[crcs & 0xFF] ^ (crcs >> 8), 1)
             if n_words == 2:
-                pairs = _places(pa.array(self._pair_keys(np.roll(numbers, 1), numbers)), self._pairs)
+                keys = self._pair_keys(np.roll(numbers, 1), numbers)
+                pairs = _places(pa.array(keys), self._pairs)
                 crcs, head = self._pair_crcs[pairs], np.flatnonzero(in_head & (pairs < 0))
             else:
                 crcs, head = np.empty_like(before), np.flatnonzero(in_head)

@@ -227,7 +227,8 @@ def _main_slot(content: list[Block], template: dict[int, float]) -> Element | No
     chars = _slot_chars(content)
     fixed = _slot_chars([block for block in content if block.token in template])
     headlines = [block for block in content if block.element.tag == "h1"]
-    headlined, headline_chars = {block.element.article for block in headlines}, _slot_chars(headlines)
+    headlined = {block.element.article for block in headlines}
+    headline_chars = _slot_chars(headlines)
 
     def merit(slot: Element) -> tuple:
         own_text = chars[slot] + template.get(slot.token, chars[slot]) - 2 * fixed[slot]

@@ -21,11 +21,12 @@ PARAGRAPH_TAGS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
 )
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer header iframe label menu nav noscript object select svg"
-    " template video".split()
+    "aside audio button canvas dialog footer header iframe label menu nav noscript object select"
+    " svg template video".split()
 )
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
+    " search".split()
 )
 # The words of classes and ids, by what they say about an element.
 ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts sponsored".split())
@@ -145,7 +146,7 @@ class Page:
                 self._in_link = not closes and "href" in attributes.lower()
             if closes and tag == self._muted_by:
                 self._muted_by = None
-            elif not closes and not self._muted_by and _describe(tag, attributes)[1] is Mark.DECLARED:
+            elif not (closes or self._muted_by) and _describe(tag, attributes)[1] is Mark.DECLARED:
                 self._muted_by = tag
             return
         self._end_block()

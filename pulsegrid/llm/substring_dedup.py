@@ -176,7 +176,7 @@ def _matches_by_document(chunked: DataFrame, limits: _Limits) -> DataFrame:
     frequent = chunks.groupBy("digest").count().where("count > 1")
     shared = stored(join_totals(chunks, frequent, "digest", "left_semi"), "shared-chunks")
     runs = stored(_runs_of_copies(shared, chunked.drop("digests", "edges"), limits), "runs")
-    open_digests = runs.select(F.explode("open_digests").alias("digest"), F.lit("open").alias("kind"))
+    open_digests = runs.selectExpr("explode(open_digests) AS digest", "'open' AS kind")
     aligned = runs.where("source IS NOT NULL")
     origin = (*(f"source.{name}" for name in KEY), "start + source.shift", "end + source.shift")
     # No chunk need lie within a window this short, so its document is compared in any case.
@@ -212,11 +212,11 @@ def _runs_of_copies(shared: DataFrame, sizes: DataFrame, limits: _Limits) -> Dat
     """
     place, order = F.struct(*KEY, "start", "end"), Window.partitionBy(*KEY).orderBy("start")
     earliest = shared.groupBy("digest").agg(F.min(place).alias("origin"))
-    source = "struct(origin.doc_rank, origin.text_hash, origin.start - start AS shift)"
+    source = F.expr("struct(origin.doc_rank, origin.text_hash, origin.start - start AS shift)")
     copies = (
         join_totals(shared, earliest, "digest")
         .where(F.col("origin") < place)
-        .withColumn("source", F.expr(f"if(origin.end - origin.start = end - start, {source}, NULL)"))
+        .withColumn("source", F.when(F.expr("origin.end - origin.start = end - start"), source))
         .drop("origin")
         .distinct()
     )

@@ -59,7 +59,7 @@ class _Order:
 
 
 class SuffixSorter:
-    """Sorts suffixes of a text by their first ``depth`` bytes, of which each must have 8 or more."""
+    """Sorts suffixes of a text by their first ``depth`` bytes, which must be 8 or more."""
 
     def __init__(self, text: np.ndarray, depth: int):
         if len(text) > MAX_TEXT_BYTES:
@@ -109,7 +109,7 @@ class SuffixSorter:
         return ranks
 
     def _settle_by_sample(self, order: _Order) -> None:
-        """Quicksort all ties at once. What equals its pivot does so to the full depth, and rests."""
+        """Quicksort all ties at once. What equals its pivot does so to the full depth."""
         chance = np.random.default_rng(0)
         while len(order.tied):
             suffixes, first = order.tied_suffixes(), order.first[order.tied]

@@ -59,7 +59,8 @@ def brute_force(rows, min_count, top=2000):
 
 def random_rows(seed):
     chance = random.Random(seed)
-    parts = [*"a b of THE the É é \0 ， 🙂 . , \t \n \x0b".split(" "), "of the", "x y z", "a a a a a a"]
+    parts = "a b of THE the É é \0 ， 🙂 . , \t \n \x0b".split(" ")
+    parts += ["of the", "x y z", "a a a a a a"]
     return [
         (chance.choice(["en", "de", "", None]), " ".join(chance.choices(parts, k=n % 90)))
         for n in range(200)

@@ -35,8 +35,8 @@ def brute_force(items, words, window):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(WORDS, max_size=5), WORDS, st.sampled_from([1, 30]), st.integers(1, 5))
 def test_the_automaton_finds_exactly_the_occurring_windows(items, words, repeats, window):
-    automaton = SuffixAutomaton(np.array([w for item in items for w in (BREAK, *item)], int), window)
-    words = words * repeats
+    joined = np.array([word for item in items for word in (BREAK, *item)], int)
+    automaton, words = SuffixAutomaton(joined, window), words * repeats
     starts, ends, states = automaton.find_windows(np.array(words, int))
     found = set(zip(starts, ends)), set(automaton.items_with(states))
     assert found == brute_force(enumerate(items), words, window)
@@ -68,7 +68,9 @@ def test_a_benchmark_of_twenty_megabytes_takes_one_scan_and_stores_nothing(spark
 
     monkeypatch.delattr(decontamination, "stored")
     found = decontaminate(documents(spark, map(" ".join, texts)), spark.createDataFrame(benchmark))
-    assert by_id(found, "struct(n_hit, item_ids)") == [(len(hit), sorted(ids)) for hit, ids in expected]
+    assert by_id(found, "struct(n_hit, item_ids)") == [
+        (len(hit), sorted(item_ids)) for hit, item_ids in expected
+    ]
 
 
 @pytest.mark.parametrize("shard_bytes", [10_000, 200])

@@ -71,7 +71,8 @@ def plain_verdict(text):
     words = re.findall(r"[^ \t-\r]+", text)
     lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
     windows = list(zip(*(words[shift:] for shift in range(5))))
-    repeated = {at + n for at, run in enumerate(windows) if windows.count(run) > 1 for n in range(5)}
+    starts = [at for at, window in enumerate(windows) if windows.count(window) > 1]
+    repeated = {at + offset for at in starts for offset in range(5)}
     categories = [unicodedata.category(char) for char in text]
     n_words, chars = len(words), sum(map(len, words))
     symbols, copies = sum(char in "#*$%&|<>" for char in text), len(lines) - len(set(lines))

@@ -29,15 +29,16 @@ def plain_buckets(text):
 
 
 def plain_noise(doc_id, text):
-    state = 42
-    for part in (bytes(4), doc_id.to_bytes(8, "little"), xxhash.xxh64_digest(text.encode(), 42)[::-1]):
+    state, text_hash = 42, xxhash.xxh64_intdigest(text.encode(), 42)
+    for part in (bytes(4), doc_id.to_bytes(8, "little"), text_hash.to_bytes(8, "little")):
         state = xxhash.xxh64_intdigest(part, state)
     return -math.log(-math.log(((state >> 12) + 0.5) / 2**52))
 
 
 def test_weights_and_sample_equal_dictionary_counts_and_a_sort(spark):
     # A made-up advertisement spoils every third text.
-    texts = [f"{prose(n, 40)}. {'BUY cheap pills!!! ' * (n % 3 == 0) * (n % 4)}" for n in range(200)]
+    advert = "BUY cheap pills!!! "
+    texts = [f"{prose(n, 40)}. {advert * (n % 3 == 0) * (n % 4)}" for n in range(200)]
     targets = [n for n in range(100) if n % 3]
     raw = Counter(bucket for text in texts for bucket in plain_buckets(text))
     wanted = Counter(bucket for n in targets for bucket in plain_buckets(texts[n]))

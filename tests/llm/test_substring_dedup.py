@@ -86,7 +86,8 @@ def test_chunk_digests_remove_a_passage_and_windows_only_find_its_edges(spark, m
         return compare(windows.selectExpr("doc_rank", "text_hash", distinct))
 
     monkeypatch.setattr(substring_dedup, "_first_windows_by_document", finding_nothing)
-    texts = [f"{prose(1)} {passage} {prose(2)}", f"A {passage} B", f"{prose(1)} {passage} {prose(2)}"]
+    original = f"{prose(1)} {passage} {prose(2)}"
+    texts = [original, f"A {passage} B", original]
     _, partly, wholly = by_id(substring_dedup.dedupe_substrings(documents(spark, texts)), "text")
     assert wholly == "" and len(partly) < 150 and n_windows[0] < 500
 
