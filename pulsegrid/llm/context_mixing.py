@@ -3,10 +3,11 @@
 Bytes are first spelled in a prefix code of four-bit digits, in which frequent bytes take one digit.
 That is lossless, and nearly halves the bits to predict.
 
-Every bit is predicted once per context order, from counts of what followed that context in
-the training texts. A gated mixer combines the predictions, and a table indexed by its output
-refines them. Mixer and table learn online while a text is read, always after predicting. They
-start afresh for each text, so a score depends on no other row and on no partitioning.
+Every bit is predicted once per context: by the last few digits for each of the `ORDERS`, and by
+the word so far. Contexts are hashed into one table, whose slots hold check bits and the log odds
+that the training counts give. A gated mixer combines the predictions, and a table indexed by the
+last digit and the bits since then refines them. Both learn online while a text is read, always
+after predicting. They start afresh for each text, so a score depends on no other row.
 """
 
 from collections.abc import Sequence
@@ -14,47 +15,68 @@ from collections.abc import Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# The lengths of the contexts, in digits.
-ORDERS = (1, 3, 4, 5)
+# The lengths of the contexts in digits, and the most digits of a word that are remembered.
+ORDERS = (2, 4, 6)
+HISTORY = 16
+# The space has this digit to itself. A text is read as if spaces came before it.
+SPACE_DIGIT = 0
+CHECK_BITS = 8
+# A slot is one byte of check bits, and a byte of log odds for each of a digit's 15 partial codes.
+SLOT_BYTES = 16
+LOG_ODDS_UNIT = np.float32(0.1)
+
 # Predictions are made for this many digits before the weights are updated.
 STEP_DIGITS = 128
-# A gate opens when the longest context is at least this confident, and adds its row of weights.
-GATE_THRESHOLDS = np.array([0, 1e-6, 3], np.float32)
-FIRST_WEIGHTS = np.array([[0.1, 0.3, 0.5, 0], [-0.1, -0.15, -0.25, 0.65], [0, 0, 0, 0]], np.float32)
+# A gate adds its row of weights when the log odds of one context reach a size.
+GATE_CONTEXTS = np.array([0, 2, 3, 3])
+GATE_THRESHOLDS = np.array([0, 0.05, 0.05, 2.95], np.float32)
+FIRST_WEIGHTS = np.array(
+    [
+        [0.25, 0.7, 0.3, 0.15],
+        [-0.1, -0.15, 0.25, -0.15],
+        [-0.15, -0.25, 0.05, 0.15],
+        [0, 0, -0.05, 0.25],
+    ],
+    np.float32,
+)
+WEIGHT_RATE, WEIGHT_INERTIA = 0.03, 4000
+REFINEMENT_RATE, REFINEMENT_INERTIA = 0.5, 64
+MAX_LOGIT = 12
 
 _LANES = 128
-_DIGITS_AT_ONCE = 1 << 22
-_GRAMS_AT_ONCE = 1 << 15
+_REFINEMENTS = 16 * SLOT_BYTES
 _PRIOR_COUNT = 0.4
-_MAX_LOGIT = 12
-_LEVELS = 2 * _MAX_LOGIT + 1
-_HASH_MULTIPLIER = 0x9E3779B1
-_HISTORY = max(ORDERS)
-# A gram packs a digit and its history into 32 bits. Each takes five, to leave room for padding.
-_WIDTH = 5
 _NO_DIGIT = 16
-_MARKS = (1 << _WIDTH * np.array(ORDERS, np.uint32))[:, None]
-# A history is a number in this base, which leaves room for padding.
-_BASE = _NO_DIGIT + 1
-# One counter for each digit after each possible history, so no two contexts ever share one.
-N_EXACT_COUNTERS = _BASE**_HISTORY * _NO_DIGIT
+_ORDER_MASKS = np.array([[16**order - 1] for order in ORDERS], np.uint64)
+# Odd multipliers that hash each kind of context in a way of its own.
+_MULTIPLIERS = np.array(
+    [[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0xD6E8FEB86659FD93], [0xFF51AFD7ED558CCD]],
+    np.uint64,
+)
+_LOW_BITS = np.uint64(int("1" * HISTORY, 16))
 
 # By [bit, digit]: the bit's value, the same as a sign, and a number for the bits before it.
 _BITS = np.arange(_NO_DIGIT + 1) >> np.arange(3, -1, -1)[:, None] & 1
 _SIGNS = np.where(np.arange(_NO_DIGIT + 1) < _NO_DIGIT, 2 * _BITS - 1, 0).astype(np.float32)
 _NODES = (np.arange(_NO_DIGIT + 1) | _NO_DIGIT) >> np.arange(4, 0, -1)[:, None]
+_NODE_SHIFTS = _NODES % 8 * 8
 
-# The first slot of each context by [history, order], and each slot's log odds of a one.
-ExactTable = tuple[np.ndarray, np.ndarray]
+# Distinct events in order, each a context's hash and the digit that followed, and their counts.
+Events = tuple[np.ndarray, np.ndarray]
 
 
 def prefix_code(byte_counts: np.ndarray) -> np.ndarray:
-    """Each byte's digits, padded: one for the 14 most frequent, two for the next 16, else three."""
-    ranked = np.argsort(-byte_counts, kind="stable")
-    code = np.array([(15, *divmod(byte, 16), _NO_DIGIT) for byte in range(256)], np.uint8)
-    code[ranked[:30]] = _NO_DIGIT
-    code[ranked[:30], 0] = np.minimum(np.arange(30), 14)
-    code[ranked[14:30], 1] = np.arange(16)
+    """Each byte's digits, padded: one for the space and 12 more bytes, two for 30, else three."""
+    digits = range(1, 16)
+    spellings = [
+        *((digit,) for digit in (SPACE_DIGIT, *digits[:12])),
+        *((first, second) for first in (13, 14) for second in digits),
+        *((15, second, third) for second in digits for third in digits),
+    ]
+    code = np.full((256, 4), _NO_DIGIT, np.uint8)
+    ranked = sorted(range(256), key=lambda byte: (byte != ord(" "), -byte_counts[byte]))
+    for byte, spelling in zip(ranked, spellings):
+        code[byte, : len(spelling)] = spelling
     return code
 
 
@@ -64,131 +86,123 @@ def spell(text: bytes, code: np.ndarray) -> bytes:
     return padded.tobytes().translate(None, bytes([_NO_DIGIT]))
 
 
-def n_counters(table_bits: int) -> int:
-    """The size of the table of counts: each hashed slot counts its zeros and its ones."""
-    return 2 * ((1 << table_bits) + int(_NODES.max()))
-
-
-def count_bits(texts: Sequence[bytes], counters: np.ndarray) -> None:
-    """Count every bit of these spelled texts in the slots of all of its contexts."""
-    digits = _joined(texts, gap=_HISTORY)
-    for start in range(0, len(digits) - _HISTORY, _DIGITS_AT_ONCE):
-        grams = _grams(digits[start : start + _DIGITS_AT_ONCE + _HISTORY])
-        distinct, counts = np.unique(grams, return_counts=True)
-        for first in range(0, len(distinct), _GRAMS_AT_ONCE):
-            some = slice(first, first + _GRAMS_AT_ONCE)
-            (following,), slots = _slots(distinct[None, some], len(counters) // 2)
-            times = counts[some] * (following != _NO_DIGIT)
-            for row in (2 * slots + _BITS.take(following, axis=1)).reshape(-1, len(following)):
-                np.add.at(counters, row, times)
+def summed(*parts: Events) -> Events:
+    """Events that may be repeated and in any order, as distinct ones."""
+    events, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(events, kind="stable" if len(parts) > 1 else None)
+    events = events[order]
+    firsts = np.flatnonzero(np.diff(events, prepend=-1))
+    return events[firsts], np.add.reduceat(counts[order], firsts)
 
 
-def predictor_table(counters: np.ndarray) -> np.ndarray:
-    """Each slot's log odds of a one; 0 where nothing was seen."""
-    zeros, ones = (counters[bit::2].astype(np.float32) + _PRIOR_COUNT for bit in (0, 1))
-    return np.log(ones / zeros).clip(-_MAX_LOGIT, _MAX_LOGIT)
+def order_events(texts: Sequence[bytes], table_bits: int) -> Events:
+    """Every digit of the spelled texts, after each of its contexts of the `ORDERS`."""
+    digits = _joined(texts, gap=HISTORY)
+    grams = _packed(digits, 8)[digits[7:] != _NO_DIGIT] & (16 ** (max(ORDERS) + 1) - 1)
+    grams, counts = np.unique(grams, return_counts=True)
+    parts = []
+    for order, multiplier in reversed([*zip(ORDERS, _MULTIPLIERS)]):
+        if order < max(ORDERS):
+            shorter = np.bincount(grams & (16 ** (order + 1) - 1), counts).astype(np.int64)
+            grams, counts = np.flatnonzero(shorter), shorter[shorter > 0]
+        hashes = _hashed((grams >> 4).astype(np.uint64), multiplier, table_bits)
+        parts.append((hashes << 4 | grams & 15, counts))
+    return summed(tuple(map(np.concatenate, zip(*parts))))
 
 
-def count_digits(texts: Sequence[bytes], counters: np.ndarray) -> None:
-    """Count every digit of these spelled texts after its history. Bit counts are sums of these."""
-    digits = _joined(texts, gap=_HISTORY)
-    for start in range(0, len(digits) - _HISTORY, _DIGITS_AT_ONCE):
-        histories, following = _histories(digits[start : start + _DIGITS_AT_ONCE + _HISTORY])
-        grams = (histories * _NO_DIGIT + following)[following != _NO_DIGIT]
-        distinct, counts = np.unique(grams, return_counts=True)
-        counters[distinct] += counts
+def word_events(digits: bytes, counts: np.ndarray, table_bits: int) -> Events:
+    """Each digit of some spelled words after the word so far, as often as ``counts`` says."""
+    padded = _joined([digits], gap=HISTORY)[:-HISTORY]
+    hashes = _hashed(_word_so_far(_packed(padded[:-1], HISTORY)), _MULTIPLIERS[-1], table_bits)
+    return summed(((hashes << 4 | padded[HISTORY:])[counts > 0], counts[counts > 0]))
 
 
-def context_counts(counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers by [history, order], and a row of digit counts for each context that was seen.
+def filled_slots(events: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the bytes of the slots, given all their events.
 
-    Row 0 is empty, and stands for all other contexts.
+    Of the contexts that hash to a slot, the most frequent gets it. The check bits tell the others,
+    and those never seen, that it is not theirs.
     """
-    rows = np.empty((_BASE**_HISTORY, len(ORDERS)), np.int32)
-    counts = [np.zeros((1, _NO_DIGIT), np.int64)]
-    for column, order in enumerate(ORDERS):
-        by_history = counters.reshape(-1, _BASE**order, _NO_DIGIT)
-        by_context = by_history[0] if order == _HISTORY else by_history.sum(axis=0)
-        seen = by_context.any(axis=1)
-        numbers = seen * (sum(map(len, counts)) + seen.cumsum() - 1)
-        rows[:, column] = np.tile(numbers, len(by_history))
-        counts.append(by_context[seen])
-    return rows, np.concatenate(counts, dtype=np.float32)
-
-
-def exact_table(counters: np.ndarray) -> ExactTable:
-    """Slots of its own for each context that was seen. The log odds are 0 where nothing was."""
-    rows, counts = context_counts(counters)
-    # By [value, digit, node]: whether the digit goes on from that node with that bit.
-    paths, digits = np.zeros((2, _NO_DIGIT, _NO_DIGIT), np.float32), np.arange(_NO_DIGIT)
-    paths[_BITS[:, digits], digits, _NODES[:, digits]] = 1
-    odds = counts @ paths[1] + _PRIOR_COUNT
-    odds /= counts @ paths[0] + _PRIOR_COUNT
-    log_odds = np.log(odds, out=odds).clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds)
-    return rows * _NO_DIGIT, log_odds.ravel()
-
-
-def code_lengths(texts: Sequence[bytes], table: ExactTable | np.ndarray) -> np.ndarray:
+    contexts, owners = np.unique(events >> 4, return_inverse=True)
+    ranked = np.lexsort((-np.bincount(owners, counts), contexts >> CHECK_BITS))
+    slots, firsts = np.unique(contexts[ranked] >> CHECK_BITS, return_index=True)
+    rows = np.full(len(contexts), len(slots))
+    rows[ranked[firsts]] = np.arange(len(slots))
+    by_digit = np.zeros((len(slots) + 1, _NO_DIGIT))
+    by_digit[rows[owners], events & 15] = counts
+
+    content = np.empty((len(slots), SLOT_BYTES), np.int8)
+    content[:, 0] = contexts[ranked[firsts]].astype(np.int8)
+    for n_nodes in (8, 4, 2, 1):
+        zeros, ones = by_digit[: len(slots), ::2], by_digit[: len(slots), 1::2]
+        log_odds = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
+        units = np.rint(log_odds.clip(-MAX_LOGIT, MAX_LOGIT) / LOG_ODDS_UNIT)
+        content[:, n_nodes : 2 * n_nodes], by_digit = units, zeros + ones
+    return slots, content
+
+
+def code_lengths(texts: Sequence[bytes], table: np.ndarray) -> np.ndarray:
     """The bits that each spelled text costs. Texts of like length are read side by side."""
     lengths = np.array([len(text) for text in texts], np.int64)
     longest_first, bits = np.argsort(-lengths), np.zeros(len(texts))
     for first in range(0, len(texts), _LANES):
         lanes = longest_first[first : first + _LANES]
-        gap = _HISTORY + STEP_DIGITS
+        gap = HISTORY + STEP_DIGITS
         windows = sliding_window_view(_joined([texts[lane] for lane in lanes], gap), gap)
         own_lengths, mixer = lengths[lanes], _Mixer(len(lanes))
-        starts = (own_lengths + gap).cumsum() - own_lengths - _HISTORY
+        starts = (own_lengths + gap).cumsum() - own_lengths - HISTORY
         for offset in range(0, own_lengths[0], STEP_DIGITS):
             n_active = np.count_nonzero(own_lengths > offset)
-            following, inputs = _predictions(windows[starts[:n_active] + offset], table)
-            signs = _SIGNS.take(following, axis=1).swapaxes(0, 1)
-            bits[lanes[:n_active]] += mixer.code(
-                inputs.reshape(n_active, len(ORDERS), -1), signs.reshape(n_active, -1)
-            )
+            digits = windows[starts[:n_active] + offset]
+            inputs = predictions(digits, table).reshape(n_active, len(_MULTIPLIERS), -1)
+            signs, cells = (of.take(digits[:, HISTORY:], axis=1) for of in (_SIGNS, _NODES))
+            cells += (digits[:, HISTORY - 1 : -1] & 15) * SLOT_BYTES
+            by_lane = (part.swapaxes(0, 1).reshape(n_active, -1) for part in (signs, cells))
+            bits[lanes[:n_active]] += mixer.code(inputs, *by_lane)
     return bits
 
 
+def predictions(digits: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Log odds by [lane, context, bit, place] for each lane's digits after the first `HISTORY`.
+
+    A context without a slot predicts 0.
+    """
+    histories = _packed(digits[:, :-1], HISTORY)[:, None]
+    contexts = np.concatenate([histories & _ORDER_MASKS, _word_so_far(histories)], axis=1)
+    hashes = _hashed(contexts, _MULTIPLIERS, len(table).bit_length() - 1)
+    # A slot is fetched whole, as two numbers. The second has the log odds of a digit's last bit.
+    slots = table.view("<i8").take(hashes >> CHECK_BITS, axis=0)
+    shifts = _NODE_SHIFTS.take(digits[:, None, HISTORY:], axis=1)
+    units = np.empty((*hashes.shape[:2], len(shifts), hashes.shape[2]), np.int8)
+    for bit, half in enumerate((0, 0, 0, 1)):
+        units[:, :, bit] = slots[..., half] >> shifts[bit]
+    units *= (slots[..., 0].astype(np.int8) == hashes.astype(np.int8))[:, :, None]
+    return units * LOG_ODDS_UNIT
+
+
 def _joined(texts: Sequence[bytes], gap: int) -> np.ndarray:
     """The digits of the texts, with padding before, between and after them."""
     return np.frombuffer(bytes([_NO_DIGIT] * gap).join([b"", *texts, b""]), np.uint8)
 
 
-def _predictions(digits: np.ndarray, table: ExactTable | np.ndarray) -> tuple[np.ndarray, ...]:
-    """The digits that have a full history, and their log odds by [lane, order, bit, place]."""
-    if isinstance(table, np.ndarray):
-        following, slots = _slots(_grams(digits), len(table))
-        return following, table.take(slots, mode="wrap")
-    first_slots, log_odds = table
-    histories, following = _histories(digits)
-    firsts = first_slots.take(histories, axis=0).swapaxes(1, 2).astype(np.int64, order="C")
-    slots = firsts[:, :, None] + _NODES.take(following, axis=1).swapaxes(0, 1)[:, None]
-    return following, log_odds.take(slots, mode="wrap")
-
-
-def _histories(digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Along the last axis, each full history and the digit that follows it."""
-    histories = digits[..., :-_HISTORY].astype(np.uint32)
-    for shift in range(1, _HISTORY):
-        histories *= _BASE
-        histories += digits[..., shift : shift + histories.shape[-1]]
-    return histories, digits[..., _HISTORY:]
+def _packed(digits: np.ndarray, n_digits: int) -> np.ndarray:
+    """Along the last axis, each run of so many digits as one number. Padding counts as spaces."""
+    runs, length = digits & 15, 1
+    while length < n_digits:
+        wider = runs[..., :-length].astype(f"u{length}") << 4 * length
+        runs, length = wider | runs[..., length:], 2 * length
+    return runs
 
 
-def _grams(digits: np.ndarray) -> np.ndarray:
-    """The gram of each digit along the last axis that has a full history."""
-    grams = digits[..., :-_HISTORY].astype(np.uint32)
-    for shift in range(1, _HISTORY + 1):
-        grams <<= _WIDTH
-        grams |= digits[..., shift : shift + grams.shape[-1]]
-    return grams
+def _word_so_far(histories: np.ndarray) -> np.ndarray:
+    """The digits after the last space: the borrow of a subtraction finds the lowest zero digit."""
+    zeros = (histories - _LOW_BITS) & ~histories & (_LOW_BITS << 3)
+    return histories & (zeros ^ (zeros - 1))
 
 
-def _slots(grams: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """From grams by [lane, place] to their last digits, and slots by [lane, order, bit, place]."""
-    following = grams & (2**_WIDTH - 1)
-    contexts = (grams >> _WIDTH)[:, None] & (_MARKS - 1) | _MARKS
-    hashes = (contexts * _HASH_MULTIPLIER >> (33 - n_slots.bit_length())).astype(np.int64)
-    return following, hashes[:, :, None] + _NODES.take(following, axis=1).swapaxes(0, 1)[:, None]
+def _hashed(contexts: np.ndarray, multiplier: np.ndarray, table_bits: int) -> np.ndarray:
+    """The number of each context's slot, followed by its check bits."""
+    return ((contexts + 1) * multiplier >> (64 - table_bits - CHECK_BITS)).view(np.int64)
 
 
 class _Learner:
@@ -209,26 +223,28 @@ class _Mixer:
     """The adaptive part of the model, for several texts at once."""
 
     def __init__(self, n_lanes: int):
-        self._weights = _Learner(FIRST_WEIGHTS, n_lanes, rate=0.03, inertia=4000)
-        self._refinements = _Learner(np.zeros(_LEVELS, np.float32), n_lanes, rate=0.1, inertia=400)
-        self._first_cells = _LEVELS * np.arange(n_lanes)[:, None]
+        self._weights = _Learner(FIRST_WEIGHTS, n_lanes, WEIGHT_RATE, WEIGHT_INERTIA)
+        unrefined = np.zeros(_REFINEMENTS, np.float32)
+        self._refinements = _Learner(unrefined, n_lanes, REFINEMENT_RATE, REFINEMENT_INERTIA)
+        self._first_cells = _REFINEMENTS * np.arange(n_lanes)[:, None]
 
-    def code(self, inputs: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    def code(self, inputs: np.ndarray, signs: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """Predict each lane's next bits, learn from them, and return what they cost.
 
-        ``signs`` is 1 for a one, -1 for a zero, and 0 past the end of the text.
+        ``signs`` is 1 for a one, -1 for a zero, and 0 past the end of the text. ``cells`` says
+        which refinement applies to each bit.
         """
         n_lanes = len(signs)
-        gates = (np.abs(inputs[:, -1:]) >= GATE_THRESHOLDS[:, None]).astype(np.float32)
+        gates = (np.abs(inputs[:, GATE_CONTEXTS]) >= GATE_THRESHOLDS[:, None]).astype(np.float32)
         mixed = np.einsum("lgb,lgb->lb", self._weights.values[:n_lanes] @ inputs, gates)
-        mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed)
-        cells = (mixed + _MAX_LOGIT).astype(np.int64) + self._first_cells[:n_lanes]
+        mixed.clip(-MAX_LOGIT, MAX_LOGIT, out=mixed)
+        cells = cells + self._first_cells[:n_lanes]
         refined = mixed + self._refinements.values.take(cells)
 
         probability = 1 / (1 + np.abs(signs) * np.exp(-signs * refined))
         errors = signs * (1 - probability)
         self._weights.learn((gates * errors[:, None]) @ inputs.swapaxes(1, 2))
-        by_cell = np.bincount(cells.ravel(), errors.ravel(), n_lanes * _LEVELS)
-        self._refinements.learn(by_cell.reshape(n_lanes, _LEVELS))
+        by_cell = np.bincount(cells.ravel(), errors.ravel(), n_lanes * _REFINEMENTS)
+        self._refinements.learn(by_cell.reshape(n_lanes, _REFINEMENTS))
         of_digits = probability.reshape(n_lanes, -1, STEP_DIGITS).prod(axis=1)
         return -np.log2(of_digits).sum(axis=1)

@@ -1,7 +1,7 @@
 """Scoring documents by a context-mixing language model, with a unigram model as a baseline."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm import context_mixing
+from pulsegrid.llm.context_table import STRIPES, TABLE_BITS, as_stripes, build_table
 from pulsegrid.llm.counters import sum_counters
 from pulsegrid.llm.documents import stored, text_or_empty
+from pulsegrid.llm.packed import pack
 
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 4 << 20
 _SCORED = (
     "n_bytes long, n_tokens long, common_sum double, rare array<string>, bits double, doc_id long,"
     " held_out boolean"
@@ -24,24 +26,26 @@ _SCORED = (
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, table_bits: int | None = None, common_tokens: int = 500_000
+    docs: DataFrame, held_out: Column, table_bits: int = 22, common_tokens: int = 500_000
 ) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and score every row.
 
     A text's tokens are its words with A-Z in lower case, and one end. ``score`` is the log10
-    probability of their bytes under `pulsegrid.llm.context_mixing`, with exact counts for
-    each context, and ``bits_per_byte`` is the same per byte. ``base_score`` is their log10
+    probability of their bytes under `pulsegrid.llm.context_mixing`, and ``bits_per_byte`` is the
+    same per byte. All contexts of the training texts are counted exactly, and then hashed into
+    ``2 ** table_bits`` slots of 16 bytes, which are broadcast. ``base_score`` is the tokens' log10
     probability under a unigram model with add-one smoothing. Also returned are ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (seen in training) and ``train_tokens``.
 
     The counts of the most frequent tokens, at most ``common_tokens``, are broadcast. All others are
-    joined, so the vocabulary has no limit and no frequent word becomes a hot key. To save memory,
-    ``table_bits`` hashes the contexts into ``2 ** table_bits`` slots, which they may then share.
+    joined, so that number changes no result, and no frequent word becomes a hot key.
 
     A null text is empty and has only the end. A null ``held_out`` is false. Each row is scored
     whole and on its own, whatever its id, and repeated rows all count in training. Without training
     rows the base score is 0. Other columns are ignored; no rows give no rows.
     """
+    if table_bits not in TABLE_BITS:
+        raise ValueError(f"table_bits must be from {TABLE_BITS[0]} to {TABLE_BITS[-1]}")
     share = docs.sparkSession.sparkContext.broadcast
     rows = docs.select(
         F.col("doc_id").cast("long"),
@@ -59,8 +63,12 @@ def score_documents(
         levels.pop(0)
     common = vocabulary.where(level.isin([row[0] for row in levels])).toArrow()
 
-    code = context_mixing.prefix_code(_byte_counts(common))
-    table = share(_predictors(training, code, table_bits))
+    code = context_mixing.prefix_code(sum_counters(vocabulary, _count_bytes, 256))
+    stripes = (
+        source.mapInArrow(partial(count, code=code, table_bits=table_bits), STRIPES)
+        for source, count in ((training, _count_orders), (vocabulary, _count_word_contexts))
+    )
+    table = share(build_table(DataFrame.union(*stripes), table_bits))
 
     score = partial(_score, common=share(common), code=code, table=table)
     scored = rows.mapInArrow(score, _SCORED).withColumn("row", F.monotonically_increasing_id())
@@ -89,19 +97,6 @@ def score_documents(
     )
 
 
-def _predictors(
-    training: DataFrame, code: np.ndarray, table_bits: int | None
-) -> context_mixing.ExactTable | np.ndarray:
-    def counted(add: Callable, size: int) -> np.ndarray:
-        return sum_counters(training, partial(_count_contexts, code=code, add=add), size)
-
-    if table_bits is None:
-        counters = counted(context_mixing.count_digits, context_mixing.N_EXACT_COUNTERS)
-        return context_mixing.exact_table(counters)
-    counters = counted(context_mixing.count_bits, context_mixing.n_counters(table_bits))
-    return context_mixing.predictor_table(counters)
-
-
 def _tokenised(texts: pa.Array) -> Iterator[pa.ListArray]:
     """The tokens of the texts, a few megabytes at a time. The end is the empty token."""
     blocks = pc.binary_length(texts).to_numpy().cumsum() // _BYTES_AT_ONCE
@@ -122,19 +117,37 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(tokens.flatten().value_counts().flatten(), ["token", "n"])
 
 
-def _byte_counts(token_counts: pa.Table) -> np.ndarray:
-    """How often each byte occurs in these tokens and the spaces after them."""
-    tokens = token_counts["token"].cast(pa.binary())
-    joined = np.frombuffer(b" ".join([*tokens.to_pylist(), b""]), np.uint8)
-    weights = np.repeat(token_counts["n"].to_numpy(), pc.binary_length(tokens).to_numpy() + 1)
-    return np.bincount(joined, weights, 256)
+def _token_bytes(vocabulary: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the tokens, each with a space, and how often the model reads each of them."""
+    is_end = pc.equal(vocabulary["token"], "")
+    spelled = pc.if_else(is_end, "\n", vocabulary["token"])
+    data, offsets = pack(pc.binary_join_element_wise(spelled, "", " "))
+    counts = np.repeat(vocabulary["n"].to_numpy(), np.diff(offsets))
+    counts[offsets[1:][is_end.to_numpy(zero_copy_only=False)] - 1] = 0
+    return data, counts
+
+
+def _count_bytes(vocabulary: pa.RecordBatch, counters: np.ndarray) -> None:
+    np.add.at(counters, *_token_bytes(vocabulary))
+
+
+def _count_orders(batches: Iterator[pa.RecordBatch], code: np.ndarray, table_bits: int) -> Iterator:
+    texts = (_spelled(tokens, code) for batch in batches for tokens in _tokenised(batch["text"]))
+    return as_stripes((context_mixing.order_events(some, table_bits) for some in texts), table_bits)
+
+
+def _count_word_contexts(
+    batches: Iterator[pa.RecordBatch], code: np.ndarray, table_bits: int
+) -> Iterator[pa.RecordBatch]:
+    """A word's contexts lie within it, so each distinct word is read once for all occurrences."""
+    n_digits = np.array([len(context_mixing.spell(bytes([byte]), code)) for byte in range(256)])
 
+    def events_of(vocabulary: pa.RecordBatch) -> context_mixing.Events:
+        data, counts = _token_bytes(vocabulary)
+        digits = context_mixing.spell(data.tobytes(), code)
+        return context_mixing.word_events(digits, np.repeat(counts, n_digits[data]), table_bits)
 
-def _count_contexts(
-    batch: pa.RecordBatch, counters: np.ndarray, code: np.ndarray, add: Callable
-) -> None:
-    for tokens in _tokenised(batch["text"]):
-        add(_spelled(tokens, code), counters)
+    return as_stripes(map(events_of, batches), table_bits)
 
 
 def _score(

@@ -1,7 +1,8 @@
 """The context-mixing model is a proper distribution that learns, in training and online."""
 
+import math
 import random
-import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -15,36 +16,99 @@ from tests.llm.corpus import by_id, documents, prose
 
 TRAINING = [prose(seed, 300).encode() for seed in range(30)]
 CODE = context_mixing.prefix_code(np.bincount(list(b"".join(TRAINING)), minlength=256))
+SPELLED = [context_mixing.spell(text, CODE) for text in TRAINING]
+
+
+def events_of(texts, table_bits):
+    once = ((text, np.ones(len(text), int)) for text in texts)
+    words = (context_mixing.word_events(*counted, table_bits) for counted in once)
+    return context_mixing.summed(context_mixing.order_events(texts, table_bits), *words)
+
+
+def table_of(texts, table_bits):
+    table = np.zeros((1 << table_bits, context_mixing.SLOT_BYTES), np.int8)
+    slots, content = context_mixing.filled_slots(*events_of(texts, table_bits))
+    table[slots] = content
+    return table
+
+
+def predictions_for(text, table):
+    """Log odds by [place, bit, context]."""
+    digits = np.frombuffer(bytes(context_mixing.HISTORY) + text, np.uint8)
+    return context_mixing.predictions(digits[None], table)[0].T
+
+
+def plain_bits(text):
+    """Each bit of a text, with the bits of its digit before it and its contexts."""
+    padded = bytes(context_mixing.HISTORY) + text
+    for at, digit in enumerate(text):
+        history = padded[at : at + context_mixing.HISTORY]
+        contexts = [history[-order:] for order in context_mixing.ORDERS]
+        contexts.append(history.rpartition(bytes([context_mixing.SPACE_DIGIT]))[2])
+        for n in range(4):
+            yield f"{digit:04b}"[n], [(f"{digit:04b}"[:n], *known) for known in enumerate(contexts)]
+
+
+def plain_log_odds(training, text):
+    seen = (known for some in training for known in plain_bits(some))
+    counts = Counter((bit, key) for bit, keys in seen for key in keys)
+    keys = [key for _, keys in plain_bits(text) for key in keys]
+    return np.log([(counts["1", key] + 0.4) / (counts["0", key] + 0.4) for key in keys])
+
+
+def scalar_code_length(text, table, model=context_mixing):
+    """The mixer, one bit and one parameter at a time."""
+    values = dict(np.ndenumerate(model.FIRST_WEIGHTS.astype(float)))
+    squares, gradient, total = Counter(), Counter(), 0
+    inputs = predictions_for(text, table).reshape(4 * len(text), -1).tolist()
+    for n, ((bit, keys), odds) in enumerate(zip(plain_bits(text), inputs), 1):
+        limits = enumerate(zip(model.GATE_CONTEXTS, model.GATE_THRESHOLDS))
+        gates = [gate for gate, (context, least) in limits if abs(odds[context]) >= least]
+        used = {(gate, context): x for gate in gates for context, x in enumerate(odds)}
+        mixed = sum(values[key] * x for key, x in used.items())
+        mixed = max(-model.MAX_LOGIT, min(mixed, model.MAX_LOGIT))
+        bits_so_far, _, last_digits = keys[0]
+        cell = f"{last_digits[-1]} {bits_so_far}"
+        one = 1 / (1 + math.exp(-mixed - values.get(cell, 0)))
+        total -= math.log2(one if bit == "1" else 1 - one)
+        for key, x in (used | {cell: 1}).items():
+            gradient[key] += (int(bit) - one) * x
+        while n % (4 * model.STEP_DIGITS) == 0 and gradient:
+            key, slope = gradient.popitem()
+            rate, inertia = (model.REFINEMENT_RATE, model.REFINEMENT_INERTIA)
+            if isinstance(key, tuple):
+                rate, inertia = (model.WEIGHT_RATE, model.WEIGHT_INERTIA)
+            squares[key] += slope**2
+            values[key] = values.get(key, 0) + rate * slope / math.sqrt(inertia + squares[key])
+    return total
 
 
 @pytest.fixture(scope="module")
-def counters():
-    counters = np.zeros(context_mixing.n_counters(18), np.int64)
-    context_mixing.count_bits([context_mixing.spell(text, CODE) for text in TRAINING], counters)
-    return counters
+def table():
+    return table_of(SPELLED, 22)
 
 
 def test_no_spelling_of_a_byte_begins_another():
     spellings = [context_mixing.spell(bytes([byte]), CODE) for byte in range(256)]
     assert sum(b.startswith(a) for a, b in product(spellings, repeat=2)) == 256
+    assert [context_mixing.SPACE_DIGIT in digits for digits in spellings].count(True) == 1
 
 
-def test_every_training_bit_is_counted_once_per_order(counters):
-    n_digits = len(context_mixing.spell(b"".join(TRAINING), CODE))
-    assert counters.sum() == 4 * n_digits * len(context_mixing.ORDERS)
+def test_every_training_digit_is_counted_once_per_context():
+    _, counts = events_of(SPELLED, 22)
+    assert counts.sum() == len(b"".join(SPELLED)) * (len(context_mixing.ORDERS) + 1)
 
 
 @pytest.mark.parametrize("n_digits", [0, context_mixing.STEP_DIGITS - 1, 700])
-def test_the_probabilities_of_all_continuations_add_up_to_one(counters, n_digits):
+def test_the_probabilities_of_all_continuations_add_up_to_one(table, n_digits):
     opening = context_mixing.spell(prose(99, 200, "de").encode(), CODE)[:n_digits]
     texts = [opening, *(opening + bytes(pair) for pair in product(range(16), repeat=2))]
-    bits = context_mixing.code_lengths(texts, context_mixing.predictor_table(counters))
+    bits = context_mixing.code_lengths(texts, table)
     assert (2 ** (bits[0] - bits[1:])).sum() == pytest.approx(1, abs=1e-3)
 
 
-def test_the_mixer_adapts_while_it_reads(counters):
+def test_the_mixer_adapts_while_it_reads(table):
     foreign = context_mixing.spell(prose(0, 300, "de").encode(), CODE)
-    table = context_mixing.predictor_table(counters)
     once, twice = context_mixing.code_lengths([foreign, foreign * 2], table)
     assert twice - once < 0.97 * once
 
@@ -62,38 +126,26 @@ def test_held_out_prose_scores_best_and_teaches_nothing(spark):
     assert_same(*(table.where("doc_id NOT IN (1, 2)") for table in (scored, again)))
 
 
-def test_the_baseline_does_not_depend_on_how_many_counts_are_broadcast(spark):
+def test_no_score_depends_on_how_many_counts_are_broadcast(spark):
     docs = documents(spark, [text.decode() for text in TRAINING])
-    few, all_tokens = (
-        score_documents(docs, F.col("doc_id") < 3, table_bits=16, common_tokens=bound)
-        for bound in (100, 1_000_000)
-    )
-    assert_same(*(table.drop("score", "bits_per_byte") for table in (few, all_tokens)))
-
-
-def test_exact_predictions_are_those_of_plain_counts():
-    # Random digits, made up for the test.
-    text = bytes(random.Random(0).choices([0, 5, 14, 15], k=20_000))
-    counters = np.zeros(context_mixing.N_EXACT_COUNTERS, np.int64)
-    context_mixing.count_digits([text], counters)
-    table, digits = context_mixing.exact_table(counters), np.frombuffer(text[:40], np.uint8)
-    _, (predicted,) = context_mixing._predictions(digits[None], table)
-    for (rank, bit, place), log_odds in np.ndenumerate(predicted):
-        at = place + max(context_mixing.ORDERS)
-        context = re.escape(text[at - context_mixing.ORDERS[rank] : at])
-        followers = b"".join(re.findall(b"(?s)(?<=%b)." % context, text))
-        bits = [d >> 3 - bit & 1 for d in followers if d >> 4 - bit == text[at] >> 4 - bit]
-        odds = (bits.count(1) + 0.4) / (bits.count(0) + 0.4)
-        assert log_odds == pytest.approx(np.log(odds), abs=1e-5)
-
-
-def test_more_contexts_in_another_script_leave_a_score_unchanged(spark):
-    # Random letters, made up for the test. The two sets share no digit, and so no context.
-    chance = random.Random(0)
-    own = "".join(chance.choices("abcdef", k=100_000))
-    other = chance.choices("ghijklmn", k=200_000)
-    scores = []
-    for letters in (sorted(other), other):
-        docs = documents(spark, [own, f"ggggg{''.join(letters)}ggggg"])
-        scores.append(by_id(score_documents(docs, F.lit(False)), "score")[0])
-    assert scores[0] == scores[1]
+    assert_same(*(score_documents(docs, F.col("doc_id") < 3, common_tokens=n) for n in (9, 10**6)))
+
+
+@pytest.mark.parametrize(("table_bits", "least_served"), [(22, 0.995), (12, 0.3)])
+def test_a_context_gets_its_own_plain_counts_or_nothing(table_bits, least_served):
+    text = context_mixing.spell(f"{prose(0, 40)} {prose(99, 40)} {'x' * 30}".encode(), CODE)
+    predicted = predictions_for(text, table_of(SPELLED[:8], table_bits)).ravel()
+    is_own = abs(predicted - plain_log_odds(SPELLED[:8], text)) < 0.0501
+    assert is_own.mean() > least_served
+    assert (is_own | (predicted == 0)).mean() > 1 - 2 ** (1 - context_mixing.CHECK_BITS)
+
+
+def test_scores_equal_those_of_a_scalar_mixer_over_a_table_from_one_process(spark):
+    texts = [prose(99, 90), prose(0, 60, "de").upper(), "", *map(bytes.decode, TRAINING[:5])]
+    read = [b" ".join([*text.encode().lower().split(), b"\n"]) for text in texts]
+    code = context_mixing.prefix_code(np.bincount(list(b"".join(read[2:])), minlength=256))
+    spelled = [context_mixing.spell(text, code) for text in read]
+    table = table_of(spelled[2:], 22)
+    expected = [-scalar_code_length(text, table) * math.log10(2) for text in spelled]
+    scored = score_documents(documents(spark, texts).repartition(3), F.col("doc_id") < 2)
+    assert by_id(scored, "score") == pytest.approx(expected, rel=1e-4)
