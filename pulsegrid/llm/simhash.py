@@ -33,6 +33,8 @@ from pulsegrid.operators.graph import connected_components
 _BITS = 64
 _HASH_SEED = 42
 _MAX_FIELDS = 10
+# A task hosts this many tiles of a cell. The fullest cell is expected to have no more.
+_TILES_PER_TASK = 4
 _COMPARISONS_AT_ONCE = 1 << 16
 _LINKS_AT_ONCE = 1 << 19
 
@@ -75,6 +77,12 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, tile_size: int) -> D
 
     Each task reduces its links to a forest, so a crowd of near copies never yields all its pairs.
     """
+    pairs = tile_pairs(fingerprints, radius, tile_size)
+    return pairs.mapInArrow(partial(_compare_tiles, radius=radius), "node long, root long")
+
+
+def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """The tiles that may hold a link, as ``visitors`` and ``members``. Crowded cells are spread."""
     fields = _field_widths(fingerprints.count(), tile_size)
     base = max(fields) + radius + 1
     placed = fingerprints.select("fingerprint", _cell(fields, base).alias("cell"))
@@ -86,13 +94,19 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, tile_size: int) -> D
         "tiles",
     )
     step = F.explode(F.lit(_cell_steps(len(fields), base, radius))).alias("step")
-    visitors = tiles.select("*", step).select(
-        (F.col("cell") + F.col("step")).alias("cell"),
-        F.when(F.col("step") == 0, F.col("tile")).otherwise(0).alias("first_tile"),
-        F.col("members").alias("visitors"),
+    hosts = tiles.withColumn("part", F.expr(f"tile DIV {_TILES_PER_TASK}"))
+    destinations = (
+        hosts.select("cell", "part")
+        .distinct()
+        .select("*", step)
+        .groupBy((F.col("cell") - F.col("step")).alias("home"))
+        .agg(F.collect_list(F.struct("cell", "part")).alias("destinations"))
     )
-    pairs = visitors.join(tiles, "cell").where("tile >= first_tile").select("visitors", "members")
-    return pairs.mapInArrow(partial(_compare_tiles, radius=radius), "node long, root long")
+    homes = tiles.toDF("home", "own_tile", "visitors")
+    visitors = join_totals(homes, destinations, "home")
+    visitors = visitors.select(*homes.columns, F.inline("destinations"))
+    pairs = visitors.join(hosts, ["cell", "part"]).where("cell != home OR tile >= own_tile")
+    return pairs.select("visitors", "members")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
@@ -128,11 +142,11 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _field_widths(n_fingerprints: int, tile_size: int) -> list[int]:
-    """The fewest fields with which the fullest cell is expected to fill at most four tiles."""
+    """The fewest fields with which the fullest cell is expected to fit into one task."""
     for n_fields in range(1, _MAX_FIELDS + 1):
         widths = [(_BITS + field) // n_fields for field in range(n_fields)]
         fullest = math.prod(math.comb(width, width // 2) / 2**width for width in widths)
-        if n_fingerprints * fullest <= 4 * tile_size:
+        if n_fingerprints * fullest <= _TILES_PER_TASK * tile_size:
             break
     return widths
 

@@ -5,6 +5,7 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from pulsegrid.llm import simhash
 from tests.llm.corpus import by_id, documents, prose
@@ -65,3 +66,15 @@ def test_a_crowd_of_near_copies_does_not_yield_all_its_pairs(spark):
     crowd = [(1 << a | 1 << b,) for a in range(63) for b in range(a)]
     links = simhash.link_fingerprints(spark.createDataFrame(crowd, "fingerprint long"), 4, 4096)
     assert len(crowd) - 1 <= links.count() < 10 * len(crowd)
+
+
+def test_the_tile_pairs_of_one_crowded_cell_are_spread_without_broadcasting(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    # These differ only in their first bits, and all have the same population count.
+    alike = [(bits << 51,) for bits in range(1 << 12) if bits.bit_count() == 6]
+    pairs = simhash.tile_pairs(session.createDataFrame(alike, "fingerprint long"), 4, tile_size=16)
+    by_task = pairs.groupBy(F.spark_partition_id()).count().collect()
+    sizes = [n_pairs for _, n_pairs in by_task]
+    assert len(sizes) > 4 and max(sizes) < 0.4 * sum(sizes)
