@@ -28,6 +28,11 @@ from pulsegrid.sources.tables import read_table
 SQL_FOLDER = Path(__file__).parent / "sql"
 
 
+def sql_of(query: Callable[[SparkSession, str], DataFrame]) -> str:
+    """The DuckDB SQL for a query that has one."""
+    return (SQL_FOLDER / f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def target_labels(labels: DataFrame) -> DataFrame:
     """The text to aim for is labelled as good, and not as toxic."""
     is_target = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
@@ -152,7 +157,7 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_string_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to strings of 200 bytes that occur twice, and a digest of the rest."""
+    """What each document loses to repeated strings of 200 bytes, and a digest of the rest."""
     return remove_repeated_strings(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

@@ -95,7 +95,8 @@ def _gaps(spans: Column, limit: Column) -> Column:
 
 def _by_document(found: DataFrame, name: str) -> DataFrame:
     """Each document's ranges as one array, in order and with those that touch joined."""
-    in_order, limit = F.sort_array(F.collect_list(F.struct("start", "end"))), F.lit(_BEYOND_ANY_TEXT)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    limit = F.lit(_BEYOND_ANY_TEXT)
     joined = _gaps(_gaps(in_order, limit), limit)
     # The ranges of a document arrive from all tasks, so a partial aggregation would gain nothing.
     return found.repartition(*KEY).groupBy(*KEY).agg(joined.alias(name))
@@ -190,19 +191,15 @@ class _Runs(NamedTuple):
 def _anchored_runs(texts: Packed, min_bytes: int, slack: int) -> _Runs:
     """An anchor starts at the least hashed word within ``slack`` bytes, and takes up the rest."""
     words = windows(texts.data, "<u8")
-    hashed = (words * _MIX) & ~_PLACE_MASK | np.arange(len(words), dtype=np.uint64)
-    chosen = _sliding_minimum(hashed, slack + 1)
+    changes, choices = _least_words(words, slack)
     firsts = texts.offsets[:-1]
     ends = np.maximum(texts.offsets[1:] - min_bytes + 1, firsts)
-    is_edge = np.zeros(len(texts.data) + 1, bool)
-    is_edge[1 : len(chosen)] = chosen[1:] != chosen[:-1]
-    is_edge[firsts] = is_edge[ends] = True
-    edges = np.flatnonzero(is_edge)
+    edges = np.unique(np.concatenate([changes, firsts, ends]))
     text = np.searchsorted(firsts, edges[:-1], "right") - 1
     fits = edges[:-1] < ends[text]
     start, end = edges[:-1][fits], edges[1:][fits]
 
-    places = (chosen[start] & _PLACE_MASK).astype(np.int64)
+    places = choices[changes.searchsorted(start, "right") - 1]
     last_word = min_bytes - slack - _WORD_BYTES
     anchor = np.zeros(len(start), np.uint64)
     for offset in (*range(0, last_word, _WORD_BYTES), last_word):
@@ -211,6 +208,19 @@ def _anchored_runs(texts: Packed, min_bytes: int, slack: int) -> _Runs:
     return _Runs(text[fits], start, end, anchor.view(np.int64))
 
 
+def _least_words(words: np.ndarray, slack: int) -> np.ndarray:
+    """Rows of the positions at which the least word within the slack changes, and of its places."""
+    found, previous = [np.zeros((2, 0), np.int64)], -1
+    for first in range(0, len(words) - slack, _BYTES_AT_ONCE):
+        hashed = words[first : first + _BYTES_AT_ONCE + slack] * _MIX & ~_PLACE_MASK
+        hashed |= np.arange(first, first + len(hashed), dtype=np.uint64)
+        chosen = (_sliding_minimum(hashed, slack + 1) & _PLACE_MASK).view(np.int64)
+        changes = np.flatnonzero(np.diff(chosen, prepend=previous))
+        found.append(np.stack([first + changes, chosen[changes]]))
+        previous = chosen[-1]
+    return np.hstack(found)
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

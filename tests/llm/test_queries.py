@@ -21,13 +21,20 @@ def folder():
     return data_folder("sf0.01")
 
 
-@pytest.mark.parametrize("query", [queries.quality_verdicts, queries.language_model_scores])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.quality_verdicts,
+        queries.language_model_scores,
+        queries.repeated_string_removals,
+        queries.top_collocations,
+    ],
+)
 def test_base_columns_match_their_sql(spark, folder, query):
     with duckdb.connect() as connection:
         connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
         connection.read_parquet(table_path(folder, "documents")).create_view("documents")
-        sql = (queries.SQL_FOLDER / f"{query.__name__}.sql").read_text(encoding="utf-8")
-        expected = connection.sql(sql).to_arrow_table()
+        expected = connection.sql(queries.sql_of(query)).to_arrow_table()
     assert_same(query(spark, folder).select(expected.column_names), expected)
 
 
