@@ -13,7 +13,7 @@ from pulsegrid.plans.refresh import MAIN_SUMMARIES, SUMMARIES
 from pulsegrid.plans.sleep import write_sleep_tables
 from pulsegrid.plans.stages import StagedRun, daily_stages
 from pulsegrid.plans.study import Study
-from pulsegrid.plans.withdrawal import withdraw_participant
+from pulsegrid.plans.withdrawal import withdraw_participant, withdrawn_source_files
 from pulsegrid.queries.catalog import QUERIES
 from pulsegrid.sensors import DEFAULT_PREFIX, Sensors
 from pulsegrid.session import build_session
@@ -92,8 +92,11 @@ def _compact(options: argparse.Namespace) -> None:
 
 
 def _withdraw(options: argparse.Namespace) -> None:
-    """Erase a participant and their renamed folders from the store, and keep them out."""
-    withdraw_participant(Study(build_session(), options.store), options.participant)
+    """Erase a participant and their renamed folders for good, and list their export files."""
+    study = Study(build_session(), options.store)
+    withdraw_participant(study, options.participant)
+    for file in withdrawn_source_files(study).orderBy("source_path").toLocalIterator():
+        print(file.source_path)
 
 
 def _resume(options: argparse.Namespace) -> None:

@@ -45,7 +45,7 @@ def runs(letters: str) -> Column:
 
 
 def placed_runs(pieces: str) -> Column:
-    """The runs of pieces whose ``letters`` begin at a ``minute``: ``letter``, ``start``, ``end``."""
+    """Each run's ``letter``, ``start`` and ``end`` in pieces with ``minute`` and ``letters``."""
     none = "CAST(array() AS array<struct<letter: string, start: bigint, `end`: bigint>>)"
     start = "coalesce(try_element_at(found, -1).end, piece.minute)"
     run = f"(left(run, 1) AS letter, {start} AS start, {start} + length(run) AS `end`)"

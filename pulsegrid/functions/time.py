@@ -76,7 +76,7 @@ def iana_zone(name: str) -> Column:
 
 
 def zone_offset_ms(ms: str, zone: str) -> str:
-    """SQL for how far the wall clock in an IANA zone is ahead of UTC at a time; 0 for a null zone."""
+    """SQL for how far an IANA zone's wall clock is ahead of UTC at a time; 0 for a null zone."""
     # Java has dropped the name ROC, which IANA keeps as a link.
     java_zone = f"if({zone} = 'ROC', 'Asia/Taipei', {zone})"
     shifted = f"unix_millis(from_utc_timestamp(timestamp_millis({ms}), {java_zone}))"

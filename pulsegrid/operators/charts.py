@@ -39,7 +39,7 @@ _TABLE = """<table id="{item}"><caption>{title}</caption>
 </tbody></table>"""
 
 STYLE = """
-body { font: 15px/1.4 sans-serif; color: #1c2530; margin: 2em auto; max-width: 60em; padding: 0 1em }
+body { font: 15px/1.4 sans-serif; color: #1c2530; margin: auto; max-width: 60em; padding: 1em }
 figure, table { margin: 2em 0 }
 figure { overflow-x: auto }
 caption, figcaption { font-weight: bold; text-align: left; margin-bottom: 0.5em }

@@ -41,15 +41,20 @@ def legal_names(names: Sequence[str], reserved: Iterable[str] = ()) -> list[str]
     Names that are legal already choose first, so a stray column never displaces a known one.
     """
     bases = [_identifier(name) for name in names]
-    taken = {name.lower() for name in reserved}
+    taken = set(map(_without_case, reserved))
     chosen = {}
     for place in sorted(range(len(names)), key=lambda i: (bases[i] != names[i], i)):
         options = chain([bases[place]], (f"{bases[place]}_{suffix}" for suffix in count(2)))
-        chosen[place] = next(option for option in options if option.lower() not in taken)
-        taken.add(chosen[place].lower())
+        chosen[place] = next(option for option in options if _without_case(option) not in taken)
+        taken.add(_without_case(chosen[place]))
     return [chosen[place] for place in range(len(names))]
 
 
+def _without_case(name: str) -> str:
+    """Spark also takes letters for equal if only their capitals are, such as micro and mu."""
+    return "".join(char.upper()[0].lower()[0] for char in name)
+
+
 def _identifier(name: str) -> str:
     base = "".join(char if char.isalpha() or char.isdecimal() else "_" for char in name)
     return base if base[:1].isalpha() else f"X{base}"

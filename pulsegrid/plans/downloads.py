@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.sql import named
 from pulsegrid.functions.time import date_of
 from pulsegrid.operators.clean import add_times, coerce_readings
 from pulsegrid.operators.combine import among, join_on, stack
@@ -17,6 +18,7 @@ from pulsegrid.plans.refresh import MAIN_SUMMARIES, observed_on, refresh_summari
 from pulsegrid.plans.study import Study
 from pulsegrid.schema import (
     LOAD_ORDER,
+    MEASURES,
     PARTICIPANT,
     READING_COLUMNS,
     READING_KEY,
@@ -32,12 +34,12 @@ _IS_NEW, _OUTCOME = "_is_new", "_outcome"
 def apply_download(
     study: Study, download: DataFrame, summaries: Collection[str] = MAIN_SUMMARIES
 ) -> None:
-    """The weekly job: merge stacked readings, and refresh these and all other kept summaries."""
+    """The weekly job: `merge_download`, which leaves no intermediate table behind here."""
     with study.update():
-        refresh_summaries(study, merge_download(study, download), summaries)
+        merge_download(study, download, summaries)
 
 
-def merge_download(study: Study, download: DataFrame) -> DataFrame:
+def merge_download(study: Study, download: DataFrame, summaries: Collection[str] = ()) -> DataFrame:
     """`merge_readings` for a stacked table with any columns, whose files are put on record too."""
     with study.manifest.atomic():
         names = study.name_columns(download.drop(*READING_COLUMNS).columns, READING_COLUMNS)
@@ -45,18 +47,20 @@ def merge_download(study: Study, download: DataFrame) -> DataFrame:
         files = download.select(PARTICIPANT, "source_path", F.lit(False).alias("is_skipped"))
         outcomes, _ = concurrently(
             study.spark,
-            lambda: merge_readings(study, coerce_readings(renamed)),
+            lambda: merge_readings(study, coerce_readings(renamed), summaries),
             lambda: study.table("source_files").add_missing(files.distinct()),
         )
         return outcomes
 
 
-def merge_readings(study: Study, readings: DataFrame) -> DataFrame:
+def merge_readings(study: Study, readings: DataFrame, summaries: Collection[str] = ()) -> DataFrame:
     """Upsert the `Study.admitted` readings, and return the ``outcome`` for each of their keys.
 
     A row is 'inserted' if its key is new. It has 'replaced' the stored row if it comes earlier in
     load order, never just for being newer; otherwise the stored row is 'kept'. Only the winners
     and the displaced rows are written, and only the days that gain readings are shuffled.
+
+    Every summary that the study keeps is refreshed, and the named ``summaries`` are begun.
     """
     observations, readings = study.observations, study.admitted(readings)
     copies = first_copies(readings, within=["batch_folder"]).withColumn(_IS_NEW, F.lit(True))
@@ -70,13 +74,15 @@ def merge_readings(study: Study, readings: DataFrame) -> DataFrame:
     winners = judged.where(outcome != "kept").drop(_OUTCOME)
     losers = judged.where(outcome.isNull()).drop(_OUTCOME)
     replacing = judged.where(outcome == "replaced")
+    outcomes = judged.where(outcome.isNotNull()).select(*READING_KEY, outcome.alias("outcome"))
     with study.manifest.atomic():
         concurrently(
             study.spark,
             lambda: observations.append(winners, observations.partitions_of(replacing)),
             lambda: study.table("spare_copies").add_missing(losers),
         )
-    return judged.where(outcome.isNotNull()).select(*READING_KEY, outcome.alias("outcome"))
+        refresh_summaries(study, outcomes, summaries)
+    return outcomes
 
 
 def _judge(copies: DataFrame) -> DataFrame:
@@ -121,3 +127,22 @@ def retract_download(study: Study, batch_folder: str) -> DataFrame:
         refresh_summaries(study, outcomes)
         study.refuse_download(batch_folder)
     return outcomes
+
+
+def retraction_impact(study: Study) -> DataFrame:
+    """What `retract_download` would do for each download that holds observations, without doing it.
+
+    Of its ``n_held`` observations, ``n_deleted`` would go and ``n_restored`` give way to another
+    download's copy, ``n_altered`` of them with other measures. ``n_participants`` would be touched.
+    """
+    copy = F.struct(*MEASURES)
+    heirs = first_copies(study.read("spare_copies")).select(*READING_KEY, copy.alias("heir"))
+    held = study.observations.read().select(*READING_KEY, "batch_folder", copy.alias("own"))
+    counts = named(
+        n_held="count(*)",
+        n_deleted="count_if(heir IS NULL)",
+        n_restored="count(heir)",
+        n_altered="count_if(heir != own)",
+        n_participants=f"count(DISTINCT {PARTICIPANT})",
+    )
+    return join_on(held, heirs, READING_KEY, "left").groupBy("batch_folder").agg(*counts)

@@ -177,7 +177,7 @@ def _refresh_runs(study: Study, changed: DataFrame, participants: DataFrame) ->
 
 
 def _moved_ends(observations: Store, old_ends: DataFrame, changed: DataFrame) -> DataFrame:
-    """The ends of the changed records. Only one that has lost an end is searched for the new one."""
+    """The ends of the changed records. Only a record that has lost an end is read again."""
     is_deleted = F.col("outcome") == "deleted"
     lost = among(old_ends, changed.where(is_deleted).select(PARTICIPANT, TIME)).select(PARTICIPANT)
     shortened = among(observations.read(observations.buckets_of(lost)), lost)

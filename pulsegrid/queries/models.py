@@ -120,7 +120,7 @@ def impute_daily_features(
     sensors: Sensors = SENSORS,
     max_gap_days: int | None = imputation.MAX_GAP_DAYS,
 ) -> DataFrame:
-    """Five completed versions of the main daily features; stores imputed shares and unfilled gaps."""
+    """Five completed versions of the main daily features. Shares and unfilled gaps are stored."""
     folder, observations = output_folder(spark, out), observations_in(spark, data_dir)
     daily = write_table(daily_features(observations, sensors=sensors), folder, "daily_all")
     completed = imputation.impute_daily_features(daily, max_gap_days=max_gap_days)

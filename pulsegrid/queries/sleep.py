@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsegrid.functions.time import minute_start
 from pulsegrid.operators import diary, minutes, sleep, sleep_metrics
 from pulsegrid.operators.daily import hourly_steps
 from pulsegrid.plans.sleep import write_periods, write_sleep_tables
 from pulsegrid.queries.inputs import minutes_in, observations_in, output_folder
-from pulsegrid.schema import MEASURES, PARTICIPANT, READING_KEY
+from pulsegrid.schema import MEASURES, NIGHT_KEY, PARTICIPANT, READING_KEY
 from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.sources.tables import read_table, write_table
 
@@ -57,6 +58,13 @@ def period_summary_local(spark: SparkSession, data_dir: str) -> DataFrame:
     return sleep.period_summary(sleep.state_runs(sleep.worn_nights(table)))
 
 
+def nightly_hypnograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of sleep and of wake within each monitoring date, as they would be plotted."""
+    outline = sleep.state_runs(sleep.worn_nights(minutes_in(spark, data_dir)))
+    extent = (minute_start(edge).alias(f"run_{edge}") for edge in ("start", "end"))
+    return sleep.sleep_wake_only(outline).select(*NIGHT_KEY, "state", *extent)
+
+
 def label_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with the labels of its minute."""
     observations = observations_in(spark, data_dir)

@@ -1,7 +1,9 @@
 -- What the two report pages show, without its markup.
 WITH loading AS (
     SELECT 'loading' AS report, section AS item,
-        list_position(['overview', 'rows_per_participant', 'participants_per_type'], section) AS place,
+        list_position(
+            ['overview', 'rows_per_participant', 'participants_per_type'], section
+        ) AS place,
         if(section = 'overview', 'table', 'bars') AS kind, count(*) AS n_entries,
         sum(value) FILTER (section <> 'overview') AS total
     FROM {load_report}

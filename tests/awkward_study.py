@@ -163,13 +163,15 @@ def write_awkward_study(folder: Path) -> str:
         ("nobody", "2024-10-26 22:00", "2024-10-27 06:00"),
     ]
     fetched = {"b7": "2024-10-27", "b5": "2024-10-28", "b1": "2024-10-28", "unused": "2024-11-04"}
+    fetched_again = {path.replace("b1/", "b3/"): text for path, text in AWKWARD_FILES.items()}
+    files = AWKWARD_FILES | fetched_again
     tables = {
         "readings": readings_table(earlier),
         "new_readings": readings_table(_new_readings(chance, earlier), "breaths_per_minute"),
         "export_files": pa.Table.from_pylist(
             [
                 {"source_path": path, "modified_at": _moment(f"{year}-01-01"), "file_text": text}
-                for year, (path, text) in enumerate(AWKWARD_FILES.items(), start=2000)
+                for year, (path, text) in enumerate(files.items(), start=2000)
             ]
         ),
         "downloads": pa.table(

@@ -8,6 +8,7 @@ from pulsegrid.cli import main
 from pulsegrid.errors import UnusableInputError
 from pulsegrid.plans.export_store import maintain_export_store, skipped_files, with_extra_fields
 from pulsegrid.plans.load import load_exports
+from pulsegrid.plans.refresh import SUMMARIES
 from pulsegrid.plans.study import Study
 from pulsegrid.schema import TIME
 from pulsegrid.sources.export_tree import ExportTree
@@ -77,6 +78,20 @@ def test_each_header_name_keeps_its_own_column(arrive):
     ]
 
 
+def test_no_header_name_disturbs_a_summary_or_a_retraction(run, tmp_path):
+    names = "date hour minute zone count outcome start end state first_ms affected is_new".split()
+    names += ["\N{MICRO SIGN}S", "\N{GREEK SMALL LETTER MU}S", "a.b", "x`y"]
+    columns = ",".join(["beatsPerMinute", *names])
+    for number in (2, 1):
+        files = {f"b{number}/p/{HEART}/a.csv": pulses((0, 60 + number, *names), columns=columns)}
+        run("load", raw=write_tree(tmp_path / "raw", files), summaries=SUMMARIES)
+    study = run("retract", download="b1")
+    (extra_fields,) = values_of(with_extra_fields(study), "extra_fields")[0]
+    assert extra_fields == sorted(f"{name}={name}" for name in names)
+    assert values_of(study.read("daily_all"), "hr_mean_24hr") == [(62,)]
+    assert values_of(study.read("period_summary"), "hr_mean") == [(62,)]
+
+
 def test_a_stream_keeps_header_names_apart_across_a_restart(spark, tmp_path):
     texts = [pulses((1, "a"), columns="temp-c"), pulses((2, "b", "c"), columns="temp c,temp-c")]
     for number, text in enumerate(texts):

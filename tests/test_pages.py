@@ -28,7 +28,8 @@ def body_of(path):
 
 
 def test_the_items_match_their_definition(rendered, awkward_study):
-    assert_same(rendered[1].drop_columns("html"), run_sql(definition("report_items"), awkward_study))
+    expected = run_sql(definition("report_items"), awkward_study)
+    assert_same(rendered[1].drop_columns("html"), expected)
 
 
 @pytest.mark.parametrize("report", ["loading", "daily"])

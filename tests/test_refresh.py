@@ -91,7 +91,8 @@ def test_a_merge_writes_the_rows_that_it_changes_and_no_others(spark, tmp_path):
     corrected = reading(HEART, at("2024-02-01"), 62, "p9", batch_folder="b1")
     merge_download(reopened, readings_frame(spark, [*cohort, late, corrected]))
     assert reopened.observations.buckets == 8
-    assert values_of(reopened.observations.read(), "count(*)", "max(beats_per_minute)") == [(81, 62)]
+    stored = reopened.observations.read()
+    assert values_of(stored, "count(*)", "max(beats_per_minute)") == [(81, 62)]
     assert rows_on_disk(tmp_path / "observations") == len(cohort) + 2
 
 
@@ -154,17 +155,19 @@ def test_a_retracted_spare_copy_never_comes_back(spark, tmp_path):
     assert values_of(study.observations.read(), "beats_per_minute") == [(3,)]
 
 
-def test_a_refresh_reads_only_the_days_in_reach(spark, study):
-    refresh.refresh_summaries(study, merge_download(study, readings_frame(spark, [])), ["daily_beats"])
-    changed = merge_download(study, readings_frame(spark, LATE))
+def test_a_refresh_reads_only_the_days_in_reach_and_survives_a_stop(spark, study, monkeypatch):
+    merge_download(study, readings_frame(spark, []), ["daily_beats"])
+    with stopped_at(refresh, "daily_beats"):
+        merge_download(study, readings_frame(spark, LATE))
 
-    def summarise(rows):
+    def summarise(rows, sensor):
         assert values_of(rows, "min(bbi)") == [(800,)]
-        return daily_beats(rows)
+        return daily_beats(rows, sensor)
 
-    days = study.table("daily_beats")
-    refresh.refresh_days(days, study.observations, changed, summarise)
-    assert [wear for _, wear in values_of(days.read(), "date", WEAR_MINUTES)] == [5, 3, 5, 0]
+    monkeypatch.setattr(refresh, "daily_beats", summarise)
+    merge_download(study, readings_frame(spark, LATE))
+    days = values_of(study.read("daily_beats"), "date", WEAR_MINUTES)
+    assert [wear for _, wear in days] == [5, 3, 5, 0]
 
 
 def test_a_late_row_rescores_one_night_and_reads_one_bucket(spark, tmp_path, monkeypatch):

@@ -79,7 +79,8 @@ def test_a_stray_timestamp_adds_one_night_to_summaries_of_worn_time(spark):
 
 @pytest.mark.parametrize("clock", ["utc", "local"])
 def test_decades_without_readings_are_one_period_from_a_few_runs(spark, clock):
-    minutes = minute_table(readings_frame(spark, [*one_night(), reading(HEART, 0, 80)]), clock=clock)
+    rows = [*one_night(), reading(HEART, 0, 80)]
+    minutes = minute_table(readings_frame(spark, rows), clock=clock)
     outline = sleep.state_runs(sleep.worn_nights(minutes))
     assert outline.count() < 12
     columns = "period_id", "state", "string(monitoring_date)", "n_minutes", "hr_mean"
@@ -90,7 +91,7 @@ def test_decades_without_readings_are_one_period_from_a_few_runs(spark, clock):
 
 
 def test_a_pause_that_begins_with_a_night_is_a_period_of_its_own(spark):
-    rows = [*series(HEART, "2024-01-01 19:58", [60] * 2), reading(HEART, at("2024-01-09 20:00"), 60)]
+    rows = series(HEART, "2024-01-01 19:58", [60] * 2) + series(HEART, "2024-01-09 20:00", [60])
     nights = sleep.worn_nights(minute_table(readings_frame(spark, rows)), grid=GridRule(0))
     periods = sleep.period_summary(sleep.state_runs(nights))
     assert values_of(periods, "period_id", "state", "day(monitoring_date)", "n_minutes") == [

@@ -34,7 +34,8 @@ def test_any_sequence_of_updates_equals_a_dictionary(store, table):
         changes = dict.fromkeys(chance.sample(keys, 5), step)
         rows = table((*key, value) for key, value in changes.items())
         if action == "add":
-            store.append(rows, store.partitions_of(table((*k, 0) for k in changes if k in expected)))
+            recurring = table((*key, 0) for key in changes.keys() & expected)
+            store.append(rows, store.partitions_of(recurring))
             expected |= changes
         elif action == "replace":
             store.replace(rows.drop("value"), rows)
