@@ -12,7 +12,6 @@ their exact edges. That is done with *windows*, the shortest stretches long enou
 Only the windows around the *open* chunks, those at the ends of a run, are compared.
 """
 
-import re
 from functools import partial
 from typing import NamedTuple
 
@@ -35,6 +34,7 @@ from pulsegrid.llm.documents import (
     with_results,
     working_rows,
 )
+from pulsegrid.operators.combine import stack
 
 GEAR_CHARS = 16
 GEAR_SHIFT = 2
@@ -52,8 +52,10 @@ UNSPACED_SCRIPTS = {
 
 _SCRIPT_EDGES = np.ravel([(first, last + 1) for first, last in UNSPACED_SCRIPTS.values()])
 _CHUNKS = "digests array<long>, edges array<int>, size int, shortest_window int"
-_REMOVAL = "remaining string, spans array<struct<start: int, end: int>>, n_repeated_chars long"
-_WORD = re.compile(r"\S+")
+# Whether a code point is white space. None is from the last entry on.
+_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
+_PASSAGES = "removed binary, repeated binary, windows binary, digests array<long>"
+_REMOVAL = "spans array<struct<start: int, end: int>>, n_repeated_chars long"
 
 # Starts and ends in turn, of spans that are in any order and may overlap.
 _Spans = list[int] | None
@@ -92,17 +94,22 @@ def dedupe_substrings(
     matches = stored(_matches_by_document(chunked, limits), "matches")
     rows = stored(rows.join(matches, KEY, "left"), "matched-texts")
 
-    is_open = F.isnotnull("open")
-    digest = each_row(partial(_window_digests, limits=limits), "digests array<long>")
-    windows = rows.where(is_open).select(*KEY, spread(digest("text", "shared", "open")))
-    firsts = stored(_first_windows_by_document(windows), "first-windows")
-    extended = rows.where(is_open).join(firsts, KEY, "left")
-    rows = rows.where(~is_open).unionByName(extended, allowMissingColumns=True)
-
-    remove = each_row(partial(_remove_copies, limits=limits), _REMOVAL)
-    affected_text = F.when(F.isnotnull("runs"), F.col("text"))
-    findings = ("runs", "origins", "shared", "open", "firsts", "singles")
-    rows = rows.select("*", spread(remove(affected_text, *findings)))
+    locate = each_row(partial(_locate_passages, limits=limits), _PASSAGES)
+    has_matches = F.isnotnull("runs")
+    located = spread(locate("text", "runs", "origins", "shared", "open"))
+    passages = stored(rows.where(has_matches).select(*KEY, located), "passages")
+    extend = each_row(_extend_passages, _REMOVAL)
+    removals = (
+        passages.join(_first_windows_by_document(passages), KEY, "left")
+        .select(*KEY, spread(extend("removed", "repeated", "windows", "firsts", "singles")))
+        .where("n_repeated_chars > 0")
+    )
+    affected = rows.where(has_matches).join(stored(removals.distinct(), "removals"), KEY, "left")
+    cut = each_row(lambda text, spans: text and cut_spans(text, map(dict.values, spans)), "string")
+    remaining = cut(F.when(F.size("spans") > 0, F.col("text")), "spans")
+    rows = stack([rows.where(~has_matches), affected.withColumn("remaining", remaining)])
+    rows = rows.fillna({"n_repeated_chars": 0}).withColumn("spans", F.coalesce("spans", F.array()))
+
     text = F.coalesce("remaining", "text")
     n_removed = F.coalesce(F.length("text") - F.length("remaining"), F.lit(0))
     sizes = {"n_chars": F.length(text).cast("long"), "n_removed_chars": n_removed.cast("long")}
@@ -140,26 +147,26 @@ def _spaced(text: str) -> str:
     return " ".join([*text.split(), ""])
 
 
-def _digests(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    spans = zip(starts.tolist(), ends.tolist())
-    digests = b"".join([xxhash.xxh3_64_digest(text[start:end].encode()) for start, end in spans])
-    return np.frombuffer(digests, np.int64)
+def _digests(characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    stretches = map(memoryview(characters).__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, stretches)), np.int64)
 
 
-def _word_starts(spaced: str) -> np.ndarray:
-    return np.append(0, np.flatnonzero(code_points(spaced) == ord(" ")) + 1)
+def _word_starts(spaced: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.flatnonzero(spaced == ord(" ")) + 1])
 
 
 def _chunk(text: str, limits: _Limits) -> tuple:
     """A digest includes the characters that made the cut, or tiny chunks would match by chance."""
     spaced = _spaced(text)
     edges = chunk_edges(spaced, limits.max_chunk) if spaced else np.zeros(1, np.int32)
-    digests = _digests(spaced, np.maximum(edges[:-1] - GEAR_CHARS, 0), edges[1:])
+    characters = code_points(spaced)
+    digests = _digests(characters, np.maximum(edges[:-1] - GEAR_CHARS, 0), edges[1:])
     # A short pattern that repeats gives a row of equal chunks. The second stands for the rest.
     same = digests[1:] == digests[:-1]
     needed = np.ones(len(edges), bool)
     needed[2:-1] = ~(same[1:] & same[:-1])
-    words = _word_starts(spaced)
+    words = _word_starts(characters)
     later = words[limits.min_words - 1 :]
     shortest = (later - words[: len(later)]).min(initial=limits.min_chars)
     return digests[needed[:-1]], edges[needed], len(spaced), shortest
@@ -243,13 +250,13 @@ def _runs_of_copies(shared: DataFrame, sizes: DataFrame, limits: _Limits) -> Dat
     )
 
 
-def _windows(spaced: str, limits: _Limits) -> np.ndarray:
+def _windows(spaced: np.ndarray, limits: _Limits) -> np.ndarray:
     """Rows of the starts and ends of the shortest passages that begin or end at each edge."""
-    characters, words = code_points(spaced), _word_starts(spaced)
-    is_unspaced = _SCRIPT_EDGES.searchsorted(characters, "right") % 2 == 1
-    is_edge = np.append((is_unspaced | np.roll(is_unspaced, 1)) & (characters != ord(" ")), True)
-    is_edge[words] = True
-    edges = np.flatnonzero(is_edge)
+    edges = words = _word_starts(spaced)
+    foreign = np.flatnonzero(spaced >= _SCRIPT_EDGES[0])
+    if len(unspaced := foreign[_SCRIPT_EDGES.searchsorted(spaced[foreign], "right") % 2 == 1]):
+        beside = np.concatenate([unspaced, unspaced + 1])
+        edges = np.union1d(words, beside[spaced[beside] != ord(" ")])
     n_words = words.searchsorted(edges, "right")
 
     lasts = np.minimum(
@@ -279,8 +286,10 @@ def _farthest_end(spans: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def _union(spans: np.ndarray) -> np.ndarray:
     """The spans in order, with those that touch or overlap joined."""
-    opening, closing = (np.bincount(row, minlength=spans.max(initial=0) + 1) for row in spans)
-    return np.flatnonzero(np.diff((opening - closing).cumsum() > 0, prepend=False)).reshape(-1, 2).T
+    starts, ends = np.sort(spans)
+    is_apart = np.ones(len(starts) + 1, bool)
+    is_apart[1:-1] = starts[1:] > ends[:-1]
+    return np.stack([starts[is_apart[:-1]], ends[is_apart[1:]]])
 
 
 def _compared(windows: np.ndarray, shared: _Spans, opened: _Spans, limits: _Limits) -> np.ndarray:
@@ -295,9 +304,37 @@ def _compared(windows: np.ndarray, shared: _Spans, opened: _Spans, limits: _Limi
     return windows[:, (core_ends <= core_starts) | (is_shared & is_open)]
 
 
-def _window_digests(text: str, shared: _Spans, opened: _Spans, limits: _Limits) -> tuple:
-    spaced = _spaced(text)
-    return (_digests(spaced, *_compared(_windows(spaced, limits), shared, opened, limits)),)
+def _locate_passages(
+    text: str, runs: _Spans, origins: _Spans, shared: _Spans, opened: _Spans, limits: _Limits
+) -> tuple:
+    """The passages within a text's runs, those within its origins too, and the windows to compare.
+
+    All three are `_packed` spans of the text itself. The windows' digests follow.
+    """
+    spaced = code_points(_spaced(text))
+    windows = _windows(spaced, limits)
+    compared = _compared(windows, shared, opened, limits)
+    removed, repeated = (
+        _union(windows[:, windows[1] <= _farthest_end(_as_rows(matched), windows[0])])
+        for matched in (runs, runs + origins)
+    )
+    in_word = ~_IS_SPACE.take(code_points(text), mode="clip")
+    originals = np.append(np.flatnonzero(np.diff(in_word, prepend=False) & in_word), len(text))
+    words = _word_starts(spaced)
+
+    def in_original(places: np.ndarray) -> bytes:
+        shifts = (originals - words)[words.searchsorted(places, "right") - 1]
+        return _packed(np.where(places > 0, places + shifts, 0))
+
+    return *map(in_original, (removed, repeated, compared)), _digests(spaced, *compared)
+
+
+def _packed(spans: np.ndarray) -> bytes:
+    return spans.astype(np.int32).tobytes()
+
+
+def _unpacked(spans: bytes) -> np.ndarray:
+    return np.frombuffer(spans, np.int32).reshape(2, -1)
 
 
 def _first_windows_by_document(windows: DataFrame) -> DataFrame:
@@ -320,37 +357,14 @@ def _first_windows_by_document(windows: DataFrame) -> DataFrame:
     )
 
 
-def _remove_copies(
-    text: str | None,
-    runs: _Spans,
-    origins: _Spans,
-    shared: _Spans,
-    opened: _Spans,
-    firsts: list[int] | None,
-    singles: list[int] | None,
-    limits: _Limits,
+def _extend_passages(
+    removed: bytes, repeated: bytes, windows: bytes, firsts: list | None, singles: list | None
 ) -> tuple:
-    if text is None:
-        return None, [], 0
-    spaced = _spaced(text)
-    windows = _windows(spaced, limits)
-    compared = _compared(windows, shared, opened, limits)
-
-    def passages(matched: _Spans, unmatched: list[int] | None) -> list[list[int]]:
-        within = windows[:, windows[1] <= _farthest_end(_as_rows(matched), windows[0])]
-        extended = _union(np.hstack([within, np.delete(compared, unmatched or [], axis=1)]))
-        return _in_original(text, spaced, extended).T.tolist()
+    """The spans to remove and the repeated characters, with the windows that have copies added."""
 
-    spans = list(map(tuple, passages(runs, firsts)))
-    n_repeated = sum(end - start for start, end in passages(runs + origins, singles))
-    return cut_spans(text, spans) if spans else None, spans, n_repeated
+    def extended(passages: bytes, unmatched: list[int] | None) -> np.ndarray:
+        matched = np.delete(_unpacked(windows), unmatched or [], axis=1)
+        return _union(np.hstack([_unpacked(passages), matched]))
 
-
-def _in_original(text: str, spaced: str, places: np.ndarray) -> np.ndarray:
-    """Where these places of the `_spaced` form are in the text itself."""
-    if len(text.rstrip()) + 1 == len(spaced) or not places.size:
-        return np.where(places < len(spaced), places, len(text))
-    originals = np.array([*(word.start() for word in _WORD.finditer(text)), len(text)])
-    words = _word_starts(spaced)
-    shifts = (originals - words)[words.searchsorted(places, "right") - 1]
-    return np.where(places > 0, places + shifts, 0)
+    starts, ends = extended(repeated, singles)
+    return list(zip(*extended(removed, firsts).tolist())), int((ends - starts).sum())
