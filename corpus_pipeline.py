@@ -1,20 +1,20 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and reweight.
 
-Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``labels`` and ``benchmark``
-tables. All stages but the last return `DOCUMENT_COLUMNS`; other input columns are left behind, so
-their names cannot clash. Any column may be null, texts of any length are processed whole, and an
-empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the raw ``documents``, their
+``labels`` and the ``benchmark``. All stages but the last return `DOCUMENT_COLUMNS`; other input
+columns are left behind, so their names cannot clash. Any column may be null, texts of any length
+are processed whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.llm.decontamination import decontaminate
 from pulsegrid.llm.documents import stored
-from pulsegrid.llm.line_dedup import dedupe_lines
+from pulsegrid.llm.line_dedup import dedupe_lines, original_texts
 from pulsegrid.llm.mixing import mix_to_targets
 from pulsegrid.llm.queries import domain_labels, target_labels
 from pulsegrid.llm.resampling import importance_resample
-from pulsegrid.llm.simhash import drop_near_duplicates
+from pulsegrid.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from pulsegrid.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -30,21 +30,27 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line, and documents that lose most of their text.
+    """Remove lines within one edit of an earlier line, and documents that lose over four fifths.
 
-    Such a document is a near copy, and its remains would look like nothing else to the next stage.
     Null and blank texts have no lines to lose, and stay. Repeated rows are treated alike.
     """
-    has_enough_left = "size(removed_lines) < n_lines AND n_removed_chars <= n_chars"
+    has_enough_left = "size(removed_lines) < n_lines AND n_removed_chars <= 4 * n_chars"
     return dedupe_lines(docs).where(f"n_lines = 0 OR ({has_enough_left})").select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the earliest row of each group linked by at most 4 bits of 4-word SimHash.
 
+    Line deduplication strips just the lines that near copies share, so their remains look unalike.
+    The rows are therefore grouped twice: as they are, and by the raw texts that they were cut from.
+
     Null and blank texts form one group, and so do repeated rows.
     """
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=4, radius=4)
+    docs, closeness = docs.select(DOCUMENT_COLUMNS), {"shingle_words": 4, "radius": 4}
+    raw = original_texts(docs, read_table(spark, sf_dir, "documents"))
+    copies = near_duplicate_groups(raw, **closeness).where("doc_id > component_id")
+    copies = stored(copies.select("doc_id"), "raw-copies")
+    return drop_near_duplicates(docs, **closeness).join(copies, "doc_id", "left_anti")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

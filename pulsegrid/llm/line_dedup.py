@@ -69,6 +69,23 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     return with_results(docs, rebuilt, "text", *sizes, "n_lines", "removed_lines")
 
 
+def original_texts(deduped: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the ``originals`` that rows of ``deduped`` were cut from.
+
+    An original has the row's id and all of its lines. Blank rows have none, and neither have rows
+    whose id is null or shared.
+    """
+    lines = F.transform(_lines(), lambda line: F.xxhash64(line))
+    remains = (
+        deduped.groupBy("doc_id")
+        .agg(F.count("*"), F.first(F.when(F.col("text").rlike(WORD_CHARACTER), lines)))
+        .toDF("doc_id", "n_rows", "lines")
+        .where("n_rows = 1")
+    )
+    matched = originals.select("doc_id", "text").join(remains, "doc_id")
+    return matched.where(F.size(F.array_except("lines", lines)) == 0).select("doc_id", "text")
+
+
 def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 

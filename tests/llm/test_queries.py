@@ -63,16 +63,17 @@ def test_the_pipeline_leaves_clean_distinct_text_in_a_more_even_mix(spark, folde
 
 
 def test_the_pipeline_leaves_one_of_each_near_copy_and_no_fragment(spark, tmp_path):
-    originals = [[prose(10 * n + line, 60) for line in range(6)] for n in range(12)]
+    originals = [[prose(10 * n + line, 1500) for line in range(2)] for n in range(8)]
     texts = ["\n".join(lines) for lines in originals]
-    for n, lines in enumerate(originals):
-        # Copies with a new word in one or two lines, and a copy whose lines break elsewhere.
-        texts.append("\n".join([*(f"{line} edited" for line in lines[: 1 + n % 2]), *lines[2:]]))
-        texts.append(" ".join(lines))
+    # Half of this one is new, so it is no copy and its own line stays.
+    texts.append(f"{originals[0][0]}\n{prose(999, 1500)}")
+    for first, second in originals:
+        texts += [f"{first}\n{second} edited", f"{first} {second}", f"{first}\n{second[:200]}"]
     tables = {
         "documents": documents(spark, texts),
         "labels": spark.createDataFrame([], "doc_id long, quality int, toxic int"),
         "benchmark": spark.createDataFrame([], "item_id long, text string"),
     }
     write_tables(tables, str(tmp_path))
-    assert by_id(corpus_pipeline.run(spark, str(tmp_path)), "text") == texts[: len(originals)]
+    expected = [*texts[: len(originals)], prose(999, 1500)]
+    assert by_id(corpus_pipeline.run(spark, str(tmp_path)), "text") == expected
