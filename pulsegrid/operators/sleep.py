@@ -103,13 +103,22 @@ def worn_nights(
 
 
 def numbered_nights(
-    minutes: DataFrame, rule: SleepRule = SLEEP_RULE, grid: GridRule = GRID_RULE
+    minutes: DataFrame,
+    rule: SleepRule = SLEEP_RULE,
+    grid: GridRule = GRID_RULE,
+    skip_empty: bool = False,
 ) -> DataFrame:
-    """All scored nights of a minute table, with what it takes to number periods across them."""
-    nights = materialize(score_nights(pack_nights(minutes, grid), rule), "nights")
-    ends = named(opens="left(letters, 1)", closes="right(letters, 1)")
-    n_runs = F.size(runs("letters")).alias("n_runs")
-    outlines = night_stretches(nights, "states").select("*", *ends, n_runs)
+    """The scored nights of a minute table, with what it takes to number periods across them.
+
+    Whatever needs only observed minutes can ``skip_empty`` nights. The numbers stay the same.
+    """
+    nights = materialize(score_nights(pack_nights(minutes, grid, skip_empty), rule), "nights")
+    resumed = f"lead(minute) OVER (PARTITION BY {PARTICIPANT} ORDER BY minute)"
+    with_pause = f"letters || if({resumed} > minute + length(letters), '{NONWEAR[0]}', '')"
+    ends = named(opens="left(outline, 1)", closes="right(outline, 1)")
+    n_runs = F.size(runs("outline")).alias("n_runs")
+    outlines = derive(night_stretches(nights, "states"), outline=with_pause)
+    outlines = outlines.select("*", *ends, n_runs)
     stretch = F.struct("minute", "place", "letters", "runs_before", "continues")
     stretches = (
         runs_before(outlines, PARTICIPANT, "minute")

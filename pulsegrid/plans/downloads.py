@@ -34,7 +34,7 @@ _IS_NEW, _OUTCOME = "_is_new", "_outcome"
 def apply_download(
     study: Study, download: DataFrame, summaries: Collection[str] = MAIN_SUMMARIES
 ) -> None:
-    """The weekly job: `merge_download`, which leaves no intermediate table behind here."""
+    """The weekly job: `merge_download`, and then release its intermediate tables."""
     with study.update():
         merge_download(study, download, summaries)
 
@@ -115,11 +115,11 @@ def retract_download(study: Study, batch_folder: str) -> DataFrame:
         held = materialize(observations.read().where(is_faulty).select(*READING_KEY), "retracted")
         others = spares.read(spares.partitions_of(held)).where(~is_faulty)
         restored = materialize(first_copies(among(others, held)), "restored")
-        spent = stack([spares.read().where(is_faulty), restored]).select(*READING_KEY, *LOAD_ORDER)
+        spent = stack([spares.read().where(is_faulty), restored])
         concurrently(
             study.spark,
             lambda: observations.replace(held, restored),
-            lambda: spares.replace(spent, restored.limit(0)),
+            lambda: spares.replace(spent.select(*READING_KEY, "batch_folder"), spent.limit(0)),
         )
         returned = restored.select(*READING_KEY, F.lit("restored").alias("outcome"))
         outcomes = join_on(held, returned, READING_KEY, "left").fillna({"outcome": "deleted"})

@@ -52,6 +52,7 @@ def refresh_summaries(study: Study, outcomes: DataFrame, begin: Collection[str]
     if of_sleep := kept.intersection(SLEEP_SUMMARIES):
         jobs.append(partial(_refresh_sleep, study, changed, of_sleep))
     with study.manifest.atomic():
+        study.remember_sensors()
         concurrently(study.spark, *jobs)
 
 
@@ -70,7 +71,8 @@ def refresh_days(
     if not daily.exists():
         daily.rewrite(summarise(observations.read()))
         return
-    days = materialize(_days_to_revisit(daily.read(), changed, beats), "days")
+    stored = daily.read(daily.buckets_of(changed))
+    days = materialize(_days_to_revisit(stored, changed, beats), "days")
     affected = days.where("affected").select(*DAY_KEY)
     needed = observed_on(observations, days.select(*DAY_KEY))
     daily.replace(affected, among(summarise(needed), affected))

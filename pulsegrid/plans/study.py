@@ -7,6 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.errors import UnusableInputError
 from pulsegrid.functions.time import date_of
 from pulsegrid.operators.clean import legal_names
 from pulsegrid.operators.combine import not_among
@@ -90,13 +91,18 @@ class Study:
     def update(self) -> Iterator[None]:
         """Make all changes within the block at once, or none, and release its scratch space."""
         with scratch_scope(), self.manifest.atomic():
-            self.manifest.put("sensors", asdict(self.sensors))
             yield
 
+    def remember_sensors(self) -> None:
+        """Make the sensors in use those of later runs that name none."""
+        self.manifest.put("sensors", asdict(self.sensors))
+
     def compact(self) -> None:
         """Merge the small files of every table. No row changes."""
+        if not (names := self.table_names()):
+            raise UnusableInputError(f"There is no study in {self.manifest.folder.uri}")
         with self.update():
-            concurrently(self.spark, *(self.table(name).compact for name in self.table_names()))
+            concurrently(self.spark, *(self.table(name).compact for name in names))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no table uses any more, for clearing out while no job is running."""

@@ -68,7 +68,7 @@ def nightly_hypnograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with the labels of its minute."""
     observations = observations_in(spark, data_dir)
-    nights = sleep.numbered_nights(minutes.minute_table(observations))
+    nights = sleep.numbered_nights(minutes.minute_table(observations), skip_empty=True)
     labelled = sleep.label_observations(observations, nights)
     return labelled.select(*READING_KEY, *MEASURES, "minute_ts", *sleep.LABELS)
 
@@ -76,7 +76,7 @@ def label_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_summary_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the raw readings within each sleep or wake period."""
     table = minutes.minute_table(observations_in(spark, data_dir), sleep.reading_statistics())
-    states = sleep.minute_states(sleep.numbered_nights(table), observed_only=True)
+    states = sleep.minute_states(sleep.numbered_nights(table, skip_empty=True), observed_only=True)
     return sleep.period_summary_long(states)
 
 

@@ -162,6 +162,8 @@ def test_runs_refuse_what_they_cannot_do(run, tmp_path):
         run("load", raw=str(tmp_path / "absent"))
     with pytest.raises(UnusableInputError):
         run("retract", download="b1")
+    with pytest.raises(UnusableInputError):
+        run("compact")
     with pytest.raises(ValueError, match="a download"):
         run("retract")
     assert files_in(tmp_path) == {}

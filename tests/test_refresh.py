@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +14,20 @@ from pulsegrid.operators.minutes import minute_table
 from pulsegrid.plans import refresh
 from pulsegrid.plans.downloads import apply_download, merge_download, retract_download
 from pulsegrid.plans.study import Study
+from pulsegrid.queries import observations as queries
 from pulsegrid.schema import PARTICIPANT, TIME, WEAR_MINUTES
 from pulsegrid.sources.store import Store
-from tests.builders import BEAT, HEART, at, reading, readings_frame, resting, series, values_of
+from tests.builders import (
+    BEAT,
+    HEART,
+    at,
+    reading,
+    readings_frame,
+    readings_table,
+    resting,
+    series,
+    values_of,
+)
 from tests.compare import assert_same
 from tests.stops import rows_on_disk, stopped_at
 
@@ -180,7 +192,7 @@ def test_a_late_row_rescores_one_night_and_reads_one_bucket(spark, tmp_path, mon
     late = resting("2024-02-06 22:25", [99] * 20, "c", batch_folder="b1")
     rows = [{**row, "source_line": line} for line, row in enumerate(late + rows)]
     study, files = Study(spark, str(tmp_path), buckets=8, with_times=True), set()
-    apply_download(study, readings_frame(spark, rows[len(late) :]), refresh.SLEEP_SUMMARIES)
+    apply_download(study, readings_frame(spark, rows[len(late) :]), KEPT)
 
     def noting_files(store, partitions=None, read=Store.read):
         table = read(store, partitions)
@@ -195,8 +207,6 @@ def test_a_late_row_rescores_one_night_and_reads_one_bucket(spark, tmp_path, mon
     assert len({partitions[path] for path in files if "/observations/" in path}) == 1
     n_periods = dict(study.read("period_summary").groupBy(PARTICIPANT).count().collect())
     assert n_periods.pop("c") == 7 and set(n_periods.values()) == {5}
-
-    study.table("daily_all").rewrite(daily_features(study.observations.read()))
     assert_equals_a_reload(study, rows)
 
 
@@ -215,3 +225,13 @@ def test_an_unknown_summary_is_refused_and_nothing_is_merged(spark, study):
     with pytest.raises(ValueError, match="weekly"):
         apply_download(study, readings_frame(spark, LATE), ["weekly"])
     assert study.observations.read().count() == len(EARLIER)
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [(queries.retract_download, []), (queries.withdraw_participant, [("p", False, 0, 0, 3, 3, 1)])],
+)
+def test_a_study_can_begin_without_readings(spark, tmp_path, query, expected):
+    pq.write_table(readings_table([]), tmp_path / "readings.parquet")
+    pq.write_table(readings_table(EARLIER), tmp_path / "new_readings.parquet")
+    assert query(spark, str(tmp_path)).collect() == expected

@@ -92,7 +92,10 @@ def test_decades_without_readings_are_one_period_from_a_few_runs(spark, clock):
 
 def test_a_pause_that_begins_with_a_night_is_a_period_of_its_own(spark):
     rows = series(HEART, "2024-01-01 19:58", [60] * 2) + series(HEART, "2024-01-09 20:00", [60])
-    nights = sleep.worn_nights(minute_table(readings_frame(spark, rows)), grid=GridRule(0))
+    minutes = minute_table(readings_frame(spark, rows))
+    nights = sleep.numbered_nights(minutes, grid=GridRule(0), skip_empty=True)
+    assert nights.count() == 2
+    assert values_of(sleep.minute_states(nights), "period_id") == [(1,), (1,), (3,)]
     periods = sleep.period_summary(sleep.state_runs(nights))
     assert values_of(periods, "period_id", "state", "day(monitoring_date)", "n_minutes") == [
         (1, "wake", 1, 2),
