@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.frames import running_count
@@ -26,7 +26,6 @@ from pulsegrid.llm.documents import (
     code_points,
     cut_spans,
     each_row,
-    input_names,
     join_totals,
     spread,
     stored,
@@ -34,7 +33,7 @@ from pulsegrid.llm.documents import (
     with_results,
     working_rows,
 )
-from pulsegrid.operators.combine import stack
+from pulsegrid.llm.packed import offsets_of
 
 GEAR_CHARS = 16
 GEAR_SHIFT = 2
@@ -55,10 +54,12 @@ _CHUNKS = "digests array<long>, edges array<int>, size int, shortest_window int"
 # Whether a code point is white space. None is from the last entry on.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 _PASSAGES = "removed binary, repeated binary, windows binary, digests array<long>"
-_REMOVAL = "spans array<struct<start: int, end: int>>, n_repeated_chars long"
+_EXTENDED = "removed binary, repeated binary"
+_REMOVAL = "remaining string, spans array<struct<start: int, end: int>>, n_repeated_chars long"
 
-# Starts and ends in turn, of spans that are in any order and may overlap.
-_Spans = list[int] | None
+# A mark is one number with the kind of a span in its top bits, and then its start and its end.
+_SHARED, _OPEN, _RUN, _ORIGIN = range(4)
+_PLACE_BITS = 31
 
 
 class _Limits(NamedTuple):
@@ -87,29 +88,23 @@ def dedupe_substrings(
     other columns and empty tables.
     """
     limits = _Limits(min_words, min_chars, max_chunk)
-    replaced = [own for name, own in zip(docs.columns, input_names(docs)) if name.lower() == "text"]
-    rows = working_rows(docs).drop(*replaced)
+    rows = working_rows(docs)
     chunk = each_row(partial(_chunk, limits=limits), _CHUNKS)
     chunked = stored(rows.select(*KEY, spread(chunk(text_or_empty()))), "chunks")
     matches = stored(_matches_by_document(chunked, limits), "matches")
-    rows = stored(rows.join(matches, KEY, "left"), "matched-texts")
 
     locate = each_row(partial(_locate_passages, limits=limits), _PASSAGES)
-    has_matches = F.isnotnull("runs")
-    located = spread(locate("text", "runs", "origins", "shared", "open"))
-    passages = stored(rows.where(has_matches).select(*KEY, located), "passages")
-    extend = each_row(_extend_passages, _REMOVAL)
-    removals = (
+    passages = rows.join(matches, KEY).select(*KEY, spread(locate(text_or_empty(), "marks")))
+    passages = stored(passages.where("length(repeated) + size(digests) > 0"), "passages")
+    extend = each_row(_extend_passages, _EXTENDED)
+    extended = (
         passages.join(_first_windows_by_document(passages), KEY, "left")
-        .select(*KEY, spread(extend("removed", "repeated", "windows", "firsts", "singles")))
-        .where("n_repeated_chars > 0")
+        .select(*KEY, spread(extend("removed", "repeated", "windows", "firsts")))
+        .where("length(repeated) > 0")
     )
-    affected = rows.where(has_matches).join(stored(removals.distinct(), "removals"), KEY, "left")
-    cut = each_row(lambda text, spans: text and cut_spans(text, map(dict.values, spans)), "string")
-    remaining = cut(F.when(F.size("spans") > 0, F.col("text")), "spans")
-    rows = stack([rows.where(~has_matches), affected.withColumn("remaining", remaining)])
-    rows = rows.fillna({"n_repeated_chars": 0}).withColumn("spans", F.coalesce("spans", F.array()))
-
+    rows = rows.join(stored(extended.distinct(), "extended"), KEY, "left")
+    affected_text = F.when(F.isnotnull("repeated"), F.col("text"))
+    rows = rows.select("*", spread(each_row(_cut, _REMOVAL)(affected_text, "removed", "repeated")))
     text = F.coalesce("remaining", "text")
     n_removed = F.coalesce(F.length("text") - F.length("remaining"), F.lit(0))
     sizes = {"n_chars": F.length(text).cast("long"), "n_removed_chars": n_removed.cast("long")}
@@ -173,9 +168,9 @@ def _chunk(text: str, limits: _Limits) -> tuple:
 
 
 def _matches_by_document(chunked: DataFrame, limits: _Limits) -> DataFrame:
-    """Per document: its ``runs``, and the ``origins`` that runs of any document have in it.
+    """The ``marks`` of each document that may hold a passage.
 
-    If it has windows to compare, it also gets its ``open`` chunks and all that are ``shared``.
+    They are its shared and open chunks, its runs, and the origins that any runs have in it.
     """
     chunks = chunked.select("*", F.posexplode("digests").alias("number", "digest")).selectExpr(
         "digest", *KEY, "edges[number] AS start", "edges[number + 1] AS end"
@@ -183,32 +178,22 @@ def _matches_by_document(chunked: DataFrame, limits: _Limits) -> DataFrame:
     frequent = chunks.groupBy("digest").count().where("count > 1")
     shared = stored(join_totals(chunks, frequent, "digest", "left_semi"), "shared-chunks")
     runs = stored(_runs_of_copies(shared, chunked.drop("digests", "edges"), limits), "runs")
-    open_digests = runs.selectExpr("explode(open_digests) AS digest", "'open' AS kind")
-    aligned = runs.where("source IS NOT NULL")
+    open_digests = runs.selectExpr("explode(open_digests) AS digest", f"{_OPEN} AS kind").distinct()
+    long_runs = runs.where("source IS NOT NULL AND end - start >= shortest_window")
     origin = (*(f"source.{name}" for name in KEY), "start + source.shift", "end + source.shift")
     # No chunk need lie within a window this short, so its document is compared in any case.
     terse = chunked.where(F.col("shortest_window") <= limits.head + limits.max_chunk)
-    spans = (
-        join_totals(shared, open_digests.distinct(), "digest", "left")
-        .selectExpr(*KEY, "start", "end", "coalesce(kind, 'shared') AS kind")
-        .union(aligned.selectExpr(*KEY, "start", "end", "'run'"))
-        .union(aligned.selectExpr(*origin, "'origin'"))
-        .union(terse.selectExpr(*KEY, "0", "0", "'open'"))
-    )
-
-    def of_kind(*kinds: str) -> Column:
-        return F.flatten(F.collect_set(F.when(F.col("kind").isin(*kinds), F.array("start", "end"))))
-
-    has_open = F.bool_or(F.col("kind") == "open")
+    mark = f"shiftleft(shiftleft(bigint(kind), {_PLACE_BITS}) | start, {_PLACE_BITS}) | end"
     return (
-        spans.groupBy(*KEY)
-        .agg(
-            of_kind("run").alias("runs"),
-            of_kind("origin").alias("origins"),
-            F.when(has_open, of_kind("open")).alias("open"),
-            F.when(has_open, of_kind("open", "shared")).alias("shared"),
-        )
-        .where("size(runs) + size(origins) > 0 OR open IS NOT NULL")
+        join_totals(shared, open_digests, "digest", "left")
+        .selectExpr(*KEY, "start", "end", f"coalesce(kind, {_SHARED}) AS kind")
+        .union(long_runs.selectExpr(*KEY, "start", "end", str(_RUN)))
+        .union(long_runs.selectExpr(*origin, str(_ORIGIN)).distinct())
+        .union(terse.selectExpr(*KEY, "0", "0", str(_OPEN)))
+        .groupBy(*KEY)
+        .agg(F.collect_set(F.expr(mark)).alias("marks"), F.max("kind").alias("kind"))
+        .where(F.col("kind") > _SHARED)
+        .drop("kind")
     )
 
 
@@ -246,7 +231,7 @@ def _runs_of_copies(shared: DataFrame, sizes: DataFrame, limits: _Limits) -> Dat
         .join(sizes, KEY)
         .where("reach >= shortest_window")
         .withColumn("open_digests", F.expr(f"filter(chunks, chunk -> {is_open}).digest"))
-        .select(*KEY, "start", "end", "source", "open_digests")
+        .select(*KEY, "start", "end", "source", "shortest_window", "open_digests")
     )
 
 
@@ -273,11 +258,6 @@ def _windows(spaced: np.ndarray, limits: _Limits) -> np.ndarray:
     return edges[np.stack([firsts, np.append(lasts, skipped[n_before > 0])])]
 
 
-def _as_rows(spans: _Spans) -> np.ndarray:
-    """Rows of starts and ends, with an empty span first."""
-    return np.array([0, 0, *(spans or ())]).reshape(-1, 2).T
-
-
 def _farthest_end(spans: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For each place, the greatest end of the spans that start there or earlier."""
     starts, ends = spans[:, np.argsort(spans[0])]
@@ -292,41 +272,39 @@ def _union(spans: np.ndarray) -> np.ndarray:
     return np.stack([starts[is_apart[:-1]], ends[is_apart[1:]]])
 
 
-def _compared(windows: np.ndarray, shared: _Spans, opened: _Spans, limits: _Limits) -> np.ndarray:
+def _compared(
+    windows: np.ndarray, shared: np.ndarray, opened: np.ndarray, limits: _Limits
+) -> np.ndarray:
     """The windows at an open chunk whose core, which all copies cut alike, is shared throughout.
 
     A window too short to have a core cannot be ruled out.
     """
     starts, ends = windows
     core_starts, core_ends = starts + limits.head, ends - limits.max_chunk
-    is_shared = core_ends <= _farthest_end(_union(_as_rows(shared)), core_starts)
-    is_open = starts < _farthest_end(_as_rows(opened), ends - 1)
+    is_shared = core_ends <= _farthest_end(_union(shared), core_starts)
+    is_open = starts < _farthest_end(opened, ends - 1)
     return windows[:, (core_ends <= core_starts) | (is_shared & is_open)]
 
 
-def _locate_passages(
-    text: str, runs: _Spans, origins: _Spans, shared: _Spans, opened: _Spans, limits: _Limits
-) -> tuple:
+def _locate_passages(text: str, marks: list[int], limits: _Limits) -> tuple:
     """The passages within a text's runs, those within its origins too, and the windows to compare.
 
-    All three are `_packed` spans of the text itself. The windows' digests follow.
+    All three are `_packed` spans. The windows' digests follow.
     """
+    numbers = np.array(marks)
+    kinds = numbers >> 2 * _PLACE_BITS & 3
+    spans = numbers >> [[_PLACE_BITS], [0]] & (1 << _PLACE_BITS) - 1
     spaced = code_points(_spaced(text))
     windows = _windows(spaced, limits)
-    compared = _compared(windows, shared, opened, limits)
-    removed, repeated = (
-        _union(windows[:, windows[1] <= _farthest_end(_as_rows(matched), windows[0])])
-        for matched in (runs, runs + origins)
-    )
-    in_word = ~_IS_SPACE.take(code_points(text), mode="clip")
-    originals = np.append(np.flatnonzero(np.diff(in_word, prepend=False) & in_word), len(text))
-    words = _word_starts(spaced)
+    compared = _compared(windows, spans[:, kinds <= _OPEN], spans[:, kinds == _OPEN], limits)
 
-    def in_original(places: np.ndarray) -> bytes:
-        shifts = (originals - words)[words.searchsorted(places, "right") - 1]
-        return _packed(np.where(places > 0, places + shifts, 0))
+    def within(matched: np.ndarray) -> bytes:
+        if not matched.size:
+            return b""
+        return _packed(_union(windows[:, windows[1] <= _farthest_end(matched, windows[0])]))
 
-    return *map(in_original, (removed, repeated, compared)), _digests(spaced, *compared)
+    removed, repeated = within(spans[:, kinds == _RUN]), within(spans[:, kinds >= _RUN])
+    return removed, repeated, _packed(compared), _digests(spaced, *compared)
 
 
 def _packed(spans: np.ndarray) -> bytes:
@@ -338,7 +316,7 @@ def _unpacked(spans: bytes) -> np.ndarray:
 
 
 def _first_windows_by_document(windows: DataFrame) -> DataFrame:
-    """Per document, the numbers of the windows without an earlier copy, and without any copy.
+    """Per document, twice the number of each window without an earlier copy, plus 1 without any.
 
     All its other windows are copies, so a common passage needs no join with its occurrences.
     """
@@ -347,24 +325,39 @@ def _first_windows_by_document(windows: DataFrame) -> DataFrame:
         windows.select(*KEY, F.posexplode("digests").alias("number", "digest"))
         .groupBy("digest")
         .agg(F.min(place).alias("place"), (F.min(place) == F.max(place)).alias("single"))
-        .select("place.*", "single")
+        .selectExpr("place.*", "int(single) AS single")
+        .selectExpr(*KEY, "2 * number + single AS first")
         .repartition(*KEY)
         .groupBy(*KEY)
-        .agg(
-            F.collect_list("number").alias("firsts"),
-            F.collect_list(F.when(F.col("single"), F.col("number"))).alias("singles"),
-        )
+        .agg(F.collect_list("first").alias("firsts"))
     )
 
 
-def _extend_passages(
-    removed: bytes, repeated: bytes, windows: bytes, firsts: list | None, singles: list | None
-) -> tuple:
-    """The spans to remove and the repeated characters, with the windows that have copies added."""
+def _extend_passages(removed: bytes, repeated: bytes, windows: bytes, firsts: list | None) -> tuple:
+    """The passages together with the windows that have an earlier copy, or any copy."""
+    numbers, is_single = np.divmod(np.array(firsts or [], int), 2)
+    if is_single.sum() == _unpacked(windows).shape[1]:
+        return removed, repeated
+    return tuple(
+        _packed(_union(np.hstack([_unpacked(spans), np.delete(_unpacked(windows), alone, axis=1)])))
+        for spans, alone in ((removed, numbers), (repeated, numbers[is_single == 1]))
+    )
 
-    def extended(passages: bytes, unmatched: list[int] | None) -> np.ndarray:
-        matched = np.delete(_unpacked(windows), unmatched or [], axis=1)
-        return _union(np.hstack([_unpacked(passages), matched]))
 
-    starts, ends = extended(repeated, singles)
-    return list(zip(*extended(removed, firsts).tolist())), int((ends - starts).sum())
+def _cut(text: str | None, removed: bytes | None, repeated: bytes | None) -> tuple:
+    """What remains of a text, the spans that go, and the characters in repeated passages."""
+    if text is None:
+        return None, [], 0
+    in_word = ~_IS_SPACE.take(code_points(text), mode="clip")
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+    spaced_starts = offsets_of(ends - starts + 1)
+    shifts = np.append(starts, len(text)) - spaced_starts
+
+    def in_original(spans: bytes) -> list[tuple[int, int]]:
+        places = _unpacked(spans)
+        shifted = places + shifts[spaced_starts.searchsorted(places, "right") - 1]
+        return list(zip(*np.where(places > 0, shifted, 0).tolist()))
+
+    spans = in_original(removed)
+    n_repeated = sum(end - start for start, end in in_original(repeated))
+    return cut_spans(text, spans) if spans else None, spans, n_repeated
