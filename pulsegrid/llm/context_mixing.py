@@ -16,7 +16,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 # The lengths of the contexts in digits, and the most digits of a word that are remembered.
-ORDERS = (2, 4, 6)
+ORDERS = (4, 6)
 HISTORY = 16
 # The space has this digit to itself. A text is read as if spaces came before it.
 SPACE_DIGIT = 0
@@ -27,18 +27,9 @@ LOG_ODDS_UNIT = np.float32(0.1)
 
 # Predictions are made for this many digits before the weights are updated.
 STEP_DIGITS = 128
-# A gate adds its row of weights when the log odds of one context reach a size.
-GATE_CONTEXTS = np.array([0, 2, 3, 3])
-GATE_THRESHOLDS = np.array([0, 0.05, 0.05, 2.95], np.float32)
-FIRST_WEIGHTS = np.array(
-    [
-        [0.25, 0.7, 0.3, 0.15],
-        [-0.1, -0.15, 0.25, -0.15],
-        [-0.15, -0.25, 0.05, 0.15],
-        [0, 0, -0.05, 0.25],
-    ],
-    np.float32,
-)
+# Each context has a gate, which adds its row of weights when the log odds there reach a size.
+GATE_THRESHOLDS = np.float32([0, 0.05, 2.95])
+FIRST_WEIGHTS = np.float32([[0.7, 0.3, 0.15], [-0.35, 0.35, -0.05], [-0.1, -0.05, 0.3]])
 WEIGHT_RATE, WEIGHT_INERTIA = 0.03, 4000
 REFINEMENT_RATE, REFINEMENT_INERTIA = 0.5, 64
 MAX_LOGIT = 12
@@ -49,17 +40,15 @@ _PRIOR_COUNT = 0.4
 _NO_DIGIT = 16
 _ORDER_MASKS = np.array([[16**order - 1] for order in ORDERS], np.uint64)
 # Odd multipliers that hash each kind of context in a way of its own.
-_MULTIPLIERS = np.array(
-    [[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0xD6E8FEB86659FD93], [0xFF51AFD7ED558CCD]],
-    np.uint64,
-)
+_MULTIPLIERS = np.uint64([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0xD6E8FEB86659FD93]])
 _LOW_BITS = np.uint64(int("1" * HISTORY, 16))
 
-# By [bit, digit]: the bit's value, the same as a sign, and a number for the bits before it.
-_BITS = np.arange(_NO_DIGIT + 1) >> np.arange(3, -1, -1)[:, None] & 1
-_SIGNS = np.where(np.arange(_NO_DIGIT + 1) < _NO_DIGIT, 2 * _BITS - 1, 0).astype(np.float32)
-_NODES = (np.arange(_NO_DIGIT + 1) | _NO_DIGIT) >> np.arange(4, 0, -1)[:, None]
-_NODE_SHIFTS = _NODES % 8 * 8
+# By [digit, bit]: the bit as a sign, and its byte in a slot, which the bits before it select.
+_DIGITS = np.arange(_NO_DIGIT + 1)[:, None]
+_SIGNS = np.float32((2 * (_DIGITS >> np.arange(3, -1, -1) & 1) - 1) * (_DIGITS < _NO_DIGIT))
+_NODES = (_DIGITS | _NO_DIGIT) >> np.arange(4, 0, -1)
+# By [16 * last digit + digit, bit]: the number of the refinement.
+_CELLS = (SLOT_BYTES * _DIGITS[:-1, None] + _NODES[:-1]).reshape(-1, 4)
 
 # Distinct events in order, each a context's hash and the digit that followed, and their counts.
 Events = tuple[np.ndarray, np.ndarray]
@@ -155,29 +144,31 @@ def code_lengths(texts: Sequence[bytes], table: np.ndarray) -> np.ndarray:
             n_active = np.count_nonzero(own_lengths > offset)
             digits = windows[starts[:n_active] + offset]
             inputs = predictions(digits, table).reshape(n_active, len(_MULTIPLIERS), -1)
-            signs, cells = (of.take(digits[:, HISTORY:], axis=1) for of in (_SIGNS, _NODES))
-            cells += (digits[:, HISTORY - 1 : -1] & 15) * SLOT_BYTES
-            by_lane = (part.swapaxes(0, 1).reshape(n_active, -1) for part in (signs, cells))
-            bits[lanes[:n_active]] += mixer.code(inputs, *by_lane)
-    return bits
+            signs = _SIGNS.take(digits[:, HISTORY:], axis=0).reshape(n_active, -1)
+            cells = _CELLS.take(_packed(digits[:, HISTORY - 1 :], 2), axis=0).reshape(n_active, -1)
+            bits[lanes[:n_active]] += mixer.code(inputs, signs, cells)
+    # Each bit of padding has cost exactly one bit.
+    return bits - 4 * (-lengths % STEP_DIGITS)
 
 
 def predictions(digits: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Log odds by [lane, context, bit, place] for each lane's digits after the first `HISTORY`.
+    """Log odds by [lane, context, place, bit] for each lane's digits after the first `HISTORY`.
 
     A context without a slot predicts 0.
     """
     histories = _packed(digits[:, :-1], HISTORY)[:, None]
     contexts = np.concatenate([histories & _ORDER_MASKS, _word_so_far(histories)], axis=1)
     hashes = _hashed(contexts, _MULTIPLIERS, len(table).bit_length() - 1)
-    # A slot is fetched whole, as two numbers. The second has the log odds of a digit's last bit.
-    slots = table.view("<i8").take(hashes >> CHECK_BITS, axis=0)
-    shifts = _NODE_SHIFTS.take(digits[:, None, HISTORY:], axis=1)
-    units = np.empty((*hashes.shape[:2], len(shifts), hashes.shape[2]), np.int8)
-    for bit, half in enumerate((0, 0, 0, 1)):
-        units[:, :, bit] = slots[..., half] >> shifts[bit]
-    units *= (slots[..., 0].astype(np.int8) == hashes.astype(np.int8))[:, :, None]
-    return units * LOG_ODDS_UNIT
+    slots = table.view("<u8").take(hashes >> CHECK_BITS, axis=0)
+    # The bytes of a digit's four `_NODES` are shifted together into one number.
+    digit = (digits[:, None, HISTORY:] & 15).astype(np.uint32)
+    opening, middle = (slots.view("<u4")[..., quarter].copy() for quarter in (0, 1))
+    units = (slots[..., 1] >> (digit >> 1) * np.uint64(8)).astype("<u4") << 24
+    units |= (middle >> (digit >> 2) * 8 & 0xFF) << 16
+    units |= opening >> (digit >> 3) * 8 + 8 & 0xFF00
+    units |= opening >> 8 & 0xFF
+    units *= opening.astype(np.uint8) == hashes.astype(np.uint8)
+    return units[..., None].view(np.int8) * LOG_ODDS_UNIT
 
 
 def _joined(texts: Sequence[bytes], gap: int) -> np.ndarray:
@@ -235,16 +226,16 @@ class _Mixer:
         which refinement applies to each bit.
         """
         n_lanes = len(signs)
-        gates = (np.abs(inputs[:, GATE_CONTEXTS]) >= GATE_THRESHOLDS[:, None]).astype(np.float32)
+        gates = (np.abs(inputs) >= GATE_THRESHOLDS[:, None]).astype(np.float32)
         mixed = np.einsum("lgb,lgb->lb", self._weights.values[:n_lanes] @ inputs, gates)
         mixed.clip(-MAX_LOGIT, MAX_LOGIT, out=mixed)
         cells = cells + self._first_cells[:n_lanes]
         refined = mixed + self._refinements.values.take(cells)
 
-        probability = 1 / (1 + np.abs(signs) * np.exp(-signs * refined))
+        probability = 1 / (1 + np.exp(-signs * refined))
         errors = signs * (1 - probability)
-        self._weights.learn((gates * errors[:, None]) @ inputs.swapaxes(1, 2))
+        self._weights.learn(np.vecdot((gates * errors[:, None])[:, :, None], inputs[:, None]))
         by_cell = np.bincount(cells.ravel(), errors.ravel(), n_lanes * _REFINEMENTS)
-        self._refinements.learn(by_cell.reshape(n_lanes, _REFINEMENTS))
-        of_digits = probability.reshape(n_lanes, -1, STEP_DIGITS).prod(axis=1)
-        return -np.log2(of_digits).sum(axis=1)
+        self._refinements.learn(by_cell.reshape(n_lanes, -1).astype(np.float32))
+        in_fours = probability.reshape(n_lanes, 4, -1).prod(axis=1)
+        return -np.log2(in_fours).sum(axis=1)

@@ -35,7 +35,7 @@ def table_of(texts, table_bits):
 def predictions_for(text, table):
     """Log odds by [place, bit, context]."""
     digits = np.frombuffer(bytes(context_mixing.HISTORY) + text, np.uint8)
-    return context_mixing.predictions(digits[None], table)[0].T
+    return context_mixing.predictions(digits[None], table)[0].transpose(1, 2, 0)
 
 
 def plain_bits(text):
@@ -62,8 +62,7 @@ def scalar_code_length(text, table, model=context_mixing):
     squares, gradient, total = Counter(), Counter(), 0
     inputs = predictions_for(text, table).reshape(4 * len(text), -1).tolist()
     for n, ((bit, keys), odds) in enumerate(zip(plain_bits(text), inputs), 1):
-        limits = enumerate(zip(model.GATE_CONTEXTS, model.GATE_THRESHOLDS))
-        gates = [gate for gate, (context, least) in limits if abs(odds[context]) >= least]
+        gates = np.flatnonzero(np.abs(odds) >= model.GATE_THRESHOLDS).tolist()
         used = {(gate, context): x for gate in gates for context, x in enumerate(odds)}
         mixed = sum(values[key] * x for key, x in used.items())
         mixed = max(-model.MAX_LOGIT, min(mixed, model.MAX_LOGIT))
