@@ -22,6 +22,7 @@ from pulsegrid.llm.automaton import BREAK, SuffixAutomaton
 from pulsegrid.llm.documents import (
     KEY,
     Span,
+    broadcast_with_code,
     cut_spans,
     merge_spans,
     spread,
@@ -73,7 +74,7 @@ def decontaminate(
 
     def broadcast_shard(number: int) -> Broadcast:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == number)
-        return docs.sparkSession.sparkContext.broadcast(_Shard(own.toArrow(), min_words))
+        return broadcast_with_code(docs.sparkSession, _Shard(own.toArrow(), min_words))
 
     rows, earlier = working_rows(docs), []
     nothing = [F.lit(None).cast(kind) for kind in _FINDINGS.values()]

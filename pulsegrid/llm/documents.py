@@ -14,7 +14,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -143,6 +144,16 @@ def label_sample(labels: DataFrame, max_labels: int) -> DataFrame:
     return F.broadcast(stored(known.orderBy(F.xxhash64("doc_id")).limit(max_labels), "labels"))
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an instance of a class of this package, which executors need not have installed."""
+
+    class Shipment:
+        def __reduce__(self) -> tuple:
+            return cloudpickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Shipment())
+
+
 def code_points(text: str) -> np.ndarray:
     """One number per character."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

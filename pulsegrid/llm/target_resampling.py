@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.documents import stored, text_bytes
+from pulsegrid.llm.documents import broadcast_with_code, stored, text_bytes
 from pulsegrid.llm.head_vocabulary import WORD_BYTES, learn_head
 from pulsegrid.llm.packed import by_size, lower_case_words, offsets_of, pack
 from pulsegrid.operators.ordering import add_rank
@@ -52,7 +52,7 @@ def resample_to_target(
     no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("data"))
-    head = docs.sparkSession.sparkContext.broadcast(learn_head(texts.select("data"), head_size))
+    head = broadcast_with_code(docs.sparkSession, learn_head(texts.select("data"), head_size))
     hasher = FeatureHasher(head, max_run, n_buckets)
     gains = bucket_gains(hasher.totals(target), hasher.totals(docs))
     schema = "doc_id long, n_words long, n_features long, weight long"
