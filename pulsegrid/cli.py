@@ -6,7 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pulsegrid.models.imputation import MAX_GAP_DAYS
-from pulsegrid.plans.export_store import maintain_export_store
+from pulsegrid.plans.audit import count_faults, find_faults, repair_summaries
+from pulsegrid.plans.export_store import maintain_export_store, seal_download, stragglers
 from pulsegrid.plans.pages import render_reports
 from pulsegrid.plans.prepare import exports_to_daily, exports_to_sleep
 from pulsegrid.plans.refresh import MAIN_SUMMARIES, SUMMARIES
@@ -91,6 +92,41 @@ def _compact(options: argparse.Namespace) -> None:
     print("\n".join(study.superseded_folders()))
 
 
+def _seal(options: argparse.Namespace) -> None:
+    """Declare a loaded download complete, so that it is no longer searched for new files."""
+    tree = ExportTree(build_session(), options.raw, options.prefix)
+    seal_download(Study(tree.spark, options.store), tree, options.download)
+
+
+def _unseal(options: argparse.Namespace) -> None:
+    """Let loads search a sealed download again."""
+    study = Study(build_session(), options.store)
+    if options.download not in study.sealed_downloads:
+        raise SystemExit(f"{options.download} is not sealed")
+    study.set_sealed(options.download, False)
+
+
+def _stragglers(options: argparse.Namespace) -> None:
+    """List the files that appeared in sealed downloads, and that are therefore not loaded."""
+    tree = ExportTree(build_session(), options.raw, options.prefix)
+    files = stragglers(Study(tree.spark, options.store), tree)
+    for file in files.orderBy("source_path").toLocalIterator():
+        print(file.source_path)
+
+
+def _verify(options: argparse.Namespace) -> None:
+    """Check the store's tables against each other, write the faults, and fail if there are any."""
+    study = Study(build_session(), options.store)
+    if options.repair:
+        repair_summaries(study, find_faults(study))
+    faults = write_table(find_faults(study), options.out, "store_faults")
+    counts = count_faults(study, faults).orderBy("table_name").collect()
+    for name, n_rows, n_faults in counts:
+        print(f"{name:24}{n_rows:16,} rows{n_faults:16,} faults")
+    if faulty := [table.table_name for table in counts if table.n_faults]:
+        raise SystemExit(f"There are faults in {', '.join(faulty)}")
+
+
 def _withdraw(options: argparse.Namespace) -> None:
     """Erase a participant and their renamed folders for good, and list their export files."""
     study = Study(build_session(), options.store)
@@ -157,7 +193,15 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument(
         "--summaries", nargs="*", choices=SUMMARIES, default=MAIN_SUMMARIES, help="to begin keeping"
     )
-    command("retract", _retract, "store").add_argument("download", help="the name of its folder")
+    for of_download in (
+        command("retract", _retract, "store"),
+        command("seal", _seal, "raw", "store"),
+        command("unseal", _unseal, "store"),
+    ):
+        of_download.add_argument("download", help="the name of its folder")
+    command("stragglers", _stragglers, "raw", "store")
+    verify = command("verify", _verify, "store", "out")
+    verify.add_argument("--repair", action="store_true", help="derive faulty summaries anew first")
     command("compact", _compact, "store")
     command("withdraw", _withdraw, "store").add_argument("participant", help="any of their ids")
     command("resume", _resume, "data", "out")

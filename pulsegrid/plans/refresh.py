@@ -56,6 +56,25 @@ def refresh_summaries(study: Study, outcomes: DataFrame, begin: Collection[str]
         concurrently(study.spark, *jobs)
 
 
+def derived_tables(study: Study, observations: DataFrame) -> dict[str, DataFrame]:
+    """What the whole records of some participants give for each derived table of the study."""
+    kept = study.derived_table_names()
+    tables = {
+        name: summarise(observations, sensors=study.sensors)
+        for name, summarise in DAILY_SUMMARIES.items()
+        if name in kept
+    }
+    if "state_runs" in kept:
+        runs = materialize(_score(observations), "runs")
+        tables |= {
+            "record_ends": _record_ends(observations),
+            "state_runs": runs,
+            "period_summary": period_summary(runs),
+            "daily_state_summary": state_totals(runs),
+        }
+    return {name: tables[name] for name in kept}
+
+
 def refresh_days(
     daily: Store,
     observations: Store,
@@ -143,15 +162,11 @@ def _refresh_runs(study: Study, changed: DataFrame, participants: DataFrame) ->
     far the nights at the former and the new end extend.
     """
     runs, ends = study.table("state_runs"), study.table("record_ends")
-
-    def score(rows: DataFrame) -> DataFrame:
-        return state_runs(worn_nights(minute_table(rows)))
-
     if not runs.exists():
         everything = study.observations.read()
         concurrently(
             study.spark,
-            lambda: runs.rewrite(score(everything)),
+            lambda: runs.rewrite(_score(everything)),
             lambda: ends.rewrite(_record_ends(everything)),
         )
         return None
@@ -172,12 +187,16 @@ def _refresh_runs(study: Study, changed: DataFrame, participants: DataFrame) ->
     rows = stack([observed_on(study.observations, days), _end_times(new_ends)])
     concurrently(
         study.spark,
-        lambda: runs.replace(nights, among(score(rows), nights)),
+        lambda: runs.replace(nights, among(_score(rows), nights)),
         lambda: ends.replace(participants, new_ends),
     )
     return nights
 
 
+def _score(observations: DataFrame) -> DataFrame:
+    return state_runs(worn_nights(minute_table(observations)))
+
+
 def _moved_ends(observations: Store, old_ends: DataFrame, changed: DataFrame) -> DataFrame:
     """The ends of the changed records. Only a record that has lost an end is read again."""
     is_deleted = F.col("outcome") == "deleted"

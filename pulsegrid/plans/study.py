@@ -27,13 +27,15 @@ from pulsegrid.sources.store import DEFAULT_BUCKETS, Store, by_week
 
 _OBSERVATION = (DATA_TYPE, PARTICIPANT, TIME)
 
-# The key of each table that a study can keep.
-_KEYS = {
+# The key of each table that a study can keep. The derived ones follow from the observations.
+_LOADED_KEYS = {
     "observations": _OBSERVATION,
     "spare_copies": (*_OBSERVATION, *LOAD_ORDER),
     "readings": (*_OBSERVATION, *LOAD_ORDER),
     "source_files": (PARTICIPANT, "source_path"),
     "withdrawn_participants": (PARTICIPANT,),
+}
+_DERIVED_KEYS = {
     "daily_all": DAY_KEY,
     "daily_all_simple": DAY_KEY,
     "daily_beats": DAY_KEY,
@@ -42,6 +44,7 @@ _KEYS = {
     "period_summary": (PARTICIPANT, "period_id"),
     "daily_state_summary": (*NIGHT_KEY, "state"),
 }
+_KEYS = _LOADED_KEYS | _DERIVED_KEYS
 
 
 class Study:
@@ -87,6 +90,10 @@ class Study:
         """The tables that exist."""
         return [name for name in _KEYS if self.table(name).exists()]
 
+    def derived_table_names(self) -> list[str]:
+        """The tables that exist and follow from the observations alone."""
+        return [name for name in self.table_names() if name in _DERIVED_KEYS]
+
     @contextmanager
     def update(self) -> Iterator[None]:
         """Make all changes within the block at once, or none, and release its scratch space."""
@@ -130,6 +137,17 @@ class Study:
         """Add a name to the `retracted_downloads`."""
         self.manifest.put("retracted_downloads", sorted({*self.retracted_downloads, batch_folder}))
 
+    @property
+    def sealed_downloads(self) -> list[str]:
+        """The downloads that are complete, so that loads do not search them for new files."""
+        return self.manifest.get("sealed_downloads", [])
+
+    def set_sealed(self, batch_folder: str, is_sealed: bool) -> None:
+        """Add a name to the `sealed_downloads`, or take it off."""
+        names = set(self.sealed_downloads)
+        names = names | {batch_folder} if is_sealed else names - {batch_folder}
+        self.manifest.put("sealed_downloads", sorted(names))
+
     def admitted(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to neither a retracted download nor a withdrawn participant."""
         rows = rows.where(~F.col("batch_folder").isin(self.retracted_downloads))

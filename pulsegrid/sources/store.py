@@ -67,7 +67,7 @@ class Store:
         period: Column | None = None,
         buckets: int = DEFAULT_BUCKETS,
     ):
-        self._manifest, self._entry, self._key = manifest, f"tables/{name}", key
+        self._manifest, self._entry, self.key = manifest, f"tables/{name}", key
         self._data = manifest.folder / name
         self.buckets = self._layout().buckets if self.exists() else buckets
         self._bucket = F.pmod(F.xxhash64(bucket_by), F.lit(self.buckets))
@@ -93,7 +93,7 @@ class Store:
         rows = self._scan(layout, wanted - set(layout.overlaid))
         if overlaid := wanted & set(layout.overlaid):
             every, newer = self._scan(layout, overlaid), self._scan(layout, overlaid, first_layer=1)
-            same_key = [every[name].eqNullSafe(newer[name]) for name in self._key]
+            same_key = [every[name].eqNullSafe(newer[name]) for name in self.key]
             hidden = [*same_key, every[_LAYER] < newer[_LAYER]]
             rows = rows.union(every.join(newer, hidden, "left_anti"))
         return rows.drop(_LAYER)
@@ -107,7 +107,7 @@ class Store:
     def add_missing(self, rows: DataFrame) -> None:
         """Add those of the rows whose key is not stored yet."""
         if self.exists():
-            rows = not_among(rows, self.read(self.partitions_of(rows)).select(*self._key))
+            rows = not_among(rows, self.read(self.partitions_of(rows)).select(*self.key))
         self.append(rows)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
@@ -190,7 +190,7 @@ class Store:
             rows.to(schema)
             .withColumns({_PART: self._partition, _LAYER: F.lit(number).cast("long")})
             .hint("rebalance", _PART)
-            .sortWithinPartitions(_PART, *self._key)
+            .sortWithinPartitions(_PART, *self.key)
             .write.parquet(f"{self._data.uri}/{folder}", partitionBy=_PART)
         )
         names = (name.partition("=") for name in (self._data / folder).names())

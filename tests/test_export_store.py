@@ -157,6 +157,29 @@ def test_the_commands_keep_the_daily_table_under_the_prefix_of_the_load(spark, t
     assert capsys.readouterr().out.split() == study.superseded_folders() != []
 
 
+def test_a_sealed_download_is_not_searched_until_it_is_unsealed(arrive, tmp_path, capsys):
+    store, raw = f"--store={tmp_path / 'store'}", f"--raw={tmp_path / 'raw'}"
+    arrive("b1", pulses((1, 61)))
+    main(["stragglers", store, raw])
+    main(["seal", store, raw, "b1"])
+    late = f"b1/p/{HEART}/late.csv"
+    write_tree(tmp_path / "raw", {late: pulses((9, 69))})
+    main(["update", store, raw, "--summaries"])
+    assert values_of(arrive("b2", pulses((2, 62))).observations.read(), TIME) == [(1,), (2,)]
+    main(["stragglers", store, raw])
+    assert capsys.readouterr().out.split() == [late]
+
+    main(["unseal", store, "b1"])
+    with pytest.raises(UnusableInputError, match="not been loaded"):
+        main(["seal", store, raw, "b1"])
+    with pytest.raises(UnusableInputError, match="prefix"):
+        main(["seal", store, raw, "--prefix=acme-", "b1"])
+    with pytest.raises(FileNotFoundError):
+        main(["seal", store, raw, "b3"])
+    study = arrive("b3", pulses((3, 63)))
+    assert values_of(study.observations.read(), TIME) == [(1,), (2,), (3,), (9,)]
+
+
 def test_runs_refuse_what_they_cannot_do(run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("load", raw=str(tmp_path / "absent"))
