@@ -12,10 +12,13 @@ their exact edges. That is done with *windows*, the shortest stretches long enou
 Only the windows around the *open* chunks, those at the ends of a run, are compared.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +36,7 @@ from pulsegrid.llm.documents import (
     with_results,
     working_rows,
 )
-from pulsegrid.llm.packed import offsets_of
+from pulsegrid.llm.packed import by_size, offsets_of, ranges
 
 GEAR_CHARS = 16
 GEAR_SHIFT = 2
@@ -53,7 +56,11 @@ _SCRIPT_EDGES = np.ravel([(first, last + 1) for first, last in UNSPACED_SCRIPTS.
 _CHUNKS = "digests array<long>, edges array<int>, size int, shortest_window int"
 # Whether a code point is white space. None is from the last entry on.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
-_PASSAGES = "removed binary, repeated binary, windows binary, digests array<long>"
+_BYTES_AT_ONCE = 1 << 17
+_PASSAGES = (
+    "doc_rank long, text_hash long, removed binary, repeated binary, windows binary,"
+    " digests array<long>"
+)
 _EXTENDED = "removed binary, repeated binary"
 _REMOVAL = "remaining string, spans array<struct<start: int, end: int>>, n_repeated_chars long"
 
@@ -93,8 +100,8 @@ def dedupe_substrings(
     chunked = stored(rows.select(*KEY, spread(chunk(text_or_empty()))), "chunks")
     matches = stored(_matches_by_document(chunked, limits), "matches")
 
-    locate = each_row(partial(_locate_passages, limits=limits), _PASSAGES)
-    passages = rows.join(matches, KEY).select(*KEY, spread(locate(text_or_empty(), "marks")))
+    marked = rows.join(matches, KEY).select(*KEY, text_or_empty().alias("text"), "marks")
+    passages = marked.mapInArrow(partial(_locate_passages, limits=limits), _PASSAGES)
     passages = stored(passages.where("length(repeated) + size(digests) > 0"), "passages")
     extend = each_row(_extend_passages, _EXTENDED)
     extended = (
@@ -235,33 +242,41 @@ def _runs_of_copies(shared: DataFrame, sizes: DataFrame, limits: _Limits) -> Dat
     )
 
 
+def _n_below(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values.searchsorted(places)`` by a lookup table, for ascending values that lie close."""
+    widths = np.diff(values, prepend=-1, append=values[-1] + 1)
+    return np.arange(len(widths), dtype=np.int32).repeat(widths).take(places, mode="clip")
+
+
 def _windows(spaced: np.ndarray, limits: _Limits) -> np.ndarray:
-    """Rows of the starts and ends of the shortest passages that begin or end at each edge."""
+    """The shortest passages that begin or end at each edge, as ascending starts and ends."""
     edges = words = _word_starts(spaced)
+    n_words = np.arange(1, len(words) + 1)
     foreign = np.flatnonzero(spaced >= _SCRIPT_EDGES[0])
     if len(unspaced := foreign[_SCRIPT_EDGES.searchsorted(spaced[foreign], "right") % 2 == 1]):
         beside = np.concatenate([unspaced, unspaced + 1])
         edges = np.union1d(words, beside[spaced[beside] != ord(" ")])
-    n_words = words.searchsorted(edges, "right")
+        n_words = _n_below(words, edges + 1)
 
     lasts = np.minimum(
-        n_words.searchsorted(n_words + limits.min_words),
-        edges.searchsorted(edges + limits.min_chars),
+        _n_below(n_words, n_words + limits.min_words), _n_below(edges, edges + limits.min_chars)
     )
     lasts = lasts[lasts < len(edges)]
-    skipped = np.flatnonzero(np.bincount(lasts, minlength=len(edges)) == 0)
-    n_before = np.maximum(
-        n_words.searchsorted(n_words[skipped] - limits.min_words, "right"),
-        edges.searchsorted(edges[skipped] - limits.min_chars, "right"),
-    )
-    firsts = np.append(np.arange(len(lasts)), n_before[n_before > 0] - 1)
-    return edges[np.stack([firsts, np.append(lasts, skipped[n_before > 0])])]
+    # An edge that the next start passes over ends a passage from this start.
+    n_ends = np.maximum(np.diff(lasts, append=len(edges)), 1)
+    return np.stack([edges[: len(lasts)].repeat(n_ends), edges[ranges(lasts, n_ends)]])
 
 
 def _farthest_end(spans: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """For each place, the greatest end of the spans that start there or earlier."""
+    """For each of some ascending places, the greatest end of the spans that start no later."""
     starts, ends = spans[:, np.argsort(spans[0])]
-    return np.append(0, np.maximum.accumulate(ends))[starts.searchsorted(places, "right")]
+    n_places = np.diff(places.searchsorted(starts), prepend=0, append=len(places))
+    return np.append(0, np.maximum.accumulate(ends)).repeat(n_places)
+
+
+def _within(windows: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """The windows that lie inside a single one of the spans."""
+    return windows.compress(windows[1] <= _farthest_end(spans, windows[0]), axis=1)
 
 
 def _union(spans: np.ndarray) -> np.ndarray:
@@ -283,28 +298,54 @@ def _compared(
     core_starts, core_ends = starts + limits.head, ends - limits.max_chunk
     is_shared = core_ends <= _farthest_end(_union(shared), core_starts)
     is_open = starts < _farthest_end(opened, ends - 1)
-    return windows[:, (core_ends <= core_starts) | (is_shared & is_open)]
+    return windows.compress((core_ends <= core_starts) | (is_shared & is_open), axis=1)
+
+
+def _locate_passages(
+    batches: Iterator[pa.RecordBatch], limits: _Limits
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in by_size(batch, "text", _BYTES_AT_ONCE):
+            yield _passages_of(rows, limits)
 
 
-def _locate_passages(text: str, marks: list[int], limits: _Limits) -> tuple:
+def _passages_of(rows: pa.RecordBatch, limits: _Limits) -> pa.RecordBatch:
     """The passages within a text's runs, those within its origins too, and the windows to compare.
 
-    All three are `_packed` spans. The windows' digests follow.
+    All three are `_packed` spans. The windows' digests follow. Most texts are too short to repay
+    numpy's cost per call, so they are laid end to end, and windows across two of them are ignored.
     """
-    numbers = np.array(marks)
-    kinds = numbers >> 2 * _PLACE_BITS & 3
-    spans = numbers >> [[_PLACE_BITS], [0]] & (1 << _PLACE_BITS) - 1
-    spaced = code_points(_spaced(text))
-    windows = _windows(spaced, limits)
+    texts = [_spaced(text) for text in rows["text"].to_numpy(zero_copy_only=False)]
+    spaced, bounds = code_points("".join(texts)), offsets_of([len(text) for text in texts])
+    marks = rows["marks"].flatten().to_numpy()
+    kinds = marks >> 2 * _PLACE_BITS & 3
+    spans = marks >> [[_PLACE_BITS], [0]] & (1 << _PLACE_BITS) - 1
+    spans += bounds[:-1].repeat(rows["marks"].value_lengths().to_numpy())
+    windows = _within(_windows(spaced, limits), np.stack([bounds[:-1], bounds[1:]]))
     compared = _compared(windows, spans[:, kinds <= _OPEN], spans[:, kinds == _OPEN], limits)
 
-    def within(matched: np.ndarray) -> bytes:
-        if not matched.size:
-            return b""
-        return _packed(_union(windows[:, windows[1] <= _farthest_end(matched, windows[0])]))
+    def passages_within(matched: np.ndarray) -> list[bytes]:
+        found = _by_text(_within(windows, matched), bounds)
+        return [_packed(_union(own)) if own.size else b"" for own in found]
+
+    return pa.record_batch(
+        {
+            **{name: rows[name] for name in KEY},
+            "removed": passages_within(spans[:, kinds == _RUN]),
+            "repeated": passages_within(spans[:, kinds >= _RUN]),
+            "windows": [_packed(own) for own in _by_text(compared, bounds)],
+            "digests": pa.ListArray.from_arrays(
+                compared[0].searchsorted(bounds), _digests(spaced, *compared)
+            ),
+        }
+    )
+
 
-    removed, repeated = within(spans[:, kinds == _RUN]), within(spans[:, kinds >= _RUN])
-    return removed, repeated, _packed(compared), _digests(spaced, *compared)
+def _by_text(spans: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Ascending spans in texts that lie end to end, as each text's own."""
+    firsts = spans[0].searchsorted(bounds)
+    own = spans - bounds[:-1].repeat(np.diff(firsts))
+    return [own[:, first:end] for first, end in pairwise(firsts.tolist())]
 
 
 def _packed(spans: np.ndarray) -> bytes:
