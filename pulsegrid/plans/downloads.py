@@ -149,7 +149,8 @@ def retraction_impact(study: Study) -> DataFrame:
     download's copy, ``n_altered`` of them with other measures. ``n_participants`` would be touched.
     """
     copy = F.struct(*MEASURES)
-    heirs = first_copies(study.read("spare_copies")).select(*READING_KEY, copy.alias("heir"))
+    spares = study.read("spare_copies")
+    heirs = first_copies(spares).select(*READING_KEY, copy.alias("heir"))
     held = study.observations.read().select(*READING_KEY, "batch_folder", copy.alias("own"))
     counts = named(
         n_held="count(*)",
@@ -158,4 +159,6 @@ def retraction_impact(study: Study) -> DataFrame:
         n_altered="count_if(heir != own)",
         n_participants=f"count(DISTINCT {PARTICIPANT})",
     )
-    return join_on(held, heirs, READING_KEY, "left").groupBy("batch_folder").agg(*counts)
+    near, far = split_by_days(held, spares.select(day_slot()))
+    paired = stack([join_on(near, heirs, READING_KEY, "left"), far])
+    return paired.groupBy("batch_folder").agg(*counts)

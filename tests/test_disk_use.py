@@ -14,6 +14,7 @@ from tests.traffic import N_READINGS, dense_readings, shuffled_bytes
 # The most that each may shuffle, in bytes per reading.
 QUERY_BYTES = {
     "merge_new_download": 15,
+    "retraction_impact": 15,
 }
 STREAM_BYTES = {
 }
