@@ -15,6 +15,7 @@ from tests.traffic import N_READINGS, dense_readings, shuffled_bytes
 QUERY_BYTES = {
     "merge_new_download": 15,
     "retraction_impact": 15,
+    "minute_states_local": 15,
 }
 STREAM_BYTES = {
 }
