@@ -142,7 +142,7 @@ def add_local_time(table: DataFrame) -> DataFrame:
 
 def clean_observations(readings: DataFrame) -> DataFrame:
     """Observations with legal column names, a trimmed zone, and UTC and local time."""
-    return add_times(dedupe_observations(normalize_column_names(readings)))
+    return add_times(dedupe_observations(normalize_column_names(readings), packed=True))
 
 
 def add_times(observations: DataFrame) -> DataFrame:

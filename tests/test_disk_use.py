@@ -16,6 +16,7 @@ QUERY_BYTES = {
     "merge_new_download": 15,
     "retraction_impact": 15,
     "minute_states_local": 15,
+    "clean_observations": 8,
 }
 STREAM_BYTES = {
 }
