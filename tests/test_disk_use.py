@@ -17,6 +17,7 @@ QUERY_BYTES = {
     "retraction_impact": 15,
     "minute_states_local": 15,
     "clean_observations": 8,
+    "label_observations": 10,
 }
 STREAM_BYTES = {
 }
