@@ -77,7 +77,7 @@ def label_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_summary_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the raw readings within each sleep or wake period."""
-    table = minutes.minute_table(observations_in(spark, data_dir), sleep.reading_statistics())
+    table = minutes_in(spark, data_dir, sleep.reading_statistics())
     states = sleep.minute_states(sleep.numbered_nights(table, skip_empty=True), observed_only=True)
     return sleep.period_summary_long(states)
 

@@ -18,6 +18,7 @@ QUERY_BYTES = {
     "minute_states_local": 15,
     "clean_observations": 8,
     "label_observations": 10,
+    "period_summary_long": 8,
 }
 STREAM_BYTES = {
 }
