@@ -12,14 +12,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.frames import earlier, running_count, so_far
+from pulsegrid.functions.frames import earlier, running_count
 from pulsegrid.functions.sql import named
 from pulsegrid.functions.time import MINUTE_MS, date_of
 from pulsegrid.operators.beats import wear_credit
 from pulsegrid.operators.clean import coerce_readings, drop_missing, recorded_by
 from pulsegrid.operators.combine import join_on, stack
 from pulsegrid.operators.daily import combine_daily, daily_features
-from pulsegrid.operators.dedupe import first_copies
+from pulsegrid.operators.dedupe import LEAST_BEFORE, download_copies
 from pulsegrid.operators.ordering import add_rank
 from pulsegrid.operators.sequences import join_ranges
 from pulsegrid.schema import (
@@ -56,7 +56,7 @@ def daily_history(
     order, the one in the earlier table of ``readings`` counts. Rows of unknown downloads do not.
     """
     fetched = downloads.select("batch_folder", "downloaded_at")
-    turns = add_rank(fetched, ["downloaded_at", "batch_folder"], "turn")
+    turns = materialize(add_rank(fetched, ["downloaded_at", "batch_folder"], "turn"), "turns")
     last_turn = turns.count()
     states = day_states(_reigns(readings, turns, last_turn), last_turn, sensors)
 
@@ -96,30 +96,27 @@ def _reigns(readings: Sequence[DataFrame], turns: DataFrame, last_turn: int) ->
         coerce_readings(table).select(*READING_KEY, *MEASURES, *LOAD_ORDER, F.lit(n).alias("table"))
         for n, table in enumerate(readings)
     )
-    offers = first_copies(pooled, within=["batch_folder"], order=[*LOAD_ORDER, "table"])
-    arrival = Window.partitionBy(*READING_KEY).orderBy("turn")
-    reigns = (
-        offers.join(turns, "batch_folder")
-        .withColumn("leading", F.min("batch_folder").over(so_far(arrival)))
-        .where("batch_folder = leading")
-        .select(
-            *READING_KEY,
-            *MEASURES,
-            date_of(TIME).alias("date"),
-            F.col("turn").alias("first_turn"),
-            (F.lead("turn", 1, last_turn + 1).over(arrival) - 1).alias("last_turn"),
-        )
+    known = pooled.join(turns.select("batch_folder", "turn"), "batch_folder")
+    offers = download_copies(known, [*LOAD_ORDER, "table"], mark="turn")
+    displaced_at = F.coalesce(LEAST_BEFORE, F.lit(last_turn + 1))
+    reigns = offers.where(F.col("turn") < displaced_at).select(
+        *READING_KEY,
+        *MEASURES,
+        date_of(TIME).alias("date"),
+        F.col("turn").alias("first_turn"),
+        (displaced_at - 1).alias("last_turn"),
     )
-    return materialize(reigns, "reigns")
+    return materialize(reigns, "reigns", compact=True)
 
 
 def day_states(reigns: DataFrame, last_turn: int, sensors: Sensors) -> DataFrame:
     """The `TRACKED` values of each participant-day, for the turns from ``since`` to ``until``."""
     until = F.lead("since", 1, last_turn + 1).over(Window.partitionBy(*DAY_KEY).orderBy("since"))
     changes = reigns.select(*DAY_KEY, F.col("first_turn").alias("since")).distinct()
+    spans = materialize(changes.withColumn("until", until - 1), "spans")
     # Each state of a day passes for a participant of its own, so the usual summaries apply to it.
     states = (
-        join_on(reigns, changes.withColumn("until", until - 1), DAY_KEY, "inner")
+        join_on(reigns, spans, DAY_KEY, "inner")
         .where("since BETWEEN first_turn AND last_turn")
         .withColumn(PARTICIPANT, F.struct(*DAY_KEY, "since", "until"))
     )

@@ -19,6 +19,7 @@ QUERY_BYTES = {
     "clean_observations": 8,
     "label_observations": 10,
     "period_summary_long": 8,
+    "daily_history": 8,
 }
 STREAM_BYTES = {
 }
