@@ -89,7 +89,7 @@ def daily_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_state_summary_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sleep and wake time with the night on each participant's wall clock."""
-    table = minutes.minute_table(observations_in(spark, data_dir), clock="local")
+    table = minutes_in(spark, data_dir, clock="local")
     return sleep.daily_state_summary(sleep.worn_nights(table))
 
 

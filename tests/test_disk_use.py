@@ -20,6 +20,7 @@ QUERY_BYTES = {
     "label_observations": 10,
     "period_summary_long": 8,
     "daily_history": 8,
+    "daily_state_summary_local": 8,
 }
 STREAM_BYTES = {
 }
