@@ -16,6 +16,7 @@ QUERY_BYTES = {
     "merge_new_download": 15,
     "retraction_impact": 15,
     "minute_states_local": 15,
+    "periods_after_retractions": 70,
     "clean_observations": 8,
     "label_observations": 10,
     "period_summary_long": 8,
