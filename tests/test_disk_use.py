@@ -18,6 +18,7 @@ QUERY_BYTES = {
     "minute_states_local": 15,
     "periods_after_retractions": 70,
     "refresh_daily_features": 25,
+    "refresh_sleep_periods": 25,
     "clean_observations": 8,
     "label_observations": 10,
     "period_summary_long": 8,
