@@ -19,6 +19,7 @@ QUERY_BYTES = {
     "periods_after_retractions": 70,
     "refresh_daily_features": 25,
     "refresh_sleep_periods": 25,
+    "retract_download": 70,
     "clean_observations": 8,
     "label_observations": 10,
     "period_summary_long": 8,
