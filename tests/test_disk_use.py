@@ -20,6 +20,7 @@ QUERY_BYTES = {
     "refresh_daily_features": 25,
     "refresh_sleep_periods": 25,
     "retract_download": 70,
+    "verify_store": 45,
     "clean_observations": 8,
     "label_observations": 10,
     "period_summary_long": 8,
