@@ -21,6 +21,7 @@ QUERY_BYTES = {
     "refresh_sleep_periods": 25,
     "retract_download": 70,
     "verify_store": 45,
+    "withdraw_participant": 70,
     "clean_observations": 8,
     "label_observations": 10,
     "period_summary_long": 8,
