@@ -29,6 +29,7 @@ QUERY_BYTES = {
     "daily_state_summary_local": 8,
 }
 STREAM_BYTES = {
+    live.LiveSleepSummary: 15,
 }
 
 
