@@ -30,6 +30,7 @@ QUERY_BYTES = {
 }
 STREAM_BYTES = {
     live.LiveSleepSummary: 15,
+    live.LiveObservations: 15,
 }
 
 
