@@ -31,6 +31,7 @@ QUERY_BYTES = {
 STREAM_BYTES = {
     live.LiveSleepSummary: 15,
     live.LiveObservations: 15,
+    live.LiveDailySimple: 15,
 }
 
 
