@@ -32,6 +32,7 @@ STREAM_BYTES = {
     live.LiveSleepSummary: 15,
     live.LiveObservations: 15,
     live.LiveDailySimple: 15,
+    live.LiveDailyBeats: 40,
 }
 
 
