@@ -23,6 +23,7 @@ QUERY_BYTES = {
     "verify_store": 45,
     "withdraw_participant": 70,
     "clean_observations": 8,
+    "split_by_sensor": 8,
     "label_observations": 10,
     "period_summary_long": 8,
     "daily_history": 8,
