@@ -17,7 +17,7 @@ from pulsegrid.models import (
 )
 from pulsegrid.operators.beats import daily_adherence
 from pulsegrid.operators.daily import daily_features, daily_hr
-from pulsegrid.operators.minutes import minute_table, observed_minutes
+from pulsegrid.operators.minutes import observed_minutes
 from pulsegrid.queries.inputs import minutes_in, observations_in, output_folder
 from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.sources.tables import read_table, write_table, write_tables
@@ -66,7 +66,7 @@ def cluster_day_profiles(
 
 def learn_sleep_from_diary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sleep probabilities learnt from diaries. Their quality is stored beside the fixed rule's."""
-    minutes = minute_table(observations_in(spark, data_dir), clock="local")
+    minutes = minutes_in(spark, data_dir, clock="local")
     scored = predictions.learn_sleep_from_diary(minutes, read_table(spark, data_dir, "sleep_diary"))
     quality = predictions.sleep_model_quality(scored)
     write_table(quality, output_folder(spark, out), "sleep_model_quality")

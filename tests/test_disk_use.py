@@ -26,6 +26,7 @@ QUERY_BYTES = {
     "split_by_sensor": 8,
     "label_observations": 10,
     "period_summary_long": 8,
+    "learn_sleep_from_diary": 8,
     "daily_history": 8,
     "daily_state_summary_local": 8,
 }
