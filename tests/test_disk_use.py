@@ -29,6 +29,7 @@ QUERY_BYTES = {
     "learn_sleep_from_diary": 8,
     "daily_history": 8,
     "daily_state_summary_local": 8,
+    "period_summary_local": 8,
 }
 STREAM_BYTES = {
     live.LiveSleepSummary: 15,
