@@ -30,6 +30,7 @@ QUERY_BYTES = {
     "daily_history": 8,
     "daily_state_summary_local": 8,
     "period_summary_local": 8,
+    "latent_sleep_states": 8,
 }
 STREAM_BYTES = {
     live.LiveSleepSummary: 15,
