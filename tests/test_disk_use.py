@@ -31,6 +31,7 @@ QUERY_BYTES = {
     "daily_state_summary_local": 8,
     "period_summary_local": 8,
     "latent_sleep_states": 8,
+    "sleep_hrv": 8,
 }
 STREAM_BYTES = {
     live.LiveSleepSummary: 15,
