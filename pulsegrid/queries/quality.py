@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pulsegrid.operators import beats, downloads, linking, quality, sketches
 from pulsegrid.operators.clean import clean_observations
 from pulsegrid.operators.combine import stack
-from pulsegrid.operators.minutes import minute_signals, minute_table
-from pulsegrid.queries.inputs import observations_in, output_folder, readings_in
+from pulsegrid.operators.minutes import minute_signals
+from pulsegrid.queries.inputs import minutes_in, observations_in, output_folder, readings_in
 from pulsegrid.schema import READING_KEY
 from pulsegrid.sensors import SENSORS, Sensors
 from pulsegrid.sources.tables import read_table, write_table
@@ -79,7 +79,7 @@ def bbi_source_agreement(
 def wear_agreement(spark: SparkSession, data_dir: str, sensors: Sensors = SENSORS) -> DataFrame:
     """The two definitions of wear time compared day by day."""
     observations = observations_in(spark, data_dir)
-    signals = minute_signals(minute_table(observations))
+    signals = minute_signals(minutes_in(spark, data_dir))
     return quality.wear_agreement(signals, beats.daily_beats(observations, sensors.beats))
 
 

@@ -32,6 +32,7 @@ QUERY_BYTES = {
     "period_summary_local": 8,
     "latent_sleep_states": 8,
     "sleep_hrv": 8,
+    "wear_agreement": 8,
 }
 STREAM_BYTES = {
     live.LiveSleepSummary: 15,
