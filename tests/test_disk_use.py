@@ -33,6 +33,7 @@ QUERY_BYTES = {
     "latent_sleep_states": 8,
     "sleep_hrv": 8,
     "wear_agreement": 8,
+    "minute_signals": 8,
 }
 STREAM_BYTES = {
     live.LiveSleepSummary: 15,
