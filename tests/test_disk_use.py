@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.operators.combine import stack
+from pulsegrid.plans.stages import StagedRun, daily_stages
 from pulsegrid.queries.catalog import QUERIES
 from pulsegrid.sources.tables import write_tables
 from pulsegrid.streaming import observations as live
@@ -85,3 +86,9 @@ def test_a_stream_shuffles_few_bytes_per_reading(
     shuffled = shuffled_bytes(spark, lambda: table.start(stream).awaitTermination())
     record_property("bytes_per_reading", shuffled / N_READINGS)
     assert 0 < shuffled / N_READINGS < STREAM_BYTES[kind]
+
+
+def test_the_cleaning_stage_of_a_run_shuffles_few_bytes_per_reading(spark, tmp_path):
+    cleaning = daily_stages(dense_readings(spark))[:1]
+    shuffled = shuffled_bytes(spark, lambda: StagedRun(spark, str(tmp_path)).attempt(cleaning))
+    assert 0 < shuffled / N_READINGS < QUERY_BYTES["clean_observations"]
