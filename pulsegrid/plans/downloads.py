@@ -131,9 +131,10 @@ def retract_download(study: Study, batch_folder: str) -> DataFrame:
         spent = stack([spares.read().where(is_faulty), restored])
         concurrently(
             study.spark,
-            lambda: observations.replace(held, restored),
+            lambda: observations.delete_where(is_faulty),
             lambda: spares.replace(spent.select(*READING_KEY, "batch_folder"), spent.limit(0)),
         )
+        observations.append(restored)
         returned = restored.select(*READING_KEY, F.lit("restored").alias("outcome"))
         outcomes = join_on(held, returned, READING_KEY, "left").fillna({"outcome": "deleted"})
         outcomes = materialize(outcomes, "outcomes")

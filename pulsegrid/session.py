@@ -2,10 +2,12 @@
 
 import sys
 import tempfile
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -33,6 +35,16 @@ _SETTINGS = {
 # Writer options for sensor rows. Version 2 stores times and line numbers as their differences.
 COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
 
+# A stored megabyte of readings is some fifty in a sort, so tasks of the usual sizes would spill.
+_READING_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+_tuning = Lock()
+_tuned_blocks: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str | None]] = {}
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with suitable defaults. Results do not depend on any of them."""
@@ -45,6 +57,35 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def tuned_for_readings(spark: SparkSession) -> Iterator[None]:
+    """Run the block's jobs in tasks that can sort or aggregate their readings in memory.
+
+    Blocks may overlap, also across threads. The last one to end restores the session's settings.
+    """
+    with _tuning:
+        if not _tuned_blocks[spark]:
+            _own_settings[spark] = {key: spark.conf.get(key, None) for key in _READING_SETTINGS}
+            _configure(spark, _READING_SETTINGS)
+        _tuned_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _tuning:
+            _tuned_blocks[spark] -= 1
+            if not _tuned_blocks[spark]:
+                del _tuned_blocks[spark]
+                _configure(spark, _own_settings.pop(spark))
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Make a new folder below ``spark.checkpoint.dir``.
 

@@ -18,7 +18,7 @@ from pulsegrid.errors import UnusableInputError
 from pulsegrid.operators.combine import among, day_slot, not_among, split_by_days, stack
 from pulsegrid.operators.parcels import gather_partitions
 from pulsegrid.schema import PARTICIPANT, TIME
-from pulsegrid.session import COMPACT_PARQUET
+from pulsegrid.session import COMPACT_PARQUET, tuned_for_readings
 from pulsegrid.sources.storage import Manifest
 
 # Enough for a few thousand participants. A bucket's week should fill a file or so.
@@ -94,21 +94,7 @@ class Store:
 
         Of readings, only the days that lie in several layers are shuffled to find hidden rows.
         """
-        layout = self._layout()
-        wanted = layout.layers.keys() if partitions is None else layout.layers.keys() & partitions
-        rows = self._scan(layout, wanted - set(layout.overlaid))
-        if overlaid := wanted & set(layout.overlaid):
-            every, newer = self._scan(layout, overlaid), self._scan(layout, overlaid, first_layer=1)
-            if {PARTICIPANT, TIME} <= set(self.key):
-                is_shared = (F.min(_LAYER) < F.max(_LAYER)).alias("is_shared")
-                shared = every.groupBy(day_slot().alias("slot")).agg(is_shared).where("is_shared")
-                every, unrivalled = split_by_days(every, shared.select("slot"))
-                newer, _ = split_by_days(newer, shared.select("slot"))
-                rows = rows.union(unrivalled)
-            same_key = [F.expr(f"own.`{name}` <=> newer.`{name}`") for name in self.key]
-            hidden = [*same_key, F.expr(f"own.{_LAYER} < newer.{_LAYER}")]
-            rows = rows.union(every.alias("own").join(newer.alias("newer"), hidden, "left_anti"))
-        return rows.drop(_LAYER)
+        return stack(self._visible(partitions))
 
     def append(
         self, rows: DataFrame, replacing_in: Collection[str] = (), packed: bool = False
@@ -143,6 +129,12 @@ class Store:
         if holding := self.partitions_of(among(self.read(partitions), scope)):
             self.rewrite(not_among(self.read(holding), scope), holding)
 
+    def delete_where(self, condition: Column) -> None:
+        """Drop the rows that meet a condition. The others are copied without a shuffle."""
+        if holding := self.partitions_of(self.read().where(condition)):
+            staying = self._read_laid_out(holding).where(~condition.eqNullSafe(True))
+            self._write(staying, holding, laid_out=True)
+
     def accumulate(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
     ) -> None:
@@ -178,6 +170,33 @@ class Store:
             raise UnusableInputError(f"Nothing has been stored in {self._data.uri} yet")
         return _Layout(**entry)
 
+    def _visible(self, partitions: Collection[str] | None) -> list[DataFrame]:
+        """The rows that come straight from their files, and then any that need a shuffle."""
+        layout = self._layout()
+        wanted = layout.layers.keys() if partitions is None else layout.layers.keys() & partitions
+        rows = self._scan(layout, wanted - set(layout.overlaid))
+        if overlaid := wanted & set(layout.overlaid):
+            every, newer = self._scan(layout, overlaid), self._scan(layout, overlaid, first_layer=1)
+            if {PARTICIPANT, TIME} <= set(self.key):
+                is_shared = (F.min(_LAYER) < F.max(_LAYER)).alias("is_shared")
+                shared = every.groupBy(day_slot().alias("slot")).agg(is_shared).where("is_shared")
+                every, unrivalled = split_by_days(every, shared.select("slot"))
+                newer, _ = split_by_days(newer, shared.select("slot"))
+                rows = rows.union(unrivalled)
+            same_key = [F.expr(f"own.`{name}` <=> newer.`{name}`") for name in self.key]
+            hidden = [*same_key, F.expr(f"own.{_LAYER} < newer.{_LAYER}")]
+            latest = every.alias("own").join(newer.alias("newer"), hidden, "left_anti")
+            return [rows.drop(_LAYER), latest.drop(_LAYER)]
+        return [rows.drop(_LAYER)]
+
+    def _read_laid_out(self, partitions: Collection[str]) -> DataFrame:
+        """`read`, with the rows of few partitions in each task."""
+        in_place, *shuffled = self._visible(partitions)
+        return stack([in_place, *map(self._lay_out, shuffled)])
+
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PART, self._partition).hint("rebalance", _PART).drop(_PART)
+
     def _scan(self, layout: _Layout, partitions: Iterable[str], first_layer: int = 0) -> DataFrame:
         spark, schema = self._manifest.spark, StructType.fromJson(layout.schema).add(_LAYER, "long")
         paths = [
@@ -196,6 +215,7 @@ class Store:
         overlaid: Collection[str] = (),
         batch_id: int | None = None,
         packed: bool = False,
+        laid_out: bool = False,
     ) -> None:
         """Add a layer, after dropping all layers of the ``emptied`` partitions; None means all."""
         layout = self._layout() if self.exists() else _Layout(self.buckets)
@@ -209,9 +229,12 @@ class Store:
         if packed:
             rows = gather_partitions(rows, _PART, self.key)
         else:
-            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *self.key)
-        writer = rows.write.options(**COMPACT_PARQUET)
-        writer.parquet(f"{self._data.uri}/{folder}", partitionBy=_PART)
+            rows = rows if laid_out else rows.hint("rebalance", _PART)
+            rows = rows.sortWithinPartitions(_PART, *self.key)
+        # The batch of a stream comes with a session of its own.
+        with tuned_for_readings(self._manifest.spark), tuned_for_readings(rows.sparkSession):
+            writer = rows.write.options(**COMPACT_PARQUET)
+            writer.parquet(f"{self._data.uri}/{folder}", partitionBy=_PART)
         names = (name.partition("=") for name in (self._data / folder).names())
         written = [part for column, _, part in names if column == _PART]
         staying = set() if emptied is None else layout.layers.keys() - emptied
