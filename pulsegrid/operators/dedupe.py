@@ -48,12 +48,14 @@ def first_copies(
     return ranked.where("_copy = 1").drop("_copy")
 
 
-def download_copies(readings: DataFrame, order: Sequence[str], mark: str) -> DataFrame:
+def download_copies(
+    readings: DataFrame, order: Sequence[str], mark: str, partition: Column | None = None
+) -> DataFrame:
     """Each download's first copy of every reading, in an ``order`` that begins with the download.
 
     ``mark`` names a column of whole numbers, never null. Its `LEAST` and `GREATEST` value among all
     copies of the reading are added, and as `LEAST_BEFORE` the least in the downloads that sort
-    earlier, which is null for the very first copy.
+    earlier, which is null for the very first copy. ``partition`` is that of `gather_days`.
     """
     return gather_days(
         readings,
@@ -61,6 +63,7 @@ def download_copies(readings: DataFrame, order: Sequence[str], mark: str) -> Dat
         distinct=[*READING_KEY, "batch_folder", mark],
         finish=partial(_compare_downloads, mark=mark),
         added=[StructField(name, LongType()) for name in EXTREMES],
+        partition=partition,
     )
 
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -40,36 +40,49 @@ def gather_days(
     distinct: Sequence[str] = (),
     finish: Callable[[pa.Table], pa.Table] | None = None,
     added: Sequence[StructField] = (),
+    partition: Column | None = None,
 ) -> DataFrame:
     """The rows in ``order``, less those that equal the one before in the ``distinct`` columns.
 
     Such rows are also dropped before the shuffle, so no number of repeats crowds a group.
     ``finish`` gets each ordered group of whole UTC participant-days, and appends the ``added``
     columns. The rows are counted at once, which starts a job.
+
+    ``partition`` gives each participant-day a whole number. No group then mixes two numbers, so the
+    result can be written by them in few files, without another shuffle.
     """
-    n_groups = max(ceil(rows.count() / GROUP_ROWS), 1)
-    grouped = rows.withColumn(_GROUP, day_slot(n_groups))
+    if partition is None:
+        n_groups = max(ceil(rows.count() / GROUP_ROWS), 1)
+        grouped = rows.withColumn(_GROUP, day_slot(n_groups))
+    else:
+        grouped, n_groups = _group_within(rows, partition)
     return _regroup(grouped, n_groups, order, distinct, finish, added)
 
 
 def gather_partitions(rows: DataFrame, partition: str, order: Sequence[str]) -> DataFrame:
     """The rows laid out for a write by the whole-numbered column ``partition``, in few files."""
-    sizes = dict(sorted(rows.groupBy(partition).count().collect()))
+    return gather_days(rows, order, partition=F.col(partition))
+
+
+def group_starts(table: pa.Table, columns: Iterable[str]) -> np.ndarray:
+    """For each row, whether it differs from the one before in these columns. Nulls are equal."""
+    return _differs(_ranks(table[name]) for name in columns)
+
+
+def _group_within(rows: DataFrame, partition: Column) -> tuple[DataFrame, int]:
+    """The rows with their group, and the number of groups. A partition's groups are adjacent."""
+    rows = rows.withColumn("_partition", partition)
+    sizes = dict(sorted(rows.groupBy("_partition").count().collect()))
     shares = [ceil(size / GROUP_ROWS) for size in sizes.values()]
     *firsts, n_groups = accumulate(shares, initial=0)
-    ranges = {partition: list(sizes), "_first": firsts, "_share": shares}
+    ranges = {"_partition": list(sizes), "_first": firsts, "_share": shares}
     ranges = pa.table({name: pa.array(values, pa.int64()) for name, values in ranges.items()})
     grouped = (
-        rows.join(F.broadcast(rows.sparkSession.createDataFrame(ranges)), partition)
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(ranges)), "_partition")
         .withColumn(_GROUP, F.col("_first") + day_slot(F.col("_share")))
-        .drop("_first", "_share")
+        .drop(*ranges.column_names)
     )
-    return _regroup(grouped, max(n_groups, 1), order)
-
-
-def group_starts(table: pa.Table, columns: Iterable[str]) -> np.ndarray:
-    """For each row, whether it differs from the one before in these columns. Nulls are equal."""
-    return _differs(_ranks(table[name]) for name in columns)
+    return grouped, max(n_groups, 1)
 
 
 def _regroup(

@@ -6,7 +6,7 @@ again changes nothing more.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.sql import named
@@ -81,7 +81,8 @@ def merge_readings(study: Study, readings: DataFrame, summaries: Collection[str]
     if study.with_times:
         # Cheaper to derive afterwards than to carry through the shuffle.
         copies = copies.drop("ts_utc", "hour_utc", *LOCAL_COLUMNS)
-    judged, outcome = materialize(_judge(copies), "copies", compact=True), F.col(_OUTCOME)
+    judged = materialize(_judge(copies, observations.partition), "copies", compact=True)
+    outcome = F.col(_OUTCOME)
     if study.with_times:
         judged = add_times(judged)
     winners = judged.where(outcome != "kept").drop(_OUTCOME)
@@ -91,17 +92,17 @@ def merge_readings(study: Study, readings: DataFrame, summaries: Collection[str]
     with study.manifest.atomic():
         concurrently(
             study.spark,
-            lambda: observations.append(winners, overlaid, packed=True),
+            lambda: observations.append(winners, overlaid, laid_out=True),
             lambda: study.table("spare_copies").add_missing(losers),
         )
         refresh_summaries(study, outcomes, summaries)
     return outcomes
 
 
-def _judge(copies: DataFrame) -> DataFrame:
+def _judge(copies: DataFrame, partition: Column) -> DataFrame:
     """Each download's first copy of the keys that have a new one. The very first gets an outcome.
 
-    On a full tie the stored copy comes first.
+    On a full tie the stored copy comes first. The rows are laid out by the store's ``partition``.
     """
     of_first = (
         F.when(F.col(_IS_NEW) == 0, "kept")
@@ -109,7 +110,7 @@ def _judge(copies: DataFrame) -> DataFrame:
         .otherwise("replaced")
     )
     return (
-        download_copies(copies, [*LOAD_ORDER, _IS_NEW], mark=_IS_NEW)
+        download_copies(copies, [*LOAD_ORDER, _IS_NEW], mark=_IS_NEW, partition=partition)
         .where(F.col(GREATEST) == 1)
         .withColumn(_OUTCOME, F.when(F.isnull(LEAST_BEFORE), of_first))
         .drop(_IS_NEW, *EXTREMES)

@@ -72,9 +72,10 @@ class Store:
     ):
         self._manifest, self._entry, self.key = manifest, f"tables/{name}", key
         self._data = manifest.folder / name
+        self._holds_readings = {PARTICIPANT, TIME} <= set(key)
         self.buckets = self._layout().buckets if self.exists() else buckets
         self._bucket = F.pmod(F.xxhash64(bucket_by), F.lit(self.buckets))
-        self._partition = self._bucket if period is None else period * self.buckets + self._bucket
+        self.partition = self._bucket if period is None else period * self.buckets + self._bucket
 
     def exists(self) -> bool:
         """Whether a first update has been completed."""
@@ -82,7 +83,7 @@ class Store:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows, or keys, belong."""
-        return {str(row[0]) for row in rows.select(self._partition).distinct().collect()}
+        return {str(row[0]) for row in rows.select(self.partition).distinct().collect()}
 
     def buckets_of(self, rows: DataFrame) -> set[str]:
         """The stored partitions, of any period, that share a bucket with one of these rows."""
@@ -97,14 +98,14 @@ class Store:
         return stack(self._visible(partitions))
 
     def append(
-        self, rows: DataFrame, replacing_in: Collection[str] = (), packed: bool = False
+        self, rows: DataFrame, replacing_in: Collection[str] = (), laid_out: bool = False
     ) -> None:
         """Add rows without rewriting any. Stored keys may recur only in the listed partitions.
 
-        Readings take far less disk if ``packed`` for the shuffle, but are then read twice.
+        Rows that are ``laid_out``, with few values of `partition` in each task, are not shuffled.
         """
         with self._manifest.atomic():
-            self._write(rows, overlaid=replacing_in, packed=packed)
+            self._write(rows, overlaid=replacing_in, laid_out=laid_out)
             self.compact(MAX_LAYERS)
 
     def add_missing(self, rows: DataFrame) -> None:
@@ -152,7 +153,7 @@ class Store:
         """Merge the layers of each partition that has more than ``max_layers``."""
         layers = self._layout().layers
         if scattered := [part for part in layers if len(layers[part]) > max_layers]:
-            self.rewrite(self.read(scattered), scattered)
+            self._write(self.read(scattered), scattered, packed=self._holds_readings)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses, for clearing out while no job is running."""
@@ -177,7 +178,7 @@ class Store:
         rows = self._scan(layout, wanted - set(layout.overlaid))
         if overlaid := wanted & set(layout.overlaid):
             every, newer = self._scan(layout, overlaid), self._scan(layout, overlaid, first_layer=1)
-            if {PARTICIPANT, TIME} <= set(self.key):
+            if self._holds_readings:
                 is_shared = (F.min(_LAYER) < F.max(_LAYER)).alias("is_shared")
                 shared = every.groupBy(day_slot().alias("slot")).agg(is_shared).where("is_shared")
                 every, unrivalled = split_by_days(every, shared.select("slot"))
@@ -195,7 +196,7 @@ class Store:
         return stack([in_place, *map(self._lay_out, shuffled)])
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_PART, self._partition).hint("rebalance", _PART).drop(_PART)
+        return rows.withColumn(_PART, self.partition).hint("rebalance", _PART).drop(_PART)
 
     def _scan(self, layout: _Layout, partitions: Iterable[str], first_layer: int = 0) -> DataFrame:
         spark, schema = self._manifest.spark, StructType.fromJson(layout.schema).add(_LAYER, "long")
@@ -224,7 +225,7 @@ class Store:
             fields.setdefault(column.name.lower(), column)
         schema, number = StructType(list(fields.values())), layout.n_writes + 1
         folder = f"{number}-{uuid.uuid4().hex}"
-        placing = {_PART: self._partition, _LAYER: F.lit(number).cast("long")}
+        placing = {_PART: self.partition, _LAYER: F.lit(number).cast("long")}
         rows = rows.to(schema).withColumns(placing)
         if packed:
             rows = gather_partitions(rows, _PART, self.key)

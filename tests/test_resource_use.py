@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.plans.downloads import merge_readings, retract_download
 from pulsegrid.plans.study import Study
+from pulsegrid.schema import PARTICIPANT
 from tests.builders import values_of
 from tests.traffic import N_READINGS, dense_readings, shuffled_bytes
 
@@ -48,3 +49,9 @@ def test_a_retraction_shuffles_no_row_of_other_downloads(spark, study):
     assert values_of(study.observations.read(), "count(*)", "min(batch_folder)") == [
         (N_READINGS, "b5")
     ]
+
+
+def test_a_merge_shuffles_its_readings_once(spark, tmp_path):
+    # Sixteen bytes per reading that no compression can save.
+    noisy = dense_readings(spark).withColumn("note", F.md5(F.concat(PARTICIPANT, "iso_date")))
+    assert 16 < per_reading(spark, lambda: merge_readings(Study(spark, str(tmp_path)), noisy)) < 32
