@@ -14,7 +14,7 @@ from pulsegrid.functions.frames import next_present, previous_present
 from pulsegrid.functions.time import DAY_MS, MINUTE_MS, date_of
 from pulsegrid.operators.beats import daily_beats
 from pulsegrid.operators.clean import drop_missing, timed
-from pulsegrid.operators.combine import among, not_among, stack
+from pulsegrid.operators.combine import among, day_slot, not_among, split_by_days, stack
 from pulsegrid.operators.daily import daily_features, daily_simple
 from pulsegrid.operators.minutes import GRID_RULE, minute_table
 from pulsegrid.operators.sleep import period_summary, state_runs, state_totals, worn_nights
@@ -98,14 +98,13 @@ def refresh_days(
 
 
 def observed_on(observations: Store, days: DataFrame) -> DataFrame:
-    """The observations that match a row of ``days``, read from their partitions alone.
+    """The observations of these UTC participant-days, read from their partitions alone.
 
-    ``days`` has the participant and the UTC ``date``, and may have the data type too.
+    No row is shuffled to pick them, at the price that a few other whole days may come along.
     """
     midnights = days.withColumn(TIME, F.unix_date("date").cast("long") * DAY_MS)
     nearby = observations.read(observations.partitions_of(midnights))
-    dated = nearby.withColumn("_date", date_of(TIME))
-    return among(dated, days.withColumnRenamed("date", "_date")).drop("_date")
+    return split_by_days(nearby, midnights.select(day_slot()))[0]
 
 
 def _days_to_revisit(stored: DataFrame, changed: DataFrame, beats: Sensor) -> DataFrame:
@@ -201,7 +200,8 @@ def _moved_ends(observations: Store, old_ends: DataFrame, changed: DataFrame) ->
     """The ends of the changed records. Only a record that has lost an end is read again."""
     is_deleted = F.col("outcome") == "deleted"
     lost = among(old_ends, changed.where(is_deleted).select(PARTICIPANT, TIME)).select(PARTICIPANT)
-    shortened = among(observations.read(observations.buckets_of(lost)), lost)
+    nearby = _record_ends(observations.read(observations.buckets_of(lost)))
+    shortened = _end_times(among(nearby, lost))
     return _record_ends(stack([not_among(old_ends, lost), changed.where(~is_deleted), shortened]))
 
 

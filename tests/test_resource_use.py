@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.plans.downloads import merge_readings, retract_download
+from pulsegrid.plans.refresh import observed_on
 from pulsegrid.plans.study import Study
 from pulsegrid.schema import PARTICIPANT
 from tests.builders import values_of
@@ -55,3 +56,9 @@ def test_a_merge_shuffles_its_readings_once(spark, tmp_path):
     # Sixteen bytes per reading that no compression can save.
     noisy = dense_readings(spark).withColumn("note", F.md5(F.concat(PARTICIPANT, "iso_date")))
     assert 16 < per_reading(spark, lambda: merge_readings(Study(spark, str(tmp_path)), noisy)) < 32
+
+
+def test_the_days_to_refresh_are_picked_without_a_shuffle(spark, study):
+    days = spark.range(5).selectExpr(f"'p' || id AS {PARTICIPANT}", "date'2024-01-02' AS date")
+    assert per_reading(spark, lambda: observed_on(study.observations, days)) < 1
+    assert observed_on(study.observations, days).count() == 5 * N_READINGS // N_DAYS
