@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsegrid.plans.downloads import merge_readings, retract_download
 from pulsegrid.plans.refresh import observed_on
 from pulsegrid.plans.study import Study
-from pulsegrid.schema import PARTICIPANT
+from pulsegrid.schema import PARTICIPANT, READING_KEY
 from tests.builders import values_of
 from tests.traffic import N_READINGS, dense_readings, shuffled_bytes
 
@@ -62,3 +62,11 @@ def test_the_days_to_refresh_are_picked_without_a_shuffle(spark, study):
     days = spark.range(5).selectExpr(f"'p' || id AS {PARTICIPANT}", "date'2024-01-02' AS date")
     assert per_reading(spark, lambda: observed_on(study.observations, days)) < 1
     assert observed_on(study.observations, days).count() == 5 * N_READINGS // N_DAYS
+
+
+def test_deleting_a_few_readings_shuffles_no_others(spark, study):
+    spent = download(spark, "b5", LAST_OF_A_DAY).select(*READING_KEY, "batch_folder")
+    assert per_reading(spark, lambda: study.observations.delete(spent)) < 2
+    assert values_of(study.observations.read(), "count(*)", "max(source_line)") == [
+        (N_READINGS - N_DAYS, 598)
+    ]
