@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructType
 
 from pulsegrid.errors import UnusableInputError
-from pulsegrid.operators.combine import among, join_on, not_among, stack
+from pulsegrid.operators.combine import among, join_on, not_among, split_by_reach, stack
+from pulsegrid.operators.dedupe import recurring
 from pulsegrid.plans.refresh import derived_tables
 from pulsegrid.plans.study import Study
 from pulsegrid.plans.withdrawal import RECORDS
-from pulsegrid.schema import PARTICIPANT, READING_KEY
+from pulsegrid.schema import PARTICIPANT, READING_KEY, TIME
 from pulsegrid.session import concurrently, materialize
 
 # Sums of doubles depend on the order of their terms, so they agree only to about this share.
@@ -84,7 +85,10 @@ def _faults_of(study: Study, name: str, expected: DataFrame | None) -> Iterator[
     def labelled(faulty: DataFrame, fault: str) -> DataFrame:
         return faulty.select(*key, F.lit(fault).alias("fault"))
 
-    yield labelled(rows.groupBy(*key).count().where("count > 1"), "repeated")
+    if TIME in key:
+        yield labelled(recurring(rows, key), "repeated")
+    else:
+        yield labelled(rows.groupBy(*key).count().where("count > 1"), "repeated")
     if "batch_folder" in rows.columns and (retracted := study.retracted_downloads):
         yield labelled(rows.where(F.col("batch_folder").isin(retracted)), "retracted")
     if name not in RECORDS and (withdrawn := study.table("withdrawn_participants")).exists():
@@ -96,7 +100,8 @@ def _faults_of(study: Study, name: str, expected: DataFrame | None) -> Iterator[
 
 
 def _misplaced(spares: DataFrame, observations: DataFrame) -> DataFrame:
-    held = observations.select(*READING_KEY, F.col("batch_folder").alias("holder"))
+    near, _ = split_by_reach(observations, spares)
+    held = near.select(*READING_KEY, F.col("batch_folder").alias("holder"))
     return (
         join_on(spares, held, READING_KEY, "left")
         .where("holder IS NULL OR batch_folder <= holder")

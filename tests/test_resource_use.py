@@ -5,6 +5,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from pulsegrid.operators.combine import stack
+from pulsegrid.plans.audit import find_faults
 from pulsegrid.plans.downloads import merge_readings, retract_download
 from pulsegrid.plans.refresh import observed_on
 from pulsegrid.plans.study import Study
@@ -70,3 +72,11 @@ def test_deleting_a_few_readings_shuffles_no_others(spark, study):
     assert values_of(study.observations.read(), "count(*)", "max(source_line)") == [
         (N_READINGS - N_DAYS, 598)
     ]
+
+
+def test_an_audit_shuffles_few_keys_and_names_each_repeat_once(spark, study):
+    repeats = download(spark, "b5", LAST_OF_A_DAY)
+    study.observations.append(stack([repeats, repeats]))
+    study.table("spare_copies").append(download(spark, "b6", "source_line = 7"))
+    assert per_reading(spark, lambda: find_faults(study)) < 3
+    assert values_of(find_faults(study), "fault") == [("repeated",)] * N_DAYS
