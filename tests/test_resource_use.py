@@ -10,6 +10,7 @@ from pulsegrid.plans.audit import find_faults
 from pulsegrid.plans.downloads import merge_readings, retract_download
 from pulsegrid.plans.refresh import observed_on
 from pulsegrid.plans.study import Study
+from pulsegrid.plans.withdrawal import withdraw_participant
 from pulsegrid.schema import PARTICIPANT, READING_KEY
 from tests.builders import values_of
 from tests.traffic import N_READINGS, dense_readings, shuffled_bytes
@@ -80,3 +81,11 @@ def test_an_audit_shuffles_few_keys_and_names_each_repeat_once(spark, study):
     study.table("spare_copies").append(download(spark, "b6", "source_line = 7"))
     assert per_reading(spark, lambda: find_faults(study)) < 3
     assert values_of(find_faults(study), "fault") == [("repeated",)] * N_DAYS
+
+
+def test_a_withdrawal_shuffles_no_row_of_those_who_stay(spark, study):
+    def withdraw():
+        assert withdraw_participant(study, "p0") == []
+
+    assert per_reading(spark, withdraw) < 1
+    assert study.observations.read().count() == N_READINGS * 4 // 5
