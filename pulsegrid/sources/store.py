@@ -15,16 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsegrid.errors import UnusableInputError
-from pulsegrid.operators.combine import (
-    among,
-    day_slot,
-    not_among,
-    split_by_days,
-    split_by_reach,
-    stack,
-)
+from pulsegrid.functions.sql import named
+from pulsegrid.functions.time import DAY_MS, bucket
+from pulsegrid.operators.combine import among, not_among, split_by_reach, stack
 from pulsegrid.operators.parcels import gather_partitions
-from pulsegrid.schema import PARTICIPANT, TIME
+from pulsegrid.schema import PARTICIPANT, SERIES_KEY, TIME
 from pulsegrid.session import COMPACT_PARQUET, tuned_for_readings
 from pulsegrid.sources.storage import Manifest
 
@@ -100,7 +95,7 @@ class Store:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table or some of its partitions, as of now. Later updates do not show in it.
 
-        Of readings, only the days that lie in several layers are shuffled to find hidden rows.
+        Of readings, only the stretches in which layers overlap are shuffled to find hidden rows.
         """
         return stack(self._visible(partitions))
 
@@ -198,10 +193,9 @@ class Store:
         if overlaid := wanted & set(layout.overlaid):
             every, newer = self._scan(layout, overlaid), self._scan(layout, overlaid, first_layer=1)
             if self._holds_readings:
-                is_shared = (F.min(_LAYER) < F.max(_LAYER)).alias("is_shared")
-                shared = every.groupBy(day_slot().alias("slot")).agg(is_shared).where("is_shared")
-                every, unrivalled = split_by_days(every, shared.select("slot"))
-                newer, _ = split_by_days(newer, shared.select("slot"))
+                overlaps = self._overlaps(every)
+                every, unrivalled = split_by_reach(every, overlaps)
+                newer, _ = split_by_reach(newer, overlaps)
                 rows = rows.union(unrivalled)
             same_key = [F.expr(f"own.`{name}` <=> newer.`{name}`") for name in self.key]
             hidden = [*same_key, F.expr(f"own.{_LAYER} < newer.{_LAYER}")]
@@ -209,6 +203,28 @@ class Store:
             return [rows.drop(_LAYER), latest.drop(_LAYER)]
         return [rows.drop(_LAYER)]
 
+    def _overlaps(self, readings: DataFrame) -> DataFrame:
+        """The times between which a sensor's participant-day can have a key in two layers.
+
+        Such a key lies neither before the second earliest start of a layer, nor after the second
+        latest end.
+        """
+        day = [*(name for name in SERIES_KEY if name in self.key), "_day"]
+        inner_ends = named(
+            n_layers="count(*)",
+            first_ms="get(sort_array(collect_list(first_ms)), 1)",
+            last_ms="get(sort_array(collect_list(last_ms), false), 1)",
+        )
+        return (
+            readings.withColumn("_day", bucket(TIME, DAY_MS))
+            .groupBy(*day, _LAYER)
+            .agg(*named(first_ms=f"min({TIME})", last_ms=f"max({TIME})"))
+            .groupBy(*day)
+            .agg(*inner_ends)
+            .where("n_layers > 1 AND (_day IS NULL OR first_ms <= last_ms)")
+            .select(PARTICIPANT, F.explode(F.array("first_ms", "last_ms")).alias(TIME))
+        )
+
     def _read_laid_out(self, partitions: Collection[str]) -> DataFrame:
         """`read`, with the rows of few partitions in each task."""
         in_place, *shuffled = self._visible(partitions)

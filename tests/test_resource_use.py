@@ -11,7 +11,7 @@ from pulsegrid.plans.downloads import merge_readings, retract_download
 from pulsegrid.plans.refresh import observed_on
 from pulsegrid.plans.study import Study
 from pulsegrid.plans.withdrawal import withdraw_participant
-from pulsegrid.schema import PARTICIPANT, READING_KEY
+from pulsegrid.schema import PARTICIPANT, READING_KEY, TIME
 from tests.builders import values_of
 from tests.traffic import N_READINGS, dense_readings, shuffled_bytes
 
@@ -89,3 +89,13 @@ def test_a_withdrawal_shuffles_no_row_of_those_who_stay(spark, study):
 
     assert per_reading(spark, withdraw) < 1
     assert study.observations.read().count() == N_READINGS * 4 // 5
+
+
+def test_reading_layers_shuffles_only_where_they_overlap(spark, study):
+    for name in ("b2", "b1"):
+        undated = download(spark, name, "source_line = 0").withColumn(TIME, F.expr("bigint(NULL)"))
+        rows = stack([download(spark, name, LAST_OF_A_DAY), undated.dropDuplicates([PARTICIPANT])])
+        study.observations.append(rows, study.observations.partitions_of(rows))
+    assert per_reading(spark, study.observations.read) < 3
+    counts = study.observations.read().groupBy("batch_folder").count()
+    assert dict(counts.collect()) == {"b1": N_DAYS + 5, "b5": N_READINGS - N_DAYS}
