@@ -99,3 +99,9 @@ def test_reading_layers_shuffles_only_where_they_overlap(spark, study):
     assert per_reading(spark, study.observations.read) < 3
     counts = study.observations.read().groupBy("batch_folder").count()
     assert dict(counts.collect()) == {"b1": N_DAYS + 5, "b5": N_READINGS - N_DAYS}
+
+
+def test_spare_copies_are_stored_without_a_second_shuffle_and_only_once(spark, study):
+    assert per_reading(spark, lambda: merge_readings(study, download(spark, "b6"))) < 10
+    merge_readings(study, download(spark, "b6", LAST_OF_A_DAY))
+    assert study.read("spare_copies").count() == N_READINGS
