@@ -10,7 +10,7 @@ from pulsegrid.errors import UnusableInputError
 from pulsegrid.functions.text import slug, slug_of
 from pulsegrid.schema import DATA_TYPE
 from pulsegrid.sensors import SENSORS, Sensors
-from pulsegrid.session import COMPACT_PARQUET, concurrently
+from pulsegrid.session import COMPACT_PARQUET, concurrently, tuned_for_readings
 from pulsegrid.sources.storage import Location
 
 CLEAN_TABLE = "clean_observations"
@@ -37,7 +37,8 @@ def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) ->
     """Store a table in place of any earlier one of its name, and return it as stored."""
     path = table_path(folder, name)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.options(**COMPACT_PARQUET).parquet(path, partitionBy=list(partition_by) or None)
+    with tuned_for_readings(rows.sparkSession):
+        writer.options(**COMPACT_PARQUET).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -12,6 +12,9 @@ from pulsegrid.plans.refresh import observed_on
 from pulsegrid.plans.study import Study
 from pulsegrid.plans.withdrawal import withdraw_participant
 from pulsegrid.schema import PARTICIPANT, READING_KEY, TIME
+from pulsegrid.session import materialize
+from pulsegrid.sources import files
+from pulsegrid.sources.tables import write_table
 from tests.builders import values_of
 from tests.traffic import N_READINGS, dense_readings, shuffled_bytes
 
@@ -105,3 +108,14 @@ def test_spare_copies_are_stored_without_a_second_shuffle_and_only_once(spark, s
     assert per_reading(spark, lambda: merge_readings(study, download(spark, "b6"))) < 10
     merge_readings(study, download(spark, "b6", LAST_OF_A_DAY))
     assert study.read("spare_copies").count() == N_READINGS
+
+
+def noise(spark):
+    """A stored table of 16 MB, in eight files."""
+    return materialize(spark.range(0, 2_000_000, 1, 8).select(F.xxhash64("id").alias("n")), "noise")
+
+
+def test_a_table_is_written_by_small_tasks_and_the_session_keeps_its_settings(spark, tmp_path):
+    rows, before = noise(spark), spark.conf.getAll
+    assert len(write_table(rows, str(tmp_path), "copy").inputFiles()) >= 4
+    assert spark.conf.getAll == before
