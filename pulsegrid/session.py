@@ -40,6 +40,8 @@ _READING_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "4m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # Spark's default type for timestamps cannot be stored as differences.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 _tuning = Lock()
 _tuned_blocks: Counter[SparkSession] = Counter()

@@ -14,7 +14,7 @@ from pulsegrid.plans.withdrawal import withdraw_participant
 from pulsegrid.schema import PARTICIPANT, READING_KEY, TIME
 from pulsegrid.session import materialize
 from pulsegrid.sources import files
-from pulsegrid.sources.tables import write_table
+from pulsegrid.sources.tables import write_by_sensor, write_table
 from tests.builders import values_of
 from tests.traffic import N_READINGS, dense_readings, shuffled_bytes
 
@@ -119,3 +119,10 @@ def test_a_table_is_written_by_small_tasks_and_the_session_keeps_its_settings(sp
     rows, before = noise(spark), spark.conf.getAll
     assert len(write_table(rows, str(tmp_path), "copy").inputFiles()) >= 4
     assert spark.conf.getAll == before
+
+
+def test_timestamps_of_sensor_datasets_are_stored_as_differences(spark, tmp_path):
+    rows = dense_readings(spark).withColumn("ts_utc", F.timestamp_millis(TIME))
+    with setting(spark, "spark.sql.parquet.outputTimestampType", "INT96"):
+        write_by_sensor(rows.select("ts_utc", "data_type"), str(tmp_path))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) / N_READINGS < 0.5
