@@ -28,7 +28,7 @@ from pulsegrid.operators.dedupe import (
     download_copies,
     first_copies,
 )
-from pulsegrid.plans.refresh import MAIN_SUMMARIES, observed_on, refresh_summaries
+from pulsegrid.plans.refresh import MAIN_SUMMARIES, refresh_summaries
 from pulsegrid.plans.study import Study
 from pulsegrid.schema import (
     LOAD_ORDER,
@@ -37,7 +37,6 @@ from pulsegrid.schema import (
     PARTICIPANT,
     READING_COLUMNS,
     READING_KEY,
-    SERIES_KEY,
     TIME,
 )
 from pulsegrid.session import concurrently, materialize, tuned_for_readings
@@ -73,7 +72,7 @@ def merge_readings(study: Study, readings: DataFrame, summaries: Collection[str]
 
     A row is 'inserted' if its key is new. It has 'replaced' the stored row if it comes earlier in
     load order, never just for being newer; otherwise the stored row is 'kept'. Only the winners
-    and the displaced rows are written, and only the days that gain readings are shuffled.
+    and the displaced rows are written. Stored rows are shuffled only where new ones overlap them.
 
     Every summary that the study keeps is refreshed, and the named ``summaries`` are begun.
     """
@@ -82,8 +81,10 @@ def merge_readings(study: Study, readings: DataFrame, summaries: Collection[str]
     if study.with_times:
         copies = add_utc_date(copies)
     if observations.exists():
-        days = readings.select(*SERIES_KEY, date_of(TIME).alias("date")).distinct()
-        rivals = observed_on(observations, materialize(days, "arrival-days"))
+        ends = F.explode(F.array(F.min(TIME), F.max(TIME))).alias(TIME)
+        reach = readings.groupBy(PARTICIPANT, date_of(TIME).alias("date")).agg(ends)
+        reach = materialize(reach, "arrival-days")
+        rivals, _ = split_by_reach(observations.read(observations.partitions_of(reach)), reach)
         copies = stack([rivals.withColumn(_IS_NEW, F.lit(0)), copies])
     if study.with_times:
         # Cheaper to derive afterwards than to carry through the shuffle.

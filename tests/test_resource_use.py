@@ -126,3 +126,9 @@ def test_timestamps_of_sensor_datasets_are_stored_as_differences(spark, tmp_path
     with setting(spark, "spark.sql.parquet.outputTimestampType", "INT96"):
         write_by_sensor(rows.select("ts_utc", "data_type"), str(tmp_path))
     assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) / N_READINGS < 0.5
+
+
+def test_a_later_batch_of_the_same_days_shuffles_no_stored_row(spark, study):
+    later = download(spark, "b6", LAST_OF_A_DAY).withColumn(TIME, F.col(TIME) + 1)
+    assert per_reading(spark, lambda: merge_readings(study, later)) < 1.5
+    assert study.observations.read().count() == N_READINGS + N_DAYS
