@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +133,12 @@ def test_a_later_batch_of_the_same_days_shuffles_no_stored_row(spark, study):
     later = download(spark, "b6", LAST_OF_A_DAY).withColumn(TIME, F.col(TIME) + 1)
     assert per_reading(spark, lambda: merge_readings(study, later)) < 1.5
     assert study.observations.read().count() == N_READINGS + N_DAYS
+
+
+def test_large_rows_reach_a_worker_in_small_batches(spark, tmp_path):
+    def sizes(batches):
+        return (pa.record_batch({"mb": [batch.nbytes / 1e6]}) for batch in batches)
+
+    nights = spark.range(0, 3000, 1, 1).selectExpr("sequence(id, id + 1439) AS minutes")
+    stored = write_table(nights.mapInArrow(sizes, "mb double"), str(tmp_path), "sizes")
+    assert stored.agg(F.max("mb")).first()[0] < 8
