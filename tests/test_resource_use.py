@@ -142,3 +142,29 @@ def test_large_rows_reach_a_worker_in_small_batches(spark, tmp_path):
     nights = spark.range(0, 3000, 1, 1).selectExpr("sequence(id, id + 1439) AS minutes")
     stored = write_table(nights.mapInArrow(sizes, "mb double"), str(tmp_path), "sizes")
     assert stored.agg(F.max("mb")).first()[0] < 8
+
+
+def task_of(table, monkeypatch, job):
+    """The function that a job hands to ``mapInArrow``, to be run in this process."""
+    tasks, original = [], type(table).mapInArrow
+
+    def noting(rows, task, schema):
+        tasks.append(task)
+        return original(rows, task, schema)
+
+    monkeypatch.setattr(type(table), "mapInArrow", noting)
+    job(table)
+    return tasks[0]
+
+
+def test_a_worker_holds_few_file_texts_at_once(spark, tmp_path, monkeypatch):
+    def read(_, path):
+        yield path, "x" * 100_000
+
+    def visit(paths):
+        return files.visit_paths(tmp_path.as_uri(), paths, read, "text string")
+
+    task = task_of(files.path_table(spark, []), monkeypatch, visit)
+    counts = [len(texts) for texts in task([pa.record_batch({"source_path": ["a"] * 200})])]
+    assert sum(counts) == 200
+    assert max(counts) < 20
