@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pulsegrid.operators import parcels
 from pulsegrid.operators.combine import stack
 from pulsegrid.plans.audit import find_faults
 from pulsegrid.plans.downloads import merge_readings, retract_download
@@ -168,3 +169,16 @@ def test_a_worker_holds_few_file_texts_at_once(spark, tmp_path, monkeypatch):
     counts = [len(texts) for texts in task([pa.record_batch({"source_path": ["a"] * 200})])]
     assert sum(counts) == 200
     assert max(counts) < 20
+
+
+def test_a_packed_chunk_is_released_before_the_next_is_read(spark, monkeypatch):
+    pack = task_of(dense_readings(spark), monkeypatch, lambda rows: parcels.gather_days(rows, []))
+    before, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for _ in range(70):
+            held.append((pa.total_allocated_bytes() - before) / 1e6)
+            yield pa.record_batch({"_group": [0] * 100, "text": ["x" * 10_000] * 100})
+
+    assert len(list(pack(batches()))) == 3
+    assert max(held) < 45
