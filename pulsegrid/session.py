@@ -13,6 +13,7 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsegrid.schema import TIME
 from pulsegrid.sources.storage import Location
 
 T = TypeVar("T")
@@ -33,7 +34,13 @@ _SETTINGS = {
 }
 
 # Writer options for sensor rows. Version 2 stores times and line numbers as their differences.
-COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+# Where such values recur, as in overlapping downloads, it would choose a far larger dictionary.
+_RISING = (TIME, "iso_date", "source_line", "ts_utc", "ts_local", "minute", "minute_ts")
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _RISING},
+}
 
 # A stored megabyte of readings is some fifty in a sort, so tasks of the usual sizes would spill.
 _READING_SETTINGS = {

@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,3 +183,9 @@ def test_a_packed_chunk_is_released_before_the_next_is_read(spark, monkeypatch):
 
     assert len(list(pack(batches()))) == 3
     assert max(held) < 45
+
+
+def test_times_that_recur_are_still_stored_as_differences(spark):
+    beats = spark.range(N_READINGS).selectExpr(f"id DIV 3 * 800 AS {TIME}")
+    for path in materialize(beats, "copies", compact=True).inputFiles():
+        assert pq.read_metadata(path).row_group(0).column(0).encodings == ("DELTA_BINARY_PACKED",)
