@@ -174,7 +174,7 @@ def symbol_sequences(minutes: DataFrame) -> DataFrame:
     sequences = pack_nights(graded, any_pulse).select(
         PARTICIPANT, "first_minute", F.col("wear").alias("pulse"), "places", "observed.levels"
     )
-    return materialize(sequences, "sequences")
+    return materialize(sequences, "sequences", compact=True)
 
 
 def fit_state_model(

@@ -132,11 +132,15 @@ def materialize(rows: DataFrame, name: str, compact: bool = False) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors. It also tells the optimizer the
     table's true size, so a join broadcasts it only if it really is small. A table that grows with
-    the readings is worth the time that it takes to write it ``compact``.
+    the readings is worth the time that it takes to write it ``compact``, and `tuned_for_readings`.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, name)}/rows"
-    rows.write.options(**(COMPACT_PARQUET if compact else {})).parquet(path)
+    if compact:
+        with tuned_for_readings(spark):
+            rows.write.options(**COMPACT_PARQUET).parquet(path)
+    else:
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

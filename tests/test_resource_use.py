@@ -189,3 +189,7 @@ def test_times_that_recur_are_still_stored_as_differences(spark):
     beats = spark.range(N_READINGS).selectExpr(f"id DIV 3 * 800 AS {TIME}")
     for path in materialize(beats, "copies", compact=True).inputFiles():
         assert pq.read_metadata(path).row_group(0).column(0).encodings == ("DELTA_BINARY_PACKED",)
+
+
+def test_a_compact_intermediate_table_is_computed_by_small_tasks(spark):
+    assert len(materialize(noise(spark), "copy", compact=True).inputFiles()) >= 4
