@@ -120,6 +120,8 @@ def observed_minutes(observations: DataFrame, *others: Column, clock: Clock = "u
 def minute_table(observations: DataFrame, *others: Column, clock: Clock = "utc") -> DataFrame:
     """`observed_minutes`, computed once, so that the grid never goes back to the readings."""
     minutes = observed_minutes(observations, *others, clock=clock)
+    # Minutes in order compress better, here and in every later shuffle.
+    minutes = minutes.sortWithinPartitions(PARTICIPANT, "minute")
     return materialize(minutes, "minutes", compact=True)
 
 
@@ -141,17 +143,18 @@ def _pack_utc_nights(minutes: DataFrame, rule: GridRule, reach: int | None) -> D
     """The UTC nights within ``reach`` nights of a reading, or all if that is None."""
     values = ", ".join(minutes.drop(PARTICIPANT, "minute").columns)
     position = f"minute + {rule.evening_minutes}"
-    blocks = into_blocks(minutes, position, DAY_MINUTES, rule.wear_half_width).withColumns(
-        {"monitoring_date": date_of_day("block"), "in_night": rule.in_night(MINUTE_START_MS)}
-    )
-    content = blocks.selectExpr(
-        *NIGHT_KEY,
-        f"if(in_margin, NULL, struct(minute, {values}, in_night)) AS observed",
-        "if(wear_raw, minute, NULL) AS pulse",
-    )
+    blocks = into_blocks(minutes, position, DAY_MINUTES, rule.wear_half_width)
+    blocks = blocks.withColumn("monitoring_date", date_of_day("block"))
+    # Cheaper to derive afterwards than to carry through the shuffle.
+    content = {
+        "observed": f"if(NOT in_margin, struct(minute, {values}, in_night), NULL)",
+        "pulse": "if(wear_raw, minute, NULL)",
+    }
     nights = (
-        stack([content, _record_nights(blocks, rule, reach)])
+        stack([blocks, _record_nights(blocks, rule, reach)])
         .repartition(shuffle_partitions(minutes.sparkSession), *NIGHT_KEY)
+        .withColumn("in_night", rule.in_night(MINUTE_START_MS))
+        .transform(derive, **content)
         .groupBy(*NIGHT_KEY)
         .agg(
             *named(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators import parcels
 from pulsegrid.operators.combine import stack
+from pulsegrid.operators.minutes import minute_signals, minute_table
 from pulsegrid.plans.audit import find_faults
 from pulsegrid.plans.downloads import merge_readings, retract_download
 from pulsegrid.plans.refresh import observed_on
@@ -193,3 +194,9 @@ def test_times_that_recur_are_still_stored_as_differences(spark):
 
 def test_a_compact_intermediate_table_is_computed_by_small_tasks(spark):
     assert len(materialize(noise(spark), "copy", compact=True).inputFiles()) >= 4
+
+
+def test_minutes_reach_their_nights_in_few_bytes(spark):
+    one_a_minute = F.col(TIME) + F.col("source_line") * 59_000
+    minutes = minute_table(dense_readings(spark).withColumn(TIME, one_a_minute).repartition(4))
+    assert per_reading(spark, lambda: minute_signals(minutes)) < 17
